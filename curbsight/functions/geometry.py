@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbsight.functions.formula import let, norm, point
+from curbsight.functions.formula import norm, point
 
 
 class XY(NamedTuple):
@@ -79,14 +79,19 @@ def on_edge(p: XY, a: XY, b: XY) -> str:
     return f"({between} AND {_side(a, b, p)} = 0)"
 
 
-def edges_meet(p: XY, q: XY, a: XY, b: XY) -> str:
-    """SQL for whether two edges share a point. Either may have no length."""
-    overlap = " AND ".join(
+def boxes_overlap(p: XY, q: XY, a: XY, b: XY) -> str:
+    """SQL for whether the box with the corners ``p`` and ``q`` shares a point with that of ``a`` and ``b``."""
+    return " AND ".join(
         f"least({p[axis]}, {q[axis]}) <= greatest({a[axis]}, {b[axis]})"
         f" AND least({a[axis]}, {b[axis]}) <= greatest({p[axis]}, {q[axis]})"
         for axis in (0, 1)
     )
-    return f"({_side(p, q, a)} * {_side(p, q, b)} <= 0 AND {_side(a, b, p)} * {_side(a, b, q)} <= 0 AND {overlap})"
+
+
+def edges_meet(p: XY, q: XY, a: XY, b: XY) -> str:
+    """SQL for whether two edges share a point. Either may have no length."""
+    straddle = f"{_side(p, q, a)} * {_side(p, q, b)} <= 0 AND {_side(a, b, p)} * {_side(a, b, q)} <= 0"
+    return f"({straddle} AND {boxes_overlap(p, q, a, b)})"
 
 
 def ray_crosses(p: XY, a: XY, b: XY) -> str:
@@ -102,45 +107,6 @@ def covers(polygons: str, p: XY) -> Column:
         size(filter(outline, edge -> {ray_crosses(p, a, b)})) % 2 = 1 OR exists(outline, edge -> {on_edge(p, a, b)}))""")
 
 
-def area(polygons: str) -> Column:
-    """The area of all polygons with their holes subtracted, whatever the winding."""
-    return F.expr(let(f"{_area_moments(polygons)}.weight / 2", origin=f"{polygons}[0][0][0]"))
-
-
-def centroid(polygons: str) -> Column:
-    """The centre of area. Without area, the centre of the outline; without length, the first vertex."""
-    by_area = point("origin.x + solid.x / (3 * solid.weight)", "origin.y + solid.y / (3 * solid.weight)")
-    by_length = let(
-        "IF(wire.weight > 0, "
-        + point("origin.x + wire.x / (2 * wire.weight)", "origin.y + wire.y / (2 * wire.weight)")
-        + ", origin)",
-        wire=_total(f"transform(flatten({polygons}), ring -> {_ring_moments(norm('b.x - a.x', 'b.y - a.y'), '1')})"),
-    )
-    return F.expr(
-        let(f"IF(solid.weight > 0, {by_area}, {by_length})", origin=f"{polygons}[0][0][0]", solid=_area_moments(polygons))
-    )
-
-
 def _side(a: XY, b: XY, p: XY) -> str:
     """Positive if ``p`` is left of the line from ``a`` to ``b``, zero if it is on it."""
     return f"(({b.x} - {a.x}) * ({p.y} - {a.y}) - ({b.y} - {a.y}) * ({p.x} - {a.x}))"
-
-
-def _ring_moments(weight: str, sign: str) -> str:
-    """Sum ``weight`` and ``weight * (a + b)`` over the edges a-b of ``ring``, seen from ``origin``."""
-    return f"""aggregate(
-        transform(slice(ring, 2, size(ring)), vertex -> {point("vertex.x - origin.x", "vertex.y - origin.y")}),
-        named_struct('x', ring[0].x - origin.x, 'y', ring[0].y - origin.y, 'weight', 0D, 'mx', 0D, 'my', 0D),
-        (a, b) -> named_struct('x', b.x, 'y', b.y, 'weight', a.weight + {weight},
-                               'mx', a.mx + (a.x + b.x) * {weight}, 'my', a.my + (a.y + b.y) * {weight}),
-        sums -> named_struct('weight', {sign} * sums.weight, 'x', {sign} * sums.mx, 'y', {sign} * sums.my))"""
-
-
-def _area_moments(polygons: str) -> str:
-    ring = _ring_moments("(a.x * b.y - b.x * a.y)", "IF((ring_no = 0) = (sums.weight >= 0), 1, -1)")
-    return _total(f"flatten(transform({polygons}, rings -> transform(rings, (ring, ring_no) -> {ring})))")
-
-
-def _total(moments: str) -> str:
-    return f"""aggregate({moments}, named_struct('weight', 0D, 'x', 0D, 'y', 0D),
-        (so_far, m) -> named_struct('weight', so_far.weight + m.weight, 'x', so_far.x + m.x, 'y', so_far.y + m.y))"""

@@ -12,10 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.geometry import area
-from curbsight.functions.lines import line_length
-from curbsight.functions.projection import Projection, local_projection
-from curbsight.operators.frames import with_pinned
+from curbsight.functions.projection import Projection
+from curbsight.operators.measures import polygon_measures
 from curbsight.schemas import SCORES
 
 
@@ -35,13 +33,13 @@ def predict_distress(screenshots: DataFrame, model: PipelineModel) -> DataFrame:
 
 def with_shape_measures(buildings: DataFrame, crs: int | Projection) -> DataFrame:
     """Replace ``geom`` by ``measures``, numbers that describe a footprint wherever it stands and however it is turned."""
-    plane = with_pinned(buildings, geom=local_projection(crs).shape_to_plane("geom", 3))
-    sized = with_pinned(plane, _area=F.greatest(area("geom"), F.lit(0.0)), _outline=line_length("flatten(geom)"))
+    carried = [name for name in buildings.columns if name != "geom"]
+    counts = {"vertices": "size(flatten(flatten(geom)))", "polygons": "size(geom)", "holes": "size(flatten(geom)) - size(geom)"}
+    counted = buildings.withColumns({name: F.expr(sql) for name, sql in counts.items()})
     # The sides of the rectangle with the same area and outline stand for length and width.
-    stretch = "sqrt(greatest(_outline * _outline / 16 - _area, 0))"
-    measures = f"""array(_area, _outline, _outline / 4 + {stretch}, _outline / 4 - {stretch},
-        coalesce(try_divide(_area, _outline * _outline), 0), size(flatten(flatten(geom))), size(geom), size(flatten(geom)) - size(geom))"""
-    return sized.selectExpr("* EXCEPT (geom, _area, _outline)", f"{measures} AS measures")
+    stretch = "sqrt(greatest(outline * outline / 16 - area, 0))"
+    sizes = ["area", "outline", f"outline / 4 + {stretch}", f"outline / 4 - {stretch}", "coalesce(try_divide(area, outline * outline), 0)"]
+    return polygon_measures(counted, [*carried, *counts], crs).selectExpr(*carried, f"array({', '.join([*sizes, *counts])}) AS measures")
 
 
 def fit_housing_model(labelled: DataFrame) -> RandomForestClassificationModel:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
-from curbsight.functions.geometry import centroid
 from curbsight.functions.names import compose_address, is_unnumbered
 from curbsight.functions.projection import Projection, local_projection
-from curbsight.operators.frames import aggregate, union_all, with_pinned
-from curbsight.operators.layers import keep_last_per_point, with_plane
-from curbsight.operators.nearest import PROBE, closest_per_key
+from curbsight.operators.frames import aggregate, join_summary, union_all
+from curbsight.operators.layers import keep_last_per_point
+from curbsight.operators.measures import polygon_measures
+from curbsight.operators.nearest import closest_per_key
 from curbsight.operators.sightlines import footprint_grid
 from curbsight.operators.spatial_join import FOOTPRINT_CELL, ZONE_CELL, PolygonGrid, fold_copies
 from curbsight.operators.zones import is_non_residential
@@ -22,9 +22,6 @@ from curbsight.session import side_by_side
 from curbsight.settings import ADDRESS_COLUMNS, CitySettings, check_length
 from curbsight.sources.scratch import materialize
 
-# The least cell size for footprints in the local plane, in feet.
-_PLANE_CELL = 128.0
-
 
 def with_address_text(raw: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """Add ``address``, composed of the raw number, name and type ``columns``."""
@@ -39,9 +36,9 @@ def with_building(addresses: DataFrame, footprints: PolygonGrid) -> DataFrame:
 
 def snap_to_centroid(addresses: DataFrame, buildings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Move each address to the centroid of its ``building_gid``. One without a building stays put."""
-    centres = with_pinned(buildings, _centre=centroid("geom")).selectExpr(*scope, "gid AS building_gid", "_centre")
-    moved = addresses.join(centres, ["building_gid", *scope], "left")
-    return moved.withColumn("geom", F.coalesce("_centre", "geom")).select(*addresses.columns)
+    centres = polygon_measures(buildings, [*scope, "gid"]).selectExpr(*scope, "gid AS building_gid", "centroid")
+    moved = join_summary(addresses, centres, ["building_gid", *scope], "left")
+    return moved.withColumn("geom", F.coalesce("centroid", "geom")).select(*addresses.columns)
 
 
 class BuildingGaps:
@@ -50,12 +47,7 @@ class BuildingGaps:
     def __init__(self, buildings: DataFrame, crs: int | Projection, reach: float, scope: Sequence[str] = ()):
         check_length("tolerance", reach)
         self._crs, self._reach, self._key = local_projection(crs), reach, [*scope, "gid"]
-        projected = with_pinned(fold_copies(buildings, "building_gid", scope), geom=self._crs.shape_to_plane("geom", 3))
-        self._footprints, self._walls = side_by_side(
-            buildings.sparkSession,
-            lambda: footprint_grid(buildings, scope),
-            lambda: PolygonGrid(projected, max(_PLANE_CELL, 2.0 * reach), scope),
-        )
+        self._footprints = footprint_grid(buildings, scope)
 
     def nearest_building(self, addresses: DataFrame) -> DataFrame:
         """Keep the addresses within reach of a footprint, adding its ``building_gid`` and ``touching``."""
@@ -74,7 +66,7 @@ class BuildingGaps:
         return housed.drop("geom").join(gaps, self._key, "left")
 
     def _gaps(self, addresses: DataFrame) -> DataFrame:
-        return self._walls.gaps(with_plane(addresses.select(*self._key, "geom"), self._crs, PROBE), ["gid"], PROBE, self._reach)
+        return self._footprints.gaps(addresses, self._crs, self._reach)
 
 
 class AddressScreen:

@@ -23,14 +23,16 @@ from curbsight.sources.scratch import materialize, materialize_measured
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
 
 # How far the first, cheap search looks. It affects speed only.
-REACH = 160.0
+REACH = 128.0
 # A cell with more targets than this is never paired with its probes directly.
 CROWD = 256
-# Each box of the tree has up to 2^3 by 2^3 children.
-_FAN_OUT_BITS = 3
+# Boxes of the tree have 8 by 8 children, which needs few joins. With more probes than this they
+# have 4 by 4, which needs more joins but shuffles fewer rows.
+_FEW_PROBES = 50_000
 # Covers distances that tie at six decimals, and rounding.
 _TIE = 2e-6
 _SMALLEST_LEAF = 1e-6
+_CORNERS = (("_west", "_south", "-"), ("_east", "_north", "+"))
 
 
 class Slack(NamedTuple):
@@ -73,7 +75,7 @@ class PointGrid:
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         self._target_id, self._by, self._k, self._reach = target_id, list(by), k, reach
-        self._cell = self._leaf = 2 * (reach + 2 * _TIE)
+        self._cell, self._leaf = 4.0 * reach, 2.0 * reach
         self._targets = targets
         self._crowded: DataFrame | None = None
         self._build_leaves()
@@ -99,7 +101,7 @@ class PointGrid:
             if stats["left"]:
                 spot = [*PROBE, *self._by]
                 rest = nearby.where("NOT _settled AND place = 1").select(*probes.columns)
-                distant = materialize(self._descend(rest.select(*spot).distinct(), limit, slack))
+                distant = materialize(self._descend(rest.select(*spot).distinct(), limit, slack, 3 if stats["left"] <= _FEW_PROBES else 2))
                 winners = winners.unionByName(rest.join(distant, spot, "left"))
         return winners.where("dist IS NOT NULL OR coalesce(place, 1) = 1" if keep_unmatched else "dist IS NOT NULL")
 
@@ -123,38 +125,35 @@ class PointGrid:
         self._build_leaves()
         crowd = max(CROWD, self._k)
         if self._stats["fullest"] > crowd:
-            full, cell = self._leaves.where(f"_count > {crowd}"), double(self._cell)
-            centre = XY(f"(_i + 0.5D) * {cell}", f"(_j + 0.5D) * {cell}")
-            self._crowded = materialize(grid.cells_around(full, centre, cell, cell).select("cell", *self._by).distinct())
+            low, high = (XY(f"{x} {sign} {self._reach}", f"{y} {sign} {self._reach}") for x, y, sign in _CORNERS)
+            reached = grid.box_cells(self._leaves.where(f"_count > {crowd}"), low, high, double(self._cell))
+            self._crowded = materialize(reached.select("cell", *self._by).distinct())
         while self._stats["fullest"] > crowd and self._leaf > _SMALLEST_LEAF:
-            self._leaf /= 4**_FAN_OUT_BITS
+            self._leaf /= 32
             self._build_leaves()
 
     def _candidates(self, probes: DataFrame, within: float, limit: float) -> DataFrame:
-        """Each probe with the targets ``within`` reach in its cells, or with nulls. Probes by a crowd get nulls."""
-        cell, on = double(self._cell), ["cell", *self._by]
-        deferred = None
+        """Each probe with the targets ``within`` reach of it, or with nulls. Probes by a crowd get nulls.
+
+        Targets are copied to the cells that they reach, so all candidates of a probe arise in one
+        task and are trimmed there.
+        """
+        cell, on, dist = double(self._cell), ["cell", *self._by], norm("px - tx", "py - ty")
+        targets = grid.cells_around(self._targets, TARGET, double(self._reach + _TIE), cell)
         if self._crowded is not None:
-            at_home = probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell")
-            probes, deferred = (at_home.join(self._crowded, on, how).drop("cell") for how in ("anti", "semi"))
-        dist = norm("px - tx", "py - ty")
-        paired = join_where(
-            grid.cells_around(probes, PROBE, double(self._reach + _TIE), cell),
-            self._targets.selectExpr("*", f"{grid.cell_of(TARGET, cell)} AS cell").hint("merge"),
-            on,
-            F.expr(dist) <= limit if limit <= within else distance_rank(dist) < math.floor(within * 1e6),
-            "left",
-        ).selectExpr("* EXCEPT (cell)", f"{dist} AS dist")
-        return paired if deferred is None else paired.unionByName(deferred, allowMissingColumns=True)
-
-    def _descend(self, spots: DataFrame, limit: float, slack: Slack) -> DataFrame:
+            targets = materialize(targets.join(self._crowded, on, "anti"))
+        near = F.expr(dist) <= limit if limit <= within else distance_rank(dist) < math.floor(within * 1e6)
+        paired = join_where(probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell"), targets.hint("merge"), on, near, "left")
+        return paired.selectExpr("* EXCEPT (cell)", f"{dist} AS dist")
+
+    def _descend(self, spots: DataFrame, limit: float, slack: Slack, bits: int) -> DataFrame:
         """Branch and bound from the tree's roots. ``_bound`` is a distance within which k targets are certain."""
         spot, on, stats = spots.columns, ["_i", "_j", *self._by], self._stats
         span = max(stats["max_i"] - stats["min_i"], stats["max_j"] - stats["min_j"], 1)
-        height = math.ceil(span.bit_length() / _FAN_OUT_BITS)
+        height = math.ceil(span.bit_length() / bits)
         frontier = spots.withColumn("_bound", F.lit(float(limit)))
         for axis in ("_i", "_j"):
-            first, last = (stats[f"{end}{axis}"] >> (height * _FAN_OUT_BITS) for end in ("min", "max"))
+            first, last = (stats[f"{end}{axis}"] >> (height * bits) for end in ("min", "max"))
             frontier = frontier.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {axis}")
 
         possible = f"_gap <= _bound + {double(_TIE)}"
@@ -162,7 +161,7 @@ class PointGrid:
         gap = F.expr(norm("greatest(_west - px, px - _east, 0D)", "greatest(_south - py, py - _north, 0D)"))
         for level in reversed(range(height)):
             frontier = (
-                with_pinned(frontier.join(self._boxes(level), on), _gap=gap, _sure=F.expr(self._sure_distance()))
+                with_pinned(frontier.join(self._boxes(level, bits), on), _gap=gap, _sure=F.expr(self._sure_distance()))
                 .where(possible)
                 .selectExpr(*spot, "_child_i AS _i", "_child_j AS _j", "_gap", "_sure", f"least(_bound, min(_sure) OVER (PARTITION BY {', '.join(spot)})) AS _bound")
                 .where(needed)
@@ -171,14 +170,14 @@ class PointGrid:
         candidates = candidates.where(F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(float(limit)))).drop("_i", "_j", "_gap", "_sure", "_bound")
         return closest_per_key(candidates, spot, self._target_id, self._k)
 
-    def _boxes(self, level: int) -> DataFrame:
+    def _boxes(self, level: int, bits: int) -> DataFrame:
         """The boxes ``level`` steps above the leaves, filed under their parents' cells."""
-        shift = level * _FAN_OUT_BITS
+        shift = level * bits
         boxes = self._leaves.selectExpr("* EXCEPT (_i, _j)", f"_i >> {shift} AS _child_i", f"_j >> {shift} AS _child_j")
         if level:
             merged = {"_count": "sum", "_west": "min", "_east": "max", "_south": "min", "_north": "max"}
             boxes = boxes.groupBy("_child_i", "_child_j", *self._by).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in merged.items()))
-        return boxes.selectExpr("*", f"_child_i >> {_FAN_OUT_BITS} AS _i", f"_child_j >> {_FAN_OUT_BITS} AS _j")
+        return boxes.selectExpr("*", f"_child_i >> {bits} AS _i", f"_child_j >> {bits} AS _j")
 
     def _sure_distance(self) -> str:
         """SQL for a distance within which a box certainly holds k targets; null if it holds fewer."""

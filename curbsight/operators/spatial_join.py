@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.formula import double
-from curbsight.functions.geometry import XY, all_vertices, edge_distance, edges, edges_meet, on_edge, ray_crosses
+from curbsight.functions.formula import double, norm
+from curbsight.functions.geometry import XY, all_vertices, boxes_overlap, edge_distance, edges, edges_meet, on_edge, ray_crosses
+from curbsight.functions.projection import Projection
 from curbsight.operators import grid
-from curbsight.operators.frames import join_where, with_pinned
+from curbsight.operators.frames import aggregate, join_where, with_pinned
+from curbsight.operators.layers import with_plane
 from curbsight.schemas import geometry_depth
 from curbsight.sources.scratch import materialize_measured
 
@@ -34,6 +36,7 @@ BROADCAST_EDGES = 100_000
 _EDGE = XY("_edge.x1", "_edge.y1"), XY("_edge.x2", "_edge.y2")
 _START, _END = XY("x1", "y1"), XY("x2", "y2")
 GEOM = XY.of("geom")
+_NUDGE = "1e-5"
 
 
 def fold_copies(polygons: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -112,13 +115,24 @@ class PolygonGrid:
         contacts = self._segment_contacts(probes, start, end, stop, "0", key, segments.columns, "left")
         return _summarize(contacts, segments.columns, aggregates)
 
-    def gaps(self, points: DataFrame, key: Sequence[str], at: XY, reach: float) -> DataFrame:
-        """One row per point and shape with an edge within ``reach``; ``gap`` is the least distance."""
-        key, pad = [*self.scope, *key], double(reach * (1 + 1e-9) + 1e-6)
-        probes = grid.cells_around(self._on_levels(points), at, pad, "_size", "_grid")
-        low, high = XY(f"{at.x} - {pad}", f"{at.y} - {pad}"), XY(f"{at.x} + {pad}", f"{at.y} + {pad}")
-        nearby = self._edges_near(probes, low, high, "inner").withColumn("gap", edge_distance(at, *_EDGE))
-        return nearby.where(F.col("gap") <= reach).groupBy(*key, *self.shape_columns).agg(F.expr("min(gap) AS gap"))
+    def gaps(self, points: DataFrame, crs: int | Projection, reach: float, key: Sequence[str] = ("gid",)) -> DataFrame:
+        """One row per point and shape with an edge within ``reach``; ``gap`` is the least distance.
+
+        Both are measured in the system ``crs``. Only edges that are near in lon/lat get projected.
+        """
+        key, at = [*self.scope, *key], XY("_at_x", "_at_y")
+        probes = with_plane(points.select(*key, "geom"), crs, at)
+        # The local scale turns the reach into degrees. One more percent and unit cover the change
+        # of scale within the box, and the bend that projecting puts into edges up to a mile long.
+        nudged = {"x": XY(f"geom.x + {_NUDGE}", "geom.y"), "y": XY("geom.x", f"geom.y + {_NUDGE}")}
+        for axis, neighbor in nudged.items():
+            pad = f"{double(reach * 1.01 + 1)} * {_NUDGE} / {norm('_next_x - _at_x', '_next_y - _at_y')} AS _pad_{axis}"
+            probes = with_plane(probes, crs, XY("_next_x", "_next_y"), neighbor).selectExpr("*", pad)
+        low, high = (XY(*(f"geom.{axis} {sign} _pad_{axis}" for axis in "xy")) for sign in "-+")
+        near = self._edges_near(grid.box_cells(self._on_levels(probes), low, high, "_size", "_grid"), low, high, "inner")
+        near = with_plane(with_plane(near.where(boxes_overlap(low, high, *_EDGE)), crs, _START, _EDGE[0]), crs, _END, _EDGE[1])
+        near = near.withColumn("gap", edge_distance(at, _START, _END)).where(F.col("gap") <= reach)
+        return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
 
     def _enclosed_by(self, polygons: DataFrame) -> DataFrame | None:
         """Pairs in which a whole ring of this layer lies inside one of ``polygons``; None if none can."""
@@ -175,7 +189,7 @@ class PolygonGrid:
         bits remain exactly if some ray starts inside some polygon.
         """
         tested = with_pinned(near, _meets=F.expr(meets), _crosses=F.expr(crosses))
-        placeholder = " OR coalesce(_edge_no, 0) = 0" if how == "left" else ""
+        placeholder = f" OR (_grid = {self._levels[0]} AND coalesce(_edge_no, 0) = 0)" if how == "left" else ""
         return (
             tested.where(f"_meets OR _crosses{placeholder}")
             .selectExpr(*carried, *self.shape_columns, "_meets", f"IF(_crosses, xxhash64(_polygon_no, {ray}), 0) AS _flips")
@@ -209,8 +223,7 @@ def spatial_join(
 
 
 def _summarize(contacts: DataFrame, carried: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
-    columns: list[Column] = [F.expr(f"{sql} FILTER (WHERE touches) AS {name}") for name, sql in aggregates.items()]
-    return contacts.groupBy(*carried).agg(*columns)
+    return aggregate(contacts, carried, **{name: f"{sql} FILTER (WHERE touches)" for name, sql in aggregates.items()})
 
 
 def _extent(vertices: str) -> str:

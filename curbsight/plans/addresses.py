@@ -12,9 +12,8 @@ from curbsight.functions.names import NameRules, is_unnumbered
 from curbsight.functions.projection import TransverseMercator, local_projection
 from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import BuildingGaps, clean_addresses, snap_to_centroid, with_address_text, with_building
-from curbsight.operators.frames import with_pinned
 from curbsight.operators.keys import assign_ids
-from curbsight.operators.layers import keep_last_per_point, with_plane
+from curbsight.operators.layers import keep_last_per_point, with_lon_lat, with_plane
 from curbsight.operators.sightlines import footprint_grid
 from curbsight.operators.spatial_join import FOOTPRINT_CELL, PolygonGrid, fold_copies, spatial_join
 from curbsight.operators.upsert import merge_delivery
@@ -170,5 +169,5 @@ def reproject_addresses(spark: SparkSession, data_dir: str, systems: Sequence[in
         if isinstance(system, TransverseMercator):
             in_zone = F.abs(F.col("geom.x") - system.origin_lon) <= zone_width
             points = points.withColumns({axis: F.when(in_zone, F.col(axis)) for axis in position})
-    back_x, back_y = projections[systems[0]].to_lon_lat(f"x_{systems[0]}", f"y_{systems[0]}")
-    return with_pinned(points, back_x=back_x, back_y=back_y).drop("geom")
+    first = systems[0]
+    return with_lon_lat(points, first, XY("back_x", "back_y"), XY(f"x_{first}", f"y_{first}")).drop("geom")

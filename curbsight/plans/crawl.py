@@ -75,8 +75,9 @@ def crawl_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     homes = with_first_neighborhood(addresses.select("gid", "geom"), unfinished).selectExpr("gid AS addr_gid", "hood_gid").dropna()
     wanted = aggregate(distinct_pairs(pairs).join(homes, "addr_gid"), ["req_gid"], hood_gid="min(hood_gid)", address_count="count(*)")
     visits = with_street_name(wanted.join(points.where(IS_OPEN).withColumnRenamed("gid", "req_gid"), "req_gid"), streets)
-    visits = visits.select("req_gid", "hood_gid", "street_name", "address_count", "geom.x", "geom.y")
-    return TableFolder(spark, out_dir).replace("crawl_worklist", Change(visits, partition_by=["hood_gid"])).select(*visits.columns)
+    visits = materialize(visits.select("req_gid", "hood_gid", "street_name", "address_count", "geom.x", "geom.y"))
+    TableFolder(spark, out_dir).publish({"crawl_worklist": Change(visits, partition_by=["hood_gid"])})
+    return visits
 
 
 def screenshot_worklist(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:

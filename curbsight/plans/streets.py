@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsight.functions.lines import interpolate, line_length, line_type, merge_pieces, path_length, piece_ends
+from curbsight.functions.lines import line_type, merge_pieces, piece_ends
 from curbsight.functions.names import NameRules
-from curbsight.functions.projection import LON_LAT, local_projection
 from curbsight.operators.components import links_through, with_component, with_group_size
 from curbsight.operators.frames import aggregate, join_summary, with_pinned
-from curbsight.operators.layers import keep_last_per_point, reproject
+from curbsight.operators.layers import dump_parts, keep_last_per_point
+from curbsight.operators.measures import interpolate, line_lengths
 from curbsight.operators.spatial_join import FOOTPRINT_CELL, PolygonGrid, spatial_join
-from curbsight.operators.streets import place_request_points, split_disjoint, with_length
+from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.operators.zones import neighborhood_grid, with_first_neighborhood
 from curbsight.schemas import PAIRS, conform
 from curbsight.settings import LOCAL_CRS, SPACING, CitySettings
@@ -85,10 +85,9 @@ def merge_street_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def street_piece_measures(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
     """Give every piece of every street its length and its halfway point in the local system."""
-    streets = reproject(read_table(spark, data_dir, "streets").select("gid", "geom"), LON_LAT, local_projection(crs))
-    pieces = with_pinned(streets, street_length_ft=line_length("geom")).selectExpr("gid", "street_length_ft", "posexplode(geom) AS (index, path)")
-    return with_pinned(pieces, length_ft=path_length("path"), middle=interpolate("path", "0.5D")).selectExpr(
-        "gid", "bigint(index + 1) AS piece_no", "length_ft", "street_length_ft", "middle.x AS mid_x", "middle.y AS mid_y"
+    pieces = dump_parts(read_table(spark, data_dir, "streets")).selectExpr("gid", "piece_no", "geom[0] AS path")
+    return interpolate(pieces, crs, 0.5, ["gid", "piece_no"]).selectExpr(
+        "gid", "piece_no", "length AS length_ft", "sum(length) OVER (PARTITION BY gid) AS street_length_ft", "x AS mid_x", "y AS mid_y"
     )
 
 
@@ -102,13 +101,13 @@ def collect_streets_by_name(
     streets, neighborhoods = read_tables(spark, data_dir, "streets", "neighborhoods")
     entry = ["hood_gid", "street_name"]
     placed = spatial_join(conform(streets, "streets").dropna(), neighborhoods).withColumnRenamed("other_gid", "hood_gid")
-    placed = materialize(with_length(placed, crs).selectExpr("*", "size(geom) AS pieces", "size(flatten(geom)) AS vertices"))
+    placed = materialize(placed.join(line_lengths(streets, crs), "gid").selectExpr("*", "size(geom) AS pieces", "size(flatten(geom)) AS vertices"))
     totals = aggregate(
         placed,
         entry,
         street_count="count(*)",
         pieces="sum(pieces)",
-        length_ft="sum(length_ft)",
+        length_ft="sum(length)",
         first_gid="min(gid)",
         parts=f"ceil(sum(vertices) / {int(vertices_per_row)})",
     )
@@ -131,9 +130,9 @@ def stitch_named_streets(spark: SparkSession, data_dir: str, crs: int = LOCAL_CR
     streets = conform(read_table(spark, data_dir, "streets"), "streets").dropna()
     streets = streets.withColumn("road_name", names.strip_compass("street_name"))
     ends = streets.select("gid", "road_name", F.inline(piece_ends("geom")))
-    segments = with_length(streets, crs).select("gid", "road_name", "length_ft")
+    segments = line_lengths(streets, crs, ["gid", "road_name"])
     roads = with_component(segments, links_through(ends, ["x", "y", "road_name"]), "road_gid")
-    return aggregate(roads, ["road_gid", "road_name"], street_count="count(*)", length_ft="sum(length_ft)")
+    return aggregate(roads, ["road_gid", "road_name"], street_count="count(*)", length_ft="sum(length)")
 
 
 def streets_crossing_buildings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbsight.schemas import check_schema
@@ -79,7 +80,7 @@ class Version:
             content.save(path)
             return
         change = content if isinstance(content, Change) else Change(content)
-        rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
+        rows = _by_subfolder(change.rows, change.partition_by) if change.partition_by else change.rows
         rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(path)
         self._schemas[name] = rows.schema
         if change.partition_by:
@@ -184,3 +185,10 @@ def input_token(inputs: Sequence[DataFrame], *parameters: object) -> str:
     stamps = reduce(DataFrame.union, (df.selectExpr(stamp) for df in inputs)).distinct()
     files = stamps.selectExpr("bit_xor(stamp)").first()[0]
     return hashlib.sha256(repr((files, parameters)).encode()).hexdigest()[:16]
+
+
+def _by_subfolder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal subfolders out to tasks, so that a small one gets one file and a large one many tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [name for name, kind in rows.dtypes if kind == "bigint"]
+    return rows.repartitionByRange(tasks, F.xxhash64(*partition_by), F.xxhash64(*partition_by, *keys))
