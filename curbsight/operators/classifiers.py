@@ -22,24 +22,40 @@ def fit_distress_model(labelled: DataFrame) -> PipelineModel:
     classes = StringIndexer(inputCol="distress_class", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4)
     fitted = regression.fit(_with_score_features(classes.transform(labelled)))
-    return PipelineModel([fitted, IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)])
+    return PipelineModel(
+        [fitted, IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)]
+    )
 
 
 def predict_distress(screenshots: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_class`` and the model's ``confidence`` in it."""
     scored = model.transform(_with_score_features(screenshots))
-    return scored.select(*screenshots.columns, "predicted_class", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return scored.select(
+        *screenshots.columns, "predicted_class", F.array_max(vector_to_array("probability")).alias("confidence")
+    )
 
 
 def with_shape_measures(buildings: DataFrame, crs: int | Projection) -> DataFrame:
     """Replace ``geom`` by ``measures``, numbers that describe a footprint wherever it stands and however it is turned."""
     carried = [name for name in buildings.columns if name != "geom"]
-    counts = {"vertices": "size(flatten(flatten(geom)))", "polygons": "size(geom)", "holes": "size(flatten(geom)) - size(geom)"}
+    counts = {
+        "vertices": "size(flatten(flatten(geom)))",
+        "polygons": "size(geom)",
+        "holes": "size(flatten(geom)) - size(geom)",
+    }
     counted = buildings.withColumns({name: F.expr(sql) for name, sql in counts.items()})
     # The sides of the rectangle with the same area and outline stand for length and width.
     stretch = "sqrt(greatest(outline * outline / 16 - area, 0))"
-    sizes = ["area", "outline", f"outline / 4 + {stretch}", f"outline / 4 - {stretch}", "coalesce(try_divide(area, outline * outline), 0)"]
-    return polygon_measures(counted, [*carried, *counts], crs).selectExpr(*carried, f"array({', '.join([*sizes, *counts])}) AS measures")
+    sizes = [
+        "area",
+        "outline",
+        f"outline / 4 + {stretch}",
+        f"outline / 4 - {stretch}",
+        "coalesce(try_divide(area, outline * outline), 0)",
+    ]
+    return polygon_measures(counted, [*carried, *counts], crs).selectExpr(
+        *carried, f"array({', '.join([*sizes, *counts])}) AS measures"
+    )
 
 
 def fit_housing_model(labelled: DataFrame) -> RandomForestClassificationModel:
@@ -59,5 +75,8 @@ def _with_score_features(screenshots: DataFrame) -> DataFrame:
     """A missing score is replaced by the mean of the picture's other scores, and flagged."""
     present = f"array_compact(array({', '.join(f'double({score})' for score in SCORES)}))"
     mean = f"try_divide(aggregate({present}, 0D, (total, score) -> total + score), size({present}))"
-    features = [f"coalesce(double({score}), {mean}, 0D)" for score in SCORES] + [f"double({score} IS NULL)" for score in SCORES]
+    features = (
+        [f"coalesce(double({score}), {mean}, 0D)" for score in SCORES]
+        + [f"double({score} IS NULL)" for score in SCORES]
+    )
     return screenshots.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))

@@ -18,14 +18,15 @@ from curbsight.operators.sightlines import footprint_grid
 from curbsight.operators.spatial_join import FOOTPRINT_CELL, ZONE_CELL, PolygonGrid, fold_copies
 from curbsight.operators.zones import is_non_residential
 from curbsight.schemas import require_columns
-from curbsight.session import side_by_side
 from curbsight.settings import ADDRESS_COLUMNS, CitySettings, check_length
 from curbsight.sources.scratch import materialize
 
 
 def with_address_text(raw: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """Add ``address``, composed of the raw number, name and type ``columns``."""
-    return require_columns(raw, "addresses_raw", ["gid", "geom", *columns]).withColumn("address", compose_address(*columns))
+    return require_columns(
+        raw, "addresses_raw", ["gid", "geom", *columns]
+    ).withColumn("address", compose_address(*columns))
 
 
 def with_building(addresses: DataFrame, footprints: PolygonGrid) -> DataFrame:
@@ -73,10 +74,14 @@ class AddressScreen:
     """The three layers that decide whether an address is a home, joined to it in one pass."""
 
     def __init__(
-        self, neighborhoods: DataFrame, landuse: DataFrame, buildings: DataFrame, allowed: Sequence[str], scope: Sequence[str] = ()
+        self, neighborhoods: DataFrame, landuse: DataFrame, buildings: DataFrame, allowed: Sequence[
+            str
+        ], scope: Sequence[str] = ()
     ):
         layers = {"hood": neighborhoods, "veto": landuse.where(is_non_residential(allowed)), "house": buildings}
-        shapes = union_all(layer.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, layer in layers.items())
+        shapes = union_all(
+            layer.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, layer in layers.items()
+        )
         cell = f"IF(role = 'house', {double(FOOTPRINT_CELL)}, {double(ZONE_CELL)})"
         self._shapes = PolygonGrid(fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies"), cell, scope)
 
@@ -109,7 +114,9 @@ def clean_addresses(
 ) -> DataFrame:
     """The addresses that pass the screen, at their building's centroid, one per point, without units."""
     columns = [*scope, "gid", "address", "geom"]
-    judged = AddressScreen(neighborhoods, landuse, buildings, settings.residential_classes, scope).judge(addresses.select(*columns))
+    judged = AddressScreen(
+        neighborhoods, landuse, buildings, settings.residential_classes, scope
+    ).judge(addresses.select(*columns))
     if settings.snap_tolerance:
         judged = materialize(judged)
     homes = judged.where("refusal IS NULL").select(*columns, "building_gid")

@@ -28,11 +28,19 @@ def density_clusters(points: DataFrame, radius: float, min_neighbors: int) -> Da
     """
     check_length("radius", radius, allow_zero=False)
     side = double(radius / math.sqrt(2) * (1 - 1e-6))
-    sites = aggregate(points, PROBE, site="min(gid)", weight="count(*)").selectExpr("*", f"{grid.cell_of(PROBE, side)} AS home")
-    sites = materialize(join_summary(sites, aggregate(sites, ["home"], dense=f"sum(weight) > {min_neighbors}"), ["home"]))
+    sites = aggregate(
+        points, PROBE, site="min(gid)", weight="count(*)"
+    ).selectExpr("*", f"{grid.cell_of(PROBE, side)} AS home")
+    sites = materialize(
+        join_summary(sites, aggregate(sites, ["home"], dense=f"sum(weight) > {min_neighbors}"), ["home"])
+    )
 
     # Cells that are not dense hold few sites, so every site is listed for a bounded number of them.
-    neighbors = radius_join(sites.where("NOT dense").select("site", *PROBE), sites.selectExpr("site AS other", "px AS tx", "py AS ty", "weight"), radius)
+    neighbors = radius_join(
+        sites.where("NOT dense").select("site", *PROBE),
+        sites.selectExpr("site AS other", "px AS tx", "py AS ty", "weight"),
+        radius,
+    )
     neighbors = materialize(neighbors.select("site", "other", "weight"))
     crowded = aggregate(neighbors, ["site"], crowded=f"sum(weight) > {min_neighbors}")
     cores = sites.join(crowded, "site", "left").where("dense OR crowded").select("site", "home", *PROBE)
@@ -54,6 +62,11 @@ def density_clusters(points: DataFrame, radius: float, min_neighbors: int) -> Da
 def _linked_cells(cores: DataFrame, radius: float, side: str) -> DataFrame:
     """Links between the leaders of cells in which some core has the other's nearest core within ``radius``."""
     probes = grid.cells_around(cores, PROBE, double(radius * (1 + 1e-6)), side).where("cell > home")
-    targets = PointGrid(cores.selectExpr("site AS other", "leader AS b", "home", "px AS tx", "py AS ty"), "other", ["home"], reach=radius)
+    targets = PointGrid(
+        cores.selectExpr("site AS other", "leader AS b", "home", "px AS tx", "py AS ty"),
+        "other",
+        ["home"],
+        reach=radius,
+    )
     found = targets.nearest(probes.selectExpr("site", "leader AS a", "cell AS home", *PROBE), ["site"], radius)
     return found.select("a", "b").distinct()

@@ -34,7 +34,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         # nodes has all its links in one task. Sorting by both ends spreads a hub over many tasks.
         a_wins = f"xxhash64(a, {len(mappings)}) < xxhash64(b, {len(mappings)})"
         owned = links.selectExpr(f"IF({a_wins}, a, b) AS a", f"IF({a_wins}, b, a) AS b")
-        roots = materialize(owned.repartitionByRange(tasks, "a", "b").mapInArrow(_merge_locally, "node bigint, component bigint"))
+        roots = materialize(
+            owned.repartitionByRange(tasks, "a", "b").mapInArrow(_merge_locally, "node bigint, component bigint")
+        )
         if tasks == 1:
             break
         mappings.append(materialize(aggregate(roots, ["node"], a="min(component)")))

@@ -59,11 +59,17 @@ def name_rule_evidence(addresses: DataFrame, streets: DataFrame, least_streets:
     texts = aggregate(texts, ["text"], row_count="count(*)", is_street="bool_or(is_street)")
     readings = F.array(
         *(
-            F.struct(F.lit(rule).alias("rule"), F.regexp_extract("text", shape, token).alias("token"), F.regexp_extract("text", shape, rest).alias("rest"))
+            F.struct(
+                F.lit(rule).alias("rule"),
+                F.regexp_extract("text", shape, token).alias("token"),
+                F.regexp_extract("text", shape, rest).alias("rest"),
+            )
             for rule, (shape, token, rest, _) in _RULE_SHAPES.items()
         )
     )
-    candidates = texts.select("row_count", "is_street", F.inline(readings)).where("token != '' AND (rule = 'compass' OR NOT is_street)")
+    candidates = texts.select("row_count", "is_street", F.inline(readings)).where(
+        "token != '' AND (rule = 'compass' OR NOT is_street)"
+    )
     # What is left must be a street's name; for a street's own prefix, a name in addresses will do too.
     tested = join_summary(candidates, texts.selectExpr("text AS rest", "is_street AS rest_is_street"), ["rest"], "left").selectExpr(
         "rule",
@@ -72,16 +78,26 @@ def name_rule_evidence(addresses: DataFrame, streets: DataFrame, least_streets:
         "IF(rest_is_street OR (is_street AND rest_is_street IS NOT NULL), rest, NULL) AS street",
     )
     tokens = aggregate(
-        tested, ["rule", "token"], rows_with_token="sum(row_count)", rows_explained="sum(nvl2(street, row_count, 0))", streets="count(DISTINCT street)"
+        tested, [
+            "rule",
+            "token",
+        ], rows_with_token="sum(row_count)", rows_explained="sum(nvl2(street, row_count, 0))", streets="count(DISTINCT street)"
     ).where("streets > 0")
     tokens = join_summary(tokens, aggregate(tokens, ["rule"], evidence="sum(rows_explained)"), ["rule"]).selectExpr(
         "* EXCEPT (evidence)",
         f"streets >= {least_streets} AND 2 * rows_explained >= rows_with_token AND rows_explained >= {_LEAST_SHARE} * evidence AS accepted",
     )
     literal = r"IF(token = '<number>', '[0-9]+', regexp_replace(token, r'(\p{Punct})', r'\\$1'))"
-    choices = aggregate(tokens.where("accepted"), ["rule"], choices=f"array_join(sort_array(collect_list({literal})), '|')")
+    choices = aggregate(
+        tokens.where("accepted"), ["rule"], choices=f"array_join(sort_array(collect_list({literal})), '|')"
+    )
     templates = " ".join(f"WHEN '{rule}' THEN r'{template}'" for rule, (*_, template) in _RULE_SHAPES.items())
-    return join_summary(tokens, choices.selectExpr("rule", f"replace(CASE rule {templates} END, '%s', choices) AS pattern"), ["rule"], "left")
+    return join_summary(
+        tokens,
+        choices.selectExpr("rule", f"replace(CASE rule {templates} END, '%s', choices) AS pattern"),
+        ["rule"],
+        "left",
+    )
 
 
 def rules_from(evidence: DataFrame, fallback: NameRules = NameRules()) -> NameRules:
@@ -97,7 +113,9 @@ def propose_mapping(features: DataFrame) -> DataFrame:
     field = [*CITY, "layer", "field"]
     cells = features.selectExpr(*CITY, "layer", "explode(attributes) AS (field, value)").where("value IS NOT NULL")
     stem = rf"regexp_replace(upper(trim(value)), r'^[NSEW]{{1,2}}\s+|\s+({_STREET_TYPES})\.?\z', '')"
-    values = aggregate(cells, [*field, "value"], n="count(*)").selectExpr("*", f"{stem} AS stem", "try_cast(value AS int) AS whole")
+    values = aggregate(cells, [*field, "value"], n="count(*)").selectExpr(
+        "*", f"{stem} AS stem", "try_cast(value AS int) AS whole"
+    )
     echoes = aggregate(values, [*CITY, "stem"], is_echoed="bool_or(layer = 'addresses') AND bool_or(layer = 'streets')")
     profiles = aggregate(
         join_summary(values, echoes, [*CITY, "stem"]),
@@ -108,9 +126,17 @@ def propose_mapping(features: DataFrame) -> DataFrame:
         serial="max(n) = 1 AND count(*) > 3 AND coalesce(bigint(max(whole)) - min(whole) < 1.25 * count(*) AND min(whole) <= 3, false)",
         **{trait: f"sum(IF({test}, n, 0)) / sum(n)" for trait, test in {**_TRAITS, "echoed": "is_echoed"}.items()},
     )
-    fits = ", ".join(f"'{target}', double(IF(layer = '{layer}', {fit}, 0))" for target, (layer, fit) in _TARGETS.items())
-    scored = profiles.selectExpr(*field, f"stack({len(_TARGETS)}, {fits}) AS (target, score)").where(f"score >= {_LEAST_FIT}")
-    best = aggregate(scored, [*CITY, "layer", "target"], field="min_by(field, struct(-score, field))", score="max(score)")
+    fits = ", ".join(
+        f"'{target}', double(IF(layer = '{layer}', {fit}, 0))" for target, (layer, fit) in _TARGETS.items()
+    )
+    scored = profiles.selectExpr(
+        *field, f"stack({len(_TARGETS)}, {fits}) AS (target, score)"
+    ).where(f"score >= {_LEAST_FIT}")
+    best = aggregate(
+        scored, [*CITY, "layer", "target"], field="min_by(field, struct(-score, field))", score="max(score)"
+    )
     housing = values.where(rf"value RLIKE r'(?i)(?<!NON.)\b({_HOUSING_STEMS})'")
-    labels = join_summary(housing, best.where("target = 'use_class'"), field).selectExpr(*CITY, "layer", "'residential_class' AS target", "value AS field", "score")
+    labels = join_summary(housing, best.where("target = 'use_class'"), field).selectExpr(
+        *CITY, "layer", "'residential_class' AS target", "value AS field", "score"
+    )
     return best.unionByName(labels).withColumnRenamed("field", "source")

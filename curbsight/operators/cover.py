@@ -38,8 +38,12 @@ def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
         homes = aggregate(weighed, ["addr_gid"], choices="count(*)", favourite="min(struct(-gain, req_gid)).req_gid")
         weighed = materialize(join_summary(weighed, homes, ["addr_gid"]))
         # Points that win outright need no task to see all their pairs, so every pass makes progress.
-        weighed = join_summary(weighed, aggregate(weighed, ["req_gid"], unbeaten="bool_and(favourite = req_gid)"), ["req_gid"])
-        areas = weighed.repartitionByRange(tasks, "locality", "req_gid", "addr_gid").select("req_gid", "addr_gid", "gain", "choices", "unbeaten")
+        weighed = join_summary(
+            weighed, aggregate(weighed, ["req_gid"], unbeaten="bool_and(favourite = req_gid)"), ["req_gid"]
+        )
+        areas = weighed.repartitionByRange(tasks, "locality", "req_gid", "addr_gid").select(
+            "req_gid", "addr_gid", "gain", "choices", "unbeaten"
+        )
         assigned.append(materialize(areas.mapInArrow(_take_sure_winners, "addr_gid bigint, req_gid bigint")))
         if tasks == 1:
             break
@@ -70,4 +74,6 @@ def _take_sure_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             in_doubt.update(homes)
         else:
             covered.update(dict.fromkeys(homes, point))
-    yield pa.record_batch({"addr_gid": pa.array(covered.keys(), pa.int64()), "req_gid": pa.array(covered.values(), pa.int64())})
+    yield pa.record_batch(
+        {"addr_gid": pa.array(covered.keys(), pa.int64()), "req_gid": pa.array(covered.values(), pa.int64())}
+    )

@@ -28,7 +28,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def join_where(left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column, how: str = "inner") -> DataFrame:
+def join_where(
+    left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column, how: str = "inner"
+) -> DataFrame:
     """An equi-join on ``on`` with a further ``condition``. The key columns come once, from ``left``."""
     renamed = {name: f"_right_{name}" for name in on}
     same_keys = F.expr(" AND ".join(f"{name} = {other}" for name, other in renamed.items()))
@@ -56,4 +58,6 @@ def literal_rows(spark: SparkSession, *expressions: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """One of the fixed tables, without rows."""
-    return literal_rows(spark, *(f"CAST(NULL AS {kind}) AS {column}" for column, kind in TABLES[name].columns.items())).where("false")
+    return literal_rows(
+        spark, *(f"CAST(NULL AS {kind}) AS {column}" for column, kind in TABLES[name].columns.items())
+    ).where("false")

@@ -32,7 +32,9 @@ def box_cells(df: DataFrame, low: XY, high: XY, size: str, level: str = "0") ->
 
 def cells_around(df: DataFrame, p: XY, reach: str, size: str, level: str = "0") -> DataFrame:
     """The cells that can hold something within ``reach`` of ``p``."""
-    return box_cells(df, XY(f"{p.x} - {reach}", f"{p.y} - {reach}"), XY(f"{p.x} + {reach}", f"{p.y} + {reach}"), size, level)
+    return box_cells(
+        df, XY(f"{p.x} - {reach}", f"{p.y} - {reach}"), XY(f"{p.x} + {reach}", f"{p.y} + {reach}"), size, level
+    )
 
 
 def segment_cells(df: DataFrame, a: XY, b: XY, size: str, level: str = "0") -> DataFrame:

@@ -42,7 +42,9 @@ class Audit:
 
     def offending_rows(self) -> DataFrame:
         """Each row that breaks a rule, as JSON. Rows that repeat a key have it in ``shared_key``."""
-        return union_all(check.offenders.selectExpr(*check.labels, "shared_key", "to_json(row) AS row") for check in self._checks)
+        return union_all(
+            check.offenders.selectExpr(*check.labels, "shared_key", "to_json(row) AS row") for check in self._checks
+        )
 
     def summary(self, offending_rows: DataFrame) -> DataFrame:
         """The number of ``violations`` of every check. One of the rows that share a key is in the right."""
@@ -105,7 +107,9 @@ def cascade_update(tables: Mapping[str, DataFrame], key_maps: Mapping[str, DataF
         for link in _parents_first(tables):
             if link.parent == parent:
                 child = _remap(updated[link.table], link.column, complete, keep_unmapped=False)
-                updated[link.table] = child.dropna(subset=link.column) if link.column in CITY_TABLES[link.table].key else child
+                updated[link.table] = (
+                    child.dropna(subset=link.column) if link.column in CITY_TABLES[link.table].key else child
+                )
     return updated
 
 
@@ -127,7 +131,10 @@ def _checks(tables: Mapping[str, DataFrame]) -> Iterator[Check]:
         spec = CITY_TABLES[name]
         for rule, key in [("primary_key", spec.key), *(("unique", (column,)) for column in spec.unique)]:
             repeated = aggregate(table, key, _rows="count(*)").where("_rows > 1")
-            sharing = join_summary(table, repeated, key, "semi").selectExpr(f"to_json(struct({', '.join(key)})) AS shared_key", f"struct({', '.join(f'`{column}`' for column in table.columns)}) AS row")
+            sharing = join_summary(table, repeated, key, "semi").selectExpr(
+                f"to_json(struct({', '.join(key)})) AS shared_key",
+                f"struct({', '.join(f'`{column}`' for column in table.columns)}) AS row",
+            )
             keyless = whole_rows(table.where(" OR ".join(f"{column} IS NULL" for column in key)))
             yield Check(name, rule, key, sharing.union(keyless))
         for column in spec.required:
@@ -139,7 +146,11 @@ def _checks(tables: Mapping[str, DataFrame]) -> Iterator[Check]:
 def _parents_first(tables: Mapping[str, DataFrame]) -> list[Link]:
     """The links among ``tables``, each after all links into its parent."""
     links = [link for link in LINKS if link.table in tables and link.parent in tables]
-    order = list(TopologicalSorter({name: [link.parent for link in links if link.table == name] for name in tables}).static_order())
+    order = list(
+        TopologicalSorter(
+            {name: [link.parent for link in links if link.table == name] for name in tables}
+        ).static_order()
+    )
     return sorted(links, key=lambda link: order.index(link.table))
 
 
@@ -148,9 +159,13 @@ def _keys_as(parent: DataFrame, link: Link) -> DataFrame:
 
 
 def _orphans(tables: Mapping[str, DataFrame], link: Link) -> DataFrame:
-    return tables[link.table].where(f"{link.column} IS NOT NULL").join(_keys_as(tables[link.parent], link), link.column, "anti")
+    return tables[link.table].where(f"{link.column} IS NOT NULL").join(
+        _keys_as(tables[link.parent], link), link.column, "anti"
+    )
 
 
 def _remap(table: DataFrame, column: str, key_map: DataFrame, keep_unmapped: bool) -> DataFrame:
     joined = table.join(key_map.selectExpr(f"old_key AS {column}", "new_key"), column, "left")
-    return joined.withColumn(column, F.coalesce("new_key", column) if keep_unmapped else F.col("new_key")).select(*table.columns)
+    return joined.withColumn(
+        column, F.coalesce("new_key", column) if keep_unmapped else F.col("new_key")
+    ).select(*table.columns)

@@ -11,7 +11,9 @@ from curbsight.operators.frames import aggregate, join_summary
 from curbsight.sources.scratch import materialize_measured
 
 
-def assign_ids(df: DataFrame, order_by: Sequence[str], name: str = "gid", start: int = 1, scope: Sequence[str] = ()) -> DataFrame:
+def assign_ids(
+    df: DataFrame, order_by: Sequence[str], name: str = "gid", start: int = 1, scope: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows without gaps in ``order_by`` order, beginning anew for each value of ``scope``.
 
     Rows are sorted into ranges and counted within each; only the ranges' sizes are collected.

@@ -58,4 +58,6 @@ def _with_position(points: DataFrame, into: XY, position: tuple[Column, Column])
     # Only in a plain projection does Spark share the terms that the two coordinates have in common.
     computed = points.withColumns(dict(zip(("_new_x", "_new_y"), position)))
     dropped = ["_new_x", "_new_y", *(name for name in into if name in points.columns)]
-    return computed.selectExpr(f"* EXCEPT ({', '.join(dropped)})", f"inline(array(struct(_new_x, _new_y))) AS ({', '.join(into)})")
+    return computed.selectExpr(
+        f"* EXCEPT ({', '.join(dropped)})", f"inline(array(struct(_new_x, _new_y))) AS ({', '.join(into)})"
+    )

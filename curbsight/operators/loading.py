@@ -29,7 +29,9 @@ LAYERS = {
 CLIPPED_LAYERS = ("addresses", "streets", "buildings")
 
 
-def label_features(features: DataFrame, fields: FieldMapping, city_fields: Mapping[str, FieldMapping] | None = None) -> DataFrame:
+def label_features(
+    features: DataFrame, fields: FieldMapping, city_fields: Mapping[str, FieldMapping] | None = None
+) -> DataFrame:
     """Add each feature's ``label``, and give those that cannot fill their table an ``outcome`` saying why.
 
     ``city_fields`` replaces ``fields`` for the datasets that it names.
@@ -47,7 +49,9 @@ def label_features(features: DataFrame, fields: FieldMapping, city_fields: Mappi
             column = F.when(F.col("dataset").isin(names), first_filled(mapping)).otherwise(column)
         return column
 
-    label = F.when(F.col("layer") == "addresses", compose_address(value("addr_num"), value("str_name"), value("str_suffix")))
+    label = F.when(
+        F.col("layer") == "addresses", compose_address(value("addr_num"), value("str_name"), value("str_suffix"))
+    )
     for layer in ("streets", "neighborhoods", "landuse"):
         label = label.when(F.col("layer") == layer, value(LAYERS[layer][1]))
     expected_kind = " ".join(f"WHEN '{layer}' THEN '{kind}'" for layer, (kind, _) in LAYERS.items())
@@ -69,7 +73,9 @@ def clip_layers(labelled: DataFrame) -> DataFrame:
     """The addresses, streets and buildings inside their own city's neighborhoods, with serial gids per city."""
     wanted = labelled.where((F.col("layer") != "addresses") | ~is_unnumbered("label"))
     zones = neighborhood_grid(as_layer(labelled, "neighborhoods", *CITY, "record_no AS gid"), CITY)
-    inside = union_all(zones.join(as_layer(wanted, layer, *CITY, *SOURCE), SOURCE).select(*SOURCE) for layer in CLIPPED_LAYERS)
+    inside = union_all(
+        zones.join(as_layer(wanted, layer, *CITY, *SOURCE), SOURCE).select(*SOURCE) for layer in CLIPPED_LAYERS
+    )
     return assign_ids(wanted.drop("attributes", "text").join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer"])
 
 
@@ -82,4 +88,6 @@ def judge_neighborhoods(labelled: DataFrame) -> DataFrame:
         "* EXCEPT (earliest)",
         f"CASE WHEN hood_name IS NULL THEN 'null_name' WHEN {source} > earliest THEN 'repeated_name' ELSE 'loaded' END AS outcome",
     )
-    return union_all([assign_ids(judged.where("outcome = 'loaded'"), SOURCE, scope=CITY), judged.where("outcome != 'loaded'")])
+    return union_all(
+        [assign_ids(judged.where("outcome = 'loaded'"), SOURCE, scope=CITY), judged.where("outcome != 'loaded'")]
+    )

@@ -27,7 +27,9 @@ def line_lengths(lines: DataFrame, crs: int | Projection, key: Sequence[str] = (
     return aggregate(segments, key, length=f"sum({_EDGE_LENGTH})")
 
 
-def polygon_measures(polygons: DataFrame, key: Sequence[str] = ("gid",), crs: int | Projection | None = None) -> DataFrame:
+def polygon_measures(
+    polygons: DataFrame, key: Sequence[str] = ("gid",), crs: int | Projection | None = None
+) -> DataFrame:
     """Per ``key`` the ``area``, the ``outline`` length and the ``centroid``, as stored or in the system ``crs``.
 
     Holes are subtracted whatever the winding. Without area the centroid is that of the outline,
@@ -35,7 +37,11 @@ def polygon_measures(polygons: DataFrame, key: Sequence[str] = ("gid",), crs: in
     """
     first = XY.of("geom[0][0][0]")
     shapes = polygons.select(*key, "geom")
-    shapes = with_plane(shapes, crs, _ORIGIN, first) if crs else with_pinned(shapes, **dict(zip(_ORIGIN, map(F.expr, first))))
+    shapes = (
+        with_plane(shapes, crs, _ORIGIN, first)
+        if crs
+        else with_pinned(shapes, **dict(zip(_ORIGIN, map(F.expr, first))))
+    )
     rings = shapes.selectExpr(*key, *_ORIGIN, "posexplode(geom) AS (_polygon_no, _rings)")
     rings = rings.selectExpr("* EXCEPT (_rings)", "posexplode(_rings) AS (_ring_no, _path)")
 
@@ -51,7 +57,9 @@ def polygon_measures(polygons: DataFrame, key: Sequence[str] = ("gid",), crs: in
         f"_origin_{axis} + CASE WHEN wedge > 0 THEN wedge_{axis} / (3 * wedge) WHEN span > 0 THEN span_{axis} / (2 * span) ELSE 0 END"
         for axis in "xy"
     )
-    return aggregate(per_ring, [*key, *_ORIGIN], **totals).selectExpr(*key, "wedge / 2 AS area", "span AS outline", f"{point(*centre)} AS centroid")
+    return aggregate(per_ring, [*key, *_ORIGIN], **totals).selectExpr(
+        *key, "wedge / 2 AS area", "span AS outline", f"{point(*centre)} AS centroid"
+    )
 
 
 def walk_vertices(paths: DataFrame, crs: int | Projection, key: Sequence[str]) -> DataFrame:

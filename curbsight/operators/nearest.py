@@ -45,7 +45,9 @@ class Slack(NamedTuple):
 EXACT = Slack()
 
 
-def closest_per_key(candidates: DataFrame, key: Sequence[str], tie_break: str, k: int = 1, dist: str = "dist") -> DataFrame:
+def closest_per_key(
+    candidates: DataFrame, key: Sequence[str], tie_break: str, k: int = 1, dist: str = "dist"
+) -> DataFrame:
     """Keep the ``k`` least distant rows of each key, numbered in ``place``. Spark trims before it shuffles."""
     order = Window.partitionBy(*key).orderBy(distance_rank(dist).asc_nulls_last(), tie_break)
     return candidates.withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
@@ -83,7 +85,9 @@ class PointGrid:
             self._thin_out_crowds()
 
     def nearest(
-        self, probes: DataFrame, key: Sequence[str], limit: float = math.inf, slack: Slack = EXACT, keep_unmatched: bool = False
+        self, probes: DataFrame, key: Sequence[
+            str
+        ], limit: float = math.inf, slack: Slack = EXACT, keep_unmatched: bool = False
     ) -> DataFrame:
         """Each probe's nearest targets within ``limit``, with ``dist`` and ``place``.
 
@@ -93,15 +97,21 @@ class PointGrid:
         if slack.factor < 1 or slack.length < 0 or (slack != EXACT and self._k > 1):
             raise ValueError(f"{slack} must allow the nearest target, and applies only to k = 1")
         key = [*key, *self._by]
-        winners = closest_per_key(self._candidates(probes, self._reach * slack.factor + slack.length, limit), key, self._target_id, self._k)
+        winners = closest_per_key(
+            self._candidates(probes, self._reach * slack.factor + slack.length, limit), key, self._target_id, self._k
+        )
         if limit > self._reach or self._crowded is not None:
             found = "int(dist IS NOT NULL)" if self._k == 1 else f"count(dist) OVER (PARTITION BY {', '.join(key)})"
-            nearby, stats = materialize_measured(winners.selectExpr("*", f"{found} = {self._k} AS _settled"), left="count_if(NOT _settled)")
+            nearby, stats = materialize_measured(
+                winners.selectExpr("*", f"{found} = {self._k} AS _settled"), left="count_if(NOT _settled)"
+            )
             winners = nearby.where("_settled").drop("_settled")
             if stats["left"]:
                 spot = [*PROBE, *self._by]
                 rest = nearby.where("NOT _settled AND place = 1").select(*probes.columns)
-                distant = materialize(self._descend(rest.select(*spot).distinct(), limit, slack, 3 if stats["left"] <= _FEW_PROBES else 2))
+                distant = materialize(
+                    self._descend(rest.select(*spot).distinct(), limit, slack, 3 if stats["left"] <= _FEW_PROBES else 2)
+                )
                 winners = winners.unionByName(rest.join(distant, spot, "left"))
         return winners.where("dist IS NOT NULL OR coalesce(place, 1) = 1" if keep_unmatched else "dist IS NOT NULL")
 
@@ -143,7 +153,9 @@ class PointGrid:
         if self._crowded is not None:
             targets = materialize(targets.join(self._crowded, on, "anti"))
         near = F.expr(dist) <= limit if limit <= within else distance_rank(dist) < math.floor(within * 1e6)
-        paired = join_where(probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell"), targets.hint("merge"), on, near, "left")
+        paired = join_where(
+            probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell"), targets.hint("merge"), on, near, "left"
+        )
         return paired.selectExpr("* EXCEPT (cell)", f"{dist} AS dist")
 
     def _descend(self, spots: DataFrame, limit: float, slack: Slack, bits: int) -> DataFrame:
@@ -163,11 +175,20 @@ class PointGrid:
             frontier = (
                 with_pinned(frontier.join(self._boxes(level, bits), on), _gap=gap, _sure=F.expr(self._sure_distance()))
                 .where(possible)
-                .selectExpr(*spot, "_child_i AS _i", "_child_j AS _j", "_gap", "_sure", f"least(_bound, min(_sure) OVER (PARTITION BY {', '.join(spot)})) AS _bound")
+                .selectExpr(
+                    *spot,
+                    "_child_i AS _i",
+                    "_child_j AS _j",
+                    "_gap",
+                    "_sure",
+                    f"least(_bound, min(_sure) OVER (PARTITION BY {', '.join(spot)})) AS _bound",
+                )
                 .where(needed)
             )
         candidates = frontier.join(self._in_leaves(), on).withColumn("dist", distance(PROBE, TARGET))
-        candidates = candidates.where(F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(float(limit)))).drop("_i", "_j", "_gap", "_sure", "_bound")
+        candidates = candidates.where(
+            F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(float(limit)))
+        ).drop("_i", "_j", "_gap", "_sure", "_bound")
         return closest_per_key(candidates, spot, self._target_id, self._k)
 
     def _boxes(self, level: int, bits: int) -> DataFrame:
@@ -176,7 +197,9 @@ class PointGrid:
         boxes = self._leaves.selectExpr("* EXCEPT (_i, _j)", f"_i >> {shift} AS _child_i", f"_j >> {shift} AS _child_j")
         if level:
             merged = {"_count": "sum", "_west": "min", "_east": "max", "_south": "min", "_north": "max"}
-            boxes = boxes.groupBy("_child_i", "_child_j", *self._by).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in merged.items()))
+            boxes = boxes.groupBy("_child_i", "_child_j", *self._by).agg(
+                *(F.expr(f"{how}({name}) AS {name}") for name, how in merged.items())
+            )
         return boxes.selectExpr("*", f"_child_i >> {bits} AS _i", f"_child_j >> {bits} AS _j")
 
     def _sure_distance(self) -> str:

@@ -55,7 +55,11 @@ def pair_details(
 
     ``left`` keeps the pairs that lack an end.
     """
-    joined = distinct_pairs(pairs).join(as_homes(addresses, crs), "addr_gid", how).join(as_viewpoints(points, crs), "req_gid", how)
+    joined = (
+        distinct_pairs(pairs)
+        .join(as_homes(addresses, crs), "addr_gid", how)
+        .join(as_viewpoints(points, crs), "req_gid", how)
+    )
     return joined if crs is None else joined.withColumn("dist", distance(PROBE, TARGET))
 
 
@@ -84,9 +88,13 @@ class Anchors:
     ):
         self._addresses, self._scope = addresses, list(scope)
         homes = as_homes(addresses, crs, "address", *scope)
-        viewpoints = with_street_name(as_viewpoints(points, crs, "street_gid", *scope), streets, scope).drop("street_gid")
+        viewpoints = with_street_name(
+            as_viewpoints(points, crs, "street_gid", *scope), streets, scope
+        ).drop("street_gid")
         self._footprints, (self._viewpoints, winners) = side_by_side(
-            addresses.sparkSession, lambda: footprint_grid(buildings, scope), lambda: self._search(homes, viewpoints, limit)
+            addresses.sparkSession, lambda: footprint_grid(buildings, scope), lambda: self._search(
+                homes, viewpoints, limit
+            )
         )
         self._clear = keep_clear_at_any_length(winners, self._footprints)
 
@@ -111,7 +119,11 @@ class Anchors:
     def visible_pairs(self, radius: float, max_distance: float) -> DataFrame:
         """Those of :meth:`pairs_within` with a clear view and a ``dist`` of at most ``max_distance``."""
         check_length("max_distance", max_distance)
-        near = self._around(radius).withColumn("dist", distance(_HOME_IN_PLANE, TARGET)).where(F.col("dist") <= max_distance)
+        near = (
+            self._around(radius)
+            .withColumn("dist", distance(_HOME_IN_PLANE, TARGET))
+            .where(F.col("dist") <= max_distance)
+        )
         sightlines = near.select(*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist").distinct()
         return keep_clear(sightlines, self._footprints).select(*self._scope, "req_gid", "addr_gid", "dist")
 
@@ -120,14 +132,20 @@ class Anchors:
         searches = "explode(array_compact(array('', concat('=', street_name)))) AS search"
         viewpoints = materialize(viewpoints)
         targets = viewpoints.selectExpr("* EXCEPT (street_name)", searches)
-        probes = homes.withColumn("street_name", street_key("address")).selectExpr("* EXCEPT (address, street_name)", searches)
+        probes = homes.withColumn("street_name", street_key("address")).selectExpr(
+            "* EXCEPT (address, street_name)", searches
+        )
         reach = limit if REACH < limit <= 2 * REACH else REACH
-        winners = PointGrid(targets, "req_gid", ["search", *self._scope], reach=reach).nearest(probes, ["addr_gid"], limit)
+        winners = PointGrid(
+            targets, "req_gid", ["search", *self._scope], reach=reach
+        ).nearest(probes, ["addr_gid"], limit)
         return viewpoints, winners.groupBy(*self._scope, *PAIR, *HOME, *PROBE, *VIEWPOINT, *TARGET, "dist").agg(
             F.expr("bool_or(search = '') AS overall"), F.expr("bool_or(search != '') AS on_street")
         )
 
     def _around(self, radius: float) -> DataFrame:
         check_length("radius", radius)
-        anchors = self._clear.selectExpr(*self._scope, "addr_gid", *HOME, "px AS home_x", "py AS home_y", "tx AS px", "ty AS py")
+        anchors = self._clear.selectExpr(
+            *self._scope, "addr_gid", *HOME, "px AS home_x", "py AS home_y", "tx AS px", "ty AS py"
+        )
         return radius_join(anchors, self._viewpoints.drop("street_name"), radius, self._scope)

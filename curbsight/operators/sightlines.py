@@ -51,7 +51,9 @@ def keep_clear_at_any_length(sightlines: DataFrame, footprints: PolygonGrid) ->
     open_so_far, stats = materialize_measured(open_so_far, undecided=f"count_if({is_long})")
     if not stats["undecided"]:
         return open_so_far
-    return open_so_far.where(f"NOT {is_long}").unionByName(materialize(keep_clear(open_so_far.where(is_long), footprints)))
+    return open_so_far.where(f"NOT {is_long}").unionByName(
+        materialize(keep_clear(open_so_far.where(is_long), footprints))
+    )
 
 
 def touched_footprints(sightlines: DataFrame, footprints: PolygonGrid) -> DataFrame:

@@ -30,18 +30,24 @@ def most_similar(texts: DataFrame, names: DataFrame, threshold: float) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
     texts = materialize(texts.select("text").distinct().withColumn("grams", trigrams("text")))
-    names = aggregate(names.select("name").dropna().distinct().withColumn("grams", trigrams("name")), ["grams"], name="min(name)")
+    names = aggregate(
+        names.select("name").dropna().distinct().withColumn("grams", trigrams("name")), ["grams"], name="min(name)"
+    )
     sets = materialize(_rarest_first(union_all([texts.select("grams").distinct(), names])))
 
     postings = (
         sets.where("name IS NOT NULL")
         .selectExpr("name", "grams AS name_grams", "size(grams) AS name_size", "posexplode(tokens) AS (name_at, token)")
         .where(f"name_size - name_at >= name_size * {double(threshold)} - {_ROUNDING}")
-        .selectExpr("* EXCEPT (token)", "token.gram", f"pmod(xxhash64(name), ceil(token.names / {_NAMES_PER_BLOCK})) AS block")
+        .selectExpr(
+            "* EXCEPT (token)", "token.gram", f"pmod(xxhash64(name), ceil(token.names / {_NAMES_PER_BLOCK})) AS block"
+        )
     )
     queries = sets.where("name IS NULL").selectExpr("grams", "filter(tokens, token -> token.names > 0) AS tokens")
     first = materialize(_best(queries.withColumn("bar", F.lit(threshold)), postings, f"at < {_FIRST_LOOK}"))
-    raised = queries.join(first, "grams", "left").selectExpr("grams", "tokens", f"coalesce(similarity, {double(threshold)}) AS bar")
+    raised = queries.join(first, "grams", "left").selectExpr(
+        "grams", "tokens", f"coalesce(similarity, {double(threshold)}) AS bar"
+    )
     best = _top(first.unionByName(_best(raised, postings, f"at >= {_FIRST_LOOK}")))
     return join_summary(texts, best, ["grams"], "left").select("text", "name", "similarity")
 
@@ -56,13 +62,22 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _best(queries: DataFrame, postings: DataFrame, positions: str) -> DataFrame:
     """The best name at or above each query's ``bar`` whose first shared trigram is at ``positions``."""
     probes = (
-        queries.selectExpr("grams", "bar", "size(grams) AS size", "size(tokens) AS known", "posexplode(tokens) AS (at, token)")
+        queries.selectExpr(
+            "grams", "bar", "size(grams) AS size", "size(tokens) AS known", "posexplode(tokens) AS (at, token)"
+        )
         .where(f"{positions} AND known - at >= size * bar - {_ROUNDING}")
-        .selectExpr("* EXCEPT (token)", "token.gram", f"explode(sequence(0L, ceil(token.names / {_NAMES_PER_BLOCK}) - 1)) AS block")
+        .selectExpr(
+            "* EXCEPT (token)",
+            "token.gram",
+            f"explode(sequence(0L, ceil(token.names / {_NAMES_PER_BLOCK}) - 1)) AS block",
+        )
     )
     most_shared = "least(known - at, name_size - name_at)"
     promising = F.expr(f"{most_shared} >= bar * (size + name_size - {most_shared}) - {_ROUNDING}")
-    pairs = with_pinned(join_where(probes, postings, ["gram", "block"], promising), shared=F.expr("size(array_intersect(grams, name_grams))"))
+    pairs = with_pinned(
+        join_where(probes, postings, ["gram", "block"], promising),
+        shared=F.expr("size(array_intersect(grams, name_grams))"),
+    )
     scored = pairs.selectExpr("grams", "bar", "name", "shared / (size + name_size - shared) AS similarity")
     return _top(scored.where("similarity >= bar"))
 

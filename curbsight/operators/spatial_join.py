@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double, norm
-from curbsight.functions.geometry import XY, all_vertices, boxes_overlap, edge_distance, edges, edges_meet, on_edge, ray_crosses
+from curbsight.functions.geometry import (
+    XY,
+    all_vertices,
+    boxes_overlap,
+    edge_distance,
+    edges,
+    edges_meet,
+    on_edge,
+    ray_crosses,
+)
 from curbsight.functions.projection import Projection
 from curbsight.operators import grid
 from curbsight.operators.frames import aggregate, join_where, with_pinned
@@ -44,7 +53,11 @@ def fold_copies(polygons: DataFrame, name: str, by: Sequence[str] = ()) -> DataF
 
     A stack of identical polygons then costs a join no more than a single one.
     """
-    return polygons.where("geom IS NOT NULL").groupBy(*by, "geom").agg(F.expr(f"min(gid) AS {name}"), F.expr("count(*) AS copies"))
+    return (
+        polygons.where("geom IS NOT NULL")
+        .groupBy(*by, "geom")
+        .agg(F.expr(f"min(gid) AS {name}"), F.expr("count(*) AS copies"))
+    )
 
 
 class PolygonGrid:
@@ -100,7 +113,9 @@ class PolygonGrid:
         return _summarize(contacts, points.columns, aggregates)
 
     def summarize_segments(
-        self, segments: DataFrame, key: Sequence[str], start: XY, end: XY, stretch: float | None = None, **aggregates: str
+        self, segments: DataFrame, key: Sequence[
+            str
+        ], start: XY, end: XY, stretch: float | None = None, **aggregates: str
     ) -> DataFrame:
         """As :meth:`summarize_points`, for the segment from ``start`` to ``end``.
 
@@ -129,8 +144,12 @@ class PolygonGrid:
             pad = f"{double(reach * 1.01 + 1)} * {_NUDGE} / {norm('_next_x - _at_x', '_next_y - _at_y')} AS _pad_{axis}"
             probes = with_plane(probes, crs, XY("_next_x", "_next_y"), neighbor).selectExpr("*", pad)
         low, high = (XY(*(f"geom.{axis} {sign} _pad_{axis}" for axis in "xy")) for sign in "-+")
-        near = self._edges_near(grid.box_cells(self._on_levels(probes), low, high, "_size", "_grid"), low, high, "inner")
-        near = with_plane(with_plane(near.where(boxes_overlap(low, high, *_EDGE)), crs, _START, _EDGE[0]), crs, _END, _EDGE[1])
+        near = self._edges_near(
+            grid.box_cells(self._on_levels(probes), low, high, "_size", "_grid"), low, high, "inner"
+        )
+        near = with_plane(
+            with_plane(near.where(boxes_overlap(low, high, *_EDGE)), crs, _START, _EDGE[0]), crs, _END, _EDGE[1]
+        )
         near = near.withColumn("gap", edge_distance(at, _START, _END)).where(F.col("gap") <= reach)
         return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
 
@@ -140,7 +159,11 @@ class PolygonGrid:
         hosts = PolygonGrid(polygons.where(wide_enough), max(FOOTPRINT_CELL, self._smallest_ring), self.scope)
         if hosts.is_empty:
             return None
-        corners = self._chains.where("_opens_ring").selectExpr(*self.scope, *self.shape_columns, "_edges[0].x1 AS x1", "_edges[0].y1 AS y1").distinct()
+        corners = (
+            self._chains.where("_opens_ring")
+            .selectExpr(*self.scope, *self.shape_columns, "_edges[0].x1 AS x1", "_edges[0].y1 AS y1")
+            .distinct()
+        )
         contacts = hosts._point_contacts(corners, _START, corners.columns, corners.columns, "inner")
         return contacts.where("touches").drop("touches", *_START)
 
@@ -151,11 +174,17 @@ class PolygonGrid:
     def _edges_near(self, probes: DataFrame, low: XY, high: XY, how: str, condition: str = "true") -> DataFrame:
         """Pair each probe with the edges that can meet its box or cross a ray going east from it."""
         chains = grid.box_cells(self._chains, XY("_west", "_south"), XY("_east", "_north"), "pow(2, _level)", "_level")
-        overlap = F.expr(f"{low.y} <= _north AND {high.y} >= _south AND {low.x} <= _east AND {high.x} >= _west AND {condition}")
-        joined = join_where(probes, chains.hint("broadcast" if self._small else "merge"), ["cell", *self.scope], overlap, how)
+        overlap = F.expr(
+            f"{low.y} <= _north AND {high.y} >= _south AND {low.x} <= _east AND {high.x} >= _west AND {condition}"
+        )
+        joined = join_where(
+            probes, chains.hint("broadcast" if self._small else "merge"), ["cell", *self.scope], overlap, how
+        )
         return joined.selectExpr("*", "posexplode_outer(_edges) AS (_edge_no, _edge)")
 
-    def _point_contacts(self, points: DataFrame, at: XY, key: Sequence[str], carried: Sequence[str], how: str) -> DataFrame:
+    def _point_contacts(
+        self, points: DataFrame, at: XY, key: Sequence[str], carried: Sequence[str], how: str
+    ) -> DataFrame:
         probes = self._on_levels(points).selectExpr("*", f"{grid.cell_of(at, '_size', '_grid')} AS cell")
         near = self._edges_near(probes, at, at, how)
         return self._contacts(near, on_edge(at, *_EDGE), ray_crosses(at, *_EDGE), "0", key, carried, how)
@@ -192,7 +221,9 @@ class PolygonGrid:
         placeholder = f" OR (_grid = {self._levels[0]} AND coalesce(_edge_no, 0) = 0)" if how == "left" else ""
         return (
             tested.where(f"_meets OR _crosses{placeholder}")
-            .selectExpr(*carried, *self.shape_columns, "_meets", f"IF(_crosses, xxhash64(_polygon_no, {ray}), 0) AS _flips")
+            .selectExpr(
+                *carried, *self.shape_columns, "_meets", f"IF(_crosses, xxhash64(_polygon_no, {ray}), 0) AS _flips"
+            )
             .repartition(*key)
             .groupBy(*carried, *self.shape_columns)
             .agg(F.expr("bool_or(_meets) OR bit_xor(_flips) != 0 AS touches"))
@@ -210,7 +241,9 @@ def spatial_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
     filters = how in ("semi", "anti")
-    others = right.select(*scope, "geom").distinct() if filters else right.selectExpr(*scope, "gid AS other_gid", "geom")
+    others = (
+        right.select(*scope, "geom").distinct() if filters else right.selectExpr(*scope, "gid AS other_gid", "geom")
+    )
     depths = geometry_depth(left), geometry_depth(right)
     if depths == (0, 0):
         joined = left.join(others, [*scope, "geom"], how)

@@ -25,8 +25,14 @@ def merge_delivery(stored: DataFrame, records: DataFrame, crs: int | Projection,
     """
     check_length("match_distance", match_distance)
     records = records.selectExpr("gid AS raw_gid", "address", "edited_at", "geom")
-    newest = keep_last_per_point(records, ["edited_at", "raw_gid"], ["address"]).drop("merged").withColumnRenamed("geom", "new_geom")
-    newest, highest = side_by_side(stored.sparkSession, lambda: materialize(newest), lambda: stored.agg(F.max("gid")).first()[0])
+    newest = (
+        keep_last_per_point(records, ["edited_at", "raw_gid"], ["address"])
+        .drop("merged")
+        .withColumnRenamed("geom", "new_geom")
+    )
+    newest, highest = side_by_side(
+        stored.sparkSession, lambda: materialize(newest), lambda: stored.agg(F.max("gid")).first()[0]
+    )
     sites = with_plane(stored.select("address", "geom").distinct(), crs, PROBE)
     matches = radius_join(sites, with_plane(newest, crs, TARGET, XY.of("new_geom")), match_distance, ["address"])
     matches = materialize(matches.select("address", "geom", "edited_at", "raw_gid", "new_geom"))

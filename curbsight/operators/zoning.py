@@ -35,12 +35,16 @@ _MARGIN = 1e-5
 _SITES = "site bigint, px double, py double, weight bigint, zone bigint"
 
 
-def compact_zones(points: DataFrame, crs: int | Projection, points_per_zone: int, zones_per_block: int = ZONES_PER_BLOCK) -> DataFrame:
+def compact_zones(
+    points: DataFrame, crs: int | Projection, points_per_zone: int, zones_per_block: int = ZONES_PER_BLOCK
+) -> DataFrame:
     """Add to each point its ``zone_gid``, which is the zone's lowest gid, ``zone_size``, ``centre_x`` and ``centre_y``."""
     if points_per_zone < 1:
         raise ValueError(f"points_per_zone must be at least 1, not {points_per_zone}")
     sites = with_plane(aggregate(points, ["geom"], site="min(gid)", weight="count(*)"), crs, PROBE)
-    sites, total = materialize_measured(sites.withColumn("curve", z_order("geom.x", "geom.y")), sites="count(*)", points="coalesce(sum(weight), 0)")
+    sites, total = materialize_measured(
+        sites.withColumn("curve", z_order("geom.x", "geom.y")), sites="count(*)", points="coalesce(sum(weight), 0)"
+    )
     zones = min(math.ceil(total["points"] / points_per_zone), total["sites"])
     seeded = assign_ids(sites.drop("geom"), ["curve", "site"], "rank", start=0).selectExpr(
         "site", *PROBE, "weight", f"CAST(rank AS decimal(19)) * {zones} DIV {max(total['sites'], 1)} AS zone"
@@ -48,7 +52,9 @@ def compact_zones(points: DataFrame, crs: int | Projection, points_per_zone: int
     blocks = seeded.selectExpr("*", f"zone DIV {zones_per_block} AS block").groupBy("block")
     zoned, centres = _mend_seams(materialize(blocks.applyInPandas(_cluster_block, _SITES)), total["points"])
     described = zoned.join(centres, "zone").join(sites.select("site", "geom"), "site")
-    return points.join(described.selectExpr("geom", "zone_gid", "zone_size", "tx AS centre_x", "ty AS centre_y"), "geom")
+    return points.join(
+        described.selectExpr("geom", "zone_gid", "zone_size", "tx AS centre_x", "ty AS centre_y"), "geom"
+    )
 
 
 def zone_outlines(zoned: DataFrame) -> DataFrame:
@@ -85,14 +91,18 @@ def _mend_seams(sites: DataFrame, points: int) -> tuple[DataFrame, DataFrame]:
         )
         centres, typical = materialize_measured(centres, spread="coalesce(percentile_approx(spread, 0.9), 0)")
         probes = sites.join(centres, "zone").selectExpr(*sites.columns, f"{norm('px - tx', 'py - ty')} AS own_dist")
-        search = PointGrid(centres.selectExpr("zone AS nearest", "tx", "ty"), "nearest", reach=max(REACH, 2 * typical["spread"]))
+        search = PointGrid(
+            centres.selectExpr("zone AS nearest", "tx", "ty"), "nearest", reach=max(REACH, 2 * typical["spread"])
+        )
         judged = search.nearest(probes, ["site"]).selectExpr(*sites.columns, "nearest", "own_dist <= dist AS settled")
         judged, count = materialize_measured(judged, settled="coalesce(sum(IF(settled, weight, 0)), 0)")
         if count["settled"] >= SETTLED_SHARE * points:
             return sites, centres
         # A zone that all of its sites would leave keeps one, so that the number of zones stays.
         keepers = aggregate(judged, ["zone"], keeper="IF(bool_or(settled), NULL, min(site))")
-        moved = join_summary(judged, keepers, ["zone"]).selectExpr("site", *PROBE, "weight", "IF(settled OR site <=> keeper, zone, nearest) AS zone")
+        moved = join_summary(judged, keepers, ["zone"]).selectExpr(
+            "site", *PROBE, "weight", "IF(settled OR site <=> keeper, zone, nearest) AS zone"
+        )
         sites = materialize(moved)
 
 

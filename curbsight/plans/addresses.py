@@ -11,7 +11,13 @@ from curbsight.functions.geometry import XY
 from curbsight.functions.names import NameRules, is_unnumbered
 from curbsight.functions.projection import TransverseMercator, local_projection
 from curbsight.operators.buildings import Stacks
-from curbsight.operators.cleaning import BuildingGaps, clean_addresses, snap_to_centroid, with_address_text, with_building
+from curbsight.operators.cleaning import (
+    BuildingGaps,
+    clean_addresses,
+    snap_to_centroid,
+    with_address_text,
+    with_building,
+)
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.layers import keep_last_per_point, with_lon_lat, with_plane
 from curbsight.operators.sightlines import footprint_grid
@@ -27,7 +33,9 @@ from curbsight.sources.tables import TableFolder, Tables, input_token, read_tabl
 _FLAT = ("gid", "address", "geom.x", "geom.y")
 
 
-def load_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
+def load_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = ADDRESS_COLUMNS
+) -> DataFrame:
     """Load the numbered raw points that lie in a neighborhood, composing their text and giving them keys.
 
     ``columns`` name the raw house number, street name and street type.
@@ -55,11 +63,15 @@ def drop_non_residential_by_footprint(
     """Delete addresses by the use labels of footprints, for cities without a land-use layer."""
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     businesses = require_columns(buildings, "buildings", ["use_class"]).where(is_non_residential(allowed))
-    judged = with_building(addresses.drop("building_gid"), PolygonGrid(fold_copies(businesses, "building_gid"), FOOTPRINT_CELL))
+    judged = with_building(
+        addresses.drop("building_gid"), PolygonGrid(fold_copies(businesses, "building_gid"), FOOTPRINT_CELL)
+    )
     judged = materialize(judged.withColumn("removed", F.isnotnull("building_gid")))
     TableFolder(spark, out_dir).publish({"addresses": judged.where("NOT removed").drop("building_gid", "removed")})
     labelled = judged.where("removed").join(businesses.selectExpr("gid AS building_gid", "use_class"), "building_gid")
-    return labelled.unionByName(judged.where("NOT removed"), allowMissingColumns=True).select("gid", "removed", "building_gid", "use_class")
+    return labelled.unionByName(
+        judged.where("NOT removed"), allowMissingColumns=True
+    ).select("gid", "removed", "building_gid", "use_class")
 
 
 def drop_without_building(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +94,9 @@ def snap_with_tolerance(
 ) -> DataFrame:
     """Move each address to the nearest building within ``tolerance``, and delete the rest as demolished."""
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
-    snapped = materialize(snap_to_centroid(BuildingGaps(buildings, crs, tolerance).nearest_building(addresses), buildings))
+    snapped = materialize(
+        snap_to_centroid(BuildingGaps(buildings, crs, tolerance).nearest_building(addresses), buildings)
+    )
     TableFolder(spark, out_dir).publish({"addresses": snapped.select(*addresses.columns)})
     return snapped.select("gid", "address", "building_gid", "touching", "geom.x", "geom.y")
 
@@ -94,22 +108,33 @@ def dedupe_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return kept.select(*_FLAT, "merged")
 
 
-def normalize_match_names(spark: SparkSession, data_dir: str, out_dir: str | None = None, names: NameRules = NameRules()) -> DataFrame:
+def normalize_match_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, names: NameRules = NameRules()
+) -> DataFrame:
     """Add names without units and compass prefixes to addresses and streets, so that the two can be matched."""
     addresses, streets = read_tables(spark, data_dir, "addresses", "streets")
     address, street = names.strip_unit("address"), names.strip_compass("street_name")
     tables = {
         "addresses": addresses.withColumns(
-            {"clean_name": address, "match_name": names.match_name("address"), "needs_review": names.is_doubtful(address)}
+            {
+                "clean_name": address,
+                "match_name": names.match_name("address"),
+                "needs_review": names.is_doubtful(address),
+            }
         ),
         "streets": streets.withColumns({"clean_name": street, "match_name": street, "needs_review": F.lit(False)}),
     }
     written = TableFolder(spark, out_dir).publish(tables)
-    first, second = (written.read(name).selectExpr(f"'{name}' AS layer", "gid", "clean_name", "match_name", "needs_review") for name in tables)
+    first, second = (
+        written.read(name).selectExpr(f"'{name}' AS layer", "gid", "clean_name", "match_name", "needs_review")
+        for name in tables
+    )
     return first.union(second)
 
 
-def clean_city_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: CitySettings = CitySettings()) -> DataFrame:
+def clean_city_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: CitySettings = CitySettings()
+) -> DataFrame:
     """Turn the raw layers into one residential address per building, placed at its centroid.
 
     Also publishes the report of overlapping buildings and the streets without compass prefixes.
@@ -143,7 +168,9 @@ def merge_address_delivery(
     out = TableFolder(spark, out_dir)
 
     def merge() -> Tables:
-        merged = materialize(merge_delivery(stored, with_address_text(raw.where("geom IS NOT NULL")), crs, match_distance))
+        merged = materialize(
+            merge_delivery(stored, with_address_text(raw.where("geom IS NOT NULL")), crs, match_distance)
+        )
         return {
             "addresses": conform(merged, "addresses"),
             "address_merge_record": merged,
@@ -152,11 +179,15 @@ def merge_address_delivery(
 
     # In place, the stored table is this job's own output, so only the delivery tells runs apart.
     inputs = [raw] if out.is_at(data_dir) else [raw, stored]
-    record = out.run_stage("merge_delivery", input_token(inputs, crs, match_distance), merge).read("address_merge_record")
+    record = out.run_stage(
+        "merge_delivery", input_token(inputs, crs, match_distance), merge
+    ).read("address_merge_record")
     return record.select("action", "source_gid", "gid", "raw_gid", "address", "geom.x", "geom.y")
 
 
-def reproject_addresses(spark: SparkSession, data_dir: str, systems: Sequence[int] = (3734, 2270, 3747), zone_width: float = 4.0) -> DataFrame:
+def reproject_addresses(
+    spark: SparkSession, data_dir: str, systems: Sequence[int] = (3734, 2270, 3747), zone_width: float = 4.0
+) -> DataFrame:
     """Give each address its position in several local systems, and convert the first one back.
 
     A transverse Mercator position is null more than ``zone_width`` degrees from its meridian.

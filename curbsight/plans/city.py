@@ -20,7 +20,15 @@ from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import clean_addresses, with_address_text
 from curbsight.operators.frames import aggregate, empty_table, union_all
 from curbsight.operators.integrity import Audit, IntegrityError
-from curbsight.operators.loading import CITY, CLIPPED_LAYERS, SOURCE, as_layer, clip_layers, judge_neighborhoods, label_features
+from curbsight.operators.loading import (
+    CITY,
+    CLIPPED_LAYERS,
+    SOURCE,
+    as_layer,
+    clip_layers,
+    judge_neighborhoods,
+    label_features,
+)
 from curbsight.operators.pairing import Anchors, keep_paired
 from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.operators.zones import clip, neighborhood_grid
@@ -77,7 +85,9 @@ def prepare_city(
 
 
 def prepare_cities_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None, settings: Mapping[str, CitySettings] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None, settings: Mapping[
+        str, CitySettings
+    ] | None = None
 ) -> DataFrame:
     """Take all cities of a delivery from their files to their final pairs, in one run.
 
@@ -97,10 +107,17 @@ def prepare_cities_from_files(
 
     def load() -> Tables:
         fields = {city: its_settings.fields for city, its_settings in settings.items()}
-        labelled = materialize(label_features(read_features(files), FieldMapping(), fields).join(_local_srids(files, settings), CITY))
+        labelled = materialize(
+            label_features(read_features(files), FieldMapping(), fields).join(_local_srids(files, settings), CITY)
+        )
         clipped, hoods = side_by_side(spark, partial(clip_layers, labelled), partial(judge_neighborhoods, labelled))
-        zones = labelled.where("layer IN ('neighborhoods', 'landuse')").selectExpr("* EXCEPT (attributes, text)", "record_no AS gid")
-        refused = [labelled.where("outcome != 'loaded'"), hoods.where("outcome != 'loaded'").selectExpr(*CITY, *SOURCE, "'neighborhoods' AS layer", "outcome")]
+        zones = labelled.where("layer IN ('neighborhoods', 'landuse')").selectExpr(
+            "* EXCEPT (attributes, text)", "record_no AS gid"
+        )
+        refused = [
+            labelled.where("outcome != 'loaded'"),
+            hoods.where("outcome != 'loaded'").selectExpr(*CITY, *SOURCE, "'neighborhoods' AS layer", "outcome"),
+        ]
         return run.per_city(
             {
                 "loaded_features": union_all([clipped, zones]),
@@ -110,7 +127,9 @@ def prepare_cities_from_files(
         )
 
     features = out.run_stage("load", run.token, load).read("loaded_features")
-    homes = run.clean_and_pair({layer: as_layer(features, layer, *scope, "gid") for layer in (*CLIPPED_LAYERS, "neighborhoods", "landuse")})
+    homes = run.clean_and_pair(
+        {layer: as_layer(features, layer, *scope, "gid") for layer in (*CLIPPED_LAYERS, "neighborhoods", "landuse")}
+    )
     sources = features.where("layer = 'addresses'").select(*scope, "gid", *SOURCE)
     return homes.join(sources, [*scope, "gid"]).select(*SOURCE, "address", "viewpoints")
 
@@ -127,16 +146,24 @@ class _Run:
 
     def clean_and_pair(self, layers: Layers) -> DataFrame:
         cleaned = self._stage("clean", _clean, layers)
-        layers = {name: cleaned.read(name) for name in ("addresses", "streets", "candidate_points")} | {"buildings": layers["buildings"]}
+        layers = (
+            {name: cleaned.read(name) for name in ("addresses", "streets", "candidate_points")}
+            | {"buildings": layers["buildings"]}
+        )
         return self._stage("pair", _pair, layers).read("home_viewpoints")
 
     def per_city(self, tables: Layers) -> Tables:
         """In a run over many cities, replace only their rows, and give the fixed tables a subfolder for each."""
         if self.cities is None:
             return tables
-        return {name: Change(rows, self.cities, partition_by=CITY if name in CITY_TABLES else ()) for name, rows in tables.items()}
+        return {
+            name: Change(rows, self.cities, partition_by=CITY if name in CITY_TABLES else ())
+            for name, rows in tables.items()
+        }
 
-    def _stage(self, stage: str, build: Callable[[Layers, CitySettings, Sequence[str]], Layers], layers: Layers) -> Version:
+    def _stage(
+        self, stage: str, build: Callable[[Layers, CitySettings, Sequence[str]], Layers], layers: Layers
+    ) -> Version:
         def for_all_groups() -> Tables:
             built = [
                 build({name: layer.where(members) for name, layer in layers.items()}, settings, self.scope)
@@ -151,25 +178,42 @@ def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str]) -> Laye
     buildings = layers["buildings"]
 
     def homes() -> Layers:
-        cleaned = clean_addresses(layers["addresses"], layers["neighborhoods"], layers["landuse"], buildings, settings, scope)
+        cleaned = clean_addresses(
+            layers["addresses"], layers["neighborhoods"], layers["landuse"], buildings, settings, scope
+        )
         return {"addresses": conform(cleaned, "addresses", keep=scope)}
 
     def overlaps() -> Layers:
         return {"overlapping_buildings": Stacks(buildings, scope).overlapping_pairs()}
 
     def streets() -> Layers:
-        repaired = split_disjoint(layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name")), scope)
+        repaired = split_disjoint(
+            layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name")), scope
+        )
         points = place_request_points(repaired, settings.crs, settings.spacing, scope)
-        return {"streets": conform(repaired, "streets", keep=scope), "candidate_points": conform(points, "request_points", keep=scope)}
+        return {
+            "streets": conform(repaired, "streets", keep=scope),
+            "candidate_points": conform(points, "request_points", keep=scope),
+        }
 
-    return {name: rows for tables in side_by_side(buildings.sparkSession, homes, overlaps, streets) for name, rows in tables.items()}
+    return {
+        name: rows
+        for tables in side_by_side(buildings.sparkSession, homes, overlaps, streets)
+        for name, rows in tables.items()
+    }
 
 
 def _pair(layers: Layers, settings: CitySettings, scope: Sequence[str]) -> Layers:
     addresses, points, key = layers["addresses"], layers["candidate_points"], [*scope, "gid"]
     anchors = Anchors(addresses, points, layers["streets"], layers["buildings"], settings.crs, scope)
     pairs = materialize(anchors.visible_pairs(settings.radius, settings.max_distance))
-    views = aggregate(pairs.withColumnRenamed("addr_gid", "gid"), key, viewpoints="count(*)", nearest_ft="min(dist)", farthest_ft="max(dist)")
+    views = aggregate(
+        pairs.withColumnRenamed("addr_gid", "gid"),
+        key,
+        viewpoints="count(*)",
+        nearest_ft="min(dist)",
+        farthest_ft="max(dist)",
+    )
     return {
         "closest_points": anchors.closest_points(),
         PAIRS: conform(pairs, PAIRS, keep=scope),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.geometry import distance
 from curbsight.operators.clusters import density_clusters
-from curbsight.operators.frames import aggregate, join_summary
+from curbsight.operators.frames import aggregate
 from curbsight.operators.layers import with_plane
 from curbsight.operators.nearest import PROBE, TARGET
 from curbsight.operators.pairing import as_homes, distinct_pairs, with_street_name
@@ -49,18 +49,32 @@ def apply_crawl_results(spark: SparkSession, data_dir: str, out_dir: str | None
         "CASE WHEN status IS NULL THEN 'no_status' WHEN req_gid IS NULL THEN 'no_point' WHEN known IS NULL THEN 'unknown_point' END AS reason",
     )
     TableFolder(spark, out_dir).publish(
-        {"request_points": updated.select(*points.columns), "crawl_results_quarantine": ignored.where("reason IS NOT NULL").distinct()}
+        {
+            "request_points": updated.select(*points.columns),
+            "crawl_results_quarantine": ignored.where("reason IS NOT NULL").distinct(),
+        }
     )
     return updated.select("gid", "status", "pano_id", "attempts", "changed")
 
 
 def mark_finished_neighborhoods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag a neighborhood as finished once its homes use some request points and none of these is open."""
-    neighborhoods, addresses, pairs, points = read_tables(spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points")
-    used = distinct_pairs(pairs).join(memberships(addresses, neighborhoods), "addr_gid").selectExpr("hood_gid AS gid", "req_gid").distinct()
+    neighborhoods, addresses, pairs, points = read_tables(
+        spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points"
+    )
+    used = (
+        distinct_pairs(pairs)
+        .join(memberships(addresses, neighborhoods), "addr_gid")
+        .selectExpr("hood_gid AS gid", "req_gid")
+        .distinct()
+    )
     states = used.join(points.selectExpr("gid AS req_gid", f"{IS_OPEN} AS open"), "req_gid")
     counts = aggregate(states, ["gid"], point_count="count(*)", open_count="count_if(open)")
-    marked = neighborhoods.withColumnRenamed("finished", "was_finished").join(counts, "gid", "left").fillna(0, ["point_count", "open_count"])
+    marked = (
+        neighborhoods.withColumnRenamed("finished", "was_finished")
+        .join(counts, "gid", "left")
+        .fillna(0, ["point_count", "open_count"])
+    )
     marked = materialize(marked.selectExpr("*", "point_count > 0 AND open_count = 0 AS finished"))
     TableFolder(spark, out_dir).publish({"neighborhoods": marked.select(*neighborhoods.columns)})
     return marked.select("gid", "hood_name", "was_finished", "point_count", "open_count", "finished")
@@ -72,9 +86,17 @@ def crawl_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points", "streets"
     )
     unfinished = neighborhood_grid(neighborhoods.where("finished IS NOT TRUE"))
-    homes = with_first_neighborhood(addresses.select("gid", "geom"), unfinished).selectExpr("gid AS addr_gid", "hood_gid").dropna()
-    wanted = aggregate(distinct_pairs(pairs).join(homes, "addr_gid"), ["req_gid"], hood_gid="min(hood_gid)", address_count="count(*)")
-    visits = with_street_name(wanted.join(points.where(IS_OPEN).withColumnRenamed("gid", "req_gid"), "req_gid"), streets)
+    homes = (
+        with_first_neighborhood(addresses.select("gid", "geom"), unfinished)
+        .selectExpr("gid AS addr_gid", "hood_gid")
+        .dropna()
+    )
+    wanted = aggregate(
+        distinct_pairs(pairs).join(homes, "addr_gid"), ["req_gid"], hood_gid="min(hood_gid)", address_count="count(*)"
+    )
+    visits = with_street_name(
+        wanted.join(points.where(IS_OPEN).withColumnRenamed("gid", "req_gid"), "req_gid"), streets
+    )
     visits = materialize(visits.select("req_gid", "hood_gid", "street_name", "address_count", "geom.x", "geom.y"))
     TableFolder(spark, out_dir).publish({"crawl_worklist": Change(visits, partition_by=["hood_gid"])})
     return visits
@@ -86,7 +108,12 @@ def screenshot_worklist(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS
         spark, data_dir, PAIRS, "addresses", "request_points", "pano_metadata", "screenshots"
     )
     view = ["addr_gid", "pano_id"]
-    views = distinct_pairs(pairs).join(points.selectExpr("gid AS req_gid", "pano_id").dropna(), "req_gid").select(*view).distinct()
+    views = (
+        distinct_pairs(pairs)
+        .join(points.selectExpr("gid AS req_gid", "pano_id").dropna(), "req_gid")
+        .select(*view)
+        .distinct()
+    )
     return (
         views.join(screenshots.select(*view).distinct(), view, "anti")
         .join(with_plane(panoramas.where("downloaded"), crs, TARGET), "pano_id")
@@ -108,7 +135,9 @@ def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     pictured = screenshots.select("addr_gid").distinct().withColumn("pictured", F.lit(True))
     homes = memberships(addresses, neighborhoods).join(paired, "addr_gid", "left").join(pictured, "addr_gid", "left")
     counts = aggregate(
-        homes, ["hood_gid"], address_count="count(*)", paired="count(imaged)", with_imagery="count_if(imaged)", with_screenshot="count(pictured)"
+        homes, [
+            "hood_gid"
+        ], address_count="count(*)", paired="count(imaged)", with_imagery="count_if(imaged)", with_screenshot="count(pictured)"
     )
     report = neighborhoods.selectExpr("gid AS hood_gid", "hood_name").join(counts, "hood_gid", "left").fillna(0)
     return report.selectExpr("*", "try_divide(paired, address_count) AS coverage")
@@ -120,8 +149,14 @@ def neighborhood_distress(spark: SparkSession, data_dir: str) -> DataFrame:
     means = {score: f"avg(double({score}))" for score in SCORES}
     homes = aggregate(screenshots, ["addr_gid"], distressed="bool_or(distress_class IN ('major', 'severe'))", **means)
     placed = memberships(addresses, neighborhoods).join(homes, "addr_gid")
-    summary = aggregate(placed, ["hood_gid"], address_count="count(*)", distressed_count="count_if(distressed)", **means)
-    return neighborhoods.selectExpr("gid AS hood_gid").join(summary, "hood_gid", "left").fillna(0, ["address_count", "distressed_count"])
+    summary = aggregate(
+        placed, ["hood_gid"], address_count="count(*)", distressed_count="count_if(distressed)", **means
+    )
+    return (
+        neighborhoods.selectExpr("gid AS hood_gid")
+        .join(summary, "hood_gid", "left")
+        .fillna(0, ["address_count", "distressed_count"])
+    )
 
 
 def address_distress_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +180,8 @@ def distress_clusters(
 ) -> DataFrame:
     """Find dense pockets of homes that look boarded up or covered by a tarp."""
     screenshots, addresses = read_tables(spark, data_dir, "screenshots", "addresses")
-    flagged = screenshots.where(F.greatest("board_prob", "tarp_prob") >= min_score).selectExpr("addr_gid AS gid").distinct()
+    flagged = (
+        screenshots.where(F.greatest("board_prob", "tarp_prob") >= min_score).selectExpr("addr_gid AS gid").distinct()
+    )
     homes = with_plane(addresses.join(flagged, "gid", "semi"), crs, PROBE).select("gid", *PROBE)
     return density_clusters(homes, radius, min_neighbors).withColumnRenamed("gid", "addr_gid")

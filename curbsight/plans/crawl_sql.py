@@ -3,7 +3,9 @@
 from curbsight.plans import geometry_sql as sql
 
 _OPEN = "coalesce(status, '') NOT IN ('ok', 'no_imagery')"
-_MEANS = ", ".join(f"avg({score}) AS {score}" for score in ("patch_distress", "veg_distress", "board_prob", "tarp_prob"))
+_MEANS = ", ".join(
+    f"avg({score}) AS {score}" for score in ("patch_distress", "veg_distress", "board_prob", "tarp_prob")
+)
 
 POINTS_AFTER_CRAWL = """
 WITH deciding AS (

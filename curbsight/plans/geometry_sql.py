@@ -28,7 +28,15 @@ def without_compass(text: str) -> str:
 class Cone:
     """The textbook formulas of a Lambert conformal conic zone. Latitudes are degrees and minutes."""
 
-    def __init__(self, origin: tuple[int, int], meridian: float, north: tuple[int, int], south: tuple[int, int], easting: float, unit: str):
+    def __init__(
+        self,
+        origin: tuple[int, int],
+        meridian: float,
+        north: tuple[int, int],
+        south: tuple[int, int],
+        easting: float,
+        unit: str,
+    ):
         origin_lat, first, second = (f"({degrees} + {minutes} / 60)" for degrees, minutes in (origin, north, south))
         self.meridian, self.false_easting = meridian, easting
         self.n = f"(ln({self._m(first)} / {self._m(second)}) / ln({self._t(first)} / {self._t(second)}))"
@@ -119,7 +127,11 @@ def touches(segments: str, polygons: str, key: str = "gid") -> str:
     def side(line: str, x: str, y: str) -> str:
         return f"sign(({line}.x2 - {line}.x1) * ({y} - {line}.y1) - ({line}.y2 - {line}.y1) * ({x} - {line}.x1))"
 
-    overlap = " AND ".join(f"least({a}.{axis}1, {a}.{axis}2) <= greatest({b}.{axis}1, {b}.{axis}2)" for axis in "xy" for a, b in ("se", "es"))
+    overlap = " AND ".join(
+        f"least({a}.{axis}1, {a}.{axis}2) <= greatest({b}.{axis}1, {b}.{axis}2)"
+        for axis in "xy"
+        for a, b in ("se", "es")
+    )
     return f"""(SELECT DISTINCT {key}, shape_gid FROM (
         SELECT {key}, shape_gid, s.x1, s.y1, s.x2, s.y2, polygon_no, ring_no,
                bool_or({overlap} AND {side("s", "e.x1", "e.y1")} * {side("s", "e.x2", "e.y2")} <= 0

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from curbsight.functions.geometry import bounds
 from curbsight.operators.frames import aggregate
 from curbsight.operators.keys import assign_ids
-from curbsight.operators.loading import CITY, CLIPPED_LAYERS, SOURCE, as_layer, clip_layers, judge_neighborhoods, label_features
+from curbsight.operators.loading import (
+    CITY,
+    CLIPPED_LAYERS,
+    SOURCE,
+    as_layer,
+    clip_layers,
+    judge_neighborhoods,
+    label_features,
+)
 from curbsight.schemas import conform
 from curbsight.settings import FieldMapping
 from curbsight.sources.delivery import VERTICES, Reader, Srids, read_delivery, read_features
@@ -31,10 +39,14 @@ _SIZES = (
 
 def import_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None) -> DataFrame:
     """Import every sound shapefile set into raw tables in longitude and latitude, and describe each record."""
-    return _describe_records(_import(spark, data_dir, out_dir, srids, "shapefile", read_shapefiles, ("loaded", "no_geometry")))
+    return _describe_records(
+        _import(spark, data_dir, out_dir, srids, "shapefile", read_shapefiles, ("loaded", "no_geometry"))
+    )
 
 
-def import_dataset_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None) -> DataFrame:
+def import_dataset_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None
+) -> DataFrame:
     """Import all line-delimited GeoJSON layers into raw tables, and say what became of every line."""
     features = _import(spark, data_dir, out_dir, srids, "geojson", read_geojson_lines, ("loaded",))
     first_vertex = (f"{VERTICES}[0].{axis} AS {axis}" for axis in "xy")
@@ -56,7 +68,9 @@ def load_neighborhoods(
     refused = judged.where("outcome != 'loaded'").drop("gid")
     TableFolder(spark, out_dir).publish(
         {
-            "neighborhoods": Change(conform(judged.where("outcome = 'loaded'"), "neighborhoods", keep=CITY), cities, partition_by=CITY),
+            "neighborhoods": Change(
+                conform(judged.where("outcome = 'loaded'"), "neighborhoods", keep=CITY), cities, partition_by=CITY
+            ),
             "neighborhoods_quarantine": Change(refused, cities),
             "neighborhoods_unreadable": Change(labelled.where("outcome NOT IN ('loaded', 'no_geometry')"), cities),
         }
@@ -79,12 +93,24 @@ def load_city_layers(
     files = read_delivery(spark, data_dir, srids).where("layer != 'landuse'")
     labelled = materialize(label_features(read_features(files), fields, city_fields))
     loaded, cities = clip_layers(labelled), files.select(*CITY).distinct()
-    tables = {layer: Change(as_layer(loaded, layer, *CITY, "gid"), cities, partition_by=CITY) for layer in CLIPPED_LAYERS}
-    TableFolder(spark, out_dir).publish({**tables, "layers_quarantine": Change(labelled.where("outcome != 'loaded'"), cities)})
+    tables = {
+        layer: Change(as_layer(loaded, layer, *CITY, "gid"), cities, partition_by=CITY) for layer in CLIPPED_LAYERS
+    }
+    TableFolder(spark, out_dir).publish(
+        {**tables, "layers_quarantine": Change(labelled.where("outcome != 'loaded'"), cities)}
+    )
     return loaded.select(*SOURCE, "layer", "label")
 
 
-def _import(spark: SparkSession, data_dir: str, out_dir: str | None, srids: Srids, name: str, reader: Reader, kept: tuple[str, ...]) -> DataFrame:
+def _import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    srids: Srids,
+    name: str,
+    reader: Reader,
+    kept: tuple[str, ...],
+) -> DataFrame:
     """Publish one format's raw tables with a subfolder per layer, its quarantine and its counts."""
     files = read_delivery(spark, data_dir, srids)
     features, datasets = materialize(read_features(files, reader)), files.select(*CITY).distinct()
@@ -94,7 +120,9 @@ def _import(spark: SparkSession, data_dir: str, out_dir: str | None, srids: Srid
     TableFolder(spark, out_dir).publish(
         {
             f"{name}_raw": Change(raw, datasets, partition_by=["layer", *CITY]),
-            f"{name}_quarantine": Change(features.where(f"NOT {is_kept}").select(*CITY, "layer", *SOURCE, "outcome", "text"), datasets),
+            f"{name}_quarantine": Change(
+                features.where(f"NOT {is_kept}").select(*CITY, "layer", *SOURCE, "outcome", "text"), datasets
+            ),
             f"{name}_counts": Change(counts, datasets),
         }
     )
@@ -103,5 +131,7 @@ def _import(spark: SparkSession, data_dir: str, out_dir: str | None, srids: Srid
 
 def _describe_records(features: DataFrame) -> DataFrame:
     listed = "array_join(transform(map_entries(attributes), field -> concat(field.key, '=', coalesce(field.value, ''))), '|')"
-    records = features.where("record_no IS NOT NULL").selectExpr(*SOURCE, f"{listed} AS attributes", "kind", *_SIZES, f"{VERTICES} AS outline")
+    records = features.where("record_no IS NOT NULL").selectExpr(
+        *SOURCE, f"{listed} AS attributes", "kind", *_SIZES, f"{VERTICES} AS outline"
+    )
     return records.select("*", *bounds("outline", 1)).drop("outline")

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
-from curbsight.operators.classifiers import fit_distress_model, fit_housing_model, predict_distress, predict_housing, with_shape_measures
+from curbsight.operators.classifiers import (
+    fit_distress_model,
+    fit_housing_model,
+    predict_distress,
+    predict_housing,
+    with_shape_measures,
+)
 from curbsight.operators.cleaning import BuildingGaps
 from curbsight.operators.frames import aggregate, literal_rows
 from curbsight.operators.zoning import compact_zones, zone_outlines
@@ -28,7 +34,9 @@ def learn_distress_class(spark: SparkSession, data_dir: str, out_dir: str | None
     Pictures are held out by home, so no home is on both sides. Publishes the model, and its
     accuracy beside that of always answering the commonest class.
     """
-    screenshots = read_table(spark, data_dir, "screenshots").selectExpr("id", "distress_class", *SCORES, _split("distress_class", "addr_gid"))
+    screenshots = read_table(spark, data_dir, "screenshots").selectExpr(
+        "id", "distress_class", *SCORES, _split("distress_class", "addr_gid")
+    )
     train, outputs = screenshots.where("split = 'train'"), {}
     if train.isEmpty():
         labelled = screenshots.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")
@@ -52,12 +60,23 @@ def learn_distress_class(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def learn_residential_footprints(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, allowed: tuple[str, ...] = RESIDENTIAL_CLASSES, crs: int = LOCAL_CRS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, allowed: tuple[
+        str, ...
+    ] = RESIDENTIAL_CLASSES, crs: int = LOCAL_CRS
 ) -> DataFrame:
     """Predict from shape alone which footprints are homes. Publishes the model and its area under the ROC curve."""
-    buildings = require_columns(read_table(spark, data_dir, "buildings"), "buildings", ["use_class"]).where("geom IS NOT NULL")
-    labelled = buildings.select("gid", "geom", F.expr(_split("use_class", "gid")), F.col("use_class").isin(list(allowed)).cast("double").alias("label"))
-    measured, rows = materialize_measured(with_shape_measures(labelled, crs), train="count_if(split = 'train')", test="count_if(split = 'test')")
+    buildings = require_columns(
+        read_table(spark, data_dir, "buildings"), "buildings", ["use_class"]
+    ).where("geom IS NOT NULL")
+    labelled = buildings.select(
+        "gid",
+        "geom",
+        F.expr(_split("use_class", "gid")),
+        F.col("use_class").isin(list(allowed)).cast("double").alias("label"),
+    )
+    measured, rows = materialize_measured(
+        with_shape_measures(labelled, crs), train="count_if(split = 'train')", test="count_if(split = 'test')"
+    )
     outputs, scored = {}, measured.withColumn("residential_prob", F.lit(0.5))
     if rows["train"]:
         outputs["housing_model"] = fit_housing_model(measured.where("split = 'train'"))
@@ -78,14 +97,18 @@ def learn_snap_tolerance(spark: SparkSession, data_dir: str, reach: int = 100, c
     strays = materialize(BuildingGaps(buildings, crs, reach).least_gaps(addresses).where("NOT touching"))
     binned = strays.where("gap IS NOT NULL").selectExpr("gap", "greatest(1, ceil(gap)) AS feet")
     tolerance = best_split(aggregate(binned, ["feet"], count="count(*)", total="sum(log1p(gap))").collect())
-    return strays.selectExpr("gid", f"{tolerance} AS tolerance_ft", f"IF(gap <= {tolerance}, 'misplaced', 'demolished') AS verdict")
+    return strays.selectExpr(
+        "gid", f"{tolerance} AS tolerance_ft", f"IF(gap <= {tolerance}, 'misplaced', 'demolished') AS verdict"
+    )
 
 
 def learn_crawl_zones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, addresses_per_zone: int = 500, crs: int = LOCAL_CRS
 ) -> DataFrame:
     """Divide the addresses into compact work zones, and publish these in the form of neighborhoods."""
-    zoned = materialize(compact_zones(read_table(spark, data_dir, "addresses").select("gid", "geom"), crs, addresses_per_zone))
+    zoned = materialize(
+        compact_zones(read_table(spark, data_dir, "addresses").select("gid", "geom"), crs, addresses_per_zone)
+    )
     naming = {"gid": "zone_gid", "hood_name": F.expr("concat('Zone ', zone_gid)")}
     TableFolder(spark, out_dir).publish({"crawl_zones": conform(zone_outlines(zoned), "neighborhoods", naming)})
     return zoned.select("gid", "zone_gid", "zone_size", "centre_x", "centre_y")

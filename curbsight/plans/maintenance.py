@@ -30,10 +30,14 @@ def cascade_delete_streets(
     ``doomed`` is a SQL condition on the streets, or a DataFrame of their gids.
     """
     tables = _by_name(spark, data_dir, "streets", "request_points", PAIRS)
-    outcome = cascade_delete(tables, "streets", tables["streets"].where(doomed).select("gid") if isinstance(doomed, str) else doomed)
+    outcome = cascade_delete(
+        tables, "streets", tables["streets"].where(doomed).select("gid") if isinstance(doomed, str) else doomed
+    )
     TableFolder(spark, out_dir).publish(outcome.remaining)
     shown = {"streets": ["gid"], "request_points": ["gid"], PAIRS: ["req_gid AS gid", "addr_gid"]}
-    return union_all(outcome.deleted[name].selectExpr(f"'{name}' AS table_name", *columns) for name, columns in shown.items())
+    return union_all(
+        outcome.deleted[name].selectExpr(f"'{name}' AS table_name", *columns) for name, columns in shown.items()
+    )
 
 
 def cascade_delete_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +47,9 @@ def cascade_delete_addresses(spark: SparkSession, data_dir: str, out_dir: str |
     TableFolder(spark, out_dir).publish(outcome.remaining)
 
     def affected(action: str, rows: dict[str, DataFrame], name: str, row_id: str, addr_gid: str) -> DataFrame:
-        return rows[name].selectExpr(f"'{name}' AS table_name", f"{row_id} AS row_id", f"{addr_gid} AS addr_gid", f"'{action}' AS action")
+        return rows[name].selectExpr(
+            f"'{name}' AS table_name", f"{row_id} AS row_id", f"{addr_gid} AS addr_gid", f"'{action}' AS action"
+        )
 
     return union_all(
         [
@@ -75,7 +81,9 @@ def renumber_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     parents = ("addresses", "streets", "request_points")
     tables = _by_name(spark, data_dir, *parents, PAIRS, "screenshots")
-    numbering = (partial(assign_ids, tables[name].selectExpr("gid AS old_key"), ["old_key"], "new_key") for name in parents)
+    numbering = (
+        partial(assign_ids, tables[name].selectExpr("gid AS old_key"), ["old_key"], "new_key") for name in parents
+    )
     key_maps = dict(zip(parents, side_by_side(spark, *numbering)))
     written = TableFolder(spark, out_dir).publish(
         {

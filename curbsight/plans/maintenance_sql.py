@@ -3,7 +3,10 @@
 from curbsight.plans import geometry_sql as sql
 
 _KEYS = [
-    *((table, "primary_key", "gid") for table in ("addresses", "streets", "neighborhoods", "buildings", "request_points")),
+    *(
+        (table, "primary_key", "gid")
+        for table in ("addresses", "streets", "neighborhoods", "buildings", "request_points")
+    ),
     ("pano_metadata", "primary_key", "pano_id"),
     ("screenshots", "primary_key", "id"),
     ("addr_req_point_join", "primary_key", "req_gid,addr_gid"),
@@ -27,7 +30,10 @@ _LINKS = [
 _CHECKS = [
     *((table, rule, key, f"count(*) - count(DISTINCT ({key}))") for table, rule, key in _KEYS),
     *((table, "not_null", column, f"count(*) - count({column})") for table, column in _REQUIRED),
-    *((table, "foreign_key", column, f"count({column}) FILTER ({column} NOT IN (SELECT {keys}))") for table, column, keys in _LINKS),
+    *(
+        (table, "foreign_key", column, f"count({column}) FILTER ({column} NOT IN (SELECT {keys}))")
+        for table, column, keys in _LINKS
+    ),
 ]
 
 CONSTRAINT_VIOLATIONS = " UNION ALL ".join(

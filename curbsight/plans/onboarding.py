@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbsight.functions.projection import LON_LAT
 from curbsight.operators.conventions import name_rule_evidence, propose_mapping
 from curbsight.operators.frames import union_all
 from curbsight.sources.delivery import READERS, read_delivery
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import read_tables
-from curbsight.functions.projection import LON_LAT
 
 
 def infer_name_rules(spark: SparkSession, data_dir: str, least_streets: int = 2) -> DataFrame:
@@ -21,4 +21,6 @@ def infer_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose for each delivered city which fields fill the fixed tables and which labels mean housing."""
     # Only attributes are looked at, so files count even if their coordinate system is not known yet.
     files = read_delivery(spark, data_dir).selectExpr("* EXCEPT (srid)", f"{LON_LAT} AS srid")
-    return propose_mapping(materialize(union_all(reader(files).select("dataset", "layer", "attributes") for reader in READERS)))
+    return propose_mapping(
+        materialize(union_all(reader(files).select("dataset", "layer", "attributes") for reader in READERS))
+    )

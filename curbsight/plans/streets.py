@@ -54,7 +54,9 @@ def create_request_points(
 ) -> DataFrame:
     """Place a request point every ``spacing`` along all streets, keeping one of any that coincide."""
     settings = CitySettings(crs, spacing)
-    points = place_request_points(split_disjoint(read_table(spark, data_dir, "streets")), settings.crs, settings.spacing)
+    points = place_request_points(
+        split_disjoint(read_table(spark, data_dir, "streets")), settings.crs, settings.spacing
+    )
     points = points.withColumn("street_gid", F.col("source_gid"))
     TableFolder(spark, out_dir).publish({"request_points": conform(points, "request_points")})
     return points.select("street_gid", "piece_no", "n", "gid", "geom.x", "geom.y")
@@ -66,8 +68,12 @@ def dedupe_request_points(spark: SparkSession, data_dir: str, out_dir: str | Non
     kept = materialize(keep_last_per_point(points))
     removed = points.selectExpr("gid AS req_gid", "geom").join(kept.where("merged > 1").select("gid", "geom"), "geom")
     removed = materialize(removed.where("req_gid != gid").drop("geom"))
-    TableFolder(spark, out_dir).publish({"request_points": kept.drop("merged"), PAIRS: pairs.join(removed, "req_gid", "anti")})
-    lost = aggregate(aggregate(pairs, ["req_gid"], pairs="count(*)").join(removed, "req_gid"), ["gid"], pairs="sum(pairs)")
+    TableFolder(spark, out_dir).publish(
+        {"request_points": kept.drop("merged"), PAIRS: pairs.join(removed, "req_gid", "anti")}
+    )
+    lost = aggregate(
+        aggregate(pairs, ["req_gid"], pairs="count(*)").join(removed, "req_gid"), ["gid"], pairs="sum(pairs)"
+    )
     return kept.join(lost, "gid", "left").selectExpr(
         "gid", "street_gid", "geom.x", "geom.y", "merged - 1 AS points_removed", "coalesce(pairs, 0) AS pairs_removed"
     )
@@ -79,8 +85,16 @@ def merge_street_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = merged.select("gid", line_type("lines").alias("geometry_type"), F.inline("lines")).selectExpr(
         "gid", "bigint(first_piece) AS first_piece", "bigint(pieces) AS pieces", "geometry_type", "array(path) AS geom"
     )
-    ends = [f"element_at(geom[0], {index}).{axis} AS {end}_{axis}" for end, index in (("start", 1), ("end", -1)) for axis in "xy"]
-    return TableFolder(spark, out_dir).replace("merged_lines", lines).selectExpr("gid", "first_piece", "pieces", *ends, "geometry_type")
+    ends = [
+        f"element_at(geom[0], {index}).{axis} AS {end}_{axis}"
+        for end, index in (("start", 1), ("end", -1))
+        for axis in "xy"
+    ]
+    return (
+        TableFolder(spark, out_dir)
+        .replace("merged_lines", lines)
+        .selectExpr("gid", "first_piece", "pieces", *ends, "geometry_type")
+    )
 
 
 def street_piece_measures(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
@@ -100,8 +114,14 @@ def collect_streets_by_name(
     """
     streets, neighborhoods = read_tables(spark, data_dir, "streets", "neighborhoods")
     entry = ["hood_gid", "street_name"]
-    placed = spatial_join(conform(streets, "streets").dropna(), neighborhoods).withColumnRenamed("other_gid", "hood_gid")
-    placed = materialize(placed.join(line_lengths(streets, crs), "gid").selectExpr("*", "size(geom) AS pieces", "size(flatten(geom)) AS vertices"))
+    placed = spatial_join(
+        conform(streets, "streets").dropna(), neighborhoods
+    ).withColumnRenamed("other_gid", "hood_gid")
+    placed = materialize(
+        placed.join(line_lengths(streets, crs), "gid").selectExpr(
+            "*", "size(geom) AS pieces", "size(flatten(geom)) AS vertices"
+        )
+    )
     totals = aggregate(
         placed,
         entry,
@@ -111,7 +131,9 @@ def collect_streets_by_name(
         first_gid="min(gid)",
         parts=f"ceil(sum(vertices) / {int(vertices_per_row)})",
     )
-    parts = join_summary(placed, totals.select(*entry, "parts"), entry).selectExpr("*", "pmod(xxhash64(gid), parts) + 1 AS part_no")
+    parts = join_summary(placed, totals.select(*entry, "parts"), entry).selectExpr(
+        "*", "pmod(xxhash64(gid), parts) + 1 AS part_no"
+    )
     directory = aggregate(parts, [*entry, "part_no"], geom="flatten(sort_array(collect_list(struct(gid, geom))).geom)")
     TableFolder(spark, out_dir).publish({"street_directory": directory})
     return totals.drop("parts")
@@ -125,7 +147,9 @@ def connected_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_size(networks, "network_gid", "network_size")
 
 
-def stitch_named_streets(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, names: NameRules = NameRules()) -> DataFrame:
+def stitch_named_streets(
+    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, names: NameRules = NameRules()
+) -> DataFrame:
     """Assemble segments of one name that meet end to end into roads, keeping distant namesakes apart."""
     streets = conform(read_table(spark, data_dir, "streets"), "streets").dropna()
     streets = streets.withColumn("road_name", names.strip_compass("street_name"))
@@ -139,4 +163,6 @@ def streets_crossing_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find streets that run through footprints, a sign that the two layers are misaligned."""
     streets, buildings = read_tables(spark, data_dir, "streets", "buildings")
     footprints = PolygonGrid(buildings.selectExpr("gid AS building_gid", "geom"), FOOTPRINT_CELL)
-    return footprints.join(streets, ["gid", "street_name"]).selectExpr("gid AS street_gid", "building_gid", "street_name")
+    return footprints.join(streets, ["gid", "street_name"]).selectExpr(
+        "gid AS street_gid", "building_gid", "street_name"
+    )

@@ -54,7 +54,9 @@ def points_along(streets: str) -> str:
 
 def _joined_end_to_end(streets: str, condition: str = "true") -> str:
     ends = f"(FROM {_tips(streets)} JOIN {streets} USING (gid))"
-    return sql.reachable(streets, f"(SELECT DISTINCT s.gid AS a, t.gid AS b FROM {ends} s JOIN {ends} t USING (tip) WHERE {condition})")
+    return sql.reachable(
+        streets, f"(SELECT DISTINCT s.gid AS a, t.gid AS b FROM {ends} s JOIN {ends} t USING (tip) WHERE {condition})"
+    )
 
 
 _STREET_HOODS = sql.touches(sql.line_segments("streets"), "neighborhoods")

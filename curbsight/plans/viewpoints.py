@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.names import NameRules
-from curbsight.operators.cover import greedy_cover
 from curbsight.operators.components import with_group_size
+from curbsight.operators.cover import greedy_cover
 from curbsight.operators.frames import aggregate
 from curbsight.operators.nearest import PointGrid, Slack
-from curbsight.operators.pairing import Anchors, as_homes, as_viewpoints, distinct_pairs, keep_paired, pair_details, with_street_name
+from curbsight.operators.pairing import (
+    Anchors,
+    as_homes,
+    as_viewpoints,
+    distinct_pairs,
+    keep_paired,
+    pair_details,
+    with_street_name,
+)
 from curbsight.operators.sightlines import HOME, MAX_HITS, PAIR, VIEWPOINT, footprint_grid, with_hits
 from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.operators.visibility import nearest_visible
@@ -63,7 +71,9 @@ def closest_points(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return TableFolder(spark, out_dir).replace("closest_points", anchors.closest_points())
 
 
-def closest_points_in_neighborhood(spark: SparkSession, data_dir: str, name: str = TRIAL_NEIGHBORHOOD, crs: int = LOCAL_CRS) -> DataFrame:
+def closest_points_in_neighborhood(
+    spark: SparkSession, data_dir: str, name: str = TRIAL_NEIGHBORHOOD, crs: int = LOCAL_CRS
+) -> DataFrame:
     """Try the closest-point table on one neighborhood's addresses. Points and buildings stay city-wide."""
     neighborhoods, addresses, *others = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS)
     residents = materialize(in_neighborhood(addresses, neighborhoods, name))
@@ -106,7 +116,9 @@ def drop_distant_pairs(
     """Delete pairs too far apart for a useful picture. A pair that lacks an end cannot be measured and stays."""
     check_length("max_distance", max_distance)
     measured = pair_details(*read_tables(spark, data_dir, PAIRS, "addresses", "request_points"), crs, "left")
-    kept = materialize(measured.where(F.isnull("dist") | (F.col("dist") <= max_distance)).select("req_gid", "addr_gid", "dist"))
+    kept = materialize(
+        measured.where(F.isnull("dist") | (F.col("dist") <= max_distance)).select("req_gid", "addr_gid", "dist")
+    )
     TableFolder(spark, out_dir).publish({PAIRS: kept.drop("dist")})
     return kept
 
@@ -117,7 +129,9 @@ def sightline_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = materialize(pair_details(*ends, how="left").select(*PAIR, *HOME, *VIEWPOINT))
     whole = "addr_x IS NOT NULL AND req_x IS NOT NULL"
     counted = with_hits(lines.where(whole), footprint_grid(buildings))
-    return counted.unionByName(lines.where(f"NOT ({whole})"), allowMissingColumns=True).select("req_gid", "addr_gid", "hits")
+    return counted.unionByName(
+        lines.where(f"NOT ({whole})"), allowMissingColumns=True
+    ).select("req_gid", "addr_gid", "hits")
 
 
 def drop_blocked_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,29 +151,41 @@ def drop_unpaired_points(spark: SparkSession, data_dir: str, out_dir: str | None
 def nearest_request_points(spark: SparkSession, data_dir: str, k: int = 3, crs: int = LOCAL_CRS) -> DataFrame:
     """Find the ``k`` nearest request points of every address, exactly and at any distance."""
     addresses, points = read_tables(spark, data_dir, "addresses", "request_points")
-    found = PointGrid(as_viewpoints(points, crs).drop(*VIEWPOINT), "req_gid", k=k).nearest(as_homes(addresses, crs).drop(*HOME), ["addr_gid"])
+    found = PointGrid(
+        as_viewpoints(points, crs).drop(*VIEWPOINT), "req_gid", k=k
+    ).nearest(as_homes(addresses, crs).drop(*HOME), ["addr_gid"])
     return found.select("addr_gid", "place", "req_gid", "dist")
 
 
-def nearest_point_on_street(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, names: NameRules = NameRules()) -> DataFrame:
+def nearest_point_on_street(
+    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, names: NameRules = NameRules()
+) -> DataFrame:
     """Find each address's nearest point on its own street, matching names without units and compass prefixes."""
     addresses, points, streets = read_tables(spark, data_dir, "addresses", "request_points", "streets")
     homes = as_homes(addresses.withColumn("match_name", names.match_name("address")), crs, "match_name").drop(*HOME)
     named = with_street_name(points, streets.withColumn("street_name", names.strip_compass("street_name")))
     targets = as_viewpoints(named.where("street_name IS NOT NULL"), crs, "street_gid", "street_name AS match_name")
-    found = PointGrid(materialize(targets.drop(*VIEWPOINT)), "req_gid", ["match_name"]).nearest(homes, ["addr_gid"], keep_unmatched=True)
+    found = PointGrid(
+        materialize(targets.drop(*VIEWPOINT)), "req_gid", ["match_name"]
+    ).nearest(homes, ["addr_gid"], keep_unmatched=True)
     return found.select("addr_gid", "match_name", "req_gid", "street_gid", "dist")
 
 
-def approx_nearest_point(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, factor: float = 1.1, margin: float = 10.0) -> DataFrame:
+def approx_nearest_point(
+    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, factor: float = 1.1, margin: float = 10.0
+) -> DataFrame:
     """Give every address a point at most ``factor`` times as far as its nearest, plus ``margin``."""
     addresses, points = read_tables(spark, data_dir, "addresses", "request_points")
     targets = PointGrid(as_viewpoints(points, crs).drop(*VIEWPOINT), "req_gid")
-    found = targets.nearest(as_homes(addresses, crs).drop(*HOME), ["addr_gid"], slack=Slack(factor, margin), keep_unmatched=True)
+    found = targets.nearest(
+        as_homes(addresses, crs).drop(*HOME), ["addr_gid"], slack=Slack(factor, margin), keep_unmatched=True
+    )
     return found.select("addr_gid", "req_gid", "dist")
 
 
-def nearest_visible_point(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, max_distance: float = MAX_DISTANCE) -> DataFrame:
+def nearest_visible_point(
+    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, max_distance: float = MAX_DISTANCE
+) -> DataFrame:
     """Find each home's nearest point with a clear view, for homes whose closest point is blocked."""
     return nearest_visible(*read_tables(spark, data_dir, "addresses", "request_points", "buildings"), crs, max_distance)
 
@@ -169,4 +195,6 @@ def viewpoint_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pair_details(*read_tables(spark, data_dir, PAIRS, "addresses", "request_points"))
     pairs = materialize(pairs.select(*PAIR, z_order(*VIEWPOINT).alias("locality")))
     chosen = with_group_size(greedy_cover(pairs), "req_gid", "served")
-    return chosen.join(aggregate(pairs, ["addr_gid"], choices="count(*)"), "addr_gid").select(*PAIR, "choices", "served")
+    return chosen.join(
+        aggregate(pairs, ["addr_gid"], choices="count(*)"), "addr_gid"
+    ).select(*PAIR, "choices", "served")

@@ -130,7 +130,9 @@ def check_schema(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def conform(df: DataFrame, table: str, mapping: Mapping[str, Column | str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+def conform(
+    df: DataFrame, table: str, mapping: Mapping[str, Column | str] | None = None, keep: Iterable[str] = ()
+) -> DataFrame:
     """Select and cast the columns of ``table``, followed by those in ``keep``.
 
     A column comes from ``mapping``, else from the column of the same name, and else is null.
@@ -141,7 +143,9 @@ def conform(df: DataFrame, table: str, mapping: Mapping[str, Column | str] | Non
     df = require_columns(df.withColumns(mapped) if mapped else df, table, spec.key + spec.required)
     present = set(df.columns)
     return df.selectExpr(
-        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in spec.columns.items()), *keep
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in spec.columns.items()
+        ), *keep
     )
 
 

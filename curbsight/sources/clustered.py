@@ -44,7 +44,9 @@ def z_order(lon: str, lat: str) -> Column:
 def cluster_by_location(layer: DataFrame) -> Change:
     """The layer with its bounding boxes, arranged for writing. A pile at one spot is split by gid."""
     boxed = with_pinned(layer.select("*", *bounds("geom", geometry_depth(layer))), _z=z_order("min_x", "min_y"))
-    return Change(boxed.repartitionByRange("_z", "gid").sortWithinPartitions("_z", "gid").drop("_z"), options=_FINE_STATISTICS)
+    return Change(
+        boxed.repartitionByRange("_z", "gid").sortWithinPartitions("_z", "gid").drop("_z"), options=_FINE_STATISTICS
+    )
 
 
 def in_window(clustered: DataFrame, window: MapWindow) -> DataFrame:

@@ -46,9 +46,15 @@ def read_delivery(spark: SparkSession, folder: str, srids: Srids = None) -> Data
     tables = TableFolder(spark, folder)
     if tables.has("layer_files"):
         return read_table(spark, folder, "layer_files")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(_EXTENSIONS)}}}")
-    files = reader.load(tables.path).selectExpr(f"substring(path, {len(tables.path) + 2}) AS file_path", "content AS file_bytes")
-    files = files.selectExpr("*", "substring_index(file_path, '/', 1) AS dataset", r"regexp_extract(file_path, r'([^/]*)\.[^.]*\z') AS layer")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(_EXTENSIONS)}}}"
+    )
+    files = reader.load(tables.path).selectExpr(
+        f"substring(path, {len(tables.path) + 2}) AS file_path", "content AS file_bytes"
+    )
+    files = files.selectExpr(
+        "*", "substring_index(file_path, '/', 1) AS dataset", r"regexp_extract(file_path, r'([^/]*)\.[^.]*\z') AS layer"
+    )
     given = F.lit(srids) if not isinstance(srids, Mapping) else F.lit(None)
     if isinstance(srids, Mapping) and srids:
         codes = F.map_from_arrays(F.lit(list(srids)), F.lit(list(srids.values())))
@@ -60,7 +66,9 @@ def read_delivery(spark: SparkSession, folder: str, srids: Srids = None) -> Data
 def read_features(files: DataFrame, *readers: Reader) -> DataFrame:
     """Decode ``files`` with the given readers, or with all, check the shapes and convert them to lon/lat."""
     decoded = union_all(reader(files) for reader in readers or READERS)
-    checked = with_pinned(decoded, outcome=F.expr(f"IF(outcome = 'loaded' AND NOT {_WELL_FORMED}, 'bad_geometry', outcome)"))
+    checked = with_pinned(
+        decoded, outcome=F.expr(f"IF(outcome = 'loaded' AND NOT {_WELL_FORMED}, 'bad_geometry', outcome)")
+    )
     in_lon_lat = PerRow("srid", known_srids()).shape_to_lon_lat("parts", 3)
     loaded = F.col("outcome") == "loaded"
     return with_pinned(checked, parts=F.when(loaded, in_lon_lat), kind=F.when(loaded, F.col("kind"))).selectExpr(

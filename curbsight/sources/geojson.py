@@ -29,8 +29,12 @@ def read_geojson_lines(files: DataFrame) -> DataFrame:
     """
     lines = (
         files.where(f"endswith(file_path, '.{EXTENSION}')")
-        .selectExpr("dataset", "layer", "file_path", "srid", r"posexplode(split(string(file_bytes), '\n')) AS (index, text)")
-        .selectExpr("* EXCEPT (index, text)", "bigint(index + 1) AS record_no", r"trim(BOTH ' \t\r﻿' FROM text) AS text")
+        .selectExpr(
+            "dataset", "layer", "file_path", "srid", r"posexplode(split(string(file_bytes), '\n')) AS (index, text)"
+        )
+        .selectExpr(
+            "* EXCEPT (index, text)", "bigint(index + 1) AS record_no", r"trim(BOTH ' \t\r﻿' FROM text) AS text"
+        )
         .where("text != ''")
         .hint("rebalance")
     )
@@ -38,10 +42,15 @@ def read_geojson_lines(files: DataFrame) -> DataFrame:
     one_object = "startswith(text, '{') AND json_array_length(concat('[', text, ',0]')) = 2 AND endswith(text, '}')"
     feature = f"IF({one_object}, from_json(text, 'properties string, geometry string, _corrupt_record string', {_STRICT}), NULL)"
     parsed = with_pinned(lines, feature=F.expr(feature))
-    parsed = with_pinned(parsed, geometry=F.expr(f"from_json(feature.geometry, 'type string, coordinates string', {_STRICT})"))
+    parsed = with_pinned(
+        parsed, geometry=F.expr(f"from_json(feature.geometry, 'type string, coordinates string', {_STRICT})")
+    )
 
     kind = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, (kind, _) in _TYPES.items())
-    nested = " ".join(f"WHEN '{name}' THEN concat('{'[' * depth}', geometry.coordinates, '{']' * depth}')" for name, (_, depth) in _TYPES.items())
+    nested = " ".join(
+        f"WHEN '{name}' THEN concat('{'[' * depth}', geometry.coordinates, '{']' * depth}')"
+        for name, (_, depth) in _TYPES.items()
+    )
     positions = f"from_json(CASE geometry.type {nested} END, 'array<array<array<array<double>>>>', {_STRICT})"
     vertex = point("get(position, 0)", "get(position, 1)")
     outcome = f"""CASE WHEN NOT {is_known_srid("srid")} THEN 'bad_srid'
@@ -52,5 +61,7 @@ def read_geojson_lines(files: DataFrame) -> DataFrame:
         outcome=F.expr(outcome),
         attributes=F.expr("from_json(feature.properties, 'map<string,string>')"),
         kind=F.expr(f"CASE geometry.type {kind} END"),
-        parts=F.expr(f"transform({positions}, paths -> transform(paths, path -> transform(path, position -> {vertex})))"),
+        parts=F.expr(
+            f"transform({positions}, paths -> transform(paths, path -> transform(path, position -> {vertex})))"
+        ),
     ).drop("feature", "geometry")

@@ -28,7 +28,17 @@ RECORDS_PER_SLICE = 4096
 
 # Shape type codes. The variants with heights or measures begin like the plain ones.
 _NULL_SHAPE = 0
-_KINDS = {1: "point", 3: "lines", 5: "polygons", 11: "point", 13: "lines", 15: "polygons", 21: "point", 23: "lines", 25: "polygons"}
+_KINDS = {
+    1: "point",
+    3: "lines",
+    5: "polygons",
+    11: "point",
+    13: "lines",
+    15: "polygons",
+    21: "point",
+    23: "lines",
+    25: "polygons",
+}
 # Sizes in bytes: the header of .shp and .shx, an entry of .shx, and a header block of .dbf.
 _HEADER, _ENTRY, _DBF_BLOCK = 100, 8, 32
 
@@ -56,7 +66,9 @@ def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE
     ).where(F.col("extension").isin(*EXTENSIONS))
     sets = materialize(_check_sets(members, records_per_slice))
     records = _slices(members, sets.where("outcome IS NULL"), records_per_slice).mapInArrow(_decode_slices, _RECORDS)
-    return records.unionByName(sets.where("outcome IS NOT NULL").select(*_SET_COLUMNS, "outcome"), allowMissingColumns=True)
+    return records.unionByName(
+        sets.where("outcome IS NOT NULL").select(*_SET_COLUMNS, "outcome"), allowMissingColumns=True
+    )
 
 
 def _big_endian(data: str, offset: object) -> str:
@@ -74,7 +86,9 @@ def _check_sets(members: DataFrame, records_per_slice: int) -> DataFrame:
     records, header, width = (_little_endian("file_bytes", *place) for place in dbf.values())
     declared = f"2 * {_big_endian('file_bytes', 24)}"
     implied = f"IF(extension = 'dbf', greatest({_DBF_BLOCK}, {header} + {records} * {width}), greatest({_HEADER}, {declared}))"
-    described = members.selectExpr("*", f"length(file_bytes) < {implied} AS cut", f"greatest({declared} - {_HEADER}, 0) DIV {_ENTRY} AS entries")
+    described = members.selectExpr(
+        "*", f"length(file_bytes) < {implied} AS cut", f"greatest({declared} - {_HEADER}, 0) DIV {_ENTRY} AS entries"
+    )
 
     # An entry holds a record's offset and length in 16-bit words; the record's own header adds four.
     offset, length = _big_endian("chunk", "at"), _big_endian("chunk", "at + 4")
@@ -129,7 +143,11 @@ def _slices(members: DataFrame, sets: DataFrame, records_per_slice: int) -> Data
                             substring(file_bytes, dbf.header + 1 + dbf.width * first, dbf.width * {count})) END AS part""",
         )
     )
-    return aggregate(cut, [*_SET_COLUMNS, "first", "start"], **{name: f"max(IF(extension = '{name}', part, NULL))" for name in EXTENSIONS})
+    return aggregate(
+        cut,
+        [*_SET_COLUMNS, "first", "start"],
+        **{name: f"max(IF(extension = '{name}', part, NULL))" for name in EXTENSIONS},
+    )
 
 
 def _decode_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +179,11 @@ def _decode_attributes(dbf: bytes) -> Iterator[list[tuple[str, str | None]] | No
     for start in range(header, len(dbf), max(width, 1)):
         record = dbf[start : start + width]
         deleted = record.startswith(b"*")
-        yield None if deleted else [(name, record[place].strip(b" \0").decode(errors="replace") or None) for name, place in fields]
+        yield (
+            None
+            if deleted
+            else [(name, record[place].strip(b" \0").decode(errors="replace") or None) for name, place in fields]
+        )
 
 
 def _decode_shape(content: bytes) -> tuple[str, str | None, list | None]:

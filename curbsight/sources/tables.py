@@ -124,10 +124,16 @@ class TableFolder:
         replaced = [f"{version.path}/{name}.replaces" for version in versions[:-1] if version.has(f"{name}.replaces")]
         if not replaced:
             return reduce(DataFrame.unionByName, (version.read(name) for version in versions))
-        rows = reduce(DataFrame.unionByName, (version.read(name).selectExpr("*", f"{version.number} AS _version") for version in versions))
+        rows = reduce(
+            DataFrame.unionByName,
+            (version.read(name).selectExpr("*", f"{version.number} AS _version") for version in versions),
+        )
         keys = self.spark.read.parquet(*replaced)
         later = keys.selectExpr("*", f"{_VERSION_OF_ROW} AS _replaced_in")
-        outdated = [*(rows[key].eqNullSafe(later[key]) for key in keys.columns), rows["_version"] < later["_replaced_in"]]
+        outdated = [
+            *(rows[key].eqNullSafe(later[key]) for key in keys.columns),
+            rows["_version"] < later["_replaced_in"],
+        ]
         return rows.join(later, outdated, "anti").drop("_version")
 
     def publish(self, tables: Tables, stage: str = "job", token: str = "0") -> Version:

@@ -19,7 +19,9 @@ from curbsight.streaming.runner import StreamOptions, read_stream, run_stream, u
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def stream_crawl_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()) -> DataFrame:
+def stream_crawl_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
     """Keep counts of found, failed and late results per neighborhood and UTC day."""
     points, neighborhoods = read_tables(spark, data_dir, "request_points", "neighborhoods")
     placed = with_first_neighborhood(points.select("gid", "geom"), neighborhood_grid(neighborhoods))
@@ -39,18 +41,36 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str, out_dir: str | Non
         failed="count_if(status = 'error')",
         late=f"count_if(unix_micros(received_at) - unix_micros(fetched_at) > {_MICROS_PER_HOUR})",
     )
-    return run_stream(progress, TableFolder(spark, out_dir), "crawl_progress", lambda rows: {"crawl_progress": upsert(rows, key)}, options)
+    return run_stream(
+        progress,
+        TableFolder(spark, out_dir),
+        "crawl_progress",
+        lambda rows: {"crawl_progress": upsert(rows, key)},
+        options,
+    )
 
 
-def stream_address_imagery(spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()) -> DataFrame:
+def stream_address_imagery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
     """Keep track of when each home first had imagery, and from how many panoramas it can be seen."""
     pairs = materialize(distinct_pairs(read_table(spark, data_dir, PAIRS)))
     found = read_stream(spark, data_dir, "crawl_results", options).where("status = 'ok' AND pano_id IS NOT NULL")
     sightings = found.join(pairs, "req_gid")
     # Counting each panorama's first appearance spares the state a growing set per home.
-    first_appearances = sightings.select("addr_gid", "pano_id").dropDuplicates().selectExpr("addr_gid", "true AS is_new")
-    events = union_all([sightings.selectExpr("addr_gid", "struct(fetched_at, result_id, pano_id) AS sighting"), first_appearances])
+    first_appearances = (
+        sightings.select("addr_gid", "pano_id").dropDuplicates().selectExpr("addr_gid", "true AS is_new")
+    )
+    events = union_all(
+        [sightings.selectExpr("addr_gid", "struct(fetched_at, result_id, pano_id) AS sighting"), first_appearances]
+    )
     imagery = aggregate(events, ["addr_gid"], earliest="min(sighting)", panoramas="count(is_new)").selectExpr(
         "addr_gid", "earliest.fetched_at AS first_seen_at", "earliest.pano_id AS first_pano_id", "panoramas"
     )
-    return run_stream(imagery, TableFolder(spark, out_dir), "address_imagery", lambda rows: {"address_imagery": upsert(rows, ["addr_gid"])}, options)
+    return run_stream(
+        imagery,
+        TableFolder(spark, out_dir),
+        "address_imagery",
+        lambda rows: {"address_imagery": upsert(rows, ["addr_gid"])},
+        options,
+    )

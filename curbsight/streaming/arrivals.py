@@ -18,7 +18,9 @@ from curbsight.sources.tables import Change, TableFolder, Tables, read_tables
 from curbsight.streaming.runner import StreamOptions, read_stream, run_stream, upsert
 
 
-def stream_layer_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()) -> DataFrame:
+def stream_layer_arrivals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
     """Keep a manifest of delivered layers that says which have all their files and a known coordinate system."""
 
     def has(extension: str) -> str:
@@ -33,7 +35,13 @@ def stream_layer_arrivals(spark: SparkSession, data_dir: str, out_dir: str | Non
         complete=f"{has(geojson.EXTENSION)} OR ({' AND '.join(map(has, shapefile.EXTENSIONS))})",
         known_srid=f"bool_and({is_known_srid('srid')})",
     )
-    return run_stream(manifest, TableFolder(spark, out_dir), "layer_manifest", lambda rows: {"layer_manifest": upsert(rows, key)}, options)
+    return run_stream(
+        manifest,
+        TableFolder(spark, out_dir),
+        "layer_manifest",
+        lambda rows: {"layer_manifest": upsert(rows, key)},
+        options,
+    )
 
 
 def stream_clean_addresses(
@@ -49,7 +57,9 @@ def stream_clean_addresses(
 
     def changes(records: DataFrame) -> Tables:
         judged = materialize(screen.judge(records))
-        homes = judged.where("refusal IS NULL").selectExpr(*key, "gid AS raw_gid", "address", "1L AS records", "edited_at AS last_edited_at")
+        homes = judged.where("refusal IS NULL").selectExpr(
+            *key, "gid AS raw_gid", "address", "1L AS records", "edited_at AS last_edited_at"
+        )
         if out.has(table):
             homes = homes.unionByName(out.read(table).join(homes.select(*key).distinct(), key, "semi"))
         homes = aggregate(
@@ -58,7 +68,9 @@ def stream_clean_addresses(
         refused = judged.where("refusal IS NOT NULL").selectExpr(*records.columns, "refusal AS reason")
         return {table: upsert(materialize(homes), key), "refused_addresses": Change(refused, append=True)}
 
-    records = with_address_text(read_stream(spark, data_dir, "addresses_raw", options)).select("gid", "address", "geom", "edited_at")
+    records = with_address_text(
+        read_stream(spark, data_dir, "addresses_raw", options)
+    ).select("gid", "address", "geom", "edited_at")
     return run_stream(records, out, table, changes, options)
 
 
@@ -73,8 +85,14 @@ def stream_nearest_points(
 
     def changes(homes: DataFrame) -> Tables:
         nearest = viewpoints.nearest(homes, ["addr_gid"], keep_unmatched=True).select(*PAIR, *HOME, *VIEWPOINT, "dist")
-        answers = union_all([with_hits(nearest.where("req_gid IS NOT NULL"), footprints), nearest.where("req_gid IS NULL")])
-        return {"nearest_points": Change(answers.selectExpr(*PAIR, "dist", "hits", f"hits <= {MAX_HITS} AS clear"), append=True)}
+        answers = union_all(
+            [with_hits(nearest.where("req_gid IS NOT NULL"), footprints), nearest.where("req_gid IS NULL")]
+        )
+        return {
+            "nearest_points": Change(
+                answers.selectExpr(*PAIR, "dist", "hits", f"hits <= {MAX_HITS} AS clear"), append=True
+            )
+        }
 
     homes = as_homes(read_stream(spark, data_dir, "addresses", options), crs)
     return run_stream(homes, TableFolder(spark, out_dir), "nearest_points", changes, options)

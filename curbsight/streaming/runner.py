@@ -41,7 +41,9 @@ def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
     return Change(rows, replaces=rows.select(*key))
 
 
-def run_stream(stream: DataFrame, out: TableFolder, table: str, changes: Callable[[DataFrame], Tables], options: StreamOptions) -> DataFrame:
+def run_stream(
+    stream: DataFrame, out: TableFolder, table: str, changes: Callable[[DataFrame], Tables], options: StreamOptions
+) -> DataFrame:
     """Publish the ``changes`` of every batch, and return the current ``table`` once the stream stops.
 
     The stream's position is kept in the output folder. A batch is published under its number, so
@@ -56,7 +58,11 @@ def run_stream(stream: DataFrame, out: TableFolder, table: str, changes: Callabl
         if (number + 1) % options.compact_every == 0:
             out.run_stage(f"compact_{table}", str(number), lambda: {table: out.read(table)})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{out.path}/streams/{table}")
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{out.path}/streams/{table}")
+    )
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
     if not out.has(table):

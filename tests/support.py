@@ -10,7 +10,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-DEGREE_COLUMNS = {"x", "y", "min_x", "min_y", "max_x", "max_y", "back_x", "back_y", "start_x", "start_y", "end_x", "end_y"}
+DEGREE_COLUMNS = {
+    "x",
+    "y",
+    "min_x",
+    "min_y",
+    "max_x",
+    "max_y",
+    "back_x",
+    "back_y",
+    "start_x",
+    "start_y",
+    "end_x",
+    "end_y",
+}
 
 
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
