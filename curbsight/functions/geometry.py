@@ -16,7 +16,7 @@ from curbsight.functions.formula import norm, point
 
 
 class XY(NamedTuple):
-    """The names of the two columns that hold a position."""
+    """The two columns, or SQL expressions, that give a position."""
 
     x: str
     y: str
@@ -26,6 +26,26 @@ class XY(NamedTuple):
         """The coordinates inside a point column."""
         return cls(f"{struct}.x", f"{struct}.y")
 
+    @classmethod
+    def named(cls, prefix: str) -> XY:
+        """The flat columns ``<prefix>_x`` and ``<prefix>_y``."""
+        return cls(f"{prefix}_x", f"{prefix}_y")
+
+    def shifted(self, offset: str) -> XY:
+        """This position with ``offset`` added to both coordinates."""
+        return XY(f"({self.x} + {offset})", f"({self.y} + {offset})")
+
+    def towards(self, end: XY, share: str) -> XY:
+        """The position that ``share`` of the way to ``end``. From 1 on it is exactly ``end``."""
+        return XY(*(f"IF({share} >= 1, {b}, {a} + ({b} - {a}) * ({share}))" for a, b in zip(self, end)))
+
+    def alias(self, names: XY) -> list[str]:
+        """Select items that put this position into the columns ``names``."""
+        return [f"{value} AS {name}" for value, name in zip(self, names)]
+
+
+GEOM = XY.of("geom")
+
 
 def make_point(x: str, y: str) -> Column:
     """A point, or null if either coordinate is null."""
@@ -48,15 +68,37 @@ def bounds(geom: str, depth: int) -> list[Column]:
     return [F.expr(f"array_{end}({vertices}.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"]
 
 
+def extent(vertices: str) -> str:
+    """SQL for the longer side of a vertex array's bounding box."""
+    width, height = (f"array_max({values}) - array_min({values})" for values in XY.of(vertices))
+    return f"greatest({width}, {height})"
+
+
+def segment_extent(a: XY, b: XY) -> str:
+    """SQL for the longer side of a segment's bounding box."""
+    return f"greatest(abs({b.x} - {a.x}), abs({b.y} - {a.y}))"
+
+
+def corners(a: XY, b: XY) -> tuple[XY, XY]:
+    """The south-west and north-east corners of the box around two positions."""
+    low, high = (XY(f"{end}({a.x}, {b.x})", f"{end}({a.y}, {b.y})") for end in ("least", "greatest"))
+    return low, high
+
+
 def edges(path: str) -> str:
     """SQL for the consecutive vertex pairs of a path, as ``array<struct<x1, y1, x2, y2>>``."""
     ends = ", ".join(f"slice({path}.{axis}, {start}, size({path}) - 1)" for start in (1, 2) for axis in "xy")
     return f"CAST(arrays_zip({ends}) AS array<struct<x1: double, y1: double, x2: double, y2: double>>)"
 
 
+def separation(a: XY, b: XY) -> str:
+    """SQL for the straight distance between two positions."""
+    return norm(f"{a.x} - {b.x}", f"{a.y} - {b.y}")
+
+
 def distance(a: XY, b: XY) -> Column:
     """The straight distance between two positions."""
-    return F.expr(norm(f"{a.x} - {b.x}", f"{a.y} - {b.y}"))
+    return F.expr(separation(a, b))
 
 
 def distance_rank(dist: str) -> Column:
@@ -64,34 +106,45 @@ def distance_rank(dist: str) -> Column:
     return F.expr(f"floor({dist} * 1e6 + 0.5D)")
 
 
+def box_distance(p: XY, low: XY, high: XY) -> Column:
+    """The distance from ``p`` to the nearest point of a box."""
+    return F.expr(norm(*(f"greatest({bottom} - {at}, {at} - {top}, 0D)" for at, bottom, top in zip(p, low, high))))
+
+
 def edge_distance(p: XY, a: XY, b: XY) -> Column:
     """The distance from ``p`` to the nearest point of the edge from ``a`` to ``b``."""
     dx, dy = f"({b.x} - {a.x})", f"({b.y} - {a.y})"
     return F.expr(f"""CASE
-        WHEN ({p.x} - {a.x}) * {dx} + ({p.y} - {a.y}) * {dy} <= 0 THEN {norm(f"{p.x} - {a.x}", f"{p.y} - {a.y}")}
-        WHEN ({p.x} - {b.x}) * {dx} + ({p.y} - {b.y}) * {dy} >= 0 THEN {norm(f"{p.x} - {b.x}", f"{p.y} - {b.y}")}
+        WHEN ({p.x} - {a.x}) * {dx} + ({p.y} - {a.y}) * {dy} <= 0 THEN {separation(p, a)}
+        WHEN ({p.x} - {b.x}) * {dx} + ({p.y} - {b.y}) * {dy} >= 0 THEN {separation(p, b)}
         ELSE abs({_side(a, b, p)}) / {norm(dx, dy)} END""")
 
 
 def on_edge(p: XY, a: XY, b: XY) -> str:
     """SQL for whether ``p`` lies on the edge from ``a`` to ``b``."""
-    between = " AND ".join(f"({a[axis]} - {p[axis]}) * ({b[axis]} - {p[axis]}) <= 0" for axis in (1, 0))
+    between = f"({a.y} - {p.y}) * ({b.y} - {p.y}) <= 0 AND ({a.x} - {p.x}) * ({b.x} - {p.x}) <= 0"
     return f"({between} AND {_side(a, b, p)} = 0)"
 
 
-def boxes_overlap(p: XY, q: XY, a: XY, b: XY) -> str:
-    """SQL for whether the box with the corners ``p`` and ``q`` shares a point with that of ``a`` and ``b``."""
-    return " AND ".join(
-        f"least({p[axis]}, {q[axis]}) <= greatest({a[axis]}, {b[axis]})"
-        f" AND least({a[axis]}, {b[axis]}) <= greatest({p[axis]}, {q[axis]})"
-        for axis in (0, 1)
+def boxes_overlap(low: XY, high: XY, other_low: XY, other_high: XY) -> str:
+    """SQL for whether two boxes, each given by its south-west and north-east corner, share a point."""
+    return (
+        f"({low.y} <= {other_high.y} AND {high.y} >= {other_low.y}"
+        f" AND {low.x} <= {other_high.x} AND {high.x} >= {other_low.x})"
     )
 
 
+def line_may_cross_box(a: XY, b: XY, low: XY, high: XY) -> str:
+    """SQL that is false only if the endless line through ``a`` and ``b`` clearly passes a box by."""
+    centre = XY(f"({low.x} + {high.x}) * 0.5D", f"({low.y} + {high.y}) * 0.5D")
+    width, height = (f"({top} - {bottom} + 1e-12 * abs({top}))" for bottom, top in zip(low, high))
+    return f"(abs({_side(a, b, centre)}) <= 0.501D * (abs({b.x} - {a.x}) * {height} + abs({b.y} - {a.y}) * {width}))"
+
+
 def edges_meet(p: XY, q: XY, a: XY, b: XY) -> str:
     """SQL for whether two edges share a point. Either may have no length."""
     straddle = f"{_side(p, q, a)} * {_side(p, q, b)} <= 0 AND {_side(a, b, p)} * {_side(a, b, q)} <= 0"
-    return f"({straddle} AND {boxes_overlap(p, q, a, b)})"
+    return f"({straddle} AND {boxes_overlap(*corners(p, q), *corners(a, b))})"
 
 
 def ray_crosses(p: XY, a: XY, b: XY) -> str:
@@ -104,7 +157,8 @@ def covers(polygons: str, p: XY) -> Column:
     a, b = XY("edge.x1", "edge.y1"), XY("edge.x2", "edge.y2")
     outline = f"flatten(transform(rings, ring -> {edges('ring')}))"
     return F.expr(f"""exists(transform({polygons}, rings -> {outline}), outline ->
-        size(filter(outline, edge -> {ray_crosses(p, a, b)})) % 2 = 1 OR exists(outline, edge -> {on_edge(p, a, b)}))""")
+        size(filter(outline, edge -> {ray_crosses(p, a, b)})) % 2 = 1
+        OR exists(outline, edge -> {on_edge(p, a, b)}))""")
 
 
 def _side(a: XY, b: XY, p: XY) -> str:

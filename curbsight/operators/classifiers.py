@@ -7,62 +7,79 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.projection import Projection
+from curbsight.operators.frames import aggregate, spread
 from curbsight.operators.measures import polygon_measures
 from curbsight.schemas import SCORES
 
+_SHAPE_COUNTS = {
+    "vertices": "size(flatten(flatten(geom)))",
+    "polygons": "size(geom)",
+    "holes": "size(flatten(geom)) - size(geom)",
+}
+# The sides of the rectangle with the same area and outline stand for length and width.
+_SHAPE_SIZES = (
+    "area",
+    "outline",
+    "outline / 4 + sqrt(greatest(outline * outline / 16 - area, 0))",
+    "outline / 4 - sqrt(greatest(outline * outline / 16 - area, 0))",
+    "coalesce(try_divide(area, outline * outline), 0)",
+)
+
 
 def fit_distress_model(labelled: DataFrame) -> PipelineModel:
     """A multinomial logistic regression from the four scores to ``distress_class``."""
     classes = StringIndexer(inputCol="distress_class", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4)
     fitted = regression.fit(_with_score_features(classes.transform(labelled)))
-    return PipelineModel(
-        [fitted, IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)]
-    )
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)
+    return PipelineModel([fitted, naming])
 
 
 def predict_distress(screenshots: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_class`` and the model's ``confidence`` in it."""
     scored = model.transform(_with_score_features(screenshots))
-    return scored.select(
-        *screenshots.columns, "predicted_class", F.array_max(vector_to_array("probability")).alias("confidence")
+    confidence = F.array_max(vector_to_array("probability"))
+    return scored.select(*screenshots.columns, "predicted_class", confidence.alias("confidence"))
+
+
+def distress_quality(predicted: DataFrame) -> DataFrame:
+    """The accuracy on the test ``split``, beside that of always answering the commonest training class."""
+    by_class = aggregate(
+        predicted,
+        ["distress_class"],
+        train="count_if(split = 'train')",
+        test="count_if(split = 'test')",
+        correct="count_if(split = 'test' AND predicted_class = distress_class)",
+    )
+    return by_class.selectExpr(
+        "coalesce(sum(test), 0) AS test_rows",
+        "try_divide(sum(correct), sum(test)) AS accuracy",
+        "try_divide(max_by(test, struct(train, distress_class)), sum(test)) AS baseline_accuracy",
     )
 
 
 def with_shape_measures(buildings: DataFrame, crs: int | Projection) -> DataFrame:
-    """Replace ``geom`` by ``measures``, numbers that describe a footprint wherever it stands and however it is turned."""
+    """Replace ``geom`` by ``measures``, which describe a footprint wherever it stands and however it is turned."""
     carried = [name for name in buildings.columns if name != "geom"]
-    counts = {
-        "vertices": "size(flatten(flatten(geom)))",
-        "polygons": "size(geom)",
-        "holes": "size(flatten(geom)) - size(geom)",
-    }
-    counted = buildings.withColumns({name: F.expr(sql) for name, sql in counts.items()})
-    # The sides of the rectangle with the same area and outline stand for length and width.
-    stretch = "sqrt(greatest(outline * outline / 16 - area, 0))"
-    sizes = [
-        "area",
-        "outline",
-        f"outline / 4 + {stretch}",
-        f"outline / 4 - {stretch}",
-        "coalesce(try_divide(area, outline * outline), 0)",
-    ]
-    return polygon_measures(counted, [*carried, *counts], crs).selectExpr(
-        *carried, f"array({', '.join([*sizes, *counts])}) AS measures"
-    )
+    counted = buildings.withColumns({name: F.expr(sql) for name, sql in _SHAPE_COUNTS.items()})
+    measured = polygon_measures(counted, [*carried, *_SHAPE_COUNTS], crs)
+    return measured.selectExpr(*carried, f"array({', '.join([*_SHAPE_SIZES, *_SHAPE_COUNTS])}) AS measures")
 
 
 def fit_housing_model(labelled: DataFrame) -> RandomForestClassificationModel:
     """A random forest from ``measures`` to ``label``, which is 1 for a home and 0 for anything else."""
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=1)
+    # The forest draws its samples by position, so a fixed arrangement makes it depend on the rows alone.
+    arranged = spread(labelled, "gid").sortWithinPartitions("gid")
     # The copy sheds the training summary, which holds the session and cannot be sent to executors.
-    return forest.fit(labelled.select("label", array_to_vector("measures").alias("features"))).copy()
+    return forest.fit(arranged.select("label", array_to_vector("measures").alias("features"))).copy()
 
 
 def predict_housing(measured: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
@@ -71,12 +88,18 @@ def predict_housing(measured: DataFrame, model: RandomForestClassificationModel)
     return scored.select(*measured.columns, (1 - vector_to_array("probability")[0]).alias("residential_prob"))
 
 
+def housing_quality(predicted: DataFrame) -> DataFrame:
+    """The area under the ROC curve on the test ``split``."""
+    test = predicted.where("split = 'test'")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="residential_prob")
+    roc_area = None if test.isEmpty() else evaluator.evaluate(test)
+    return test.select(F.count("*").alias("test_rows"), F.lit(roc_area).cast("double").alias("roc_area"))
+
+
 def _with_score_features(screenshots: DataFrame) -> DataFrame:
     """A missing score is replaced by the mean of the picture's other scores, and flagged."""
-    present = f"array_compact(array({', '.join(f'double({score})' for score in SCORES)}))"
-    mean = f"try_divide(aggregate({present}, 0D, (total, score) -> total + score), size({present}))"
-    features = (
-        [f"coalesce(double({score}), {mean}, 0D)" for score in SCORES]
-        + [f"double({score} IS NULL)" for score in SCORES]
-    )
-    return screenshots.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    total = " + ".join(f"coalesce(double({score}), 0)" for score in SCORES)
+    present = " + ".join(f"int({score} IS NOT NULL)" for score in SCORES)
+    values = [f"coalesce(double({score}), try_divide({total}, {present}), 0)" for score in SCORES]
+    flags = [f"double({score} IS NULL)" for score in SCORES]
+    return screenshots.withColumn("features", array_to_vector(F.expr(f"array({', '.join([*values, *flags])})")))

@@ -11,11 +11,11 @@ from curbsight.functions.formula import double
 from curbsight.functions.names import compose_address, is_unnumbered
 from curbsight.functions.projection import Projection, local_projection
 from curbsight.operators.frames import aggregate, join_summary, union_all
-from curbsight.operators.layers import keep_last_per_point
+from curbsight.operators.layers import fold_copies, keep_last_per_point
 from curbsight.operators.measures import polygon_measures
 from curbsight.operators.nearest import closest_per_key
+from curbsight.operators.polygon_grid import FOOTPRINT_CELL, ZONE_CELL, PolygonGrid
 from curbsight.operators.sightlines import footprint_grid
-from curbsight.operators.spatial_join import FOOTPRINT_CELL, ZONE_CELL, PolygonGrid, fold_copies
 from curbsight.operators.zones import is_non_residential
 from curbsight.schemas import require_columns
 from curbsight.settings import ADDRESS_COLUMNS, CitySettings, check_length
@@ -24,24 +24,30 @@ from curbsight.sources.scratch import materialize
 
 def with_address_text(raw: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """Add ``address``, composed of the raw number, name and type ``columns``."""
-    return require_columns(
-        raw, "addresses_raw", ["gid", "geom", *columns]
-    ).withColumn("address", compose_address(*columns))
+    require_columns(raw, "addresses_raw", ["gid", "geom", *columns])
+    return raw.withColumn("address", compose_address(*columns))
 
 
 def with_building(addresses: DataFrame, footprints: PolygonGrid) -> DataFrame:
     """Add ``building_gid``, the lowest gid among the footprints that an address touches, or null."""
-    housed = footprints.summarize_points(addresses, ["gid", *footprints.scope], _lowest="min(building_gid)")
-    return housed.withColumnRenamed("_lowest", "building_gid")
+    return footprints.summarize(addresses.drop("building_gid"), building_gid="min(building_gid)")
 
 
 def snap_to_centroid(addresses: DataFrame, buildings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Move each address to the centroid of its ``building_gid``. One without a building stays put."""
-    centres = polygon_measures(buildings, [*scope, "gid"]).selectExpr(*scope, "gid AS building_gid", "centroid")
-    moved = join_summary(addresses, centres, ["building_gid", *scope], "left")
+    moved = join_summary(addresses, _centroids(buildings, scope), [*scope, "building_gid"], "left")
     return moved.withColumn("geom", F.coalesce("centroid", "geom")).select(*addresses.columns)
 
 
+def one_per_centroid(addresses: DataFrame, buildings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Put addresses at the centroid of their ``building_gid``, and keep the highest gid at each point."""
+    building = [*scope, "building_gid"]
+    rest = [name for name in addresses.columns if name not in (*building, "gid", "geom")]
+    highest = addresses.groupBy(*building).agg(F.max(F.struct("gid", *rest)).alias("highest"))
+    placed = highest.join(_centroids(buildings, scope), building).selectExpr(*building, "highest.*", "centroid AS geom")
+    return keep_last_per_point(placed, scope=scope).drop("merged")
+
+
 class BuildingGaps:
     """Measures how far addresses lie from footprints, up to ``reach`` in the local system's units."""
 
@@ -51,13 +57,13 @@ class BuildingGaps:
         self._footprints = footprint_grid(buildings, scope)
 
     def nearest_building(self, addresses: DataFrame) -> DataFrame:
-        """Keep the addresses within reach of a footprint, adding its ``building_gid`` and ``touching``."""
+        """Keep the addresses within reach of a footprint, adding the nearest's ``building_gid`` and ``touching``."""
         touched = self._footprints.join(addresses).selectExpr("*", "0D AS gap", "true AS touching")
         near = self._gaps(addresses).selectExpr("*", "false AS touching")
         both = touched.unionByName(near).repartition(*self._key)
         gaps = aggregate(both, [*self._key, "building_gid"], gap="min(gap)", touching="bool_or(touching)")
         nearest = closest_per_key(gaps, self._key, "building_gid", dist="gap")
-        return addresses.join(nearest.select(*self._key, "building_gid", "touching"), self._key)
+        return addresses.join(nearest.select(*self._key, "building_gid", "touching").hint("merge"), self._key)
 
     def least_gaps(self, addresses: DataFrame) -> DataFrame:
         """Per address ``touching`` and, if it is not, its ``gap`` to the nearest wall; null beyond reach."""
@@ -74,24 +80,24 @@ class AddressScreen:
     """The three layers that decide whether an address is a home, joined to it in one pass."""
 
     def __init__(
-        self, neighborhoods: DataFrame, landuse: DataFrame, buildings: DataFrame, allowed: Sequence[
-            str
-        ], scope: Sequence[str] = ()
+        self,
+        neighborhoods: DataFrame,
+        landuse: DataFrame,
+        buildings: DataFrame,
+        allowed: Sequence[str],
+        scope: Sequence[str] = (),
     ):
         layers = {"hood": neighborhoods, "veto": landuse.where(is_non_residential(allowed)), "house": buildings}
-        shapes = union_all(
-            layer.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, layer in layers.items()
-        )
+        shapes = union_all(rows.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, rows in layers.items())
         cell = f"IF(role = 'house', {double(FOOTPRINT_CELL)}, {double(ZONE_CELL)})"
         self._shapes = PolygonGrid(fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies"), cell, scope)
 
     def judge(self, addresses: DataFrame) -> DataFrame:
         """Add ``hood_gid``, ``building_gid`` and the first rule that an address fails as ``refusal``."""
-        located = self._shapes.summarize_points(
+        located = self._shapes.summarize(
             addresses,
-            ["gid", *self._shapes.scope],
-            hood_gid="min(IF(role = 'hood', shape_gid, NULL))",
-            building_gid="min(IF(role = 'house', shape_gid, NULL))",
+            hood_gid="min(shape_gid) FILTER (WHERE role = 'hood')",
+            building_gid="min(shape_gid) FILTER (WHERE role = 'house')",
             vetoed="bool_or(role = 'veto')",
         )
         refusal = (
@@ -112,17 +118,20 @@ def clean_addresses(
     settings: CitySettings,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """The addresses that pass the screen, at their building's centroid, one per point, without units."""
+    """The addresses that pass the screen, at their building's centroid, one per point, without units.
+
+    With a ``snap_tolerance``, an address that only lacks a building takes the nearest one within it.
+    """
     columns = [*scope, "gid", "address", "geom"]
-    judged = AddressScreen(
-        neighborhoods, landuse, buildings, settings.residential_classes, scope
-    ).judge(addresses.select(*columns))
+    screen = AddressScreen(neighborhoods, landuse, buildings, settings.residential_classes, scope)
+    judged, rescued = screen.judge(addresses.select(*columns)), []
     if settings.snap_tolerance:
         judged = materialize(judged)
-    homes = judged.where("refusal IS NULL").select(*columns, "building_gid")
-    if settings.snap_tolerance:
-        misplaced = judged.where("refusal = 'no_building'").select(*columns)
-        rescued = BuildingGaps(buildings, settings.crs, settings.snap_tolerance, scope).nearest_building(misplaced)
-        homes = homes.unionByName(rescued.drop("touching"))
-    survivors = keep_last_per_point(snap_to_centroid(homes, buildings, scope), scope=scope)
-    return survivors.withColumn("address", settings.names.strip_unit("address")).drop("merged")
+        gaps = BuildingGaps(buildings, settings.crs, settings.snap_tolerance, scope)
+        rescued.append(gaps.nearest_building(judged.where("refusal = 'no_building'").select(*columns)))
+    homes = union_all([judged.where("refusal IS NULL"), *rescued]).select(*columns, "building_gid")
+    return one_per_centroid(homes, buildings, scope).withColumn("address", settings.names.strip_unit("address"))
+
+
+def _centroids(buildings: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return polygon_measures(buildings, [*scope, "gid"]).selectExpr(*scope, "gid AS building_gid", "centroid")

@@ -1,7 +1,8 @@
 """Density-based clustering (DBSCAN) on a grid, after Gan and Tao, SIGMOD 2015.
 
-Cells are small enough that all points in one are neighbours. A full cell thus holds only cores and
-lies in one cluster, and the pairs of points in a dense area are never listed.
+The grid's *blocks* are small enough that all points in one are neighbours. A full block thus holds
+only cores and lies in one cluster, and the pairs of points in a dense area are never listed.
+Coincident points are handled together, as one weighted *site*.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 from curbsight.functions.formula import double
 from curbsight.operators import grid
 from curbsight.operators.components import with_component
-from curbsight.operators.frames import aggregate, join_summary, union_all
-from curbsight.operators.nearest import PROBE, PointGrid, radius_join
+from curbsight.operators.frames import aggregate, join_summary, union_all, with_group_totals
+from curbsight.operators.nearest import PROBE, TARGET, PointGrid
+from curbsight.operators.radius import radius_join
 from curbsight.settings import check_length
 from curbsight.sources.scratch import materialize
 
@@ -27,26 +29,25 @@ def density_clusters(points: DataFrame, radius: float, min_neighbors: int) -> Da
     the cores it reaches, and the rest is noise.
     """
     check_length("radius", radius, allow_zero=False)
-    side = double(radius / math.sqrt(2) * (1 - 1e-6))
-    sites = aggregate(
-        points, PROBE, site="min(gid)", weight="count(*)"
-    ).selectExpr("*", f"{grid.cell_of(PROBE, side)} AS home")
+    side, has_enough = double(radius / math.sqrt(2) * (1 - 1e-6)), f"sum(weight) > {min_neighbors}"
     sites = materialize(
-        join_summary(sites, aggregate(sites, ["home"], dense=f"sum(weight) > {min_neighbors}"), ["home"])
+        aggregate(points, PROBE, site="min(gid)", weight="count(*)")
+        .selectExpr("*", f"{grid.cell_of(PROBE, side)} AS block")
+        .transform(with_group_totals, ["block"], in_full_block=has_enough)
     )
 
-    # Cells that are not dense hold few sites, so every site is listed for a bounded number of them.
-    neighbors = radius_join(
-        sites.where("NOT dense").select("site", *PROBE),
-        sites.selectExpr("site AS other", "px AS tx", "py AS ty", "weight"),
-        radius,
+    # Blocks that are not full hold few sites, so every site is listed for a bounded number of them.
+    sparse = sites.where("NOT in_full_block").select("site", *PROBE)
+    others = sites.selectExpr("site AS other", "weight", *PROBE.alias(TARGET))
+    neighbors = materialize(radius_join(sparse, others, radius).select("site", "other", "weight"))
+    cores = materialize(
+        sites.join(aggregate(neighbors, ["site"], has_enough=has_enough), "site", "left")
+        .where("in_full_block OR has_enough")
+        .select("site", "block", *PROBE)
+        .transform(with_group_totals, ["block"], leader="min(site)")
     )
-    neighbors = materialize(neighbors.select("site", "other", "weight"))
-    crowded = aggregate(neighbors, ["site"], crowded=f"sum(weight) > {min_neighbors}")
-    cores = sites.join(crowded, "site", "left").where("dense OR crowded").select("site", "home", *PROBE)
-    cores = materialize(join_summary(cores, aggregate(cores, ["home"], leader="min(site)"), ["home"]))
 
-    cores = with_component(cores, _linked_cells(cores, radius, side), "cluster_gid", node="leader")
+    cores = with_component(cores, _linked_blocks(cores, radius, side), "cluster_gid", node="leader")
     reached = neighbors.join(cores.selectExpr("site AS other", "cluster_gid"), "other").select("site", "cluster_gid")
     verdicts = aggregate(
         union_all([cores.selectExpr("site", "cluster_gid", "true AS core"), reached, sites.select("site", *PROBE)]),
@@ -56,17 +57,13 @@ def density_clusters(points: DataFrame, radius: float, min_neighbors: int) -> Da
         role="CASE WHEN bool_or(core) THEN 'core' WHEN count(cluster_gid) > 0 THEN 'border' ELSE 'noise' END",
         cluster_gid="min(cluster_gid)",
     )
-    return points.join(verdicts, list(PROBE)).select("gid", "role", "cluster_gid")
+    return join_summary(points, verdicts, PROBE).select("gid", "role", "cluster_gid")
 
 
-def _linked_cells(cores: DataFrame, radius: float, side: str) -> DataFrame:
-    """Links between the leaders of cells in which some core has the other's nearest core within ``radius``."""
-    probes = grid.cells_around(cores, PROBE, double(radius * (1 + 1e-6)), side).where("cell > home")
-    targets = PointGrid(
-        cores.selectExpr("site AS other", "leader AS b", "home", "px AS tx", "py AS ty"),
-        "other",
-        ["home"],
-        reach=radius,
-    )
-    found = targets.nearest(probes.selectExpr("site", "leader AS a", "cell AS home", *PROBE), ["site"], radius)
+def _linked_blocks(cores: DataFrame, radius: float, side: str) -> DataFrame:
+    """Links between the leaders of blocks in which some core has the other's nearest core within ``radius``."""
+    reached = grid.cells_around(cores, PROBE, double(radius * (1 + 1e-6)), side).where("cell > block")
+    probes = reached.selectExpr("site", "leader AS a", "cell AS block", *PROBE)
+    targets = cores.selectExpr("site AS other", "leader AS b", "block", *PROBE.alias(TARGET))
+    found = PointGrid(targets, "other", ["block"], limit=radius, reach=radius).nearest(probes, ["site"])
     return found.select("a", "b").distinct()

@@ -34,9 +34,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         # nodes has all its links in one task. Sorting by both ends spreads a hub over many tasks.
         a_wins = f"xxhash64(a, {len(mappings)}) < xxhash64(b, {len(mappings)})"
         owned = links.selectExpr(f"IF({a_wins}, a, b) AS a", f"IF({a_wins}, b, a) AS b")
-        roots = materialize(
-            owned.repartitionByRange(tasks, "a", "b").mapInArrow(_merge_locally, "node bigint, component bigint")
-        )
+        ranges = owned.repartitionByRange(tasks, "a", "b")
+        roots = materialize(ranges.mapInArrow(_merge_locally, "node bigint, component bigint"))
         if tasks == 1:
             break
         mappings.append(materialize(aggregate(roots, ["node"], a="min(component)")))
@@ -59,11 +58,6 @@ def with_component(rows: DataFrame, links: DataFrame, name: str, node: str = "gi
     return rows.join(components, node, "left").selectExpr(*rows.columns, f"coalesce(component, {node}) AS {name}")
 
 
-def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
-    """Add the number of rows in each row's group. Unlike a window, this never puts a group in one task."""
-    return join_summary(rows, aggregate(rows, [group], **{name: "count(*)"}), [group]).select(*rows.columns, name)
-
-
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook higher roots under lower ones and flatten, until every link lies within one tree."""
     batches = list(batches)

@@ -1,52 +1,35 @@
-"""Working out a source's habits from its values: how it writes names, and what its fields hold."""
+"""Working out how a city writes units and compass prefixes, from its own addresses and street names."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.names import NameRules, street_key
-from curbsight.operators.frames import aggregate, join_summary, union_all
-from curbsight.operators.loading import CITY
-
-# For each rule: the shape of a text that may follow it, the groups that hold the token and the
-# street name which would be left, and the pattern that accepted tokens are put into.
-_RULE_SHAPES = {
-    "compass": (r"^(\p{L}+\.?)\s+(\S.*)\z", 1, 2, r"^(%s)\s+"),
-    "unit": (r"^(.*\S)\s+(\p{L}+\.?(?=\s)|[^\p{L}\w\s])\s*\w+\z", 2, 1, r"\s+(%s)\s*\b\w+\z"),
-    "doubtful": (r"^(.*\S)\s+([0-9]+|\p{L})\z", 2, 1, r"\s(%s)\z"),
+from curbsight.operators.frames import aggregate, join_summary, lookup, union_all
+from curbsight.sources.scratch import materialize
+
+
+class _Rule(NamedTuple):
+    """The shape of a text that may follow a rule, and the pattern that accepted tokens are put into."""
+
+    shape: str
+    token_group: int
+    rest_group: int
+    pattern: str
+
+
+_RULES = {
+    "compass": _Rule(r"^(\p{L}+\.?)\s+(\S.*)\z", 1, 2, r"^(%s)\s+"),
+    "unit": _Rule(r"^(.*\S)\s+(\p{L}+\.?(?=\s)|[^\p{L}\w\s])\s*\w+\z", 2, 1, r"\s+(%s)\s*\b\w+\z"),
+    "doubtful": _Rule(r"^(.*\S)\s+([0-9]+|\p{L})\z", 2, 1, r"\s(%s)\z"),
 }
 # A token needs this share of its rule's evidence, so at most 100 are accepted per rule.
 _LEAST_SHARE = 0.01
 
-# Common abbreviations of street types, and word stems of land uses.
-_STREET_TYPES = "ALY|AV|AVE|BLVD|CIR|CT|DR|HWY|LN|PKWY|PL|RD|SQ|ST|TER|TRL|WAY"
-_HOUSING_STEMS = "APART|CONDO|DUPLEX|DWELL|FAMILY|HOUSING|RESID|TOWNHO"
-_OTHER_USE_STEMS = "AGRI|COMMERC|INDUST|INSTIT|MIXED|OFFICE|PARK|RETAIL|VACANT"
-
-# What a value may look like, as SQL over ``value``.
-_TRAITS = {
-    "number": r"value RLIKE r'^[0-9]{1,6}[A-Za-z]?\z'",
-    "words": r"value RLIKE r'\p{L}{2}'",
-    "type_first": rf"value RLIKE r'(?i)^({_STREET_TYPES})\b'",
-    "type_last": rf"value RLIKE r'(?i)\S\s+({_STREET_TYPES})\.?\s*\z'",
-    "use": rf"value RLIKE r'(?i)\b({_HOUSING_STEMS}|{_OTHER_USE_STEMS})'",
-}
-# Each target's layer, and how well a field fits it. Traits are shares of the field's values;
-# ``variety`` is its share of distinct values, ``serial`` says that it merely counts the rows, and
-# ``echoed`` is the share of its values whose street stem also occurs in the other of addresses and streets.
-_TARGETS = {
-    "addr_num": ("addresses", "number * IF(serial, 0.4, 0.5 + 0.5 * least(1, distinct_values / sqrt(value_count)))"),
-    "str_name": ("addresses", "words * (1 - type_first) * (1 - 0.3 * type_last) * (0.6 + 0.4 * echoed)"),
-    "str_suffix": ("addresses", "type_first"),
-    "street_name": ("streets", "words * (0.4 + 0.3 * type_last + 0.3 * echoed)"),
-    "hood_name": ("neighborhoods", "words * (0.5 + 0.5 * variety)"),
-    "use_class": ("landuse", "words * (0.4 + 0.6 * use)"),
-}
-_LEAST_FIT = 0.5
-
 
 def name_rule_evidence(addresses: DataFrame, streets: DataFrame, least_streets: int = 2) -> DataFrame:
     """Tokens whose removal leaves a known street name, with their support and the pattern that they suggest.
@@ -54,50 +37,17 @@ def name_rule_evidence(addresses: DataFrame, streets: DataFrame, least_streets:
     A token is ``accepted`` if it explains most of the rows that carry it, on at least
     ``least_streets`` streets. That tells a habit from a word that merely begins or ends some names.
     """
-    keys = addresses.select(street_key("address").alias("text"), F.lit(False).alias("is_street"))
-    texts = union_all([keys, streets.selectExpr("street_name AS text", "true AS is_street").dropna()])
-    texts = aggregate(texts, ["text"], row_count="count(*)", is_street="bool_or(is_street)")
-    readings = F.array(
-        *(
-            F.struct(
-                F.lit(rule).alias("rule"),
-                F.regexp_extract("text", shape, token).alias("token"),
-                F.regexp_extract("text", shape, rest).alias("rest"),
-            )
-            for rule, (shape, token, rest, _) in _RULE_SHAPES.items()
-        )
-    )
-    candidates = texts.select("row_count", "is_street", F.inline(readings)).where(
-        "token != '' AND (rule = 'compass' OR NOT is_street)"
-    )
-    # What is left must be a street's name; for a street's own prefix, a name in addresses will do too.
-    tested = join_summary(candidates, texts.selectExpr("text AS rest", "is_street AS rest_is_street"), ["rest"], "left").selectExpr(
-        "rule",
-        "IF(token RLIKE '^[0-9]', '<number>', token) AS token",
-        "row_count",
-        "IF(rest_is_street OR (is_street AND rest_is_street IS NOT NULL), rest, NULL) AS street",
-    )
-    tokens = aggregate(
-        tested, [
-            "rule",
-            "token",
-        ], rows_with_token="sum(row_count)", rows_explained="sum(nvl2(street, row_count, 0))", streets="count(DISTINCT street)"
-    ).where("streets > 0")
-    tokens = join_summary(tokens, aggregate(tokens, ["rule"], evidence="sum(rows_explained)"), ["rule"]).selectExpr(
-        "* EXCEPT (evidence)",
-        f"streets >= {least_streets} AND 2 * rows_explained >= rows_with_token AND rows_explained >= {_LEAST_SHARE} * evidence AS accepted",
-    )
+    tokens = materialize(_token_support(addresses, streets))
+    totals = aggregate(tokens, ["rule"], evidence="sum(rows_explained)")
+    accepted = f"""streets >= {least_streets} AND 2 * rows_explained >= rows_with_token
+                   AND rows_explained >= {_LEAST_SHARE} * evidence AS accepted"""
+    judged = join_summary(tokens, totals, ["rule"]).selectExpr("* EXCEPT (evidence)", accepted)
+
     literal = r"IF(token = '<number>', '[0-9]+', regexp_replace(token, r'(\p{Punct})', r'\\$1'))"
-    choices = aggregate(
-        tokens.where("accepted"), ["rule"], choices=f"array_join(sort_array(collect_list({literal})), '|')"
-    )
-    templates = " ".join(f"WHEN '{rule}' THEN r'{template}'" for rule, (*_, template) in _RULE_SHAPES.items())
-    return join_summary(
-        tokens,
-        choices.selectExpr("rule", f"replace(CASE rule {templates} END, '%s', choices) AS pattern"),
-        ["rule"],
-        "left",
-    )
+    choices = aggregate(judged.where("accepted"), ["rule"], choices=f"sort_array(collect_list({literal}))")
+    template = lookup({name: rule.pattern for name, rule in _RULES.items()}, F.col("rule"))
+    patterns = choices.select("rule", F.replace(template, F.lit("%s"), F.array_join("choices", "|")).alias("pattern"))
+    return join_summary(judged, patterns, ["rule"], "left")
 
 
 def rules_from(evidence: DataFrame, fallback: NameRules = NameRules()) -> NameRules:
@@ -105,38 +55,33 @@ def rules_from(evidence: DataFrame, fallback: NameRules = NameRules()) -> NameRu
     return replace(fallback, **dict(evidence.where("accepted").select("rule", "pattern").distinct().collect()))
 
 
-def propose_mapping(features: DataFrame) -> DataFrame:
-    """Per dataset the ``source`` field that best fits each ``target``, judged by its values and never by its name.
-
-    Rows with the target ``residential_class`` list the land-use labels that seem to mean housing.
-    """
-    field = [*CITY, "layer", "field"]
-    cells = features.selectExpr(*CITY, "layer", "explode(attributes) AS (field, value)").where("value IS NOT NULL")
-    stem = rf"regexp_replace(upper(trim(value)), r'^[NSEW]{{1,2}}\s+|\s+({_STREET_TYPES})\.?\z', '')"
-    values = aggregate(cells, [*field, "value"], n="count(*)").selectExpr(
-        "*", f"{stem} AS stem", "try_cast(value AS int) AS whole"
-    )
-    echoes = aggregate(values, [*CITY, "stem"], is_echoed="bool_or(layer = 'addresses') AND bool_or(layer = 'streets')")
-    profiles = aggregate(
-        join_summary(values, echoes, [*CITY, "stem"]),
-        field,
-        value_count="sum(n)",
-        distinct_values="count(*)",
-        variety="count(*) / sum(n)",
-        serial="max(n) = 1 AND count(*) > 3 AND coalesce(bigint(max(whole)) - min(whole) < 1.25 * count(*) AND min(whole) <= 3, false)",
-        **{trait: f"sum(IF({test}, n, 0)) / sum(n)" for trait, test in {**_TRAITS, "echoed": "is_echoed"}.items()},
-    )
-    fits = ", ".join(
-        f"'{target}', double(IF(layer = '{layer}', {fit}, 0))" for target, (layer, fit) in _TARGETS.items()
-    )
-    scored = profiles.selectExpr(
-        *field, f"stack({len(_TARGETS)}, {fits}) AS (target, score)"
-    ).where(f"score >= {_LEAST_FIT}")
-    best = aggregate(
-        scored, [*CITY, "layer", "target"], field="min_by(field, struct(-score, field))", score="max(score)"
-    )
-    housing = values.where(rf"value RLIKE r'(?i)(?<!NON.)\b({_HOUSING_STEMS})'")
-    labels = join_summary(housing, best.where("target = 'use_class'"), field).selectExpr(
-        *CITY, "layer", "'residential_class' AS target", "value AS field", "score"
+def _token_support(addresses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Per rule and token the rows that carry it, those it explains, and their distinct streets."""
+    keys = addresses.select(street_key("address").alias("text"), F.lit(False).alias("is_street"))
+    names = streets.selectExpr("street_name AS text", "true AS is_street").dropna()
+    texts = aggregate(union_all([keys, names]), ["text"], row_count="count(*)", is_street="bool_or(is_street)")
+    readings = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.regexp_extract("text", rule.shape, rule.token_group).alias("token"),
+            F.regexp_extract("text", rule.shape, rule.rest_group).alias("rest"),
+        )
+        for name, rule in _RULES.items()
+    ]
+    candidates = texts.select("row_count", "is_street", F.inline(F.array(*readings)))
+    candidates = candidates.where("token != '' AND (rule = 'compass' OR NOT is_street)")
+    known = texts.selectExpr("text AS rest", "is_street AS rest_is_street")
+    # What is left must be a street's name; for a street's own prefix, a name in addresses will do too.
+    tested = join_summary(candidates, known, ["rest"], "left").selectExpr(
+        "rule",
+        "IF(token RLIKE '^[0-9]', '<number>', token) AS token",
+        "row_count",
+        "IF(rest_is_street OR (is_street AND rest_is_street IS NOT NULL), rest, NULL) AS street",
     )
-    return best.unionByName(labels).withColumnRenamed("field", "source")
+    return aggregate(
+        tested,
+        ["rule", "token"],
+        rows_with_token="sum(row_count)",
+        rows_explained="sum(nvl2(street, row_count, 0))",
+        streets="count(DISTINCT street)",
+    ).where("streets > 0")

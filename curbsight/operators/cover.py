@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curbsight.operators.frames import aggregate, join_summary, union_all
+from curbsight.operators.frames import union_all, with_group_totals
 from curbsight.session import ship_with_tasks
 from curbsight.sources.scratch import materialize, materialize_counted
 
@@ -30,50 +30,56 @@ def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
 
     ``pairs`` are distinct and have a sort key ``locality`` that is similar for points near each other.
     """
-    assigned = [pairs.select("addr_gid", "req_gid").limit(0)]
+    assigned = [pairs.select("addr_gid", "req_gid").where("false")]
     pairs, count = materialize_counted(pairs.select("addr_gid", "req_gid", "locality"))
     while count:
         tasks = math.ceil(count / pairs_per_task)
-        weighed = join_summary(pairs, aggregate(pairs, ["req_gid"], gain="count(*)"), ["req_gid"])
-        homes = aggregate(weighed, ["addr_gid"], choices="count(*)", favourite="min(struct(-gain, req_gid)).req_gid")
-        weighed = materialize(join_summary(weighed, homes, ["addr_gid"]))
-        # Points that win outright need no task to see all their pairs, so every pass makes progress.
-        weighed = join_summary(
-            weighed, aggregate(weighed, ["req_gid"], unbeaten="bool_and(favourite = req_gid)"), ["req_gid"]
+        winners = (
+            _weigh(pairs)
+            .repartitionByRange(tasks, "locality", "req_gid", "addr_gid")
+            .select("req_gid", "addr_gid", "gain", "choices", "unbeaten")
+            .mapInArrow(_take_sure_winners, "addr_gid bigint, req_gid bigint")
         )
-        areas = weighed.repartitionByRange(tasks, "locality", "req_gid", "addr_gid").select(
-            "req_gid", "addr_gid", "gain", "choices", "unbeaten"
-        )
-        assigned.append(materialize(areas.mapInArrow(_take_sure_winners, "addr_gid bigint, req_gid bigint")))
+        assigned.append(materialize(winners))
         if tasks == 1:
             break
         pairs, count = materialize_counted(pairs.join(assigned[-1], "addr_gid", "anti"))
     return union_all(assigned)
 
 
+def _weigh(pairs: DataFrame) -> DataFrame:
+    """Add each point's ``gain`` in homes, each home's number of ``choices``, and whether the point is ``unbeaten``.
+
+    Unbeaten points win without any task seeing all their pairs, so every pass makes progress.
+    """
+    favourite = "min(struct(-gain, req_gid)).req_gid"
+    weighed = with_group_totals(pairs, ["req_gid"], gain="count(*)")
+    weighed = materialize(with_group_totals(weighed, ["addr_gid"], choices="count(*)", favourite=favourite))
+    return with_group_totals(weighed, ["req_gid"], unbeaten="bool_and(favourite = req_gid)")
+
+
 def _take_sure_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Run the greedy rule on one area, leaving alone whatever a choice outside it could still change."""
-    sees, gains, unseen_choices, covered = defaultdict(list), {}, Counter(), {}
+    sees, gains, choices_elsewhere, covered = defaultdict(list), {}, {}, {}
     for batch in batches:
         for point, home, gain, choices, unbeaten in zip(*(column.to_pylist() for column in batch.columns)):
             sees[point].append(home)
             gains[point] = gain
-            unseen_choices[home] = unseen_choices.get(home, choices) - 1
+            choices_elsewhere[home] = choices_elsewhere.get(home, choices) - 1
             if unbeaten:
                 covered[home] = point
 
-    in_doubt = {home for home, unseen in unseen_choices.items() if unseen}
+    in_doubt = {home for home, choices in choices_elsewhere.items() if choices}
     queue = sorted((-gain, point) for point, gain in gains.items())
     while queue:
         negated_gain, point = heapq.heappop(queue)
         homes = [home for home in sees[point] if home not in covered]
-        elsewhere = gains[point] - len(sees[point])
-        if homes and len(homes) + elsewhere < -negated_gain:
-            heapq.heappush(queue, (-len(homes) - elsewhere, point))
-        elif elsewhere or not in_doubt.isdisjoint(homes):
+        homes_elsewhere = gains[point] - len(sees[point])
+        if homes and len(homes) + homes_elsewhere < -negated_gain:
+            heapq.heappush(queue, (-len(homes) - homes_elsewhere, point))
+        elif homes_elsewhere or not in_doubt.isdisjoint(homes):
             in_doubt.update(homes)
         else:
             covered.update(dict.fromkeys(homes, point))
-    yield pa.record_batch(
-        {"addr_gid": pa.array(covered.keys(), pa.int64()), "req_gid": pa.array(covered.values(), pa.int64())}
-    )
+    columns = [pa.array(values, pa.int64()) for values in (covered.keys(), covered.values())]
+    yield pa.record_batch(columns, names=["addr_gid", "req_gid"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,11 +46,32 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(with_pinned(summary, **{name: F.col(name) for name in on}), list(on), how)
 
 
+def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add to every row named SQL aggregates over its group; nulls where a key is null.
+
+    Unlike a window, this never puts a whole group into one task.
+    """
+    return join_summary(rows, aggregate(rows, by, **aggregates), by, "left").select(*rows.columns, *aggregates)
+
+
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all tasks ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by what goes in, and would leave a few rows with much work to one.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def aggregate(df: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
     """Group by columns and compute named SQL aggregates."""
     return df.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def lookup(values: Mapping[str, object], key: Column) -> Column:
+    """The value that a small mapping has for ``key``, or null."""
+    return F.create_map(*(F.lit(item) for entry in values.items() for item in entry))[key] if values else F.lit(None)
+
+
 def literal_rows(spark: SparkSession, *expressions: str) -> DataFrame:
     """The row or rows that constant SQL expressions generate."""
     return spark.range(0, 1, numPartitions=1).selectExpr(*expressions)
@@ -58,6 +79,5 @@ def literal_rows(spark: SparkSession, *expressions: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """One of the fixed tables, without rows."""
-    return literal_rows(
-        spark, *(f"CAST(NULL AS {kind}) AS {column}" for column, kind in TABLES[name].columns.items())
-    ).where("false")
+    nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in TABLES[name].columns.items())
+    return literal_rows(spark, *nulls).where("false")

@@ -1,7 +1,7 @@
 """Square grid cells, which turn spatial conditions into equi-join keys.
 
-Each function repeats a row once per cell that its shape reaches and adds the key ``cell``.
-Arguments are SQL text, so the cell size may differ from row to row.
+Each function that takes a DataFrame repeats a row once per cell that its shape reaches, and adds
+the key ``cell``. Sizes and levels are SQL text, so they may differ from row to row.
 """
 
 from __future__ import annotations
@@ -10,57 +10,56 @@ from pyspark.sql import DataFrame
 
 from curbsight.functions.geometry import XY
 
-
-def cell_key(column: str, row: str, level: str = "0") -> str:
-    """SQL that packs a cell into one bigint, the cheapest key to shuffle and sort.
-
-    Keys repeat after 2^28 cells in either direction. Every join also compares coordinates, which
-    removes such far-off partners.
-    """
-    return f"(shiftleft(bigint({level}), 56) | shiftleft({column} & 268435455, 28) | ({row} & 268435455))"
+_AXIS_BITS = 28
+_AXIS_MASK = 2**_AXIS_BITS - 1
 
 
 def cell_of(p: XY, size: str, level: str = "0") -> str:
     """SQL for the key of the cell that holds ``p``."""
-    return cell_key(f"floor({p.x} / {size})", f"floor({p.y} / {size})", level)
+    return _cell_key(f"floor(({p.x}) / {size})", f"floor(({p.y}) / {size})", level)
 
 
 def box_cells(df: DataFrame, low: XY, high: XY, size: str, level: str = "0") -> DataFrame:
     """The cells that overlap the box from ``low`` to ``high``."""
-    return _cells(df, (low.x, high.x), (low.y, high.y), size, level)
+
+    def steps(first: str, last: str) -> str:
+        return f"explode(sequence(floor(({first}) / {size}), floor(({last}) / {size})))"
+
+    return (
+        df.selectExpr("*", f"{steps(low.x, high.x)} AS _column")
+        .selectExpr("*", f"{steps(low.y, high.y)} AS _row")
+        .selectExpr("* EXCEPT (_column, _row)", f"{_cell_key('_column', '_row', level)} AS cell")
+    )
 
 
 def cells_around(df: DataFrame, p: XY, reach: str, size: str, level: str = "0") -> DataFrame:
     """The cells that can hold something within ``reach`` of ``p``."""
-    return box_cells(
-        df, XY(f"{p.x} - {reach}", f"{p.y} - {reach}"), XY(f"{p.x} + {reach}", f"{p.y} + {reach}"), size, level
-    )
+    return box_cells(df, p.shifted(f"-{reach}"), p.shifted(reach), size, level)
 
 
-def segment_cells(df: DataFrame, a: XY, b: XY, size: str, level: str = "0") -> DataFrame:
-    """The cells along a segment. Their number grows with its length, not with its bounding box."""
+def segment_cells(df: DataFrame, a: XY, b: XY, size: str, level: str = "0", whole_box: str = "false") -> DataFrame:
+    """The cells along a segment. Their number grows with its length, not with its bounding box.
 
-    def height_at(border: str, if_upright: int) -> str:
-        share = f"least(1D, greatest(0D, coalesce(try_divide({border} * {size} - {a.x}, {b.x} - {a.x}), {if_upright})))"
-        return f"{a.y} + ({b.y} - {a.y}) * {share}"
+    Rows for which ``whole_box`` holds get all cells of that box instead.
+    """
 
-    heights = f"{height_at('_column', 0)}, {height_at('(_column + 1)', 1)}"
-    rounding = f"{size} * 1e-6"
-    return _cells(
-        df,
-        (f"least({a.x}, {b.x})", f"greatest({a.x}, {b.x})"),
-        (f"least({heights}) - {rounding}", f"greatest({heights}) + {rounding}"),
-        size,
-        level,
-    )
+    def height_at(border: str, fallback: int) -> str:
+        share = f"IF({whole_box} OR {a.x} = {b.x}, {fallback}, ({border} * {size} - {a.x}) / ({b.x} - {a.x}))"
+        return f"{a.y} + ({b.y} - {a.y}) * least(1D, greatest(0D, {share}))"
 
+    heights, rounding = f"{height_at('_column', 0)}, {height_at('(_column + 1)', 1)}", f"{size} * 1e-6"
+    low = XY(f"least({a.x}, {b.x})", f"least({heights}) - {rounding}")
+    high = XY(f"greatest({a.x}, {b.x})", f"greatest({heights}) + {rounding}")
+    return box_cells(df, low, high, size, level)
 
-def _cells(df: DataFrame, across: tuple[str, str], upward: tuple[str, str], size: str, level: str) -> DataFrame:
-    def steps(low: str, high: str) -> str:
-        return f"explode(sequence(floor(({low}) / {size}), floor(({high}) / {size})))"
 
+def _cell_key(column: str, row: str, level: str) -> str:
+    """SQL that packs a cell into one bigint, the cheapest key to shuffle and sort.
+
+    Keys repeat after 2^28 cells in either direction. Every join also compares coordinates, which
+    removes such far-off partners.
+    """
     return (
-        df.selectExpr("*", f"{steps(*across)} AS _column")
-        .selectExpr("*", f"{steps(*upward)} AS _row")
-        .selectExpr("* EXCEPT (_column, _row)", f"{cell_key('_column', '_row', level)} AS cell")
+        f"(shiftleft(bigint({level}), {2 * _AXIS_BITS})"
+        f" | shiftleft({column} & {_AXIS_MASK}, {_AXIS_BITS}) | ({row} & {_AXIS_MASK}))"
     )

@@ -31,6 +31,7 @@ class Check:
 
     @property
     def labels(self) -> list[str]:
+        """Select items that name this check."""
         return [f"'{self.table}' AS table_name", f"'{self.rule}' AS rule", f"'{','.join(self.columns)}' AS column_name"]
 
 
@@ -42,9 +43,7 @@ class Audit:
 
     def offending_rows(self) -> DataFrame:
         """Each row that breaks a rule, as JSON. Rows that repeat a key have it in ``shared_key``."""
-        return union_all(
-            check.offenders.selectExpr(*check.labels, "shared_key", "to_json(row) AS row") for check in self._checks
-        )
+        return union_all(check.offenders.selectExpr(*check.labels, "*") for check in self._checks)
 
     def summary(self, offending_rows: DataFrame) -> DataFrame:
         """The number of ``violations`` of every check. One of the rows that share a key is in the right."""
@@ -107,50 +106,50 @@ def cascade_update(tables: Mapping[str, DataFrame], key_maps: Mapping[str, DataF
         for link in _parents_first(tables):
             if link.parent == parent:
                 child = _remap(updated[link.table], link.column, complete, keep_unmapped=False)
-                updated[link.table] = (
-                    child.dropna(subset=link.column) if link.column in CITY_TABLES[link.table].key else child
-                )
+                in_own_key = link.column in CITY_TABLES[link.table].key
+                updated[link.table] = child.dropna(subset=link.column) if in_own_key else child
     return updated
 
 
 def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, column and missing parent key, the number of rows that name it."""
-    return union_all(
-        aggregate(_orphans(tables, link), [link.column], row_count="count(*)").selectExpr(
-            f"'{link.table}' AS table_name", f"'{link.column}' AS column_name", f"string({link.column}) AS missing_key", "row_count"
+    orphans = union_all(
+        _orphans(tables, link).selectExpr(
+            f"'{link.table}' AS table_name", f"'{link.column}' AS column_name", f"string({link.column}) AS missing_key"
         )
         for link in _parents_first(tables)
     )
+    return aggregate(orphans, orphans.columns, row_count="count(*)")
 
 
 def _checks(tables: Mapping[str, DataFrame]) -> Iterator[Check]:
-    def whole_rows(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("string(NULL) AS shared_key", "struct(*) AS row")
-
     for name, table in tables.items():
         spec = CITY_TABLES[name]
-        for rule, key in [("primary_key", spec.key), *(("unique", (column,)) for column in spec.unique)]:
-            repeated = aggregate(table, key, _rows="count(*)").where("_rows > 1")
-            sharing = join_summary(table, repeated, key, "semi").selectExpr(
-                f"to_json(struct({', '.join(key)})) AS shared_key",
-                f"struct({', '.join(f'`{column}`' for column in table.columns)}) AS row",
-            )
-            keyless = whole_rows(table.where(" OR ".join(f"{column} IS NULL" for column in key)))
-            yield Check(name, rule, key, sharing.union(keyless))
+        yield Check(name, "primary_key", spec.key, _without_own_key(table, spec.key))
+        for column in spec.unique:
+            yield Check(name, "unique", [column], _without_own_key(table, [column]))
         for column in spec.required:
-            yield Check(name, "not_null", [column], whole_rows(table.where(f"{column} IS NULL")))
+            yield Check(name, "not_null", [column], _as_json(table.where(F.isnull(column))))
     for link in _parents_first(tables):
-        yield Check(link.table, "foreign_key", [link.column], whole_rows(_orphans(tables, link)))
+        yield Check(link.table, "foreign_key", [link.column], _as_json(_orphans(tables, link)))
+
+
+def _without_own_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is null, or shared with another row."""
+    repeated = aggregate(table, key, _rows="count(*)").where("_rows > 1")
+    sharing = _as_json(join_summary(table, repeated, key, "semi"), f"to_json(struct({', '.join(key)}))")
+    return sharing.union(_as_json(table.where(" OR ".join(f"{column} IS NULL" for column in key))))
+
+
+def _as_json(rows: DataFrame, shared_key: str = "NULL") -> DataFrame:
+    return rows.selectExpr(f"string({shared_key}) AS shared_key", "to_json(struct(*)) AS row")
 
 
 def _parents_first(tables: Mapping[str, DataFrame]) -> list[Link]:
     """The links among ``tables``, each after all links into its parent."""
     links = [link for link in LINKS if link.table in tables and link.parent in tables]
-    order = list(
-        TopologicalSorter(
-            {name: [link.parent for link in links if link.table == name] for name in tables}
-        ).static_order()
-    )
+    parents = {name: [link.parent for link in links if link.table == name] for name in tables}
+    order = list(TopologicalSorter(parents).static_order())
     return sorted(links, key=lambda link: order.index(link.table))
 
 
@@ -159,13 +158,11 @@ def _keys_as(parent: DataFrame, link: Link) -> DataFrame:
 
 
 def _orphans(tables: Mapping[str, DataFrame], link: Link) -> DataFrame:
-    return tables[link.table].where(f"{link.column} IS NOT NULL").join(
-        _keys_as(tables[link.parent], link), link.column, "anti"
-    )
+    linked = tables[link.table].dropna(subset=link.column)
+    return linked.join(_keys_as(tables[link.parent], link), link.column, "anti")
 
 
 def _remap(table: DataFrame, column: str, key_map: DataFrame, keep_unmapped: bool) -> DataFrame:
     joined = table.join(key_map.selectExpr(f"old_key AS {column}", "new_key"), column, "left")
-    return joined.withColumn(
-        column, F.coalesce("new_key", column) if keep_unmapped else F.col("new_key")
-    ).select(*table.columns)
+    new_key = F.coalesce("new_key", column) if keep_unmapped else F.col("new_key")
+    return joined.withColumn(column, new_key).select(*table.columns)

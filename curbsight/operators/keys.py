@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.operators.frames import aggregate, join_summary
-from curbsight.sources.scratch import materialize_measured
+from curbsight.operators.frames import aggregate, with_group_totals
+from curbsight.sources.scratch import materialize, materialize_measured
 
 
 def assign_ids(
@@ -18,21 +18,28 @@ def assign_ids(
 
     Rows are sorted into ranges and counted within each; only the ranges' sizes are collected.
     ``order_by`` must be unique within a scope, which makes the keys independent of partitioning
-    and of task retries.
+    and of task retries. The result is stored.
     """
     order = [*scope, *order_by]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged, stats = materialize_measured(
-        ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"),
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}),
         ranges="coalesce(max(_range), 0) + 1",
     )
-    offsets, before = [0] * stats["ranges"], 0
-    if stats["ranges"] > 1:
-        for number, first, rows in sorted(ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()):
-            offsets[number], before = before - first, before + rows
-    lookup = ", ".join(f"{offset}L" for offset in offsets)
-    numbered = ranged.withColumn("_position", F.expr(f"_position + array({lookup})[_range]"))
-    if scope:
-        firsts = aggregate(numbered, scope, _first="min(_position)")
-        numbered = join_summary(numbered, firsts, scope).withColumn("_position", F.expr("_position - _first"))
-    return numbered.withColumn(name, F.expr(f"_position + {start}")).drop("_range", "_position", "_first")
+    offsets = ", ".join(f"{offset}L" for offset in _offsets(ranged, stats["ranges"]))
+    counted = ranged.withColumn("_position", F.expr(f"_position + array({offsets})[_range]")).drop("_range")
+    if not scope:
+        return counted.withColumn(name, F.col("_position") + start).drop("_position")
+    counted = with_group_totals(counted, scope, _first="min(_position)")
+    return materialize(counted.withColumn(name, F.expr("_position - _first") + start).drop("_position", "_first"))
+
+
+def _offsets(ranged: DataFrame, ranges: int) -> list[int]:
+    """For each range, what turns its rows' own positions into positions among all rows."""
+    offsets, rows_before = [0] * ranges, 0
+    if ranges > 1:
+        sizes = aggregate(ranged, ["_range"], first="min(_position)", rows="count(*)")
+        for number, first, rows in sorted(sizes.collect()):
+            offsets[number], rows_before = rows_before - first, rows_before + rows
+    return offsets

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.geometry import XY
+from curbsight.functions.geometry import GEOM, XY
 from curbsight.functions.projection import Projection, local_projection, projection
-from curbsight.operators.frames import with_pinned
+from curbsight.operators.frames import aggregate, with_pinned
 from curbsight.schemas import geometry_depth
 
 
@@ -20,7 +20,7 @@ def reproject(layer: DataFrame, source: int | Projection, target: int | Projecti
     return with_pinned(in_lon_lat, geom=projection(target).shape_to_plane("geom", depth)).select(*layer.columns)
 
 
-def with_plane(points: DataFrame, crs: int | Projection, into: XY, source: XY = XY.of("geom")) -> DataFrame:
+def with_plane(points: DataFrame, crs: int | Projection, into: XY, source: XY = GEOM) -> DataFrame:
     """Add a point's projected position as two flat columns, so that joins don't compute it per pair."""
     return _with_position(points, into, local_projection(crs).to_plane(*source))
 
@@ -42,6 +42,28 @@ def collect_parts(layer: DataFrame, *columns: str) -> DataFrame:
     return layer.withColumn("geom", F.expr(f"nvl2(coalesce({listed}), flatten(array_compact(array({listed}))), NULL)"))
 
 
+def each_edge(paths: DataFrame, coordinates: XY, tail: XY, head: XY, number: str = "_edge_no") -> DataFrame:
+    """One row per edge, numbered from 1, of the path that two arrays of ``coordinates`` describe."""
+    return (
+        paths.selectExpr("*", f"posexplode({coordinates.x}) AS ({number}, {head.x})")
+        .where(f"{number} > 0")
+        .selectExpr(
+            "*",
+            f"get({coordinates.y}, {number}) AS {head.y}",
+            f"get({coordinates.x}, {number} - 1) AS {tail.x}",
+            f"get({coordinates.y}, {number} - 1) AS {tail.y}",
+        )
+    )
+
+
+def fold_copies(layer: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct geometry and ``by``, with its lowest gid as ``name`` and its number of ``copies``.
+
+    A stack of identical shapes then costs a join no more than a single one.
+    """
+    return aggregate(layer.where("geom IS NOT NULL"), [*by, "geom"], **{name: "min(gid)"}, copies="count(*)")
+
+
 def keep_last_per_point(points: DataFrame, order_by: Sequence[str] = ("gid",), scope: Sequence[str] = ()) -> DataFrame:
     """Of rows at exactly the same point keep the last in ``order_by`` order; ``merged`` counts them all.
 

@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.names import compose_address, is_unnumbered
-from curbsight.operators.frames import aggregate, join_summary, union_all
+from curbsight.operators.frames import union_all, with_group_totals
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.zones import neighborhood_grid
-from curbsight.settings import FieldMapping
+from curbsight.settings import FieldMapping, cities_by_value
 from curbsight.sources.delivery import VERTICES
+from curbsight.sources.scratch import materialize
 
 CITY = ["dataset"]
 SOURCE = ["file_path", "record_no"]
+# Zones only need a gid that tells them apart, since their order never matters.
+ZONE_GID = "xxhash64(file_path, record_no) AS gid"
+
+
+class Layer(NamedTuple):
+    """A layer's kind of geometry, and the column of its table that takes a feature's label."""
+
+    kind: str
+    label: str | None
+
 
-# Each layer's kind of geometry, and the column that takes its label.
 LAYERS = {
-    "addresses": ("point", "address"),
-    "streets": ("lines", "street_name"),
-    "buildings": ("polygons", None),
-    "neighborhoods": ("polygons", "hood_name"),
-    "landuse": ("polygons", "use_class"),
+    "addresses": Layer("point", "address"),
+    "streets": Layer("lines", "street_name"),
+    "buildings": Layer("polygons", None),
+    "neighborhoods": Layer("polygons", "hood_name"),
+    "landuse": Layer("polygons", "use_class"),
 }
 CLIPPED_LAYERS = ("addresses", "streets", "buildings")
+# The kind of geometry that a feature's layer calls for; null for layers that the library does not know.
+EXPECTED_KIND = "CASE layer " + "".join(f"WHEN '{name}' THEN '{layer.kind}' " for name, layer in LAYERS.items()) + "END"
+
+# Local projections break down towards the poles, and such a latitude means a wrong coordinate system.
+_MAX_LATITUDE = 85
 
 
 def label_features(
@@ -36,58 +51,56 @@ def label_features(
 
     ``city_fields`` replaces ``fields`` for the datasets that it names.
     """
-    cities = defaultdict(list)
-    for city, mapping in (city_fields or {}).items():
-        cities[mapping].append(city)
-
-    def value(name: str) -> Column:
-        def first_filled(mapping: FieldMapping) -> Column:
-            return F.coalesce(*(F.col("attributes")[field] for field in getattr(mapping, name)), F.expr("string(NULL)"))
-
-        column = first_filled(fields)
-        for mapping, names in cities.items():
-            column = F.when(F.col("dataset").isin(names), first_filled(mapping)).otherwise(column)
-        return column
-
-    label = F.when(
-        F.col("layer") == "addresses", compose_address(value("addr_num"), value("str_name"), value("str_suffix"))
-    )
-    for layer in ("streets", "neighborhoods", "landuse"):
-        label = label.when(F.col("layer") == layer, value(LAYERS[layer][1]))
-    expected_kind = " ".join(f"WHEN '{layer}' THEN '{kind}'" for layer, (kind, _) in LAYERS.items())
-    outcome = f"""CASE WHEN outcome != 'loaded' THEN outcome
-        WHEN kind != CASE layer {expected_kind} END THEN 'wrong_kind'
-        WHEN exists({VERTICES}, vertex -> abs(vertex.x) > 180 OR abs(vertex.y) > 90) THEN 'off_the_map'
-        WHEN layer = 'streets' AND label IS NULL THEN 'null_name' ELSE outcome END"""
+    label = _label(fields)
+    for mapping, cities in cities_by_value(city_fields or {}).items():
+        label = F.when(F.col("dataset").isin(cities), _label(mapping)).otherwise(label)
+    outcome = f"""CASE
+        WHEN outcome != 'loaded' THEN outcome
+        WHEN kind != {EXPECTED_KIND} THEN 'wrong_kind'
+        WHEN exists({VERTICES}, vertex -> abs(vertex.x) > 180 OR abs(vertex.y) > {_MAX_LATITUDE}) THEN 'off_the_map'
+        WHEN layer = 'streets' AND label IS NULL THEN 'null_name'
+        ELSE outcome END"""
     return features.withColumn("label", label).withColumn("outcome", F.expr(outcome))
 
 
-def as_layer(labelled: DataFrame, layer: str, *carried: str) -> DataFrame:
+def as_layer(labelled: DataFrame, name: str, *carried: str) -> DataFrame:
     """The usable features of one layer, with the label and ``geom`` columns of its table."""
-    kind, label = LAYERS[layer]
-    named = [f"label AS {label}"] if label else []
-    return labelled.where(f"layer = '{layer}' AND outcome = 'loaded'").selectExpr(*carried, *named, f"{kind} AS geom")
+    layer = LAYERS[name]
+    label = [f"label AS {layer.label}"] if layer.label else []
+    usable = labelled.where(f"layer = '{name}' AND outcome = 'loaded'")
+    return usable.selectExpr(*carried, *label, f"{layer.kind} AS geom")
 
 
 def clip_layers(labelled: DataFrame) -> DataFrame:
-    """The addresses, streets and buildings inside their own city's neighborhoods, with serial gids per city."""
-    wanted = labelled.where((F.col("layer") != "addresses") | ~is_unnumbered("label"))
-    zones = neighborhood_grid(as_layer(labelled, "neighborhoods", *CITY, "record_no AS gid"), CITY)
-    inside = union_all(
-        zones.join(as_layer(wanted, layer, *CITY, *SOURCE), SOURCE).select(*SOURCE) for layer in CLIPPED_LAYERS
-    )
-    return assign_ids(wanted.drop("attributes", "text").join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer"])
+    """The numbered addresses, streets and buildings in their own city's neighborhoods, with serial gids per city."""
+    wanted = labelled.where((F.col("layer") != "addresses") | ~is_unnumbered("label")).drop("attributes", "text")
+    zones = neighborhood_grid(as_layer(labelled, "neighborhoods", *CITY, ZONE_GID), CITY)
+    inside = union_all(zones.join(as_layer(wanted, name, *CITY, *SOURCE), SOURCE) for name in CLIPPED_LAYERS)
+    return assign_ids(wanted.join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer"])
 
 
 def judge_neighborhoods(labelled: DataFrame) -> DataFrame:
     """The neighborhoods, shapeless ones too. The first of each name in a city is ``loaded`` and gets a gid."""
-    hoods = labelled.where("layer = 'neighborhoods' AND outcome IN ('loaded', 'no_geometry')")
-    hoods = hoods.selectExpr(*CITY, *SOURCE, "label AS hood_name", "polygons AS geom")
-    name, source = [*CITY, "hood_name"], f"struct({', '.join(SOURCE)})"
-    judged = join_summary(hoods, aggregate(hoods, name, earliest=f"min({source})"), name, "left").selectExpr(
-        "* EXCEPT (earliest)",
-        f"CASE WHEN hood_name IS NULL THEN 'null_name' WHEN {source} > earliest THEN 'repeated_name' ELSE 'loaded' END AS outcome",
-    )
-    return union_all(
-        [assign_ids(judged.where("outcome = 'loaded'"), SOURCE, scope=CITY), judged.where("outcome != 'loaded'")]
+    readable = labelled.where("layer = 'neighborhoods' AND outcome IN ('loaded', 'no_geometry')")
+    hoods = readable.selectExpr(*CITY, "layer", *SOURCE, "label AS hood_name", "polygons AS geom")
+    source = f"struct({', '.join(SOURCE)})"
+    outcome = f"""CASE WHEN hood_name IS NULL THEN 'null_name'
+                       WHEN {source} > earliest THEN 'repeated_name' ELSE 'loaded' END AS outcome"""
+    compared = with_group_totals(hoods, [*CITY, "hood_name"], earliest=f"min({source})")
+    judged = materialize(compared.selectExpr("* EXCEPT (earliest)", outcome))
+    numbered = assign_ids(judged.where("outcome = 'loaded'"), SOURCE, scope=CITY)
+    return union_all([numbered, judged.where("outcome != 'loaded'")])
+
+
+def _label(fields: FieldMapping) -> Column:
+    def first_filled(names: tuple[str, ...]) -> Column:
+        return F.coalesce(*(F.col("attributes")[name] for name in names), F.lit(None).cast("string"))
+
+    layer = F.col("layer")
+    address = compose_address(*map(first_filled, (fields.addr_num, fields.str_name, fields.str_suffix)))
+    return (
+        F.when(layer == "addresses", address)
+        .when(layer == "streets", first_filled(fields.street_name))
+        .when(layer == "neighborhoods", first_filled(fields.hood_name))
+        .when(layer == "landuse", first_filled(fields.use_class))
     )

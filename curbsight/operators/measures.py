@@ -1,65 +1,75 @@
 """Lengths, areas, centroids and positions along lines.
 
 Shapes are exploded into edges and summed by ordinary aggregates. That runs in generated code,
-several times faster than lambdas over the nested arrays, and only the sums are shuffled.
+unlike lambdas over the nested arrays, and only the sums are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import norm, point
-from curbsight.functions.geometry import XY, edges
-from curbsight.functions.projection import Projection
+from curbsight.functions.geometry import XY, separation
+from curbsight.functions.projection import Identity, Projection
 from curbsight.operators.frames import aggregate, with_pinned
-from curbsight.operators.layers import with_plane
+from curbsight.operators.layers import each_edge, with_plane
 
-_EDGE_LENGTH = norm("x2 - x1", "y2 - y1")
-_ORIGIN = XY("_origin_x", "_origin_y")
+_TAIL, _HEAD, _ORIGIN = XY.named("_tail"), XY.named("_head"), XY.named("_origin")
+# An area below this share of the outline's square is only rounding error.
+_NO_AREA = "1e-15"
 
 
 def line_lengths(lines: DataFrame, crs: int | Projection, key: Sequence[str] = ("gid",)) -> DataFrame:
     """Per ``key`` the ``length`` of all pieces in the local system. A null geometry has no row."""
-    segments = _edges(lines.selectExpr(*key, "explode(geom) AS _path"), crs)
-    return aggregate(segments, key, length=f"sum({_EDGE_LENGTH})")
+    edges = _edges(lines.selectExpr(*key, "explode(geom) AS _path"), crs)
+    return aggregate(edges, key, length=f"sum({separation(_TAIL, _HEAD)})")
 
 
 def polygon_measures(
-    polygons: DataFrame, key: Sequence[str] = ("gid",), crs: int | Projection | None = None
+    polygons: DataFrame, key: Sequence[str] = ("gid",), crs: int | Projection = Identity()
 ) -> DataFrame:
     """Per ``key`` the ``area``, the ``outline`` length and the ``centroid``, as stored or in the system ``crs``.
 
     Holes are subtracted whatever the winding. Without area the centroid is that of the outline,
     and without length the first vertex. A null geometry has no row.
     """
-    first = XY.of("geom[0][0][0]")
-    shapes = polygons.select(*key, "geom")
-    shapes = (
-        with_plane(shapes, crs, _ORIGIN, first)
-        if crs
-        else with_pinned(shapes, **dict(zip(_ORIGIN, map(F.expr, first))))
+    shape = [*key, *_ORIGIN]
+    rings = (
+        with_plane(polygons.select(*key, "geom"), crs, _ORIGIN, XY.of("geom[0][0][0]"))
+        .selectExpr(*shape, "posexplode(geom) AS (_polygon_no, _rings)")
+        .selectExpr(*shape, "_polygon_no", "posexplode(_rings) AS (_ring_no, _path)")
     )
-    rings = shapes.selectExpr(*key, *_ORIGIN, "posexplode(geom) AS (_polygon_no, _rings)")
-    rings = rings.selectExpr("* EXCEPT (_rings)", "posexplode(_rings) AS (_ring_no, _path)")
-
-    # Sums are taken relative to the first vertex, or small shapes would drown in their coordinates.
-    u1, v1, u2, v2 = (f"({axis}{end} - _origin_{axis})" for end in "12" for axis in "xy")
-    weights = {"wedge": f"({u1} * {v2} - {u2} * {v1})", "span": _EDGE_LENGTH}
-    arms = {"": "1", "_x": f"({u1} + {u2})", "_y": f"({v1} + {v2})"}
-    moments = {name + axis: f"sum({weight} * {arm})" for name, weight in weights.items() for axis, arm in arms.items()}
-    per_ring = aggregate(_edges(rings, crs), [*key, *_ORIGIN, "_polygon_no", "_ring_no"], **moments)
-    signs = {"wedge": "IF((_ring_no = 0) = (wedge >= 0), 1, -1)", "span": "1"}
-    totals = {name + axis: f"sum({sign} * {name}{axis})" for name, sign in signs.items() for axis in arms}
-    centre = (
-        f"_origin_{axis} + CASE WHEN wedge > 0 THEN wedge_{axis} / (3 * wedge) WHEN span > 0 THEN span_{axis} / (2 * span) ELSE 0 END"
-        for axis in "xy"
+    # Shoelace sums, relative to the first vertex so that small shapes don't drown in their coordinates.
+    x1, y1, x2, y2 = (f"({value} - {origin})" for end in (_TAIL, _HEAD) for value, origin in zip(end, _ORIGIN))
+    wedge, length = f"({x1} * {y2} - {x2} * {y1})", separation(_TAIL, _HEAD)
+    per_ring = aggregate(
+        _edges(rings, crs),
+        [*shape, "_polygon_no", "_ring_no"],
+        wedge=f"sum({wedge})",
+        wedge_x=f"sum({wedge} * ({x1} + {x2}))",
+        wedge_y=f"sum({wedge} * ({y1} + {y2}))",
+        outline=f"sum({length})",
+        outline_x=f"sum({length} * ({x1} + {x2}))",
+        outline_y=f"sum({length} * ({y1} + {y2}))",
     )
-    return aggregate(per_ring, [*key, *_ORIGIN], **totals).selectExpr(
-        *key, "wedge / 2 AS area", "span AS outline", f"{point(*centre)} AS centroid"
+    sign = "IF((_ring_no = 0) = (wedge >= 0), 1, -1)"
+    totals = aggregate(
+        per_ring,
+        shape,
+        **{name: f"sum({sign} * {name})" for name in ("wedge", "wedge_x", "wedge_y")},
+        **{name: f"sum({name})" for name in ("outline", "outline_x", "outline_y")},
     )
+    has_area = f"wedge > {_NO_AREA} * outline * outline"
+
+    def centre(axis: str) -> str:
+        return f"""_origin_{axis} + CASE WHEN {has_area} THEN wedge_{axis} / (3 * wedge)
+                                         WHEN outline > 0 THEN outline_{axis} / (2 * outline) ELSE 0 END"""
+
+    centroid = point(centre("x"), centre("y"))
+    return totals.selectExpr(*key, f"IF({has_area}, wedge / 2, 0) AS area", "outline", f"{centroid} AS centroid")
 
 
 def walk_vertices(paths: DataFrame, crs: int | Projection, key: Sequence[str]) -> DataFrame:
@@ -67,17 +77,17 @@ def walk_vertices(paths: DataFrame, crs: int | Projection, key: Sequence[str]) -
 
     ``vertex`` is the stored point and ``at_x``, ``at_y`` its projection. ``done`` is the length before
     it. ``dx``, ``dy`` and ``step`` describe the segment that starts there, and are null at the end.
+    ``key`` must be unique, so a window never holds more than one row's vertices.
     """
-    along = f"PARTITION BY {', '.join(key)} ORDER BY _index"
+    along = Window.partitionBy(*key).orderBy("_index")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     vertices = paths.selectExpr("* EXCEPT (path)", "posexplode(path) AS (_index, vertex)")
     return (
-        with_plane(vertices, crs, XY("at_x", "at_y"), XY.of("vertex"))
-        .selectExpr("*", f"lead(at_x) OVER ({along}) - at_x AS dx", f"lead(at_y) OVER ({along}) - at_y AS dy")
-        .selectExpr(
-            "* EXCEPT (_index)",
-            f"{norm('dx', 'dy')} AS step",
-            f"coalesce(sum({norm('dx', 'dy')}) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS done",
-        )
+        with_plane(vertices, crs, XY.named("at"), XY.of("vertex"))
+        .withColumns({f"d{axis}": F.lead(f"at_{axis}").over(along) - F.col(f"at_{axis}") for axis in "xy"})
+        .withColumn("step", F.expr(norm("dx", "dy")))
+        .withColumn("done", F.coalesce(F.sum("step").over(earlier), F.lit(0.0)))
+        .drop("_index")
     )
 
 
@@ -85,15 +95,19 @@ def interpolate(paths: DataFrame, crs: int | Projection, fraction: float, key: S
     """Per ``key`` the ``length`` of its ``path``, and the projected point ``x``, ``y`` at that share of it."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be from 0 to 1, not {fraction!r}")
-    walked = walk_vertices(paths.select(*key, "path").repartition(*key), crs, key)
-    walked = walked.selectExpr("*", f"max(done) OVER (PARTITION BY {', '.join(key)}) AS length")
-    passed = walked.withColumn("rest", F.col("length") * fraction - F.col("done")).where("rest >= 0 AND NOT step <=> 0")
+    passed = (
+        walk_vertices(paths.select(*key, "path").repartition(*key), crs, key)
+        .withColumn("length", F.max("done").over(Window.partitionBy(*key)))
+        .withColumn("rest", F.col("length") * fraction - F.col("done"))
+        .where("rest >= 0 AND NOT step <=> 0")
+    )
     spot = {axis: f"max_by(at_{axis} + coalesce(d{axis} * try_divide(rest, step), 0), done)" for axis in "xy"}
     return aggregate(passed, key, length="max(length)", **spot)
 
 
-def _edges(paths: DataFrame, crs: int | Projection | None) -> DataFrame:
-    segments = paths.selectExpr("* EXCEPT (_path)", f"inline({edges('_path')})")
-    for end in (XY("x1", "y1"), XY("x2", "y2")) if crs else ():
-        segments = with_plane(segments, crs, end, end)
-    return segments
+def _edges(paths: DataFrame, crs: int | Projection) -> DataFrame:
+    """The edges of each ``_path``, with their ends in the system ``crs``."""
+    edges = each_edge(with_pinned(paths, _xs=F.col("_path.x"), _ys=F.col("_path.y")), XY("_xs", "_ys"), _TAIL, _HEAD)
+    if crs == Identity():
+        return edges
+    return with_plane(with_plane(edges, crs, _TAIL, _TAIL), crs, _HEAD, _HEAD)

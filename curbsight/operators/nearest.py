@@ -1,4 +1,4 @@
-"""Nearest-neighbour and radius joins between points in a projected plane.
+"""Nearest-neighbour search among points in a projected plane.
 
 Probes hold their position in ``px``, ``py`` and targets in ``tx``, ``ty``. All other columns of
 both sides are carried along, so their names must differ, except for the ``by`` columns: a probe
@@ -9,30 +9,33 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double, norm
-from curbsight.functions.geometry import XY, distance, distance_rank
+from curbsight.functions.geometry import XY, box_distance, distance, distance_rank, separation
 from curbsight.operators import grid
-from curbsight.operators.frames import join_where, with_pinned
+from curbsight.operators.frames import aggregate, join_where, union_all, with_pinned
 from curbsight.sources.scratch import materialize, materialize_measured
 
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
+BOX_OF_TARGETS = {"_west": "min(tx)", "_east": "max(tx)", "_south": "min(ty)", "_north": "max(ty)"}
+BOX_CORNERS = XY("_west", "_south"), XY("_east", "_north")
 
 # How far the first, cheap search looks. It affects speed only.
 REACH = 128.0
 # A cell with more targets than this is never paired with its probes directly.
 CROWD = 256
-# Boxes of the tree have 8 by 8 children, which needs few joins. With more probes than this they
-# have 4 by 4, which needs more joins but shuffles fewer rows.
-_FEW_PROBES = 50_000
+
 # Covers distances that tie at six decimals, and rounding.
 _TIE = 2e-6
 _SMALLEST_LEAF = 1e-6
-_CORNERS = (("_west", "_south", "-"), ("_east", "_north", "+"))
+# The columns of a box, and how each follows from those of the box's parts.
+_BOX = {"_count": "sum", "_west": "min", "_east": "max", "_south": "min", "_north": "max"}
+_TILE = XY.named("_tile")
 
 
 class Slack(NamedTuple):
@@ -53,76 +56,86 @@ def closest_per_key(
     return candidates.withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
 
 
-def radius_join(probes: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
-    """One row per probe and target at most ``radius`` apart, with their distance in ``dist``."""
-    size = double(max(3 * radius, 1.0))
-    return join_where(
-        grid.cells_around(probes, PROBE, double(radius + _TIE), size),
-        targets.selectExpr("*", f"{grid.cell_of(TARGET, size)} AS cell").hint("merge"),
-        ["cell", *by],
-        distance(PROBE, TARGET) <= radius,
-    ).withColumn("dist", distance(PROBE, TARGET)).drop("cell")
+def possible_winners(targets: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Leave out targets that cannot be the nearest of any probe. Worth it where probes keep to a small area."""
+    areas = aggregate(
+        probes,
+        by,
+        px="(min(px) + max(px)) / 2",
+        py="(min(py) + max(py)) / 2",
+        _diameter=norm("max(px) - min(px)", "max(py) - min(py)"),
+    )
+    measured = targets.join(materialize(areas), list(by))
+    limits = aggregate(measured, [*by, *PROBE], _limit=f"min({separation(PROBE, TARGET)} + _diameter) + {double(_TIE)}")
+    return join_where(targets, materialize(limits), by, distance(PROBE, TARGET) <= F.col("_limit"), "semi")
 
 
 class PointGrid:
-    """Targets laid out for finding the ``k`` nearest, exactly and at any distance.
+    """Targets laid out for finding the ``k`` nearest exactly, at any distance or within a ``limit``.
+
+    Most probes are settled by one equi-join with the cells around them. For the others, cells are
+    grouped into ever larger bounding boxes, and the search goes from the largest to the smallest
+    with one join per size, keeping only boxes that can still hold a winner. A probe miles from any
+    target thus meets a few dozen boxes instead of a district's worth of points.
 
-    Most probes are settled by one equi-join with the cells around them. The others walk down a tree
-    of the cells' bounding boxes, one join per level, keeping only boxes that can still hold a
-    winner. A probe miles from any target thus meets a few dozen boxes instead of a district's worth
-    of points. Distances that tie at six decimals go to the lowest ``target_id``.
+    Distances that tie at six decimals go to the lowest ``target_id``.
     """
 
-    def __init__(self, targets: DataFrame, target_id: str, by: Sequence[str] = (), k: int = 1, reach: float = REACH):
+    def __init__(
+        self,
+        targets: DataFrame,
+        target_id: str,
+        by: Sequence[str] = (),
+        k: int = 1,
+        limit: float = math.inf,
+        reach: float = REACH,
+    ):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        self._target_id, self._by, self._k, self._reach = target_id, list(by), k, reach
-        self._cell, self._leaf = 4.0 * reach, 2.0 * reach
-        self._targets = targets
-        self._crowded: DataFrame | None = None
+        if reach < limit <= 2 * reach:
+            # Looking a little farther at once spares the second search.
+            reach = limit
+        self._targets, self._target_id, self._by, self._k, self._limit = targets, target_id, list(by), k, float(limit)
+        self._reach, self._leaf, self._cell, self._tile = reach, 2.0 * reach, 4.0 * reach, 8.0 * reach
+        self._crowded_cells: DataFrame | None = None
         self._build_leaves()
         if self._stats["fullest"] > CROWD:
             self._thin_out_crowds()
 
     def nearest(
-        self, probes: DataFrame, key: Sequence[
-            str
-        ], limit: float = math.inf, slack: Slack = EXACT, keep_unmatched: bool = False
+        self, probes: DataFrame, key: Sequence[str], slack: Slack = EXACT, keep_unmatched: bool = False
     ) -> DataFrame:
-        """Each probe's nearest targets within ``limit``, with ``dist`` and ``place``.
+        """Each probe's nearest targets, with ``dist`` and ``place``. The result is stored.
 
         ``key`` and the ``by`` columns together must be unique. A probe without a target has no row,
         or with ``keep_unmatched`` one in which the target's columns are null.
         """
-        if slack.factor < 1 or slack.length < 0 or (slack != EXACT and self._k > 1):
-            raise ValueError(f"{slack} must allow the nearest target, and applies only to k = 1")
-        key = [*key, *self._by]
-        winners = closest_per_key(
-            self._candidates(probes, self._reach * slack.factor + slack.length, limit), key, self._target_id, self._k
+        if slack.factor < 1 or slack.length < 0:
+            raise ValueError(f"{slack} must allow the nearest target")
+        if slack != EXACT and (self._k > 1 or self._limit < math.inf):
+            raise ValueError("slack applies only to the one nearest target, without a limit")
+        key, settling = [*key, *self._by], self._reach * slack.factor + slack.length
+        nearby = closest_per_key(self._targets_nearby(probes, settling), key, self._target_id, self._k)
+        found = "int(dist IS NOT NULL)" if self._k == 1 else f"count(dist) OVER (PARTITION BY {', '.join(key)})"
+        saw_all = self._limit <= self._reach and self._crowded_cells is None
+        nearby, stats = materialize_measured(
+            nearby.selectExpr("*", f"{saw_all} OR {found} = {self._k} AS _settled"), left="count_if(NOT _settled)"
         )
-        if limit > self._reach or self._crowded is not None:
-            found = "int(dist IS NOT NULL)" if self._k == 1 else f"count(dist) OVER (PARTITION BY {', '.join(key)})"
-            nearby, stats = materialize_measured(
-                winners.selectExpr("*", f"{found} = {self._k} AS _settled"), left="count_if(NOT _settled)"
-            )
-            winners = nearby.where("_settled").drop("_settled")
-            if stats["left"]:
-                spot = [*PROBE, *self._by]
-                rest = nearby.where("NOT _settled AND place = 1").select(*probes.columns)
-                distant = materialize(
-                    self._descend(rest.select(*spot).distinct(), limit, slack, 3 if stats["left"] <= _FEW_PROBES else 2)
-                )
-                winners = winners.unionByName(rest.join(distant, spot, "left"))
-        return winners.where("dist IS NOT NULL OR coalesce(place, 1) = 1" if keep_unmatched else "dist IS NOT NULL")
+        parts = [nearby.where("_settled").drop("_settled")]
+        if stats["left"]:
+            rest = nearby.where("NOT _settled AND place = 1").select(*probes.columns)
+            distant = materialize(self._search_boxes(rest, key, slack))
+            parts += [distant, rest.join(distant, key, "anti")] if keep_unmatched else [distant]
+        return union_all(parts) if keep_unmatched else union_all(parts).where("dist IS NOT NULL")
 
     def _in_leaves(self) -> DataFrame:
         leaf = double(self._leaf)
         return self._targets.selectExpr("*", f"floor(tx / {leaf}) AS _i", f"floor(ty / {leaf}) AS _j")
 
     def _build_leaves(self) -> None:
-        box = ("count(*) AS _count", "min(tx) AS _west", "max(tx) AS _east", "min(ty) AS _south", "max(ty) AS _north")
+        """Store the bounding box and the number of the targets in each small cell."""
         self._leaves, self._stats = materialize_measured(
-            self._in_leaves().groupBy("_i", "_j", *self._by).agg(*map(F.expr, box)),
+            aggregate(self._in_leaves(), ["_i", "_j", *self._by], _count="count(*)", **BOX_OF_TARGETS),
             fullest="coalesce(max(_count), 0)",
             **{f"{end}{axis}": f"coalesce({end}({axis}), 0)" for axis in ("_i", "_j") for end in ("min", "max")},
         )
@@ -133,79 +146,96 @@ class PointGrid:
         ranked = self._targets.withColumn("_rank", F.row_number().over(same_spot))
         self._targets = materialize(ranked.where(f"_rank <= {self._k}").drop("_rank"))
         self._build_leaves()
-        crowd = max(CROWD, self._k)
+        crowd, reach = max(CROWD, self._k), double(self._reach)
         if self._stats["fullest"] > crowd:
-            low, high = (XY(f"{x} {sign} {self._reach}", f"{y} {sign} {self._reach}") for x, y, sign in _CORNERS)
+            low, high = BOX_CORNERS[0].shifted(f"-{reach}"), BOX_CORNERS[1].shifted(reach)
             reached = grid.box_cells(self._leaves.where(f"_count > {crowd}"), low, high, double(self._cell))
-            self._crowded = materialize(reached.select("cell", *self._by).distinct())
+            self._crowded_cells = materialize(reached.select("cell", *self._by).distinct())
         while self._stats["fullest"] > crowd and self._leaf > _SMALLEST_LEAF:
-            self._leaf /= 32
+            self._leaf /= 64
             self._build_leaves()
 
-    def _candidates(self, probes: DataFrame, within: float, limit: float) -> DataFrame:
+    def _targets_nearby(self, probes: DataFrame, within: float) -> DataFrame:
         """Each probe with the targets ``within`` reach of it, or with nulls. Probes by a crowd get nulls.
 
         Targets are copied to the cells that they reach, so all candidates of a probe arise in one
         task and are trimmed there.
         """
-        cell, on, dist = double(self._cell), ["cell", *self._by], norm("px - tx", "py - ty")
+        cell, on, dist = double(self._cell), ["cell", *self._by], separation(PROBE, TARGET)
+        probes = probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell")
         targets = grid.cells_around(self._targets, TARGET, double(self._reach + _TIE), cell)
-        if self._crowded is not None:
-            targets = materialize(targets.join(self._crowded, on, "anti"))
-        near = F.expr(dist) <= limit if limit <= within else distance_rank(dist) < math.floor(within * 1e6)
-        paired = join_where(
-            probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell"), targets.hint("merge"), on, near, "left"
-        )
+        if self._crowded_cells is not None:
+            targets = materialize(targets.join(self._crowded_cells, on, "anti"))
+        if self._limit <= within:
+            near = F.expr(dist) <= self._limit
+        else:
+            # A target at the very edge of the reach could tie with one just beyond it.
+            near = distance_rank(dist) < math.floor(within * 1e6)
+        paired = join_where(probes, targets.hint("merge"), on, near, "left")
         return paired.selectExpr("* EXCEPT (cell)", f"{dist} AS dist")
 
-    def _descend(self, spots: DataFrame, limit: float, slack: Slack, bits: int) -> DataFrame:
-        """Branch and bound from the tree's roots. ``_bound`` is a distance within which k targets are certain."""
-        spot, on, stats = spots.columns, ["_i", "_j", *self._by], self._stats
-        span = max(stats["max_i"] - stats["min_i"], stats["max_j"] - stats["min_j"], 1)
-        height = math.ceil(span.bit_length() / bits)
-        frontier = spots.withColumn("_bound", F.lit(float(limit)))
+    def _search_boxes(self, probes: DataFrame, key: Sequence[str], slack: Slack) -> DataFrame:
+        """Branch and bound. ``_bound`` is a distance within which k targets are certain, or else the limit.
+
+        A box of level n is 2^n leaves wide. Boxes larger than a tile are searched once for all the
+        probes in that tile, so a probe's cost does not grow with the size of the map.
+        """
+        tile, tile_level = double(self._tile), round(math.log2(self._tile / self._leaf))
+        centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
+        tiled = probes.selectExpr("*", *centre.alias(_TILE))
+        around = self._boxes_around(tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct(), tile_level)
+        boxes = tiled.join(around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by]).drop(*_TILE)
+        boxes = self._keep_promising(boxes, key, slack=slack)
+        for level, lower in pairwise(range(tile_level, -1, -2)):
+            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), key, slack=slack)
+        candidates = (
+            boxes.join(self._in_leaves(), ["_i", "_j", *self._by])
+            .withColumn("dist", distance(PROBE, TARGET))
+            .where(F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(self._limit)))
+        )
+        return closest_per_key(candidates.drop("_i", "_j", "_bound", *_BOX), key, self._target_id, self._k)
+
+    def _boxes_around(self, tiles: DataFrame, tile_level: int) -> DataFrame:
+        """For each tile, given by its centre, the boxes of its own size that one of its probes may need."""
+        span = max(self._stats[f"max{axis}"] - self._stats[f"min{axis}"] for axis in ("_i", "_j"))
+        levels = range(tile_level, max(span.bit_length(), tile_level + 1) + 3, 3)[::-1]
+        boxes = tiles.withColumn("_bound", F.lit(self._limit))
         for axis in ("_i", "_j"):
-            first, last = (stats[f"{end}{axis}"] >> (height * bits) for end in ("min", "max"))
-            frontier = frontier.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {axis}")
-
-        possible = f"_gap <= _bound + {double(_TIE)}"
-        needed = f"_sure = _bound OR _gap * {double(slack.factor)} + {double(slack.length)} <= _bound + {double(_TIE)}"
-        gap = F.expr(norm("greatest(_west - px, px - _east, 0D)", "greatest(_south - py, py - _north, 0D)"))
-        for level in reversed(range(height)):
-            frontier = (
-                with_pinned(frontier.join(self._boxes(level, bits), on), _gap=gap, _sure=F.expr(self._sure_distance()))
-                .where(possible)
-                .selectExpr(
-                    *spot,
-                    "_child_i AS _i",
-                    "_child_j AS _j",
-                    "_gap",
-                    "_sure",
-                    f"least(_bound, min(_sure) OVER (PARTITION BY {', '.join(spot)})) AS _bound",
-                )
-                .where(needed)
-            )
-        candidates = frontier.join(self._in_leaves(), on).withColumn("dist", distance(PROBE, TARGET))
-        candidates = candidates.where(
-            F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(float(limit)))
-        ).drop("_i", "_j", "_gap", "_sure", "_bound")
-        return closest_per_key(candidates, spot, self._target_id, self._k)
-
-    def _boxes(self, level: int, bits: int) -> DataFrame:
-        """The boxes ``level`` steps above the leaves, filed under their parents' cells."""
-        shift = level * bits
-        boxes = self._leaves.selectExpr("* EXCEPT (_i, _j)", f"_i >> {shift} AS _child_i", f"_j >> {shift} AS _child_j")
-        if level:
-            merged = {"_count": "sum", "_west": "min", "_east": "max", "_south": "min", "_north": "max"}
-            boxes = boxes.groupBy("_child_i", "_child_j", *self._by).agg(
-                *(F.expr(f"{how}({name}) AS {name}") for name, how in merged.items())
-            )
-        return boxes.selectExpr("*", f"_child_i >> {bits} AS _i", f"_child_j >> {bits} AS _j")
+            first, last = (self._stats[f"{end}{axis}"] >> levels[0] for end in ("min", "max"))
+            boxes = boxes.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {axis}")
+        for level, lower in pairwise(levels):
+            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), tiles.columns, radius=0.71 * self._tile)
+        return boxes
+
+    def _open_boxes(self, boxes: DataFrame, level: int, lower: int) -> DataFrame:
+        """Replace each row's box of ``level`` by the boxes of the ``lower`` level inside it."""
+        parts = self._leaves.selectExpr("* EXCEPT (_i, _j)", f"_i >> {lower} AS _part_i", f"_j >> {lower} AS _part_j")
+        if lower:
+            merged = {name: f"{how}({name})" for name, how in _BOX.items()}
+            parts = aggregate(parts, ["_part_i", "_part_j", *self._by], **merged)
+        parts = parts.selectExpr("*", f"_part_i >> {level - lower} AS _i", f"_part_j >> {level - lower} AS _j")
+        opened = boxes.drop(*_BOX).join(parts, ["_i", "_j", *self._by])
+        return opened.selectExpr("* EXCEPT (_i, _j, _part_i, _part_j)", "_part_i AS _i", "_part_j AS _j")
+
+    def _keep_promising(
+        self, boxes: DataFrame, key: Sequence[str], radius: float = 0.0, slack: Slack = EXACT
+    ) -> DataFrame:
+        """Tighten each key's bound and drop the boxes beyond it, for a probe anywhere within ``radius``."""
+        gap, sure = box_distance(PROBE, *BOX_CORNERS), F.expr(self._sure_distance())
+        measured = with_pinned(boxes, _gap=gap - radius, _sure=sure + radius)
+        within, tighter = f"<= _bound + {double(_TIE)}", f"min(_sure) OVER (PARTITION BY {', '.join(key)})"
+        return (
+            measured.where(f"_gap {within}")
+            .selectExpr("* EXCEPT (_bound)", f"least(_bound, {tighter}) AS _bound")
+            .where(f"_sure = _bound OR _gap * {double(slack.factor)} + {double(slack.length)} {within}")
+            .drop("_gap", "_sure")
+        )
 
     def _sure_distance(self) -> str:
         """SQL for a distance within which a box certainly holds k targets; null if it holds fewer."""
         across, upward = "abs(px - _west), abs(px - _east)", "abs(py - _south), abs(py - _north)"
+        near, far = (XY(f"{end}({across})", f"{end}({upward})") for end in ("least", "greatest"))
         if self._k > 1:
-            return f"IF(_count >= {self._k}, {norm(f'greatest({across})', f'greatest({upward})')}, NULL)"
+            return f"IF(_count >= {self._k}, {norm(*far)}, NULL)"
         # Every side of a bounding box has a target on it.
-        return f"least({norm(f'least({across})', f'greatest({upward})')}, {norm(f'greatest({across})', f'least({upward})')})"
+        return f"least({norm(near.x, far.y)}, {norm(far.x, near.y)})"

@@ -13,28 +13,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.geometry import XY, distance
+from curbsight.functions.geometry import GEOM, distance
 from curbsight.functions.names import street_key
 from curbsight.functions.projection import Projection
+from curbsight.operators.frames import aggregate
 from curbsight.operators.layers import with_plane
-from curbsight.operators.nearest import PROBE, REACH, TARGET, PointGrid, radius_join
-from curbsight.operators.sightlines import HOME, PAIR, VIEWPOINT, footprint_grid, keep_clear, keep_clear_at_any_length
+from curbsight.operators.nearest import PROBE, TARGET, PointGrid, possible_winners
+from curbsight.operators.polygon_grid import PolygonGrid
+from curbsight.operators.radius import radius_join
+from curbsight.operators.sightlines import HOME, PAIR, VIEWPOINT, buildings_along, footprint_grid, keep_clear
 from curbsight.session import side_by_side
 from curbsight.settings import check_length
 from curbsight.sources.scratch import materialize
 
-_HOME_IN_PLANE = XY("home_x", "home_y")
+# Both anchors are found by one search, which every row enters twice: under the empty name, and
+# under that of its street.
+_SEARCHES = "explode(IF(street_name IS NULL, array(''), array('', concat('=', street_name)))) AS search"
+_ANCHOR = ("addr_gid", "on_street")
 
 
 def as_homes(addresses: DataFrame, crs: int | Projection | None, *carried: str) -> DataFrame:
     """Addresses as ``addr_gid`` with flat lon/lat and, given a ``crs``, projected positions."""
-    homes = addresses.selectExpr("gid AS addr_gid", "geom.x AS addr_x", "geom.y AS addr_y", *carried)
+    homes = addresses.selectExpr("gid AS addr_gid", *GEOM.alias(HOME), *carried)
     return homes if crs is None else with_plane(homes, crs, PROBE, HOME)
 
 
 def as_viewpoints(points: DataFrame, crs: int | Projection | None, *carried: str) -> DataFrame:
     """Request points as ``req_gid`` with flat lon/lat and, given a ``crs``, projected positions."""
-    viewpoints = points.selectExpr("gid AS req_gid", "geom.x AS req_x", "geom.y AS req_y", *carried)
+    viewpoints = points.selectExpr("gid AS req_gid", *GEOM.alias(VIEWPOINT), *carried)
     return viewpoints if crs is None else with_plane(viewpoints, crs, TARGET, VIEWPOINT)
 
 
@@ -49,17 +55,20 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def pair_details(
-    pairs: DataFrame, addresses: DataFrame, points: DataFrame, crs: int | Projection | None = None, how: str = "inner"
+    pairs: DataFrame,
+    addresses: DataFrame,
+    points: DataFrame,
+    crs: int | Projection | None = None,
+    how: str = "inner",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct pairs with the positions of both ends and, given a ``crs``, their ``dist``.
 
-    ``left`` keeps the pairs that lack an end.
+    A ``left`` join keeps the pairs that lack an end. ``carry`` names further columns of either end.
     """
-    joined = (
-        distinct_pairs(pairs)
-        .join(as_homes(addresses, crs), "addr_gid", how)
-        .join(as_viewpoints(points, crs), "req_gid", how)
-    )
+    homes = as_homes(addresses, crs, *(name for name in carry if name in addresses.columns))
+    viewpoints = as_viewpoints(points, crs, *(name for name in carry if name in points.columns))
+    joined = distinct_pairs(pairs).join(homes, "addr_gid", how).join(viewpoints, "req_gid", how)
     return joined if crs is None else joined.withColumn("dist", distance(PROBE, TARGET))
 
 
@@ -72,8 +81,8 @@ def keep_paired(points: DataFrame, pairs: DataFrame, scope: Sequence[str] = ())
 class Anchors:
     """The clear anchors of all addresses, found once, and the tables that follow from them.
 
-    Anchors farther than ``limit`` from their home are left out, which spares the long-range search
-    when only nearby viewpoints are wanted.
+    ``buildings`` is a table, or its :func:`footprint_grid`. Anchors farther than ``limit`` from their
+    home are left out, which spares the long-range search when only nearby viewpoints are wanted.
     """
 
     def __init__(
@@ -81,71 +90,87 @@ class Anchors:
         addresses: DataFrame,
         points: DataFrame,
         streets: DataFrame,
-        buildings: DataFrame,
+        buildings: DataFrame | PolygonGrid,
         crs: int | Projection,
         scope: Sequence[str] = (),
         limit: float = math.inf,
     ):
         self._addresses, self._scope = addresses, list(scope)
-        homes = as_homes(addresses, crs, "address", *scope)
-        viewpoints = with_street_name(
-            as_viewpoints(points, crs, "street_gid", *scope), streets, scope
-        ).drop("street_gid")
-        self._footprints, (self._viewpoints, winners) = side_by_side(
-            addresses.sparkSession, lambda: footprint_grid(buildings, scope), lambda: self._search(
-                homes, viewpoints, limit
-            )
-        )
-        self._clear = keep_clear_at_any_length(winners, self._footprints)
+        probes, named_points = _probes(addresses, crs, scope), _named_points(points, streets, crs, scope)
+
+        def search() -> tuple[DataFrame, DataFrame]:
+            stored = materialize(named_points)
+            return stored, _winners(probes, stored.selectExpr("* EXCEPT (street_name)", _SEARCHES), scope, limit)
+
+        def lay_out() -> PolygonGrid:
+            return buildings if isinstance(buildings, PolygonGrid) else footprint_grid(buildings, scope)
+
+        self._footprints, (self._points, winners) = side_by_side(addresses.sparkSession, lay_out, search)
+        self._clear = keep_clear(winners, self._footprints, _ANCHOR)
 
     def closest_points(self) -> DataFrame:
         """One row per address with both anchors and their distances; null where missing or blocked."""
-        picks = [
-            F.expr(f"max(IF({flag}, {column}, NULL)) AS {column}{suffix}")
-            for flag, suffix in (("overall", ""), ("on_street", "_on_st"))
-            for column in ("req_gid", "dist")
-        ]
-        both = self._clear.groupBy(*self._scope, F.expr("addr_gid AS gid")).agg(*picks)
-        return self._addresses.select(*self._scope, "gid", "address").join(both, [*self._scope, "gid"], "left")
+        return _closest_points(self._addresses, self._clear, self._scope)
 
     def seeds(self) -> DataFrame:
         """The distinct pairs of an address and one of its anchors."""
-        return self._clear.select(*self._scope, *PAIR)
+        return self._clear.select(*self._scope, *PAIR).distinct()
 
     def pairs_within(self, radius: float) -> DataFrame:
         """Pairs of an address and each point within ``radius`` of one of its anchors."""
         return self._around(radius).select(*self._scope, "req_gid", "addr_gid").distinct()
 
     def visible_pairs(self, radius: float, max_distance: float) -> DataFrame:
-        """Those of :meth:`pairs_within` with a clear view and a ``dist`` of at most ``max_distance``."""
+        """Those of :meth:`pairs_within` with a clear view and a ``dist`` of at most ``max_distance``, stored."""
         check_length("max_distance", max_distance)
-        near = (
-            self._around(radius)
-            .withColumn("dist", distance(_HOME_IN_PLANE, TARGET))
-            .where(F.col("dist") <= max_distance)
-        )
-        sightlines = near.select(*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist").distinct()
+        near = self._around(radius).withColumn("dist", distance(PROBE, TARGET)).where(F.col("dist") <= max_distance)
+        sightlines = materialize(near.select(*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist").distinct())
         return keep_clear(sightlines, self._footprints).select(*self._scope, "req_gid", "addr_gid", "dist")
 
-    def _search(self, homes: DataFrame, viewpoints: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
-        """Run both searches as one: every row enters under the empty name, and under its street's."""
-        searches = "explode(array_compact(array('', concat('=', street_name)))) AS search"
-        viewpoints = materialize(viewpoints)
-        targets = viewpoints.selectExpr("* EXCEPT (street_name)", searches)
-        probes = homes.withColumn("street_name", street_key("address")).selectExpr(
-            "* EXCEPT (address, street_name)", searches
-        )
-        reach = limit if REACH < limit <= 2 * REACH else REACH
-        winners = PointGrid(
-            targets, "req_gid", ["search", *self._scope], reach=reach
-        ).nearest(probes, ["addr_gid"], limit)
-        return viewpoints, winners.groupBy(*self._scope, *PAIR, *HOME, *PROBE, *VIEWPOINT, *TARGET, "dist").agg(
-            F.expr("bool_or(search = '') AS overall"), F.expr("bool_or(search != '') AS on_street")
-        )
-
     def _around(self, radius: float) -> DataFrame:
+        """Each home with the points around its anchors. An anchor is searched once, however many homes share it."""
         check_length("radius", radius)
-        anchors = self._clear.selectExpr(
-            *self._scope, "addr_gid", *HOME, "px AS home_x", "py AS home_y", "tx AS px", "ty AS py"
-        )
-        return radius_join(anchors, self._viewpoints.drop("street_name"), radius, self._scope)
+        anchors = self._clear.selectExpr(*self._scope, "req_gid AS anchor", *TARGET.alias(PROBE)).distinct()
+        neighbors = radius_join(anchors, self._points.drop("street_name"), radius, self._scope).drop(*PROBE, "dist")
+        homes = self._clear.selectExpr(*self._scope, "req_gid AS anchor", "addr_gid", *HOME, *PROBE)
+        return homes.join(neighbors, ["anchor", *self._scope])
+
+
+def closest_points_of_district(
+    addresses: DataFrame, points: DataFrame, streets: DataFrame, buildings: DataFrame, crs: int | Projection
+) -> DataFrame:
+    """As :meth:`Anchors.closest_points`, for addresses that cover a small part of the map.
+
+    Points and buildings are scanned, but only those that can matter are shuffled and stored.
+    """
+    probes = materialize(_probes(addresses, crs))
+    targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", _SEARCHES)
+    winners = _winners(probes, materialize(possible_winners(targets, probes, ["search"])))
+    return _closest_points(addresses, keep_clear(winners, footprint_grid(buildings_along(buildings, winners)), _ANCHOR))
+
+
+def _probes(addresses: DataFrame, crs: int | Projection, scope: Sequence[str] = ()) -> DataFrame:
+    homes = as_homes(addresses.withColumn("street_name", street_key("address")), crs, "street_name", *scope)
+    return homes.selectExpr("* EXCEPT (street_name)", _SEARCHES)
+
+
+def _named_points(points: DataFrame, streets: DataFrame, crs: int | Projection, scope: Sequence[str] = ()) -> DataFrame:
+    return with_street_name(as_viewpoints(points, crs, "street_gid", *scope), streets, scope).drop("street_gid")
+
+
+def _winners(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = (), limit: float = math.inf) -> DataFrame:
+    """The sight lines to each home's nearest point overall and ``on_street``."""
+    nearest = PointGrid(targets, "req_gid", ["search", *scope], limit=limit).nearest(probes, ["addr_gid"])
+    return nearest.selectExpr("* EXCEPT (search, place)", "search != '' AS on_street")
+
+
+def _closest_points(addresses: DataFrame, anchors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    both = aggregate(
+        anchors.withColumnRenamed("addr_gid", "gid"),
+        [*scope, "gid"],
+        req_gid="max(req_gid) FILTER (WHERE NOT on_street)",
+        dist="max(dist) FILTER (WHERE NOT on_street)",
+        req_gid_on_st="max(req_gid) FILTER (WHERE on_street)",
+        dist_on_st="max(dist) FILTER (WHERE on_street)",
+    )
+    return addresses.select(*scope, "gid", "address").join(both.hint("merge"), [*scope, "gid"], "left")

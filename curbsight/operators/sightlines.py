@@ -7,21 +7,32 @@ building, because it normally starts inside the home itself.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from curbsight.functions.formula import double, point
-from curbsight.functions.geometry import XY, make_line
-from curbsight.operators.spatial_join import FOOTPRINT_CELL, PolygonGrid, fold_copies
+from curbsight.functions.formula import double
+from curbsight.functions.geometry import XY, all_vertices, extent, segment_extent
+from curbsight.operators import grid
+from curbsight.operators.frames import aggregate
+from curbsight.operators.layers import fold_copies
+from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid
+from curbsight.schemas import POLYGON_DEPTH
 from curbsight.sources.scratch import materialize, materialize_measured
 
-HOME, VIEWPOINT = XY("addr_x", "addr_y"), XY("req_x", "req_y")
-PAIR = ["addr_gid", "req_gid"]
+HOME, VIEWPOINT = XY.named("addr"), XY.named("req")
+PAIR = ("addr_gid", "req_gid")
 MAX_HITS = 1
-# Nearly every long sight line is already blocked within this many degrees of the home.
-_FIRST_STRETCH = 8 * FOOTPRINT_CELL
+IS_CLEAR = f"hits <= {MAX_HITS}"
+
+_LENGTH = segment_extent(HOME, VIEWPOINT)
+# Most long sight lines are already blocked within this many degrees of the home.
+_FIRST_STRETCH = 3 * FOOTPRINT_CELL
+# The lines that are not get a stretch this many times longer, unless all together they measure so
+# few degrees that they may as well be followed to their ends.
+_GROWTH = 16
+_LITTLE_LEFT = 1e6 * FOOTPRINT_CELL
 
 
 def footprint_grid(buildings: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
@@ -29,33 +40,77 @@ def footprint_grid(buildings: DataFrame, scope: Sequence[str] = ()) -> PolygonGr
     return PolygonGrid(fold_copies(buildings, "building_gid", scope), FOOTPRINT_CELL, scope)
 
 
-def with_hits(sightlines: DataFrame, footprints: PolygonGrid, stretch: float | None = None) -> DataFrame:
-    """Add ``hits``, the number of building rows touched, to distinct address and point pairs."""
-    key = [*PAIR, *footprints.scope]
-    counted = footprints.summarize_segments(sightlines, key, HOME, VIEWPOINT, stretch, hits="sum(copies)")
-    return counted.withColumn("hits", F.expr("coalesce(hits, 0)"))
+def with_hits(
+    sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str] = PAIR, enough: int | None = None
+) -> DataFrame:
+    """Add ``hits``, the number of building rows on each line; null if it lacks an end.
 
+    ``key`` must be unique, and ``sightlines`` is read twice. Given ``enough``, a line is only followed
+    until it has that many hits, so that a pair miles apart costs little more than a near one.
+    """
+    return _follow(sightlines, footprints, key, enough, _FIRST_STRETCH)
 
-def keep_clear(sightlines: DataFrame, footprints: PolygonGrid) -> DataFrame:
-    """The pairs with a clear view."""
-    return with_hits(sightlines, footprints).where(f"hits <= {MAX_HITS}").drop("hits")
 
+def judge_views(sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
+    """As :func:`with_hits`, counting just far enough to tell clear lines from blocked ones."""
+    return with_hits(sightlines, footprints, key, enough=MAX_HITS + 1)
 
-def keep_clear_at_any_length(sightlines: DataFrame, footprints: PolygonGrid) -> DataFrame:
-    """As :func:`keep_clear`, stored, for lines that may be miles long.
 
-    Only lines that are still clear after their first stretch are followed to the end.
-    """
-    is_long = f"greatest(abs(req_x - addr_x), abs(req_y - addr_y)) > {double(_FIRST_STRETCH)}"
-    open_so_far = with_hits(sightlines, footprints, _FIRST_STRETCH).where(f"hits <= {MAX_HITS}").drop("hits")
-    open_so_far, stats = materialize_measured(open_so_far, undecided=f"count_if({is_long})")
-    if not stats["undecided"]:
-        return open_so_far
-    return open_so_far.where(f"NOT {is_long}").unionByName(
-        materialize(keep_clear(open_so_far.where(is_long), footprints))
-    )
+def keep_clear(sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
+    """The lines with a clear view."""
+    return judge_views(sightlines, footprints, key).where(IS_CLEAR).drop("hits")
 
 
 def touched_footprints(sightlines: DataFrame, footprints: PolygonGrid) -> DataFrame:
-    """One row per pair and distinct footprint on its sight line."""
-    return footprints.join(sightlines.withColumn("geom", make_line(point(*HOME), point(*VIEWPOINT))), PAIR)
+    """One row per pair and footprint on its whole sight line. ``sightlines`` is read twice."""
+    longest = sightlines.selectExpr(f"max({_LENGTH})").first()[0]
+    return footprints.join_segments(sightlines, PAIR, HOME, VIEWPOINT, stretch=longest or _FIRST_STRETCH)
+
+
+def buildings_along(buildings: DataFrame, sightlines: DataFrame) -> DataFrame:
+    """Leave out buildings that are too far from every line to touch it. Worth it where lines are few."""
+    size, vertices = double(4 * FOOTPRINT_CELL), all_vertices("geom", POLYGON_DEPTH)
+    steps = f"(floor({_LENGTH} / {size}) + 1)"
+    marks = sightlines.selectExpr(*HOME, *VIEWPOINT, f"explode(sequence(0L, {steps})) AS step")
+    # A line is never more than half a cell from a mark, nor a small building from its first vertex.
+    cells = grid.cells_around(marks, HOME.towards(VIEWPOINT, f"step / {steps}"), size, size)
+    cells = materialize(cells.selectExpr("cell", "true AS passed").distinct())
+    return (
+        buildings.selectExpr("*", f"{grid.cell_of(XY.of('geom[0][0][0]'), size)} AS cell")
+        .join(cells, "cell", "left")
+        .where(f"passed OR {extent(vertices)} > 0.49D * {size}")
+        .select(*buildings.columns)
+    )
+
+
+def _follow(
+    lines: DataFrame,
+    footprints: PolygonGrid,
+    key: Sequence[str],
+    enough: int | None,
+    stretch: float,
+    size: tuple[int, float] | None = None,
+) -> DataFrame:
+    """Count hits along the first ``stretch`` of each line, then follow the undecided ones further."""
+    full_key, ends = [*footprints.scope, *key], [*HOME, *VIEWPOINT]
+    hits = aggregate(footprints.join_segments(lines, key, HOME, VIEWPOINT, stretch, size), full_key, hits="sum(copies)")
+    counted = lines.join(hits.hint("merge"), full_key, "left").selectExpr(
+        *lines.columns, f"nvl2({_LENGTH}, coalesce(hits, 0), NULL) AS hits"
+    )
+    if stretch == math.inf:
+        return materialize(counted)
+
+    undecided = f"({_LENGTH} > {double(stretch)} AND {f'hits < {enough}' if enough else 'true'}) IS TRUE"
+    counted, left = materialize_measured(
+        counted, lines=f"count_if({undecided})", length=f"sum(IF({undecided}, {_LENGTH}, 0))"
+    )
+    if not left["lines"]:
+        return counted
+    decided, rest = counted.where(f"NOT ({undecided})"), counted.where(undecided).drop("hits")
+    size = left["lines"], left["length"]
+    if left["length"] <= _LITTLE_LEFT:
+        return decided.unionByName(_follow(rest, footprints, key, enough, math.inf, size))
+    # Homes at one spot, such as all those misplaced at (0, 0), share their lines.
+    distinct_lines = rest.select(*footprints.scope, *ends).distinct()
+    followed = _follow(distinct_lines, footprints, ends, enough, stretch * _GROWTH if enough else math.inf, size)
+    return decided.unionByName(rest.join(followed, [*footprints.scope, *ends]))

@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
 from curbsight.functions.names import trigrams
-from curbsight.operators.frames import aggregate, join_summary, join_where, union_all, with_pinned
+from curbsight.operators.frames import (
+    aggregate,
+    join_summary,
+    join_where,
+    spread,
+    union_all,
+    with_group_totals,
+    with_pinned,
+)
 from curbsight.sources.scratch import materialize
 
 # A first look through each text's rarest trigrams finds a good match, which narrows the full search.
 _FIRST_LOOK = 2
-# The names that share a trigram are joined in blocks of about this many, which spreads common ones.
-_NAMES_PER_BLOCK = 512
+# The names that share a trigram are joined in blocks of about 512, which spreads common ones over tasks.
+_BLOCKS = "ceil(token.names / 512)"
 _ROUNDING = "1e-9"
 
 
@@ -26,62 +34,59 @@ def most_similar(texts: DataFrame, names: DataFrame, threshold: float) -> DataFr
     """For each distinct ``text`` the ``name`` of greatest ``similarity``; nulls if it is below ``threshold``.
 
     Similarity is shared trigrams over trigrams in either. Ties go to the first name in sort order.
+    Texts with the same trigrams are searched once.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
     texts = materialize(texts.select("text").distinct().withColumn("grams", trigrams("text")))
-    names = aggregate(
-        names.select("name").dropna().distinct().withColumn("grams", trigrams("name")), ["grams"], name="min(name)"
-    )
-    sets = materialize(_rarest_first(union_all([texts.select("grams").distinct(), names])))
-
-    postings = (
-        sets.where("name IS NOT NULL")
-        .selectExpr("name", "grams AS name_grams", "size(grams) AS name_size", "posexplode(tokens) AS (name_at, token)")
-        .where(f"name_size - name_at >= name_size * {double(threshold)} - {_ROUNDING}")
-        .selectExpr(
-            "* EXCEPT (token)", "token.gram", f"pmod(xxhash64(name), ceil(token.names / {_NAMES_PER_BLOCK})) AS block"
-        )
-    )
+    names = names.select("name").dropna().distinct().withColumn("grams", trigrams("name"))
+    sets = union_all([texts.select("grams").distinct(), aggregate(names, ["grams"], name="min(name)")])
+    sets = materialize(_rarest_first(sets))
+    postings = _postings(sets.where("name IS NOT NULL"), threshold)
     queries = sets.where("name IS NULL").selectExpr("grams", "filter(tokens, token -> token.names > 0) AS tokens")
-    first = materialize(_best(queries.withColumn("bar", F.lit(threshold)), postings, f"at < {_FIRST_LOOK}"))
-    raised = queries.join(first, "grams", "left").selectExpr(
-        "grams", "tokens", f"coalesce(similarity, {double(threshold)}) AS bar"
-    )
-    best = _top(first.unionByName(_best(raised, postings, f"at >= {_FIRST_LOOK}")))
+
+    first = materialize(_best(_matches(queries.withColumn("bar", F.lit(threshold)), postings, f"at < {_FIRST_LOOK}")))
+    raised = queries.join(first, "grams", "left").withColumn("bar", F.coalesce("similarity", F.lit(threshold)))
+    best = _best(first.unionByName(_matches(raised, postings, f"at >= {_FIRST_LOOK}")))
     return join_summary(texts, best, ["grams"], "left").select("text", "name", "similarity")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Add ``tokens``: the trigrams with the number of names that have each, in ascending order."""
+    """Add ``tokens``: one text's trigrams with the number of names that have each, in ascending order."""
     members = sets.selectExpr("grams", "name", "explode(grams) AS gram")
-    counted = join_summary(members, aggregate(members, ["gram"], names="count(name)"), ["gram"])
+    counted = with_group_totals(members, ["gram"], names="count(name)")
     return aggregate(counted, ["grams", "name"], tokens="sort_array(collect_list(struct(names, gram)))")
 
 
-def _best(queries: DataFrame, postings: DataFrame, positions: str) -> DataFrame:
-    """The best name at or above each query's ``bar`` whose first shared trigram is at ``positions``."""
+def _postings(names: DataFrame, threshold: float) -> DataFrame:
+    """Each name under those of its trigrams that can be the first it shares with a similar text."""
+    return (
+        names.selectExpr("name", "grams AS name_grams", "posexplode(tokens) AS (name_at, token)")
+        .withColumn("name_size", F.size("name_grams"))
+        .where(f"name_size - name_at >= name_size * {double(threshold)} - {_ROUNDING}")
+        .selectExpr("* EXCEPT (token)", "token.gram", f"pmod(xxhash64(name), {_BLOCKS}) AS block")
+    )
+
+
+def _matches(queries: DataFrame, postings: DataFrame, positions: str) -> DataFrame:
+    """The names at or above each query's ``bar`` whose first shared trigram is at ``positions``."""
     probes = (
-        queries.selectExpr(
-            "grams", "bar", "size(grams) AS size", "size(tokens) AS known", "posexplode(tokens) AS (at, token)"
-        )
+        spread(queries, "grams")
+        .selectExpr("grams", "bar", "size(grams) AS size", "size(tokens) AS known", "posexplode(tokens) AS (at, token)")
         .where(f"{positions} AND known - at >= size * bar - {_ROUNDING}")
-        .selectExpr(
-            "* EXCEPT (token)",
-            "token.gram",
-            f"explode(sequence(0L, ceil(token.names / {_NAMES_PER_BLOCK}) - 1)) AS block",
-        )
+        .selectExpr("* EXCEPT (token)", "token.gram", f"explode(sequence(0L, {_BLOCKS} - 1)) AS block")
     )
     most_shared = "least(known - at, name_size - name_at)"
     promising = F.expr(f"{most_shared} >= bar * (size + name_size - {most_shared}) - {_ROUNDING}")
-    pairs = with_pinned(
-        join_where(probes, postings, ["gram", "block"], promising),
-        shared=F.expr("size(array_intersect(grams, name_grams))"),
+    return (
+        join_where(probes, postings, ["gram", "block"], promising)
+        .transform(with_pinned, shared=F.size(F.array_intersect("grams", "name_grams")))
+        .withColumn("similarity", F.expr("shared / (size + name_size - shared)"))
+        .where("similarity >= bar")
+        .select("grams", "name", "similarity")
     )
-    scored = pairs.selectExpr("grams", "bar", "name", "shared / (size + name_size - shared) AS similarity")
-    return _top(scored.where("similarity >= bar"))
 
 
-def _top(scored: DataFrame) -> DataFrame:
-    best = aggregate(scored, ["grams"], best="min(struct(-similarity AS negated, name))")
+def _best(matches: DataFrame) -> DataFrame:
+    best = aggregate(matches, ["grams"], best="min(struct(-similarity AS negated, name))")
     return best.selectExpr("grams", "best.name", "-best.negated AS similarity")

@@ -1,290 +1,36 @@
-"""Joining points, lines and polygons to the polygons they touch.
-
-Shapes touch if they share a point, boundary included; the inside of a hole is outside. Rings are
-cut into short chains of edges, and each chain is filed under the grid cells from which it can be
-met or seen by looking east. A probe is equi-joined to the chains of its cells. It touches a polygon
-if it meets an edge, or if its eastward ray crosses an odd number of them. No row carries a whole
-large polygon through a shuffle, and all tests run in generated code.
-"""
+"""Joining two layers on touching."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from curbsight.functions.formula import double, norm
-from curbsight.functions.geometry import (
-    XY,
-    all_vertices,
-    boxes_overlap,
-    edge_distance,
-    edges,
-    edges_meet,
-    on_edge,
-    ray_crosses,
-)
-from curbsight.functions.projection import Projection
-from curbsight.operators import grid
-from curbsight.operators.frames import aggregate, join_where, with_pinned
-from curbsight.operators.layers import with_plane
-from curbsight.schemas import geometry_depth
-from curbsight.sources.scratch import materialize_measured
-
-# Cell sizes in degrees: about 150 feet for footprints, and about 1,200 feet for zones and districts.
-FOOTPRINT_CELL = 2.0**-11
-ZONE_CELL = 2.0**-8
-
-CHAIN_EDGES = 16
-# A ring wider than this many cells moves to a grid that is 8, 64, ... times coarser.
-MAX_CELLS_ACROSS = 64
-# Chains are broadcast only if their copies in all cells hold at most this many edges (about 6 MB).
-BROADCAST_EDGES = 100_000
-
-_EDGE = XY("_edge.x1", "_edge.y1"), XY("_edge.x2", "_edge.y2")
-_START, _END = XY("x1", "y1"), XY("x2", "y2")
-GEOM = XY.of("geom")
-_NUDGE = "1e-5"
-
-
-def fold_copies(polygons: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct geometry and ``by``, with its lowest gid as ``name`` and its number of ``copies``.
-
-    A stack of identical polygons then costs a join no more than a single one.
-    """
-    return (
-        polygons.where("geom IS NOT NULL")
-        .groupBy(*by, "geom")
-        .agg(F.expr(f"min(gid) AS {name}"), F.expr("count(*) AS copies"))
-    )
-
-
-class PolygonGrid:
-    """A polygon layer laid out for joins. Build it once and probe it as often as needed.
-
-    The columns of ``polygons`` other than ``geom`` and ``scope`` identify a shape and come back in
-    the results, so their names must differ from the probes'. A probe only meets shapes that equal
-    it in the ``scope`` columns, such as a city. ``cell`` is a size, or SQL that gives one per row.
-    """
-
-    def __init__(self, polygons: DataFrame, cell: float | str = FOOTPRINT_CELL, scope: Sequence[str] = ()):
-        self.scope = list(scope)
-        self.shape_columns = [name for name in polygons.columns if name != "geom" and name not in scope]
-        self._chains, stats = materialize_measured(
-            _chains(polygons, cell if isinstance(cell, str) else double(cell)),
-            levels="collect_set(_level)",
-            smallest_ring="min(_extent)",
-            filed_edges="""sum(size(_edges) * (floor(_east / pow(2, _level)) - floor(_west / pow(2, _level)) + 1)
-                                            * (floor(_north / pow(2, _level)) - floor(_south / pow(2, _level)) + 1))""",
-        )
-        self.is_empty = not stats["levels"]
-        self._levels = sorted(stats["levels"]) or [0]
-        self._smallest_ring = stats["smallest_ring"]
-        self._small = (stats["filed_edges"] or 0) <= BROADCAST_EDGES
-
-    def join(self, layer: DataFrame, key: Sequence[str] = ("gid",)) -> DataFrame:
-        """One row of scope, ``key`` and shape columns per feature and shape that touch."""
-        key = [*self.scope, *key]
-        depth = geometry_depth(layer)
-        if depth == 0:
-            return self._point_contacts(layer, GEOM, key, key, "inner").where("touches").drop("touches")
-        touching = self.join_outlines(layer, key[len(self.scope) :])
-        if depth < 3 or self.is_empty:
-            return touching
-        enclosed = self._enclosed_by(layer.select(*key, "geom"))
-        return touching if enclosed is None else touching.unionByName(enclosed).distinct()
-
-    def join_outlines(self, layer: DataFrame, key: Sequence[str] = ("gid",), condition: str = "true") -> DataFrame:
-        """As :meth:`join`, taking polygons as just their rings. ``condition`` rules out pairs early."""
-        key = [*self.scope, *key]
-        paths = "geom" if geometry_depth(layer) == 2 else "flatten(geom)"
-        segments = (
-            layer.selectExpr(*key, f"posexplode({paths}) AS (_path_no, _path)")
-            .selectExpr(*key, "_path_no", f"posexplode({edges('_path')}) AS (_step, _segment)")
-            .selectExpr(*key, "IF(_step = 0, _path_no, NULL) AS _ray", "_segment.*")
-        )
-        contacts = self._segment_contacts(segments, _START, _END, _END, "_ray", key, key, "inner", condition)
-        return contacts.where("touches").drop("touches")
-
-    def summarize_points(self, points: DataFrame, key: Sequence[str], at: XY = GEOM, **aggregates: str) -> DataFrame:
-        """Add to every point SQL ``aggregates`` over the shapes it touches. ``key`` must be unique."""
-        contacts = self._point_contacts(points, at, key, points.columns, "left")
-        return _summarize(contacts, points.columns, aggregates)
-
-    def summarize_segments(
-        self, segments: DataFrame, key: Sequence[
-            str
-        ], start: XY, end: XY, stretch: float | None = None, **aggregates: str
-    ) -> DataFrame:
-        """As :meth:`summarize_points`, for the segment from ``start`` to ``end``.
 
-        With ``stretch``, shapes that lie farther than that from ``start`` along an axis may be missed.
-        """
-        stop = end
-        if stretch is not None:
-            share = f"{double(stretch)} / greatest({double(stretch)}, abs({end.x} - {start.x}), abs({end.y} - {start.y}))"
-            stop = XY("_stop_x", "_stop_y")
-            stops = {name: F.expr(f"{b} - ({b} - {a}) * (1 - {share})") for name, a, b in zip(stop, start, end)}
-        probes = segments if stretch is None else segments.withColumns(stops)
-        contacts = self._segment_contacts(probes, start, end, stop, "0", key, segments.columns, "left")
-        return _summarize(contacts, segments.columns, aggregates)
-
-    def gaps(self, points: DataFrame, crs: int | Projection, reach: float, key: Sequence[str] = ("gid",)) -> DataFrame:
-        """One row per point and shape with an edge within ``reach``; ``gap`` is the least distance.
-
-        Both are measured in the system ``crs``. Only edges that are near in lon/lat get projected.
-        """
-        key, at = [*self.scope, *key], XY("_at_x", "_at_y")
-        probes = with_plane(points.select(*key, "geom"), crs, at)
-        # The local scale turns the reach into degrees. One more percent and unit cover the change
-        # of scale within the box, and the bend that projecting puts into edges up to a mile long.
-        nudged = {"x": XY(f"geom.x + {_NUDGE}", "geom.y"), "y": XY("geom.x", f"geom.y + {_NUDGE}")}
-        for axis, neighbor in nudged.items():
-            pad = f"{double(reach * 1.01 + 1)} * {_NUDGE} / {norm('_next_x - _at_x', '_next_y - _at_y')} AS _pad_{axis}"
-            probes = with_plane(probes, crs, XY("_next_x", "_next_y"), neighbor).selectExpr("*", pad)
-        low, high = (XY(*(f"geom.{axis} {sign} _pad_{axis}" for axis in "xy")) for sign in "-+")
-        near = self._edges_near(
-            grid.box_cells(self._on_levels(probes), low, high, "_size", "_grid"), low, high, "inner"
-        )
-        near = with_plane(
-            with_plane(near.where(boxes_overlap(low, high, *_EDGE)), crs, _START, _EDGE[0]), crs, _END, _EDGE[1]
-        )
-        near = near.withColumn("gap", edge_distance(at, _START, _END)).where(F.col("gap") <= reach)
-        return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
-
-    def _enclosed_by(self, polygons: DataFrame) -> DataFrame | None:
-        """Pairs in which a whole ring of this layer lies inside one of ``polygons``; None if none can."""
-        wide_enough = f"{_extent(all_vertices('geom', 3))} >= {double(self._smallest_ring)}"
-        hosts = PolygonGrid(polygons.where(wide_enough), max(FOOTPRINT_CELL, self._smallest_ring), self.scope)
-        if hosts.is_empty:
-            return None
-        corners = (
-            self._chains.where("_opens_ring")
-            .selectExpr(*self.scope, *self.shape_columns, "_edges[0].x1 AS x1", "_edges[0].y1 AS y1")
-            .distinct()
-        )
-        contacts = hosts._point_contacts(corners, _START, corners.columns, corners.columns, "inner")
-        return contacts.where("touches").drop("touches", *_START)
-
-    def _on_levels(self, probes: DataFrame) -> DataFrame:
-        grids = ", ".join(f"struct({level}, {double(2.0**level)})" for level in self._levels)
-        return probes.selectExpr("*", f"inline(array({grids})) AS (_grid, _size)")
-
-    def _edges_near(self, probes: DataFrame, low: XY, high: XY, how: str, condition: str = "true") -> DataFrame:
-        """Pair each probe with the edges that can meet its box or cross a ray going east from it."""
-        chains = grid.box_cells(self._chains, XY("_west", "_south"), XY("_east", "_north"), "pow(2, _level)", "_level")
-        overlap = F.expr(
-            f"{low.y} <= _north AND {high.y} >= _south AND {low.x} <= _east AND {high.x} >= _west AND {condition}"
-        )
-        joined = join_where(
-            probes, chains.hint("broadcast" if self._small else "merge"), ["cell", *self.scope], overlap, how
-        )
-        return joined.selectExpr("*", "posexplode_outer(_edges) AS (_edge_no, _edge)")
-
-    def _point_contacts(
-        self, points: DataFrame, at: XY, key: Sequence[str], carried: Sequence[str], how: str
-    ) -> DataFrame:
-        probes = self._on_levels(points).selectExpr("*", f"{grid.cell_of(at, '_size', '_grid')} AS cell")
-        near = self._edges_near(probes, at, at, how)
-        return self._contacts(near, on_edge(at, *_EDGE), ray_crosses(at, *_EDGE), "0", key, carried, how)
-
-    def _segment_contacts(
-        self,
-        segments: DataFrame,
-        start: XY,
-        end: XY,
-        stop: XY,
-        ray: str,
-        key: Sequence[str],
-        carried: Sequence[str],
-        how: str,
-        condition: str = "true",
-    ) -> DataFrame:
-        """Search the cells from ``start`` to ``stop``. A non-null ``ray`` numbers a ray cast from ``start``."""
-        probes = grid.segment_cells(self._on_levels(segments), start, stop, "_size", "_grid")
-        probes = probes.selectExpr("*", f"IF(cell = {grid.cell_of(start, '_size', '_grid')}, {ray}, NULL) AS _ray_here")
-        low, high = (XY(*(f"{end_of}({a}, {b})" for a, b in zip(start, end))) for end_of in ("least", "greatest"))
-        near = self._edges_near(probes, low, high, how, condition)
-        crosses = f"_ray_here IS NOT NULL AND {ray_crosses(start, *_EDGE)}"
-        return self._contacts(near, edges_meet(start, end, *_EDGE), crosses, "_ray_here", key, carried, how)
-
-    def _contacts(
-        self, near: DataFrame, meets: str, crosses: str, ray: str, key: Sequence[str], carried: Sequence[str], how: str
-    ) -> DataFrame:
-        """Reduce edge rows to one row per probe and shape, saying whether it ``touches``.
-
-        Every crossing flips the bits of a hash of its ray and polygon. Even counts cancel out, so
-        bits remain exactly if some ray starts inside some polygon.
-        """
-        tested = with_pinned(near, _meets=F.expr(meets), _crosses=F.expr(crosses))
-        placeholder = f" OR (_grid = {self._levels[0]} AND coalesce(_edge_no, 0) = 0)" if how == "left" else ""
-        return (
-            tested.where(f"_meets OR _crosses{placeholder}")
-            .selectExpr(
-                *carried, *self.shape_columns, "_meets", f"IF(_crosses, xxhash64(_polygon_no, {ray}), 0) AS _flips"
-            )
-            .repartition(*key)
-            .groupBy(*carried, *self.shape_columns)
-            .agg(F.expr("bool_or(_meets) OR bit_xor(_flips) != 0 AS touches"))
-        )
+from curbsight.operators.layers import fold_copies
+from curbsight.operators.polygon_grid import ZONE_CELL, PolygonGrid
+from curbsight.schemas import POINT_DEPTH, POLYGON_DEPTH, geometry_depth
 
 
 def spatial_join(
     left: DataFrame, right: DataFrame, how: str = "inner", cell: float = ZONE_CELL, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Join two layers on touching. Both have ``gid`` and ``geom``; a null geometry touches nothing.
+    """Join rows whose shapes share a point. Both layers have ``gid`` and ``geom``; a null geometry touches nothing.
 
     ``right`` holds polygons, or points if ``left`` does too. ``inner`` and ``left`` add
     ``other_gid`` to the left columns; ``semi`` and ``anti`` only filter.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
-    filters = how in ("semi", "anti")
-    others = (
-        right.select(*scope, "geom").distinct() if filters else right.selectExpr(*scope, "gid AS other_gid", "geom")
-    )
-    depths = geometry_depth(left), geometry_depth(right)
-    if depths == (0, 0):
+    only_filters = how in ("semi", "anti")
+    if only_filters:
+        others = fold_copies(right, "other_gid", scope).drop("copies")
+    else:
+        others = right.selectExpr(*scope, "gid AS other_gid", "geom")
+
+    if geometry_depth(right) == POLYGON_DEPTH:
+        joined = left.join(PolygonGrid(others, cell, scope).join(left).hint("merge"), [*scope, "gid"], how)
+    elif geometry_depth(left) == geometry_depth(right) == POINT_DEPTH:
         joined = left.join(others, [*scope, "geom"], how)
-    elif depths[1] == 3:
-        shapes = fold_copies(right, "other_gid", scope).drop("copies") if filters else others
-        joined = left.join(PolygonGrid(shapes, cell, scope).join(left), [*scope, "gid"], how)
     else:
         raise ValueError("the right layer must hold polygons, or both layers points")
-    return joined.select(*left.columns, *([] if filters else ["other_gid"]))
-
-
-def _summarize(contacts: DataFrame, carried: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
-    return aggregate(contacts, carried, **{name: f"{sql} FILTER (WHERE touches)" for name, sql in aggregates.items()})
-
-
-def _extent(vertices: str) -> str:
-    spans = (f"array_max({vertices}.{axis}) - array_min({vertices}.{axis})" for axis in "xy")
-    return f"greatest({', '.join(spans)})"
-
-
-def _chains(polygons: DataFrame, cell: str) -> DataFrame:
-    """Cut rings into chains. A chain's box is stretched west to the ring's, where rays can start."""
-    carried = [name for name in polygons.columns if name != "geom"]
-    rings = polygons.selectExpr(*carried, "posexplode(geom) AS (_polygon_no, _rings)").selectExpr(
-        *carried, "_polygon_no", "explode(_rings) AS _ring"
-    )
-    rings = with_pinned(rings, _west=F.expr("array_min(_ring.x)"), _extent=F.expr(_extent("_ring")))
-    coarsening = f"3 * ceil(log(8, greatest(1D, _extent / ({MAX_CELLS_ACROSS} * {cell}))))"
-    return (
-        rings.selectExpr("*", f"explode(sequence(1, size(_ring) - 1, {CHAIN_EDGES})) AS _first")
-        .selectExpr("*", f"slice(_ring, _first, {CHAIN_EDGES + 1}) AS _chain")
-        .selectExpr(
-            *carried,
-            "_polygon_no",
-            "_first = 1 AS _opens_ring",
-            "_extent",
-            f"int(rint(log2({cell})) + {coarsening}) AS _level",
-            "_west",
-            "array_max(_chain.x) AS _east",
-            "array_min(_chain.y) AS _south",
-            "array_max(_chain.y) AS _north",
-            f"{edges('_chain')} AS _edges",
-        )
-    )
+    return joined.select(*left.columns, *([] if only_filters else ["other_gid"]))

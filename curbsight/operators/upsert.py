@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from curbsight.functions.geometry import XY
 from curbsight.functions.projection import Projection
 from curbsight.operators.frames import aggregate, join_summary
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.layers import keep_last_per_point, with_plane
-from curbsight.operators.nearest import PROBE, TARGET, radius_join
+from curbsight.operators.nearest import PROBE, TARGET
+from curbsight.operators.radius import greatest_within
 from curbsight.session import side_by_side
 from curbsight.settings import check_length
-from curbsight.sources.scratch import materialize
+from curbsight.sources.scratch import materialize, materialize_measured
 
 
 def merge_delivery(stored: DataFrame, records: DataFrame, crs: int | Projection, match_distance: float) -> DataFrame:
@@ -21,32 +20,34 @@ def merge_delivery(stored: DataFrame, records: DataFrame, crs: int | Projection,
 
     A record matches the stored addresses that have its text and lie within ``match_distance``.
     These move to their newest match. Records without a match get gids above all stored ones.
-    Both sides are first reduced to distinct texts and points, so repeated rows don't multiply.
     """
     check_length("match_distance", match_distance)
-    records = records.selectExpr("gid AS raw_gid", "address", "edited_at", "geom")
-    newest = (
-        keep_last_per_point(records, ["edited_at", "raw_gid"], ["address"])
-        .drop("merged")
-        .withColumnRenamed("geom", "new_geom")
+    spark, site = stored.sparkSession, ["address", "geom"]
+    records = records.selectExpr("gid AS raw_gid", "edited_at", *site)
+    newest = with_plane(keep_last_per_point(records, ["edited_at", "raw_gid"], ["address"]), crs, PROBE)
+    sites = with_plane(aggregate(stored, site, gid="max(gid)"), crs, PROBE)
+    newest, (sites, stats) = side_by_side(
+        spark, lambda: materialize(newest), lambda: materialize_measured(sites, highest="greatest(max(gid), 0)")
     )
-    newest, highest = side_by_side(
-        stored.sparkSession, lambda: materialize(newest), lambda: stored.agg(F.max("gid")).first()[0]
-    )
-    sites = with_plane(stored.select("address", "geom").distinct(), crs, PROBE)
-    matches = radius_join(sites, with_plane(newest, crs, TARGET, XY.of("new_geom")), match_distance, ["address"])
-    matches = materialize(matches.select("address", "geom", "edited_at", "raw_gid", "new_geom"))
 
-    moves = aggregate(matches, ["address", "geom"], record="max(struct(edited_at, raw_gid, new_geom))")
-    existing = join_summary(stored, moves, ["address", "geom"], "left").selectExpr(
-        "IF(record IS NULL, 'kept', 'updated') AS action",
+    def best_match(probes: DataFrame, key: list[str], targets: DataFrame, rank: str) -> DataFrame:
+        ranked = targets.selectExpr("address", f"{rank} AS match", *PROBE.alias(TARGET))
+        return greatest_within(probes.select(*key, *PROBE), ranked, match_distance, "match", ["address"])
+
+    moves, matched = side_by_side(
+        spark,
+        lambda: best_match(sites, site, newest, "struct(edited_at, raw_gid, geom)"),
+        lambda: best_match(newest, ["raw_gid", "address"], sites, "gid"),
+    )
+    existing = join_summary(stored, moves, site, "left").selectExpr(
+        "IF(match IS NULL, 'kept', 'updated') AS action",
         "gid AS source_gid",
         "gid",
-        "record.raw_gid",
+        "match.raw_gid",
         "address",
-        "coalesce(record.new_geom, geom) AS geom",
+        "coalesce(match.geom, geom) AS geom",
     )
-    unmatched = newest.join(matches.select("raw_gid").distinct(), "raw_gid", "anti").selectExpr(
-        "'inserted' AS action", "raw_gid AS source_gid", "raw_gid", "address", "new_geom AS geom"
+    inserted = newest.join(matched, "raw_gid", "anti").selectExpr(
+        "'inserted' AS action", "raw_gid AS source_gid", "raw_gid", *site
     )
-    return existing.unionByName(assign_ids(unmatched, ["raw_gid"], start=max(highest or 0, 0) + 1))
+    return existing.unionByName(assign_ids(inserted, ["raw_gid"], start=stats["highest"] + 1))

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.operators.spatial_join import ZONE_CELL, PolygonGrid, fold_copies, spatial_join
-from curbsight.schemas import geometry_depth
+from curbsight.operators.frames import aggregate
+from curbsight.operators.layers import fold_copies
+from curbsight.operators.polygon_grid import ZONE_CELL, PolygonGrid
+from curbsight.operators.spatial_join import spatial_join
+from curbsight.sources.scratch import materialize
 
 
 def neighborhood_grid(neighborhoods: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
@@ -16,18 +19,20 @@ def neighborhood_grid(neighborhoods: DataFrame, scope: Sequence[str] = ()) -> Po
     return PolygonGrid(fold_copies(neighborhoods, "zone_gid", scope).drop("copies"), ZONE_CELL, scope)
 
 
-def with_first_neighborhood(layer: DataFrame, zones: PolygonGrid, key: Sequence[str] = ("gid",)) -> DataFrame:
+def with_first_neighborhood(layer: DataFrame, zones: PolygonGrid) -> DataFrame:
     """Add ``hood_gid``, the lowest gid among the neighborhoods that a feature touches, or null."""
-    full_key = [*zones.scope, *key]
-    if geometry_depth(layer) == 0:
-        return zones.summarize_points(layer, full_key, hood_gid="min(zone_gid)")
-    firsts = zones.join(layer, key).groupBy(*full_key).agg(F.expr("min(zone_gid) AS hood_gid"))
-    return layer.join(firsts, full_key, "left").select(*layer.columns, "hood_gid")
+    return zones.summarize(layer, hood_gid="min(zone_gid)")
 
 
-def clip(layer: DataFrame, zones: PolygonGrid, key: Sequence[str] = ("gid",)) -> DataFrame:
+def first_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, name: str) -> DataFrame:
+    """The gid, as ``name``, of each feature that touches a neighborhood, and the lowest such ``hood_gid``."""
+    touching = neighborhood_grid(neighborhoods).join(layer.selectExpr(f"gid AS {name}", "geom"), [name])
+    return aggregate(touching, [name], hood_gid="min(zone_gid)")
+
+
+def clip(layer: DataFrame, zones: PolygonGrid) -> DataFrame:
     """The features that touch any neighborhood, uncut and once each."""
-    return with_first_neighborhood(layer, zones, key).where("hood_gid IS NOT NULL").drop("hood_gid")
+    return layer.join(zones.join(layer).hint("merge"), [*zones.scope, "gid"], "semi").select(*layer.columns)
 
 
 def clip_to_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, fan_out: bool = False) -> DataFrame:
@@ -41,8 +46,12 @@ def clip_to_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, fan_out: b
 
 
 def in_neighborhood(layer: DataFrame, neighborhoods: DataFrame, name: str) -> DataFrame:
-    """The features that touch the neighborhood with exactly this name."""
-    return clip_to_neighborhoods(layer, neighborhoods.where(F.col("hood_name") == name))
+    """The features that touch the neighborhood with exactly this name.
+
+    Their keys are stored first. Spark then sees how few they are, and need not shuffle the layer.
+    """
+    inside = neighborhood_grid(neighborhoods.where(F.col("hood_name") == name)).join(layer)
+    return layer.join(materialize(inside.select("gid")), "gid", "semi")
 
 
 def memberships(addresses: DataFrame, neighborhoods: DataFrame) -> DataFrame:

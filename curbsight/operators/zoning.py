@@ -12,13 +12,15 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbsight.functions.formula import double, norm, point
+from curbsight.functions.formula import double, point
+from curbsight.functions.geometry import GEOM, XY, distance
 from curbsight.functions.projection import Projection
-from curbsight.operators.frames import aggregate, join_summary
+from curbsight.operators.frames import aggregate, spread, with_group_totals
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.layers import with_plane
-from curbsight.operators.nearest import PROBE, REACH, PointGrid
+from curbsight.operators.nearest import PROBE, REACH, TARGET, PointGrid
 from curbsight.session import ship_with_tasks
 from curbsight.sources.clustered import z_order
 from curbsight.sources.scratch import materialize, materialize_measured
@@ -28,7 +30,8 @@ ship_with_tasks(__name__)
 ZONES_PER_BLOCK = 64
 # The passes end once this share of all points has no nearer centre than its own.
 SETTLED_SHARE = 0.96
-_LOCAL_PASSES = 40
+# A task works on its block for this many passes, or until less than this share of the sites moves.
+_LOCAL_PASSES, _LOCAL_CALM = 40, 0.005
 # How far, in degrees, a zone's outline stays clear of its outermost points.
 _MARGIN = 1e-5
 
@@ -38,23 +41,33 @@ _SITES = "site bigint, px double, py double, weight bigint, zone bigint"
 def compact_zones(
     points: DataFrame, crs: int | Projection, points_per_zone: int, zones_per_block: int = ZONES_PER_BLOCK
 ) -> DataFrame:
-    """Add to each point its ``zone_gid``, which is the zone's lowest gid, ``zone_size``, ``centre_x`` and ``centre_y``."""
+    """Add to each point its zone's lowest gid as ``zone_gid``, and ``zone_size``, ``centre_x`` and ``centre_y``.
+
+    Coincident points move together, as one weighted *site*.
+    """
     if points_per_zone < 1:
         raise ValueError(f"points_per_zone must be at least 1, not {points_per_zone}")
     sites = with_plane(aggregate(points, ["geom"], site="min(gid)", weight="count(*)"), crs, PROBE)
     sites, total = materialize_measured(
-        sites.withColumn("curve", z_order("geom.x", "geom.y")), sites="count(*)", points="coalesce(sum(weight), 0)"
+        sites.withColumn("curve", z_order(*GEOM)), sites="count(*)", points="coalesce(sum(weight), 0)"
     )
     zones = min(math.ceil(total["points"] / points_per_zone), total["sites"])
-    seeded = assign_ids(sites.drop("geom"), ["curve", "site"], "rank", start=0).selectExpr(
-        "site", *PROBE, "weight", f"CAST(rank AS decimal(19)) * {zones} DIV {max(total['sites'], 1)} AS zone"
+    # To begin with, every zone is an equal stretch of the curve.
+    first_zone = f"CAST(rank AS decimal(19)) * {zones} DIV {max(total['sites'], 1)}"
+    clustered = (
+        assign_ids(sites.drop("geom"), ["curve", "site"], "rank", start=0)
+        .selectExpr("site", *PROBE, "weight", f"{first_zone} AS zone", f"{first_zone} DIV {zones_per_block} AS block")
+        .transform(spread, "block")
+        .groupBy("block")
+        .applyInPandas(_cluster_block, _SITES)
     )
-    blocks = seeded.selectExpr("*", f"zone DIV {zones_per_block} AS block").groupBy("block")
-    zoned, centres = _mend_seams(materialize(blocks.applyInPandas(_cluster_block, _SITES)), total["points"])
-    described = zoned.join(centres, "zone").join(sites.select("site", "geom"), "site")
-    return points.join(
-        described.selectExpr("geom", "zone_gid", "zone_size", "tx AS centre_x", "ty AS centre_y"), "geom"
+    zoned, centres = _mend_seams(materialize(clustered), total["points"])
+    described = (
+        zoned.join(centres, "zone")
+        .join(sites.select("site", "geom"), "site")
+        .selectExpr("geom", "zone_gid", "zone_size", *TARGET.alias(XY.named("centre")))
     )
+    return points.join(described, "geom")
 
 
 def zone_outlines(zoned: DataFrame) -> DataFrame:
@@ -80,30 +93,29 @@ def zone_outlines(zoned: DataFrame) -> DataFrame:
 def _mend_seams(sites: DataFrame, points: int) -> tuple[DataFrame, DataFrame]:
     """Move sites to their nearest centres until enough are settled. Returns the sites and their zones' centres."""
     while True:
-        centres = aggregate(
-            sites,
-            ["zone"],
-            zone_gid="min(site)",
-            zone_size="sum(weight)",
-            tx="sum(px * weight) / sum(weight)",
-            ty="sum(py * weight) / sum(weight)",
-            spread="sqrt(var_pop(px) + var_pop(py))",
-        )
-        centres, typical = materialize_measured(centres, spread="coalesce(percentile_approx(spread, 0.9), 0)")
-        probes = sites.join(centres, "zone").selectExpr(*sites.columns, f"{norm('px - tx', 'py - ty')} AS own_dist")
-        search = PointGrid(
-            centres.selectExpr("zone AS nearest", "tx", "ty"), "nearest", reach=max(REACH, 2 * typical["spread"])
-        )
-        judged = search.nearest(probes, ["site"]).selectExpr(*sites.columns, "nearest", "own_dist <= dist AS settled")
-        judged, count = materialize_measured(judged, settled="coalesce(sum(IF(settled, weight, 0)), 0)")
-        if count["settled"] >= SETTLED_SHARE * points:
+        centres, typical = materialize_measured(_centres(sites), radius="coalesce(percentile_approx(radius, 0.9), 0)")
+        reach = max(REACH, 2 * typical["radius"])
+        probes = sites.join(centres, "zone").select(*sites.columns, distance(PROBE, TARGET).alias("own_dist"))
+        search = PointGrid(centres.selectExpr("zone AS nearest", *TARGET), "nearest", reach=reach)
+        judged = search.nearest(probes, ["site"]).withColumn("settled", F.expr("own_dist <= dist"))
+        if (judged.where("settled").agg(F.sum("weight")).first()[0] or 0) >= SETTLED_SHARE * points:
             return sites, centres
         # A zone that all of its sites would leave keeps one, so that the number of zones stays.
-        keepers = aggregate(judged, ["zone"], keeper="IF(bool_or(settled), NULL, min(site))")
-        moved = join_summary(judged, keepers, ["zone"]).selectExpr(
-            "site", *PROBE, "weight", "IF(settled OR site <=> keeper, zone, nearest) AS zone"
-        )
-        sites = materialize(moved)
+        judged = with_group_totals(judged, ["zone"], keeper="IF(bool_or(settled), NULL, min(site))")
+        new_zone = F.expr("IF(settled OR site <=> keeper, zone, nearest)")
+        sites = materialize(judged.withColumn("zone", new_zone).select(*sites.columns))
+
+
+def _centres(sites: DataFrame) -> DataFrame:
+    return aggregate(
+        sites,
+        ["zone"],
+        zone_gid="min(site)",
+        zone_size="sum(weight)",
+        tx="sum(px * weight) / sum(weight)",
+        ty="sum(py * weight) / sum(weight)",
+        radius="sqrt(var_pop(px) + var_pop(py))",
+    )
 
 
 def _cluster_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -118,6 +130,6 @@ def _cluster_block(block: pd.DataFrame) -> pd.DataFrame:
         for deserted in np.setdiff1d(zone, zone[zone == nearest]):
             nearest[np.argmax(zone == deserted)] = deserted
         changed, zone = np.mean(zone != nearest), nearest
-        if changed < 0.005:
+        if changed < _LOCAL_CALM:
             break
     return block.assign(zone=names[zone]).drop(columns="block")

@@ -3,4 +3,7 @@
 Jobs that change tables also take ``out_dir`` and publish the new tables there in one step. Pass
 the input folder to update it in place. Without ``out_dir`` they write to a new folder under
 ``spark.checkpoint.dir``.
+
+Shapes *touch* if they share a point in longitude and latitude, boundary included. Each ``*_sql``
+module states the results of the jobs beside it by brute force, for the tests to compare with.
 """

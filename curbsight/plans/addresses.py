@@ -1,4 +1,7 @@
-"""Jobs that load and clean addresses, one rule at a time or all at once."""
+"""Jobs that load and clean addresses, one rule at a time or all at once.
+
+All but :func:`reproject_addresses` publish a new ``addresses`` table. Results give points as ``x`` and ``y``.
+"""
 
 from __future__ import annotations
 
@@ -18,10 +21,12 @@ from curbsight.operators.cleaning import (
     with_address_text,
     with_building,
 )
+from curbsight.operators.frames import union_all
 from curbsight.operators.keys import assign_ids
-from curbsight.operators.layers import keep_last_per_point, with_lon_lat, with_plane
+from curbsight.operators.layers import fold_copies, keep_last_per_point, with_lon_lat, with_plane
+from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid
 from curbsight.operators.sightlines import footprint_grid
-from curbsight.operators.spatial_join import FOOTPRINT_CELL, PolygonGrid, fold_copies, spatial_join
+from curbsight.operators.spatial_join import spatial_join
 from curbsight.operators.upsert import merge_delivery
 from curbsight.operators.zones import clip_to_neighborhoods, is_non_residential
 from curbsight.schemas import conform, require_columns
@@ -36,9 +41,10 @@ _FLAT = ("gid", "address", "geom.x", "geom.y")
 def load_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = ADDRESS_COLUMNS
 ) -> DataFrame:
-    """Load the numbered raw points that lie in a neighborhood, composing their text and giving them keys.
+    """Load the raw points that lie in a neighborhood, composing their text and giving them keys.
 
-    ``columns`` name the raw house number, street name and street type.
+    ``columns`` name the raw house number, street name and street type. Addresses with the number 0
+    are left out. Returns the loaded addresses with their ``raw_gid``, whose order the new gids follow.
     """
     raw = with_address_text(TableFolder(spark, data_dir).read("addresses_raw"), columns)
     numbered = conform(raw, "addresses").where(~is_unnumbered("address"))
@@ -51,7 +57,11 @@ def load_addresses(
 def drop_non_residential(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, allowed: Sequence[str] = RESIDENTIAL_CLASSES
 ) -> DataFrame:
-    """Delete addresses that touch land of a class that is not ``allowed``, even if allowed land overlaps it."""
+    """Delete addresses on land that is not used for housing, and return the rest.
+
+    One polygon whose class is not ``allowed`` is enough, even if allowed land overlaps it. Land
+    without a class removes nothing.
+    """
     addresses, landuse = read_tables(spark, data_dir, "addresses", "landuse_raw")
     homes = spatial_join(addresses, landuse.where(is_non_residential(allowed)), "anti")
     return TableFolder(spark, out_dir).replace("addresses", homes).select(*_FLAT)
@@ -60,29 +70,31 @@ def drop_non_residential(
 def drop_non_residential_by_footprint(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, allowed: Sequence[str] = RESIDENTIAL_CLASSES
 ) -> DataFrame:
-    """Delete addresses by the use labels of footprints, for cities without a land-use layer."""
+    """Delete addresses by the use labels of footprints, for cities without a land-use layer.
+
+    Returns every address with whether it was ``removed`` and, if so, the lowest building that caused it.
+    """
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     businesses = require_columns(buildings, "buildings", ["use_class"]).where(is_non_residential(allowed))
-    judged = with_building(
-        addresses.drop("building_gid"), PolygonGrid(fold_copies(businesses, "building_gid"), FOOTPRINT_CELL)
-    )
-    judged = materialize(judged.withColumn("removed", F.isnotnull("building_gid")))
-    TableFolder(spark, out_dir).publish({"addresses": judged.where("NOT removed").drop("building_gid", "removed")})
-    labelled = judged.where("removed").join(businesses.selectExpr("gid AS building_gid", "use_class"), "building_gid")
-    return labelled.unionByName(
-        judged.where("NOT removed"), allowMissingColumns=True
-    ).select("gid", "removed", "building_gid", "use_class")
+    footprints = PolygonGrid(fold_copies(businesses, "building_gid", ["use_class"]), FOOTPRINT_CELL)
+    judged = materialize(footprints.summarize(addresses, veto="min(struct(building_gid, use_class))"))
+    TableFolder(spark, out_dir).publish({"addresses": judged.where("veto IS NULL").drop("veto")})
+    return judged.selectExpr("gid", "veto IS NOT NULL AS removed", "veto.*")
 
 
 def drop_without_building(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete addresses that touch no footprint, such as those of demolished houses."""
+    """Delete addresses that touch no footprint, such as those of demolished houses, and return the rest."""
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     standing = spatial_join(addresses, buildings, "semi", FOOTPRINT_CELL)
     return TableFolder(spark, out_dir).replace("addresses", standing).select(*_FLAT)
 
 
 def snap_to_building_centroid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move each address to the centroid of its building, since footprints are the more accurate layer."""
+    """Move each address to the centroid of its building, since footprints are the more accurate layer.
+
+    Returns every address with ``building_gid``, the lowest among those it touches. One without a
+    building stays where it is.
+    """
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     snapped = materialize(snap_to_centroid(with_building(addresses, footprint_grid(buildings)), buildings))
     TableFolder(spark, out_dir).publish({"addresses": snapped.select(*addresses.columns)})
@@ -92,17 +104,22 @@ def snap_to_building_centroid(spark: SparkSession, data_dir: str, out_dir: str |
 def snap_with_tolerance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = 10.0, crs: int = LOCAL_CRS
 ) -> DataFrame:
-    """Move each address to the nearest building within ``tolerance``, and delete the rest as demolished."""
+    """Move each address to the nearest building within ``tolerance``, and delete the rest as demolished.
+
+    Returns the remaining addresses at their building's centroid, and whether they were ``touching`` it.
+    """
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
-    snapped = materialize(
-        snap_to_centroid(BuildingGaps(buildings, crs, tolerance).nearest_building(addresses), buildings)
-    )
+    housed = BuildingGaps(buildings, crs, tolerance).nearest_building(addresses)
+    snapped = materialize(snap_to_centroid(housed, buildings))
     TableFolder(spark, out_dir).publish({"addresses": snapped.select(*addresses.columns)})
     return snapped.select("gid", "address", "building_gid", "touching", "geom.x", "geom.y")
 
 
 def dedupe_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the highest gid at each point, so that a building with many units is photographed once."""
+    """Keep the highest gid at each point, so that a building with many units is photographed once.
+
+    Returns the remaining addresses, each with the number of rows ``merged`` into it.
+    """
     kept = materialize(keep_last_per_point(read_table(spark, data_dir, "addresses")))
     TableFolder(spark, out_dir).publish({"addresses": kept.drop("merged")})
     return kept.select(*_FLAT, "merged")
@@ -111,25 +128,22 @@ def dedupe_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def normalize_match_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, names: NameRules = NameRules()
 ) -> DataFrame:
-    """Add names without units and compass prefixes to addresses and streets, so that the two can be matched."""
+    """Add names without units and compass prefixes to addresses and streets, so that the two can be matched.
+
+    Publishes both tables and returns the new columns of both. ``clean_name`` is for display and
+    ``match_name`` for joining. ``needs_review`` flags addresses that may still end in a unit.
+    """
     addresses, streets = read_tables(spark, data_dir, "addresses", "streets")
     address, street = names.strip_unit("address"), names.strip_compass("street_name")
+    added = ("clean_name", "match_name", "needs_review")
     tables = {
         "addresses": addresses.withColumns(
-            {
-                "clean_name": address,
-                "match_name": names.match_name("address"),
-                "needs_review": names.is_doubtful(address),
-            }
+            dict(zip(added, (address, names.match_name("address"), names.is_doubtful(address))))
         ),
-        "streets": streets.withColumns({"clean_name": street, "match_name": street, "needs_review": F.lit(False)}),
+        "streets": streets.withColumns(dict(zip(added, (street, street, F.lit(False))))),
     }
     written = TableFolder(spark, out_dir).publish(tables)
-    first, second = (
-        written.read(name).selectExpr(f"'{name}' AS layer", "gid", "clean_name", "match_name", "needs_review")
-        for name in tables
-    )
-    return first.union(second)
+    return union_all(written.read(name).selectExpr(f"'{name}' AS layer", "gid", *added) for name in tables)
 
 
 def clean_city_addresses(
@@ -137,7 +151,11 @@ def clean_city_addresses(
 ) -> DataFrame:
     """Turn the raw layers into one residential address per building, placed at its centroid.
 
+    A raw point must lie in a neighborhood, have a number, be on no land that rules out housing, and
+    touch a building. Of those that end up at one centroid the highest gid stays, without its unit.
+
     Also publishes the report of overlapping buildings and the streets without compass prefixes.
+    Returns the cleaned addresses under their raw gids, with their buildings.
     """
     raw, neighborhoods, landuse, buildings, streets = read_tables(
         spark, data_dir, "addresses_raw", "neighborhoods", "landuse_raw", "buildings", "streets"
@@ -145,7 +163,7 @@ def clean_city_addresses(
     cleaned, overlaps = side_by_side(
         spark,
         lambda: materialize(clean_addresses(with_address_text(raw), neighborhoods, landuse, buildings, settings)),
-        lambda: Stacks(buildings).overlapping_pairs(),
+        lambda: materialize(Stacks(buildings).overlap_report()),
     )
     TableFolder(spark, out_dir).publish(
         {
@@ -160,17 +178,18 @@ def clean_city_addresses(
 def merge_address_delivery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS, match_distance: float = 150.0
 ) -> DataFrame:
-    """Upsert a new delivery into the stored addresses, matching by text and nearness and keeping their keys.
+    """Upsert a new delivery into the stored addresses, keeping their keys although it shares none with them.
 
-    If ``out_dir`` already holds this merge, its record is returned and nothing is applied again.
+    A stored address moves to the newest record that has its text and lies within ``match_distance``.
+    Other records are inserted, and those without a point quarantined. Returns every address afterwards
+    with its ``action`` and the record used. If ``out_dir`` already holds this merge, it is not applied again.
     """
     stored, raw = read_tables(spark, data_dir, "addresses", "addresses_raw")
     out = TableFolder(spark, out_dir)
 
     def merge() -> Tables:
-        merged = materialize(
-            merge_delivery(stored, with_address_text(raw.where("geom IS NOT NULL")), crs, match_distance)
-        )
+        records = with_address_text(raw.where("geom IS NOT NULL"))
+        merged = materialize(merge_delivery(stored, records, crs, match_distance))
         return {
             "addresses": conform(merged, "addresses"),
             "address_merge_record": merged,
@@ -178,27 +197,25 @@ def merge_address_delivery(
         }
 
     # In place, the stored table is this job's own output, so only the delivery tells runs apart.
-    inputs = [raw] if out.is_at(data_dir) else [raw, stored]
-    record = out.run_stage(
-        "merge_delivery", input_token(inputs, crs, match_distance), merge
-    ).read("address_merge_record")
+    token = input_token([raw] if out.is_at(data_dir) else [raw, stored], crs, match_distance)
+    record = out.run_stage("merge_delivery", token, merge).read("address_merge_record")
     return record.select("action", "source_gid", "gid", "raw_gid", "address", "geom.x", "geom.y")
 
 
 def reproject_addresses(
     spark: SparkSession, data_dir: str, systems: Sequence[int] = (3734, 2270, 3747), zone_width: float = 4.0
 ) -> DataFrame:
-    """Give each address its position in several local systems, and convert the first one back.
+    """Give each address its position in several local systems, as ``x_<code>`` and ``y_<code>``.
 
     A transverse Mercator position is null more than ``zone_width`` degrees from its meridian.
+    ``back_x`` and ``back_y`` are the first system's position converted back, as a check.
     """
     projections = {srid: local_projection(srid) for srid in systems}
+    positions = {srid: XY(f"x_{srid}", f"y_{srid}") for srid in systems}
     points = read_table(spark, data_dir, "addresses").select("gid", "geom")
     for srid, system in projections.items():
-        position = XY(f"x_{srid}", f"y_{srid}")
-        points = with_plane(points, system, position)
+        points = with_plane(points, system, positions[srid])
         if isinstance(system, TransverseMercator):
             in_zone = F.abs(F.col("geom.x") - system.origin_lon) <= zone_width
-            points = points.withColumns({axis: F.when(in_zone, F.col(axis)) for axis in position})
-    first = systems[0]
-    return with_lon_lat(points, first, XY("back_x", "back_y"), XY(f"x_{first}", f"y_{first}")).drop("geom")
+            points = points.withColumns({axis: F.when(in_zone, F.col(axis)) for axis in positions[srid]})
+    return with_lon_lat(points, systems[0], XY.named("back"), positions[systems[0]]).drop("geom")

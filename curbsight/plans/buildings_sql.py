@@ -5,13 +5,15 @@ from curbsight.plans import geometry_sql as sql
 BUILDINGS_IN_TOWN = f"(FROM buildings SEMI JOIN {sql.polygons_touch('buildings', 'neighborhoods')} USING (gid))"
 
 BUILDING_OUTCOMES = f"""
-SELECT gid, CASE WHEN geom IS NULL THEN 'null_geom' WHEN gid IN (SELECT gid FROM {BUILDINGS_IN_TOWN}) THEN 'loaded' ELSE 'outside' END AS outcome
+SELECT gid, CASE WHEN geom IS NULL THEN 'null_geom'
+                 WHEN gid IN (SELECT gid FROM {BUILDINGS_IN_TOWN}) THEN 'loaded' ELSE 'outside' END AS outcome
 FROM buildings"""
 
 BUILDING_CENTROIDS = f"""
 WITH centres AS MATERIALIZED (SELECT *, struct_pack(x, y) AS geom FROM {sql.centroids("buildings")})
 SELECT gid, x, y, has_area,
-       IF(has_area, gid IN (SELECT gid FROM {sql.points_in("centres", "buildings")} WHERE gid = shape_gid), NULL) AS inside
+       IF(has_area, gid IN (SELECT gid FROM {sql.points_in("centres", "buildings")} WHERE gid = shape_gid),
+          NULL) AS inside
 FROM buildings LEFT JOIN centres USING (gid)"""
 
 OVERLAPPING_BUILDINGS = f"""
@@ -31,7 +33,8 @@ QUALIFY gid = max(gid) OVER copies"""
 BLOCKING_BUILDINGS = f"""
 WITH lines AS MATERIALIZED (FROM {sql.STORED_LINES}),
 blocked AS MATERIALIZED (
-    FROM {sql.touches("lines", "buildings", "addr_gid, req_gid")} QUALIFY count(*) OVER (PARTITION BY addr_gid, req_gid) > 1),
+    FROM {sql.touches("lines", "buildings", "addr_gid, req_gid")}
+    QUALIFY count(*) OVER (PARTITION BY addr_gid, req_gid) > 1),
 seen AS (SELECT addr_gid FROM lines ANTI JOIN blocked USING (addr_gid, req_gid))
 SELECT shape_gid AS building_gid, count(*) AS blocked_pairs, count(DISTINCT addr_gid) AS blocked_addresses,
        count(DISTINCT addr_gid) FILTER (addr_gid NOT IN (FROM seen)) AS hidden_addresses

@@ -7,23 +7,22 @@ again skips the stages that are finished; changing an input or a setting repeats
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.projection import PerRow
 from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import clean_addresses, with_address_text
-from curbsight.operators.frames import aggregate, empty_table, union_all
+from curbsight.operators.frames import aggregate, empty_table, lookup, union_all
 from curbsight.operators.integrity import Audit, IntegrityError
 from curbsight.operators.loading import (
     CITY,
-    CLIPPED_LAYERS,
+    LAYERS,
     SOURCE,
+    ZONE_GID,
     as_layer,
     clip_layers,
     judge_neighborhoods,
@@ -34,179 +33,140 @@ from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.operators.zones import clip, neighborhood_grid
 from curbsight.schemas import CITY_TABLES, PAIRS, conform
 from curbsight.session import side_by_side
-from curbsight.settings import LOCAL_CRS, CitySettings, FieldMapping
-from curbsight.sources.delivery import Srids, read_delivery, read_features
+from curbsight.settings import LOCAL_CRS, CitySettings, FieldMapping, cities_by_value
+from curbsight.sources.delivery import Delivery, Srids
 from curbsight.sources.scratch import materialize, materialize_counted
 from curbsight.sources.tables import Change, TableFolder, Tables, Version, input_token, read_tables
 
 # Systems in feet. A city without settings is measured in the first that any of its files uses, else in the last.
 MEASURING_SRIDS = (2270, LOCAL_CRS)
 
-Layers = Mapping[str, DataFrame]
+# In a run over many cities, these columns are part of every key.
+_SCOPE = [*CITY, "local_srid"]
+_CLEANED = ("addresses", "streets", "candidate_points")
+
+Layers = dict[str, DataFrame]
 
 
 def prepare_city(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, city: str = "city", settings: CitySettings = CitySettings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    city: str = "city",
+    settings: CitySettings = CitySettings(),
 ) -> DataFrame:
-    """Clean a city's raw layers, pair its homes with viewpoints and verify the result.
+    """Take one city from its raw layers to the crawler's tables: load, clean, pair and verify.
 
-    Publishes the eight tables, the closest-point table and the overlap report in ``out_dir/city``.
-    Returns each home with its number of viewpoints and their least and greatest distance.
+    Publishes the eight fixed tables, the closest-point table and the report of overlapping buildings
+    in ``out_dir/city``. Returns each cleaned address with its number of ``viewpoints`` and their
+    least and greatest distance.
     """
     if not re.fullmatch(r"\w[\w-]*", city):
         raise ValueError(f"the city's name becomes a folder, so it must look like 'tarnwick_oh', not {city!r}")
     inputs = read_tables(spark, data_dir, "addresses_raw", "neighborhoods", "landuse_raw", "buildings", "streets")
     raw, neighborhoods, landuse, buildings, streets = inputs
-    out = TableFolder(spark, f"{TableFolder(spark, out_dir).path}/{city}")
-    run = _Run(out, input_token(inputs, settings), {settings: F.lit(True)})
-
-    def load() -> Tables:
-        zones = neighborhood_grid(neighborhoods)
-        return {
-            "neighborhoods": conform(neighborhoods, "neighborhoods"),
-            "buildings": clip(conform(buildings, "buildings"), zones),
-            "loaded_streets": clip(conform(streets, "streets").dropna(), zones),
-            "pano_metadata": empty_table(spark, "pano_metadata"),
-            "screenshots": empty_table(spark, "screenshots"),
-        }
-
-    loaded = out.run_stage("load", run.token, load)
-    homes = run.clean_and_pair(
-        {
-            "addresses": with_address_text(raw),
-            "neighborhoods": neighborhoods,
-            "landuse": landuse,
-            "buildings": loaded.read("buildings"),
-            "streets": loaded.read("loaded_streets"),
-        }
-    )
-    out.run_stage("verify", run.token, partial(_verify, out))
-    return homes
+    out, token = TableFolder(spark, out_dir).subfolder(city), input_token(inputs, settings)
+
+    layers = {"addresses": with_address_text(raw), "neighborhoods": neighborhoods, "landuse": landuse}
+    loaded = out.run_stage("load", token, partial(_load_city, neighborhoods, buildings, streets))
+    layers |= {"buildings": loaded.read("buildings"), "streets": loaded.read("loaded_streets")}
+    cleaned = out.run_stage("clean", token, partial(_clean, layers, settings))
+    layers |= {name: cleaned.read(name) for name in _CLEANED}
+    paired = out.run_stage("pair", token, partial(_pair, layers, settings))
+    out.run_stage("verify", token, partial(_verify, out))
+    return paired.read("home_viewpoints")
 
 
 def prepare_cities_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None, settings: Mapping[
-        str, CitySettings
-    ] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    srids: Srids = None,
+    settings: Mapping[str, CitySettings] | None = None,
 ) -> DataFrame:
-    """Take all cities of a delivery from their files to their final pairs, in one run.
+    """Take all cities of a delivery from their downloaded files to their final pairs, in one run.
 
     ``settings`` holds the cities that differ from the defaults. Cities with equal settings share a
     plan in which the dataset is part of every join key, so they never affect each other. Unreadable
-    input is quarantined. Returns each home's source record and its number of viewpoints.
+    input is quarantined, and a layer that is missing counts as empty.
+
+    Publishes the fixed tables with a subfolder per city. Returns each cleaned address with its source
+    record and its number of ``viewpoints``.
     """
     settings = dict(sorted((settings or {}).items()))
-    files, out = read_delivery(spark, data_dir, srids), TableFolder(spark, out_dir)
-    named = defaultdict(list)
-    for city, its_settings in settings.items():
-        named[its_settings].append(city)
-    groups = {shared: F.col("dataset").isin(cities) for shared, cities in named.items()}
-    groups[CitySettings(PerRow("local_srid", MEASURING_SRIDS))] = ~F.col("dataset").isin(list(settings))
-    scope = [*CITY, "local_srid"]
-    run = _Run(out, input_token([files], srids, settings), groups, scope, files.select(*CITY).distinct())
-
-    def load() -> Tables:
-        fields = {city: its_settings.fields for city, its_settings in settings.items()}
-        labelled = materialize(
-            label_features(read_features(files), FieldMapping(), fields).join(_local_srids(files, settings), CITY)
-        )
-        clipped, hoods = side_by_side(spark, partial(clip_layers, labelled), partial(judge_neighborhoods, labelled))
-        zones = labelled.where("layer IN ('neighborhoods', 'landuse')").selectExpr(
-            "* EXCEPT (attributes, text)", "record_no AS gid"
-        )
-        refused = [
-            labelled.where("outcome != 'loaded'"),
-            hoods.where("outcome != 'loaded'").selectExpr(*CITY, *SOURCE, "'neighborhoods' AS layer", "outcome"),
-        ]
-        return run.per_city(
-            {
-                "loaded_features": union_all([clipped, zones]),
-                "neighborhoods": conform(hoods.where("outcome = 'loaded'"), "neighborhoods", keep=CITY),
-                "layers_quarantine": union_all(refused),
-            }
-        )
-
-    features = out.run_stage("load", run.token, load).read("loaded_features")
-    homes = run.clean_and_pair(
-        {layer: as_layer(features, layer, *scope, "gid") for layer in (*CLIPPED_LAYERS, "neighborhoods", "landuse")}
+    delivery, out = Delivery(spark, data_dir, srids, list(LAYERS)), TableFolder(spark, out_dir)
+    cities, token = side_by_side(
+        spark, partial(_local_srids, delivery.files, settings), partial(input_token, [delivery.files], srids, settings)
     )
-    sources = features.where("layer = 'addresses'").select(*scope, "gid", *SOURCE)
-    return homes.join(sources, [*scope, "gid"]).select(*SOURCE, "address", "viewpoints")
-
-
-@dataclass
-class _Run:
-    """The stages that every run shares. ``groups`` maps settings to the condition that picks their rows."""
-
-    out: TableFolder
-    token: str
-    groups: Mapping[CitySettings, Column]
-    scope: Sequence[str] = ()
-    cities: DataFrame | None = None
-
-    def clean_and_pair(self, layers: Layers) -> DataFrame:
-        cleaned = self._stage("clean", _clean, layers)
-        layers = (
-            {name: cleaned.read(name) for name in ("addresses", "streets", "candidate_points")}
-            | {"buildings": layers["buildings"]}
-        )
-        return self._stage("pair", _pair, layers).read("home_viewpoints")
-
-    def per_city(self, tables: Layers) -> Tables:
-        """In a run over many cities, replace only their rows, and give the fixed tables a subfolder for each."""
-        if self.cities is None:
-            return tables
-        return {
-            name: Change(rows, self.cities, partition_by=CITY if name in CITY_TABLES else ())
-            for name, rows in tables.items()
-        }
-
-    def _stage(
-        self, stage: str, build: Callable[[Layers, CitySettings, Sequence[str]], Layers], layers: Layers
-    ) -> Version:
-        def for_all_groups() -> Tables:
-            built = [
-                build({name: layer.where(members) for name, layer in layers.items()}, settings, self.scope)
-                for settings, members in self.groups.items()
-            ]
-            return self.per_city({name: union_all(tables[name] for tables in built) for name in built[0]})
-
-        return self.out.run_stage(stage, self.token, for_all_groups)
-
-
-def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str]) -> Layers:
+
+    def run_stage(stage: str, build: Callable[[], Layers]) -> Version:
+        return out.run_stage(stage, token, lambda: _replacing_cities(build(), cities.select(*CITY)))
+
+    features = run_stage("load", partial(_load_files, delivery, cities, settings)).read("loaded_features")
+    layers = {name: as_layer(features, name, *_SCOPE, "gid") for name in LAYERS}
+    cleaned = run_stage("clean", partial(_for_each_settings, _clean, layers, settings))
+    layers |= {name: cleaned.read(name) for name in _CLEANED}
+    homes = run_stage("pair", partial(_for_each_settings, _pair, layers, settings)).read("home_viewpoints")
+    sources = features.where("layer = 'addresses'").select(*CITY, "gid", *SOURCE)
+    return homes.join(sources, [*CITY, "gid"]).select(*SOURCE, "address", "viewpoints")
+
+
+def _load_city(neighborhoods: DataFrame, buildings: DataFrame, streets: DataFrame) -> Layers:
+    spark, zones = neighborhoods.sparkSession, neighborhood_grid(neighborhoods)
+    return {
+        "neighborhoods": conform(neighborhoods, "neighborhoods"),
+        "buildings": clip(conform(buildings, "buildings"), zones),
+        "loaded_streets": clip(conform(streets, "streets").dropna(), zones),
+        "pano_metadata": empty_table(spark, "pano_metadata"),
+        "screenshots": empty_table(spark, "screenshots"),
+    }
+
+
+def _load_files(delivery: Delivery, cities: DataFrame, settings: Mapping[str, CitySettings]) -> Layers:
+    fields = {city: its_settings.fields for city, its_settings in settings.items()}
+    labelled = materialize(label_features(delivery.features(), FieldMapping(), fields).join(cities, CITY))
+    clipped, hoods = side_by_side(
+        cities.sparkSession, partial(clip_layers, labelled), partial(judge_neighborhoods, labelled)
+    )
+    zones = labelled.where("layer IN ('neighborhoods', 'landuse')").selectExpr("* EXCEPT (attributes, text)", ZONE_GID)
+    refused_hoods = hoods.selectExpr(*CITY, "layer", *SOURCE, "outcome", "hood_name AS label", "geom AS polygons")
+    return {
+        "loaded_features": union_all([clipped, zones]),
+        "buildings": as_layer(clipped, "buildings", *_SCOPE, "gid"),
+        "neighborhoods": conform(hoods.where("outcome = 'loaded'"), "neighborhoods", keep=CITY),
+        "layers_quarantine": union_all([labelled.drop("local_srid"), refused_hoods]).where("outcome != 'loaded'"),
+    }
+
+
+def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) -> Layers:
+    """Clean the addresses, report overlapping buildings, and place points along the repaired streets."""
     buildings = layers["buildings"]
 
-    def homes() -> Layers:
-        cleaned = clean_addresses(
-            layers["addresses"], layers["neighborhoods"], layers["landuse"], buildings, settings, scope
-        )
-        return {"addresses": conform(cleaned, "addresses", keep=scope)}
-
-    def overlaps() -> Layers:
-        return {"overlapping_buildings": Stacks(buildings, scope).overlapping_pairs()}
-
-    def streets() -> Layers:
-        repaired = split_disjoint(
-            layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name")), scope
-        )
-        points = place_request_points(repaired, settings.crs, settings.spacing, scope)
-        return {
-            "streets": conform(repaired, "streets", keep=scope),
-            "candidate_points": conform(points, "request_points", keep=scope),
-        }
+    def homes() -> DataFrame:
+        zones = layers["neighborhoods"], layers["landuse"]
+        return materialize(clean_addresses(layers["addresses"], *zones, buildings, settings, scope))
+
+    def streets_and_points() -> tuple[DataFrame, DataFrame]:
+        renamed = layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name"))
+        repaired = split_disjoint(renamed, scope)
+        return repaired, place_request_points(repaired, settings.crs, settings.spacing, scope)
 
+    addresses, (streets, points), stacks = side_by_side(
+        buildings.sparkSession, homes, streets_and_points, partial(Stacks, buildings, scope)
+    )
     return {
-        name: rows
-        for tables in side_by_side(buildings.sparkSession, homes, overlaps, streets)
-        for name, rows in tables.items()
+        "addresses": conform(addresses, "addresses", keep=scope),
+        "streets": conform(streets, "streets", keep=scope),
+        "candidate_points": conform(points, "request_points", keep=scope),
+        "overlapping_buildings": stacks.overlap_report(),
     }
 
 
-def _pair(layers: Layers, settings: CitySettings, scope: Sequence[str]) -> Layers:
+def _pair(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) -> Layers:
+    """Pair the homes with viewpoints, and keep only the points that are used."""
     addresses, points, key = layers["addresses"], layers["candidate_points"], [*scope, "gid"]
     anchors = Anchors(addresses, points, layers["streets"], layers["buildings"], settings.crs, scope)
-    pairs = materialize(anchors.visible_pairs(settings.radius, settings.max_distance))
+    pairs = anchors.visible_pairs(settings.radius, settings.max_distance)
     views = aggregate(
         pairs.withColumnRenamed("addr_gid", "gid"),
         key,
@@ -222,7 +182,8 @@ def _pair(layers: Layers, settings: CitySettings, scope: Sequence[str]) -> Layer
     }
 
 
-def _verify(out: TableFolder) -> Tables:
+def _verify(out: TableFolder) -> Layers:
+    """Audit the published tables, and fail if any rule is broken."""
     audit = Audit(dict(zip(CITY_TABLES, read_tables(out.spark, out.path, *CITY_TABLES))))
     offending, count = materialize_counted(audit.offending_rows())
     summary = audit.summary(offending)
@@ -232,12 +193,30 @@ def _verify(out: TableFolder) -> Tables:
     return {"audit": summary}
 
 
+def _for_each_settings(
+    build: Callable[[Layers, CitySettings, Sequence[str]], Layers], layers: Layers, settings: Mapping[str, CitySettings]
+) -> Layers:
+    """Run ``build`` once for each distinct settings, on the rows of all cities that have them."""
+    groups = {shared: F.col("dataset").isin(cities) for shared, cities in cities_by_value(settings).items()}
+    groups[CitySettings(PerRow("local_srid", MEASURING_SRIDS))] = ~F.col("dataset").isin(list(settings))
+    built = [
+        build({name: layer.where(is_member) for name, layer in layers.items()}, shared, _SCOPE)
+        for shared, is_member in groups.items()
+    ]
+    return {name: union_all(tables[name] for tables in built) for name in built[0]}
+
+
+def _replacing_cities(tables: Layers, cities: DataFrame) -> Tables:
+    """Replace only the rows of these cities, and give the fixed tables a subfolder for each."""
+    return {
+        name: Change(rows, replaces=cities, partition_by=CITY if name in CITY_TABLES else ())
+        for name, rows in tables.items()
+    }
+
+
 def _local_srids(files: DataFrame, settings: Mapping[str, CitySettings]) -> DataFrame:
     """The system that each dataset is measured in; 0 if its settings give one that has no code."""
+    given = {name: city.crs if isinstance(city.crs, int) else 0 for name, city in settings.items()}
     in_use = " ".join(f"WHEN bool_or(srid = {srid}) THEN {srid}" for srid in MEASURING_SRIDS)
     found = aggregate(files, CITY, local_srid=f"CASE {in_use} ELSE {MEASURING_SRIDS[-1]} END")
-    if settings:
-        codes = [city.crs if isinstance(city.crs, int) else 0 for city in settings.values()]
-        given = F.map_from_arrays(F.lit(list(settings)), F.lit(codes))[F.col("dataset")]
-        found = found.withColumn("local_srid", F.coalesce(given, "local_srid"))
-    return materialize(found)
+    return materialize(found.withColumn("local_srid", F.coalesce(lookup(given, F.col("dataset")), "local_srid")))

@@ -1,4 +1,4 @@
-"""Jobs around the imagery crawl: what to visit next, what came back, and what it shows."""
+"""Jobs that run the imagery crawl: what to visit next, what came back, and how far it has got."""
 
 from __future__ import annotations
 
@@ -6,116 +6,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.geometry import distance
-from curbsight.operators.clusters import density_clusters
-from curbsight.operators.frames import aggregate
+from curbsight.operators.frames import aggregate, join_summary
 from curbsight.operators.layers import with_plane
 from curbsight.operators.nearest import PROBE, TARGET
 from curbsight.operators.pairing import as_homes, distinct_pairs, with_street_name
-from curbsight.operators.zones import memberships, neighborhood_grid, with_first_neighborhood
-from curbsight.schemas import PAIRS, SCORES
+from curbsight.operators.zones import first_neighborhoods, memberships
+from curbsight.schemas import PAIRS
 from curbsight.settings import LOCAL_CRS
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import Change, TableFolder, read_tables
 
-# A point still needs a visit unless the crawler got one of the two final answers for it.
+# A point is open, and still needs a visit, unless the crawler got one of the two final answers for it.
 IS_OPEN = "(status IS NULL OR status NOT IN ('ok', 'no_imagery'))"
 
-# Capture dates come as 2021-07, 2021-07-15 or 07/2021.
-_CAPTURE_MONTH = r"""CASE
-    WHEN capture_date RLIKE r'^[0-9]{4}-(0[1-9]|1[0-2])(-[0-9]{2})?\z' THEN left(capture_date, 7)
-    WHEN capture_date RLIKE r'^(0[1-9]|1[0-2])/[0-9]{4}\z' THEN concat(right(capture_date, 4), '-', left(capture_date, 2)) END"""
-
 
 def apply_crawl_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set each request point's status and panorama from its most recently fetched result."""
+    """Set each request point's status and panorama from its most recently fetched result.
+
+    A result without a panorama leaves the stored one. Results without a status or a known point are
+    quarantined. Publishes the points, and returns them with their ``attempts`` and whether they ``changed``.
+    """
     points, results = read_tables(spark, data_dir, "request_points", "crawl_results")
     answers = aggregate(
-        results.where("status IS NOT NULL AND req_gid IS NOT NULL"),
-        ["req_gid"],
+        results.where("status IS NOT NULL").withColumnRenamed("req_gid", "gid"),
+        ["gid"],
         newest="max(struct(fetched_at, result_id, status, pano_id))",
         attempts="count(DISTINCT result_id)",
     )
-    status, pano_id = "coalesce(newest.status, status)", "coalesce(newest.pano_id, pano_id)"
+    status, pano_id = F.coalesce("newest.status", "status"), F.coalesce("newest.pano_id", "pano_id")
     changes = {
         "status": status,
         "pano_id": pano_id,
-        "attempts": "coalesce(attempts, 0)",
-        "changed": f"NOT ({status} <=> status AND {pano_id} <=> pano_id)",
+        "attempts": F.coalesce("attempts", F.lit(0)),
+        "changed": ~(status.eqNullSafe(F.col("status")) & pano_id.eqNullSafe(F.col("pano_id"))),
     }
-    joined = points.join(answers.withColumnRenamed("req_gid", "gid"), "gid", "left")
-    updated = materialize(joined.withColumns({name: F.expr(sql) for name, sql in changes.items()}).drop("newest"))
-    ignored = results.join(points.selectExpr("gid AS req_gid", "true AS known"), "req_gid", "left").selectExpr(
-        *results.columns,
-        "CASE WHEN status IS NULL THEN 'no_status' WHEN req_gid IS NULL THEN 'no_point' WHEN known IS NULL THEN 'unknown_point' END AS reason",
+    updated = materialize(points.join(answers, "gid", "left").withColumns(changes).drop("newest"))
+
+    reason = """CASE WHEN status IS NULL THEN 'no_status' WHEN req_gid IS NULL THEN 'no_point'
+                     WHEN known IS NULL THEN 'unknown_point' END AS reason"""
+    ignored = (
+        results.join(points.selectExpr("gid AS req_gid", "true AS known"), "req_gid", "left")
+        .selectExpr(*results.columns, reason)
+        .where("reason IS NOT NULL")
     )
     TableFolder(spark, out_dir).publish(
-        {
-            "request_points": updated.select(*points.columns),
-            "crawl_results_quarantine": ignored.where("reason IS NOT NULL").distinct(),
-        }
+        {"request_points": updated.select(*points.columns), "crawl_results_quarantine": ignored.distinct()}
     )
-    return updated.select("gid", "status", "pano_id", "attempts", "changed")
+    return updated.select("gid", *changes)
 
 
 def mark_finished_neighborhoods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag a neighborhood as finished once its homes use some request points and none of these is open."""
+    """Flag a neighborhood as finished once its homes use some request points and none of these is open.
+
+    Publishes the neighborhoods, and returns them with the old and new flag and both counts.
+    """
     neighborhoods, addresses, pairs, points = read_tables(
         spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points"
     )
     used = (
-        distinct_pairs(pairs)
-        .join(memberships(addresses, neighborhoods), "addr_gid")
+        join_summary(distinct_pairs(pairs), memberships(addresses, neighborhoods), ["addr_gid"])
         .selectExpr("hood_gid AS gid", "req_gid")
         .distinct()
+        .join(points.selectExpr("gid AS req_gid", f"{IS_OPEN} AS open"), "req_gid")
     )
-    states = used.join(points.selectExpr("gid AS req_gid", f"{IS_OPEN} AS open"), "req_gid")
-    counts = aggregate(states, ["gid"], point_count="count(*)", open_count="count_if(open)")
-    marked = (
+    marked = materialize(
         neighborhoods.withColumnRenamed("finished", "was_finished")
-        .join(counts, "gid", "left")
+        .join(aggregate(used, ["gid"], point_count="count(*)", open_count="count_if(open)"), "gid", "left")
         .fillna(0, ["point_count", "open_count"])
+        .selectExpr("*", "point_count > 0 AND open_count = 0 AS finished")
     )
-    marked = materialize(marked.selectExpr("*", "point_count > 0 AND open_count = 0 AS finished"))
     TableFolder(spark, out_dir).publish({"neighborhoods": marked.select(*neighborhoods.columns)})
     return marked.select("gid", "hood_name", "was_finished", "point_count", "open_count", "finished")
 
 
 def crawl_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the open request points of unfinished neighborhoods, with one subfolder per neighborhood."""
+    """List the open request points that homes in unfinished neighborhoods use, for the crawler to visit.
+
+    A point comes once, under the lowest such neighborhood, with the number of those homes. The list
+    is published with one subfolder per neighborhood, so each can be read alone.
+    """
     neighborhoods, addresses, pairs, points, streets = read_tables(
         spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points", "streets"
     )
-    unfinished = neighborhood_grid(neighborhoods.where("finished IS NOT TRUE"))
-    homes = (
-        with_first_neighborhood(addresses.select("gid", "geom"), unfinished)
-        .selectExpr("gid AS addr_gid", "hood_gid")
-        .dropna()
-    )
+    homes = first_neighborhoods(addresses, neighborhoods.where("finished IS NOT TRUE"), "addr_gid")
     wanted = aggregate(
-        distinct_pairs(pairs).join(homes, "addr_gid"), ["req_gid"], hood_gid="min(hood_gid)", address_count="count(*)"
-    )
-    visits = with_street_name(
-        wanted.join(points.where(IS_OPEN).withColumnRenamed("gid", "req_gid"), "req_gid"), streets
+        join_summary(distinct_pairs(pairs), homes, ["addr_gid"]),
+        ["req_gid"],
+        hood_gid="min(hood_gid)",
+        address_count="count(*)",
     )
+    open_points = points.where(IS_OPEN).withColumnRenamed("gid", "req_gid")
+    visits = with_street_name(wanted.join(open_points, "req_gid"), streets)
     visits = materialize(visits.select("req_gid", "hood_gid", "street_name", "address_count", "geom.x", "geom.y"))
     TableFolder(spark, out_dir).publish({"crawl_worklist": Change(visits, partition_by=["hood_gid"])})
     return visits
 
 
 def screenshot_worklist(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
-    """List the pictures still to be cut from downloaded panoramas, and how far to turn the camera for each."""
+    """List the pictures still to be cut from downloaded panoramas, and where each home lies in them.
+
+    ``bearing`` is the direction from the camera to the home, in degrees clockwise from the local
+    system's north. ``turn`` is how far that is from the camera's heading, from -180 to below 180.
+    """
     pairs, addresses, points, panoramas, screenshots = read_tables(
         spark, data_dir, PAIRS, "addresses", "request_points", "pano_metadata", "screenshots"
     )
     view = ["addr_gid", "pano_id"]
-    views = (
-        distinct_pairs(pairs)
-        .join(points.selectExpr("gid AS req_gid", "pano_id").dropna(), "req_gid")
-        .select(*view)
-        .distinct()
-    )
+    imaged = distinct_pairs(pairs).join(points.selectExpr("gid AS req_gid", "pano_id").dropna(), "req_gid")
     return (
-        views.join(screenshots.select(*view).distinct(), view, "anti")
+        imaged.select(*view)
+        .distinct()
+        .join(screenshots.select(*view).distinct(), view, "anti")
         .join(with_plane(panoramas.where("downloaded"), crs, TARGET), "pano_id")
         .join(as_homes(addresses, crs), "addr_gid")
         .withColumn("dist", distance(PROBE, TARGET))
@@ -125,7 +126,10 @@ def screenshot_worklist(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS
 
 
 def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per neighborhood the homes that have a viewpoint, imagery and a screenshot."""
+    """Count per neighborhood the homes that have a viewpoint, imagery and a screenshot.
+
+    A home counts in every neighborhood it touches. ``coverage`` is the share of homes with a viewpoint.
+    """
     neighborhoods, addresses, pairs, points, panoramas, screenshots = read_tables(
         spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points", "pano_metadata", "screenshots"
     )
@@ -133,55 +137,13 @@ def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     viewpoints = points.join(imaged, "gid", "left").selectExpr("gid AS req_gid", "imaged")
     paired = aggregate(distinct_pairs(pairs).join(viewpoints, "req_gid"), ["addr_gid"], imaged="count(imaged) > 0")
     pictured = screenshots.select("addr_gid").distinct().withColumn("pictured", F.lit(True))
-    homes = memberships(addresses, neighborhoods).join(paired, "addr_gid", "left").join(pictured, "addr_gid", "left")
     counts = aggregate(
-        homes, [
-            "hood_gid"
-        ], address_count="count(*)", paired="count(imaged)", with_imagery="count_if(imaged)", with_screenshot="count(pictured)"
+        memberships(addresses, neighborhoods).join(paired, "addr_gid", "left").join(pictured, "addr_gid", "left"),
+        ["hood_gid"],
+        address_count="count(*)",
+        paired="count(imaged)",
+        with_imagery="count_if(imaged)",
+        with_screenshot="count(pictured)",
     )
     report = neighborhoods.selectExpr("gid AS hood_gid", "hood_name").join(counts, "hood_gid", "left").fillna(0)
     return report.selectExpr("*", "try_divide(paired, address_count) AS coverage")
-
-
-def neighborhood_distress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the picture scores per neighborhood, so that a home counts once however often it was photographed."""
-    screenshots, addresses, neighborhoods = read_tables(spark, data_dir, "screenshots", "addresses", "neighborhoods")
-    means = {score: f"avg(double({score}))" for score in SCORES}
-    homes = aggregate(screenshots, ["addr_gid"], distressed="bool_or(distress_class IN ('major', 'severe'))", **means)
-    placed = memberships(addresses, neighborhoods).join(homes, "addr_gid")
-    summary = aggregate(
-        placed, ["hood_gid"], address_count="count(*)", distressed_count="count_if(distressed)", **means
-    )
-    return (
-        neighborhoods.selectExpr("gid AS hood_gid")
-        .join(summary, "hood_gid", "left")
-        .fillna(0, ["address_count", "distressed_count"])
-    )
-
-
-def address_distress_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each home's mean patch score between its oldest and its newest month of imagery."""
-    screenshots, panoramas = read_tables(spark, data_dir, "screenshots", "pano_metadata")
-    dated = panoramas.selectExpr("pano_id", f"{_CAPTURE_MONTH} AS month").dropna()
-    scored = screenshots.select("addr_gid", "pano_id", "patch_distress").dropna().join(dated, "pano_id")
-    return aggregate(
-        aggregate(scored, ["addr_gid", "month"], score="avg(double(patch_distress))"),
-        ["addr_gid"],
-        months="count(*)",
-        first_month="min(month)",
-        last_month="max(month)",
-        first_score="min_by(score, month)",
-        last_score="max_by(score, month)",
-    ).where("months > 1")
-
-
-def distress_clusters(
-    spark: SparkSession, data_dir: str, min_score: float = 0.5, radius: float = 150.0, min_neighbors: int = 3, crs: int = LOCAL_CRS
-) -> DataFrame:
-    """Find dense pockets of homes that look boarded up or covered by a tarp."""
-    screenshots, addresses = read_tables(spark, data_dir, "screenshots", "addresses")
-    flagged = (
-        screenshots.where(F.greatest("board_prob", "tarp_prob") >= min_score).selectExpr("addr_gid AS gid").distinct()
-    )
-    homes = with_plane(addresses.join(flagged, "gid", "semi"), crs, PROBE).select("gid", *PROBE)
-    return density_clusters(homes, radius, min_neighbors).withColumnRenamed("gid", "addr_gid")

@@ -3,16 +3,16 @@
 from curbsight.plans import geometry_sql as sql
 
 _OPEN = "coalesce(status, '') NOT IN ('ok', 'no_imagery')"
-_MEANS = ", ".join(
-    f"avg({score}) AS {score}" for score in ("patch_distress", "veg_distress", "board_prob", "tarp_prob")
-)
 
 POINTS_AFTER_CRAWL = """
 WITH deciding AS (
-    SELECT *, count(*) OVER (PARTITION BY req_gid) AS attempts FROM (SELECT DISTINCT * FROM crawl_results WHERE status IS NOT NULL)
+    SELECT *, count(*) OVER (PARTITION BY req_gid) AS attempts
+    FROM (SELECT DISTINCT * FROM crawl_results WHERE status IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY req_gid ORDER BY fetched_at DESC, result_id DESC) = 1)
-SELECT gid, coalesce(d.status, p.status) AS status, coalesce(d.pano_id, p.pano_id) AS pano_id, coalesce(attempts, 0) AS attempts,
-       coalesce(d.status, p.status) IS DISTINCT FROM p.status OR coalesce(d.pano_id, p.pano_id) IS DISTINCT FROM p.pano_id AS changed
+SELECT gid, coalesce(d.status, p.status) AS status, coalesce(d.pano_id, p.pano_id) AS pano_id,
+       coalesce(attempts, 0) AS attempts,
+       coalesce(d.status, p.status) IS DISTINCT FROM p.status
+       OR coalesce(d.pano_id, p.pano_id) IS DISTINCT FROM p.pano_id AS changed
 FROM request_points p LEFT JOIN deciding d ON req_gid = gid"""
 
 FINISHED_NEIGHBORHOODS = f"""
@@ -23,15 +23,18 @@ LEFT JOIN addr_req_point_join USING (addr_gid) LEFT JOIN request_points p ON p.g
 GROUP BY n.gid, hood_name, n.finished"""
 
 CRAWL_WORKLIST = f"""
-SELECT req_gid, min(hood_gid) AS hood_gid, street_name, count(DISTINCT addr_gid) AS address_count, p.geom.x AS x, p.geom.y AS y
+SELECT req_gid, min(hood_gid) AS hood_gid, street_name, count(DISTINCT addr_gid) AS address_count,
+       p.geom.x AS x, p.geom.y AS y
 FROM {sql.RESIDENTS} JOIN neighborhoods n ON hood_gid = n.gid JOIN addr_req_point_join USING (addr_gid)
 JOIN request_points p ON p.gid = req_gid LEFT JOIN streets s ON s.gid = street_gid
 WHERE finished IS NOT TRUE AND {_OPEN} GROUP BY ALL"""
 
 SCREENSHOT_WORKLIST = f"""
 WITH wanted AS (
-    SELECT addr_gid, pano_id FROM addr_req_point_join JOIN request_points ON gid = req_gid EXCEPT SELECT addr_gid, pano_id FROM screenshots)
-SELECT addr_gid, pano_id, {sql.apart("a", "p")} AS dist, IF(dist > 0, (degrees(atan2(a.px - p.px, a.py - p.py)) + 360) % 360, NULL) AS bearing,
+    SELECT addr_gid, pano_id FROM addr_req_point_join JOIN request_points ON gid = req_gid
+    EXCEPT SELECT addr_gid, pano_id FROM screenshots)
+SELECT addr_gid, pano_id, {sql.apart("a", "p")} AS dist,
+       IF(dist > 0, (degrees(atan2(a.px - p.px, a.py - p.py)) + 360) % 360, NULL) AS bearing,
        bearing - heading - 360 * floor((bearing - heading + 180) / 360) AS turn
 FROM wanted JOIN {sql.located("pano_metadata")} p USING (pano_id) JOIN {sql.located("addresses")} a ON a.gid = addr_gid
 WHERE downloaded"""
@@ -44,29 +47,3 @@ SELECT gid AS hood_gid, hood_name, count(addr_gid) AS address_count,
        count(*) FILTER (addr_gid IN (SELECT addr_gid FROM screenshots)) AS with_screenshot,
        paired / nullif(address_count, 0) AS coverage
 FROM neighborhoods LEFT JOIN {sql.RESIDENTS} ON hood_gid = gid GROUP BY gid, hood_name"""
-
-NEIGHBORHOOD_DISTRESS = f"""
-WITH homes AS (
-    SELECT hood_gid, addr_gid, bool_or(distress_class IN ('major', 'severe')) AS distressed, {_MEANS}
-    FROM screenshots JOIN {sql.RESIDENTS} USING (addr_gid) GROUP BY ALL)
-SELECT gid AS hood_gid, count(addr_gid) AS address_count, count(*) FILTER (distressed) AS distressed_count, {_MEANS}
-FROM neighborhoods LEFT JOIN homes ON hood_gid = gid GROUP BY gid"""
-
-DISTRESS_CHANGE = r"""
-WITH monthly AS (
-    SELECT addr_gid, regexp_replace(capture_date, '^(\d\d)/(\d{4})$', '\2-\1')[:7] AS month, avg(patch_distress) AS score
-    FROM screenshots JOIN pano_metadata USING (pano_id)
-    WHERE addr_gid IS NOT NULL AND patch_distress IS NOT NULL AND month[6:] BETWEEN '01' AND '12'
-      AND regexp_full_match(capture_date, '\d{4}-\d\d(-\d\d)?|\d\d/\d{4}') GROUP BY ALL)
-SELECT addr_gid, count(*) AS months, min(month) AS first_month, max(month) AS last_month,
-       arg_min(score, month) AS first_score, arg_max(score, month) AS last_score
-FROM monthly GROUP BY addr_gid HAVING months > 1"""
-
-DISTRESS_CLUSTERS = f"""
-WITH homes AS MATERIALIZED (
-    FROM {sql.located("addresses")} WHERE gid IN (SELECT addr_gid FROM screenshots WHERE board_prob >= 0.5 OR tarp_prob >= 0.5)),
-near AS MATERIALIZED (SELECT a.gid AS a, b.gid AS b FROM homes a, homes b WHERE {sql.apart("a", "b")} <= 150),
-cores AS MATERIALIZED (SELECT a AS gid FROM near GROUP BY a HAVING count(*) > 3),
-clusters AS (FROM {sql.reachable("cores", "(FROM near WHERE a IN (FROM cores) AND b IN (FROM cores))")})
-SELECT a AS addr_gid, CASE WHEN bool_or(gid = a) THEN 'core' WHEN count(gid) > 0 THEN 'border' ELSE 'noise' END AS role, min(lowest) AS cluster_gid
-FROM near LEFT JOIN clusters ON gid = b GROUP BY a"""

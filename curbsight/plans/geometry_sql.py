@@ -1,7 +1,7 @@
 """Building blocks of the DuckDB statements that the tests compare the jobs with.
 
-Each ``*_sql`` module states the results of the jobs beside it by brute force: no grid, no search
-tree and no code shared with the jobs. Functions take and return parenthesized subqueries or names.
+Each ``*_sql`` module states the results of the jobs beside it by brute force: no grid, no box
+search and no code shared with the jobs. Functions take and return parenthesized subqueries or names.
 """
 
 from __future__ import annotations
@@ -26,22 +26,17 @@ def without_compass(text: str) -> str:
 
 
 class Cone:
-    """The textbook formulas of a Lambert conformal conic zone. Latitudes are degrees and minutes."""
-
-    def __init__(
-        self,
-        origin: tuple[int, int],
-        meridian: float,
-        north: tuple[int, int],
-        south: tuple[int, int],
-        easting: float,
-        unit: str,
-    ):
-        origin_lat, first, second = (f"({degrees} + {minutes} / 60)" for degrees, minutes in (origin, north, south))
-        self.meridian, self.false_easting = meridian, easting
+    """The textbook formulas of a Lambert conformal conic zone.
+
+    ``latitudes`` are the origin's and the two standard parallels', as degrees and minutes.
+    """
+
+    def __init__(self, latitudes: list[tuple[int, int]], meridian: float, false_easting: float, unit: str):
+        origin, first, second = (f"({degrees} + {minutes} / 60)" for degrees, minutes in latitudes)
+        self.meridian, self.false_easting = meridian, false_easting
         self.n = f"(ln({self._m(first)} / {self._m(second)}) / ln({self._t(first)} / {self._t(second)}))"
         self.scale = f"(6378137 / ({unit}) * {self._m(first)} / ({self.n} * pow({self._t(first)}, {self.n})))"
-        self.origin_radius = self._radius(origin_lat)
+        self.origin_radius = self._radius(origin)
 
     def easting(self, lon: str, lat: str) -> str:
         return f"({self.false_easting} + {self._radius(lat)} * sin({self.n} * radians({lon} - ({self.meridian}))))"
@@ -53,7 +48,8 @@ class Cone:
         return f"({self.meridian} + degrees(atan2({x} - {self.false_easting}, {self.origin_radius} - {y}) / {self.n}))"
 
     def latitude(self, x: str, y: str) -> str:
-        t = f"pow(sqrt(pow({x} - {self.false_easting}, 2) + pow({self.origin_radius} - {y}, 2)) / {self.scale}, 1 / {self.n})"
+        radius = f"sqrt(pow({x} - {self.false_easting}, 2) + pow({self.origin_radius} - {y}, 2))"
+        t = f"pow({radius} / {self.scale}, 1 / {self.n})"
         better = f"pi() / 2 - 2 * atan(t * {self._squeeze('guess')})"
         return f"degrees(list_reduce(list_resize([0.7e0], 12, {t}), lambda guess, t: {better}))"
 
@@ -70,8 +66,8 @@ class Cone:
         return f"pow((1 - {ECCENTRICITY} * sin({angle})) / (1 + {ECCENTRICITY} * sin({angle})), {ECCENTRICITY} / 2)"
 
 
-OHIO_NORTH = Cone((39, 40), -82.5, (41, 42), (40, 26), 1968500, "1200 / 3937")
-OREGON_SOUTH = Cone((41, 40), -120.5, (44, 0), (42, 20), 4921259.843, "0.3048e0")
+OHIO_NORTH = Cone([(39, 40), (41, 42), (40, 26)], -82.5, 1968500, "1200 / 3937")
+OREGON_SOUTH = Cone([(41, 40), (44, 0), (42, 20)], -120.5, 4921259.843, "0.3048e0")
 
 
 def in_feet(lon: str, lat: str, x: str = "px", y: str = "py") -> str:
@@ -80,49 +76,56 @@ def in_feet(lon: str, lat: str, x: str = "px", y: str = "py") -> str:
 
 
 def located(points: str) -> str:
+    """Add each point's position in the local plane."""
     return f"(SELECT *, {in_feet('geom.x', 'geom.y')} FROM {points})"
 
 
 def apart(a: str, b: str) -> str:
+    """The feet between two located rows."""
     return f"sqrt(({a}.px - {b}.px) * ({a}.px - {b}.px) + ({a}.py - {b}.py) * ({a}.py - {b}.py))"
 
 
 def segments_of_paths(paths: str) -> str:
     """Replace each row's ``path`` by its segments."""
-    return f"""(SELECT * EXCLUDE (a, b), a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2 FROM (
-        SELECT * EXCLUDE (path), unnest(range(1, len(path))) AS step, unnest(path[:-2]) AS a, unnest(path[2:]) AS b FROM {paths}))"""
+    return f"""(
+        SELECT * EXCLUDE (a, b), a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2 FROM (
+            SELECT * EXCLUDE (path), unnest(range(1, len(path))) AS step, unnest(path[:-2]) AS a, unnest(path[2:]) AS b
+            FROM {paths}))"""
 
 
 def pieces(streets: str) -> str:
+    """One ``path`` per piece."""
     return f"(SELECT gid, generate_subscripts(geom, 1) AS piece_no, unnest(geom) AS path FROM {streets})"
 
 
 def line_segments(streets: str) -> str:
+    """The segments of all pieces."""
     return segments_of_paths(pieces(streets))
 
 
 def ring_segments(polygons: str) -> str:
-    return segments_of_paths(f"""(SELECT gid, polygon_no, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS path
+    """The segments of all rings."""
+    return segments_of_paths(f"""(
+        SELECT gid, polygon_no, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS path
         FROM (SELECT gid, generate_subscripts(geom, 1) AS polygon_no, unnest(geom) AS rings FROM {polygons}))""")
 
 
-def point_segments(points: str) -> str:
-    return f"(SELECT gid, geom.x AS x1, geom.y AS y1, geom.x AS x2, geom.y AS y2 FROM {points})"
-
-
 def measured(segments: str) -> str:
     """Add each segment's projected ends and ``feet``."""
-    return f"""(SELECT *, sqrt((px2 - px1) * (px2 - px1) + (py2 - py1) * (py2 - py1)) AS feet
+    return f"""(
+        SELECT *, sqrt((px2 - px1) * (px2 - px1) + (py2 - py1) * (py2 - py1)) AS feet
         FROM (SELECT *, {in_feet("x1", "y1", "px1", "py1")}, {in_feet("x2", "y2", "px2", "py2")} FROM {segments}))"""
 
 
 def boxes(polygons: str) -> str:
-    return f"""(SELECT gid, min(v.x) AS min_x, min(v.y) AS min_y, max(v.x) AS max_x, max(v.y) AS max_y
+    """Each row's bounding box."""
+    return f"""(
+        SELECT gid, min(v.x) AS min_x, min(v.y) AS min_y, max(v.x) AS max_x, max(v.y) AS max_y
         FROM (SELECT gid, unnest(flatten(flatten(geom))) AS v FROM {polygons}) GROUP BY gid)"""
 
 
 def touches(segments: str, polygons: str, key: str = "gid") -> str:
-    """Distinct ``key`` and ``shape_gid`` where a segment meets a ring, or starts in a shell and in none of its holes."""
+    """Distinct ``key`` and ``shape_gid`` where a segment meets a ring, or starts in a shell and in no hole."""
 
     def side(line: str, x: str, y: str) -> str:
         return f"sign(({line}.x2 - {line}.x1) * ({y} - {line}.y1) - ({line}.y2 - {line}.y1) * ({x} - {line}.x1))"
@@ -132,54 +135,68 @@ def touches(segments: str, polygons: str, key: str = "gid") -> str:
         for axis in "xy"
         for a, b in ("se", "es")
     )
-    return f"""(SELECT DISTINCT {key}, shape_gid FROM (
-        SELECT {key}, shape_gid, s.x1, s.y1, s.x2, s.y2, polygon_no, ring_no,
-               bool_or({overlap} AND {side("s", "e.x1", "e.y1")} * {side("s", "e.x2", "e.y2")} <= 0
-                                 AND {side("e", "s.x1", "s.y1")} * {side("e", "s.x2", "s.y2")} <= 0) AS meets,
-               count_if((e.y1 > s.y1) != (e.y2 > s.y1) AND {side("e", "s.x1", "s.y1")} = sign(e.y2 - e.y1)) % 2 = 1 AS within
-        FROM (SELECT DISTINCT {key}, x1, y1, x2, y2 FROM {segments}) s
-        JOIN (SELECT * RENAME (gid AS shape_gid) FROM {boxes(polygons)}) b
-          ON least(s.x1, s.x2) <= max_x AND greatest(s.x1, s.x2) >= min_x AND least(s.y1, s.y2) <= max_y AND greatest(s.y1, s.y2) >= min_y
-        JOIN (SELECT * RENAME (gid AS shape_gid) FROM {ring_segments(polygons)}) e USING (shape_gid)
-        GROUP BY ALL)
+    return f"""(
+        SELECT DISTINCT {key}, shape_gid FROM (
+            SELECT {key}, shape_gid, s.x1, s.y1, s.x2, s.y2, polygon_no, ring_no,
+                   bool_or({overlap} AND {side("s", "e.x1", "e.y1")} * {side("s", "e.x2", "e.y2")} <= 0
+                                     AND {side("e", "s.x1", "s.y1")} * {side("e", "s.x2", "s.y2")} <= 0) AS meets,
+                   count_if((e.y1 > s.y1) != (e.y2 > s.y1)
+                            AND {side("e", "s.x1", "s.y1")} = sign(e.y2 - e.y1)) % 2 = 1 AS within
+            FROM (SELECT DISTINCT {key}, x1, y1, x2, y2 FROM {segments}) s
+            JOIN (SELECT * RENAME (gid AS shape_gid) FROM {boxes(polygons)}) b
+              ON least(s.x1, s.x2) <= max_x AND greatest(s.x1, s.x2) >= min_x
+             AND least(s.y1, s.y2) <= max_y AND greatest(s.y1, s.y2) >= min_y
+            JOIN (SELECT * RENAME (gid AS shape_gid) FROM {ring_segments(polygons)}) e USING (shape_gid)
+            GROUP BY ALL)
         GROUP BY {key}, shape_gid, x1, y1, x2, y2, polygon_no
         HAVING bool_or(meets) OR bool_and(within = (ring_no = 1)))"""
 
 
 def points_in(points: str, polygons: str) -> str:
-    return touches(point_segments(points), polygons)
+    """Each point's ``gid`` with the ``shape_gid`` of every polygon that it touches."""
+    return touches(f"(SELECT gid, geom.x AS x1, geom.y AS y1, geom.x AS x2, geom.y AS y2 FROM {points})", polygons)
 
 
 def first_touched(points: str, polygons: str, name: str) -> str:
+    """Each point's lowest touched polygon, as ``name``."""
     return f"(SELECT gid, min(shape_gid) AS {name} FROM {points_in(points, polygons)} GROUP BY gid)"
 
 
 def polygons_touch(left: str, right: str) -> str:
-    return f"(FROM {touches(ring_segments(left), right)} UNION SELECT shape_gid, gid FROM {touches(ring_segments(right), left)})"
+    """The pairs in which either polygon's outline touches the other polygon."""
+    return f"""(
+        FROM {touches(ring_segments(left), right)}
+        UNION SELECT shape_gid, gid FROM {touches(ring_segments(right), left)})"""
 
 
 def centroids(polygons: str) -> str:
     """``gid``, ``x``, ``y`` and ``has_area`` of every polygon row with a geometry."""
 
     def centre(axis: str) -> str:
-        return f"""origin.{axis} + CASE WHEN sum(turn * area) > 0 THEN sum(turn * area_{axis}) / (3 * sum(turn * area))
-                                        WHEN sum(length) > 0 THEN sum(length_{axis}) / (2 * sum(length)) ELSE 0 END AS {axis}"""
-
-    return f"""(SELECT gid, {centre("x")}, {centre("y")}, sum(turn * area) > 0 AS has_area FROM (
-        SELECT gid, origin, sum(wedge) AS area, sum((u1 + u2) * wedge) AS area_x, sum((v1 + v2) * wedge) AS area_y,
-               sum(span) AS length, sum((u1 + u2) * span) AS length_x, sum((v1 + v2) * span) AS length_y,
-               sign(sum(wedge)) * IF(ring_no = 1, 1, -1) AS turn
-        FROM (SELECT *, x1 - origin.x AS u1, y1 - origin.y AS v1, x2 - origin.x AS u2, y2 - origin.y AS v2,
-                     u1 * v2 - u2 * v1 AS wedge, sqrt(pow(u2 - u1, 2) + pow(v2 - v1, 2)) AS span
-              FROM {ring_segments(polygons)} JOIN (SELECT gid, geom[1][1][1] AS origin FROM {polygons}) USING (gid))
-        GROUP BY gid, origin, polygon_no, ring_no) GROUP BY gid, origin)"""
+        return f"""origin.{axis} + CASE
+            WHEN sum(turn * area) > 0 THEN sum(turn * area_{axis}) / (3 * sum(turn * area))
+            WHEN sum(length) > 0 THEN sum(length_{axis}) / (2 * sum(length)) ELSE 0 END AS {axis}"""
+
+    return f"""(
+        SELECT gid, {centre("x")}, {centre("y")}, sum(turn * area) > 0 AS has_area FROM (
+            SELECT gid, origin, sum(wedge) AS area, sum((u1 + u2) * wedge) AS area_x, sum((v1 + v2) * wedge) AS area_y,
+                   sum(span) AS length, sum((u1 + u2) * span) AS length_x, sum((v1 + v2) * span) AS length_y,
+                   sign(sum(wedge)) * IF(ring_no = 1, 1, -1) AS turn
+            FROM (SELECT *, x1 - origin.x AS u1, y1 - origin.y AS v1, x2 - origin.x AS u2, y2 - origin.y AS v2,
+                         u1 * v2 - u2 * v1 AS wedge, sqrt(pow(u2 - u1, 2) + pow(v2 - v1, 2)) AS span
+                  FROM {ring_segments(polygons)} JOIN (SELECT gid, geom[1][1][1] AS origin FROM {polygons}) USING (gid))
+            GROUP BY gid, origin, polygon_no, ring_no)
+        GROUP BY gid, origin)"""
 
 
 def wall_gaps(addresses: str, reach: float) -> str:
     """``gid``, ``building_gid`` and ``gap`` for buildings with a wall within ``reach`` feet."""
-    return f"""(SELECT gid, building_gid, min(sqrt(pow(px - px1 - t * (px2 - px1), 2) + pow(py - py1 - t * (py2 - py1), 2))) AS gap
+    return f"""(
+        SELECT gid, building_gid,
+               min(sqrt(pow(px - px1 - t * (px2 - px1), 2) + pow(py - py1 - t * (py2 - py1), 2))) AS gap
         FROM (SELECT a.gid, e.gid AS building_gid, px, py, px1, py1, px2, py2,
-                     IF(feet = 0, 0, least(1, greatest(0, ((px - px1) * (px2 - px1) + (py - py1) * (py2 - py1)) / (feet * feet)))) AS t
+                     IF(feet = 0, 0, least(1, greatest(0,
+                        ((px - px1) * (px2 - px1) + (py - py1) * (py2 - py1)) / (feet * feet)))) AS t
               FROM {located(addresses)} a JOIN {measured(ring_segments("buildings"))} e
                 ON px BETWEEN least(px1, px2) - {reach} AND greatest(px1, px2) + {reach}
                AND py BETWEEN least(py1, py2) - {reach} AND greatest(py1, py2) + {reach})
@@ -188,13 +205,16 @@ def wall_gaps(addresses: str, reach: float) -> str:
 
 def sightlines(addresses: str, points: str, condition: str = "true", source: str = "") -> str:
     """Address and point pairs that meet ``condition``, with their segment and ``dist``."""
-    return f"""(SELECT a.gid AS addr_gid, p.gid AS req_gid, {apart("a", "p")} AS dist, a.geom.x AS x1, a.geom.y AS y1, p.geom.x AS x2, p.geom.y AS y2
+    return f"""(
+        SELECT a.gid AS addr_gid, p.gid AS req_gid, {apart("a", "p")} AS dist,
+               a.geom.x AS x1, a.geom.y AS y1, p.geom.x AS x2, p.geom.y AS y2
         FROM {source} {located(addresses)} a, {located(points)} p WHERE {condition})"""
 
 
 def nearest(addresses: str, points: str, condition: str = "true", k: int = 1) -> str:
     """Each address's ``k`` nearest points among all that meet ``condition``."""
-    return f"""(WITH targets AS MATERIALIZED (SELECT * EXCLUDE (geom) FROM {located(points)}),
+    return f"""(
+        WITH targets AS MATERIALIZED (SELECT * EXCLUDE (geom) FROM {located(points)}),
         probes AS MATERIALIZED (
             SELECT a.* EXCLUDE (geom), list_max(min({apart("a", "p")}, {k})) AS farthest
             FROM {located(addresses)} a, targets p WHERE {condition} GROUP BY ALL)
@@ -209,15 +229,19 @@ def lines_of(pairs: str, addresses: str = "addresses", points: str = "request_po
 
 
 def with_hits(lines: str, buildings: str = "buildings") -> str:
-    return f"""(WITH seen AS MATERIALIZED (FROM {lines})
+    """Each sight line with the number of buildings that it touches."""
+    return f"""(
+        WITH seen AS MATERIALIZED (FROM {lines})
         SELECT addr_gid, req_gid, dist, count(shape_gid) AS hits
         FROM seen LEFT JOIN {touches("seen", buildings, "addr_gid, req_gid")} USING (addr_gid, req_gid) GROUP BY ALL)"""
 
 
 def reachable(nodes: str, links: str) -> str:
     """Each ``gid`` with the ``lowest`` gid that it reaches through ``links`` (``a``, ``b``), which hold both orders."""
-    return f"""(WITH RECURSIVE links AS MATERIALIZED (FROM {links}),
-        reached(lowest, gid) AS (SELECT gid, gid FROM {nodes} UNION SELECT lowest, b FROM reached JOIN links ON a = gid WHERE b > lowest)
+    return f"""(
+        WITH RECURSIVE links AS MATERIALIZED (FROM {links}),
+        reached(lowest, gid) AS (
+            SELECT gid, gid FROM {nodes} UNION SELECT lowest, b FROM reached JOIN links ON a = gid WHERE b > lowest)
         SELECT gid, min(lowest) AS lowest FROM reached GROUP BY gid)"""
 
 

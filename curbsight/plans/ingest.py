@@ -2,21 +2,25 @@
 
 ``data_dir`` holds a ``layer_files`` table or one subfolder of files per dataset, in which case
 ``srids`` says what their coordinates mean. Tables get one subfolder per dataset. Loading a dataset
-again replaces its rows and leaves those of other datasets alone.
+again replaces its rows and leaves those of other datasets alone. Faulty input is quarantined with
+a reason and never stops a job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbsight.functions.geometry import bounds
-from curbsight.operators.frames import aggregate
+from curbsight.functions.geometry import XY, bounds
+from curbsight.operators.frames import union_all
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.loading import (
     CITY,
     CLIPPED_LAYERS,
+    EXPECTED_KIND,
+    LAYERS,
     SOURCE,
     as_layer,
     clip_layers,
@@ -25,31 +29,41 @@ from curbsight.operators.loading import (
 )
 from curbsight.schemas import conform
 from curbsight.settings import FieldMapping
-from curbsight.sources.delivery import VERTICES, Reader, Srids, read_delivery, read_features
-from curbsight.sources.geojson import read_geojson_lines
-from curbsight.sources.scratch import materialize
-from curbsight.sources.shapefile import read_shapefiles
+from curbsight.sources.delivery import GEOJSON, SHAPEFILE, VERTICES, Delivery, Srids
+from curbsight.sources.scratch import materialize_all
 from curbsight.sources.tables import Change, TableFolder
 
 _SIZES = (
-    "bigint(CASE kind WHEN 'point' THEN 1 WHEN 'lines' THEN size(lines) WHEN 'polygons' THEN size(polygons) END) AS pieces",
+    "bigint(coalesce(array_size(polygons), array_size(lines), nvl2(point, 1, NULL))) AS pieces",
     f"bigint(array_size({VERTICES})) AS vertices",
 )
 
 
 def import_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None) -> DataFrame:
-    """Import every sound shapefile set into raw tables in longitude and latitude, and describe each record."""
-    return _describe_records(
-        _import(spark, data_dir, out_dir, srids, "shapefile", read_shapefiles, ("loaded", "no_geometry"))
+    """Import shapefile sets into one ``imported_<layer>`` table per layer, in longitude and latitude.
+
+    A set is rejected whole if a file is missing or cut short, or if its coordinate system is unknown.
+    Returns each undeleted record of the other sets with its attributes as ``name=value|...``, the
+    kind and size of its shape, and its bounding box.
+    """
+    features = _import(
+        Delivery(spark, data_dir, srids), SHAPEFILE, ["loaded", "no_geometry"], TableFolder(spark, out_dir)
     )
+    entries = "transform(map_entries(attributes), field -> concat(field.key, '=', coalesce(field.value, '')))"
+    records = features.where("record_no IS NOT NULL").withColumn("attributes", F.array_join(F.expr(entries), "|"))
+    return records.select(*SOURCE, "attributes", "kind", *map(F.expr, _SIZES), *bounds(VERTICES, 1))
 
 
 def import_dataset_layers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None
 ) -> DataFrame:
-    """Import all line-delimited GeoJSON layers into raw tables, and say what became of every line."""
-    features = _import(spark, data_dir, out_dir, srids, "geojson", read_geojson_lines, ("loaded",))
-    first_vertex = (f"{VERTICES}[0].{axis} AS {axis}" for axis in "xy")
+    """Import line-delimited GeoJSON into one ``imported_<layer>`` table per layer, in longitude and latitude.
+
+    Returns every line that is not blank with its ``outcome`` and, if it was loaded, the kind, size
+    and first vertex of its shape.
+    """
+    features = _import(Delivery(spark, data_dir, srids), GEOJSON, ["loaded"], TableFolder(spark, out_dir))
+    first_vertex = XY.of(f"{VERTICES}[0]").alias(XY("x", "y"))
     return features.selectExpr("file_path", "record_no AS line_no", "outcome", "kind", *_SIZES, *first_vertex)
 
 
@@ -61,18 +75,21 @@ def load_neighborhoods(
     fields: FieldMapping = FieldMapping(),
     city_fields: Mapping[str, FieldMapping] | None = None,
 ) -> DataFrame:
-    """Load each city's neighborhoods unfiltered, quarantining those whose name is missing or taken."""
-    files = read_delivery(spark, data_dir, srids).where("layer = 'neighborhoods'")
-    labelled = materialize(label_features(read_features(files), fields, city_fields))
-    judged, cities = judge_neighborhoods(labelled), files.select(*CITY).distinct()
-    refused = judged.where("outcome != 'loaded'").drop("gid")
+    """Load each city's neighborhoods unfiltered, quarantining those whose name is missing or already taken.
+
+    ``fields`` names the delivered field that holds the name, and ``city_fields`` overrides it by dataset.
+    Returns every readable neighborhood with its ``outcome`` and, if it was loaded, its new gid.
+    """
+    delivery = Delivery(spark, data_dir, srids, ["neighborhoods"])
+    labelled, cities = materialize_all(label_features(delivery.features(), fields, city_fields), delivery.datasets())
+    judged = judge_neighborhoods(labelled)
+    loaded = conform(judged.where("outcome = 'loaded'"), "neighborhoods", keep=CITY)
+    unreadable = labelled.where("outcome NOT IN ('loaded', 'no_geometry')").select(*CITY, *SOURCE, "outcome", "text")
+    refused = union_all([judged.where("outcome != 'loaded'").drop("layer", "gid"), unreadable])
     TableFolder(spark, out_dir).publish(
         {
-            "neighborhoods": Change(
-                conform(judged.where("outcome = 'loaded'"), "neighborhoods", keep=CITY), cities, partition_by=CITY
-            ),
-            "neighborhoods_quarantine": Change(refused, cities),
-            "neighborhoods_unreadable": Change(labelled.where("outcome NOT IN ('loaded', 'no_geometry')"), cities),
+            "neighborhoods": Change(loaded, replaces=cities, partition_by=CITY),
+            "neighborhoods_quarantine": Change(refused, replaces=cities),
         }
     )
     return judged.selectExpr(*SOURCE, "hood_name", "geom IS NOT NULL AS has_geom", "outcome", "gid")
@@ -88,50 +105,45 @@ def load_city_layers(
 ) -> DataFrame:
     """Load the addresses, streets and buildings of many cities, keeping what lies in each one's neighborhoods.
 
-    Whatever cannot be read or lacks a required value goes to a quarantine table and stops nothing.
+    ``fields`` maps delivered fields onto the fixed columns, and ``city_fields`` overrides it by dataset.
+    Unnumbered addresses and nameless streets are left out. Returns the source record, layer and
+    ``label`` (address or street name) of every loaded feature.
     """
-    files = read_delivery(spark, data_dir, srids).where("layer != 'landuse'")
-    labelled = materialize(label_features(read_features(files), fields, city_fields))
-    loaded, cities = clip_layers(labelled), files.select(*CITY).distinct()
+    delivery = Delivery(spark, data_dir, srids, [*CLIPPED_LAYERS, "neighborhoods"])
+    labelled, cities = materialize_all(label_features(delivery.features(), fields, city_fields), delivery.datasets())
+    loaded = clip_layers(labelled)
     tables = {
-        layer: Change(as_layer(loaded, layer, *CITY, "gid"), cities, partition_by=CITY) for layer in CLIPPED_LAYERS
+        name: Change(as_layer(loaded, name, *CITY, "gid"), replaces=cities, partition_by=CITY)
+        for name in CLIPPED_LAYERS
     }
-    TableFolder(spark, out_dir).publish(
-        {**tables, "layers_quarantine": Change(labelled.where("outcome != 'loaded'"), cities)}
-    )
+    tables["layers_quarantine"] = Change(labelled.where("outcome != 'loaded'"), replaces=cities)
+    TableFolder(spark, out_dir).publish(tables)
     return loaded.select(*SOURCE, "layer", "label")
 
 
-def _import(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    srids: Srids,
-    name: str,
-    reader: Reader,
-    kept: tuple[str, ...],
-) -> DataFrame:
-    """Publish one format's raw tables with a subfolder per layer, its quarantine and its counts."""
-    files = read_delivery(spark, data_dir, srids)
-    features, datasets = materialize(read_features(files, reader)), files.select(*CITY).distinct()
-    is_kept = f"outcome IN ({', '.join(map(repr, kept))})"
-    raw = assign_ids(features.where(is_kept).drop("outcome", "text"), SOURCE, scope=["layer", *CITY])
-    counts = aggregate(features, [*CITY, "layer"], loaded=f"count_if({is_kept})", rejected=f"count_if(NOT {is_kept})")
-    TableFolder(spark, out_dir).publish(
+def _import(delivery: Delivery, file_format: str, kept_outcomes: Sequence[str], out: TableFolder) -> DataFrame:
+    """Publish one format's tables, quarantine and counts, and return its features.
+
+    Features of unknown layers, or with a kind of shape that their layer can't hold, go to ``imported_other``.
+    """
+    features, reloaded = (
+        rows.withColumn("format", F.lit(file_format))
+        for rows in materialize_all(delivery.features([file_format]), delivery.datasets())
+    )
+    is_kept, layer = F.col("outcome").isin(list(kept_outcomes)), [*CITY, "format", "layer"]
+    numbered = assign_ids(features.where(is_kept).drop("outcome", "text"), SOURCE, scope=[*CITY, "layer"])
+    fits = F.expr(f"(coalesce(kind, {EXPECTED_KIND}) = {EXPECTED_KIND}) IS TRUE")
+
+    imported = {"other": numbered.where(~fits)}
+    for name, (kind, _) in LAYERS.items():
+        rows = numbered.where(fits & (F.col("layer") == name))
+        imported[name] = rows.selectExpr(*CITY, "format", "gid", *SOURCE, "attributes", f"{kind} AS geom")
+    counts = features.groupBy(*layer).agg(F.count_if(is_kept).alias("loaded"), F.count_if(~is_kept).alias("rejected"))
+    out.publish(
         {
-            f"{name}_raw": Change(raw, datasets, partition_by=["layer", *CITY]),
-            f"{name}_quarantine": Change(
-                features.where(f"NOT {is_kept}").select(*CITY, "layer", *SOURCE, "outcome", "text"), datasets
-            ),
-            f"{name}_counts": Change(counts, datasets),
+            **{f"imported_{name}": Change(rows, reloaded, partition_by=CITY) for name, rows in imported.items()},
+            "import_quarantine": Change(features.where(~is_kept).select(*layer, *SOURCE, "outcome", "text"), reloaded),
+            "import_counts": Change(counts, reloaded),
         }
     )
     return features
-
-
-def _describe_records(features: DataFrame) -> DataFrame:
-    listed = "array_join(transform(map_entries(attributes), field -> concat(field.key, '=', coalesce(field.value, ''))), '|')"
-    records = features.where("record_no IS NOT NULL").selectExpr(
-        *SOURCE, f"{listed} AS attributes", "kind", *_SIZES, f"{VERTICES} AS outline"
-    )
-    return records.select("*", *bounds("outline", 1)).drop("outline")

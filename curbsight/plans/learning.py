@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsight.functions.formula import double
-from curbsight.operators.classifiers import (
-    fit_distress_model,
-    fit_housing_model,
-    predict_distress,
-    predict_housing,
-    with_shape_measures,
-)
+from curbsight.operators import classifiers
 from curbsight.operators.cleaning import BuildingGaps
-from curbsight.operators.frames import aggregate, literal_rows
+from curbsight.operators.frames import aggregate
 from curbsight.operators.zoning import compact_zones, zone_outlines
 from curbsight.schemas import SCORES, conform, require_columns
 from curbsight.settings import LOCAL_CRS, RESIDENTIAL_CLASSES
-from curbsight.sources.scratch import materialize, materialize_measured
+from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_table, read_tables
 
 # Every fifth home or footprint is held out of training, to measure the model on.
@@ -31,90 +23,78 @@ HOLD_OUT_EVERY = 5
 def learn_distress_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the hand-assigned distress classes from the four scores, and label every screenshot.
 
-    Pictures are held out by home, so no home is on both sides. Publishes the model, and its
-    accuracy beside that of always answering the commonest class.
+    Pictures are held out by home, so no home is on both sides. Publishes the model, and its accuracy
+    beside that of always answering the commonest class. Returns every screenshot with its ``split``,
+    predicted class and the model's ``confidence``.
     """
-    screenshots = read_table(spark, data_dir, "screenshots").selectExpr(
-        "id", "distress_class", *SCORES, _split("distress_class", "addr_gid")
-    )
+    screenshots = read_table(spark, data_dir, "screenshots").selectExpr("*", _split("distress_class", "addr_gid"))
     train, outputs = screenshots.where("split = 'train'"), {}
     if train.isEmpty():
         labelled = screenshots.selectExpr("*", "string(NULL) AS predicted_class", "double(NULL) AS confidence")
     else:
-        outputs["distress_model"] = fit_distress_model(train)
-        labelled = materialize(predict_distress(screenshots, outputs["distress_model"]).drop(*SCORES))
-    by_class = aggregate(
-        labelled,
-        ["distress_class"],
-        train="count_if(split = 'train')",
-        test="count_if(split = 'test')",
-        correct="count_if(split = 'test' AND predicted_class = distress_class)",
-    )
-    outputs["distress_model_quality"] = by_class.selectExpr(
-        "sum(test) AS test_rows",
-        "try_divide(sum(correct), sum(test)) AS accuracy",
-        "try_divide(max_by(test, struct(train, distress_class)), sum(test)) AS baseline_accuracy",
-    )
-    TableFolder(spark, out_dir).publish(outputs)
+        outputs["distress_model"] = model = classifiers.fit_distress_model(train)
+        labelled = materialize(classifiers.predict_distress(screenshots, model).drop(*SCORES))
+    TableFolder(spark, out_dir).publish({**outputs, "distress_model_quality": classifiers.distress_quality(labelled)})
     return labelled.select("id", "split", "predicted_class", "confidence")
 
 
 def learn_residential_footprints(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, allowed: tuple[
-        str, ...
-    ] = RESIDENTIAL_CLASSES, crs: int = LOCAL_CRS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    allowed: Sequence[str] = RESIDENTIAL_CLASSES,
+    crs: int = LOCAL_CRS,
 ) -> DataFrame:
-    """Predict from shape alone which footprints are homes. Publishes the model and its area under the ROC curve."""
-    buildings = require_columns(
-        read_table(spark, data_dir, "buildings"), "buildings", ["use_class"]
-    ).where("geom IS NOT NULL")
-    labelled = buildings.select(
-        "gid",
-        "geom",
-        F.expr(_split("use_class", "gid")),
-        F.col("use_class").isin(list(allowed)).cast("double").alias("label"),
-    )
-    measured, rows = materialize_measured(
-        with_shape_measures(labelled, crs), train="count_if(split = 'train')", test="count_if(split = 'test')"
-    )
-    outputs, scored = {}, measured.withColumn("residential_prob", F.lit(0.5))
-    if rows["train"]:
-        outputs["housing_model"] = fit_housing_model(measured.where("split = 'train'"))
-        scored = materialize(predict_housing(measured, outputs["housing_model"]).drop("measures"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="residential_prob")
-    roc_area = double(evaluator.evaluate(scored.where("split = 'test'"))) if rows["test"] else "double(NULL)"
-    outputs["housing_model_quality"] = literal_rows(spark, f"{rows['test']}L AS test_rows", f"{roc_area} AS roc_area")
-    TableFolder(spark, out_dir).publish(outputs)
+    """Predict from shape alone which footprints are homes, where use labels are missing.
+
+    Publishes the model and its area under the ROC curve on held-out footprints. Returns every
+    footprint with its ``split``, its probability of being a home, and the verdict.
+    """
+    buildings = require_columns(read_table(spark, data_dir, "buildings"), "buildings", ["use_class"])
+    label = F.col("use_class").isin(list(allowed)).cast("double").alias("label")
+    labelled = buildings.where("geom IS NOT NULL").select("gid", "geom", F.expr(_split("use_class", "gid")), label)
+    measured = materialize(classifiers.with_shape_measures(labelled, crs))
+    train, outputs = measured.where("split = 'train'"), {}
+    if train.isEmpty():
+        scored = measured.withColumn("residential_prob", F.lit(0.5))
+    else:
+        outputs["housing_model"] = model = classifiers.fit_housing_model(train)
+        scored = materialize(classifiers.predict_housing(measured, model).drop("measures"))
+    TableFolder(spark, out_dir).publish({**outputs, "housing_model_quality": classifiers.housing_quality(scored)})
     return scored.selectExpr("gid", "split", "residential_prob", "residential_prob >= 0.5 AS residential")
 
 
 def learn_snap_tolerance(spark: SparkSession, data_dir: str, reach: int = 100, crs: int = LOCAL_CRS) -> DataFrame:
-    """Find the gap that best parts misplaced address points from those of demolished buildings, and apply it.
+    """Find the gap that best parts misplaced address points from those of demolished buildings.
 
-    Only a histogram of the gaps up to ``reach``, with one bin per whole foot, is collected.
+    The tolerance splits the logarithms of the gaps up to ``reach`` into the two tightest groups. Only
+    their histogram, with one bin per whole foot, is collected. Returns every address that touches no
+    footprint with that tolerance and its ``verdict``.
     """
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     strays = materialize(BuildingGaps(buildings, crs, reach).least_gaps(addresses).where("NOT touching"))
     binned = strays.where("gap IS NOT NULL").selectExpr("gap", "greatest(1, ceil(gap)) AS feet")
-    tolerance = best_split(aggregate(binned, ["feet"], count="count(*)", total="sum(log1p(gap))").collect())
-    return strays.selectExpr(
-        "gid", f"{tolerance} AS tolerance_ft", f"IF(gap <= {tolerance}, 'misplaced', 'demolished') AS verdict"
-    )
+    tolerance = _best_split(aggregate(binned, ["feet"], count="count(*)", total="sum(log1p(gap))").collect())
+    verdict = f"IF(gap <= {tolerance}, 'misplaced', 'demolished') AS verdict"
+    return strays.selectExpr("gid", f"{tolerance} AS tolerance_ft", verdict)
 
 
 def learn_crawl_zones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, addresses_per_zone: int = 500, crs: int = LOCAL_CRS
 ) -> DataFrame:
-    """Divide the addresses into compact work zones, and publish these in the form of neighborhoods."""
-    zoned = materialize(
-        compact_zones(read_table(spark, data_dir, "addresses").select("gid", "geom"), crs, addresses_per_zone)
-    )
+    """Divide the addresses into compact work zones, for a region that has no neighborhood layer.
+
+    Publishes ``crawl_zones`` in the schema of neighborhoods. Returns every address with its zone's
+    lowest gid, size and centre in the local system.
+    """
+    addresses = read_table(spark, data_dir, "addresses").select("gid", "geom")
+    zoned = materialize(compact_zones(addresses, crs, addresses_per_zone))
     naming = {"gid": "zone_gid", "hood_name": F.expr("concat('Zone ', zone_gid)")}
     TableFolder(spark, out_dir).publish({"crawl_zones": conform(zone_outlines(zoned), "neighborhoods", naming)})
     return zoned.select("gid", "zone_gid", "zone_size", "centre_x", "centre_y")
 
 
-def best_split(histogram: Iterable[tuple[int, int, float]]) -> int:
+def _best_split(histogram: Iterable[tuple[int, int, float]]) -> int:
     """The lowest bin after which a cut leaves the least squared deviation (Otsu's method); 0 without two bins.
 
     Each bin is its upper limit, its number of values and their sum.
@@ -129,4 +109,5 @@ def best_split(histogram: Iterable[tuple[int, int, float]]) -> int:
 
 
 def _split(label: str, key: str) -> str:
-    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {key} % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END AS split"
+    return f"""CASE WHEN {label} IS NULL THEN 'unlabelled'
+                    WHEN {key} % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END AS split"""

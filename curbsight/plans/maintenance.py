@@ -1,4 +1,7 @@
-"""Jobs that keep keys and links between a city's tables sound."""
+"""Jobs that keep keys and links between a city's tables sound.
+
+Each publishes all the tables that it changes in one step, so a stop never leaves a dangling link.
+"""
 
 from __future__ import annotations
 
@@ -15,53 +18,52 @@ from curbsight.schemas import CITY_TABLES, PAIRS
 from curbsight.session import side_by_side
 from curbsight.sources.tables import TableFolder, read_tables
 
+INVALID_STREETS = "street_name IS NULL OR geom IS NULL"
+
 
 def audit_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the violations of every rule of the eight tables, and publish the rows that break one."""
+    """Check the eight fixed tables against their key, uniqueness, required-value and foreign key rules.
+
+    A table with a missing or mistyped column is an error. Publishes the ``offending_rows``, and returns
+    every rule with its number of violations.
+    """
     audit = Audit(_by_name(spark, data_dir, *CITY_TABLES))
     return audit.summary(TableFolder(spark, out_dir).replace("offending_rows", audit.offending_rows()))
 
 
 def cascade_delete_streets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, doomed: str | DataFrame = "street_name IS NULL OR geom IS NULL"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, streets: str | DataFrame = INVALID_STREETS
 ) -> DataFrame:
-    """Delete streets with their request points and those points' pairs, and list what went.
+    """Delete streets with their request points and those points' pairs, and list the deleted rows.
 
-    ``doomed`` is a SQL condition on the streets, or a DataFrame of their gids.
+    ``streets`` is a SQL condition that picks them, or a DataFrame of their gids.
     """
     tables = _by_name(spark, data_dir, "streets", "request_points", PAIRS)
-    outcome = cascade_delete(
-        tables, "streets", tables["streets"].where(doomed).select("gid") if isinstance(doomed, str) else doomed
-    )
+    gids = tables["streets"].where(streets).select("gid") if isinstance(streets, str) else streets
+    outcome = cascade_delete(tables, "streets", gids)
     TableFolder(spark, out_dir).publish(outcome.remaining)
     shown = {"streets": ["gid"], "request_points": ["gid"], PAIRS: ["req_gid AS gid", "addr_gid"]}
-    return union_all(
-        outcome.deleted[name].selectExpr(f"'{name}' AS table_name", *columns) for name, columns in shown.items()
-    )
+    return union_all(outcome.deleted[name].selectExpr(f"'{name}' AS table_name", *shown[name]) for name in shown)
 
 
 def cascade_delete_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete unnumbered addresses with their pairs, unlink their screenshots, and list the affected rows."""
+    """Delete addresses numbered 0 with their pairs, unlink their screenshots, and list the affected rows."""
     tables = _by_name(spark, data_dir, "addresses", PAIRS, "screenshots")
     outcome = cascade_delete(tables, "addresses", tables["addresses"].where(is_unnumbered("address")).select("gid"))
     TableFolder(spark, out_dir).publish(outcome.remaining)
-
-    def affected(action: str, rows: dict[str, DataFrame], name: str, row_id: str, addr_gid: str) -> DataFrame:
-        return rows[name].selectExpr(
-            f"'{name}' AS table_name", f"{row_id} AS row_id", f"{addr_gid} AS addr_gid", f"'{action}' AS action"
-        )
-
-    return union_all(
-        [
-            affected("deleted", outcome.deleted, "addresses", "gid", "gid"),
-            affected("deleted", outcome.deleted, PAIRS, "req_gid", "addr_gid"),
-            affected("unlinked", outcome.unlinked, "screenshots", "id", "addr_gid"),
-        ]
-    )
+    affected = {
+        "addresses": outcome.deleted["addresses"].selectExpr("gid AS row_id", "gid AS addr_gid", "'deleted' AS action"),
+        PAIRS: outcome.deleted[PAIRS].selectExpr("req_gid AS row_id", "addr_gid", "'deleted' AS action"),
+        "screenshots": outcome.unlinked["screenshots"].selectExpr("id AS row_id", "addr_gid", "'unlinked' AS action"),
+    }
+    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in affected.items())
 
 
 def cascade_delete_panoramas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete panoramas that were not downloaded and clear the links to them. Lists every row that can link to one."""
+    """Delete panoramas that are marked as not downloaded, and clear the links to them.
+
+    Returns every request point and screenshot with its link afterwards, and whether it was ``unlinked``.
+    """
     tables = _by_name(spark, data_dir, "pano_metadata", "request_points", "screenshots")
     outcome = cascade_delete(tables, "pano_metadata", tables["pano_metadata"].where("NOT downloaded").select("pano_id"))
     written = TableFolder(spark, out_dir).publish(outcome.remaining)
@@ -76,31 +78,32 @@ def cascade_delete_panoramas(spark: SparkSession, data_dir: str, out_dir: str |
 def renumber_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give addresses, streets and request points gapless keys, and carry these into all dependent tables.
 
-    Also publishes the maps from old to new keys and the links that named missing rows. Returns the
-    pairs under their old and new keys.
+    Also publishes the maps from old to new keys, and as ``broken_links`` those that named missing rows.
+    Returns the pairs under their old and new keys, with their street and number of screenshots.
     """
     parents = ("addresses", "streets", "request_points")
     tables = _by_name(spark, data_dir, *parents, PAIRS, "screenshots")
-    numbering = (
-        partial(assign_ids, tables[name].selectExpr("gid AS old_key"), ["old_key"], "new_key") for name in parents
-    )
-    key_maps = dict(zip(parents, side_by_side(spark, *numbering)))
+
+    def key_map(name: str) -> DataFrame:
+        return assign_ids(tables[name].selectExpr("gid AS old_key"), ["old_key"], "new_key")
+
+    key_maps = dict(zip(parents, side_by_side(spark, *(partial(key_map, name) for name in parents))))
     written = TableFolder(spark, out_dir).publish(
         {
             **cascade_update(tables, key_maps),
-            **{f"{name}_key_map": key_map for name, key_map in key_maps.items()},
+            **{f"{name}_key_map": key_maps[name] for name in parents},
             "broken_links": broken_links(tables),
         }
     )
-    pairs = (
+    pictures = aggregate(written.read("screenshots"), ["addr_gid"], screenshot_count="count(*)")
+    homes = key_maps["addresses"].toDF("old_addr_gid", "addr_gid").join(pictures, "addr_gid", "left").fillna(0)
+    points = written.read("request_points").selectExpr("gid AS req_gid", "street_gid")
+    points = points.join(key_maps["request_points"].toDF("old_req_gid", "req_gid"), "req_gid")
+    return (
         distinct_pairs(written.read(PAIRS))
-        .join(key_maps["request_points"].toDF("old_req_gid", "req_gid"), "req_gid")
-        .join(key_maps["addresses"].toDF("old_addr_gid", "addr_gid"), "addr_gid")
-        .join(written.read("request_points").selectExpr("gid AS req_gid", "street_gid"), "req_gid")
-    )
-    pictures = aggregate(written.read("screenshots"), ["addr_gid"], pictures="count(*)")
-    return join_summary(pairs, pictures, ["addr_gid"], "left").selectExpr(
-        "old_req_gid", "old_addr_gid", "req_gid", "addr_gid", "street_gid", "coalesce(pictures, 0) AS screenshot_count"
+        .transform(join_summary, points, ["req_gid"])
+        .transform(join_summary, homes, ["addr_gid"])
+        .select("old_req_gid", "old_addr_gid", "req_gid", "addr_gid", "street_gid", "screenshot_count")
     )
 
 

@@ -46,12 +46,14 @@ WITH gone_streets AS (SELECT gid FROM streets WHERE street_name IS NULL OR geom
 gone_points AS (SELECT gid FROM request_points WHERE street_gid IN (FROM gone_streets))
 SELECT 'streets' AS table_name, gid, NULL::BIGINT AS addr_gid FROM gone_streets
 UNION ALL SELECT 'request_points', gid, NULL FROM gone_points
-UNION ALL SELECT 'addr_req_point_join', req_gid, addr_gid FROM addr_req_point_join WHERE req_gid IN (FROM gone_points)"""
+UNION ALL SELECT 'addr_req_point_join', req_gid, addr_gid FROM addr_req_point_join
+WHERE req_gid IN (FROM gone_points)"""
 
 ROWS_AFFECTED_BY_ADDRESSES = """
 WITH gone AS (SELECT gid FROM addresses WHERE address LIKE '0 %')
 SELECT 'addresses' AS table_name, gid AS row_id, gid AS addr_gid, 'deleted' AS action FROM gone
-UNION ALL SELECT 'addr_req_point_join', req_gid, addr_gid, 'deleted' FROM addr_req_point_join WHERE addr_gid IN (FROM gone)
+UNION ALL SELECT 'addr_req_point_join', req_gid, addr_gid, 'deleted' FROM addr_req_point_join
+WHERE addr_gid IN (FROM gone)
 UNION ALL SELECT 'screenshots', id, addr_gid, 'unlinked' FROM screenshots WHERE addr_gid IN (FROM gone)"""
 
 PANORAMA_LINKS = """
@@ -61,7 +63,8 @@ SELECT table_name, row_id, IF(unlinked, NULL, pano_id) AS pano_id, unlinked FROM
           UNION ALL SELECT 'screenshots', id, pano_id FROM screenshots))"""
 
 RENUMBERED_PAIRS = f"""
-SELECT old.req_gid AS old_req_gid, old.addr_gid AS old_addr_gid, p.serial AS req_gid, a.serial AS addr_gid, s.serial AS street_gid,
+SELECT old.req_gid AS old_req_gid, old.addr_gid AS old_addr_gid,
+       p.serial AS req_gid, a.serial AS addr_gid, s.serial AS street_gid,
        (SELECT count(*) FROM screenshots WHERE screenshots.addr_gid = old.addr_gid) AS screenshot_count
 FROM {sql.STORED_PAIRS} old
 JOIN (SELECT *, row_number() OVER (ORDER BY gid) AS serial FROM addresses) a ON a.gid = old.addr_gid

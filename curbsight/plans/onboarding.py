@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbsight.functions.projection import LON_LAT
-from curbsight.operators.conventions import name_rule_evidence, propose_mapping
-from curbsight.operators.frames import union_all
-from curbsight.sources.delivery import READERS, read_delivery
-from curbsight.sources.scratch import materialize
+from curbsight.operators.conventions import name_rule_evidence
+from curbsight.operators.field_profiles import propose_mapping
+from curbsight.sources.delivery import Delivery
 from curbsight.sources.tables import read_tables
 
 
 def infer_name_rules(spark: SparkSession, data_dir: str, least_streets: int = 2) -> DataFrame:
-    """Find the unit markers and compass prefixes that a city uses, and suggest patterns for them."""
+    """Find the unit markers and compass prefixes that a city uses, and suggest patterns for them.
+
+    Returns each token whose removal turns some text into a known street name, with its support and
+    whether it is ``accepted``. ``pattern`` covers all accepted tokens of a rule and can be used in
+    :class:`~curbsight.functions.names.NameRules` as it is.
+    """
     return name_rule_evidence(*read_tables(spark, data_dir, "addresses", "streets"), least_streets)
 
 
 def infer_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose for each delivered city which fields fill the fixed tables and which labels mean housing."""
-    # Only attributes are looked at, so files count even if their coordinate system is not known yet.
-    files = read_delivery(spark, data_dir).selectExpr("* EXCEPT (srid)", f"{LON_LAT} AS srid")
-    return propose_mapping(
-        materialize(union_all(reader(files).select("dataset", "layer", "attributes") for reader in READERS))
-    )
+    """Propose for each delivered city which fields fill the fixed tables and which labels mean housing.
+
+    Fields are judged by their values, never by their names. Returns per dataset each ``target`` of
+    :class:`~curbsight.settings.FieldMapping` with its best ``source`` field and a ``score`` up to 1,
+    and under the target ``residential_class`` the land-use labels that seem to mean housing.
+    """
+    return propose_mapping(Delivery(spark, data_dir).attributes())

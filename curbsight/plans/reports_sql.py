@@ -2,6 +2,7 @@
 
 from curbsight.plans import geometry_sql as sql
 from curbsight.plans.addresses_sql import SCREENED_RECORDS
+from curbsight.plans.nearest_sql import NEAREST_VISIBLE_POINT
 
 _STRAYS = f"(FROM addresses ANTI JOIN {sql.points_in('addresses', 'buildings')} USING (gid))"
 _TOUCHED_NEIGHBORHOODS = {
@@ -13,7 +14,8 @@ _TOUCHED_NEIGHBORHOODS = {
 
 def _trigrams(text: str) -> str:
     words = f"regexp_extract_all({text}, '[A-Za-z0-9]+')"
-    return f"list_distinct(flatten([[('  ' || lower(word) || ' ')[i:i + 2] FOR i IN range(1, len(word) + 2)] FOR word IN {words}]))"
+    of_word = "[('  ' || lower(word) || ' ')[i:i + 2] FOR i IN range(1, len(word) + 2)]"
+    return f"list_distinct(flatten([{of_word} FOR word IN {words}]))"
 
 
 STRAY_GAPS = f"""
@@ -32,35 +34,51 @@ FEATURE_NEIGHBORHOODS = " UNION ALL ".join(
 
 CLEANING_FUNNEL = f"""
 SELECT hood_gid, fate, count(*) AS records FROM (
-    SELECT hood_gid, coalesce(refusal, IF(r.gid = max(r.gid) OVER (PARTITION BY refusal, x, y), 'kept', 'merged')) AS fate
+    SELECT hood_gid,
+           coalesce(refusal, IF(r.gid = max(r.gid) OVER (PARTITION BY refusal, x, y), 'kept', 'merged')) AS fate
     FROM ({SCREENED_RECORDS}) r LEFT JOIN {sql.centroids("buildings")} c ON c.gid = building_gid) GROUP BY ALL"""
 
 TOLERANCE_SWEEP = f"""
 WITH gaps AS MATERIALIZED ({STRAY_GAPS}),
 counted AS (
-    SELECT feet::INT AS tolerance_ft, (SELECT count(*) FROM gaps WHERE feet = 0 OR gap IS NULL OR gap > feet) AS dropped FROM range(0, 101, 5) t(feet))
-SELECT tolerance_ft, (SELECT count(*) FROM addresses) - dropped AS kept, dropped, lag(dropped) OVER (ORDER BY tolerance_ft) - dropped AS gained
+    SELECT feet::INT AS tolerance_ft,
+           (SELECT count(*) FROM gaps WHERE feet = 0 OR gap IS NULL OR gap > feet) AS dropped
+    FROM range(0, 101, 5) t(feet))
+SELECT tolerance_ft, (SELECT count(*) FROM addresses) - dropped AS kept, dropped,
+       lag(dropped) OVER (ORDER BY tolerance_ft) - dropped AS gained
 FROM counted"""
 
 PAIR_DISTANCE_SWEEP = f"""
-SELECT feet::INT AS max_ft, count(dist) AS pair_count, count(DISTINCT addr_gid) AS address_count, count(DISTINCT req_gid) AS point_count
-FROM range(50, 301, 25) t(feet) LEFT JOIN (FROM {sql.with_hits(sql.STORED_LINES)} WHERE hits <= 1) ON dist <= feet GROUP BY feet"""
+SELECT feet::INT AS max_ft, count(dist) AS pair_count,
+       count(DISTINCT addr_gid) AS address_count, count(DISTINCT req_gid) AS point_count
+FROM range(50, 301, 25) t(feet)
+LEFT JOIN (FROM {sql.with_hits(sql.STORED_LINES)} WHERE hits <= 1) ON dist <= feet GROUP BY feet"""
+
+UNPAIRED_REASONS = f"""
+SELECT addr_gid,
+       IF(req_gid IS NULL, IF(skipped = 0, 'no_point_in_range', 'all_views_blocked'), 'can_be_paired') AS reason,
+       req_gid
+FROM ({NEAREST_VISIBLE_POINT}) ANTI JOIN addr_req_point_join USING (addr_gid)"""
 
 STREET_NAME_MATCHES = f"""
 SELECT street_key, address_count, (SELECT count(*) FROM streets WHERE street_name = street_key) AS exact_streets,
        (SELECT count(*) FROM streets
-        WHERE {sql.without_compass("street_name")} = {sql.without_compass(sql.without_unit("street_key"))}) AS normalized_streets,
+        WHERE {sql.without_compass("street_name")}
+            = {sql.without_compass(sql.without_unit("street_key"))}) AS normalized_streets,
 FROM (SELECT {sql.without_number("address")} AS street_key, count(*) AS address_count FROM addresses GROUP BY ALL)"""
 
 STREET_NAME_VERDICTS = f"""
-SELECT *, CASE WHEN exact_streets > 0 THEN 'exact' WHEN normalized_streets > 0 THEN 'fixable' ELSE 'unmatched' END AS verdict
+SELECT *, CASE WHEN exact_streets > 0 THEN 'exact'
+               WHEN normalized_streets > 0 THEN 'fixable' ELSE 'unmatched' END AS verdict
 FROM ({STREET_NAME_MATCHES})"""
 
 STREET_NAME_SUGGESTIONS = f"""
-WITH unmatched AS (SELECT {sql.without_number("address")} AS street_key FROM addresses EXCEPT SELECT street_name FROM streets),
+WITH unmatched AS (SELECT {sql.without_number("address")} AS street_key FROM addresses
+                   EXCEPT SELECT street_name FROM streets),
 scored AS (
     SELECT street_key, street_name, len(list_intersect(a, b)) / len(list_distinct(a || b)) AS similarity
     FROM (SELECT street_key, {_trigrams("street_key")} AS a FROM unmatched),
          (SELECT DISTINCT street_name, {_trigrams("street_name")} AS b FROM streets) WHERE list_has_any(a, b))
-SELECT street_key, street_name AS suggestion, similarity FROM unmatched LEFT JOIN (FROM scored WHERE similarity >= 0.3) USING (street_key)
+SELECT street_key, street_name AS suggestion, similarity
+FROM unmatched LEFT JOIN (FROM scored WHERE similarity >= 0.3) USING (street_key)
 QUALIFY row_number() OVER (PARTITION BY street_key ORDER BY similarity DESC, street_name) = 1"""

@@ -1,20 +1,27 @@
-"""Jobs on the street layer: loading, repairing, measuring, and placing request points."""
+"""Jobs on the street layer: loading, repairing, measuring, and placing request points.
+
+A street's geometry is a list of *pieces*. They form one line if they chain through exactly equal
+end vertices, in either direction, with no more than two ends at any point.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbsight.functions.geometry import XY
 from curbsight.functions.lines import line_type, merge_pieces, piece_ends
 from curbsight.functions.names import NameRules
-from curbsight.operators.components import links_through, with_component, with_group_size
-from curbsight.operators.frames import aggregate, join_summary, with_pinned
-from curbsight.operators.layers import dump_parts, keep_last_per_point
+from curbsight.operators.components import links_through, with_component
+from curbsight.operators.frames import aggregate, join_summary, with_group_totals, with_pinned
+from curbsight.operators.layers import dump_parts, fold_copies, keep_last_per_point
 from curbsight.operators.measures import interpolate, line_lengths
-from curbsight.operators.spatial_join import FOOTPRINT_CELL, PolygonGrid, spatial_join
+from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid
+from curbsight.operators.spatial_join import spatial_join
 from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.operators.zones import neighborhood_grid, with_first_neighborhood
 from curbsight.schemas import PAIRS, conform
+from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, SPACING, CitySettings
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_table, read_tables
@@ -24,7 +31,10 @@ VERTICES_PER_ROW = 100_000
 
 
 def load_streets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the named streets that touch a neighborhood, and quarantine those without a name or shape."""
+    """Load the named streets that touch a neighborhood, uncut, and quarantine those without a name or shape.
+
+    Returns every input row with its ``outcome``: null_geom, null_name, outside or loaded.
+    """
     streets, neighborhoods = read_tables(spark, data_dir, "streets", "neighborhoods")
     outcome = """CASE WHEN geom IS NULL THEN 'null_geom' WHEN street_name IS NULL THEN 'null_name'
                       WHEN hood_gid IS NULL THEN 'outside' ELSE 'loaded' END AS outcome"""
@@ -40,88 +50,100 @@ def load_streets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def split_disjoint_streets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace each street that has gaps or forks by one row per piece, so that all can be sampled."""
+    """Replace each street that has gaps or forks by one row per piece, so that all can be sampled.
+
+    Publishes the repaired streets. Returns them with their ``source_gid`` and ``piece_no``, which is 0
+    for an unchanged street, and their numbers of pieces and vertices.
+    """
     streets = read_table(spark, data_dir, "streets")
     repaired = split_disjoint(streets)
     TableFolder(spark, out_dir).publish({"streets": repaired.select(*streets.columns)})
-    return repaired.selectExpr(
-        "source_gid", "piece_no", "gid", "street_name", "bigint(array_size(geom)) AS pieces", "bigint(array_size(flatten(geom))) AS vertices"
-    )
+    sizes = "bigint(array_size(geom)) AS pieces", "bigint(array_size(flatten(geom))) AS vertices"
+    return repaired.selectExpr("source_gid", "piece_no", "gid", "street_name", *sizes)
 
 
 def create_request_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS, spacing: float = SPACING
 ) -> DataFrame:
-    """Place a request point every ``spacing`` along all streets, keeping one of any that coincide."""
+    """Place a request point every ``spacing`` along all streets and at their ends, keeping one of any that coincide.
+
+    A street that is not one line is sampled piece by piece. Publishes a new ``request_points`` table,
+    and returns the points with their street, ``piece_no`` and number ``n`` along it.
+    """
     settings = CitySettings(crs, spacing)
-    points = place_request_points(
-        split_disjoint(read_table(spark, data_dir, "streets")), settings.crs, settings.spacing
-    )
+    repaired = split_disjoint(read_table(spark, data_dir, "streets"))
+    points = place_request_points(repaired, settings.crs, settings.spacing)
+    # The streets table stays as it is, so points link to their original street.
     points = points.withColumn("street_gid", F.col("source_gid"))
     TableFolder(spark, out_dir).publish({"request_points": conform(points, "request_points")})
     return points.select("street_gid", "piece_no", "n", "gid", "geom.x", "geom.y")
 
 
 def dedupe_request_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Of stored request points that coincide keep the highest gid, and delete the others' pairs."""
+    """Of stored request points that coincide keep the highest gid, and delete the others with their pairs.
+
+    Publishes both tables. Returns the remaining points with the numbers of points and pairs removed at each.
+    """
     points, pairs = read_tables(spark, data_dir, "request_points", PAIRS)
     kept = materialize(keep_last_per_point(points))
-    removed = points.selectExpr("gid AS req_gid", "geom").join(kept.where("merged > 1").select("gid", "geom"), "geom")
-    removed = materialize(removed.where("req_gid != gid").drop("geom"))
+    piled = points.selectExpr("gid AS req_gid", "geom").join(kept.where("merged > 1").select("gid", "geom"), "geom")
+    removed = materialize(piled.where("req_gid != gid").drop("geom"))
     TableFolder(spark, out_dir).publish(
         {"request_points": kept.drop("merged"), PAIRS: pairs.join(removed, "req_gid", "anti")}
     )
-    lost = aggregate(
-        aggregate(pairs, ["req_gid"], pairs="count(*)").join(removed, "req_gid"), ["gid"], pairs="sum(pairs)"
-    )
+    pairs_per_point = aggregate(pairs, ["req_gid"], pairs="count(*)")
+    lost = aggregate(pairs_per_point.join(removed, "req_gid"), ["gid"], pairs="sum(pairs)")
     return kept.join(lost, "gid", "left").selectExpr(
         "gid", "street_gid", "geom.x", "geom.y", "merged - 1 AS points_removed", "coalesce(pairs, 0) AS pairs_removed"
     )
 
 
 def merge_street_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stitch each street's pieces into the longest possible lines, and publish one row per line."""
-    merged = with_pinned(read_table(spark, data_dir, "streets"), lines=merge_pieces("geom"))
-    lines = merged.select("gid", line_type("lines").alias("geometry_type"), F.inline("lines")).selectExpr(
-        "gid", "bigint(first_piece) AS first_piece", "bigint(pieces) AS pieces", "geometry_type", "array(path) AS geom"
-    )
-    ends = [
-        f"element_at(geom[0], {index}).{axis} AS {end}_{axis}"
-        for end, index in (("start", 1), ("end", -1))
-        for axis in "xy"
-    ]
-    return (
-        TableFolder(spark, out_dir)
-        .replace("merged_lines", lines)
-        .selectExpr("gid", "first_piece", "pieces", *ends, "geometry_type")
+    """Stitch each street's pieces into the longest possible lines, to see where it has gaps or forks.
+
+    Publishes ``merged_lines``. Returns each line with its lowest piece, whose direction it takes, its
+    number of pieces, its ends, and whether its street is a LineString or a MultiLineString.
+    """
+    lines = (
+        with_pinned(read_table(spark, data_dir, "streets"), lines=merge_pieces("geom"))
+        .select("gid", line_type("lines").alias("geometry_type"), F.inline("lines"))
+        .selectExpr("* EXCEPT (path)", "array(path) AS geom")
     )
+    start, end = XY.of("geom[0][0]").alias(XY.named("start")), XY.of("element_at(geom[0], -1)").alias(XY.named("end"))
+    written = TableFolder(spark, out_dir).replace("merged_lines", lines)
+    return written.selectExpr("gid", "first_piece", "pieces", *start, *end, "geometry_type")
 
 
 def street_piece_measures(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
-    """Give every piece of every street its length and its halfway point in the local system."""
+    """Give every piece of every street its length, its street's length and its halfway point in the local system."""
     pieces = dump_parts(read_table(spark, data_dir, "streets")).selectExpr("gid", "piece_no", "geom[0] AS path")
-    return interpolate(pieces, crs, 0.5, ["gid", "piece_no"]).selectExpr(
-        "gid", "piece_no", "length AS length_ft", "sum(length) OVER (PARTITION BY gid) AS street_length_ft", "x AS mid_x", "y AS mid_y"
+    return (
+        interpolate(pieces, crs, 0.5, ["gid", "piece_no"])
+        .withColumn("street_length_ft", F.sum("length").over(Window.partitionBy("gid")))
+        .selectExpr("gid", "piece_no", "length AS length_ft", "street_length_ft", "x AS mid_x", "y AS mid_y")
     )
 
 
 def collect_streets_by_name(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS, vertices_per_row: int = VERTICES_PER_ROW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    crs: int = LOCAL_CRS,
+    vertices_per_row: int = VERTICES_PER_ROW,
 ) -> DataFrame:
-    """Publish a street directory with one multi-line per neighborhood and street name.
+    """Publish a ``street_directory`` with one multi-line per neighborhood and street name.
 
-    An entry too large for one row is spread over several, told apart by ``part_no``.
+    Streets count whole under every neighborhood they touch. An entry too large for one row is spread
+    over several, told apart by ``part_no``. Returns each entry's streets, pieces, length and lowest gid.
     """
     streets, neighborhoods = read_tables(spark, data_dir, "streets", "neighborhoods")
-    entry = ["hood_gid", "street_name"]
-    placed = spatial_join(
-        conform(streets, "streets").dropna(), neighborhoods
-    ).withColumnRenamed("other_gid", "hood_gid")
     placed = materialize(
-        placed.join(line_lengths(streets, crs), "gid").selectExpr(
-            "*", "size(geom) AS pieces", "size(flatten(geom)) AS vertices"
-        )
+        spatial_join(conform(streets, "streets").dropna(), neighborhoods)
+        .withColumnRenamed("other_gid", "hood_gid")
+        .join(line_lengths(streets, crs), "gid")
+        .selectExpr("*", "size(geom) AS pieces", "size(flatten(geom)) AS vertices")
     )
+    entry = ["hood_gid", "street_name"]
     totals = aggregate(
         placed,
         entry,
@@ -131,26 +153,34 @@ def collect_streets_by_name(
         first_gid="min(gid)",
         parts=f"ceil(sum(vertices) / {int(vertices_per_row)})",
     )
-    parts = join_summary(placed, totals.select(*entry, "parts"), entry).selectExpr(
-        "*", "pmod(xxhash64(gid), parts) + 1 AS part_no"
+    parts = join_summary(placed, totals.select(*entry, "parts"), entry)
+    directory = aggregate(
+        parts.selectExpr("*", "pmod(xxhash64(gid), parts) + 1 AS part_no"),
+        [*entry, "part_no"],
+        geom="flatten(sort_array(collect_list(struct(gid, geom))).geom)",
     )
-    directory = aggregate(parts, [*entry, "part_no"], geom="flatten(sort_array(collect_list(struct(gid, geom))).geom)")
     TableFolder(spark, out_dir).publish({"street_directory": directory})
     return totals.drop("parts")
 
 
 def connected_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group streets that meet end to end into networks, which exposes isolated fragments."""
+    """Group streets that meet end to end into networks, which exposes isolated fragments.
+
+    Returns every street with its network's lowest gid and size.
+    """
     streets = read_table(spark, data_dir, "streets")
     ends = streets.select("gid", F.inline(piece_ends("geom")))
     networks = with_component(streets.select("gid"), links_through(ends, ["x", "y"]), "network_gid")
-    return with_group_size(networks, "network_gid", "network_size")
+    return with_group_totals(networks, ["network_gid"], network_size="count(*)")
 
 
 def stitch_named_streets(
     spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, names: NameRules = NameRules()
 ) -> DataFrame:
-    """Assemble segments of one name that meet end to end into roads, keeping distant namesakes apart."""
+    """Assemble segments of one name that meet end to end into roads, keeping distant namesakes apart.
+
+    Compass prefixes are ignored. Returns each road with its lowest gid, name, number of streets and length.
+    """
     streets = conform(read_table(spark, data_dir, "streets"), "streets").dropna()
     streets = streets.withColumn("road_name", names.strip_compass("street_name"))
     ends = streets.select("gid", "road_name", F.inline(piece_ends("geom")))
@@ -160,9 +190,12 @@ def stitch_named_streets(
 
 
 def streets_crossing_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find streets that run through footprints, a sign that the two layers are misaligned."""
+    """List each street and footprint that touch, a sign that the two layers are misaligned."""
     streets, buildings = read_tables(spark, data_dir, "streets", "buildings")
-    footprints = PolygonGrid(buildings.selectExpr("gid AS building_gid", "geom"), FOOTPRINT_CELL)
-    return footprints.join(streets, ["gid", "street_name"]).selectExpr(
-        "gid AS street_gid", "building_gid", "street_name"
+    lines, footprints = side_by_side(
+        spark,
+        lambda: materialize(fold_copies(streets, "line_gid")),
+        lambda: PolygonGrid(buildings.selectExpr("gid AS building_gid", "geom"), FOOTPRINT_CELL),
     )
+    crossings = join_summary(streets.join(lines, "geom"), footprints.join(lines, ["line_gid"]), ["line_gid"])
+    return crossings.selectExpr("gid AS street_gid", "building_gid", "street_name")

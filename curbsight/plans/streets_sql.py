@@ -4,7 +4,9 @@ from curbsight.plans import geometry_sql as sql
 
 
 def _tips(streets: str) -> str:
-    return f"(SELECT gid, piece_no, unnest([false, true]) AS is_last, unnest([path[1], path[-1]]) AS tip FROM {sql.pieces(streets)})"
+    return f"""(
+        SELECT gid, piece_no, unnest([false, true]) AS is_last, unnest([path[1], path[-1]]) AS tip
+        FROM {sql.pieces(streets)})"""
 
 
 def _chained(streets: str) -> str:
@@ -12,41 +14,51 @@ def _chained(streets: str) -> str:
 
     From each piece, walk to both sides for as long as exactly two ends meet.
     """
-    return f"""(WITH RECURSIVE joints AS MATERIALIZED (FROM {_tips(streets)} QUALIFY count(*) OVER (PARTITION BY gid, tip) = 2),
+    return f"""(
+        WITH RECURSIVE joints AS MATERIALIZED (FROM {_tips(streets)} QUALIFY count(*) OVER (PARTITION BY gid, tip) = 2),
         walk(gid, origin, side, hops, piece_no, backwards) AS (
             SELECT gid, piece_no, unnest([1, -1]), 0, piece_no, unnest([false, true]) FROM {sql.pieces(streets)}
             UNION ALL
             SELECT w.gid, origin, side, hops + 1, onward.piece_no, onward.is_last
-            FROM walk w JOIN joints here ON (here.gid, here.piece_no, here.is_last) = (w.gid, w.piece_no, NOT backwards)
-            JOIN joints onward ON onward.gid = w.gid AND onward.tip = here.tip AND onward.piece_no NOT IN (w.piece_no, origin))
+            FROM walk w
+            JOIN joints here ON (here.gid, here.piece_no, here.is_last) = (w.gid, w.piece_no, NOT backwards)
+            JOIN joints onward
+              ON onward.gid = w.gid AND onward.tip = here.tip AND onward.piece_no NOT IN (w.piece_no, origin))
         SELECT gid, piece_no, origin AS first_piece, side * hops AS place, backwards = (side = 1) AS reversed
         FROM walk QUALIFY row_number() OVER (PARTITION BY gid, piece_no ORDER BY origin, side DESC) = 1)"""
 
 
 def _legs(streets: str) -> str:
-    return f"""(SELECT gid, piece_no, first_piece, place, path AS stored_path, IF(reversed, list_reverse(path), path) AS path,
+    return f"""(
+        SELECT gid, piece_no, first_piece, place, path AS stored_path, IF(reversed, list_reverse(path), path) AS path,
                max(first_piece) OVER (PARTITION BY gid) > 1 AS broken
         FROM {_chained(streets)} JOIN {sql.pieces(streets)} USING (gid, piece_no))"""
 
 
 def points_along(streets: str) -> str:
     """Numbered points every 30 feet, without coincident ones."""
-    lines = f"""(SELECT gid AS street_gid, IF(broken, piece_no, 0) AS line_no, flatten(list(IF(broken, stored_path, path) ORDER BY place)) AS path
+    lines = f"""(
+        SELECT gid AS street_gid, IF(broken, piece_no, 0) AS line_no,
+               flatten(list(IF(broken, stored_path, path) ORDER BY place)) AS path
         FROM {_legs(streets)} GROUP BY street_gid, line_no)"""
-    return f"""(WITH lines AS MATERIALIZED (FROM {lines}),
+    unprojected = f"x := {sql.OHIO_NORTH.longitude('px', 'py')}, y := {sql.OHIO_NORTH.latitude('px', 'py')}"
+    return f"""(
+        WITH lines AS MATERIALIZED (FROM {lines}),
         steps AS MATERIALIZED (
-            SELECT *, list_reduce(list(feet) OVER (PARTITION BY street_gid, line_no ORDER BY step), lambda a, b: a + b) AS upto
+            SELECT *, list_reduce(list(feet) OVER (PARTITION BY street_gid, line_no ORDER BY step),
+                                  lambda a, b: a + b) AS upto
             FROM {sql.measured(sql.segments_of_paths("lines"))}),
-        marks AS (SELECT street_gid, line_no, last_n, unnest(range(last_n + 1)) AS n
-                  FROM (SELECT street_gid, line_no, ceil(max(upto) / 30)::BIGINT AS last_n FROM steps GROUP BY ALL)),
+        marks AS (
+            SELECT street_gid, line_no, last_n, unnest(range(last_n + 1)) AS n
+            FROM (SELECT street_gid, line_no, ceil(max(upto) / 30)::BIGINT AS last_n FROM steps GROUP BY ALL)),
         between_ends AS (
-            SELECT street_gid, line_no, n, px2 + (px1 - px2) * (upto - 30 * n) / feet AS px, py2 + (py1 - py2) * (upto - 30 * n) / feet AS py
+            SELECT street_gid, line_no, n,
+                   px2 + (px1 - px2) * (upto - 30 * n) / feet AS px, py2 + (py1 - py2) * (upto - 30 * n) / feet AS py
             FROM marks JOIN steps USING (street_gid, line_no) WHERE upto > 30 * n
             QUALIFY step = min(step) OVER (PARTITION BY street_gid, line_no, n)),
         placed AS (
             SELECT street_gid, line_no AS piece_no, n, (line_no > 0, street_gid, line_no, n) AS turn,
-                   CASE n WHEN 0 THEN path[1] WHEN last_n THEN path[-1]
-                   ELSE struct_pack(x := {sql.OHIO_NORTH.longitude("px", "py")}, y := {sql.OHIO_NORTH.latitude("px", "py")}) END AS geom
+                   CASE n WHEN 0 THEN path[1] WHEN last_n THEN path[-1] ELSE struct_pack({unprojected}) END AS geom
             FROM marks JOIN lines USING (street_gid, line_no) LEFT JOIN between_ends USING (street_gid, line_no, n))
         SELECT street_gid, piece_no, n, row_number() OVER (ORDER BY turn) AS gid, geom
         FROM (FROM placed QUALIFY turn = max(turn) OVER (PARTITION BY geom)))"""
@@ -54,9 +66,8 @@ def points_along(streets: str) -> str:
 
 def _joined_end_to_end(streets: str, condition: str = "true") -> str:
     ends = f"(FROM {_tips(streets)} JOIN {streets} USING (gid))"
-    return sql.reachable(
-        streets, f"(SELECT DISTINCT s.gid AS a, t.gid AS b FROM {ends} s JOIN {ends} t USING (tip) WHERE {condition})"
-    )
+    links = f"(SELECT DISTINCT s.gid AS a, t.gid AS b FROM {ends} s JOIN {ends} t USING (tip) WHERE {condition})"
+    return sql.reachable(streets, links)
 
 
 _STREET_HOODS = sql.touches(sql.line_segments("streets"), "neighborhoods")
@@ -65,8 +76,9 @@ _STREET_LENGTHS = f"(SELECT gid, sum(feet) AS feet FROM {sql.measured(sql.line_s
 STREETS_IN_TOWN = f"(FROM streets SEMI JOIN {_STREET_HOODS} USING (gid) WHERE street_name IS NOT NULL)"
 
 STREET_OUTCOMES = f"""
-SELECT gid, street_name, CASE WHEN geom IS NULL THEN 'null_geom' WHEN street_name IS NULL THEN 'null_name'
-                              WHEN gid IN (SELECT gid FROM {STREETS_IN_TOWN}) THEN 'loaded' ELSE 'outside' END AS outcome
+SELECT gid, street_name,
+       CASE WHEN geom IS NULL THEN 'null_geom' WHEN street_name IS NULL THEN 'null_name'
+            WHEN gid IN (SELECT gid FROM {STREETS_IN_TOWN}) THEN 'loaded' ELSE 'outside' END AS outcome
 FROM streets"""
 
 REPAIRED_STREETS = f"""
@@ -74,7 +86,8 @@ WITH fragments AS MATERIALIZED (FROM {_legs("streets")} WHERE broken)
 SELECT gid AS source_gid, 0::BIGINT AS piece_no, gid, street_name, len(geom) AS pieces, len(flatten(geom)) AS vertices
 FROM streets ANTI JOIN fragments USING (gid)
 UNION ALL
-SELECT gid, piece_no, (SELECT max(gid) FROM streets) + row_number() OVER (ORDER BY gid, piece_no), street_name, 1, len(path)
+SELECT gid, piece_no, (SELECT max(gid) FROM streets) + row_number() OVER (ORDER BY gid, piece_no),
+       street_name, 1, len(path)
 FROM streets JOIN fragments USING (gid)"""
 
 NEW_REQUEST_POINTS = f"SELECT street_gid, piece_no, n, gid, geom.x AS x, geom.y AS y FROM {points_along('streets')}"
@@ -82,7 +95,8 @@ NEW_REQUEST_POINTS = f"SELECT street_gid, piece_no, n, gid, geom.x AS x, geom.y
 DISTINCT_REQUEST_POINTS = """
 SELECT gid, street_gid, geom.x AS x, geom.y AS y, count(*) OVER spot - 1 AS points_removed,
        (coalesce(sum(pairs) OVER spot, 0) - coalesce(pairs, 0))::BIGINT AS pairs_removed
-FROM request_points LEFT JOIN (SELECT req_gid AS gid, count(*) AS pairs FROM addr_req_point_join GROUP BY ALL) USING (gid)
+FROM request_points
+LEFT JOIN (SELECT req_gid AS gid, count(*) AS pairs FROM addr_req_point_join GROUP BY ALL) USING (gid)
 WINDOW spot AS (PARTITION BY geom) QUALIFY gid = max(gid) OVER spot"""
 
 MERGED_LINES = f"""
@@ -94,7 +108,8 @@ FROM {_legs("streets")} GROUP BY gid, first_piece"""
 
 PIECE_MEASURES = f"""
 WITH steps AS (
-    SELECT *, sum(feet) OVER (PARTITION BY gid, piece_no ORDER BY step) AS upto, sum(feet) OVER (PARTITION BY gid, piece_no) AS length_ft,
+    SELECT *, sum(feet) OVER (PARTITION BY gid, piece_no ORDER BY step) AS upto,
+           sum(feet) OVER (PARTITION BY gid, piece_no) AS length_ft,
            sum(feet) OVER (PARTITION BY gid) AS street_length_ft
     FROM {sql.measured(sql.line_segments("streets"))})
 SELECT gid, piece_no, length_ft, street_length_ft,
@@ -103,17 +118,20 @@ SELECT gid, piece_no, length_ft, street_length_ft,
 FROM steps WHERE upto >= length_ft / 2 QUALIFY step = min(step) OVER (PARTITION BY gid, piece_no)"""
 
 STREET_DIRECTORY = f"""
-SELECT shape_gid AS hood_gid, street_name, count(*) AS street_count, sum(len(geom))::BIGINT AS pieces, sum(feet) AS length_ft, min(gid) AS first_gid
+SELECT shape_gid AS hood_gid, street_name, count(*) AS street_count, sum(len(geom))::BIGINT AS pieces,
+       sum(feet) AS length_ft, min(gid) AS first_gid
 FROM streets JOIN {_STREET_HOODS} USING (gid) JOIN {_STREET_LENGTHS} USING (gid)
 WHERE street_name IS NOT NULL GROUP BY ALL"""
 
 STREET_NETWORKS = f"""
-SELECT gid, lowest AS network_gid, count(*) OVER (PARTITION BY lowest) AS network_size FROM {_joined_end_to_end("streets")}"""
+SELECT gid, lowest AS network_gid, count(*) OVER (PARTITION BY lowest) AS network_size
+FROM {_joined_end_to_end("streets")}"""
 
 NAMED_ROADS = f"""
 WITH named AS (SELECT *, {sql.without_compass("street_name")} AS road_name FROM streets WHERE street_name IS NOT NULL)
 SELECT lowest AS road_gid, road_name, count(*) AS street_count, sum(feet) AS length_ft
-FROM {_joined_end_to_end("named", "s.road_name = t.road_name")} JOIN named USING (gid) JOIN {_STREET_LENGTHS} USING (gid) GROUP BY ALL"""
+FROM {_joined_end_to_end("named", "s.road_name = t.road_name")}
+JOIN named USING (gid) JOIN {_STREET_LENGTHS} USING (gid) GROUP BY ALL"""
 
 STREETS_THROUGH_BUILDINGS = f"""
 SELECT gid AS street_gid, shape_gid AS building_gid, street_name

@@ -1,35 +1,38 @@
-"""Jobs that find, for each home, the points on the street from which it can be seen."""
+"""Jobs that pair each home with the points on the street from which it can be seen.
+
+A home's *anchors* are its nearest request point and its nearest on a street of its own name. A view
+is *clear* if the straight line to the point touches at most one building. Lengths are in the units
+of the local coordinate system ``crs``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsight.functions.names import NameRules
-from curbsight.operators.components import with_group_size
 from curbsight.operators.cover import greedy_cover
-from curbsight.operators.frames import aggregate
-from curbsight.operators.nearest import PointGrid, Slack
+from curbsight.operators.frames import aggregate, with_group_totals
 from curbsight.operators.pairing import (
     Anchors,
-    as_homes,
-    as_viewpoints,
+    closest_points_of_district,
     distinct_pairs,
     keep_paired,
     pair_details,
     with_street_name,
 )
-from curbsight.operators.sightlines import HOME, MAX_HITS, PAIR, VIEWPOINT, footprint_grid, with_hits
+from curbsight.operators.polygon_grid import PolygonGrid
+from curbsight.operators.sightlines import IS_CLEAR, PAIR, VIEWPOINT, footprint_grid, judge_views, with_hits
 from curbsight.operators.streets import place_request_points, split_disjoint
-from curbsight.operators.visibility import nearest_visible
 from curbsight.operators.zones import in_neighborhood
 from curbsight.schemas import PAIRS, conform
+from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, MAX_DISTANCE, RADIUS, SPACING, TRIAL_NEIGHBORHOOD, CitySettings, check_length
 from curbsight.sources.clustered import z_order
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_tables
 
 _PAIRING_INPUTS = ("addresses", "request_points", "streets", "buildings")
+_PAIRS_AND_ENDS = (PAIRS, "addresses", "request_points")
 
 
 def plan_viewpoints(
@@ -43,15 +46,23 @@ def plan_viewpoints(
 ) -> DataFrame:
     """Find the street points from which each home can be seen, starting from the three map layers.
 
+    Points are placed every ``spacing`` along the repaired streets. A home is paired with each point
+    that lies within ``radius`` of one of its clear anchors, is at most ``max_distance`` away, and has
+    a clear view itself.
+
     Publishes the repaired streets, the closest-point table, the pairs and the points that they use.
     Returns one row per pair, with the point's place on its original street.
     """
     settings = CitySettings(crs, spacing, radius, max_distance)
     streets, addresses, buildings = read_tables(spark, data_dir, "streets", "addresses", "buildings")
-    repaired = split_disjoint(streets)
-    points = place_request_points(repaired, settings.crs, settings.spacing)
-    anchors = Anchors(addresses, points, repaired, buildings, settings.crs)
-    pairs = materialize(anchors.visible_pairs(settings.radius, settings.max_distance).select("req_gid", "addr_gid"))
+
+    def prepare_streets() -> tuple[DataFrame, DataFrame]:
+        whole_lines = split_disjoint(streets)
+        return whole_lines, place_request_points(whole_lines, settings.crs, settings.spacing)
+
+    (repaired, points), footprints = side_by_side(spark, prepare_streets, lambda: footprint_grid(buildings))
+    anchors = Anchors(addresses, points, repaired, footprints, settings.crs)
+    pairs = anchors.visible_pairs(settings.radius, settings.max_distance).drop("dist")
     TableFolder(spark, out_dir).publish(
         {
             "streets": repaired.select(*streets.columns),
@@ -60,13 +71,19 @@ def plan_viewpoints(
             "request_points": conform(keep_paired(points, pairs), "request_points"),
         }
     )
-    return pairs.join(points.withColumnRenamed("gid", "req_gid"), "req_gid").selectExpr(
-        "addr_gid", "source_gid AS street_gid", "piece_no", "n", "req_gid", "geom.x", "geom.y"
-    )
+    placed = pairs.join(points.withColumnRenamed("gid", "req_gid"), "req_gid")
+    return placed.selectExpr("addr_gid", "source_gid AS street_gid", "piece_no", "n", "req_gid", "geom.x", "geom.y")
 
 
 def closest_points(spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS) -> DataFrame:
-    """Publish each address's nearest request point overall and on its own street, where the view is clear."""
+    """Find each address's nearest request point overall and on its own street, where the view is clear.
+
+    The search has no distance limit. A blocked point is not replaced by the next nearest.
+
+    Publishes and returns the closest-point table: one row per address, with ``req_gid`` and ``dist``
+    for the first point, ``req_gid_on_st`` and ``dist_on_st`` for the second, and nulls for a point
+    that is missing or blocked.
+    """
     anchors = Anchors(*read_tables(spark, data_dir, *_PAIRING_INPUTS), crs)
     return TableFolder(spark, out_dir).replace("closest_points", anchors.closest_points())
 
@@ -74,16 +91,29 @@ def closest_points(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def closest_points_in_neighborhood(
     spark: SparkSession, data_dir: str, name: str = TRIAL_NEIGHBORHOOD, crs: int = LOCAL_CRS
 ) -> DataFrame:
-    """Try the closest-point table on one neighborhood's addresses. Points and buildings stay city-wide."""
+    """Try the closest-point table on the addresses of one neighborhood, before a run over the whole map.
+
+    Points and buildings outside the neighborhood still count, so the rows equal those of
+    :func:`closest_points`. An unknown ``name`` gives no rows.
+    """
     neighborhoods, addresses, *others = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS)
-    residents = materialize(in_neighborhood(addresses, neighborhoods, name))
-    return Anchors(residents, *others, crs).closest_points().withColumnRenamed("gid", "addr_gid")
+    residents = in_neighborhood(addresses, neighborhoods, name)
+    return closest_points_of_district(residents, *others, crs).withColumnRenamed("gid", "addr_gid")
+
+
+def anchor_points(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
+    """List each address with its one or two clear anchors: the fewest pairs that a first crawl can work from."""
+    return Anchors(*read_tables(spark, data_dir, *_PAIRING_INPUTS), crs).seeds()
 
 
 def pair_within_radius(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS, radius: float = RADIUS
 ) -> DataFrame:
-    """Pair each address with all points within ``radius`` of its closest clear points, before any pruning."""
+    """Pair each address with all points within ``radius`` of its clear anchors, to see it from several angles.
+
+    The new pairs are not tested for distance or view; :func:`drop_distant_pairs` and
+    :func:`drop_blocked_pairs` do that. Publishes the closest-point table and the pairs, and returns the pairs.
+    """
     check_length("radius", radius)
     anchors = Anchors(*read_tables(spark, data_dir, *_PAIRING_INPUTS), crs)
     tables = {"closest_points": anchors.closest_points(), PAIRS: anchors.pairs_within(radius)}
@@ -98,103 +128,96 @@ def pair_new_addresses(
     radius: float = RADIUS,
     max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
-    """Add viewpoints for the addresses that have no pair yet. Stored pairs stay as they are."""
+    """Find viewpoints among the stored points for the addresses that have no pair yet.
+
+    Stored pairs stay as they are. Publishes the extended pair table, and returns it with the new
+    pairs flagged as ``added``.
+    """
     settings = CitySettings(crs, radius=radius, max_distance=max_distance)
     stored, addresses, *others = read_tables(spark, data_dir, PAIRS, *_PAIRING_INPUTS)
     waiting = addresses.join(stored.selectExpr("addr_gid AS gid").distinct(), "gid", "anti")
     # No point around an anchor beyond this limit can be near enough to the home.
     anchors = Anchors(waiting, *others, settings.crs, limit=max_distance + radius + 1e-3)
     added = anchors.visible_pairs(radius, max_distance).selectExpr("req_gid", "addr_gid", "true AS added")
-    pairs = materialize(distinct_pairs(stored).withColumn("added", F.lit(False)).unionByName(added))
+    pairs = distinct_pairs(stored).withColumn("added", F.lit(False)).unionByName(added)
     TableFolder(spark, out_dir).publish({PAIRS: pairs.drop("added")})
     return pairs
 
 
 def drop_distant_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS, max_distance: float = MAX_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    crs: int = LOCAL_CRS,
+    max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
-    """Delete pairs too far apart for a useful picture. A pair that lacks an end cannot be measured and stays."""
+    """Delete pairs that are more than ``max_distance`` apart, too far for a useful picture.
+
+    A pair that lacks an end cannot be measured and stays. Publishes the remaining pairs, once each,
+    and returns them with their ``dist``.
+    """
     check_length("max_distance", max_distance)
-    measured = pair_details(*read_tables(spark, data_dir, PAIRS, "addresses", "request_points"), crs, "left")
-    kept = materialize(
-        measured.where(F.isnull("dist") | (F.col("dist") <= max_distance)).select("req_gid", "addr_gid", "dist")
-    )
+    measured = pair_details(*read_tables(spark, data_dir, *_PAIRS_AND_ENDS), crs, "left")
+    near = measured.where(F.isnull("dist") | (F.col("dist") <= max_distance))
+    kept = materialize(near.select("req_gid", "addr_gid", "dist"))
     TableFolder(spark, out_dir).publish({PAIRS: kept.drop("dist")})
     return kept
 
 
 def sightline_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the buildings on the sight line of every stored pair; null if the pair lacks an end."""
-    *ends, buildings = read_tables(spark, data_dir, PAIRS, "addresses", "request_points", "buildings")
-    lines = materialize(pair_details(*ends, how="left").select(*PAIR, *HOME, *VIEWPOINT))
-    whole = "addr_x IS NOT NULL AND req_x IS NOT NULL"
-    counted = with_hits(lines.where(whole), footprint_grid(buildings))
-    return counted.unionByName(
-        lines.where(f"NOT ({whole})"), allowMissingColumns=True
-    ).select("req_gid", "addr_gid", "hits")
+    """Count the buildings on the sight line of every stored pair, to see how badly views are blocked.
+
+    Returns each distinct pair with its ``hits``, which are null if the pair lacks an end.
+    """
+    return with_hits(*_stored_sightlines(spark, data_dir)).select("req_gid", "addr_gid", "hits")
 
 
 def drop_blocked_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete pairs whose sight line touches more than one building. A pair that lacks an end stays."""
-    kept = materialize(sightline_hits(spark, data_dir).where(f"hits IS NULL OR hits <= {MAX_HITS}"))
+    """Delete pairs whose sight line touches more than one building, since the picture would show another house.
+
+    A pair that lacks an end stays. Publishes the remaining pairs, once each, and returns them with their ``hits``.
+    """
+    judged = judge_views(*_stored_sightlines(spark, data_dir))
+    kept = judged.where(f"hits IS NULL OR {IS_CLEAR}").select("req_gid", "addr_gid", "hits")
     TableFolder(spark, out_dir).publish({PAIRS: kept.drop("hits")})
     return kept
 
 
 def drop_unpaired_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep only the request points that some pair uses, so that no needless imagery is requested."""
+    """Keep only the request points that some pair uses, so that no needless imagery is requested.
+
+    Publishes and returns the remaining points.
+    """
     used = keep_paired(*read_tables(spark, data_dir, "request_points", PAIRS))
     written = TableFolder(spark, out_dir).replace("request_points", used)
     return written.select("gid", "street_gid", "pano_id", "status", "geom.x", "geom.y")
 
 
-def nearest_request_points(spark: SparkSession, data_dir: str, k: int = 3, crs: int = LOCAL_CRS) -> DataFrame:
-    """Find the ``k`` nearest request points of every address, exactly and at any distance."""
-    addresses, points = read_tables(spark, data_dir, "addresses", "request_points")
-    found = PointGrid(
-        as_viewpoints(points, crs).drop(*VIEWPOINT), "req_gid", k=k
-    ).nearest(as_homes(addresses, crs).drop(*HOME), ["addr_gid"])
-    return found.select("addr_gid", "place", "req_gid", "dist")
+def describe_pairs(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
+    """List the stored pairs in readable form, for spot checks: address, the point's street, and distance.
 
+    Pairs that lack an end are left out. ``street_name`` is null if the point's street is missing.
+    """
+    pairs, addresses, points, streets = read_tables(spark, data_dir, *_PAIRS_AND_ENDS, "streets")
+    described = pair_details(pairs, addresses, with_street_name(points, streets), crs, carry=["address", "street_name"])
+    return described.select("req_gid", "addr_gid", "address", "street_name", "dist")
 
-def nearest_point_on_street(
-    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, names: NameRules = NameRules()
-) -> DataFrame:
-    """Find each address's nearest point on its own street, matching names without units and compass prefixes."""
-    addresses, points, streets = read_tables(spark, data_dir, "addresses", "request_points", "streets")
-    homes = as_homes(addresses.withColumn("match_name", names.match_name("address")), crs, "match_name").drop(*HOME)
-    named = with_street_name(points, streets.withColumn("street_name", names.strip_compass("street_name")))
-    targets = as_viewpoints(named.where("street_name IS NOT NULL"), crs, "street_gid", "street_name AS match_name")
-    found = PointGrid(
-        materialize(targets.drop(*VIEWPOINT)), "req_gid", ["match_name"]
-    ).nearest(homes, ["addr_gid"], keep_unmatched=True)
-    return found.select("addr_gid", "match_name", "req_gid", "street_gid", "dist")
-
-
-def approx_nearest_point(
-    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, factor: float = 1.1, margin: float = 10.0
-) -> DataFrame:
-    """Give every address a point at most ``factor`` times as far as its nearest, plus ``margin``."""
-    addresses, points = read_tables(spark, data_dir, "addresses", "request_points")
-    targets = PointGrid(as_viewpoints(points, crs).drop(*VIEWPOINT), "req_gid")
-    found = targets.nearest(
-        as_homes(addresses, crs).drop(*HOME), ["addr_gid"], slack=Slack(factor, margin), keep_unmatched=True
-    )
-    return found.select("addr_gid", "req_gid", "dist")
 
+def viewpoint_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose few points from which every paired home is still seen, to cut the number of requests.
 
-def nearest_visible_point(
-    spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS, max_distance: float = MAX_DISTANCE
-) -> DataFrame:
-    """Find each home's nearest point with a clear view, for homes whose closest point is blocked."""
-    return nearest_visible(*read_tables(spark, data_dir, "addresses", "request_points", "buildings"), crs, max_distance)
+    Returns each paired address with its chosen point, its number of ``choices``, and the number of
+    homes ``served`` by that point.
+    """
+    pairs = pair_details(*read_tables(spark, data_dir, *_PAIRS_AND_ENDS))
+    pairs = materialize(pairs.select(*PAIR, z_order(*VIEWPOINT).alias("locality")))
+    chosen = with_group_totals(greedy_cover(pairs), ["req_gid"], served="count(*)")
+    choices = aggregate(pairs, ["addr_gid"], choices="count(*)")
+    return chosen.join(choices, "addr_gid").select(*PAIR, "choices", "served")
 
 
-def viewpoint_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose few points from which every paired home is still seen, to cut the number of requests."""
-    pairs = pair_details(*read_tables(spark, data_dir, PAIRS, "addresses", "request_points"))
-    pairs = materialize(pairs.select(*PAIR, z_order(*VIEWPOINT).alias("locality")))
-    chosen = with_group_size(greedy_cover(pairs), "req_gid", "served")
-    return chosen.join(
-        aggregate(pairs, ["addr_gid"], choices="count(*)"), "addr_gid"
-    ).select(*PAIR, "choices", "served")
+def _stored_sightlines(spark: SparkSession, data_dir: str) -> list[DataFrame | PolygonGrid]:
+    """The sight lines of all stored pairs, and the footprints to test them against."""
+    *pairs_and_ends, buildings = read_tables(spark, data_dir, *_PAIRS_AND_ENDS, "buildings")
+    sightlines = pair_details(*pairs_and_ends, how="left")
+    return side_by_side(spark, lambda: materialize(sightlines), lambda: footprint_grid(buildings))

@@ -4,31 +4,35 @@ from curbsight.plans import geometry_sql as sql
 from curbsight.plans.streets_sql import points_along
 
 
-def pairing_steps(addresses: str, points: str, streets: str, buildings: str) -> str:
+def pairing_steps(
+    addresses: str = "addresses", points: str = "request_points", streets: str = "streets", buildings: str = "buildings"
+) -> str:
     """A WITH clause that defines ``anchors``, ``around`` and ``visible`` for the given layers."""
-    return f"""WITH homes AS MATERIALIZED (SELECT *, {sql.without_number("address")} AS street_name FROM {addresses}),
+    to_winners = sql.lines_of("(SELECT DISTINCT addr_gid, req_gid FROM winners)", "homes", "spots")
+    to_near_points = f"(FROM {sql.lines_of('around', 'homes', 'spots')} WHERE dist <= 150)"
+    return f"""
+    WITH homes AS MATERIALIZED (SELECT *, {sql.without_number("address")} AS street_name FROM {addresses}),
     spots AS MATERIALIZED (SELECT p.*, street_name FROM {points} p LEFT JOIN {streets} s ON s.gid = street_gid),
     walls AS MATERIALIZED (FROM {buildings}),
     winners AS MATERIALIZED (
         SELECT addr_gid, req_gid, false AS on_street FROM {sql.nearest("homes", "spots")}
         UNION ALL SELECT addr_gid, req_gid, true FROM {sql.nearest("homes", "spots", "a.street_name = p.street_name")}),
     anchors AS MATERIALIZED (
-        FROM winners JOIN {sql.with_hits(sql.lines_of("(SELECT DISTINCT addr_gid, req_gid FROM winners)", "homes", "spots"), "walls")}
-        USING (addr_gid, req_gid) WHERE hits <= 1),
+        FROM winners JOIN {sql.with_hits(to_winners, "walls")} USING (addr_gid, req_gid) WHERE hits <= 1),
     around AS MATERIALIZED (
         SELECT DISTINCT p.gid AS req_gid, addr_gid FROM anchors JOIN {sql.located("spots")} a ON a.gid = req_gid
         JOIN {sql.located("spots")} p ON p.px BETWEEN a.px - 32 AND a.px + 32 AND {sql.apart("a", "p")} <= 31),
-    visible AS (FROM {sql.with_hits(f"(FROM {sql.lines_of('around', 'homes', 'spots')} WHERE dist <= 150)", "walls")} WHERE hits <= 1)"""
+    visible AS (FROM {sql.with_hits(to_near_points, "walls")} WHERE hits <= 1)"""
 
 
 def _closest(addresses: str, key: str) -> str:
-    return f"""{pairing_steps(addresses, "request_points", "streets", "buildings")}
+    return f"""{pairing_steps(addresses)}
     SELECT gid AS {key}, address, overall.req_gid, overall.dist, own.req_gid AS req_gid_on_st, own.dist AS dist_on_st
     FROM homes LEFT JOIN (FROM anchors WHERE NOT on_street) overall ON overall.addr_gid = gid
     LEFT JOIN (FROM anchors WHERE on_street) own ON own.addr_gid = gid"""
 
 
-PLANNED_VIEWPOINTS = f"""{pairing_steps("addresses", points_along("streets"), "streets", "buildings")}
+PLANNED_VIEWPOINTS = f"""{pairing_steps(points=points_along("streets"))}
 SELECT addr_gid, street_gid, piece_no, n, req_gid, geom.x AS x, geom.y AS y FROM visible JOIN spots ON gid = req_gid"""
 
 CLOSEST_POINTS = _closest("addresses", "gid")
@@ -37,35 +41,28 @@ CLOSEST_POINTS_IN_NEIGHBORHOOD = _closest(
     f"(FROM addresses SEMI JOIN {sql.points_in('addresses', sql.TRIAL_NEIGHBORHOOD)} USING (gid))", "addr_gid"
 )
 
-PAIRS_WITHIN_RADIUS = f"{pairing_steps('addresses', 'request_points', 'streets', 'buildings')} FROM around"
+ANCHOR_PAIRS = f"{pairing_steps()} SELECT DISTINCT addr_gid, req_gid FROM anchors"
 
-EXTENDED_PAIRS = f"""
-{pairing_steps("(FROM addresses ANTI JOIN addr_req_point_join ON addr_gid = gid)", "request_points", "streets", "buildings")}
+PAIRS_WITHIN_RADIUS = f"{pairing_steps()} FROM around"
+
+EXTENDED_PAIRS = f"""{pairing_steps("(FROM addresses ANTI JOIN addr_req_point_join ON addr_gid = gid)")}
 SELECT req_gid, addr_gid, true AS added FROM visible UNION ALL SELECT *, false FROM {sql.STORED_PAIRS}"""
 
 NEAR_PAIRS = f"""
-SELECT req_gid, addr_gid, dist FROM {sql.STORED_PAIRS} LEFT JOIN {sql.STORED_LINES} USING (req_gid, addr_gid) WHERE dist IS NULL OR dist <= 150"""
+SELECT req_gid, addr_gid, dist FROM {sql.STORED_PAIRS} LEFT JOIN {sql.STORED_LINES} USING (req_gid, addr_gid)
+WHERE dist IS NULL OR dist <= 150"""
 
-SIGHTLINE_HITS = f"SELECT req_gid, addr_gid, hits FROM {sql.STORED_PAIRS} LEFT JOIN {sql.with_hits(sql.STORED_LINES)} USING (req_gid, addr_gid)"
+SIGHTLINE_HITS = f"""
+SELECT req_gid, addr_gid, hits
+FROM {sql.STORED_PAIRS} LEFT JOIN {sql.with_hits(sql.STORED_LINES)} USING (req_gid, addr_gid)"""
 
 UNBLOCKED_PAIRS = f"FROM ({SIGHTLINE_HITS}) WHERE hits IS NULL OR hits <= 1"
 
 PAIRED_POINTS = """
-SELECT gid, street_gid, pano_id, status, geom.x AS x, geom.y AS y FROM request_points SEMI JOIN addr_req_point_join ON req_gid = gid"""
-
-THREE_NEAREST_POINTS = f"SELECT addr_gid, place, req_gid, dist FROM {sql.nearest('addresses', 'request_points', k=3)}"
-
-NEAREST_POINT_ON_STREET = f"""
-WITH homes AS (SELECT *, {sql.without_compass(sql.without_number(sql.without_unit("address")))} AS match_name FROM addresses),
-spots AS (SELECT p.*, {sql.without_compass("street_name")} AS match_name FROM request_points p JOIN streets s ON s.gid = street_gid)
-SELECT homes.gid AS addr_gid, homes.match_name, req_gid, street_gid, dist
-FROM homes LEFT JOIN {sql.nearest("homes", "spots", "a.match_name = p.match_name")} ON addr_gid = homes.gid
-LEFT JOIN spots ON spots.gid = req_gid"""
-
-NEAREST_VISIBLE_POINT = f"""
-WITH candidates AS (
-    SELECT *, row_number() OVER (PARTITION BY addr_gid ORDER BY round(dist, 6), req_gid) AS place
-    FROM {sql.with_hits(sql.sightlines("addresses", "request_points", f"{sql.apart('a', 'p')} <= 150"))})
-SELECT gid AS addr_gid, arg_min(req_gid, place) FILTER (hits <= 1) AS req_gid, arg_min(dist, place) FILTER (hits <= 1) AS dist,
-       coalesce(min(place) FILTER (hits <= 1) - 1, count(place)) AS skipped
-FROM addresses LEFT JOIN candidates ON addr_gid = gid GROUP BY gid"""
+SELECT gid, street_gid, pano_id, status, geom.x AS x, geom.y AS y
+FROM request_points SEMI JOIN addr_req_point_join ON req_gid = gid"""
+
+DESCRIBED_PAIRS = f"""
+SELECT req_gid, addr_gid, address, street_name, dist
+FROM {sql.STORED_LINES} JOIN addresses a ON a.gid = addr_gid JOIN request_points p ON p.gid = req_gid
+LEFT JOIN streets s ON s.gid = street_gid"""

@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType
 POINT = "struct<x:double,y:double>"
 LINES = f"array<array<{POINT}>>"
 POLYGONS = f"array<{LINES}>"
+# How many arrays each kind of geometry nests around its points.
+POINT_DEPTH, LINE_DEPTH, POLYGON_DEPTH = 0, 2, 3
+
 SCORE = "decimal(7,4)"
 SCORES = ("patch_distress", "veg_distress", "board_prob", "tarp_prob")
 PAIRS = "addr_req_point_join"

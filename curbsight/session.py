@@ -11,19 +11,24 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings. They let Spark split a hot join key even where that
-# costs a further shuffle.
+# Results do not depend on any of these, and jobs never change the session that they are given.
 RECOMMENDED = {
+    # Split hot join keys, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Passes and stream batches repeat the same generated code. Keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
+    """A session with the recommended settings and then ``config``. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("curbsight").config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

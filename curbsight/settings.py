@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 from curbsight.functions.names import NameRules
 from curbsight.functions.projection import Projection, local_projection
 
+Value = TypeVar("Value")
+
 # Defaults. Lengths are in the units of the local coordinate system, which here is in feet.
 LOCAL_CRS = 3734
 SPACING = 30.0
@@ -27,6 +31,14 @@ def check_length(name: str, value: float, allow_zero: bool = True) -> None:
         raise ValueError(f"{name} must be {'zero or more' if allow_zero else 'positive'}, not {value!r}")
 
 
+def cities_by_value(values: Mapping[str, Value]) -> dict[Value, list[str]]:
+    """For each distinct value of a setting, the cities that have it."""
+    cities: dict[Value, list[str]] = {}
+    for city, value in values.items():
+        cities.setdefault(value, []).append(city)
+    return cities
+
+
 @dataclass(frozen=True)
 class FieldMapping:
     """For each value that a city's tables need, the delivered fields that may hold it, in order of preference."""

@@ -12,75 +12,106 @@ features have these columns:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.projection import LON_LAT, PerRow, known_srids
-from curbsight.operators.frames import union_all, with_pinned
-from curbsight.sources import geojson, shapefile
+from curbsight.operators.frames import lookup, union_all, with_pinned
+from curbsight.operators.keys import assign_ids
+from curbsight.schemas import POLYGON_DEPTH
+from curbsight.sources import filesystem, geojson, shapefile
 from curbsight.sources.tables import TableFolder, read_table
 
-Reader = Callable[[DataFrame], DataFrame]
 Srids = int | Mapping[str, int] | None
 
-READERS: tuple[Reader, ...] = (shapefile.read_shapefiles, geojson.read_geojson_lines)
-_EXTENSIONS = (*shapefile.EXTENSIONS, geojson.EXTENSION)
+SHAPEFILE, GEOJSON = FORMATS = ("shapefile", "geojson")
 
 # A feature's vertices as one flat array, whatever its kind.
 VERTICES = "coalesce(flatten(flatten(polygons)), flatten(lines), nvl2(point, array(point), NULL))"
 
+# The readers nest every kind of geometry in ``parts`` as deep as polygons.
 _WELL_FORMED = """(array_size(parts) > 0 AND forall(parts, paths -> array_size(paths) > 0 AND forall(paths, path ->
     forall(path, vertex -> abs(vertex.x) + abs(vertex.y) < double('Infinity'))
     AND CASE kind WHEN 'polygons' THEN array_size(path) >= 4 AND get(path, 0) = try_element_at(path, -1)
                   WHEN 'lines' THEN array_size(path) >= 2 ELSE true END))) IS TRUE"""
 
 
-def read_delivery(spark: SparkSession, folder: str, srids: Srids = None) -> DataFrame:
-    """The files of a delivery, from the folder's ``layer_files`` table or else from its subfolders.
+class Delivery:
+    """The files in a folder's ``layer_files`` table, or else the loose files in its subfolders.
 
     Loose files don't say what their coordinates mean. ``srids`` does: one EPSG code, or a mapping
     from ``dataset`` or ``dataset/layer`` to a code. GeoJSON without one is longitude and latitude.
+    ``layers`` restricts the delivery to the layers with these names.
     """
-    tables = TableFolder(spark, folder)
-    if tables.has("layer_files"):
-        return read_table(spark, folder, "layer_files")
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(_EXTENSIONS)}}}"
-    )
-    files = reader.load(tables.path).selectExpr(
-        f"substring(path, {len(tables.path) + 2}) AS file_path", "content AS file_bytes"
-    )
-    files = files.selectExpr(
-        "*", "substring_index(file_path, '/', 1) AS dataset", r"regexp_extract(file_path, r'([^/]*)\.[^.]*\z') AS layer"
-    )
-    given = F.lit(srids) if not isinstance(srids, Mapping) else F.lit(None)
-    if isinstance(srids, Mapping) and srids:
-        codes = F.map_from_arrays(F.lit(list(srids)), F.lit(list(srids.values())))
-        given = F.coalesce(codes[F.concat_ws("/", "dataset", "layer")], codes[F.col("dataset")])
-    srid = F.coalesce(given, F.when(F.col("file_path").endswith(geojson.EXTENSION), LON_LAT)).cast("int")
-    return files.select("file_path", "dataset", "layer", srid.alias("srid"), "file_bytes")
-
-
-def read_features(files: DataFrame, *readers: Reader) -> DataFrame:
-    """Decode ``files`` with the given readers, or with all, check the shapes and convert them to lon/lat."""
-    decoded = union_all(reader(files) for reader in readers or READERS)
-    checked = with_pinned(
-        decoded, outcome=F.expr(f"IF(outcome = 'loaded' AND NOT {_WELL_FORMED}, 'bad_geometry', outcome)")
-    )
-    in_lon_lat = PerRow("srid", known_srids()).shape_to_lon_lat("parts", 3)
-    loaded = F.col("outcome") == "loaded"
-    return with_pinned(checked, parts=F.when(loaded, in_lon_lat), kind=F.when(loaded, F.col("kind"))).selectExpr(
-        "dataset",
-        "layer",
-        "file_path",
-        "record_no",
-        "outcome",
-        "attributes",
-        "kind",
-        "IF(kind = 'point', parts[0][0][0], NULL) AS point",
-        "IF(kind = 'lines', parts[0], NULL) AS lines",
-        "IF(kind = 'polygons', parts, NULL) AS polygons",
-        "IF(outcome = 'loaded', NULL, text) AS text" if "text" in decoded.columns else "string(NULL) AS text",
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, srids: Srids = None, layers: Sequence[str] | None = None):
+        tables = TableFolder(spark, folder)
+        self._spark, self._folder, self._srids = spark, tables.path, srids
+        self._wanted = F.lit(True) if layers is None else F.col("layer").isin(list(layers))
+        self._is_loose = not tables.has("layer_files")
+        if self._is_loose:
+            loose = self._read_loose(spark.read.format("binaryFile"), *shapefile.EXTENSIONS, geojson.EXTENSION)
+            self.files = loose.withColumnRenamed("content", "file_bytes")
+        else:
+            self.files = read_table(spark, folder, "layer_files").where(self._wanted)
+
+    def datasets(self) -> DataFrame:
+        """The distinct ``dataset`` names."""
+        return self.files.select("dataset").distinct()
+
+    def features(self, formats: Sequence[str] = FORMATS) -> DataFrame:
+        """Decode the files of these formats, check their shapes and convert them to longitude and latitude."""
+        outcome = f"IF(outcome = 'loaded' AND NOT {_WELL_FORMED}, 'bad_geometry', outcome)"
+        checked, loaded = with_pinned(self._decode(formats), outcome=F.expr(outcome)), F.col("outcome") == "loaded"
+        in_lon_lat = PerRow("srid", known_srids()).shape_to_lon_lat("parts", POLYGON_DEPTH)
+        return with_pinned(checked, parts=F.when(loaded, in_lon_lat), kind=F.when(loaded, F.col("kind"))).selectExpr(
+            "* EXCEPT (srid, parts, text)",
+            "IF(kind = 'point', parts[0][0][0], NULL) AS point",
+            "IF(kind = 'lines', parts[0], NULL) AS lines",
+            "IF(kind = 'polygons', parts, NULL) AS polygons",
+            "IF(outcome = 'loaded', NULL, text) AS text",
+        )
+
+    def attributes(self) -> DataFrame:
+        """The ``attributes`` of all readable records, also of files whose coordinate system is not known yet."""
+        return self._decode(FORMATS, F.lit(LON_LAT)).select("dataset", "layer", "attributes")
+
+    def _decode(self, formats: Sequence[str], srid: Column | None = None) -> DataFrame:
+        srid, decoded = F.col("srid") if srid is None else srid, []
+        if SHAPEFILE in formats:
+            records = shapefile.read_shapefiles(self.files.withColumn("srid", srid))
+            decoded.append(records.withColumn("text", F.lit(None).cast("string")))
+        if GEOJSON in formats:
+            lines = self._loose_lines() if self._is_loose else geojson.split_into_lines(self.files)
+            decoded.append(geojson.parse_lines(lines.withColumn("srid", srid)))
+        return union_all(decoded)
+
+    def _loose_lines(self) -> DataFrame:
+        """Numbered lines from Spark's text reader, which shares a file of any size among tasks."""
+        lines = self._read_loose(self._spark.read.format("text").option("lineSep", "\n"), geojson.EXTENSION)
+        lines = lines.selectExpr("*", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line")
+        numbered = assign_ids(
+            lines.withColumnRenamed("value", "text"), ["block", "line"], "record_no", scope=["file_path"]
+        )
+        return numbered.drop("block", "line")
+
+    def _read_loose(self, reader: DataFrameReader, *extensions: str) -> DataFrame:
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(extensions)}}}")
+        full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+        return (
+            reader.load(filesystem.escape_glob(self._folder))
+            .withColumn("file_path", F.expr(f"substring({full_path}, {len(self._folder) + 2})"))
+            .withColumn("dataset", F.substring_index("file_path", "/", 1))
+            .withColumn("layer", F.regexp_extract("file_path", r"([^/]*)\.[^.]*\z", 1))
+            .withColumn("srid", self._given_srid())
+            .where(self._wanted)
+        )
+
+    def _given_srid(self) -> Column:
+        if isinstance(self._srids, Mapping):
+            given = [lookup(self._srids, F.concat_ws("/", "dataset", "layer")), lookup(self._srids, F.col("dataset"))]
+        else:
+            given = [F.lit(self._srids)]
+        return F.coalesce(*given, F.when(F.col("file_path").endswith(geojson.EXTENSION), LON_LAT)).cast("int")

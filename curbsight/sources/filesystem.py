@@ -18,6 +18,7 @@ class TemporaryFolder:
         self._system.deleteOnExit(self._made)
 
     def remove(self) -> None:
+        """Delete the folder that this object made."""
         self._system.delete(self._made, True)
         self._system.cancelDeleteOnExit(self._made)
 
@@ -28,6 +29,11 @@ def qualify(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def base_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rsplit("/", 1)[-1]
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -40,6 +46,7 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at that path."""
     system, path = _locate(spark, location)
     return system.exists(path)
 

@@ -2,66 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import point
 from curbsight.functions.projection import is_known_srid
-from curbsight.operators.frames import with_pinned
+from curbsight.operators.frames import lookup, with_pinned
 
 EXTENSION = "geojsonl"
 
-# Geometry types with their kind, and how many brackets nest their coordinates as deep as a MultiPolygon's.
-_TYPES = {
-    "Point": ("point", 3),
-    "LineString": ("lines", 2),
-    "MultiLineString": ("lines", 1),
-    "Polygon": ("polygons", 1),
-    "MultiPolygon": ("polygons", 0),
+# The supported geometry types with their kind.
+_KINDS = {
+    "Point": "point",
+    "LineString": "lines",
+    "MultiLineString": "lines",
+    "Polygon": "polygons",
+    "MultiPolygon": "polygons",
 }
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# How many more brackets nest each type's coordinates as deep as a MultiPolygon's.
+_MISSING_DEPTH = {"Point": 3, "LineString": 2, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 0}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PADDING = " \t\r\N{ZERO WIDTH NO-BREAK SPACE}"
 
-def read_geojson_lines(files: DataFrame) -> DataFrame:
-    """The features of all .geojsonl files in source coordinates. ``record_no`` is the line number.
 
-    Lines are spread over tasks before they are parsed, so one large file does not hold up the job.
+def split_into_lines(files: DataFrame) -> DataFrame:
+    """The lines of all .geojsonl files as ``text``, with their line number as ``record_no``.
+
+    They are spread over tasks before they are parsed, so one large file does not hold up the job.
     """
-    lines = (
-        files.where(f"endswith(file_path, '.{EXTENSION}')")
-        .selectExpr(
-            "dataset", "layer", "file_path", "srid", r"posexplode(split(string(file_bytes), '\n')) AS (index, text)"
-        )
-        .selectExpr(
-            "* EXCEPT (index, text)", "bigint(index + 1) AS record_no", r"trim(BOTH ' \t\r﻿' FROM text) AS text"
-        )
-        .where("text != ''")
+    lines = r"posexplode(split(make_valid_utf8(string(file_bytes)), '\n')) AS (index, text)"
+    return (
+        files.where(F.col("file_path").endswith(f".{EXTENSION}"))
+        .selectExpr("dataset", "layer", "file_path", "srid", lines)
+        .selectExpr("* EXCEPT (index)", "bigint(index + 1) AS record_no")
         .hint("rebalance")
     )
-    # Spark's parser stops after the first value, so the line must also pass as the only item of an array.
-    one_object = "startswith(text, '{') AND json_array_length(concat('[', text, ',0]')) = 2 AND endswith(text, '}')"
-    feature = f"IF({one_object}, from_json(text, 'properties string, geometry string, _corrupt_record string', {_STRICT}), NULL)"
-    parsed = with_pinned(lines, feature=F.expr(feature))
-    parsed = with_pinned(
-        parsed, geometry=F.expr(f"from_json(feature.geometry, 'type string, coordinates string', {_STRICT})")
-    )
 
-    kind = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, (kind, _) in _TYPES.items())
-    nested = " ".join(
-        f"WHEN '{name}' THEN concat('{'[' * depth}', geometry.coordinates, '{']' * depth}')"
-        for name, (_, depth) in _TYPES.items()
-    )
-    positions = f"from_json(CASE geometry.type {nested} END, 'array<array<array<array<double>>>>', {_STRICT})"
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add to each line that is not blank its ``outcome``, ``attributes``, ``kind`` and ``parts``."""
+    lines = lines.withColumn("text", F.btrim("text", F.lit(_PADDING))).where("text != ''")
+    # Spark's parser stops after the first value, so the line must also pass as the first item of an array.
+    is_one_object = F.expr("text LIKE '{%}' AND json_array_length(concat('[', text, ',0]')) = 2")
+    feature = F.from_json("text", "properties string, geometry string, _corrupt_record string", _STRICT)
+    parsed = with_pinned(lines, feature=F.when(is_one_object, feature))
+    parsed = with_pinned(parsed, geometry=F.from_json("feature.geometry", "type string, coordinates string", _STRICT))
+    outcome = f"""CASE
+        WHEN NOT {is_known_srid("srid")} THEN 'bad_srid'
+        WHEN feature IS NULL OR feature._corrupt_record IS NOT NULL THEN 'bad_json'
+        WHEN feature.geometry IS NULL THEN 'no_geometry'
+        ELSE 'loaded' END"""
     vertex = point("get(position, 0)", "get(position, 1)")
-    outcome = f"""CASE WHEN NOT {is_known_srid("srid")} THEN 'bad_srid'
-                       WHEN feature IS NULL OR feature._corrupt_record IS NOT NULL THEN 'bad_json'
-                       WHEN feature.geometry IS NULL THEN 'no_geometry' ELSE 'loaded' END"""
     return with_pinned(
-        parsed,
+        parsed.withColumn("positions", _positions()),
         outcome=F.expr(outcome),
-        attributes=F.expr("from_json(feature.properties, 'map<string,string>')"),
-        kind=F.expr(f"CASE geometry.type {kind} END"),
-        parts=F.expr(
-            f"transform({positions}, paths -> transform(paths, path -> transform(path, position -> {vertex})))"
-        ),
-    ).drop("feature", "geometry")
+        attributes=F.from_json("feature.properties", "map<string,string>"),
+        kind=lookup(_KINDS, F.col("geometry.type")),
+        parts=F.expr(f"transform(positions, paths -> transform(paths, path -> transform(path, position -> {vertex})))"),
+    ).drop("feature", "geometry", "positions")
+
+
+def _positions() -> Column:
+    """The coordinates of any supported type under one schema; null if they are nested wrongly."""
+    depth = lookup(_MISSING_DEPTH, F.col("geometry.type"))
+    nested = F.concat(F.repeat(F.lit("["), depth), "geometry.coordinates", F.repeat(F.lit("]"), depth))
+    return F.from_json(nested, "array<array<array<array<double>>>>", _STRICT)

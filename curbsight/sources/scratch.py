@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from curbsight.session import side_by_side
 from curbsight.sources.filesystem import TemporaryFolder
 
 _lock = threading.RLock()
@@ -46,6 +48,11 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """As :func:`materialize`, for several frames at once."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, df) for df in frames))
+
+
 def materialize_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """As :func:`materialize`, also returning SQL aggregates that are taken during the write."""
     observation = Observation()

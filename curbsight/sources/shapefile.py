@@ -1,59 +1,25 @@
 """Reading shapefile sets: shapes in .shp, their offsets in .shx and their attributes in .dbf.
 
-Sets are checked from their headers alone. The files of a sound set are then cut into slices of a
-few thousand records, so that a large layer is decoded by many tasks.
+Spark groups the files into sets and checks each from its headers alone. It then cuts the files of
+a sound set into slices of a few thousand records, so that a large layer is decoded by many tasks.
 """
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import let
 from curbsight.functions.projection import is_known_srid
 from curbsight.operators.frames import aggregate, with_pinned
-from curbsight.schemas import POLYGONS
-from curbsight.session import ship_with_tasks
 from curbsight.sources.scratch import materialize
-
-ship_with_tasks(__name__)
+from curbsight.sources.shapefile_records import DBF_BLOCK, RECORD_SCHEMA, SET_COLUMNS, decode_slices
 
 EXTENSIONS = ("shp", "shx", "dbf")
 RECORDS_PER_SLICE = 4096
 
-# Shape type codes. The variants with heights or measures begin like the plain ones.
-_NULL_SHAPE = 0
-_KINDS = {
-    1: "point",
-    3: "lines",
-    5: "polygons",
-    11: "point",
-    13: "lines",
-    15: "polygons",
-    21: "point",
-    23: "lines",
-    25: "polygons",
-}
-# Sizes in bytes: the header of .shp and .shx, an entry of .shx, and a header block of .dbf.
-_HEADER, _ENTRY, _DBF_BLOCK = 100, 8, 32
-
-_SET_COLUMNS = ("dataset", "layer", "file_path", "srid")
-_RECORDS = f"""dataset string, layer string, file_path string, srid int,
-    record_no bigint, attributes map<string,string>, outcome string, kind string, parts {POLYGONS}"""
-_DECODED = pa.schema(
-    {
-        "record_no": pa.int64(),
-        "attributes": pa.map_(pa.string(), pa.string()),
-        "outcome": pa.string(),
-        "kind": pa.string(),
-        "parts": pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))),
-    }
-)
+# Sizes in bytes: the header of .shp and .shx, and an entry of .shx.
+_HEADER, _ENTRY = 100, 8
 
 
 def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE) -> DataFrame:
@@ -61,161 +27,89 @@ def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE
 
     A rejected set has no ``record_no``, and the reason as its ``outcome``.
     """
-    members = files.selectExpr(
-        "*", r"regexp_replace(file_path, r'\.[^.]*\z', '') AS stem", "substring_index(file_path, '.', -1) AS extension"
+    members = files.withColumns(
+        {
+            "stem": F.regexp_replace("file_path", r"\.[^.]*\z", ""),
+            "extension": F.substring_index("file_path", ".", -1),
+        }
     ).where(F.col("extension").isin(*EXTENSIONS))
-    sets = materialize(_check_sets(members, records_per_slice))
-    records = _slices(members, sets.where("outcome IS NULL"), records_per_slice).mapInArrow(_decode_slices, _RECORDS)
-    return records.unionByName(
-        sets.where("outcome IS NOT NULL").select(*_SET_COLUMNS, "outcome"), allowMissingColumns=True
+    sets = materialize(_check_sets(_read_headers(members, records_per_slice)))
+    slices = _cut_into_slices(members, sets.where("outcome IS NULL"), records_per_slice)
+    rejected = sets.where("outcome IS NOT NULL").select(*SET_COLUMNS, "outcome")
+    return slices.mapInArrow(decode_slices, RECORD_SCHEMA).unionByName(rejected, allowMissingColumns=True)
+
+
+def _read_headers(members: DataFrame, records_per_slice: int) -> DataFrame:
+    """Replace each file's bytes by what its header says, and by whether it is ``cut`` short of that."""
+    dbf = f"""struct({_little_endian("file_bytes", 4, 4)} AS records,
+                     {_little_endian("file_bytes", 8, 2)} AS header,
+                     {_little_endian("file_bytes", 10, 2)} AS width)"""
+    declared = f"greatest({_HEADER}, 2 * {_big_endian('file_bytes', '24')})"
+    implied = f"IF(extension = 'dbf', greatest({DBF_BLOCK}, dbf.header + dbf.records * dbf.width), {declared})"
+    return (
+        members.withColumn("dbf", F.expr(f"IF(extension = 'dbf', {dbf}, NULL)"))
+        .withColumn("entries", F.expr(f"IF(extension = 'shx', ({declared} - {_HEADER}) DIV {_ENTRY}, NULL)"))
+        .withColumn("cut", F.expr(f"length(file_bytes) < {implied}"))
+        .withColumn("spans", F.expr(f"IF(entries > 0 AND NOT cut, {_slice_spans(records_per_slice)}, NULL)"))
+        .drop("file_bytes")
     )
 
 
-def _big_endian(data: str, offset: object) -> str:
-    return f"bigint(conv(hex(substring({data}, {offset} + 1, 4)), 16, 10))"
-
-
-def _little_endian(data: str, offset: int, width: int) -> str:
-    backwards = ", ".join(f"substring({data}, {offset + place}, 1)" for place in range(width, 0, -1))
-    return f"bigint(conv(hex(concat({backwards})), 16, 10))"
-
-
-def _check_sets(members: DataFrame, records_per_slice: int) -> DataFrame:
-    """One row per set: why it is rejected, if it is, and where each slice lies in its .shp."""
-    dbf = {"records": (4, 4), "header": (8, 2), "width": (10, 2)}
-    records, header, width = (_little_endian("file_bytes", *place) for place in dbf.values())
-    declared = f"2 * {_big_endian('file_bytes', 24)}"
-    implied = f"IF(extension = 'dbf', greatest({_DBF_BLOCK}, {header} + {records} * {width}), greatest({_HEADER}, {declared}))"
-    described = members.selectExpr(
-        "*", f"length(file_bytes) < {implied} AS cut", f"greatest({declared} - {_HEADER}, 0) DIV {_ENTRY} AS entries"
-    )
-
+def _slice_spans(records_per_slice: int) -> str:
+    """SQL that finds in a .shx where each slice starts and stops in the .shp."""
     # An entry holds a record's offset and length in 16-bit words; the record's own header adds four.
     offset, length = _big_endian("chunk", "at"), _big_endian("chunk", "at + 4")
     each_entry = f"sequence(0, length(chunk) - {_ENTRY}, {_ENTRY})"
+    count = f"least({records_per_slice}, entries - first)"
     span = let(
         f"""named_struct('start', 2 * array_min(transform({each_entry}, at -> {offset})),
                          'stop', 2 * array_max(transform({each_entry}, at -> {offset} + 4 + {length})))""",
-        chunk=f"substring(whole, {_HEADER} + 1 + {_ENTRY} * first, {_ENTRY} * least({records_per_slice}, entries - first))",
-    )
-    spans = let(f"transform(sequence(0, entries - 1, {records_per_slice}), first -> {span})", whole="file_bytes")
-    headers = described.selectExpr(
-        "* EXCEPT (file_bytes)",
-        f"IF(extension = 'shx' AND NOT cut AND entries > 0, {spans}, NULL) AS spans",
-        f"IF(extension = 'dbf', struct({records} AS records, {header} AS header, {width} AS width), NULL) AS dbf",
+        chunk=f"substring(whole, {_HEADER} + 1 + {_ENTRY} * first, {_ENTRY} * {count})",
     )
-    return aggregate(
+    return let(f"transform(sequence(0, entries - 1, {records_per_slice}), first -> {span})", whole="file_bytes")
+
+
+def _check_sets(headers: DataFrame) -> DataFrame:
+    """One row per set. Its ``outcome`` says why it is rejected, and is null for a sound set."""
+    sets = aggregate(
         headers,
         ["stem"],
-        dataset="min(dataset)",
-        layer="min(layer)",
-        srid="max(IF(extension = 'shp', srid, NULL))",
-        entries="max(IF(extension = 'shx', entries, NULL))",
-        spans="max(spans)",
-        dbf="max(dbf)",
+        **{name: f"max({name})" for name in ("dataset", "layer", "entries", "spans", "dbf")},
+        srid="max(srid) FILTER (WHERE extension = 'shp')",
         files="count(*)",
         cut="bool_or(cut)",
-    ).selectExpr(
-        "*",
-        "concat(stem, '.shp') AS file_path",
-        f"""CASE WHEN files < {len(EXTENSIONS)} THEN 'missing_file' WHEN cut THEN 'truncated'
-                 WHEN NOT {is_known_srid("srid")} THEN 'bad_srid' WHEN entries != dbf.records THEN 'count_mismatch' END AS outcome""",
     )
+    outcome = f"""CASE
+        WHEN files < {len(EXTENSIONS)} THEN 'missing_file'
+        WHEN cut THEN 'truncated'
+        WHEN NOT {is_known_srid("srid")} THEN 'bad_srid'
+        WHEN entries != dbf.records THEN 'count_mismatch' END"""
+    return sets.selectExpr("*", "concat(stem, '.shp') AS file_path", f"{outcome} AS outcome")
 
 
-def _slices(members: DataFrame, sets: DataFrame, records_per_slice: int) -> DataFrame:
+def _cut_into_slices(members: DataFrame, sets: DataFrame, records_per_slice: int) -> DataFrame:
     """One row per slice with its bytes from each of the three files. The .dbf part begins with its header."""
+    count = f"least({records_per_slice}, entries - first)"
+    part = f"""CASE extension
+        WHEN 'shp' THEN substring(file_bytes, least(span.start, size) + 1, least(span.stop - span.start, size))
+        WHEN 'shx' THEN substring(file_bytes, {_HEADER} + 1 + {_ENTRY} * first, {_ENTRY} * {count})
+        ELSE concat(substring(file_bytes, 1, dbf.header),
+                    substring(file_bytes, dbf.header + 1 + dbf.width * first, dbf.width * {count})) END"""
     whole_files = members.select("stem", "extension", "file_bytes").join(sets, "stem")
-    first, count = f"bigint(slice_no) * {records_per_slice}", f"least({records_per_slice}, entries - first)"
-    cut = (
-        with_pinned(whole_files, file_bytes=F.col("file_bytes"))
+    parts = (
+        with_pinned(whole_files, file_bytes=F.col("file_bytes"), size=F.length("file_bytes"))
         .selectExpr("*", "posexplode(spans) AS (slice_no, span)")
-        .selectExpr("*", f"{first} AS first", "least(span.start, length(file_bytes)) AS start")
-        .selectExpr(
-            *_SET_COLUMNS,
-            "first",
-            "start",
-            "extension",
-            f"""CASE extension
-                WHEN 'shp' THEN substring(file_bytes, start + 1, least(span.stop, length(file_bytes)) - start)
-                WHEN 'shx' THEN substring(file_bytes, {_HEADER} + 1 + {_ENTRY} * first, {_ENTRY} * {count})
-                ELSE concat(substring(file_bytes, 1, dbf.header),
-                            substring(file_bytes, dbf.header + 1 + dbf.width * first, dbf.width * {count})) END AS part""",
-        )
-    )
-    return aggregate(
-        cut,
-        [*_SET_COLUMNS, "first", "start"],
-        **{name: f"max(IF(extension = '{name}', part, NULL))" for name in EXTENSIONS},
+        .selectExpr("*", f"bigint(slice_no) * {records_per_slice} AS first")
+        .selectExpr(*SET_COLUMNS, "first", "span.start", "extension", f"{part} AS part")
     )
+    by_extension = {name: f"max(part) FILTER (WHERE extension = '{name}')" for name in EXTENSIONS}
+    return aggregate(parts, [*SET_COLUMNS, "first", "start"], **by_extension)
 
 
-def _decode_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            part = {name: batch[name][row].as_py() for name in ("first", "start", *EXTENSIONS)}
-            records = []
-            entries = zip(struct.iter_unpack(">II", part["shx"]), _decode_attributes(part["dbf"]))
-            for record_no, ((offset, length), attributes) in enumerate(entries, part["first"] + 1):
-                if attributes is not None:
-                    start = 2 * (offset + 4) - part["start"]
-                    records.append((record_no, attributes, *_decode_shape(part["shp"][start : start + 2 * length])))
-            if records:
-                origin = batch.select(_SET_COLUMNS).take([row] * len(records))
-                decoded = [pa.array(values, column.type) for values, column in zip(zip(*records), _DECODED)]
-                yield pa.record_batch([*origin.columns, *decoded], names=[*_SET_COLUMNS, *_DECODED.names])
-
-
-def _decode_attributes(dbf: bytes) -> Iterator[list[tuple[str, str | None]] | None]:
-    """Each record's names and values in file order, blanks as None. A deleted record is None."""
-    header, width = struct.unpack_from("<HH", dbf.ljust(_DBF_BLOCK, b"\0"), 8)
-    fields, position = [], 1
-    for block in range(_DBF_BLOCK, header - _DBF_BLOCK + 1, _DBF_BLOCK):
-        if dbf[block] == ord("\r"):
-            break
-        name, size = dbf[block : block + 11].partition(b"\0")[0].decode(errors="replace"), dbf[block + 16]
-        fields.append((name, slice(position, position + size)))
-        position += size
-    for start in range(header, len(dbf), max(width, 1)):
-        record = dbf[start : start + width]
-        deleted = record.startswith(b"*")
-        yield (
-            None
-            if deleted
-            else [(name, record[place].strip(b" \0").decode(errors="replace") or None) for name, place in fields]
-        )
-
-
-def _decode_shape(content: bytes) -> tuple[str, str | None, list | None]:
-    """A record's outcome, kind and vertices. Points and lines are nested as deep as polygons."""
-    try:
-        (code,) = struct.unpack_from("<i", content)
-        if code == _NULL_SHAPE:
-            return "no_geometry", None, None
-        if _KINDS[code] == "point":
-            return "loaded", "point", [[[struct.unpack_from("<dd", content, 4)]]]
-        part_count, vertex_count = struct.unpack_from("<II", content, 36)
-        starts = np.frombuffer(content, "<u4", part_count, 44).tolist()
-        vertices = np.frombuffer(content, "<f8, <f8", vertex_count, 44 + 4 * part_count).tolist()
-    except (KeyError, ValueError, struct.error):
-        return "bad_geometry", None, None
-    paths = [vertices[start:stop] for start, stop in zip(starts, [*starts[1:], vertex_count])]
-    return "loaded", _KINDS[code], [paths] if _KINDS[code] == "lines" else _group_rings(paths)
-
-
-def _group_rings(rings: list[list[tuple[float, float]]]) -> list[list]:
-    """Clockwise rings start polygons. Each other ring is a hole of the smallest shell whose box holds it."""
-    if len(rings) == 1 or not all(rings):
-        return [rings]
-    arrays = [np.array(ring) for ring in rings]
-    areas = [np.dot(np.diff(ring[:, 0]), ring[1:, 1] + ring[:-1, 1] - 2 * ring[0, 1]) for ring in arrays]
-    boxes = [np.concatenate([-ring.min(axis=0), ring.max(axis=0)]) for ring in arrays]
-    polygons = {shell: [rings[shell]] for shell, area in enumerate(areas) if area > 0}
-    if not polygons:
-        return [rings]
-    for hole, ring in enumerate(rings):
-        if hole not in polygons:
-            around = (shell for shell in polygons if (boxes[shell] >= boxes[hole]).all())
-            before = max((shell for shell in polygons if shell < hole), default=min(polygons))
-            polygons[min(around, key=areas.__getitem__, default=before)].append(ring)
-    return list(polygons.values())
+def _big_endian(data: str, offset: str) -> str:
+    return f"bigint(conv(hex(substring({data}, {offset} + 1, 4)), 16, 10))"
+
+
+def _little_endian(data: str, offset: int, width: int) -> str:
+    backwards = ", ".join(f"substring({data}, {offset + place}, 1)" for place in range(width, 0, -1))
+    return f"bigint(conv(hex(concat({backwards})), 16, 10))"

@@ -13,13 +13,15 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbsight.operators.frames import union_all
 from curbsight.schemas import check_schema
 from curbsight.session import side_by_side
 from curbsight.sources import filesystem
@@ -27,15 +29,15 @@ from curbsight.sources.scratch import scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_PUBLISHED"
-_VERSION_OF_ROW = r"bigint(regexp_extract(_metadata.file_path, r'.*/versions/(\d+)\.'))"
+# Marker files: the version is complete; the table's rows add to earlier ones; the table's column types.
+_PUBLISHED, _PARTIAL, _SCHEMA = "_PUBLISHED", "_partial", "_schema"
 
 
 @dataclass(frozen=True)
 class Change:
     """Rows to publish, where a plain replacement of the whole table is not what is wanted.
 
-    With ``replaces``, a frame of keys, only the earlier rows that have one of those keys go.
+    With ``replaces``, a frame of keys, only the published rows that have one of those keys go.
     With ``append`` none go. ``partition_by`` and ``options`` are passed to the Parquet writer.
     """
 
@@ -60,89 +62,102 @@ class Version:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        number, self.stage, self.token, _ = path.rsplit("/", 1)[1].split(".")
+        number, self.stage, self.token, _ = filesystem.base_name(path).split(".")
         self.number = int(number)
         self._schemas: dict[str, StructType] = {}
 
-    def has(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{name}")
+    def names(self) -> list[str]:
+        """The tables and models in this version."""
+        entries = map(filesystem.base_name, filesystem.glob(self.spark, self.path, "[^_]*"))
+        return [name for name in entries if "." not in name]
+
+    def has(self, entry: str) -> bool:
+        """Whether this version holds a table or file of that name."""
+        return filesystem.exists(self.spark, f"{self.path}/{entry}")
 
     def read(self, name: str) -> DataFrame:
         """The rows that this version wrote for a table."""
-        if name not in self._schemas and self.has(f"{name}/_schema"):
-            self._schemas[name] = StructType.fromDDL(filesystem.read_text(self.spark, f"{self.path}/{name}/_schema"))
-        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
-        return reader.parquet(f"{self.path}/{name}")
+        path, schema = f"{self.path}/{name}", self._schemas.get(name)
+        if schema is None and self.has(f"{name}/{_SCHEMA}"):
+            schema = StructType.fromDDL(filesystem.read_text(self.spark, f"{path}/{_SCHEMA}"))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def write(self, name: str, content: DataFrame | Change | Model) -> None:
+        """Add a table or model. Readers won't see it before the version is published."""
         path = f"{self.path}/{name}"
         if not isinstance(content, DataFrame | Change):
             content.save(path)
             return
         change = content if isinstance(content, Change) else Change(content)
-        rows = _by_subfolder(change.rows, change.partition_by) if change.partition_by else change.rows
+        # Rebalancing gives a small subfolder one file, and shares a large one among many tasks.
+        rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
         rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(path)
         self._schemas[name] = rows.schema
         if change.partition_by:
             # Subfolder names carry no types, and an empty partitioned table has no files.
-            filesystem.create(self.spark, f"{path}/_schema", rows.schema.toDDL())
+            filesystem.create(self.spark, f"{path}/{_SCHEMA}", rows.schema.toDDL())
         if change.replaces is not None:
             change.replaces.write.parquet(f"{path}.replaces")
         if change.replaces is not None or change.append:
-            filesystem.create(self.spark, f"{path}/_partial")
+            filesystem.create(self.spark, f"{path}/{_PARTIAL}")
 
 
 class TableFolder:
-    """The tables under one folder. Only one job at a time should publish to it."""
+    """The tables under ``folder``, or under a new one in the cluster's shared folder.
+
+    Only one job at a time should publish a given table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        """Without ``folder``, use a new one in the cluster's shared folder."""
-        self.spark = spark
-        self.path = filesystem.qualify(spark, str(folder or f"{shared_folder(spark)}/curbsight-out-{uuid.uuid4().hex}"))
+        folder = folder or f"{shared_folder(spark)}/curbsight-out-{uuid.uuid4().hex}"
+        self.spark, self.path = spark, filesystem.qualify(spark, str(folder))
+
+    def subfolder(self, name: str) -> TableFolder:
+        """A separate set of tables below this one."""
+        return TableFolder(self.spark, f"{self.path}/{name}")
 
     def is_at(self, folder: str) -> bool:
+        """Whether ``folder`` names this very folder."""
         return self.path == filesystem.qualify(self.spark, str(folder))
 
     def versions(self) -> list[Version]:
         """The published versions, newest first."""
-        markers = filesystem.glob(self.spark, self.path, f"versions/*/{_MARKER}")
-        return [Version(self.spark, marker.rsplit("/", 1)[0]) for marker in reversed(markers)]
+        markers = filesystem.glob(self.spark, self.path, f"versions/*/{_PUBLISHED}")
+        return [Version(self.spark, marker.removesuffix(f"/{_PUBLISHED}")) for marker in reversed(markers)]
+
+    def names(self) -> list[str]:
+        """All tables and models."""
+        by_hand = map(filesystem.base_name, filesystem.glob(self.spark, self.path, "*.parquet"))
+        published = (name for version in self.versions() for name in version.names())
+        return sorted({name.removesuffix(".parquet") for name in (*by_hand, *published)})
 
     def has(self, name: str) -> bool:
-        return bool(self._in_effect(name)) or filesystem.exists(self.spark, f"{self.path}/{name}.parquet")
+        """Whether the table exists."""
+        return filesystem.exists(self.spark, self.location(name))
 
     def location(self, name: str) -> str:
         """The folder in which a table or model was last written."""
-        versions = self._in_effect(name)
-        return f"{versions[0].path}/{name}" if versions else f"{self.path}/{name}.parquet"
+        newest = next((version for version in self.versions() if version.has(name)), None)
+        return f"{newest.path}/{name}" if newest else f"{self.path}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table: its last whole version, with all later changes applied."""
         versions = self._in_effect(name)
         if not versions:
             return self.spark.read.parquet(f"{self.path}/{name}.parquet")
-        replaced = [f"{version.path}/{name}.replaces" for version in versions[:-1] if version.has(f"{name}.replaces")]
-        if not replaced:
-            return reduce(DataFrame.unionByName, (version.read(name) for version in versions))
-        rows = reduce(
-            DataFrame.unionByName,
-            (version.read(name).selectExpr("*", f"{version.number} AS _version") for version in versions),
-        )
-        keys = self.spark.read.parquet(*replaced)
-        later = keys.selectExpr("*", f"{_VERSION_OF_ROW} AS _replaced_in")
-        outdated = [
-            *(rows[key].eqNullSafe(later[key]) for key in keys.columns),
-            rows["_version"] < later["_replaced_in"],
-        ]
-        return rows.join(later, outdated, "anti").drop("_version")
+        replacing = [version for version in versions[:-1] if version.has(f"{name}.replaces")]
+        if not replacing:
+            return union_all(version.read(name) for version in versions)
+        rows, keys = _with_version(versions, name), _with_version(replacing, f"{name}.replaces")
+        same_key = [rows[column].eqNullSafe(keys[column]) for column in keys.columns if column != "_version"]
+        return rows.join(keys, [*same_key, rows["_version"] < keys["_version"]], "anti").drop("_version")
 
     def publish(self, tables: Tables, stage: str = "job", token: str = "0") -> Version:
         """Write ``tables``. Readers see all of them change or none."""
-        earlier = self.versions()
-        number = earlier[0].number + 1 if earlier else 1
+        number = max((version.number for version in self.versions()), default=0) + 1
         version = Version(self.spark, f"{self.path}/versions/{number:09d}.{stage}.{token}.{uuid.uuid4().hex[:8]}")
         side_by_side(self.spark, *(partial(version.write, name, content) for name, content in tables.items()))
-        filesystem.create(self.spark, f"{version.path}/{_MARKER}")
+        filesystem.create(self.spark, f"{version.path}/{_PUBLISHED}")
         log.info("published %s in %s", ", ".join(tables), version.path)
         return version
 
@@ -165,7 +180,7 @@ class TableFolder:
         for version in self.versions():
             if version.has(name):
                 found.append(version)
-                if not version.has(f"{name}/_partial"):
+                if not version.has(f"{name}/{_PARTIAL}"):
                     break
         return found
 
@@ -183,18 +198,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def input_token(inputs: Sequence[DataFrame], *parameters: object) -> str:
-    """A digest of parameters and of the inputs' file names, sizes and times.
-
-    It tells the restart of a run from a new run. The inputs must be read straight from files.
-    """
-    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
-    stamps = reduce(DataFrame.union, (df.selectExpr(stamp) for df in inputs)).distinct()
-    files = stamps.selectExpr("bit_xor(stamp)").first()[0]
+    """A digest of parameters and of the inputs' file names, sizes and times, which tells a restart from a new run."""
+    paths = {filesystem.escape_glob(unquote(uri)) for df in inputs for uri in df.inputFiles()}
+    listing = inputs[0].sparkSession.read.format("binaryFile").load(sorted(paths))
+    files = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
     return hashlib.sha256(repr((files, parameters)).encode()).hexdigest()[:16]
 
 
-def _by_subfolder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Deal subfolders out to tasks, so that a small one gets one file and a large one many tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [name for name, kind in rows.dtypes if kind == "bigint"]
-    return rows.repartitionByRange(tasks, F.xxhash64(*partition_by), F.xxhash64(*partition_by, *keys))
+def _with_version(versions: Sequence[Version], name: str) -> DataFrame:
+    return union_all(version.read(name).withColumn("_version", F.lit(version.number)) for version in versions)

@@ -10,67 +10,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbsight.operators.frames import aggregate, union_all
 from curbsight.operators.pairing import distinct_pairs
-from curbsight.operators.zones import neighborhood_grid, with_first_neighborhood
+from curbsight.operators.zones import first_neighborhoods
 from curbsight.schemas import PAIRS
 from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import TableFolder, read_table, read_tables
-from curbsight.streaming.runner import StreamOptions, read_stream, run_stream, upsert
+from curbsight.sources.tables import Change, TableFolder, Tables, read_table, read_tables
+from curbsight.streaming.runner import StreamOptions, accumulate, first_arrivals, read_stream, run_stream
 
 _MICROS_PER_HOUR = 3_600_000_000
+_UTC_DAY = f"date_from_unix_date(floor(unix_micros(fetched_at) / {24 * _MICROS_PER_HOUR}))"
+_PROGRESS_COUNTS = {
+    "results": "count(*)",
+    "found": "count_if(status = 'ok')",
+    "failed": "count_if(status = 'error')",
+    "late": f"count_if(unix_micros(received_at) - unix_micros(fetched_at) > {_MICROS_PER_HOUR})",
+}
+# Orders the sightings of a home; null for rows that only count a panorama.
+_SIGHTING = "nvl2(first_seen_at, struct(first_seen_at, first_result_id), NULL)"
 
 
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep counts of found, failed and late results per neighborhood and UTC day."""
+    """Keep counts of results per neighborhood and UTC day, to follow a crawl while it runs.
+
+    A result counts once, for the lowest neighborhood that its point touches or else for null. It is
+    ``late`` if it arrived more than an hour after it was fetched. Returns the ``crawl_progress`` table.
+    """
     points, neighborhoods = read_tables(spark, data_dir, "request_points", "neighborhoods")
-    placed = with_first_neighborhood(points.select("gid", "geom"), neighborhood_grid(neighborhoods))
-    placed = materialize(placed.selectExpr("gid AS req_gid", "hood_gid").dropna())
-    results = (
-        read_stream(spark, data_dir, "crawl_results", options)
-        .dropDuplicates(["result_id"])
-        .join(placed, "req_gid", "left")
-        .selectExpr("*", f"date_from_unix_date(floor(unix_micros(fetched_at) / {24 * _MICROS_PER_HOUR})) AS crawl_day")
-    )
-    key = ["hood_gid", "crawl_day"]
-    progress = aggregate(
-        results,
-        key,
-        results="count(*)",
-        found="count_if(status = 'ok')",
-        failed="count_if(status = 'error')",
-        late=f"count_if(unix_micros(received_at) - unix_micros(fetched_at) > {_MICROS_PER_HOUR})",
-    )
-    return run_stream(
-        progress,
-        TableFolder(spark, out_dir),
-        "crawl_progress",
-        lambda rows: {"crawl_progress": upsert(rows, key)},
-        options,
-    )
+    placed = materialize(first_neighborhoods(points, neighborhoods, "req_gid"))
+    out, table = TableFolder(spark, out_dir), "crawl_progress"
+
+    def changes(results: DataFrame) -> Tables:
+        dated = results.selectExpr("*", f"{_UTC_DAY} AS crawl_day")
+        per_point = aggregate(dated, ["req_gid", "crawl_day"], **_PROGRESS_COUNTS).join(placed, "req_gid", "left")
+        sums = {name: f"sum({name})" for name in _PROGRESS_COUNTS}
+        return {table: accumulate(per_point, out, table, ["hood_gid", "crawl_day"], **sums)}
+
+    new_results = first_arrivals(read_stream(spark, data_dir, "crawl_results", options))
+    return run_stream(new_results.drop("result_id", "pano_id"), out, table, changes, options)
 
 
 def stream_address_imagery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep track of when each home first had imagery, and from how many panoramas it can be seen."""
+    """Keep track of when each home first had imagery, and from how many panoramas it can be seen.
+
+    A found panorama serves every address that is paired with its point. A late result that was
+    fetched earlier corrects the row. Returns the ``address_imagery`` table.
+    """
     pairs = materialize(distinct_pairs(read_table(spark, data_dir, PAIRS)))
+    out, table, view = TableFolder(spark, out_dir), "address_imagery", ["addr_gid", "pano_id"]
+
+    def changes(sightings: DataFrame) -> Tables:
+        views = materialize(aggregate(sightings.join(pairs, "req_gid"), view, first="min(first)"))
+        new_views = views.select(*view)
+        if out.has("address_panoramas"):
+            new_views = materialize(new_views.join(out.read("address_panoramas"), view, "anti"))
+        firsts = views.selectExpr("addr_gid", "first.*", "pano_id AS first_pano_id", "0L AS panoramas")
+        imagery = accumulate(
+            union_all([firsts, new_views.selectExpr("addr_gid", "1L AS panoramas")]),
+            out,
+            table,
+            ["addr_gid"],
+            first_seen_at="min(first_seen_at)",
+            first_result_id=f"min_by(first_result_id, {_SIGHTING})",
+            first_pano_id=f"min_by(first_pano_id, {_SIGHTING})",
+            panoramas="sum(panoramas)",
+        )
+        return {table: imagery, "address_panoramas": Change(new_views, append=True)}
+
     found = read_stream(spark, data_dir, "crawl_results", options).where("status = 'ok' AND pano_id IS NOT NULL")
-    sightings = found.join(pairs, "req_gid")
-    # Counting each panorama's first appearance spares the state a growing set per home.
-    first_appearances = (
-        sightings.select("addr_gid", "pano_id").dropDuplicates().selectExpr("addr_gid", "true AS is_new")
-    )
-    events = union_all(
-        [sightings.selectExpr("addr_gid", "struct(fetched_at, result_id, pano_id) AS sighting"), first_appearances]
-    )
-    imagery = aggregate(events, ["addr_gid"], earliest="min(sighting)", panoramas="count(is_new)").selectExpr(
-        "addr_gid", "earliest.fetched_at AS first_seen_at", "earliest.pano_id AS first_pano_id", "panoramas"
-    )
-    return run_stream(
-        imagery,
-        TableFolder(spark, out_dir),
-        "address_imagery",
-        lambda rows: {"address_imagery": upsert(rows, ["addr_gid"])},
-        options,
+    first_sightings = aggregate(
+        found, ["req_gid", "pano_id"], first="min(struct(fetched_at AS first_seen_at, result_id AS first_result_id))"
     )
+    return run_stream(first_sightings, out, table, changes, options).drop("first_result_id")

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbsight.functions.projection import is_known_srid
 from curbsight.operators.cleaning import AddressScreen, with_address_text
-from curbsight.operators.frames import aggregate, union_all
+from curbsight.operators.frames import aggregate
 from curbsight.operators.nearest import PointGrid
 from curbsight.operators.pairing import as_homes, as_viewpoints
-from curbsight.operators.sightlines import HOME, MAX_HITS, PAIR, VIEWPOINT, footprint_grid, with_hits
+from curbsight.operators.sightlines import IS_CLEAR, PAIR, footprint_grid, with_hits
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, RESIDENTIAL_CLASSES
 from curbsight.sources import geojson, shapefile
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import Change, TableFolder, Tables, read_tables
-from curbsight.streaming.runner import StreamOptions, read_stream, run_stream, upsert
+from curbsight.streaming.runner import StreamOptions, accumulate, read_stream, run_stream, upsert
 
 
 def stream_layer_arrivals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep a manifest of delivered layers that says which have all their files and a known coordinate system."""
+    """Keep a manifest of delivered layers, to tell when each is ready for import.
+
+    Returns the ``layer_manifest`` table: per dataset and layer its files and bytes so far, whether
+    it is ``complete``, and whether all its files have a known coordinate system.
+    """
 
     def has(extension: str) -> str:
         return f"bool_or(endswith(file_path, '.{extension}'))"
 
-    key = ["dataset", "layer"]
+    table, key = "layer_manifest", ["dataset", "layer"]
     manifest = aggregate(
         read_stream(spark, data_dir, "layer_files", options),
         key,
@@ -35,64 +41,68 @@ def stream_layer_arrivals(
         complete=f"{has(geojson.EXTENSION)} OR ({' AND '.join(map(has, shapefile.EXTENSIONS))})",
         known_srid=f"bool_and({is_known_srid('srid')})",
     )
-    return run_stream(
-        manifest,
-        TableFolder(spark, out_dir),
-        "layer_manifest",
-        lambda rows: {"layer_manifest": upsert(rows, key)},
-        options,
-    )
+    return run_stream(manifest, TableFolder(spark, out_dir), table, lambda rows: {table: upsert(rows, key)}, options)
 
 
 def stream_clean_addresses(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    allowed: tuple[str, ...] = RESIDENTIAL_CLASSES,
+    allowed: Sequence[str] = RESIDENTIAL_CLASSES,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep one residential address per building up to date as raw records arrive, and quarantine the refused."""
+    """Keep one residential address per building up to date as raw records arrive.
+
+    Records pass the same screen as in the batch cleaning; the others go to ``refused_addresses`` with
+    a reason. Returns the ``building_addresses`` table: per building the address of its record with the
+    highest gid, its number of ``records`` and their latest edit.
+    """
     screen = AddressScreen(*read_tables(spark, data_dir, "neighborhoods", "landuse_raw", "buildings"), allowed)
-    out, table, key = TableFolder(spark, out_dir), "building_addresses", ["building_gid"]
+    out, table = TableFolder(spark, out_dir), "building_addresses"
 
     def changes(records: DataFrame) -> Tables:
         judged = materialize(screen.judge(records))
-        homes = judged.where("refusal IS NULL").selectExpr(
-            *key, "gid AS raw_gid", "address", "1L AS records", "edited_at AS last_edited_at"
+        accepted = judged.where("refusal IS NULL").selectExpr(
+            "building_gid", "gid AS raw_gid", "address", "1L AS records", "edited_at AS last_edited_at"
         )
-        if out.has(table):
-            homes = homes.unionByName(out.read(table).join(homes.select(*key).distinct(), key, "semi"))
-        homes = aggregate(
-            homes, key, raw_gid="max(raw_gid)", address="max_by(address, raw_gid)", records="sum(records)", last_edited_at="max(last_edited_at)"
+        homes = accumulate(
+            accepted,
+            out,
+            table,
+            ["building_gid"],
+            raw_gid="max(raw_gid)",
+            address="max_by(address, raw_gid)",
+            records="sum(records)",
+            last_edited_at="max(last_edited_at)",
         )
         refused = judged.where("refusal IS NOT NULL").selectExpr(*records.columns, "refusal AS reason")
-        return {table: upsert(materialize(homes), key), "refused_addresses": Change(refused, append=True)}
+        return {table: homes, "refused_addresses": Change(refused, append=True)}
 
-    records = with_address_text(
-        read_stream(spark, data_dir, "addresses_raw", options)
-    ).select("gid", "address", "geom", "edited_at")
-    return run_stream(records, out, table, changes, options)
+    arriving = with_address_text(read_stream(spark, data_dir, "addresses_raw", options))
+    return run_stream(arriving.select("gid", "address", "geom", "edited_at"), out, table, changes, options)
 
 
 def stream_nearest_points(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS, options: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    crs: int = LOCAL_CRS,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append each arriving address's nearest request point, and whether the view from there is clear."""
+    """Give each arriving address its nearest request point, so that it can be photographed without a new run.
+
+    Returns the ``nearest_points`` table: per address that point, its distance, the buildings that the
+    sight line ``hits``, and whether the view is ``clear``.
+    """
     points, buildings = read_tables(spark, data_dir, "request_points", "buildings")
     footprints, viewpoints = side_by_side(
         spark, lambda: footprint_grid(buildings), lambda: PointGrid(materialize(as_viewpoints(points, crs)), "req_gid")
     )
+    table = "nearest_points"
 
     def changes(homes: DataFrame) -> Tables:
-        nearest = viewpoints.nearest(homes, ["addr_gid"], keep_unmatched=True).select(*PAIR, *HOME, *VIEWPOINT, "dist")
-        answers = union_all(
-            [with_hits(nearest.where("req_gid IS NOT NULL"), footprints), nearest.where("req_gid IS NULL")]
-        )
-        return {
-            "nearest_points": Change(
-                answers.selectExpr(*PAIR, "dist", "hits", f"hits <= {MAX_HITS} AS clear"), append=True
-            )
-        }
-
-    homes = as_homes(read_stream(spark, data_dir, "addresses", options), crs)
-    return run_stream(homes, TableFolder(spark, out_dir), "nearest_points", changes, options)
+        answers = with_hits(viewpoints.nearest(homes, ["addr_gid"], keep_unmatched=True), footprints, ["addr_gid"])
+        return {table: Change(answers.selectExpr(*PAIR, "dist", "hits", f"{IS_CLEAR} AS clear"), append=True)}
+
+    arriving = as_homes(read_stream(spark, data_dir, "addresses", options), crs)
+    return run_stream(arriving, TableFolder(spark, out_dir), table, changes, options)

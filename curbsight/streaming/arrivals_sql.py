@@ -10,7 +10,8 @@ SELECT dataset, layer, count(*) AS file_count, sum(octet_length(file_bytes))::BI
 FROM (SELECT *, split_part(file_path, '.', -1) AS extension FROM layer_files) GROUP BY ALL"""
 
 BUILDING_ADDRESSES = f"""
-SELECT building_gid, max(gid) AS raw_gid, arg_max(address, gid) AS address, count(*) AS records, max(edited_at) AS last_edited_at
+SELECT building_gid, max(gid) AS raw_gid, arg_max(address, gid) AS address, count(*) AS records,
+       max(edited_at) AS last_edited_at
 FROM ({SCREENED_RECORDS}) WHERE refusal IS NULL GROUP BY building_gid"""
 
 NEAREST_POINT_VIEWS = f"""

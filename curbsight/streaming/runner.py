@@ -1,4 +1,8 @@
-"""Running a file stream into a folder of tables, with every input counted exactly once."""
+"""Running a file stream into a folder of tables, with every input counted exactly once.
+
+Streams do their stateful steps in Structured Streaming. Joins with the map layers run on each
+batch as ordinary DataFrames, where adaptive execution can split hot keys.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbsight.operators.frames import aggregate
 from curbsight.schemas import TABLES
 from curbsight.sources import filesystem
 from curbsight.sources.scratch import materialize, scratch_scope
@@ -18,29 +24,48 @@ class StreamOptions:
     """How a stream runs.
 
     Without ``interval``, such as ``"1 minute"``, it works through the files that are there and
-    stops; with one it keeps watching. After every ``compact_every`` batches the table is written
-    whole, so that reading it stays cheap.
+    stops; with one it keeps watching. After every ``compact_every`` batches its tables are written
+    whole, so that reading them stays cheap.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
     compact_every: int = 50
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
     """Follow ``<data_dir>/<name>.parquet``, a file or a folder that files are added to, by its declared schema."""
-    reader = spark.readStream.schema(TABLES[name].ddl)
-    if options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+    reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", options.files_per_batch)
     # A file source accepts a single file only as a pattern.
     return reader.parquet(f"{filesystem.escape_glob(str(data_dir))}/{{{name}}}.parquet")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of one
+    row does not land in a single task. The current time is fixed per batch, also in a replay.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = aggregate(stamped, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
+    return seen.where("_is_new").drop("_is_new")
+
+
 def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
     """Rows that replace the earlier ones with the same ``key``."""
     return Change(rows, replaces=rows.select(*key))
 
 
+def accumulate(rows: DataFrame, out: TableFolder, table: str, key: Sequence[str], **aggregates: str) -> Change:
+    """Fold ``rows`` into a published table by SQL ``aggregates`` that can be applied to their own results."""
+    totals = materialize(aggregate(rows, key, **aggregates))
+    if out.has(table):
+        stored = out.read(table)
+        affected = stored.join(totals, [stored[name].eqNullSafe(totals[name]) for name in key], "semi")
+        totals = materialize(aggregate(totals.unionByName(affected), key, **aggregates))
+    return upsert(totals, key)
+
+
 def run_stream(
     stream: DataFrame, out: TableFolder, table: str, changes: Callable[[DataFrame], Tables], options: StreamOptions
 ) -> DataFrame:
@@ -54,17 +79,13 @@ def run_stream(
         with scratch_scope(out.spark):
             # A replayed batch must be computed too, or the state of its aggregates is not saved.
             rows = materialize(batch, out.spark)
-            out.run_stage(table, str(number), lambda: changes(rows))
+            changed = out.run_stage(table, str(number), lambda: changes(rows)).names()
         if (number + 1) % options.compact_every == 0:
-            out.run_stage(f"compact_{table}", str(number), lambda: {table: out.read(table)})
+            out.run_stage(f"compact_{table}", str(number), lambda: {name: out.read(name) for name in changed})
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{out.path}/streams/{table}")
-    )
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer.start(checkpointLocation=f"{out.path}/streams/{table}").awaitTermination()
     if not out.has(table):
         out.publish(changes(out.spark.createDataFrame([], stream.schema)))
     return out.read(table)
