@@ -6,7 +6,7 @@ Training is a separate function from scoring, so a saved model can be applied to
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -34,12 +34,11 @@ _SHAPE_SIZES = (
 
 
 def fit_distress_model(labelled: DataFrame) -> PipelineModel:
-    """A multinomial logistic regression from the four scores to ``distress_class``."""
+    """A random forest from the four scores to ``distress_class``."""
     classes = StringIndexer(inputCol="distress_class", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4)
-    fitted = regression.fit(_with_score_features(classes.transform(labelled)))
+    forest = _fit_forest(_with_score_features(classes.transform(labelled)), "id", len(classes.labels))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)
-    return PipelineModel([fitted, naming])
+    return PipelineModel([forest, naming])
 
 
 def predict_distress(screenshots: DataFrame, model: PipelineModel) -> DataFrame:
@@ -75,11 +74,7 @@ def with_shape_measures(buildings: DataFrame, crs: int | Projection) -> DataFram
 
 def fit_housing_model(labelled: DataFrame) -> RandomForestClassificationModel:
     """A random forest from ``measures`` to ``label``, which is 1 for a home and 0 for anything else."""
-    forest = RandomForestClassifier(numTrees=24, maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=1)
-    # The forest draws its samples by position, so a fixed arrangement makes it depend on the rows alone.
-    arranged = spread(labelled, "gid").sortWithinPartitions("gid")
-    # The copy sheds the training summary, which holds the session and cannot be sent to executors.
-    return forest.fit(arranged.select("label", array_to_vector("measures").alias("features"))).copy()
+    return _fit_forest(labelled.withColumn("features", array_to_vector("measures")), "gid", classes=2)
 
 
 def predict_housing(measured: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
@@ -96,10 +91,19 @@ def housing_quality(predicted: DataFrame) -> DataFrame:
     return test.select(F.count("*").alias("test_rows"), F.lit(roc_area).cast("double").alias("roc_area"))
 
 
+def _fit_forest(examples: DataFrame, key: str, classes: int) -> RandomForestClassificationModel:
+    # The forest draws its samples by position, so a fixed arrangement makes it depend on the rows alone.
+    arranged = spread(examples.select(key, "label", "features"), key).sortWithinPartitions(key)
+    declared = arranged.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}})
+    forest = RandomForestClassifier(numTrees=24, maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=1)
+    # The copy sheds the training summary, which holds the session and cannot be sent to executors.
+    return forest.fit(declared).copy()
+
+
 def _with_score_features(screenshots: DataFrame) -> DataFrame:
-    """A missing score is replaced by the mean of the picture's other scores, and flagged."""
+    """The four scores and their mean, which also stands in for a missing one."""
     total = " + ".join(f"coalesce(double({score}), 0)" for score in SCORES)
     present = " + ".join(f"int({score} IS NOT NULL)" for score in SCORES)
-    values = [f"coalesce(double({score}), try_divide({total}, {present}), 0)" for score in SCORES]
-    flags = [f"double({score} IS NULL)" for score in SCORES]
-    return screenshots.withColumn("features", array_to_vector(F.expr(f"array({', '.join([*values, *flags])})")))
+    mean = f"coalesce(try_divide({total}, {present}), -1)"
+    features = ", ".join([mean, *(f"coalesce(double({score}), {mean})" for score in SCORES)])
+    return screenshots.withColumn("features", array_to_vector(F.expr(f"array({features})")))

@@ -1,3 +1,5 @@
+"""Fixtures that all tests share."""
+
 import os
 from pathlib import Path
 
@@ -9,14 +11,26 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"}
+def spark(tmp_path_factory):
+    """A local session whose shared folder is a temporary one."""
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_sample() -> str:
+    """The folder of the smallest sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_sample() -> str:
+    """The folder of sample tables that are large enough to learn from."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

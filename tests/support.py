@@ -3,30 +3,66 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-DEGREE_COLUMNS = {
-    "x",
-    "y",
-    "min_x",
-    "min_y",
-    "max_x",
-    "max_y",
-    "back_x",
-    "back_y",
-    "start_x",
-    "start_y",
-    "end_x",
-    "end_y",
-}
-
-
-def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
+from curbsight.schemas import TABLES
+
+DEGREE_COLUMNS = {f"{prefix}{axis}" for prefix in ("", "min_", "max_", "back_", "start_", "end_") for axis in "xy"}
+
+# Test towns are drawn on a grid whose steps are exact in binary: about 1.05 feet east and 1.39 north.
+STEP = 2.0**-18
+
+
+def at(east: float, north: float) -> tuple[float, float]:
+    """The longitude and latitude of a position on the test grid."""
+    return -81.75 + east * STEP, 41.375 + north * STEP
+
+
+def path(*positions: tuple[float, float]) -> list[tuple[float, float]]:
+    """A piece of a line through grid positions."""
+    return [at(*position) for position in positions]
+
+
+def ring(west: float, south: float, east: float, north: float) -> list[tuple[float, float]]:
+    """A clockwise rectangle on the grid."""
+    return path((west, south), (west, north), (east, north), (east, south), (west, south))
+
+
+def box(west: float, south: float, east: float, north: float) -> list:
+    """A polygon geometry of one rectangle."""
+    return [[ring(west, south, east, north)]]
+
+
+def arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
+    """Rows under a table's name or a DDL schema. Columns that a row leaves out at its end are null."""
+    fields = to_arrow_schema(StructType.fromDDL(TABLES[schema].ddl if schema in TABLES else schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, record)) for record in records], fields)
+
+
+def frame(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """As :func:`arrow_table`, in Spark."""
+    return spark.createDataFrame(arrow_table(schema, records))
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple] | pa.Table) -> str:
+    """Write every known table into ``folder``; those that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in TABLES:
+        given = tables.get(name, [])
+        pq.write_table(given if isinstance(given, pa.Table) else arrow_table(name, given), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in the folder."""
     connection = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
@@ -35,6 +71,12 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(folder: str | Path, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in a folder."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(statement).to_arrow_table()
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Degrees may differ by 1e-11 and other doubles by 1e-6."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
@@ -42,18 +84,24 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     order = [(f.name, "ascending") for f in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = (table.sort_by(order).to_pylist() for table in (actual, expected))
     different = [(got, wanted) for got, wanted in zip(actual, expected) if got != wanted and not _close(got, wanted)]
-    assert different[:3] == []
+    assert not different, different[:3]
     assert len(actual) == len(expected)
 
 
-def rows(df: DataFrame, *columns: str) -> list[tuple]:
+def rows(df: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
-    found = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
+    df = df.select(list(columns)) if columns else df
+    found = [tuple(row) for row in df.collect()] if isinstance(df, DataFrame) else zip(*df.to_pydict().values())
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def values(df: DataFrame | pa.Table, column: str = "gid") -> list:
+    """One column's sorted values."""
+    return [value for (value,) in rows(df, column)]
+
+
 @contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, str]):
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
