@@ -17,10 +17,10 @@ def with_pinned(df: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a plain column's formula into every filter that uses it, and evaluates it again
     for every row that a later ``explode`` makes. The output of a one-row generator stays put.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    replaced = set(columns).intersection(df.columns)
-    kept = [name for name in df.columns if name not in replaced] if replaced else ["*"]
-    return df.select(*kept, F.inline(F.array(row)))
+    staged = [f"_new_{name}" for name in columns]
+    dropped = ", ".join([*staged, *(name for name in df.columns if name in columns)])
+    generator = f"inline(array(struct({', '.join(staged)}))) AS ({', '.join(columns)})"
+    return df.withColumns(dict(zip(staged, columns.values()))).selectExpr(f"* EXCEPT ({dropped})", generator)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,10 +38,10 @@ def join_where(
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate of the same keys, in a form whose hot keys Spark can split.
+    """Join rows to a result that was computed per key, in a form whose hot keys Spark can split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Left
-    alone, the aggregate would keep its partitioning, and a hot key's rows would all go to one task.
+    alone, the summary would keep its partitioning, and a hot key's rows would all go to one task.
     """
     return rows.join(with_pinned(summary, **{name: F.col(name) for name in on}), list(on), how)
 
@@ -54,12 +54,17 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: str) ->
     return join_summary(rows, aggregate(rows, by, **aggregates), by, "left").select(*rows.columns, *aggregates)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all tasks ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by what goes in, and would leave a few rows with much work to one.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return df.repartition(shuffle_tasks(df.sparkSession), *key)
 
 
 def aggregate(df: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:

@@ -72,8 +72,8 @@ def cascade_delete(tables: Mapping[str, DataFrame], parent: str, keys: DataFrame
 
     def delete(name: str, column: str, doomed: DataFrame) -> None:
         table = outcome.remaining.get(name, tables[name])
-        outcome.remaining[name] = table.join(doomed, column, "anti").select(*table.columns)
-        outcome.deleted[name] = table.join(doomed, column, "semi").select(*table.columns)
+        outcome.remaining[name] = join_summary(table, doomed, [column], "anti").select(*table.columns)
+        outcome.deleted[name] = join_summary(table, doomed, [column], "semi").select(*table.columns)
 
     delete(parent, key, keys.toDF(key))
     for link in _parents_first(tables):
@@ -84,7 +84,7 @@ def cascade_delete(tables: Mapping[str, DataFrame], parent: str, keys: DataFrame
             delete(link.table, link.column, gone)
         else:
             table = outcome.remaining.get(link.table, tables[link.table])
-            marked = table.join(gone.withColumn("_gone", F.lit(True)), link.column, "left")
+            marked = join_summary(table, gone.withColumn("_gone", F.lit(True)), [link.column], "left")
             cleared = marked.withColumn(link.column, F.expr(f"IF(_gone, NULL, {link.column})"))
             outcome.remaining[link.table] = cleared.select(*table.columns)
             outcome.unlinked[link.table] = marked.where("_gone").select(*table.columns)
@@ -163,6 +163,6 @@ def _orphans(tables: Mapping[str, DataFrame], link: Link) -> DataFrame:
 
 
 def _remap(table: DataFrame, column: str, key_map: DataFrame, keep_unmapped: bool) -> DataFrame:
-    joined = table.join(key_map.selectExpr(f"old_key AS {column}", "new_key"), column, "left")
+    joined = join_summary(table, key_map.selectExpr(f"old_key AS {column}", "new_key"), [column], "left")
     new_key = F.coalesce("new_key", column) if keep_unmapped else F.col("new_key")
     return joined.withColumn(column, new_key).select(*table.columns)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.geometry import GEOM, XY
+from curbsight.functions.geometry import GEOM, XY, all_vertices, extent
 from curbsight.functions.projection import Projection, local_projection, projection
 from curbsight.operators.frames import aggregate, with_pinned
 from curbsight.schemas import geometry_depth
@@ -22,12 +22,17 @@ def reproject(layer: DataFrame, source: int | Projection, target: int | Projecti
 
 def with_plane(points: DataFrame, crs: int | Projection, into: XY, source: XY = GEOM) -> DataFrame:
     """Add a point's projected position as two flat columns, so that joins don't compute it per pair."""
-    return _with_position(points, into, local_projection(crs).to_plane(*source))
+    return with_pinned(points, **dict(zip(into, local_projection(crs).to_plane(*source))))
 
 
 def with_lon_lat(points: DataFrame, crs: int | Projection, into: XY, source: XY) -> DataFrame:
     """The inverse of :func:`with_plane`."""
-    return _with_position(points, into, local_projection(crs).to_lon_lat(*source))
+    return with_pinned(points, **dict(zip(into, local_projection(crs).to_lon_lat(*source))))
+
+
+def with_extent(layer: DataFrame) -> DataFrame:
+    """Add ``extent``, the longer side of each geometry's bounding box."""
+    return with_pinned(layer, extent=F.expr(extent(all_vertices("geom", geometry_depth(layer)))))
 
 
 def dump_parts(layer: DataFrame, position: str = "piece_no") -> DataFrame:
@@ -74,12 +79,3 @@ def keep_last_per_point(points: DataFrame, order_by: Sequence[str] = ("gid",), s
         F.max(F.struct(*order_by, *rest, "geom")).alias("_last"), F.expr("count(*) AS merged")
     )
     return piles.select(*scope, "_last.*", "merged").select(*points.columns, "merged")
-
-
-def _with_position(points: DataFrame, into: XY, position: tuple[Column, Column]) -> DataFrame:
-    # Only in a plain projection does Spark share the terms that the two coordinates have in common.
-    computed = points.withColumns(dict(zip(("_new_x", "_new_y"), position)))
-    dropped = ["_new_x", "_new_y", *(name for name in into if name in points.columns)]
-    return computed.selectExpr(
-        f"* EXCEPT ({', '.join(dropped)})", f"inline(array(struct(_new_x, _new_y))) AS ({', '.join(into)})"
-    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbsight.functions.formula import double, norm
 from curbsight.functions.geometry import XY, box_distance, distance, distance_rank, separation
 from curbsight.operators import grid
-from curbsight.operators.frames import aggregate, join_where, union_all, with_pinned
+from curbsight.operators.frames import aggregate, join_summary, join_where, union_all, with_pinned
 from curbsight.sources.scratch import materialize, materialize_measured
 
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
@@ -184,8 +184,8 @@ class PointGrid:
         centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
         tiled = probes.selectExpr("*", *centre.alias(_TILE))
         around = self._boxes_around(tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct(), tile_level)
-        boxes = tiled.join(around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by]).drop(*_TILE)
-        boxes = self._keep_promising(boxes, key, slack=slack)
+        boxes = join_summary(tiled, around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by])
+        boxes = self._keep_promising(boxes.drop(*_TILE), key, slack=slack)
         for level, lower in pairwise(range(tile_level, -1, -2)):
             boxes = self._keep_promising(self._open_boxes(boxes, level, lower), key, slack=slack)
         candidates = (

@@ -22,8 +22,8 @@ from curbsight.functions.geometry import GEOM, XY
 from curbsight.functions.projection import Projection
 from curbsight.operators import grid
 from curbsight.operators.frames import aggregate, join_where, spread, with_pinned
-from curbsight.operators.layers import each_edge, with_plane
-from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, POLYGON_DEPTH, geometry_depth
+from curbsight.operators.layers import each_edge, with_extent, with_plane
+from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, geometry_depth
 from curbsight.sources.scratch import materialize, materialize_measured
 
 # Cell sizes in degrees: about 150 feet for footprints, and about 1,200 feet for zones and districts.
@@ -36,6 +36,8 @@ MAX_CELLS_ACROSS = 64
 # A side of a join is broadcast only if it is measured to stay within these, counting its copies in all cells.
 BROADCAST_EDGES = 100_000
 BROADCAST_SEGMENTS = 400_000
+# Segments that together are no longer than this many cells are not worth any shortcut.
+FEW_CELLS = 1_000_000
 
 # The coordinate arrays of a chain, one of its edges, and its box.
 _CHAIN = XY("_xs", "_ys")
@@ -49,6 +51,19 @@ _START, _END = XY.named("_start"), XY.named("_end")
 _FROM, _TO = XY.named("_from"), XY.named("_to")
 
 
+class Segments:
+    """Rows that each hold a segment from ``start`` to ``end``, measured so that a join can choose its method.
+
+    ``total`` and ``longest`` are lengths along the longer axis. Measuring reads the rows once more.
+    """
+
+    def __init__(self, rows: DataFrame, start: XY, end: XY):
+        self.rows, self.start, self.end = rows, start, end
+        length = geometry.segment_extent(start, end)
+        measures = rows.selectExpr(*(f"coalesce({how}({length}), 0)" for how in ("count", "sum", "max")))
+        self.count, self.total, self.longest = measures.first()
+
+
 class PolygonGrid:
     """A polygon layer laid out for joins. Build it once and probe it as often as needed.
 
@@ -108,31 +123,23 @@ class PolygonGrid:
         )
         return self._touching(steps, key, _START, _END)
 
-    def join_segments(
-        self,
-        segments: DataFrame,
-        key: Sequence[str],
-        start: XY,
-        end: XY,
-        stretch: float = math.inf,
-        size: tuple[int, float] | None = None,
-    ) -> DataFrame:
-        """Join segments that may be of any length.
-
-        Shapes farther than ``stretch`` from ``start`` along an axis may be missed. If ``size``, the
-        segments' number and summed extent, proves them few, the polygons are not shuffled.
-        """
-        key, length = [*self.scope, *key], geometry.segment_extent(_START, _END)
-        probes = segments.selectExpr(*key, *start.alias(_START), *end.alias(_END)).dropna(subset=[*_START, *_END])
-        share = "1D" if stretch == math.inf else f"{double(stretch)} / greatest({double(stretch)}, {length})"
-        probes = self._on_levels(probes.selectExpr("*", f"{share} AS _share"))
-        few = size is not None and 4 * (size[0] + size[1] / self._finest_cell) * len(self._levels) <= BROADCAST_SEGMENTS
-        if few or stretch <= MAX_CELLS_ACROSS * self._finest_cell:
-            probes = probes.selectExpr(
-                "*", "0 AS _ray", *_START.alias(_FROM), *_START.towards(_END, "_share").alias(_TO)
-            )
-        else:
+    def join_segments(self, segments: Segments, key: Sequence[str], stretch: float = math.inf) -> DataFrame:
+        """Join segments of any length. Shapes farther than ``stretch`` from their start may be missed."""
+        key, cells = [*self.scope, *key], segments.total / self._finest_cell
+        length = geometry.segment_extent(_START, _END)
+        share = "1D" if stretch >= segments.longest else f"{double(stretch)} / greatest({double(stretch)}, {length})"
+        probes = self._on_levels(
+            segments.rows.selectExpr(*key, *segments.start.alias(_START), *segments.end.alias(_END))
+            .dropna(subset=[*_START, *_END])
+            .selectExpr("*", f"{share} AS _share")
+        )
+        if cells > FEW_CELLS and min(stretch, segments.longest) > MAX_CELLS_ACROSS * self._finest_cell:
             probes = self._legs_near_shapes(spread(probes, *key))
+        else:
+            searched = [*_START.alias(_FROM), *_START.towards(_END, "_share").alias(_TO)]
+            probes = probes.selectExpr("*", "0 AS _ray", *searched)
+        # A segment lies in at most four cells per cell of its length, and four more.
+        few = 4 * (cells + segments.count) * len(self._levels) <= BROADCAST_SEGMENTS
         crossing = geometry.line_may_cross_box(_START, _END, *_RAY_BOX)
         near = self._chains_near(self._in_cells(probes), *geometry.corners(_START, _END), crossing, few)
         return self._touching(near, key, _START, _END)
@@ -167,9 +174,8 @@ class PolygonGrid:
 
     def _enclosed_by(self, polygons: DataFrame) -> DataFrame | None:
         """Pairs in which a whole ring of this layer lies inside one of ``polygons``; None if none can."""
-        width = F.expr(geometry.extent(geometry.all_vertices("geom", POLYGON_DEPTH)))
-        cell = max(FOOTPRINT_CELL, self._smallest_ring)
-        hosts = PolygonGrid(polygons.where(width >= self._smallest_ring), cell, self.scope)
+        wide_enough = with_extent(polygons).where(F.col("extent") >= self._smallest_ring).drop("extent")
+        hosts = PolygonGrid(wide_enough, max(FOOTPRINT_CELL, self._smallest_ring), self.scope)
         if hosts.is_empty:
             return None
         ring = [*self.scope, *self.shape_columns, "_ring_id"]
@@ -252,15 +258,19 @@ class PolygonGrid:
         )
 
 
+def _measure_paths(paths: DataFrame) -> DataFrame:
+    """Replace each ``_path`` by its coordinate arrays, its western end and its ``_extent``."""
+    xs, ys = F.col("_path.x"), F.col("_path.y")
+    extent = F.expr(geometry.extent("_path"))
+    return with_pinned(paths, _xs=xs, _ys=ys, _ring_west=F.array_min(xs), _extent=extent).drop("_path")
+
+
 def _cut_paths(paths: DataFrame, edges_per_chain: int | str) -> DataFrame:
-    """Cut each ``_path`` into chains that begin at vertex ``_first``, and add their boxes."""
-    chain = f"slice(_path, _first, {edges_per_chain} + 1)"
-    box = ("array_min(_xs) AS _west", "array_max(_xs) AS _east", "array_min(_ys) AS _south", "array_max(_ys) AS _north")
-    return (
-        paths.selectExpr("*", f"explode(sequence(1, size(_path) - 1, {edges_per_chain})) AS _first")
-        .selectExpr("* EXCEPT (_path)", *XY.of(chain).alias(_CHAIN))
-        .selectExpr("*", *box)
-    )
+    """Cut measured paths into chains that begin at vertex ``_first``, and add their boxes."""
+    firsts = paths.selectExpr("*", f"explode(sequence(1, size(_xs) - 1, {edges_per_chain})) AS _first")
+    xs, ys = (F.expr(f"slice({values}, _first, {edges_per_chain} + 1)") for values in _CHAIN)
+    box = {"_west": F.array_min(xs), "_east": F.array_max(xs), "_south": F.array_min(ys), "_north": F.array_max(ys)}
+    return firsts.withColumns({"_xs": xs, "_ys": ys, **box})
 
 
 def _ring_chains(polygons: DataFrame, cell: str) -> DataFrame:
@@ -268,7 +278,7 @@ def _ring_chains(polygons: DataFrame, cell: str) -> DataFrame:
     rings = (
         polygons.selectExpr("* EXCEPT (geom)", "posexplode(geom) AS (_polygon_no, _rings)")
         .selectExpr("* EXCEPT (_rings)", "posexplode(_rings) AS (_ring_no, _path)")
-        .transform(with_pinned, _ring_west=F.expr("array_min(_path.x)"), _extent=F.expr(geometry.extent("_path")))
+        .transform(_measure_paths)
     )
     coarsening = f"3 * ceil(log(8, greatest(1D, _extent / ({MAX_CELLS_ACROSS} * {cell}))))"
     return _cut_paths(rings.selectExpr("*", f"int(rint(log2({cell})) + {coarsening}) AS _level"), CHAIN_EDGES)
@@ -280,14 +290,17 @@ def _path_chains(layer: DataFrame, key: Sequence[str], cell: float) -> DataFrame
     A small path searches the boxes of whole chains, and a large one searches along single edges.
     """
     pieces = "geom" if geometry_depth(layer) == LINE_DEPTH else "flatten(geom)"
-    stride = F.expr(f"IF({geometry.extent('_path')} <= {double(2 * cell)}, {CHAIN_EDGES}, 1)")
-    paths = with_pinned(layer.selectExpr(*key, f"posexplode({pieces}) AS (_path_no, _path)"), _stride=stride)
-    probes = _cut_paths(paths, "_stride").selectExpr(
-        *key,
-        "IF(_first = 1, _path_no, NULL) AS _ray",
-        *_CHAIN.alias(_OWN_CHAIN),
-        *XY("_xs[0]", "_ys[0]").alias(_START),
-        "IF(size(_xs) = 2, array(_xs[0], _ys[0], _xs[1], _ys[1]), array(_west, _south, _east, _north)) AS _searched",
-    )
-    searched = {name: F.col("_searched")[index] for index, name in enumerate([*_FROM, *_TO])}
-    return with_pinned(probes, **searched).drop("_searched")
+    paths = _measure_paths(layer.selectExpr(*key, f"posexplode({pieces}) AS (_path_no, _path)"))
+    chains = _cut_paths(paths, f"IF(_extent <= {double(2 * cell)}, {CHAIN_EDGES}, 1)")
+    probe = {
+        "_ray": "IF(_first = 1, _path_no, NULL)",
+        "_own_xs": "_xs",
+        "_own_ys": "_ys",
+        "_start_x": "_xs[0]",
+        "_start_y": "_ys[0]",
+        "_from_x": "IF(size(_xs) = 2, _xs[0], _west)",
+        "_from_y": "IF(size(_xs) = 2, _ys[0], _south)",
+        "_to_x": "IF(size(_xs) = 2, _xs[1], _east)",
+        "_to_y": "IF(size(_xs) = 2, _ys[1], _north)",
+    }
+    return with_pinned(chains, **{name: F.expr(value) for name, value in probe.items()}).select(*key, *probe)

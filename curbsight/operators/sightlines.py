@@ -11,15 +11,15 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
-from curbsight.functions.geometry import XY, all_vertices, extent, segment_extent
-from curbsight.operators import grid
+from curbsight.functions.geometry import XY, segment_extent
+from curbsight.operators import grid, polygon_grid
 from curbsight.operators.frames import aggregate
-from curbsight.operators.layers import fold_copies
-from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid
-from curbsight.schemas import POLYGON_DEPTH
-from curbsight.sources.scratch import materialize, materialize_measured
+from curbsight.operators.layers import fold_copies, with_extent
+from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid, Segments
+from curbsight.sources.scratch import materialize, materialize_counted
 
 HOME, VIEWPOINT = XY.named("addr"), XY.named("req")
 PAIR = ("addr_gid", "req_gid")
@@ -29,10 +29,8 @@ IS_CLEAR = f"hits <= {MAX_HITS}"
 _LENGTH = segment_extent(HOME, VIEWPOINT)
 # Most long sight lines are already blocked within this many degrees of the home.
 _FIRST_STRETCH = 3 * FOOTPRINT_CELL
-# The lines that are not get a stretch this many times longer, unless all together they measure so
-# few degrees that they may as well be followed to their ends.
+# The lines that are not get a stretch this many times longer.
 _GROWTH = 16
-_LITTLE_LEFT = 1e6 * FOOTPRINT_CELL
 
 
 def footprint_grid(buildings: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
@@ -45,8 +43,9 @@ def with_hits(
 ) -> DataFrame:
     """Add ``hits``, the number of building rows on each line; null if it lacks an end.
 
-    ``key`` must be unique, and ``sightlines`` is read twice. Given ``enough``, a line is only followed
-    until it has that many hits, so that a pair miles apart costs little more than a near one.
+    ``key`` must be unique. ``sightlines`` should be stored, as the result is. Given ``enough``, a line
+    may be followed only until it has that many hits, so that a pair miles apart costs little more
+    than a near one.
     """
     return _follow(sightlines, footprints, key, enough, _FIRST_STRETCH)
 
@@ -62,55 +61,51 @@ def keep_clear(sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str
 
 
 def touched_footprints(sightlines: DataFrame, footprints: PolygonGrid) -> DataFrame:
-    """One row per pair and footprint on its whole sight line. ``sightlines`` is read twice."""
-    longest = sightlines.selectExpr(f"max({_LENGTH})").first()[0]
-    return footprints.join_segments(sightlines, PAIR, HOME, VIEWPOINT, stretch=longest or _FIRST_STRETCH)
+    """One row per pair and footprint on its whole sight line. ``sightlines`` should be stored."""
+    return footprints.join_segments(Segments(sightlines, HOME, VIEWPOINT), PAIR)
 
 
 def buildings_along(buildings: DataFrame, sightlines: DataFrame) -> DataFrame:
     """Leave out buildings that are too far from every line to touch it. Worth it where lines are few."""
-    size, vertices = double(4 * FOOTPRINT_CELL), all_vertices("geom", POLYGON_DEPTH)
+    size = double(4 * FOOTPRINT_CELL)
     steps = f"(floor({_LENGTH} / {size}) + 1)"
     marks = sightlines.selectExpr(*HOME, *VIEWPOINT, f"explode(sequence(0L, {steps})) AS step")
     # A line is never more than half a cell from a mark, nor a small building from its first vertex.
     cells = grid.cells_around(marks, HOME.towards(VIEWPOINT, f"step / {steps}"), size, size)
     cells = materialize(cells.selectExpr("cell", "true AS passed").distinct())
     return (
-        buildings.selectExpr("*", f"{grid.cell_of(XY.of('geom[0][0][0]'), size)} AS cell")
+        with_extent(buildings)
+        .selectExpr("*", f"{grid.cell_of(XY.of('geom[0][0][0]'), size)} AS cell")
         .join(cells, "cell", "left")
-        .where(f"passed OR {extent(vertices)} > 0.49D * {size}")
+        .where(f"passed OR extent > 0.49D * {size}")
         .select(*buildings.columns)
     )
 
 
 def _follow(
-    lines: DataFrame,
-    footprints: PolygonGrid,
-    key: Sequence[str],
-    enough: int | None,
-    stretch: float,
-    size: tuple[int, float] | None = None,
+    lines: DataFrame, footprints: PolygonGrid, key: Sequence[str], enough: int | None, stretch: float
 ) -> DataFrame:
     """Count hits along the first ``stretch`` of each line, then follow the undecided ones further."""
-    full_key, ends = [*footprints.scope, *key], [*HOME, *VIEWPOINT]
-    hits = aggregate(footprints.join_segments(lines, key, HOME, VIEWPOINT, stretch, size), full_key, hits="sum(copies)")
-    counted = lines.join(hits.hint("merge"), full_key, "left").selectExpr(
-        *lines.columns, f"nvl2({_LENGTH}, coalesce(hits, 0), NULL) AS hits"
-    )
-    if stretch == math.inf:
-        return materialize(counted)
-
-    undecided = f"({_LENGTH} > {double(stretch)} AND {f'hits < {enough}' if enough else 'true'}) IS TRUE"
-    counted, left = materialize_measured(
-        counted, lines=f"count_if({undecided})", length=f"sum(IF({undecided}, {_LENGTH}, 0))"
-    )
-    if not left["lines"]:
-        return counted
-    decided, rest = counted.where(f"NOT ({undecided})"), counted.where(undecided).drop("hits")
-    size = left["lines"], left["length"]
-    if left["length"] <= _LITTLE_LEFT:
-        return decided.unionByName(_follow(rest, footprints, key, enough, math.inf, size))
+    segments = Segments(lines, HOME, VIEWPOINT)
+    if segments.total <= max(polygon_grid.FEW_CELLS * FOOTPRINT_CELL, segments.count * stretch):
+        # Cutting the few long lines short would save less than a further pass costs.
+        return _count_hits(segments, footprints, key, math.inf)
+
+    counted = _count_hits(segments, footprints, key, stretch)
+    undecided = F.expr(f"({_LENGTH} > {double(stretch)}) IS TRUE")
+    if enough:
+        undecided &= F.col("hits") < enough
+    rest, ends = counted.where(undecided).drop("hits"), [*HOME, *VIEWPOINT]
     # Homes at one spot, such as all those misplaced at (0, 0), share their lines.
-    distinct_lines = rest.select(*footprints.scope, *ends).distinct()
-    followed = _follow(distinct_lines, footprints, ends, enough, stretch * _GROWTH if enough else math.inf, size)
-    return decided.unionByName(rest.join(followed, [*footprints.scope, *ends]))
+    distinct_lines, count = materialize_counted(rest.select(*footprints.scope, *ends).distinct())
+    if not count:
+        return counted
+    followed = _follow(distinct_lines, footprints, ends, enough, stretch * _GROWTH if enough else math.inf)
+    return counted.where(~undecided).unionByName(materialize(rest.join(followed, [*footprints.scope, *ends])))
+
+
+def _count_hits(segments: Segments, footprints: PolygonGrid, key: Sequence[str], stretch: float) -> DataFrame:
+    full_key = [*footprints.scope, *key]
+    hits = aggregate(footprints.join_segments(segments, key, stretch), full_key, hits="sum(copies)")
+    counted = segments.rows.join(hits.hint("merge"), full_key, "left")
+    return materialize(counted.selectExpr(*segments.rows.columns, f"nvl2({_LENGTH}, coalesce(hits, 0), NULL) AS hits"))

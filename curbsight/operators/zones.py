@@ -46,12 +46,12 @@ def clip_to_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, fan_out: b
 
 
 def in_neighborhood(layer: DataFrame, neighborhoods: DataFrame, name: str) -> DataFrame:
-    """The features that touch the neighborhood with exactly this name.
+    """The features that touch the neighborhood with exactly this name, stored.
 
-    Their keys are stored first. Spark then sees how few they are, and need not shuffle the layer.
+    Whole rows go through the join, so that the rest of the layer is scanned but never shuffled.
     """
-    inside = neighborhood_grid(neighborhoods.where(F.col("hood_name") == name)).join(layer)
-    return layer.join(materialize(inside.select("gid")), "gid", "semi")
+    zone = neighborhood_grid(neighborhoods.where(F.col("hood_name") == name))
+    return materialize(zone.join(layer.selectExpr("struct(*) AS feature", "geom"), ["feature"]).select("feature.*"))
 
 
 def memberships(addresses: DataFrame, neighborhoods: DataFrame) -> DataFrame:

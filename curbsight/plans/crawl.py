@@ -133,8 +133,8 @@ def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     neighborhoods, addresses, pairs, points, panoramas, screenshots = read_tables(
         spark, data_dir, "neighborhoods", "addresses", PAIRS, "request_points", "pano_metadata", "screenshots"
     )
-    imaged = points.join(panoramas, "pano_id", "semi").selectExpr("gid", "true AS imaged")
-    viewpoints = points.join(imaged, "gid", "left").selectExpr("gid AS req_gid", "imaged")
+    imaged = panoramas.selectExpr("pano_id", "true AS imaged")
+    viewpoints = points.join(imaged, "pano_id", "left").selectExpr("gid AS req_gid", "imaged")
     paired = aggregate(distinct_pairs(pairs).join(viewpoints, "req_gid"), ["addr_gid"], imaged="count(imaged) > 0")
     pictured = screenshots.select("addr_gid").distinct().withColumn("pictured", F.lit(True))
     counts = aggregate(

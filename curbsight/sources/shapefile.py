@@ -74,8 +74,8 @@ def _check_sets(headers: DataFrame) -> DataFrame:
     sets = aggregate(
         headers,
         ["stem"],
-        **{name: f"max({name})" for name in ("dataset", "layer", "entries", "spans", "dbf")},
-        srid="max(srid) FILTER (WHERE extension = 'shp')",
+        **{name: f"max_by({name}, extension = 'shp')" for name in ("dataset", "layer", "srid")},
+        **{name: f"max({name})" for name in ("entries", "spans", "dbf")},
         files="count(*)",
         cut="bool_or(cut)",
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbsight.operators.frames import union_all
+from curbsight.operators.frames import shuffle_tasks, union_all
 from curbsight.schemas import check_schema
 from curbsight.session import side_by_side
 from curbsight.sources import filesystem
@@ -82,20 +82,21 @@ class Version:
             schema = StructType.fromDDL(filesystem.read_text(self.spark, f"{path}/{_SCHEMA}"))
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
-    def write(self, name: str, content: DataFrame | Change | Model) -> None:
-        """Add a table or model. Readers won't see it before the version is published."""
+    def write(self, name: str, content: DataFrame | Change | Model, is_first: bool) -> None:
+        """Add a table or model. The first version of a table is always a whole one."""
         path = f"{self.path}/{name}"
         if not isinstance(content, DataFrame | Change):
             content.save(path)
             return
         change = content if isinstance(content, Change) else Change(content)
-        # Rebalancing gives a small subfolder one file, and shares a large one among many tasks.
-        rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
+        rows = _by_subfolder(change.rows, change.partition_by) if change.partition_by else change.rows
         rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(path)
         self._schemas[name] = rows.schema
         if change.partition_by:
             # Subfolder names carry no types, and an empty partitioned table has no files.
             filesystem.create(self.spark, f"{path}/{_SCHEMA}", rows.schema.toDDL())
+        if is_first:
+            return
         if change.replaces is not None:
             change.replaces.write.parquet(f"{path}.replaces")
         if change.replaces is not None or change.append:
@@ -154,9 +155,14 @@ class TableFolder:
 
     def publish(self, tables: Tables, stage: str = "job", token: str = "0") -> Version:
         """Write ``tables``. Readers see all of them change or none."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        earlier = self.versions()
+        number = earlier[0].number + 1 if earlier else 1
         version = Version(self.spark, f"{self.path}/versions/{number:09d}.{stage}.{token}.{uuid.uuid4().hex[:8]}")
-        side_by_side(self.spark, *(partial(version.write, name, content) for name, content in tables.items()))
+
+        def write(name: str) -> None:
+            version.write(name, tables[name], is_first=not any(other.has(name) for other in earlier))
+
+        side_by_side(self.spark, *(partial(write, name) for name in tables))
         filesystem.create(self.spark, f"{version.path}/{_PUBLISHED}")
         log.info("published %s in %s", ", ".join(tables), version.path)
         return version
@@ -207,3 +213,9 @@ def input_token(inputs: Sequence[DataFrame], *parameters: object) -> str:
 
 def _with_version(versions: Sequence[Version], name: str) -> DataFrame:
     return union_all(version.read(name).withColumn("_version", F.lit(version.number)) for version in versions)
+
+
+def _by_subfolder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal subfolders out to all tasks, so that a small one gets one file and a large one many tasks."""
+    keys = [name for name, kind in rows.dtypes if kind == "bigint"]
+    return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *partition_by, F.xxhash64(*partition_by, *keys))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbsight.operators.frames import aggregate, union_all
+from curbsight.operators.frames import aggregate, join_summary
+from curbsight.operators.imagery import imagery_per_home
 from curbsight.operators.pairing import distinct_pairs
 from curbsight.operators.zones import first_neighborhoods
 from curbsight.schemas import PAIRS
 from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import Change, TableFolder, Tables, read_table, read_tables
-from curbsight.streaming.runner import StreamOptions, accumulate, first_arrivals, read_stream, run_stream
+from curbsight.sources.tables import TableFolder, Tables, read_table, read_tables
+from curbsight.streaming.runner import StreamOptions, accumulate, first_arrivals, read_stream, run_stream, upsert
 
 _MICROS_PER_HOUR = 3_600_000_000
 _UTC_DAY = f"date_from_unix_date(floor(unix_micros(fetched_at) / {24 * _MICROS_PER_HOUR}))"
@@ -24,8 +25,6 @@ _PROGRESS_COUNTS = {
     "failed": "count_if(status = 'error')",
     "late": f"count_if(unix_micros(received_at) - unix_micros(fetched_at) > {_MICROS_PER_HOUR})",
 }
-# Orders the sightings of a home; null for rows that only count a panorama.
-_SIGHTING = "nvl2(first_seen_at, struct(first_seen_at, first_result_id), NULL)"
 
 
 def stream_crawl_progress(
@@ -56,31 +55,22 @@ def stream_address_imagery(
     """Keep track of when each home first had imagery, and from how many panoramas it can be seen.
 
     A found panorama serves every address that is paired with its point. A late result that was
-    fetched earlier corrects the row. Returns the ``address_imagery`` table.
+    fetched earlier corrects the row. Returns the ``address_imagery`` table, whose affected rows each
+    batch works out anew from the ``point_panoramas`` table.
     """
     pairs = materialize(distinct_pairs(read_table(spark, data_dir, PAIRS)))
-    out, table, view = TableFolder(spark, out_dir), "address_imagery", ["addr_gid", "pano_id"]
+    out, table, sighting = TableFolder(spark, out_dir), "address_imagery", ["req_gid", "pano_id"]
 
     def changes(sightings: DataFrame) -> Tables:
-        views = materialize(aggregate(sightings.join(pairs, "req_gid"), view, first="min(first)"))
-        new_views = views.select(*view)
-        if out.has("address_panoramas"):
-            new_views = materialize(new_views.join(out.read("address_panoramas"), view, "anti"))
-        firsts = views.selectExpr("addr_gid", "first.*", "pano_id AS first_pano_id", "0L AS panoramas")
-        imagery = accumulate(
-            union_all([firsts, new_views.selectExpr("addr_gid", "1L AS panoramas")]),
-            out,
-            table,
-            ["addr_gid"],
-            first_seen_at="min(first_seen_at)",
-            first_result_id=f"min_by(first_result_id, {_SIGHTING})",
-            first_pano_id=f"min_by(first_pano_id, {_SIGHTING})",
-            panoramas="sum(panoramas)",
-        )
-        return {table: imagery, "address_panoramas": Change(new_views, append=True)}
+        known, affected = sightings, pairs
+        if out.has("point_panoramas"):
+            homes = join_summary(pairs, sightings.select("req_gid").distinct(), ["req_gid"]).select("addr_gid")
+            affected = materialize(join_summary(pairs, homes.distinct(), ["addr_gid"]))
+            earlier = join_summary(out.read("point_panoramas"), affected.select("req_gid").distinct(), ["req_gid"])
+            known = materialize(sightings.unionByName(earlier.join(sightings, sighting, "anti")))
+        imagery = materialize(imagery_per_home(affected, known))
+        return {table: upsert(imagery, ["addr_gid"]), "point_panoramas": upsert(sightings, sighting)}
 
-    found = read_stream(spark, data_dir, "crawl_results", options).where("status = 'ok' AND pano_id IS NOT NULL")
-    first_sightings = aggregate(
-        found, ["req_gid", "pano_id"], first="min(struct(fetched_at AS first_seen_at, result_id AS first_result_id))"
-    )
-    return run_stream(first_sightings, out, table, changes, options).drop("first_result_id")
+    found = read_stream(spark, data_dir, "crawl_results", options).where("status = 'ok'").dropna(subset=sighting)
+    first_sightings = aggregate(found, sighting, first="min(struct(fetched_at, result_id))")
+    return run_stream(first_sightings, out, table, changes, options)

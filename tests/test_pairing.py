@@ -2,7 +2,7 @@
 
 import pytest
 
-from curbsight.operators import sightlines
+from curbsight.operators import polygon_grid
 from curbsight.plans import buildings, nearest, viewpoints
 from curbsight.schemas import PAIRS
 from curbsight.sources.tables import TableFolder
@@ -79,7 +79,7 @@ def test_awkward_cases_agree_with_brute_force(spark, town, job):
 
 
 def test_long_lines_are_followed_in_growing_stretches(spark, town, monkeypatch):
-    monkeypatch.setattr(sightlines, "_LITTLE_LEFT", 0)
+    monkeypatch.setattr(polygon_grid, "FEW_CELLS", 0)
     kept = viewpoints.drop_blocked_pairs(spark, town)
     assert rows(kept) == [(1, 1, 1), (1, 7, 0), (1, 8, 0), (1, 999, None), (999, 1, None)]
 

@@ -6,7 +6,7 @@ import pytest
 
 from curbsight.functions.geometry import XY, make_line, make_point
 from curbsight.operators import polygon_grid
-from curbsight.operators.polygon_grid import PolygonGrid
+from curbsight.operators.polygon_grid import PolygonGrid, Segments
 from curbsight.operators.spatial_join import spatial_join
 from curbsight.operators.zones import clip_to_neighborhoods
 from curbsight.plans import geometry_sql as sql
@@ -56,7 +56,8 @@ def test_join_equals_brute_force_at_any_cell_size(spark, jumble, monkeypatch, la
     assert rows(joined, "gid", "other_gid") == rows(stated(jumble, f"FROM {statements[layer]}"))
 
 
-def test_long_segments_find_all_that_they_pass(spark, jumble):
+def test_long_segments_that_skip_open_country_find_all_that_they_pass(spark, jumble, monkeypatch):
+    monkeypatch.setattr(polygon_grid, "FEW_CELLS", 0)
     chance = random.Random(3)
     ends = [[at(chance.randint(-size, size), chance.randint(-size, size)) for size in (160, 40_000)] for _ in range(40)]
     segments = [(gid, *start, *end) for gid, (start, end) in enumerate([*ends, *(pair[::-1] for pair in ends)])]
@@ -65,7 +66,7 @@ def test_long_segments_find_all_that_they_pass(spark, jumble):
     shapes = PolygonGrid(buildings.withColumnRenamed("gid", "shape_gid"), 2 * STEP)
     listed = ", ".join(f"({gid}, {', '.join(f'{value!r}e0' for value in ends)})" for gid, *ends in segments)
     expected = stated(jumble, f"FROM {sql.touches(f'(VALUES {listed}) t(gid, x1, y1, x2, y2)', 'buildings')}")
-    assert rows(shapes.join_segments(probes, ["gid"], XY("x1", "y1"), XY("x2", "y2"))) == rows(expected)
+    assert rows(shapes.join_segments(Segments(probes, XY("x1", "y1"), XY("x2", "y2")), ["gid"])) == rows(expected)
 
 
 def test_boundaries_count_and_holes_do_not(spark):
