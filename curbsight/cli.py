@@ -81,13 +81,13 @@ def show_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     arguments = vars(_parser().parse_args(argv))
-    job, master, result, rows = (arguments.pop(name) for name in ("job", "master", "result", "rows"))
+    job, master, conf, result, rows = (arguments.pop(name) for name in ("job", "master", "conf", "result", "rows"))
     for srid, parameters in arguments.pop("projections").items():
         register(int(srid), _build(LambertConic if "parallels" in parameters else TransverseMercator, parameters))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("curbsight").setLevel(logging.INFO)
 
-    answer = job(build_session(master), **arguments)
+    answer = job(build_session(master, dict(setting.split("=", 1) for setting in conf)), **arguments)
     if result:
         answer.write.parquet(result)
     else:
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     running = shared.add_argument_group("options of every job")
     running.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    running.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     running.add_argument("--result", metavar="FOLDER", help="save the whole result as Parquet in this new folder")
     running.add_argument("--rows", type=int, default=20, help="without --result, how many rows to print")
     running.add_argument("--projections", type=_read_json, default={}, help="further coordinate systems by EPSG code")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -92,10 +93,14 @@ class AddressScreen:
         cell = f"IF(role = 'house', {double(FOOTPRINT_CELL)}, {double(ZONE_CELL)})"
         self._shapes = PolygonGrid(fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies"), cell, scope)
 
-    def judge(self, addresses: DataFrame) -> DataFrame:
-        """Add ``hood_gid``, ``building_gid`` and the first rule that an address fails as ``refusal``."""
+    def judge(self, addresses: DataFrame, at_most: float = math.inf) -> DataFrame:
+        """Add ``hood_gid``, ``building_gid`` and the first rule that an address fails as ``refusal``.
+
+        ``at_most`` is the number of addresses, if it is known.
+        """
         located = self._shapes.summarize(
             addresses,
+            at_most=at_most,
             hood_gid="min(shape_gid) FILTER (WHERE role = 'hood')",
             building_gid="min(shape_gid) FILTER (WHERE role = 'house')",
             vetoed="bool_or(role = 'veto')",

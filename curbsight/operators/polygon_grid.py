@@ -4,8 +4,7 @@ Shapes touch if they share a point, boundary included; the inside of a hole is o
 
 Rings are cut into short *chains* of edges. Each chain is filed under the cells from which it can be
 met, or seen by looking east. A *probe* is joined to the chains of its cells, and touches a polygon
-if it meets an edge or if its eastward ray crosses an odd number of them. No row carries a whole
-large polygon through the join, and all tests run in generated code.
+if it meets an edge or if its eastward ray crosses an odd number of them. All tests run in generated code.
 """
 
 from __future__ import annotations
@@ -21,6 +20,19 @@ from curbsight.functions.formula import double, point
 from curbsight.functions.geometry import GEOM, XY
 from curbsight.functions.projection import Projection
 from curbsight.operators import grid
+from curbsight.operators.chains import (
+    CHAIN,
+    CHAIN_BOX,
+    END,
+    FROM,
+    MAX_CELLS_ACROSS,
+    PROBE_CHAIN,
+    RAY_BOX,
+    START,
+    TO,
+    probe_chains,
+    ring_chains,
+)
 from curbsight.operators.frames import aggregate, join_where, spread, with_pinned
 from curbsight.operators.layers import each_edge, with_extent, with_plane
 from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, geometry_depth
@@ -30,25 +42,14 @@ from curbsight.sources.scratch import materialize, materialize_measured
 FOOTPRINT_CELL = 2.0**-11
 ZONE_CELL = 2.0**-8
 
-CHAIN_EDGES = 16
-# A ring wider than this many cells moves to a grid level that is 8, 64, ... times coarser.
-MAX_CELLS_ACROSS = 64
 # A side of a join is broadcast only if it is measured to stay within these, counting its copies in all cells.
 BROADCAST_EDGES = 100_000
-BROADCAST_SEGMENTS = 400_000
+BROADCAST_PROBES = 400_000
 # Segments that together are no longer than this many cells are not worth any shortcut.
 FEW_CELLS = 1_000_000
 
-# The coordinate arrays of a chain, one of its edges, and its box.
-_CHAIN = XY("_xs", "_ys")
+# The ends of one edge of a chain.
 _EDGE = XY.named("_tail"), XY.named("_head")
-_CHAIN_BOX = XY("_west", "_south"), XY("_east", "_north")
-# Rays start anywhere in a ring, so they can reach a chain from as far west as its ring goes.
-_RAY_BOX = XY("_ring_west", "_south"), XY("_east", "_north")
-# A probe's own coordinate arrays, one of its edges, and the stretch whose cells are searched for it.
-_OWN_CHAIN = XY("_own_xs", "_own_ys")
-_START, _END = XY.named("_start"), XY.named("_end")
-_FROM, _TO = XY.named("_from"), XY.named("_to")
 
 
 class Segments:
@@ -80,10 +81,10 @@ class PolygonGrid:
         self.scope = list(scope)
         self.shape_columns = [name for name in polygons.columns if name != "geom" and name not in scope]
         across, upward = (
-            f"(floor({high} / pow(2, _level)) - floor({low} / pow(2, _level)) + 1)" for low, high in zip(*_RAY_BOX)
+            f"(floor({high} / pow(2, _level)) - floor({low} / pow(2, _level)) + 1)" for low, high in zip(*RAY_BOX)
         )
         self._chains, stats = materialize_measured(
-            _ring_chains(polygons, cell if isinstance(cell, str) else double(cell)),
+            ring_chains(polygons, cell if isinstance(cell, str) else double(cell)),
             levels="collect_set(_level)",
             smallest_ring="min(_extent)",
             filed_edges=f"coalesce(sum((size(_xs) - 1) * {across} * {upward}), 0)",
@@ -94,55 +95,59 @@ class PolygonGrid:
         self._smallest_ring = stats["smallest_ring"]
         self._small = stats["filed_edges"] <= BROADCAST_EDGES
 
-    def join(self, layer: DataFrame, key: Sequence[str] = ("gid",)) -> DataFrame:
-        """Join a layer whose ``geom`` holds points, lines or polygons."""
+    def join(self, layer: DataFrame, key: Sequence[str] = ("gid",), at_most: float = math.inf) -> DataFrame:
+        """Join a layer whose ``geom`` holds points, lines or polygons.
+
+        For points that are known to number ``at_most`` a few, the polygons are not shuffled.
+        """
         depth, full_key = geometry_depth(layer), [*self.scope, *key]
         if depth == POINT_DEPTH:
-            return self._join_points(layer, full_key)
+            return self._join_points(layer, full_key, few=at_most * len(self._levels) <= BROADCAST_PROBES)
         touching = self.join_outlines(layer, key)
         if depth == LINE_DEPTH or self.is_empty:
             return touching
         enclosed = self._enclosed_by(layer.select(*full_key, "geom"))
         return touching if enclosed is None else touching.unionByName(enclosed).distinct()
 
-    def summarize(self, layer: DataFrame, key: Sequence[str] = ("gid",), **aggregates: str) -> DataFrame:
+    def summarize(
+        self, layer: DataFrame, key: Sequence[str] = ("gid",), at_most: float = math.inf, **aggregates: str
+    ) -> DataFrame:
         """Add to every row of a layer SQL ``aggregates`` over the shapes it touches; nulls if there are none."""
         full_key = [*self.scope, *key]
-        summary = aggregate(self.join(layer, key), full_key, **aggregates)
+        summary = aggregate(self.join(layer, key, at_most), full_key, **aggregates)
         return layer.join(summary.hint("merge"), full_key, "left").select(*layer.columns, *aggregates)
 
     def join_outlines(self, layer: DataFrame, key: Sequence[str] = ("gid",), condition: str = "true") -> DataFrame:
         """Join lines, or polygons taken as just their rings. The SQL ``condition`` rules out pairs early."""
         key = [*self.scope, *key]
-        probes = self._in_cells(self._on_levels(_path_chains(layer, key, self._finest_cell)), "size(_own_xs) > 2")
+        probes = self._in_cells(self._on_levels(probe_chains(layer, key, self._finest_cell)), "size(_own_xs) > 2")
         steps = (
-            self._chains_near(probes.drop(*_START), *geometry.corners(_FROM, _TO), condition)
-            .transform(each_edge, _OWN_CHAIN, _START, _END, "_step_no")
+            self._chains_near(probes.drop(*START), *geometry.corners(FROM, TO), condition)
+            .transform(each_edge, PROBE_CHAIN, START, END, "_step_no")
             .withColumn("_ray", F.expr("IF(_step_no = 1, _ray, NULL)"))
-            .where(f"_ray IS NOT NULL OR {geometry.boxes_overlap(*geometry.corners(_START, _END), *_CHAIN_BOX)}")
+            .where(f"_ray IS NOT NULL OR {geometry.boxes_overlap(*geometry.corners(START, END), *CHAIN_BOX)}")
         )
-        return self._touching(steps, key, _START, _END)
+        return self._touching(steps, key, START, END)
 
     def join_segments(self, segments: Segments, key: Sequence[str], stretch: float = math.inf) -> DataFrame:
         """Join segments of any length. Shapes farther than ``stretch`` from their start may be missed."""
         key, cells = [*self.scope, *key], segments.total / self._finest_cell
-        length = geometry.segment_extent(_START, _END)
+        length, leg = geometry.segment_extent(START, END), MAX_CELLS_ACROSS * self._finest_cell
         share = "1D" if stretch >= segments.longest else f"{double(stretch)} / greatest({double(stretch)}, {length})"
         probes = self._on_levels(
-            segments.rows.selectExpr(*key, *segments.start.alias(_START), *segments.end.alias(_END))
-            .dropna(subset=[*_START, *_END])
+            segments.rows.selectExpr(*key, *segments.start.alias(START), *segments.end.alias(END))
+            .dropna(subset=[*START, *END])
             .selectExpr("*", f"{share} AS _share")
+            .selectExpr("*", "0 AS _ray", *START.alias(FROM), *START.towards(END, "_share").alias(TO))
         )
-        if cells > FEW_CELLS and min(stretch, segments.longest) > MAX_CELLS_ACROSS * self._finest_cell:
-            probes = self._legs_near_shapes(spread(probes, *key))
-        else:
-            searched = [*_START.alias(_FROM), *_START.towards(_END, "_share").alias(_TO)]
-            probes = probes.selectExpr("*", "0 AS _ray", *searched)
+        if cells > FEW_CELLS and min(stretch, segments.longest) > leg:
+            is_long = F.expr(length) > leg
+            probes = probes.where(~is_long).unionByName(self._legs_near_shapes(spread(probes.where(is_long), *key)))
         # A segment lies in at most four cells per cell of its length, and four more.
-        few = 4 * (cells + segments.count) * len(self._levels) <= BROADCAST_SEGMENTS
-        crossing = geometry.line_may_cross_box(_START, _END, *_RAY_BOX)
-        near = self._chains_near(self._in_cells(probes), *geometry.corners(_START, _END), crossing, few)
-        return self._touching(near, key, _START, _END)
+        few = 4 * (cells + segments.count) * len(self._levels) <= BROADCAST_PROBES
+        crossing = geometry.line_may_cross_box(START, END, *RAY_BOX)
+        near = self._chains_near(self._in_cells(probes), *geometry.corners(START, END), crossing, few)
+        return self._touching(near, key, START, END)
 
     def gaps(self, points: DataFrame, crs: int | Projection, reach: float, key: Sequence[str] = ("gid",)) -> DataFrame:
         """One row per point and shape with an edge within ``reach``; ``gap`` is the least distance.
@@ -159,7 +164,7 @@ class PolygonGrid:
         low, high = XY("geom.x - _pad_x", "geom.y - _pad_y"), XY("geom.x + _pad_x", "geom.y + _pad_y")
         walls = (
             self._chains_near(grid.box_cells(self._on_levels(probes), low, high, "_size", "_grid"), low, high)
-            .transform(each_edge, _CHAIN, *_EDGE)
+            .transform(each_edge, CHAIN, *_EDGE)
             .where(geometry.boxes_overlap(low, high, *geometry.corners(*_EDGE)))
         )
         for end in _EDGE:
@@ -167,10 +172,10 @@ class PolygonGrid:
         near = walls.withColumn("gap", geometry.edge_distance(at, *_EDGE)).where(F.col("gap") <= reach)
         return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
 
-    def _join_points(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        probes = self._on_levels(points.selectExpr(*key, *GEOM.alias(_START), "0 AS _ray"))
-        probes = probes.selectExpr("*", f"{grid.cell_of(_START, '_size', '_grid')} AS cell")
-        return self._touching(self._chains_near(probes, _START, _START), key, _START, _START)
+    def _join_points(self, points: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
+        probes = self._on_levels(points.selectExpr(*key, *GEOM.alias(START), "0 AS _ray"))
+        probes = probes.selectExpr("*", f"{grid.cell_of(START, '_size', '_grid')} AS cell")
+        return self._touching(self._chains_near(probes, START, START, few_probes=few), key, START, START)
 
     def _enclosed_by(self, polygons: DataFrame) -> DataFrame | None:
         """Pairs in which a whole ring of this layer lies inside one of ``polygons``; None if none can."""
@@ -178,13 +183,11 @@ class PolygonGrid:
         hosts = PolygonGrid(wide_enough, max(FOOTPRINT_CELL, self._smallest_ring), self.scope)
         if hosts.is_empty:
             return None
-        ring = [*self.scope, *self.shape_columns, "_ring_id"]
-        first_vertices = self._chains.where("_first = 1").selectExpr(
-            *ring[
-                :-1
-            ], "shiftleft(bigint(_polygon_no), 32) + _ring_no AS _ring_id", f"{point('_xs[0]', '_ys[0]')} AS geom"
+        shape, first_vertex = [*self.scope, *self.shape_columns], point("_xs[0]", "_ys[0]")
+        rings = self._chains.where("_first = 1").selectExpr(
+            *shape, "struct(_polygon_no, _ring_no) AS _ring", f"{first_vertex} AS geom"
         )
-        return hosts._join_points(first_vertices, ring).drop("_ring_id")
+        return hosts._join_points(rings, [*shape, "_ring"]).drop("_ring")
 
     def _on_levels(self, probes: DataFrame) -> DataFrame:
         """Repeat each probe for every grid level in use, which is mostly just one."""
@@ -195,41 +198,41 @@ class PolygonGrid:
         """Cut long segments into legs and drop those in open country, before they are split into cells."""
         block = f"({MAX_CELLS_ACROSS} * _size)"
         legs = (
-            probes.selectExpr("*", f"floor(_share * {geometry.segment_extent(_START, _END)} / {block}) + 1 AS _legs")
+            probes.selectExpr("*", f"floor(_share * {geometry.segment_extent(START, END)} / {block}) + 1 AS _legs")
             .selectExpr("*", "explode(sequence(0L, _legs - 1)) AS _leg")
             .selectExpr(
-                "*",
+                f"* EXCEPT (_ray, {', '.join([*FROM, *TO])})",
                 "IF(_leg = 0, 0, NULL) AS _ray",
-                *_START.towards(_END, "_share * (_leg / _legs)").alias(_FROM),
-                *_START.towards(_END, "_share * ((_leg + 1) / _legs)").alias(_TO),
+                *START.towards(END, "_share * (_leg / _legs)").alias(FROM),
+                *START.towards(END, "_share * ((_leg + 1) / _legs)").alias(TO),
             )
-            .selectExpr("*", f"{grid.cell_of(_FROM, block, '_grid')} AS cell")
+            .selectExpr("*", f"{grid.cell_of(FROM, block, '_grid')} AS cell")
         )
         return legs.join(self._blocks_near_shapes(), ["cell", *self.scope], "semi").drop("cell")
 
     def _blocks_near_shapes(self) -> DataFrame:
         """The blocks of cells from which one leg can reach a chain."""
-        block, (low, high) = f"({MAX_CELLS_ACROSS} * pow(2, _level))", _RAY_BOX
+        block, (low, high) = f"({MAX_CELLS_ACROSS} * pow(2, _level))", RAY_BOX
         blocks = grid.box_cells(self._chains, low.shifted(f"-{block}"), high.shifted(block), block, "_level")
         return materialize(blocks.select("cell", *self.scope).distinct())
 
     @staticmethod
     def _in_cells(probes: DataFrame, whole_box: str = "false") -> DataFrame:
         """Repeat each probe for its cells. Its ``_ray`` stays only in the one where that starts."""
-        cells = grid.segment_cells(probes, _FROM, _TO, "_size", "_grid", whole_box)
-        return cells.withColumn("_ray", F.expr(f"IF(cell = {grid.cell_of(_START, '_size', '_grid')}, _ray, NULL)"))
+        cells = grid.segment_cells(probes, FROM, TO, "_size", "_grid", whole_box)
+        return cells.withColumn("_ray", F.expr(f"IF(cell = {grid.cell_of(START, '_size', '_grid')}, _ray, NULL)"))
 
     def _chains_near(
         self, probes: DataFrame, low: XY, high: XY, condition: str = "true", few_probes: bool = False
     ) -> DataFrame:
         """Pair each probe with the chains of its cell that can meet its box or cross its ray."""
-        chains = grid.box_cells(self._chains, *_RAY_BOX, "pow(2, _level)", "_level")
+        chains = grid.box_cells(self._chains, *RAY_BOX, "pow(2, _level)", "_level")
         # Spark's size estimates ignore what explode adds, so it must not choose to broadcast by itself.
         if few_probes and not self._small:
             probes = F.broadcast(probes)
         else:
             chains = chains.hint("broadcast" if self._small else "merge")
-        in_reach = geometry.boxes_overlap(low, high, XY("IF(_ray IS NULL, _west, _ring_west)", "_south"), _CHAIN_BOX[1])
+        in_reach = geometry.boxes_overlap(low, high, XY("IF(_ray IS NULL, _west, _ring_west)", "_south"), CHAIN_BOX[1])
         return join_where(probes, chains, ["cell", *self.scope], F.expr(f"{in_reach} AND {condition}"))
 
     def _touching(self, near: DataFrame, key: Sequence[str], start: XY, end: XY) -> DataFrame:
@@ -240,12 +243,12 @@ class PolygonGrid:
         """
         pair = [*key, *self.shape_columns]
         # No coordinate is null here. Saying so spares the generated tests a check at every step.
-        positions = zip([*start, *end, *_EDGE[0], *_EDGE[1]], [*_START, *_END, *_EDGE[0], *_EDGE[1]])
-        near = each_edge(near, _CHAIN, *_EDGE).selectExpr(
+        positions = zip([*start, *end, *_EDGE[0], *_EDGE[1]], [*START, *END, *_EDGE[0], *_EDGE[1]])
+        near = each_edge(near, CHAIN, *_EDGE).selectExpr(
             *pair, "_polygon_no", "_ray", *(f"coalesce({value}, 0D) AS {name}" for value, name in positions)
         )
-        meets = geometry.on_edge(_START, *_EDGE) if start == end else geometry.edges_meet(_START, _END, *_EDGE)
-        crosses = f"_ray IS NOT NULL AND {geometry.ray_crosses(_START, *_EDGE)}"
+        meets = geometry.on_edge(START, *_EDGE) if start == end else geometry.edges_meet(START, END, *_EDGE)
+        crosses = f"_ray IS NOT NULL AND {geometry.ray_crosses(START, *_EDGE)}"
         return (
             with_pinned(near, _meets=F.expr(f"CASE WHEN {meets} THEN true WHEN {crosses} THEN false END"))
             .where("_meets IS NOT NULL")
@@ -256,51 +259,3 @@ class PolygonGrid:
             .where("_touches")
             .drop("_touches")
         )
-
-
-def _measure_paths(paths: DataFrame) -> DataFrame:
-    """Replace each ``_path`` by its coordinate arrays, its western end and its ``_extent``."""
-    xs, ys = F.col("_path.x"), F.col("_path.y")
-    extent = F.expr(geometry.extent("_path"))
-    return with_pinned(paths, _xs=xs, _ys=ys, _ring_west=F.array_min(xs), _extent=extent).drop("_path")
-
-
-def _cut_paths(paths: DataFrame, edges_per_chain: int | str) -> DataFrame:
-    """Cut measured paths into chains that begin at vertex ``_first``, and add their boxes."""
-    firsts = paths.selectExpr("*", f"explode(sequence(1, size(_xs) - 1, {edges_per_chain})) AS _first")
-    xs, ys = (F.expr(f"slice({values}, _first, {edges_per_chain} + 1)") for values in _CHAIN)
-    box = {"_west": F.array_min(xs), "_east": F.array_max(xs), "_south": F.array_min(ys), "_north": F.array_max(ys)}
-    return firsts.withColumns({"_xs": xs, "_ys": ys, **box})
-
-
-def _ring_chains(polygons: DataFrame, cell: str) -> DataFrame:
-    """The chains of all rings, each with the level of its ring's grid: the logarithm of the cell size."""
-    rings = (
-        polygons.selectExpr("* EXCEPT (geom)", "posexplode(geom) AS (_polygon_no, _rings)")
-        .selectExpr("* EXCEPT (_rings)", "posexplode(_rings) AS (_ring_no, _path)")
-        .transform(_measure_paths)
-    )
-    coarsening = f"3 * ceil(log(8, greatest(1D, _extent / ({MAX_CELLS_ACROSS} * {cell}))))"
-    return _cut_paths(rings.selectExpr("*", f"int(rint(log2({cell})) + {coarsening}) AS _level"), CHAIN_EDGES)
-
-
-def _path_chains(layer: DataFrame, key: Sequence[str], cell: float) -> DataFrame:
-    """Probes for a layer's pieces or rings. The first vertex of each casts a ``_ray``.
-
-    A small path searches the boxes of whole chains, and a large one searches along single edges.
-    """
-    pieces = "geom" if geometry_depth(layer) == LINE_DEPTH else "flatten(geom)"
-    paths = _measure_paths(layer.selectExpr(*key, f"posexplode({pieces}) AS (_path_no, _path)"))
-    chains = _cut_paths(paths, f"IF(_extent <= {double(2 * cell)}, {CHAIN_EDGES}, 1)")
-    probe = {
-        "_ray": "IF(_first = 1, _path_no, NULL)",
-        "_own_xs": "_xs",
-        "_own_ys": "_ys",
-        "_start_x": "_xs[0]",
-        "_start_y": "_ys[0]",
-        "_from_x": "IF(size(_xs) = 2, _xs[0], _west)",
-        "_from_y": "IF(size(_xs) = 2, _ys[0], _south)",
-        "_to_x": "IF(size(_xs) = 2, _xs[1], _east)",
-        "_to_y": "IF(size(_xs) = 2, _ys[1], _north)",
-    }
-    return with_pinned(chains, **{name: F.expr(value) for name, value in probe.items()}).select(*key, *probe)

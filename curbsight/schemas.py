@@ -45,6 +45,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 
@@ -144,12 +145,8 @@ def conform(
     spec = TABLES[table]
     mapped = {name: F.col(source) if isinstance(source, str) else source for name, source in (mapping or {}).items()}
     df = require_columns(df.withColumns(mapped) if mapped else df, table, spec.key + spec.required)
-    present = set(df.columns)
-    return df.selectExpr(
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in spec.columns.items()
-        ), *keep
-    )
+    sources = {name: name if name in df.columns else "NULL" for name in spec.columns}
+    return df.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in spec.columns.items()), *keep)
 
 
 def geometry_depth(df: DataFrame, column: str = "geom") -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,8 +30,12 @@ RECOMMENDED = {
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings and then ``config``. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("curbsight").config(map={**RECOMMENDED, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("curbsight").config(map=RECOMMENDED)
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
+    return builder.config(map=dict(config or {})).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

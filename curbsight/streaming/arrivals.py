@@ -61,7 +61,7 @@ def stream_clean_addresses(
     out, table = TableFolder(spark, out_dir), "building_addresses"
 
     def changes(records: DataFrame) -> Tables:
-        judged = materialize(screen.judge(records))
+        judged = materialize(screen.judge(records, at_most=records.count()))
         accepted = judged.where("refusal IS NULL").selectExpr(
             "building_gid", "gid AS raw_gid", "address", "1L AS records", "edited_at AS last_edited_at"
         )

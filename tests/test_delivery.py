@@ -75,9 +75,8 @@ def test_faulty_sets_are_quarantined_and_holes_find_their_shell(spark, tmp_path)
 
     srids = {"sound/buildings": 4326, "sound": 3734, "incomplete": 4326, "cut": 4326, "empty": 4326}
     imported = ingest.import_shapefiles(spark, str(source), out.path, srids)
-    assert rows(
-        imported, "file_path", "attributes", "pieces", "vertices"
-    ) == [("sound/buildings.shp", "NAME=house", 2, 15)]
+    described = rows(imported, "file_path", "attributes", "pieces", "vertices")
+    assert described == [("sound/buildings.shp", "NAME=house", 2, 15)]
     (stored,) = out.read("imported_buildings").collect()
     assert [[list(map(tuple, outline)) for outline in polygon] for polygon in stored.geom] == [rings[::2], rings[1:2]]
     assert rows(out.read("import_quarantine"), "dataset", "outcome") == [
@@ -138,9 +137,8 @@ def test_reloading_a_dataset_replaces_only_its_rows(spark, tmp_path):
     write_geojson(tmp_path / "second/a", addresses=[spot])
     for delivery in ("first", "second"):
         ingest.import_dataset_layers(spark, str(tmp_path / delivery), out.path)
-    assert rows(
-        out.read("imported_addresses"), "dataset", "gid", "attributes.HOUSE_NO"
-    ) == [("a", 1, "7"), ("b", 1, "7"), ("b", 2, "7")]
+    addresses = rows(out.read("imported_addresses"), "dataset", "gid", "attributes.HOUSE_NO")
+    assert addresses == [("a", 1, "7"), ("b", 1, "7"), ("b", 2, "7")]
     assert values(out.read("imported_other"), "layer") == ["hydrants"]
     assert rows(out.read("import_counts"), "dataset", "loaded") == [("a", 1), ("b", 1), ("b", 2)]
 
@@ -158,7 +156,6 @@ def test_cities_have_their_own_fields_and_neighborhoods(spark, tmp_path):
     write_geojson(tmp_path / "in/undrawn", streets=streets[:1], addresses=[feature("Point", [2174335.2, 623276.5])])
     out, own_fields = TableFolder(spark, tmp_path / "out"), {"special": FieldMapping(street_name=("RUE",))}
     ingest.load_city_layers(spark, str(tmp_path / "in"), out.path, city_fields=own_fields)
-    assert rows(
-        out.read("streets"), "dataset", "gid", "street_name"
-    ) == [("special", 1, "RUE VERTE"), ("usual", 1, "ELM ST")]
+    loaded = rows(out.read("streets"), "dataset", "gid", "street_name")
+    assert loaded == [("special", 1, "RUE VERTE"), ("usual", 1, "ELM ST")]
     assert values(out.read("layers_quarantine"), "outcome") == ["null_name", "off_the_map", "wrong_kind"]

@@ -136,6 +136,5 @@ def test_a_city_s_own_name_rules_are_inferred(spark, tmp_path):
     unseen = frame(
         spark, "text string", zip(["5 NORTH FIR LN FLAT 12", "5 FIR LN /A", "5 NEW MARKET ST", "5 ROUTE 66"])
     )
-    assert values(
-        unseen.select(rules.match_name("text").alias("name")), "name"
-    ) == ["FIR LN", "FIR LN", "NEW MARKET ST", "ROUTE 66"]
+    reduced = unseen.select(rules.match_name("text").alias("name"))
+    assert values(reduced, "name") == ["FIR LN", "FIR LN", "NEW MARKET ST", "ROUTE 66"]

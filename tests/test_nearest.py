@@ -62,9 +62,8 @@ def test_search_is_exact(spark, targets, k, limit, reach):
 def test_distances_equal_to_six_decimals_go_to_the_lowest_id(spark):
     targets = [(2, "A", 5.0, 0.0), (1, "A", -5.0000002, 0.0), (4, "B", 127.9999999, 0.0), (3, "B", -128.0000001, 0.0)]
     probes = frame(spark, PROBES, [(1, "A", 0.0, 0.0), (2, "B", 0.0, 0.0), (3, None, 0.0, 0.0)])
-    found = PointGrid(
-        frame(spark, TARGETS, targets), "target", ["name"]
-    ).nearest(probes, ["probe"], keep_unmatched=True)
+    search = PointGrid(frame(spark, TARGETS, targets), "target", ["name"])
+    found = search.nearest(probes, ["probe"], keep_unmatched=True)
     assert rows(found, "probe", "target") == [(1, 1), (2, 3), (3, None)]
 
 

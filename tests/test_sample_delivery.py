@@ -1,6 +1,7 @@
 """The jobs that start from files, against a plain reader and brute-force SQL on the sample delivery."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -90,7 +91,7 @@ def test_neighborhood_names_are_unique_per_city(spark, medium_sample, features):
 def test_layers_are_clipped_to_their_own_city(spark, medium_sample, features, city_folders):
     inside = f"""
         SELECT gid FROM addresses_raw SEMI JOIN {sql.points_in("addresses_raw", "neighborhoods")} USING (gid)
-        WHERE addr_num != '0'
+        WHERE addr_num IS DISTINCT FROM 0
         UNION ALL SELECT gid FROM {STREETS_IN_TOWN} UNION ALL SELECT gid FROM {BUILDINGS_IN_TOWN}"""
     kept = [features[gid] for folder in city_folders.values() for (gid,) in rows(stated(folder, inside))]
     expected = sorted((*feature.source, feature.file["layer"], feature.label) for feature in kept)
@@ -99,13 +100,17 @@ def test_layers_are_clipped_to_their_own_city(spark, medium_sample, features, ci
 
 def test_one_run_over_all_cities_equals_a_run_for_each(spark, medium_sample, features, city_folders):
     in_oregon = {feature.file["dataset"] for feature in features if feature.file["srid"] == 2270}
-    expected = []
-    for dataset, folder in city_folders.items():
+
+    def homes_of(dataset):
         statement = city_sql.HOME_VIEWPOINTS
         for ohio, oregon in OREGON_PARAMETERS.items() if dataset in in_oregon else ():
             statement = statement.replace(ohio, oregon)
-        homes = rows(stated(folder, statement), "gid", "address", "viewpoints")
-        expected += [(*features[gid].source, *home) for gid, *home in homes]
+        return rows(stated(city_folders[dataset], statement), "gid", "address", "viewpoints")
+
+    with ThreadPoolExecutor() as pool:
+        expected = [
+            (*features[gid].source, *home) for homes in pool.map(homes_of, city_folders) for gid, *home in homes
+        ]
     assert rows(city.prepare_cities_from_files(spark, medium_sample)) == sorted(expected)
 
 

@@ -1,5 +1,6 @@
 """The grid join against hand-worked cases, and against brute force on shapes full of coincidences."""
 
+import math
 import random
 
 import pytest
@@ -69,6 +70,15 @@ def test_long_segments_that_skip_open_country_find_all_that_they_pass(spark, jum
     assert rows(shapes.join_segments(Segments(probes, XY("x1", "y1"), XY("x2", "y2")), ["gid"])) == rows(expected)
 
 
+@pytest.mark.parametrize(("at_most", "join"), [(300, "BroadcastHashJoin"), (math.inf, "SortMergeJoin")])
+def test_a_large_layer_is_not_shuffled_for_few_points(spark, jumble, monkeypatch, at_most, join):
+    monkeypatch.setattr(polygon_grid, "BROADCAST_EDGES", 0)
+    points, buildings = read_tables(spark, jumble, "addresses", "buildings")
+    joined = PolygonGrid(buildings.withColumnRenamed("gid", "shape_gid")).join(points, at_most=at_most)
+    assert join in joined._jdf.queryExecution().sparkPlan().toString()
+    assert rows(joined) == rows(stated(jumble, f"FROM {sql.points_in('addresses', 'buildings')}"))
+
+
 def test_boundaries_count_and_holes_do_not(spark):
     spots = [(1, 1), (0, 5), (10, 10), (3, 5), (5, 5), (11, 5)]
     points = frame(spark, POINTS, [*enumerate(path(*spots)), (6, None)])
@@ -81,9 +91,8 @@ def test_boundaries_count_and_holes_do_not(spark):
 def test_polygons_touch_by_wall_corner_crossing_or_containment(spark):
     touching = [box(10, 0, 20, 10), box(10, 10, 12, 12), box(-5, 1, 15, 2), box(1, 1, 2, 2), box(-900, -900, 900, 900)]
     apart = [box(11, 0, 12, 1), box(4, 4, 6, 6)]
-    others, house = frame(
-        spark, "buildings", enumerate(touching + apart)
-    ), frame(spark, "buildings", [(9, COURTYARD_HOUSE)])
+    others = frame(spark, "buildings", enumerate(touching + apart))
+    house = frame(spark, "buildings", [(9, COURTYARD_HOUSE)])
     assert values(spatial_join(others, house, "semi")) == list(range(len(touching)))
 
 
@@ -94,9 +103,8 @@ def test_a_stray_vertex_does_not_flood_the_grid(spark):
 
 
 def test_points_touch_only_equal_points(spark):
-    left, right = frame(
-        spark, POINTS, [(1, at(0, 0)), (2, at(0, 1)), (3, None)]
-    ), frame(spark, POINTS, [(7, at(0, 0)), (8, None)])
+    left = frame(spark, POINTS, [(1, at(0, 0)), (2, at(0, 1)), (3, None)])
+    right = frame(spark, POINTS, [(7, at(0, 0)), (8, None)])
     assert rows(spatial_join(left, right), "gid", "other_gid") == [(1, 7)]
 
 

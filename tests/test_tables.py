@@ -120,9 +120,8 @@ def test_dangling_links_agree_with_brute_force(spark, linked, job):
 
 def test_the_audit_finds_repeated_and_missing_keys(spark, tmp_path):
     folder = write_tables(tmp_path, neighborhoods=[(1, "A"), (1, "A"), (1, "B"), (None, None)])
-    assert rows(
-        maintenance.audit_constraints(spark, folder, folder).where("violations > 0"), "rule", "violations"
-    ) == [("not_null", 1), ("primary_key", 3), ("unique", 2)]
+    broken = maintenance.audit_constraints(spark, folder, folder).where("violations > 0")
+    assert rows(broken, "rule", "violations") == [("not_null", 1), ("primary_key", 3), ("unique", 2)]
     assert '{"gid":1,"hood_name":"B"}' in values(TableFolder(spark, folder).read("offending_rows"), "row")
 
 
