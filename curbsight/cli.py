@@ -15,7 +15,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbsight.functions.projection import LambertConic, TransverseMercator, register
+from curbsight.functions.projection import Projection, register
 from curbsight.plans import (
     addresses,
     buildings,
@@ -32,6 +32,7 @@ from curbsight.plans import (
     viewpoints,
 )
 from curbsight.session import build_session
+from curbsight.sources.prj import projection_from_prj
 from curbsight.sources.tables import TableFolder
 from curbsight.streaming import answers, arrivals
 
@@ -82,8 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     arguments = vars(_parser().parse_args(argv))
     job, master, conf, result, rows = (arguments.pop(name) for name in ("job", "master", "conf", "result", "rows"))
-    for srid, parameters in arguments.pop("projections").items():
-        register(int(srid), _build(LambertConic if "parallels" in parameters else TransverseMercator, parameters))
+    for srid, system in arguments.pop("prj"):
+        register(srid, system)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("curbsight").setLevel(logging.INFO)
 
@@ -101,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     running.add_argument("--result", metavar="FOLDER", help="save the whole result as Parquet in this new folder")
     running.add_argument("--rows", type=int, default=20, help="without --result, how many rows to print")
-    running.add_argument("--projections", type=_read_json, default={}, help="further coordinate systems by EPSG code")
+    running.add_argument(
+        "--prj", action="append", type=_read_prj, default=[], metavar="CODE=FILE", help="a further coordinate system"
+    )
 
     parser = argparse.ArgumentParser("curbsight", description="Find the street points from which homes can be seen.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
@@ -142,6 +145,14 @@ def _read_option(hint: Any, text: str) -> Any:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _read_prj(text: str) -> tuple[int, Projection]:
+    srid, _, file = text.partition("=")
+    try:
+        return int(srid), projection_from_prj(Path(file).read_text())
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _read_json(text: str) -> Any:
     return json.loads(Path(text[1:]).read_text() if text.startswith("@") else text)
 

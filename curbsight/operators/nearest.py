@@ -29,6 +29,8 @@ BOX_CORNERS = XY("_west", "_south"), XY("_east", "_north")
 REACH = 128.0
 # A cell with more targets than this is never paired with its probes directly.
 CROWD = 256
+# The cells of up to this many probes may be broadcast.
+BROADCAST_PROBES = 400_000
 
 # Covers distances that tie at six decimals, and rounding.
 _TIE = 2e-6
@@ -103,19 +105,26 @@ class PointGrid:
             self._thin_out_crowds()
 
     def nearest(
-        self, probes: DataFrame, key: Sequence[str], slack: Slack = EXACT, keep_unmatched: bool = False
+        self,
+        probes: DataFrame,
+        key: Sequence[str],
+        slack: Slack = EXACT,
+        keep_unmatched: bool = False,
+        at_most: float = math.inf,
     ) -> DataFrame:
         """Each probe's nearest targets, with ``dist`` and ``place``. The result is stored.
 
         ``key`` and the ``by`` columns together must be unique. A probe without a target has no row,
-        or with ``keep_unmatched`` one in which the target's columns are null.
+        or with ``keep_unmatched`` one in which the target's columns are null. For probes that are
+        known to number ``at_most`` a few, the first search shuffles only the targets around them.
         """
         if slack.factor < 1 or slack.length < 0:
             raise ValueError(f"{slack} must allow the nearest target")
         if slack != EXACT and (self._k > 1 or self._limit < math.inf):
             raise ValueError("slack applies only to the one nearest target, without a limit")
         key, settling = [*key, *self._by], self._reach * slack.factor + slack.length
-        nearby = closest_per_key(self._targets_nearby(probes, settling), key, self._target_id, self._k)
+        candidates = self._targets_nearby(probes, settling, few_probes=at_most <= BROADCAST_PROBES)
+        nearby = closest_per_key(candidates, key, self._target_id, self._k)
         found = "int(dist IS NOT NULL)" if self._k == 1 else f"count(dist) OVER (PARTITION BY {', '.join(key)})"
         saw_all = self._limit <= self._reach and self._crowded_cells is None
         nearby, stats = materialize_measured(
@@ -155,7 +164,7 @@ class PointGrid:
             self._leaf /= 64
             self._build_leaves()
 
-    def _targets_nearby(self, probes: DataFrame, within: float) -> DataFrame:
+    def _targets_nearby(self, probes: DataFrame, within: float, few_probes: bool) -> DataFrame:
         """Each probe with the targets ``within`` reach of it, or with nulls. Probes by a crowd get nulls.
 
         Targets are copied to the cells that they reach, so all candidates of a probe arise in one
@@ -164,6 +173,8 @@ class PointGrid:
         cell, on, dist = double(self._cell), ["cell", *self._by], separation(PROBE, TARGET)
         probes = probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell")
         targets = grid.cells_around(self._targets, TARGET, double(self._reach + _TIE), cell)
+        if few_probes:
+            targets = targets.join(F.broadcast(probes.select(*on)), on, "semi")
         if self._crowded_cells is not None:
             targets = materialize(targets.join(self._crowded_cells, on, "anti"))
         if self._limit <= within:

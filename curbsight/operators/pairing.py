@@ -139,10 +139,11 @@ class Anchors:
 def closest_points_of_district(
     addresses: DataFrame, points: DataFrame, streets: DataFrame, buildings: DataFrame, crs: int | Projection
 ) -> DataFrame:
-    """As :meth:`Anchors.closest_points`, for stored addresses that cover a small part of the map.
+    """As :meth:`Anchors.closest_points`, for addresses that cover a small part of a large map.
 
     Points and buildings are scanned, but only those that can matter are shuffled and stored.
     """
+    addresses = materialize(addresses)
     probes = _probes(addresses, crs)
     targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", _SEARCHES)
     winners = _winners(probes, materialize(possible_winners(targets, probes, ["search"])))

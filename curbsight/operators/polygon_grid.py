@@ -197,18 +197,15 @@ class PolygonGrid:
     def _legs_near_shapes(self, probes: DataFrame) -> DataFrame:
         """Cut long segments into legs and drop those in open country, before they are split into cells."""
         block = f"({MAX_CELLS_ACROSS} * _size)"
+        leg_start, leg_end = (START.towards(END, f"_share * ({leg} / _legs)") for leg in ("_leg", "(_leg + 1)"))
+        searched = {name: F.expr(value) for name, value in zip([*FROM, *TO], [*leg_start, *leg_end])}
         legs = (
             probes.selectExpr("*", f"floor(_share * {geometry.segment_extent(START, END)} / {block}) + 1 AS _legs")
             .selectExpr("*", "explode(sequence(0L, _legs - 1)) AS _leg")
-            .selectExpr(
-                f"* EXCEPT (_ray, {', '.join([*FROM, *TO])})",
-                "IF(_leg = 0, 0, NULL) AS _ray",
-                *START.towards(END, "_share * (_leg / _legs)").alias(FROM),
-                *START.towards(END, "_share * ((_leg + 1) / _legs)").alias(TO),
-            )
+            .withColumns({**searched, "_ray": F.expr("IF(_leg = 0, _ray, NULL)")})
             .selectExpr("*", f"{grid.cell_of(FROM, block, '_grid')} AS cell")
         )
-        return legs.join(self._blocks_near_shapes(), ["cell", *self.scope], "semi").drop("cell")
+        return legs.join(self._blocks_near_shapes(), ["cell", *self.scope], "semi").select(*probes.columns)
 
     def _blocks_near_shapes(self) -> DataFrame:
         """The blocks of cells from which one leg can reach a chain."""

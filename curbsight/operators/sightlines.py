@@ -31,6 +31,8 @@ _LENGTH = segment_extent(HOME, VIEWPOINT)
 _FIRST_STRETCH = 3 * FOOTPRINT_CELL
 # The lines that are not get a stretch this many times longer.
 _GROWTH = 16
+# This many lines are always followed to their ends at once.
+FEW_LINES = 2000
 
 
 def footprint_grid(buildings: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
@@ -87,8 +89,9 @@ def _follow(
 ) -> DataFrame:
     """Count hits along the first ``stretch`` of each line, then follow the undecided ones further."""
     segments = Segments(lines, HOME, VIEWPOINT)
-    if segments.total <= max(polygon_grid.FEW_CELLS * FOOTPRINT_CELL, segments.count * stretch):
-        # Cutting the few long lines short would save less than a further pass costs.
+    little = max(polygon_grid.FEW_CELLS * FOOTPRINT_CELL, segments.count * stretch)
+    if segments.count <= FEW_LINES or segments.total <= little:
+        # Cutting the long lines short would save less than a further pass costs.
         return _count_hits(segments, footprints, key, math.inf)
 
     counted = _count_hits(segments, footprints, key, stretch)

@@ -11,7 +11,6 @@ from curbsight.operators.frames import aggregate
 from curbsight.operators.layers import fold_copies
 from curbsight.operators.polygon_grid import ZONE_CELL, PolygonGrid
 from curbsight.operators.spatial_join import spatial_join
-from curbsight.sources.scratch import materialize
 
 
 def neighborhood_grid(neighborhoods: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
@@ -46,12 +45,12 @@ def clip_to_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, fan_out: b
 
 
 def in_neighborhood(layer: DataFrame, neighborhoods: DataFrame, name: str) -> DataFrame:
-    """The features that touch the neighborhood with exactly this name, stored.
+    """The features that touch the neighborhood with exactly this name.
 
     Whole rows go through the join, so that the rest of the layer is scanned but never shuffled.
     """
     zone = neighborhood_grid(neighborhoods.where(F.col("hood_name") == name))
-    return materialize(zone.join(layer.selectExpr("struct(*) AS feature", "geom"), ["feature"]).select("feature.*"))
+    return zone.join(layer.selectExpr("struct(*) AS feature", "geom"), ["feature"]).select("feature.*")
 
 
 def memberships(addresses: DataFrame, neighborhoods: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ from curbsight.sources.clustered import z_order
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_tables
 
+# With more addresses than this, a trial first narrows the map, which on a smaller one costs more than it saves.
+LARGE_MAP = 300_000
+
 _PAIRING_INPUTS = ("addresses", "request_points", "streets", "buildings")
 _PAIRS_AND_ENDS = (PAIRS, "addresses", "request_points")
 
@@ -97,8 +100,12 @@ def closest_points_in_neighborhood(
     :func:`closest_points`. An unknown ``name`` gives no rows.
     """
     neighborhoods, addresses, *others = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS)
-    residents = in_neighborhood(addresses, neighborhoods, name)
-    return closest_points_of_district(residents, *others, crs).withColumnRenamed("gid", "addr_gid")
+    residents, map_size = side_by_side(spark, lambda: in_neighborhood(addresses, neighborhoods, name), addresses.count)
+    if map_size > LARGE_MAP:
+        closest = closest_points_of_district(residents, *others, crs)
+    else:
+        closest = Anchors(residents, *others, crs).closest_points()
+    return closest.withColumnRenamed("gid", "addr_gid")
 
 
 def anchor_points(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:

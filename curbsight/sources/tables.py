@@ -9,6 +9,7 @@ nothing, and a job may replace the very tables it is reading.
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -64,7 +65,6 @@ class Version:
         self.spark, self.path = spark, path
         number, self.stage, self.token, _ = filesystem.base_name(path).split(".")
         self.number = int(number)
-        self._schemas: dict[str, StructType] = {}
 
     def names(self) -> list[str]:
         """The tables and models in this version."""
@@ -77,12 +77,10 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The rows that this version wrote for a table."""
-        path, schema = f"{self.path}/{name}", self._schemas.get(name)
-        if schema is None and self.has(f"{name}/{_SCHEMA}"):
-            schema = StructType.fromDDL(filesystem.read_text(self.spark, f"{path}/{_SCHEMA}"))
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        schema = json.loads(filesystem.read_text(self.spark, f"{self.path}/{name}/{_SCHEMA}"))
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{name}")
 
-    def write(self, name: str, content: DataFrame | Change | Model, is_first: bool) -> None:
+    def write(self, name: str, content: DataFrame | Change | Model, is_first: bool = False) -> None:
         """Add a table or model. The first version of a table is always a whole one."""
         path = f"{self.path}/{name}"
         if not isinstance(content, DataFrame | Change):
@@ -91,14 +89,12 @@ class Version:
         change = content if isinstance(content, Change) else Change(content)
         rows = _by_subfolder(change.rows, change.partition_by) if change.partition_by else change.rows
         rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(path)
-        self._schemas[name] = rows.schema
-        if change.partition_by:
-            # Subfolder names carry no types, and an empty partitioned table has no files.
-            filesystem.create(self.spark, f"{path}/{_SCHEMA}", rows.schema.toDDL())
+        # Subfolder names carry no types, and working out a schema from files costs a job for each version.
+        filesystem.create(self.spark, f"{path}/{_SCHEMA}", rows.schema.json())
         if is_first:
             return
         if change.replaces is not None:
-            change.replaces.write.parquet(f"{path}.replaces")
+            self.write(f"{name}.replaces", change.replaces)
         if change.replaces is not None or change.append:
             filesystem.create(self.spark, f"{path}/{_PARTIAL}")
 

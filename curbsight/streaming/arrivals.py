@@ -101,7 +101,8 @@ def stream_nearest_points(
     table = "nearest_points"
 
     def changes(homes: DataFrame) -> Tables:
-        answers = with_hits(viewpoints.nearest(homes, ["addr_gid"], keep_unmatched=True), footprints, ["addr_gid"])
+        nearest = viewpoints.nearest(homes, ["addr_gid"], keep_unmatched=True, at_most=homes.count())
+        answers = with_hits(nearest, footprints, ["addr_gid"])
         return {table: Change(answers.selectExpr(*PAIR, "dist", "hits", f"{IS_CLEAR} AS clear"), append=True)}
 
     arriving = as_homes(read_stream(spark, data_dir, "addresses", options), crs)

@@ -8,6 +8,7 @@ import pytest
 
 from curbsight import cli
 from curbsight.functions import projection
+from tests.files import OHIO_NORTH_PRJ
 from tests.support import at, box, path, rows, values, write_tables
 
 
@@ -37,11 +38,10 @@ def test_a_table_is_updated_in_place_and_exported(spark, tmp_path, capsys):
 def test_a_further_coordinate_system_can_be_given(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(projection, "_SYSTEMS", dict(projection._SYSTEMS))
     folder = write_tables(tmp_path, streets=[(1, "ELM ST", [path((0, 0), (0, 0))])])
-    zone = json.dumps(
-        {"99999": {"origin_lat": 41.375, "origin_lon": -81.75, "parallels": [41, 42], "false_easting": 70}}
-    )
-    cli.main(["street_piece_measures", folder, "--crs", "99999", "--projections", zone, "--result", f"{folder}/result"])
-    assert values(spark.read.parquet(f"{folder}/result"), "mid_x") == [70]
+    (tmp_path / "streets.prj").write_text(OHIO_NORTH_PRJ)
+    options = ["--crs", "99999", "--prj", f"99999={folder}/streets.prj", "--result", f"{folder}/result"]
+    cli.main(["street_piece_measures", folder, *options])
+    assert values(spark.read.parquet(f"{folder}/result"), "mid_x") == [pytest.approx(2174335.223, abs=1e-3)]
 
 
 def test_bad_settings_are_a_usage_error(capsys):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from curbsight.operators import polygon_grid
+from curbsight.operators import polygon_grid, sightlines
 from curbsight.plans import buildings, nearest, viewpoints
 from curbsight.schemas import PAIRS
 from curbsight.sources.tables import TableFolder
@@ -80,6 +80,7 @@ def test_awkward_cases_agree_with_brute_force(spark, town, job):
 
 def test_long_lines_are_followed_in_growing_stretches(spark, town, monkeypatch):
     monkeypatch.setattr(polygon_grid, "FEW_CELLS", 0)
+    monkeypatch.setattr(sightlines, "FEW_LINES", 0)
     kept = viewpoints.drop_blocked_pairs(spark, town)
     assert rows(kept) == [(1, 1, 1), (1, 7, 0), (1, 8, 0), (1, 999, None), (999, 1, None)]
 
@@ -103,5 +104,8 @@ def test_the_main_job_publishes_only_points_in_use_and_a_rerun_replaces_them(spa
     assert values(out.read("request_points")) == sorted(set(values(narrow, "req_gid")))
 
 
-def test_an_unknown_neighborhood_has_no_rows(spark, town):
-    assert viewpoints.closest_points_in_neighborhood(spark, town, "Atlantis").isEmpty()
+def test_narrowing_a_large_map_does_not_change_a_trial(spark, town, monkeypatch):
+    monkeypatch.setattr(viewpoints, "LARGE_MAP", 0)
+    trial = viewpoints.closest_points_in_neighborhood
+    assert_same_table(trial(spark, town), stated(town, STATED_JOBS[trial]))
+    assert trial(spark, town, "Atlantis").isEmpty()

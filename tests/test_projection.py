@@ -13,6 +13,8 @@ from curbsight.functions.projection import (
 )
 from curbsight.operators.layers import reproject, with_lon_lat, with_plane
 from curbsight.schemas import POINT
+from curbsight.sources.prj import projection_from_prj
+from tests.files import NAD83_PRJ, UTM_17_PRJ
 from tests.support import box, frame, ring, rows
 
 # The ellipsoid of the worked examples in Snyder (1987).
@@ -56,3 +58,17 @@ def test_each_row_can_name_its_own_system(spark):
 def test_lengths_need_a_known_projected_system(crs):
     with pytest.raises(ValueError):
         local_projection(crs)
+
+
+def test_a_prj_file_gives_the_same_system_as_its_code():
+    assert projection_from_prj(UTM_17_PRJ) == local_projection(3747)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [NAD83_PRJ, UTM_17_PRJ.replace("Transverse_Mercator", "Albers"), UTM_17_PRJ.replace("scale_factor", "other")],
+    ids=["not projected", "other method", "missing parameter"],
+)
+def test_a_prj_file_that_cannot_be_used_is_rejected(text):
+    with pytest.raises(ValueError):
+        projection_from_prj(text)
