@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbsight.functions.formula import double, norm
 from curbsight.functions.geometry import XY, box_distance, distance, distance_rank, separation
 from curbsight.operators import grid
-from curbsight.operators.frames import aggregate, join_summary, join_where, union_all, with_pinned
+from curbsight.operators.frames import aggregate, join_summary, join_where, with_pinned
 from curbsight.sources.scratch import materialize, materialize_measured
 
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
@@ -98,6 +98,7 @@ class PointGrid:
             # Looking a little farther at once spares the second search.
             reach = limit
         self._targets, self._target_id, self._by, self._k, self._limit = targets, target_id, list(by), k, float(limit)
+        # The sides of the smallest boxes, of the first search's cells, and of the tiles that share a box search.
         self._reach, self._leaf, self._cell, self._tile = reach, 2.0 * reach, 4.0 * reach, 8.0 * reach
         self._crowded_cells: DataFrame | None = None
         self._build_leaves()
@@ -130,12 +131,12 @@ class PointGrid:
         nearby, stats = materialize_measured(
             nearby.selectExpr("*", f"{saw_all} OR {found} = {self._k} AS _settled"), left="count_if(NOT _settled)"
         )
-        parts = [nearby.where("_settled").drop("_settled")]
+        answers = nearby.where("_settled").drop("_settled")
         if stats["left"]:
-            rest = nearby.where("NOT _settled AND place = 1").select(*probes.columns)
-            distant = materialize(self._search_boxes(rest, key, slack))
-            parts += [distant, rest.join(distant, key, "anti")] if keep_unmatched else [distant]
-        return union_all(parts) if keep_unmatched else union_all(parts).where("dist IS NOT NULL")
+            rest, spot = nearby.where("NOT _settled AND place = 1").select(*probes.columns), [*PROBE, *self._by]
+            distant = self._search_boxes(rest.select(*spot).distinct(), slack)
+            answers = answers.unionByName(materialize(join_summary(rest, distant, spot, "left")))
+        return answers if keep_unmatched else answers.where("dist IS NOT NULL")
 
     def _in_leaves(self) -> DataFrame:
         leaf = double(self._leaf)
@@ -185,26 +186,26 @@ class PointGrid:
         paired = join_where(probes, targets.hint("merge"), on, near, "left")
         return paired.selectExpr("* EXCEPT (cell)", f"{dist} AS dist")
 
-    def _search_boxes(self, probes: DataFrame, key: Sequence[str], slack: Slack) -> DataFrame:
-        """Branch and bound. ``_bound`` is a distance within which k targets are certain, or else the limit.
+    def _search_boxes(self, spots: DataFrame, slack: Slack) -> DataFrame:
+        """Branch and bound, for distinct positions. Within ``_bound`` k targets are certain, or it is the limit.
 
         A box of level n is 2^n leaves wide. Boxes larger than a tile are searched once for all the
-        probes in that tile, so a probe's cost does not grow with the size of the map.
+        positions in that tile, so a probe's cost does not grow with the size of the map.
         """
-        tile, tile_level = double(self._tile), round(math.log2(self._tile / self._leaf))
+        spot, tile, tile_level = spots.columns, double(self._tile), round(math.log2(self._tile / self._leaf))
         centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
-        tiled = probes.selectExpr("*", *centre.alias(_TILE))
+        tiled = spots.selectExpr("*", *centre.alias(_TILE))
         around = self._boxes_around(tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct(), tile_level)
         boxes = join_summary(tiled, around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by])
-        boxes = self._keep_promising(boxes.drop(*_TILE), key, slack=slack)
+        boxes = self._keep_promising(boxes.drop(*_TILE), spot, slack=slack)
         for level, lower in pairwise(range(tile_level, -1, -2)):
-            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), key, slack=slack)
+            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), spot, slack=slack)
         candidates = (
             boxes.join(self._in_leaves(), ["_i", "_j", *self._by])
             .withColumn("dist", distance(PROBE, TARGET))
             .where(F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(self._limit)))
         )
-        return closest_per_key(candidates.drop("_i", "_j", "_bound", *_BOX), key, self._target_id, self._k)
+        return closest_per_key(candidates.drop("_i", "_j", "_bound", *_BOX), spot, self._target_id, self._k)
 
     def _boxes_around(self, tiles: DataFrame, tile_level: int) -> DataFrame:
         """For each tile, given by its centre, the boxes of its own size that one of its probes may need."""
@@ -214,8 +215,9 @@ class PointGrid:
         for axis in ("_i", "_j"):
             first, last = (self._stats[f"{end}{axis}"] >> levels[0] for end in ("min", "max"))
             boxes = boxes.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {axis}")
+        half_diagonal = 0.71 * self._tile
         for level, lower in pairwise(levels):
-            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), tiles.columns, radius=0.71 * self._tile)
+            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), tiles.columns, half_diagonal)
         return boxes
 
     def _open_boxes(self, boxes: DataFrame, level: int, lower: int) -> DataFrame:
