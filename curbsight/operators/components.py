@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         # nodes has all its links in one task. Sorting by both ends spreads a hub over many tasks.
         a_wins = f"xxhash64(a, {len(mappings)}) < xxhash64(b, {len(mappings)})"
         owned = links.selectExpr(f"IF({a_wins}, a, b) AS a", f"IF({a_wins}, b, a) AS b")
-        ranges = owned.repartitionByRange(tasks, "a", "b")
+        ranges = owned.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
         roots = materialize(ranges.mapInArrow(_merge_locally, "node bigint, component bigint"))
         if tasks == 1:
             break
@@ -58,18 +58,26 @@ def with_component(rows: DataFrame, links: DataFrame, name: str, node: str = "gi
     return rows.join(components, node, "left").selectExpr(*rows.columns, f"coalesce(component, {node}) AS {name}")
 
 
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Update each node's ``root`` for the links in the columns of ``ends``.
+
+    Higher roots are hooked under lower ones and the trees flattened, until every link lies within one tree.
+    """
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook higher roots under lower ones and flatten, until every link lies within one tree."""
     batches = list(batches)
     if not batches:
         return
     links = pa.Table.from_batches(batches)
     nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -61,6 +61,13 @@ def create(spark: SparkSession, location: str, text: str = "") -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    system, path = _locate(spark, location)
+    if not system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {location} to {target}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small file."""
     system, path = _locate(spark, location)

@@ -39,10 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there goes away like a materialized frame."""
+    return f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` now and return a frame that reads the stored rows, in its own session or in ``spark``."""
     spark = spark or df.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     # Keys and coordinates hardly repeat, so building dictionaries for them is wasted work.
     df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
