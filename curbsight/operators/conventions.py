@@ -27,8 +27,6 @@ _RULES = {
     "unit": _Rule(r"^(.*\S)\s+(\p{L}+\.?(?=\s)|[^\p{L}\w\s])\s*\w+\z", 2, 1, r"\s+(%s)\s*\b\w+\z"),
     "doubtful": _Rule(r"^(.*\S)\s+([0-9]+|\p{L})\z", 2, 1, r"\s(%s)\z"),
 }
-# A token needs this share of its rule's evidence, so at most 100 are accepted per rule.
-_LEAST_SHARE = 0.01
 
 
 def name_rule_evidence(addresses: DataFrame, streets: DataFrame, least_streets: int = 2) -> DataFrame:
@@ -36,12 +34,14 @@ def name_rule_evidence(addresses: DataFrame, streets: DataFrame, least_streets:
 
     A token is ``accepted`` if it explains most of the rows that carry it, on at least
     ``least_streets`` streets. That tells a habit from a word that merely begins or ends some names.
+    Each token is judged by its own support, so a small town's habit survives in a large region.
     """
-    tokens = materialize(_token_support(addresses, streets))
-    totals = aggregate(tokens, ["rule"], evidence="sum(rows_explained)")
-    accepted = f"""streets >= {least_streets} AND 2 * rows_explained >= rows_with_token
-                   AND rows_explained >= {_LEAST_SHARE} * evidence AS accepted"""
-    judged = join_summary(tokens, totals, ["rule"]).selectExpr("* EXCEPT (evidence)", accepted)
+    readings = materialize(_readings(addresses, streets))
+    marked = materialize(_judge_tokens(readings.where("rule != 'doubtful'"), least_streets))
+    # The A of "ELM ST UNIT A" belongs to its marker, and says nothing about units that have none.
+    markers = marked.where("rule = 'unit' AND accepted").selectExpr("token AS marker")
+    bare = join_summary(readings.where("rule = 'doubtful'"), markers, ["marker"], "anti")
+    judged = marked.unionByName(materialize(_judge_tokens(bare, least_streets)))
 
     literal = r"IF(token = '<number>', '[0-9]+', regexp_replace(token, r'(\p{Punct})', r'\\$1'))"
     choices = aggregate(judged.where("accepted"), ["rule"], choices=f"sort_array(collect_list({literal}))")
@@ -55,8 +55,8 @@ def rules_from(evidence: DataFrame, fallback: NameRules = NameRules()) -> NameRu
     return replace(fallback, **dict(evidence.where("accepted").select("rule", "pattern").distinct().collect()))
 
 
-def _token_support(addresses: DataFrame, streets: DataFrame) -> DataFrame:
-    """Per rule and token the rows that carry it, those it explains, and their distinct streets."""
+def _readings(addresses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Each way to read a distinct text by a rule: its ``token``, and the known ``street`` that is left, if any."""
     keys = addresses.select(street_key("address").alias("text"), F.lit(False).alias("is_street"))
     names = streets.selectExpr("street_name AS text", "true AS is_street").dropna()
     texts = aggregate(union_all([keys, names]), ["text"], row_count="count(*)", is_street="bool_or(is_street)")
@@ -68,20 +68,28 @@ def _token_support(addresses: DataFrame, streets: DataFrame) -> DataFrame:
         )
         for name, rule in _RULES.items()
     ]
-    candidates = texts.select("row_count", "is_street", F.inline(F.array(*readings)))
+    marker = F.regexp_extract("text", _RULES["unit"].shape, _RULES["unit"].token_group).alias("marker")
+    candidates = texts.select("row_count", "is_street", marker, F.inline(F.array(*readings)))
     candidates = candidates.where("token != '' AND (rule = 'compass' OR NOT is_street)")
     known = texts.selectExpr("text AS rest", "is_street AS rest_is_street")
     # What is left must be a street's name; for a street's own prefix, a name in addresses will do too.
-    tested = join_summary(candidates, known, ["rest"], "left").selectExpr(
+    return join_summary(candidates, known, ["rest"], "left").selectExpr(
         "rule",
+        "marker",
         "IF(token RLIKE '^[0-9]', '<number>', token) AS token",
         "row_count",
         "IF(rest_is_street OR (is_street AND rest_is_street IS NOT NULL), rest, NULL) AS street",
     )
-    return aggregate(
-        tested,
+
+
+def _judge_tokens(readings: DataFrame, least_streets: int) -> DataFrame:
+    """Per rule and token the rows that carry it, those it explains, their distinct streets, and the verdict."""
+    support = aggregate(
+        readings,
         ["rule", "token"],
         rows_with_token="sum(row_count)",
         rows_explained="sum(nvl2(street, row_count, 0))",
         streets="count(DISTINCT street)",
-    ).where("streets > 0")
+    )
+    accepted = f"streets >= {least_streets} AND 2 * rows_explained >= rows_with_token AS accepted"
+    return support.where("streets > 0").selectExpr("*", accepted)

@@ -138,3 +138,24 @@ def test_a_city_s_own_name_rules_are_inferred(spark, tmp_path):
     )
     reduced = unseen.select(rules.match_name("text").alias("name"))
     assert values(reduced, "name") == ["FIR LN", "FIR LN", "NEW MARKET ST", "ROUTE 66"]
+
+
+def test_rare_markers_and_bare_units_count_beside_a_common_marker(spark, tmp_path):
+    names = ["ELM ST", "OAK AVE", "ROUTE 66"]
+    units = [" UNIT A", " UNIT 204"] * 300 + [" FLAT 3", " A", " 12", ""]
+    texts = [f"1 {name}{unit}" for name in names for unit in units]
+    folder = write_tables(tmp_path, addresses=[(*row, at(0, 0)) for row in enumerate(texts)], streets=enumerate(names))
+    evidence = onboarding.infer_name_rules(spark, folder)
+    assert rows(evidence.where("accepted"), "rule", "token") == [
+        ("doubtful", "<number>"),
+        ("doubtful", "A"),
+        ("unit", "FLAT"),
+        ("unit", "UNIT"),
+    ]
+    road = frame(spark, "text string", [("5 ROUTE 66",)])
+    assert rows(road.select(rules_from(evidence).match_name("text"))) == [("ROUTE 66",)]
+
+
+def test_the_sample_s_bare_units_are_found(spark, medium_sample):
+    bare = onboarding.infer_name_rules(spark, medium_sample).where("accepted AND rule = 'doubtful'")
+    assert set(values(bare, "token")) >= {"A", "B", "C", "<number>"}
