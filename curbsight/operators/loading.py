@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 from curbsight.functions.names import compose_address, is_unnumbered
 from curbsight.operators.frames import union_all, with_group_totals
 from curbsight.operators.keys import assign_ids
+from curbsight.operators.layers import collect_parts
 from curbsight.operators.zones import neighborhood_grid
 from curbsight.settings import FieldMapping, cities_by_value
-from curbsight.sources.delivery import VERTICES
 from curbsight.sources.scratch import materialize
 
 CITY = ["dataset"]
 SOURCE = ["file_path", "record_no"]
-# Zones only need a gid that tells them apart, since their order never matters.
-ZONE_GID = "xxhash64(file_path, record_no) AS gid"
 
 
 class Layer(NamedTuple):
@@ -40,8 +38,8 @@ CLIPPED_LAYERS = ("addresses", "streets", "buildings")
 # The kind of geometry that a feature's layer calls for; null for layers that the library does not know.
 EXPECTED_KIND = "CASE layer " + "".join(f"WHEN '{name}' THEN '{layer.kind}' " for name, layer in LAYERS.items()) + "END"
 
-# Local projections break down towards the poles, and such a latitude means a wrong coordinate system.
-_MAX_LATITUDE = 85
+# A feature of the wrong kind cannot fill its layer's table, but it has a shape that touches others.
+_HAS_SHAPE = "outcome IN ('loaded', 'wrong_kind')"
 
 
 def label_features(
@@ -56,9 +54,8 @@ def label_features(
         label = F.when(F.col("dataset").isin(cities), _label(mapping)).otherwise(label)
     outcome = f"""CASE
         WHEN outcome != 'loaded' THEN outcome
-        WHEN kind != {EXPECTED_KIND} THEN 'wrong_kind'
-        WHEN exists({VERTICES}, vertex -> abs(vertex.x) > 180 OR abs(vertex.y) > {_MAX_LATITUDE}) THEN 'off_the_map'
         WHEN layer = 'streets' AND label IS NULL THEN 'null_name'
+        WHEN kind != {EXPECTED_KIND} THEN 'wrong_kind'
         ELSE outcome END"""
     return features.withColumn("label", label).withColumn("outcome", F.expr(outcome))
 
@@ -71,12 +68,33 @@ def as_layer(labelled: DataFrame, name: str, *carried: str) -> DataFrame:
     return usable.selectExpr(*carried, *label, f"{layer.kind} AS geom")
 
 
+def as_zones(labelled: DataFrame) -> DataFrame:
+    """The neighborhood and land-use features as ``polygons``. A point or line becomes a ring without area."""
+    zones = labelled.where(f"layer IN ('neighborhoods', 'landuse') AND {_HAS_SHAPE}").selectExpr(
+        "* EXCEPT (attributes, text, outcome, point, lines)",
+        "'loaded' AS outcome",
+        # Zones only need a gid that tells them apart, since their order never matters.
+        "xxhash64(file_path, record_no) AS gid",
+        "nvl2(point, array(array(array_repeat(point, 4))), NULL) AS point",
+        "transform(lines, path -> array(concat(path, reverse(path)))) AS lines",
+    )
+    shapes = "polygons", "lines", "point"
+    return collect_parts(zones, *shapes).drop(*shapes).withColumnRenamed("geom", "polygons")
+
+
 def clip_layers(labelled: DataFrame) -> DataFrame:
-    """The numbered addresses, streets and buildings in their own city's neighborhoods, with serial gids per city."""
-    wanted = labelled.where((F.col("layer") != "addresses") | ~is_unnumbered("label")).drop("attributes", "text")
-    zones = neighborhood_grid(as_layer(labelled, "neighborhoods", *CITY, ZONE_GID), CITY)
-    inside = union_all(zones.join(as_layer(wanted, name, *CITY, *SOURCE), SOURCE) for name in CLIPPED_LAYERS)
-    return assign_ids(wanted.join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer"])
+    """The numbered addresses, streets and buildings in their own city's neighborhoods, whatever their kind of shape.
+
+    Those that fit their table have the outcome ``loaded``, and serial gids per city.
+    """
+    is_wanted = F.col("layer").isin(*CLIPPED_LAYERS) & ((F.col("layer") != "addresses") | ~is_unnumbered("label"))
+    wanted = labelled.where(is_wanted).where(_HAS_SHAPE).drop("attributes", "text")
+    zones = neighborhood_grid(as_layer(as_zones(labelled), "neighborhoods", *CITY, "gid"), CITY)
+    inside = union_all(
+        zones.join(wanted.where(F.col("kind") == kind).selectExpr(*CITY, *SOURCE, f"{kind} AS geom"), SOURCE)
+        for kind in ("point", "lines", "polygons")
+    )
+    return assign_ids(wanted.join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer", "outcome"])
 
 
 def judge_neighborhoods(labelled: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from curbsight.operators.loading import (
     CITY,
     LAYERS,
     SOURCE,
-    ZONE_GID,
     as_layer,
+    as_zones,
     clip_layers,
     judge_neighborhoods,
     label_features,
@@ -128,10 +128,9 @@ def _load_files(delivery: Delivery, cities: DataFrame, settings: Mapping[str, Ci
     clipped, hoods = side_by_side(
         cities.sparkSession, partial(clip_layers, labelled), partial(judge_neighborhoods, labelled)
     )
-    zones = labelled.where("layer IN ('neighborhoods', 'landuse')").selectExpr("* EXCEPT (attributes, text)", ZONE_GID)
     refused_hoods = hoods.selectExpr(*CITY, "layer", *SOURCE, "outcome", "hood_name AS label", "geom AS polygons")
     return {
-        "loaded_features": union_all([clipped, zones]),
+        "loaded_features": union_all([clipped, as_zones(labelled)]),
         "buildings": as_layer(clipped, "buildings", *_SCOPE, "gid"),
         "neighborhoods": conform(hoods.where("outcome = 'loaded'"), "neighborhoods", keep=CITY),
         "layers_quarantine": union_all([labelled.drop("local_srid"), refused_hoods]).where("outcome != 'loaded'"),

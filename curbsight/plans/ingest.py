@@ -107,7 +107,8 @@ def load_city_layers(
 
     ``fields`` maps delivered fields onto the fixed columns, and ``city_fields`` overrides it by dataset.
     Unnumbered addresses and nameless streets are left out. Returns the source record, layer and
-    ``label`` (address or street name) of every loaded feature.
+    ``label`` (address or street name) of every feature that is kept. One with a kind of shape that its
+    table cannot hold, such as a polygon among the addresses, is returned too but stored in the quarantine.
     """
     delivery = Delivery(spark, data_dir, srids, [*CLIPPED_LAYERS, "neighborhoods"])
     labelled, cities = materialize_all(label_features(delivery.features(), fields, city_fields), delivery.datasets())

@@ -148,7 +148,7 @@ def test_cities_have_their_own_fields_and_neighborhoods(spark, tmp_path):
     streets = [
         feature("LineString", lane, st_name="ELM ST", RUE="RUE VERTE"),
         feature("LineString", lane),
-        feature("Point", at(1, 1)),
+        feature("Point", at(1, 1), st_name="DOT ST"),
     ]
     write_geojson(tmp_path / "in/usual", neighborhoods=[district], streets=streets)
     write_geojson(tmp_path / "in/usual/more", neighborhoods=[feature("MultiPolygon", box(-9, -9, 20, 20))])
@@ -158,4 +158,26 @@ def test_cities_have_their_own_fields_and_neighborhoods(spark, tmp_path):
     ingest.load_city_layers(spark, str(tmp_path / "in"), out.path, city_fields=own_fields)
     loaded = rows(out.read("streets"), "dataset", "gid", "street_name")
     assert loaded == [("special", 1, "RUE VERTE"), ("usual", 1, "ELM ST")]
-    assert values(out.read("layers_quarantine"), "outcome") == ["null_name", "off_the_map", "wrong_kind"]
+    assert values(out.read("layers_quarantine"), "outcome") == ["null_name", "wrong_kind"]
+
+
+def test_neither_its_latitude_nor_its_kind_of_shape_removes_a_feature(spark, tmp_path):
+    def square(west, south, side):
+        return [[[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]]
+
+    write_geojson(
+        tmp_path / "in/polar",
+        neighborhoods=[feature("Polygon", square(10, 84, 2), NAME="Cap"), feature("LineString", [[20, 1], [22, 3]])],
+        addresses=[
+            feature("Point", [11, 85.5], HOUSE_NO=1),
+            feature("Polygon", square(11, 84.5, 0.25), HOUSE_NO=2),
+            feature("Point", [21, 2], HOUSE_NO=3),
+            feature("Point", [20.5, 2], HOUSE_NO=4),
+        ],
+        buildings=[feature("Point", [11, 84.5]), feature("Point", [0, 0])],
+    )
+    source, out = str(tmp_path / "in"), TableFolder(spark, tmp_path / "out")
+    assert rows(ingest.load_neighborhoods(spark, source), "hood_name", "outcome") == [("Cap", "loaded")]
+    kept = rows(ingest.load_city_layers(spark, source, out.path), "layer", "record_no")
+    assert kept == [("addresses", 1), ("addresses", 2), ("addresses", 3), ("buildings", 1)]
+    assert rows(out.read("addresses"), "gid", "address") == [(1, "1  "), (2, "3  ")]
