@@ -271,6 +271,19 @@ def local_projection(crs: int | Projection) -> Projection:
     return projection(crs)
 
 
+def is_in_feet(crs: int | Projection) -> bool:
+    """Whether a system's unit is the international or the US survey foot."""
+    return math.isclose(getattr(projection(crs), "unit", 0), INTERNATIONAL_FOOT, rel_tol=1e-5)
+
+
+def measuring_projection(crs: int | Projection) -> Projection:
+    """As :func:`local_projection`, for the library's lengths and limits, which are all in feet."""
+    system = local_projection(crs)
+    if hasattr(system, "unit") and not is_in_feet(system):
+        raise ValueError(f"lengths are in feet, but the coordinate system {crs!r} is not; use the zone's form in feet")
+    return system
+
+
 def _wrap_degrees(angle: str) -> str:
     return f"({angle}) - 360 * rint(({angle}) * {double(1 / 360)})"
 

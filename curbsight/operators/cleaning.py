@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
 from curbsight.functions.names import compose_address, is_unnumbered
-from curbsight.functions.projection import Projection, local_projection
+from curbsight.functions.projection import Projection, measuring_projection
 from curbsight.operators.frames import aggregate, join_summary, union_all
 from curbsight.operators.layers import fold_copies, keep_last_per_point
 from curbsight.operators.measures import polygon_measures
@@ -54,7 +54,7 @@ class BuildingGaps:
 
     def __init__(self, buildings: DataFrame, crs: int | Projection, reach: float, scope: Sequence[str] = ()):
         check_length("tolerance", reach)
-        self._crs, self._reach, self._key = local_projection(crs), reach, [*scope, "gid"]
+        self._crs, self._reach, self._key = measuring_projection(crs), reach, [*scope, "gid"]
         self._footprints = footprint_grid(buildings, scope)
 
     def nearest_building(self, addresses: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def aggregate(df: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
     return df.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
-def lookup(values: Mapping[str, object], key: Column) -> Column:
+def lookup(values: Mapping[object, object], key: Column) -> Column:
     """The value that a small mapping has for ``key``, or null."""
     return F.create_map(*(F.lit(item) for entry in values.items() for item in entry))[key] if values else F.lit(None)
 

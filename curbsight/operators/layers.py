@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.geometry import GEOM, XY, all_vertices, extent
-from curbsight.functions.projection import Projection, local_projection, projection
+from curbsight.functions.projection import Projection, local_projection, measuring_projection, projection
 from curbsight.operators.frames import aggregate, with_pinned
 from curbsight.schemas import geometry_depth
 
@@ -21,10 +21,15 @@ def reproject(layer: DataFrame, source: int | Projection, target: int | Projecti
 
 
 def with_plane(points: DataFrame, crs: int | Projection, into: XY, source: XY = GEOM) -> DataFrame:
-    """Add a point's projected position as two flat columns, so that joins don't compute it per pair."""
+    """Add a point's projected position as two flat columns, in the system's own unit."""
     return with_pinned(points, **dict(zip(into, local_projection(crs).to_plane(*source))))
 
 
+def with_feet(points: DataFrame, crs: int | Projection, into: XY, source: XY = GEOM) -> DataFrame:
+    """As :func:`with_plane`, for positions between which lengths are measured. The system must be in feet."""
+    return with_plane(points, measuring_projection(crs), into, source)
+
+
 def with_lon_lat(points: DataFrame, crs: int | Projection, into: XY, source: XY) -> DataFrame:
     """The inverse of :func:`with_plane`."""
     return with_pinned(points, **dict(zip(into, local_projection(crs).to_lon_lat(*source))))

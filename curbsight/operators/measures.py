@@ -15,7 +15,7 @@ from curbsight.functions.formula import norm, point
 from curbsight.functions.geometry import XY, separation
 from curbsight.functions.projection import Identity, Projection
 from curbsight.operators.frames import aggregate, with_pinned
-from curbsight.operators.layers import each_edge, with_plane
+from curbsight.operators.layers import each_edge, with_feet
 
 _TAIL, _HEAD, _ORIGIN = XY.named("_tail"), XY.named("_head"), XY.named("_origin")
 # An area below this share of the outline's square is only rounding error.
@@ -38,7 +38,7 @@ def polygon_measures(
     """
     shape = [*key, *_ORIGIN]
     rings = (
-        with_plane(polygons.select(*key, "geom"), crs, _ORIGIN, XY.of("geom[0][0][0]"))
+        with_feet(polygons.select(*key, "geom"), crs, _ORIGIN, XY.of("geom[0][0][0]"))
         .selectExpr(*shape, "posexplode(geom) AS (_polygon_no, _rings)")
         .selectExpr(*shape, "_polygon_no", "posexplode(_rings) AS (_ring_no, _path)")
     )
@@ -83,7 +83,7 @@ def walk_vertices(paths: DataFrame, crs: int | Projection, key: Sequence[str]) -
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     vertices = paths.selectExpr("* EXCEPT (path)", "posexplode(path) AS (_index, vertex)")
     return (
-        with_plane(vertices, crs, XY.named("at"), XY.of("vertex"))
+        with_feet(vertices, crs, XY.named("at"), XY.of("vertex"))
         .withColumns({f"d{axis}": F.lead(f"at_{axis}").over(along) - F.col(f"at_{axis}") for axis in "xy"})
         .withColumn("step", F.expr(norm("dx", "dy")))
         .withColumn("done", F.coalesce(F.sum("step").over(earlier), F.lit(0.0)))
@@ -110,4 +110,4 @@ def _edges(paths: DataFrame, crs: int | Projection) -> DataFrame:
     edges = each_edge(with_pinned(paths, _xs=F.col("_path.x"), _ys=F.col("_path.y")), XY("_xs", "_ys"), _TAIL, _HEAD)
     if crs == Identity():
         return edges
-    return with_plane(with_plane(edges, crs, _TAIL, _TAIL), crs, _HEAD, _HEAD)
+    return with_feet(with_feet(edges, crs, _TAIL, _TAIL), crs, _HEAD, _HEAD)

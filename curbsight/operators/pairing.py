@@ -17,7 +17,7 @@ from curbsight.functions.geometry import GEOM, distance
 from curbsight.functions.names import street_key
 from curbsight.functions.projection import Projection
 from curbsight.operators.frames import aggregate
-from curbsight.operators.layers import with_plane
+from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE, TARGET, PointGrid, possible_winners
 from curbsight.operators.polygon_grid import PolygonGrid
 from curbsight.operators.radius import radius_join
@@ -35,13 +35,13 @@ _ANCHOR = ("addr_gid", "on_street")
 def as_homes(addresses: DataFrame, crs: int | Projection | None, *carried: str) -> DataFrame:
     """Addresses as ``addr_gid`` with flat lon/lat and, given a ``crs``, projected positions."""
     homes = addresses.selectExpr("gid AS addr_gid", *GEOM.alias(HOME), *carried)
-    return homes if crs is None else with_plane(homes, crs, PROBE, HOME)
+    return homes if crs is None else with_feet(homes, crs, PROBE, HOME)
 
 
 def as_viewpoints(points: DataFrame, crs: int | Projection | None, *carried: str) -> DataFrame:
     """Request points as ``req_gid`` with flat lon/lat and, given a ``crs``, projected positions."""
     viewpoints = points.selectExpr("gid AS req_gid", *GEOM.alias(VIEWPOINT), *carried)
-    return viewpoints if crs is None else with_plane(viewpoints, crs, TARGET, VIEWPOINT)
+    return viewpoints if crs is None else with_feet(viewpoints, crs, TARGET, VIEWPOINT)
 
 
 def with_street_name(points: DataFrame, streets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -34,7 +34,7 @@ from curbsight.operators.chains import (
     ring_chains,
 )
 from curbsight.operators.frames import aggregate, join_where, spread, with_pinned
-from curbsight.operators.layers import each_edge, with_extent, with_plane
+from curbsight.operators.layers import each_edge, with_extent, with_feet
 from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, geometry_depth
 from curbsight.sources.scratch import materialize, materialize_measured
 
@@ -155,12 +155,12 @@ class PolygonGrid:
         Both are measured in the system ``crs``. Only edges that are near in lon/lat get projected.
         """
         key, at, beside, nudge = [*self.scope, *key], XY.named("_at"), XY.named("_beside"), double(1e-5)
-        probes = with_plane(points.selectExpr(*key, "geom", "int(NULL) AS _ray"), crs, at)
+        probes = with_feet(points.selectExpr(*key, "geom", "int(NULL) AS _ray"), crs, at)
         # The local scale turns the reach into degrees. One more percent and unit cover the change
         # of scale within the box, and the bend that projecting puts into edges up to a mile long.
         for axis, nudged in (("x", XY(f"geom.x + {nudge}", "geom.y")), ("y", XY("geom.x", f"geom.y + {nudge}"))):
             pad = f"{double(reach * 1.01 + 1)} * {nudge} / {geometry.separation(at, beside)}"
-            probes = with_plane(probes, crs, beside, nudged).selectExpr("*", f"{pad} AS _pad_{axis}")
+            probes = with_feet(probes, crs, beside, nudged).selectExpr("*", f"{pad} AS _pad_{axis}")
         low, high = XY("geom.x - _pad_x", "geom.y - _pad_y"), XY("geom.x + _pad_x", "geom.y + _pad_y")
         walls = (
             self._chains_near(grid.box_cells(self._on_levels(probes), low, high, "_size", "_grid"), low, high)
@@ -168,7 +168,7 @@ class PolygonGrid:
             .where(geometry.boxes_overlap(low, high, *geometry.corners(*_EDGE)))
         )
         for end in _EDGE:
-            walls = with_plane(walls, crs, end, end)
+            walls = with_feet(walls, crs, end, end)
         near = walls.withColumn("gap", geometry.edge_distance(at, *_EDGE)).where(F.col("gap") <= reach)
         return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from curbsight.functions.projection import Projection
 from curbsight.operators.frames import aggregate, join_summary
 from curbsight.operators.keys import assign_ids
-from curbsight.operators.layers import keep_last_per_point, with_plane
+from curbsight.operators.layers import keep_last_per_point, with_feet
 from curbsight.operators.nearest import PROBE, TARGET
 from curbsight.operators.radius import greatest_within
 from curbsight.session import side_by_side
@@ -24,8 +24,8 @@ def merge_delivery(stored: DataFrame, records: DataFrame, crs: int | Projection,
     check_length("match_distance", match_distance)
     spark, site = stored.sparkSession, ["address", "geom"]
     records = records.selectExpr("gid AS raw_gid", "edited_at", *site)
-    newest = with_plane(keep_last_per_point(records, ["edited_at", "raw_gid"], ["address"]), crs, PROBE)
-    sites = with_plane(aggregate(stored, site, gid="max(gid)"), crs, PROBE)
+    newest = with_feet(keep_last_per_point(records, ["edited_at", "raw_gid"], ["address"]), crs, PROBE)
+    sites = with_feet(aggregate(stored, site, gid="max(gid)"), crs, PROBE)
     newest, (sites, stats) = side_by_side(
         spark, lambda: materialize(newest), lambda: materialize_measured(sites, highest="greatest(max(gid), 0)")
     )

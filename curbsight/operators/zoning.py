@@ -19,7 +19,7 @@ from curbsight.functions.geometry import GEOM, XY, distance
 from curbsight.functions.projection import Projection
 from curbsight.operators.frames import aggregate, spread, with_group_totals
 from curbsight.operators.keys import assign_ids
-from curbsight.operators.layers import with_plane
+from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE, REACH, TARGET, PointGrid
 from curbsight.session import ship_with_tasks
 from curbsight.sources.clustered import z_order
@@ -47,7 +47,7 @@ def compact_zones(
     """
     if points_per_zone < 1:
         raise ValueError(f"points_per_zone must be at least 1, not {points_per_zone}")
-    sites = with_plane(aggregate(points, ["geom"], site="min(gid)", weight="count(*)"), crs, PROBE)
+    sites = with_feet(aggregate(points, ["geom"], site="min(gid)", weight="count(*)"), crs, PROBE)
     sites, total = materialize_measured(
         sites.withColumn("curve", z_order(*GEOM)), sites="count(*)", points="coalesce(sum(weight), 0)"
     )

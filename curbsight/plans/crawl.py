@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.geometry import distance
 from curbsight.operators.frames import aggregate, join_summary
-from curbsight.operators.layers import with_plane
+from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE, TARGET
 from curbsight.operators.pairing import as_homes, distinct_pairs, with_street_name
 from curbsight.operators.zones import first_neighborhoods, memberships
@@ -117,7 +117,7 @@ def screenshot_worklist(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS
         imaged.select(*view)
         .distinct()
         .join(screenshots.select(*view).distinct(), view, "anti")
-        .join(with_plane(panoramas.where("downloaded"), crs, TARGET), "pano_id")
+        .join(with_feet(panoramas.where("downloaded"), crs, TARGET), "pano_id")
         .join(as_homes(addresses, crs), "addr_gid")
         .withColumn("dist", distance(PROBE, TARGET))
         .selectExpr("*", "IF(dist > 0, pmod(degrees(atan2(px - tx, py - ty)), 360D), NULL) AS bearing")

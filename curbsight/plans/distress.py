@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbsight.operators.clusters import density_clusters
 from curbsight.operators.frames import aggregate
-from curbsight.operators.layers import with_plane
+from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE
 from curbsight.operators.zones import memberships
 from curbsight.schemas import SCORES
@@ -70,5 +70,5 @@ def distress_clusters(
     """
     screenshots, addresses = read_tables(spark, data_dir, "screenshots", "addresses")
     flagged = screenshots.where(F.greatest("board_prob", "tarp_prob") >= min_score).selectExpr("addr_gid AS gid")
-    homes = with_plane(addresses.join(flagged.distinct(), "gid", "semi"), crs, PROBE).select("gid", *PROBE)
+    homes = with_feet(addresses.join(flagged.distinct(), "gid", "semi"), crs, PROBE).select("gid", *PROBE)
     return density_clusters(homes, radius, min_neighbors).withColumnRenamed("gid", "addr_gid")

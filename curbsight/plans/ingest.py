@@ -1,20 +1,21 @@
 """Jobs that bring downloaded files into tables.
 
-``data_dir`` holds a ``layer_files`` table or one subfolder of files per dataset, in which case
-``srids`` says what their coordinates mean. Tables get one subfolder per dataset. Loading a dataset
+``data_dir`` holds a ``layer_files`` table or one subfolder of files per dataset, whose .prj
+files or ``srids`` say what the coordinates mean. Tables get one subfolder per dataset. Loading a dataset
 again replaces its rows and leaves those of other datasets alone. Faulty input is quarantined with
 a reason and never stops a job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.geometry import XY, bounds
-from curbsight.operators.frames import union_all
+from curbsight.functions.projection import is_in_feet, known_srids
+from curbsight.operators.frames import aggregate, join_summary, lookup, union_all
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.loading import (
     CITY,
@@ -30,9 +31,10 @@ from curbsight.operators.loading import (
 from curbsight.schemas import conform
 from curbsight.settings import FieldMapping
 from curbsight.sources.delivery import GEOJSON, SHAPEFILE, VERTICES, Delivery, Srids
-from curbsight.sources.scratch import materialize_all
+from curbsight.sources.scratch import materialize, materialize_all
 from curbsight.sources.tables import Change, TableFolder
 
+_IMPORTED = {SHAPEFILE: ["loaded", "no_geometry"], GEOJSON: ["loaded"]}
 _SIZES = (
     "bigint(coalesce(array_size(polygons), array_size(lines), nvl2(point, 1, NULL))) AS pieces",
     f"bigint(array_size({VERTICES})) AS vertices",
@@ -46,14 +48,45 @@ def import_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns each undeleted record of the other sets with its attributes as ``name=value|...``, the
     kind and size of its shape, and its bounding box.
     """
-    features = _import(
-        Delivery(spark, data_dir, srids), SHAPEFILE, ["loaded", "no_geometry"], TableFolder(spark, out_dir)
-    )
+    delivery = Delivery(spark, data_dir, srids)
+    features = _import(delivery, delivery.features([SHAPEFILE]), SHAPEFILE, TableFolder(spark, out_dir))
     entries = "transform(map_entries(attributes), field -> concat(field.key, '=', coalesce(field.value, '')))"
     records = features.where("record_no IS NOT NULL").withColumn("attributes", F.array_join(F.expr(entries), "|"))
     return records.select(*SOURCE, "attributes", "kind", *map(F.expr, _SIZES), *bounds(VERTICES, 1))
 
 
+def import_by_prj(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import a folder of shapefile sets by their .prj files alone, and report on each set.
+
+    Publishes the same tables as :func:`import_shapefiles`. Returns each .shp with the ``srid`` that was
+    recognized, whether that system is ``in_feet`` and so can measure lengths, and its ``outcome``: no_prj,
+    bad_prj, broken or loaded. A loaded set also has its number of ``records`` and their bounding box.
+    """
+    delivery = Delivery(spark, data_dir)
+    sets = materialize(delivery.shapefile_systems())
+    outcome = """CASE WHEN record_no IS NOT NULL THEN outcome WHEN NOT has_prj THEN 'no_prj'
+                      WHEN has_prj AND srid IS NULL THEN 'bad_prj' ELSE 'broken' END"""
+    judged = join_summary(delivery.features([SHAPEFILE]), sets, ["file_path"], "left").withColumn("outcome", F.expr(outcome))
+    features = _import(delivery, judged.drop("srid", "has_prj"), SHAPEFILE, TableFolder(spark, out_dir))
+
+    box = {f"{end}_{axis}": f"{end}({end}_{axis})" for end in ("min", "max") for axis in "xy"}
+    contents = aggregate(
+        features.select(*SOURCE, "outcome", *bounds(VERTICES, 1)),
+        ["file_path"],
+        fault="max(outcome) FILTER (WHERE record_no IS NULL)",
+        records="count(record_no)",
+        **box,
+    )
+    return sets.join(contents, "file_path", "left").select(
+        "file_path",
+        "srid",
+        lookup({srid: is_in_feet(srid) for srid in known_srids()}, F.col("srid")).alias("in_feet"),
+        F.expr("coalesce(fault, 'loaded') AS outcome"),
+        F.expr("IF(fault IS NULL, coalesce(records, 0), NULL) AS records"),
+        *box,
+    )
+
+
 def import_dataset_layers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Srids = None
 ) -> DataFrame:
@@ -62,7 +95,8 @@ def import_dataset_layers(
     Returns every line that is not blank with its ``outcome`` and, if it was loaded, the kind, size
     and first vertex of its shape.
     """
-    features = _import(Delivery(spark, data_dir, srids), GEOJSON, ["loaded"], TableFolder(spark, out_dir))
+    delivery = Delivery(spark, data_dir, srids)
+    features = _import(delivery, delivery.features([GEOJSON]), GEOJSON, TableFolder(spark, out_dir))
     first_vertex = XY.of(f"{VERTICES}[0]").alias(XY("x", "y"))
     return features.selectExpr("file_path", "record_no AS line_no", "outcome", "kind", *_SIZES, *first_vertex)
 
@@ -122,16 +156,16 @@ def load_city_layers(
     return loaded.select(*SOURCE, "layer", "label")
 
 
-def _import(delivery: Delivery, file_format: str, kept_outcomes: Sequence[str], out: TableFolder) -> DataFrame:
+def _import(delivery: Delivery, features: DataFrame, file_format: str, out: TableFolder) -> DataFrame:
     """Publish one format's tables, quarantine and counts, and return its features.
 
     Features of unknown layers, or with a kind of shape that their layer can't hold, go to ``imported_other``.
     """
     features, reloaded = (
         rows.withColumn("format", F.lit(file_format))
-        for rows in materialize_all(delivery.features([file_format]), delivery.datasets())
+        for rows in materialize_all(features, delivery.datasets())
     )
-    is_kept, layer = F.col("outcome").isin(list(kept_outcomes)), [*CITY, "format", "layer"]
+    is_kept, layer = F.col("outcome").isin(_IMPORTED[file_format]), [*CITY, "format", "layer"]
     numbered = assign_ids(features.where(is_kept).drop("outcome", "text"), SOURCE, scope=[*CITY, "layer"])
     fits = F.expr(f"(coalesce(kind, {EXPECTED_KIND}) = {EXPECTED_KIND}) IS TRUE")
 

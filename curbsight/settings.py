@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from curbsight.functions.names import NameRules
-from curbsight.functions.projection import Projection, local_projection
+from curbsight.functions.projection import Projection, measuring_projection
 
 Value = TypeVar("Value")
 
-# Defaults. Lengths are in the units of the local coordinate system, which here is in feet.
+# Defaults. Lengths are in feet, which must be the unit of the local coordinate system.
 LOCAL_CRS = 3734
 SPACING = 30.0
 RADIUS = 31.0
@@ -65,7 +65,7 @@ class CitySettings:
     fields: FieldMapping = FieldMapping()
 
     def __post_init__(self) -> None:
-        local_projection(self.crs)
+        measuring_projection(self.crs)
         check_length("spacing", self.spacing, allow_zero=False)
         for name in ("radius", "max_distance", "snap_tolerance"):
             check_length(name, getattr(self, name))

@@ -22,6 +22,8 @@ from curbsight.operators.frames import lookup, union_all, with_pinned
 from curbsight.operators.keys import assign_ids
 from curbsight.schemas import POLYGON_DEPTH
 from curbsight.sources import filesystem, geojson, shapefile
+from curbsight.sources.byte_ranges import exist
+from curbsight.sources.prj import recognized_srid
 from curbsight.sources.tables import TableFolder, read_table
 
 Srids = int | Mapping[str, int] | None
@@ -41,8 +43,8 @@ _WELL_FORMED = """(array_size(parts) > 0 AND forall(parts, paths -> array_size(p
 class Delivery:
     """The files in a folder's ``layer_files`` table, or else the loose files in its subfolders.
 
-    Loose files don't say what their coordinates mean. ``srids`` does: one EPSG code, or a mapping
-    from ``dataset`` or ``dataset/layer`` to a code. GeoJSON without one is longitude and latitude.
+    A loose shapefile's coordinate system is recognized from its .prj, and GeoJSON is longitude and latitude.
+    ``srids`` overrides both: one EPSG code, or a mapping from ``dataset`` or ``dataset/layer`` to a code.
     ``layers`` restricts the delivery to the layers with these names.
     """
 
@@ -52,8 +54,9 @@ class Delivery:
         self._wanted = F.lit(True) if layers is None else F.col("layer").isin(list(layers))
         self._is_loose = not tables.has("layer_files")
         if self._is_loose:
-            loose = self._read_loose(spark.read.format("binaryFile"), *shapefile.EXTENSIONS, geojson.EXTENSION)
-            self.files = loose.withColumnRenamed("content", "file_bytes")
+            listed = self._list_loose(*shapefile.EXTENSIONS, geojson.EXTENSION)
+            declared = listed.join(self._declared_systems(), "file_path", "left")
+            self.files = declared.withColumn("srid", F.coalesce("srid", "declared")).drop("declared")
         else:
             self.files = read_table(spark, folder, "layer_files").where(self._wanted)
 
@@ -61,6 +64,14 @@ class Delivery:
         """The distinct ``dataset`` names."""
         return self.files.select("dataset").distinct()
 
+    def shapefile_systems(self) -> DataFrame:
+        """Each loose .shp's ``file_path``, whether it ``has_prj``, and its ``srid`` if that is known."""
+        if not self._is_loose:
+            raise ValueError(f"{self._folder} holds a layer_files table, and only loose files come with a .prj")
+        # Spark lists no empty files, so whether a .prj is there has to be asked.
+        has_prj = F.arrow_udf(exist, "boolean")(F.regexp_replace("uri", r"shp\z", "prj")).alias("has_prj")
+        return self.files.where(F.col("file_path").endswith(".shp")).select("file_path", has_prj, "srid")
+
     def features(self, formats: Sequence[str] = FORMATS) -> DataFrame:
         """Decode the files of these formats, check their shapes and convert them to longitude and latitude."""
         outcome = f"IF(outcome = 'loaded' AND NOT {_WELL_FORMED}, 'bad_geometry', outcome)"
@@ -88,6 +99,16 @@ class Delivery:
             decoded.append(geojson.parse_lines(lines.withColumn("srid", srid)))
         return union_all(decoded)
 
+    def _list_loose(self, *extensions: str) -> DataFrame:
+        files = self._read_loose(self._spark.read.format("binaryFile"), *extensions)
+        return files.selectExpr("file_path", "dataset", "layer", "srid", "_metadata.file_path AS uri", "length AS file_size")
+
+    def _declared_systems(self) -> DataFrame:
+        """For each .prj, the ``file_path`` of its .shp and the code of the system ``declared`` in it, or null."""
+        files = self._read_loose(self._spark.read.format("binaryFile"), "prj")
+        shp_path = F.regexp_replace("file_path", r"prj\z", "shp").alias("file_path")
+        return files.select(shp_path, recognized_srid("make_valid_utf8(string(content))").alias("declared"))
+
     def _loose_lines(self) -> DataFrame:
         """Numbered lines from Spark's text reader, which shares a file of any size among tasks."""
         lines = self._read_loose(self._spark.read.format("text").option("lineSep", "\n"), geojson.EXTENSION)

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import re
 
-from curbsight.functions.projection import Ellipsoid, LambertConic, Projection, TransverseMercator
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from curbsight.functions.formula import double, let
+from curbsight.functions.projection import (
+    GRS80,
+    Ellipsoid,
+    LambertConic,
+    Projection,
+    TransverseMercator,
+    known_srids,
+    projection,
+)
 
 _NAME, _NUMBER = r'"([^"]*)"', r"\s*,\s*([-+.0-9e]+)"
 
@@ -34,3 +47,52 @@ def projection_from_prj(text: str) -> Projection:
     except KeyError as missing:
         raise ValueError(f"the {method[1]} projection lacks the parameter {missing}") from None
     raise ValueError(f"this form of the {method[1]} projection is not supported")
+
+
+def recognized_srid(text: str) -> Column:
+    """The known EPSG code whose projection, parameters and unit the .prj text in a column has; else null.
+
+    Titles, authority codes, case, spacing and the order of parameters make no difference.
+    """
+    cases = " ".join(f"WHEN {_describes(projection(srid))} THEN {srid}" for srid in known_srids())
+    return F.expr(let(f"CASE {cases} END", wkt=rf"regexp_replace(lower({text}), r'\s', '')"))
+
+
+def _describes(system: Projection) -> str:
+    """SQL for whether ``wkt``, in lower case and without white space, describes this system."""
+
+    def number(after: str) -> str:
+        return f"try_cast(regexp_extract(wkt, r'{after},([-+.0-9e]+)') AS double)"
+
+    def parameter(name: str, default: float = math.nan) -> str:
+        return f"coalesce({number(rf'parameter\["{name}"')}, double('{default}'))"
+
+    def near(found: str, wanted: float, tolerance: float = 1e-7) -> str:
+        return f"abs({found} - {double(wanted)}) <= {double(tolerance)}"
+
+    ellipsoid, last_unit = getattr(system, "ellipsoid", GRS80), number(r'.*unit\["[^"]*"')
+    # The tolerance for the flattening takes WGS 84 for GRS 80, as the projections do.
+    tests = [
+        near(number(r'spheroid\["[^"]*"'), ellipsoid.axis, 1e-3),
+        near(number(r'spheroid\["[^"]*",[^,]*'), 1 / (ellipsoid.flattening or math.inf), 1e-5),
+        near(f"coalesce({number(r'primem\["[^"]*"')}, 0D)", 0),
+    ]
+    if isinstance(system, LambertConic):
+        parallels = ", ".join(parameter(f"standard_parallel_{place}") for place in (1, 2))
+        method = "lambert_conformal_conic(_2sp)?"
+        tests += [near(f"least({parallels})", min(system.parallels)), near(f"greatest({parallels})", max(system.parallels))]
+        tests.append(near(parameter("scale_factor", 1), 1))
+    elif isinstance(system, TransverseMercator):
+        method = "transverse_mercator"
+        tests.append(near(parameter("scale_factor", 1), system.scale))
+    else:
+        return " AND ".join([*tests, r"wkt RLIKE r'^\W*geogcs\['", near(last_unit, math.radians(1))])
+    tests += [
+        rf"""wkt RLIKE r'projection\["{method}"'""",
+        near(parameter("latitude_of_origin", 0), system.origin_lat),
+        near(parameter("central_meridian", 0), system.origin_lon),
+        near(parameter("false_easting", 0), system.false_easting, 0.01),
+        near(parameter("false_northing", 0), system.false_northing, 0.01),
+        near(last_unit, system.unit),
+    ]
+    return " AND ".join(tests)

@@ -2,6 +2,7 @@
 
 Spark groups the files into sets and checks each from its headers alone. It then cuts the files of
 a sound set into slices of a few thousand records, so that a large layer is decoded by many tasks.
+Each task reads just its own byte ranges of loose files, so these may have any size.
 """
 
 from __future__ import annotations
@@ -11,21 +12,23 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.formula import let
 from curbsight.functions.projection import is_known_srid
-from curbsight.operators.frames import aggregate, with_pinned
+from curbsight.operators.frames import aggregate, spread, with_pinned
+from curbsight.sources.byte_ranges import ENTRY, HEADER, fetch_slices, read_heads
 from curbsight.sources.scratch import materialize
-from curbsight.sources.shapefile_records import DBF_BLOCK, RECORD_SCHEMA, SET_COLUMNS, decode_slices
+from curbsight.sources.shapefile_records import DBF_BLOCK, RECORD_SCHEMA, SET_COLUMNS, SET_SCHEMA, decode_slices
 
 EXTENSIONS = ("shp", "shx", "dbf")
 RECORDS_PER_SLICE = 4096
 
-# Sizes in bytes: the header of .shp and .shx, and an entry of .shx.
-_HEADER, _ENTRY = 100, 8
+_SLICE_SCHEMA = f"{SET_SCHEMA}, first bigint, start bigint, shp binary, shx binary, dbf binary"
 
 
 def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE) -> DataFrame:
     """The undeleted records of all sound sets in source coordinates, and one row per rejected set.
 
-    A rejected set has no ``record_no``, and the reason as its ``outcome``.
+    ``files`` have either their ``file_bytes``, or a ``uri`` and a ``file_size``. A rejected set has no
+    ``record_no``, and the reason as its ``outcome``. The .shx says how many records there are; those
+    beyond the last of the .dbf have blank attributes.
     """
     members = files.withColumns(
         {
@@ -33,25 +36,31 @@ def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE
             "extension": F.substring_index("file_path", ".", -1),
         }
     ).where(F.col("extension").isin(*EXTENSIONS))
-    sets = materialize(_check_sets(_read_headers(members, records_per_slice)))
-    slices = _cut_into_slices(members, sets.where("outcome IS NULL"), records_per_slice)
+    if "uri" in files.columns:
+        heads = members.withColumn("head", F.arrow_udf(read_heads, "binary").asNondeterministic()("uri"))
+        uris = {f"{name}_uri": f"max(uri) FILTER (WHERE extension = '{name}')" for name in EXTENSIONS}
+        sets = materialize(_check_sets(_read_headers(heads), **uris))
+        slices = _plan_slices(sets.where("outcome IS NULL"), records_per_slice).mapInArrow(fetch_slices, _SLICE_SCHEMA)
+    else:
+        heads = members.selectExpr("*", f"substring(file_bytes, 1, {HEADER}) AS head", "length(file_bytes) AS file_size")
+        spans = F.expr(f"IF(entries > 0 AND NOT cut, {_slice_spans(records_per_slice)}, NULL)")
+        sets = materialize(_check_sets(_read_headers(heads).withColumn("spans", spans), spans="max(spans)"))
+        slices = _cut_into_slices(members, sets.where("outcome IS NULL"), records_per_slice)
     rejected = sets.where("outcome IS NOT NULL").select(*SET_COLUMNS, "outcome")
     return slices.mapInArrow(decode_slices, RECORD_SCHEMA).unionByName(rejected, allowMissingColumns=True)
 
 
-def _read_headers(members: DataFrame, records_per_slice: int) -> DataFrame:
-    """Replace each file's bytes by what its header says, and by whether it is ``cut`` short of that."""
-    dbf = f"""struct({_little_endian("file_bytes", 4, 4)} AS records,
-                     {_little_endian("file_bytes", 8, 2)} AS header,
-                     {_little_endian("file_bytes", 10, 2)} AS width)"""
-    declared = f"greatest({_HEADER}, 2 * {_big_endian('file_bytes', '24')})"
+def _read_headers(members: DataFrame) -> DataFrame:
+    """Add what each file's ``head`` says, and whether the file is ``cut`` short of that."""
+    dbf = f"""struct({_little_endian("head", 4, 4)} AS records,
+                     {_little_endian("head", 8, 2)} AS header,
+                     {_little_endian("head", 10, 2)} AS width)"""
+    declared = f"greatest({HEADER}, 2 * {_big_endian('head', '24')})"
     implied = f"IF(extension = 'dbf', greatest({DBF_BLOCK}, dbf.header + dbf.records * dbf.width), {declared})"
     return (
         members.withColumn("dbf", F.expr(f"IF(extension = 'dbf', {dbf}, NULL)"))
-        .withColumn("entries", F.expr(f"IF(extension = 'shx', ({declared} - {_HEADER}) DIV {_ENTRY}, NULL)"))
-        .withColumn("cut", F.expr(f"length(file_bytes) < {implied}"))
-        .withColumn("spans", F.expr(f"IF(entries > 0 AND NOT cut, {_slice_spans(records_per_slice)}, NULL)"))
-        .drop("file_bytes")
+        .withColumn("entries", F.expr(f"IF(extension = 'shx', ({declared} - {HEADER}) DIV {ENTRY}, NULL)"))
+        .withColumn("cut", F.expr(f"file_size < {implied}"))
     )
 
 
@@ -59,42 +68,57 @@ def _slice_spans(records_per_slice: int) -> str:
     """SQL that finds in a .shx where each slice starts and stops in the .shp."""
     # An entry holds a record's offset and length in 16-bit words; the record's own header adds four.
     offset, length = _big_endian("chunk", "at"), _big_endian("chunk", "at + 4")
-    each_entry = f"sequence(0, length(chunk) - {_ENTRY}, {_ENTRY})"
-    count = f"least({records_per_slice}, entries - first)"
+    each_entry = f"sequence(0, length(chunk) - {ENTRY}, {ENTRY})"
+    count, _ = _slice_sizes(records_per_slice)
     span = let(
         f"""named_struct('start', 2 * array_min(transform({each_entry}, at -> {offset})),
                          'stop', 2 * array_max(transform({each_entry}, at -> {offset} + 4 + {length})))""",
-        chunk=f"substring(whole, {_HEADER} + 1 + {_ENTRY} * first, {_ENTRY} * {count})",
+        chunk=f"substring(whole, {HEADER} + 1 + {ENTRY} * first, {ENTRY} * {count})",
     )
     return let(f"transform(sequence(0, entries - 1, {records_per_slice}), first -> {span})", whole="file_bytes")
 
 
-def _check_sets(headers: DataFrame) -> DataFrame:
-    """One row per set. Its ``outcome`` says why it is rejected, and is null for a sound set."""
+def _check_sets(headers: DataFrame, **further: str) -> DataFrame:
+    """One row per set, with ``further`` aggregates. Its ``outcome`` says why it is rejected, or is null."""
     sets = aggregate(
         headers,
         ["stem"],
         **{name: f"max_by({name}, extension = 'shp')" for name in ("dataset", "layer", "srid")},
-        **{name: f"max({name})" for name in ("entries", "spans", "dbf")},
+        **{name: f"max({name})" for name in ("entries", "dbf")},
+        **further,
         files="count(*)",
         cut="bool_or(cut)",
     )
     outcome = f"""CASE
         WHEN files < {len(EXTENSIONS)} THEN 'missing_file'
         WHEN cut THEN 'truncated'
-        WHEN NOT {is_known_srid("srid")} THEN 'bad_srid'
-        WHEN entries != dbf.records THEN 'count_mismatch' END"""
+        WHEN NOT {is_known_srid("srid")} THEN 'bad_srid' END"""
     return sets.selectExpr("*", "concat(stem, '.shp') AS file_path", f"{outcome} AS outcome")
 
 
+def _slice_sizes(records_per_slice: int) -> tuple[str, str]:
+    """SQL for the number of records in the slice from ``first`` on, and for how many of them the .dbf has."""
+    count = f"least({records_per_slice}, entries - first)"
+    return count, f"greatest(0, least({count}, dbf.records - first))"
+
+
+def _plan_slices(sets: DataFrame, records_per_slice: int) -> DataFrame:
+    """One row per slice of loose files, with the ``plan`` by which a task reads it."""
+    count, described = _slice_sizes(records_per_slice)
+    uris = ", ".join(f"{name}_uri AS {name}" for name in EXTENSIONS)
+    plan = f"struct({uris}, dbf.header, dbf.width, {count} AS count, {described} AS described) AS plan"
+    slices = sets.where("entries > 0").selectExpr("*", f"explode(sequence(0, entries - 1, {records_per_slice})) AS first")
+    return spread(slices.selectExpr(*SET_COLUMNS, "first", plan), "file_path", "first")
+
+
 def _cut_into_slices(members: DataFrame, sets: DataFrame, records_per_slice: int) -> DataFrame:
     """One row per slice with its bytes from each of the three files. The .dbf part begins with its header."""
-    count = f"least({records_per_slice}, entries - first)"
+    count, described = _slice_sizes(records_per_slice)
     part = f"""CASE extension
         WHEN 'shp' THEN substring(file_bytes, least(span.start, size) + 1, least(span.stop - span.start, size))
-        WHEN 'shx' THEN substring(file_bytes, {_HEADER} + 1 + {_ENTRY} * first, {_ENTRY} * {count})
+        WHEN 'shx' THEN substring(file_bytes, {HEADER} + 1 + {ENTRY} * first, {ENTRY} * {count})
         ELSE concat(substring(file_bytes, 1, dbf.header),
-                    substring(file_bytes, dbf.header + 1 + dbf.width * first, dbf.width * {count})) END"""
+                    substring(file_bytes, dbf.header + 1 + dbf.width * first, dbf.width * {described})) END"""
     whole_files = members.select("stem", "extension", "file_bytes").join(sets, "stem")
     parts = (
         with_pinned(whole_files, file_bytes=F.col("file_bytes"), size=F.length("file_bytes"))

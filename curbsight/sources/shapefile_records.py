@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ Ring = list[tuple[float, float]]
 Attributes = list[tuple[str, str | None]]
 
 SET_COLUMNS = ("dataset", "layer", "file_path", "srid")
-RECORD_SCHEMA = f"""dataset string, layer string, file_path string, srid int,
+SET_SCHEMA = "dataset string, layer string, file_path string, srid int"
+RECORD_SCHEMA = f"""{SET_SCHEMA},
     record_no bigint, attributes map<string,string>, outcome string, kind string, parts {POLYGONS}"""
 # The size in bytes of the first block of a .dbf header, and of each block that describes a field.
 DBF_BLOCK = 32
@@ -58,7 +60,7 @@ def _records(records_before: int, bytes_before: int, shp: bytes, shx: bytes, dbf
 
 
 def _attributes(dbf: bytes) -> Iterator[Attributes | None]:
-    """Each record's names and values in file order, blanks as None. A deleted record is None."""
+    """Each record's names and values in file order, blanks as None, and then blank records. A deleted one is None."""
     header, width = struct.unpack_from("<HH", dbf.ljust(DBF_BLOCK, b"\0"), 8)
     fields, position = [], 1
     for block in range(DBF_BLOCK, min(header, len(dbf)) - DBF_BLOCK + 1, DBF_BLOCK):
@@ -67,7 +69,7 @@ def _attributes(dbf: bytes) -> Iterator[Attributes | None]:
         name, size = dbf[block : block + 11].partition(b"\0")[0].decode(errors="replace"), dbf[block + 16]
         fields.append((name, slice(position, position + size)))
         position += size
-    for start in range(header, len(dbf), max(width, 1)):
+    for start in count(header, width):
         record = dbf[start : start + width]
         if record.startswith(b"*"):
             yield None

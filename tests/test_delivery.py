@@ -10,7 +10,7 @@ from curbsight.settings import FieldMapping
 from curbsight.sources.delivery import GEOJSON, Delivery
 from curbsight.sources.shapefile import read_shapefiles
 from curbsight.sources.tables import TableFolder
-from tests.files import feature, write_geojson
+from tests.files import NAD83_PRJ, OHIO_NORTH_PRJ, UTM_17_PRJ, feature, write_geojson
 from tests.support import at, box, path, ring, rows, spark_settings, values, write_tables
 
 NULL_SHAPE = struct.pack("<i", 0)
@@ -181,3 +181,51 @@ def test_neither_its_latitude_nor_its_kind_of_shape_removes_a_feature(spark, tmp
     kept = rows(ingest.load_city_layers(spark, source, out.path), "layer", "record_no")
     assert kept == [("addresses", 1), ("addresses", 2), ("addresses", 3), ("buildings", 1)]
     assert rows(out.read("addresses"), "gid", "address") == [(1, "1  "), (2, "3  ")]
+
+
+def test_loose_files_are_never_read_whole_and_attributes_may_run_out(spark, tmp_path):
+    stem = tmp_path / "in/town/addresses"
+    write_shapefile(stem, [(f"n{number}", point_shape(number, 0)) for number in range(3)])
+    short_table = stem.with_suffix(".dbf").read_bytes() + b"\x1a"
+    write_shapefile(stem, [("", point_shape(number, 0)) for number in range(5)])
+    stem.with_suffix(".dbf").write_bytes(short_table)
+    stored = [(f"town/{file.name}", "town", "addresses", 4326, file.read_bytes()) for file in stem.parent.iterdir()]
+    expected = [(0, "n0"), (1, "n1"), (2, "n2"), (3, None), (4, None)]
+    with spark_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        for folder in (tmp_path / "in", write_tables(tmp_path / "table", layer_files=stored)):
+            assert rows(read_shapefiles(Delivery(spark, folder, 4326).files, 2), "record_no", "attributes.NAME") == [
+                (number + 1, name) for number, name in expected
+            ]
+
+
+def test_each_set_s_system_comes_from_its_prj(spark, tmp_path):
+    reworded = OHIO_NORTH_PRJ.replace("Ohio_North", "Any title").replace("_1", "_0").replace("_2", "_1").replace("_0", "_2")
+    texts = {
+        "degrees": NAD83_PRJ,
+        "feet": reworded.replace(",", " , ").upper(),
+        "metres": UTM_17_PRJ,
+        "other_foot": OHIO_NORTH_PRJ.replace("0.3048006096012192", "0.3048"),
+        "blank": "",
+        "incomplete": OHIO_NORTH_PRJ,
+    }
+    for dataset in [*texts, "bare"]:
+        spot = {"feet": (1968500, 0), "metres": (500000, 0)}.get(dataset, (1, 2))
+        write_shapefile(tmp_path / "in" / dataset / "addresses", [("a", point_shape(*spot)), ("b", NULL_SHAPE)])
+    for dataset, text in texts.items():
+        (tmp_path / "in" / dataset / "addresses.prj").write_text(text)
+    # This set is damaged on purpose.
+    (tmp_path / "in/incomplete/addresses.dbf").write_bytes(b"\3")
+
+    out = TableFolder(spark, tmp_path / "out")
+    report = ingest.import_by_prj(spark, str(tmp_path / "in"), out.path)
+    assert rows(report.selectExpr("* EXCEPT (min_x, min_y, max_x, max_y)", "round(min_x, 6)", "round(max_y, 6)")) == [
+        ("bare/addresses.shp", None, None, "no_prj", None, None, None),
+        ("blank/addresses.shp", None, None, "bad_prj", None, None, None),
+        ("degrees/addresses.shp", 4326, False, "loaded", 2, 1, 2),
+        ("feet/addresses.shp", 3734, True, "loaded", 2, -82.5, 39.666667),
+        ("incomplete/addresses.shp", 3734, True, "broken", None, None, None),
+        ("metres/addresses.shp", 3747, False, "loaded", 2, -81, 0),
+        ("other_foot/addresses.shp", None, None, "bad_prj", None, None, None),
+    ]
+    assert values(out.read("import_quarantine"), "outcome") == ["bad_prj", "bad_prj", "broken", "no_prj"]
+    assert set(values(out.read("imported_addresses"), "dataset")) == {"degrees", "feet", "metres"}
