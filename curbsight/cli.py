@@ -22,12 +22,14 @@ from curbsight.plans import (
     city,
     crawl,
     distress,
+    export,
     ingest,
     learning,
     maintenance,
     nearest,
     onboarding,
     reports,
+    rework,
     streets,
     viewpoints,
 )
@@ -50,6 +52,8 @@ _JOB_MODULES = (
     crawl,
     distress,
     maintenance,
+    rework,
+    export,
     reports,
     learning,
     arrivals,

@@ -78,17 +78,21 @@ class BuildingGaps:
 
 
 class AddressScreen:
-    """The three layers that decide whether an address is a home, joined to it in one pass."""
+    """The three layers that decide whether an address is a home, joined to it in one pass.
+
+    Without ``neighborhoods``, no address counts as outside.
+    """
 
     def __init__(
         self,
-        neighborhoods: DataFrame,
+        neighborhoods: DataFrame | None,
         landuse: DataFrame,
         buildings: DataFrame,
         allowed: Sequence[str],
         scope: Sequence[str] = (),
     ):
         layers = {"hood": neighborhoods, "veto": landuse.where(is_non_residential(allowed)), "house": buildings}
+        layers, self._clips = {role: rows for role, rows in layers.items() if rows is not None}, neighborhoods is not None
         shapes = union_all(rows.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, rows in layers.items())
         cell = f"IF(role = 'house', {double(FOOTPRINT_CELL)}, {double(ZONE_CELL)})"
         self._shapes = PolygonGrid(fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies"), cell, scope)
@@ -107,7 +111,7 @@ class AddressScreen:
         )
         refusal = (
             F.when(F.isnull("geom"), "no_point")
-            .when(F.isnull("hood_gid"), "outside")
+            .when(F.isnull("hood_gid") & self._clips, "outside")
             .when(is_unnumbered("address"), "unnumbered")
             .when(F.col("vetoed"), "non_residential")
             .when(F.isnull("building_gid"), "no_building")
@@ -117,7 +121,7 @@ class AddressScreen:
 
 def clean_addresses(
     addresses: DataFrame,
-    neighborhoods: DataFrame,
+    neighborhoods: DataFrame | None,
     landuse: DataFrame,
     buildings: DataFrame,
     settings: CitySettings,

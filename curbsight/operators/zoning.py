@@ -21,6 +21,7 @@ from curbsight.operators.frames import aggregate, spread, with_group_totals
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE, REACH, TARGET, PointGrid
+from curbsight.schemas import conform
 from curbsight.session import ship_with_tasks
 from curbsight.sources.clustered import z_order
 from curbsight.sources.scratch import materialize, materialize_measured
@@ -70,6 +71,12 @@ def compact_zones(
     return points.join(described, "geom")
 
 
+def as_neighborhoods(zoned: DataFrame) -> DataFrame:
+    """The zones of some points as a table of uniquely named neighborhoods that cover them."""
+    naming = {"gid": "zone_gid", "hood_name": F.expr("concat('Zone ', zone_gid)")}
+    return conform(zone_outlines(zoned), "neighborhoods", naming)
+
+
 def zone_outlines(zoned: DataFrame) -> DataFrame:
     """Per ``zone_gid`` an octagon around its points. It is built from running extremes, so no zone is collected."""
     sides = {"west": "geom.x", "south": "geom.y", "south_west": "geom.x + geom.y", "north_west": "geom.x - geom.y"}

@@ -1,6 +1,7 @@
 """Jobs that load and clean addresses, one rule at a time or all at once.
 
 All but :func:`reproject_addresses` publish a new ``addresses`` table. Results give points as ``x`` and ``y``.
+In place, a deleted address takes its pairs with it and leaves its screenshots unlinked.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from curbsight.operators.zones import clip_to_neighborhoods, is_non_residential
 from curbsight.schemas import conform, require_columns
 from curbsight.session import side_by_side
 from curbsight.settings import ADDRESS_COLUMNS, LOCAL_CRS, RESIDENTIAL_CLASSES, CitySettings
+from curbsight.sources.linked import publish_linked
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, Tables, input_token, read_table, read_tables
 
@@ -50,7 +52,7 @@ def load_addresses(
     numbered = conform(raw, "addresses").where(~is_unnumbered("address"))
     inside = clip_to_neighborhoods(numbered, read_table(spark, data_dir, "neighborhoods"))
     loaded = assign_ids(inside.withColumnRenamed("gid", "raw_gid"), ["raw_gid"])
-    TableFolder(spark, out_dir).publish({"addresses": conform(loaded, "addresses")})
+    publish_linked(TableFolder(spark, out_dir), {"addresses": conform(loaded, "addresses")}, renumbered=["addresses"])
     return loaded.select("raw_gid", *_FLAT)
 
 
@@ -64,7 +66,7 @@ def drop_non_residential(
     """
     addresses, landuse = read_tables(spark, data_dir, "addresses", "landuse_raw")
     homes = spatial_join(addresses, landuse.where(is_non_residential(allowed)), "anti")
-    return TableFolder(spark, out_dir).replace("addresses", homes).select(*_FLAT)
+    return publish_linked(TableFolder(spark, out_dir), {"addresses": homes}).read("addresses").select(*_FLAT)
 
 
 def drop_non_residential_by_footprint(
@@ -78,7 +80,7 @@ def drop_non_residential_by_footprint(
     businesses = require_columns(buildings, "buildings", ["use_class"]).where(is_non_residential(allowed))
     footprints = PolygonGrid(fold_copies(businesses, "building_gid", ["use_class"]), FOOTPRINT_CELL)
     judged = materialize(footprints.summarize(addresses, veto="min(struct(building_gid, use_class))"))
-    TableFolder(spark, out_dir).publish({"addresses": judged.where("veto IS NULL").drop("veto")})
+    publish_linked(TableFolder(spark, out_dir), {"addresses": judged.where("veto IS NULL").drop("veto")})
     return judged.selectExpr("gid", "veto IS NOT NULL AS removed", "veto.*")
 
 
@@ -86,7 +88,7 @@ def drop_without_building(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Delete addresses that touch no footprint, such as those of demolished houses, and return the rest."""
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     standing = spatial_join(addresses, buildings, "semi", FOOTPRINT_CELL)
-    return TableFolder(spark, out_dir).replace("addresses", standing).select(*_FLAT)
+    return publish_linked(TableFolder(spark, out_dir), {"addresses": standing}).read("addresses").select(*_FLAT)
 
 
 def snap_to_building_centroid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ def snap_with_tolerance(
     addresses, buildings = read_tables(spark, data_dir, "addresses", "buildings")
     housed = BuildingGaps(buildings, crs, tolerance).nearest_building(addresses)
     snapped = materialize(snap_to_centroid(housed, buildings))
-    TableFolder(spark, out_dir).publish({"addresses": snapped.select(*addresses.columns)})
+    publish_linked(TableFolder(spark, out_dir), {"addresses": snapped.select(*addresses.columns)})
     return snapped.select("gid", "address", "building_gid", "touching", "geom.x", "geom.y")
 
 
@@ -121,7 +123,7 @@ def dedupe_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns the remaining addresses, each with the number of rows ``merged`` into it.
     """
     kept = materialize(keep_last_per_point(read_table(spark, data_dir, "addresses")))
-    TableFolder(spark, out_dir).publish({"addresses": kept.drop("merged")})
+    publish_linked(TableFolder(spark, out_dir), {"addresses": kept.drop("merged")})
     return kept.select(*_FLAT, "merged")
 
 
@@ -165,13 +167,12 @@ def clean_city_addresses(
         lambda: materialize(clean_addresses(with_address_text(raw), neighborhoods, landuse, buildings, settings)),
         lambda: materialize(Stacks(buildings).overlap_report()),
     )
-    TableFolder(spark, out_dir).publish(
-        {
-            "addresses": conform(cleaned, "addresses"),
-            "streets": streets.withColumn("street_name", settings.names.strip_compass("street_name")),
-            "overlapping_buildings": overlaps,
-        }
-    )
+    tables = {
+        "addresses": conform(cleaned, "addresses"),
+        "streets": streets.withColumn("street_name", settings.names.strip_compass("street_name")),
+        "overlapping_buildings": overlaps,
+    }
+    publish_linked(TableFolder(spark, out_dir), tables, renumbered=["addresses"])
     return cleaned.select("gid", "address", "building_gid", "geom.x", "geom.y")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from curbsight.functions.projection import PerRow
 from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import clean_addresses, with_address_text
-from curbsight.operators.frames import aggregate, empty_table, lookup, union_all
+from curbsight.operators.frames import aggregate, empty_table, join_summary, lookup, union_all
 from curbsight.operators.integrity import Audit, IntegrityError
 from curbsight.operators.loading import (
     CITY,
@@ -31,6 +31,7 @@ from curbsight.operators.loading import (
 from curbsight.operators.pairing import Anchors, keep_paired
 from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.operators.zones import clip, neighborhood_grid
+from curbsight.operators.zoning import as_neighborhoods, compact_zones
 from curbsight.schemas import CITY_TABLES, PAIRS, conform
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, CitySettings, FieldMapping, cities_by_value
@@ -43,6 +44,8 @@ MEASURING_SRIDS = (2270, LOCAL_CRS)
 
 # In a run over many cities, these columns are part of every key.
 _SCOPE = [*CITY, "local_srid"]
+_FILLED_BY_CRAWL = ("pano_metadata", "screenshots")
+_OPTIONAL = ("neighborhoods", "landuse_raw")
 _CLEANED = ("addresses", "streets", "candidate_points")
 
 Layers = dict[str, DataFrame]
@@ -60,21 +63,30 @@ def prepare_city(
     Publishes the eight fixed tables, the closest-point table and the report of overlapping buildings
     in ``out_dir/city``. Returns each cleaned address with its number of ``viewpoints`` and their
     least and greatest distance.
+
+    Two layers are optional. Without ``landuse_raw``, the use labels of the footprints, if they have
+    any, rule out what is not housing. Without ``neighborhoods``, nothing is clipped, and compact zones
+    of the cleaned addresses become the neighborhoods.
     """
-    if not re.fullmatch(r"\w[\w-]*", city):
-        raise ValueError(f"the city's name becomes a folder, so it must look like 'tarnwick_oh', not {city!r}")
-    inputs = read_tables(spark, data_dir, "addresses_raw", "neighborhoods", "landuse_raw", "buildings", "streets")
-    raw, neighborhoods, landuse, buildings, streets = inputs
-    out, token = TableFolder(spark, out_dir).subfolder(city), input_token(inputs, settings)
-
-    layers = {"addresses": with_address_text(raw), "neighborhoods": neighborhoods, "landuse": landuse}
-    loaded = out.run_stage("load", token, partial(_load_city, neighborhoods, buildings, streets))
-    layers |= {"buildings": loaded.read("buildings"), "streets": loaded.read("loaded_streets")}
-    cleaned = out.run_stage("clean", token, partial(_clean, layers, settings))
-    layers |= {name: cleaned.read(name) for name in _CLEANED}
-    paired = out.run_stage("pair", token, partial(_pair, layers, settings))
-    out.run_stage("verify", token, partial(_verify, out))
-    return paired.read("home_viewpoints")
+    optional = [name for name in _OPTIONAL if TableFolder(spark, data_dir).has(name)]
+    return _run_city(spark, data_dir, out_dir, city, settings, optional).read("home_viewpoints")
+
+
+def prepare_bare_city(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    city: str = "city",
+    settings: CitySettings = CitySettings(),
+) -> DataFrame:
+    """Run :func:`prepare_city` on addresses, buildings and streets alone, even if the other layers are there.
+
+    Returns each cleaned address with its building, its number of ``viewpoints``, their least distance,
+    and the zone that was learned for it.
+    """
+    out = _run_city(spark, data_dir, out_dir, city, settings, optional=[])
+    homes = out.read("home_viewpoints").join(out.read("home_buildings"), "gid").join(out.read("home_zones"), "gid")
+    return homes.select("gid", "address", "building_gid", "viewpoints", "nearest_ft", "zone_gid")
 
 
 def prepare_cities_from_files(
@@ -90,8 +102,9 @@ def prepare_cities_from_files(
     plan in which the dataset is part of every join key, so they never affect each other. Unreadable
     input is quarantined, and a layer that is missing counts as empty.
 
-    Publishes the fixed tables with a subfolder per city. Returns each cleaned address with its source
-    record and its number of ``viewpoints``.
+    Publishes the fixed tables with a subfolder per city, and as ``cities`` the ``local_srid`` in which each
+    is measured. Other jobs work on one of them through ``out_dir/dataset=<city>``. Returns each cleaned
+    address with its source record and its number of ``viewpoints``.
     """
     settings = dict(sorted((settings or {}).items()))
     delivery, out = Delivery(spark, data_dir, srids, list(LAYERS)), TableFolder(spark, out_dir)
@@ -105,21 +118,54 @@ def prepare_cities_from_files(
     features = run_stage("load", partial(_load_files, delivery, cities, settings)).read("loaded_features")
     layers = {name: as_layer(features, name, *_SCOPE, "gid") for name in LAYERS}
     cleaned = run_stage("clean", partial(_for_each_settings, _clean, layers, settings))
-    layers |= {name: cleaned.read(name) for name in _CLEANED}
+    layers |= {name: join_summary(cleaned.read(name), cities, CITY) for name in _CLEANED}
     homes = run_stage("pair", partial(_for_each_settings, _pair, layers, settings)).read("home_viewpoints")
     sources = features.where("layer = 'addresses'").select(*CITY, "gid", *SOURCE)
     return homes.join(sources, [*CITY, "gid"]).select(*SOURCE, "address", "viewpoints")
 
 
-def _load_city(neighborhoods: DataFrame, buildings: DataFrame, streets: DataFrame) -> Layers:
-    spark, zones = neighborhoods.sparkSession, neighborhood_grid(neighborhoods)
-    return {
-        "neighborhoods": conform(neighborhoods, "neighborhoods"),
-        "buildings": clip(conform(buildings, "buildings"), zones),
-        "loaded_streets": clip(conform(streets, "streets").dropna(), zones),
-        "pano_metadata": empty_table(spark, "pano_metadata"),
-        "screenshots": empty_table(spark, "screenshots"),
+def _run_city(
+    spark: SparkSession, data_dir: str, out_dir: str | None, city: str, settings: CitySettings, optional: Sequence[str]
+) -> TableFolder:
+    """Run one city's unfinished stages with those of the ``optional`` layers, and return its folder."""
+    if not re.fullmatch(r"\w[\w-]*", city):
+        raise ValueError(f"the city's name becomes a folder, so it must look like 'tarnwick_oh', not {city!r}")
+    names = ["addresses_raw", "buildings", "streets", *optional]
+    given = dict(zip(names, read_tables(spark, data_dir, *names)))
+    out, token = TableFolder(spark, out_dir).subfolder(city), input_token(list(given.values()), settings)
+
+    loaded = out.run_stage("load", token, partial(_load_city, given))
+    layers = {
+        "addresses": with_address_text(given["addresses_raw"]),
+        "landuse": conform(given.get("landuse_raw", given["buildings"]), "landuse_raw"),
+        "buildings": loaded.read("buildings"),
+        "streets": loaded.read("loaded_streets"),
     }
+    cleaned = out.run_stage("clean", token, partial(_clean, given | layers, settings))
+    layers |= {name: cleaned.read(name) for name in _CLEANED}
+    if "neighborhoods" not in given:
+        out.run_stage("zone", token, partial(_learn_zones, layers["addresses"], settings))
+    out.run_stage("pair", token, partial(_pair, layers, settings))
+    out.run_stage("verify", token, partial(_verify, out))
+    return out
+
+
+def _load_city(given: Layers) -> Layers:
+    spark = given["buildings"].sparkSession
+    layers = {
+        "buildings": conform(given["buildings"], "buildings").dropna(),
+        "loaded_streets": conform(given["streets"], "streets").dropna(),
+    }
+    if "neighborhoods" in given:
+        zones = neighborhood_grid(given["neighborhoods"])
+        layers = {name: clip(layer, zones) for name, layer in layers.items()}
+        layers["neighborhoods"] = conform(given["neighborhoods"], "neighborhoods")
+    return layers | {name: empty_table(spark, name) for name in _FILLED_BY_CRAWL}
+
+
+def _learn_zones(addresses: DataFrame, settings: CitySettings) -> Layers:
+    zoned = materialize(compact_zones(addresses.select("gid", "geom"), settings.crs, settings.addresses_per_zone))
+    return {"neighborhoods": as_neighborhoods(zoned), "home_zones": zoned.select("gid", "zone_gid")}
 
 
 def _load_files(delivery: Delivery, cities: DataFrame, settings: Mapping[str, CitySettings]) -> Layers:
@@ -130,8 +176,10 @@ def _load_files(delivery: Delivery, cities: DataFrame, settings: Mapping[str, Ci
     )
     refused_hoods = hoods.selectExpr(*CITY, "layer", *SOURCE, "outcome", "hood_name AS label", "geom AS polygons")
     return {
+        **{name: empty_table(cities.sparkSession, name).withColumn("dataset", F.lit("")) for name in _FILLED_BY_CRAWL},
+        "cities": cities,
         "loaded_features": union_all([clipped, as_zones(labelled)]),
-        "buildings": as_layer(clipped, "buildings", *_SCOPE, "gid"),
+        "buildings": as_layer(clipped, "buildings", *CITY, "gid"),
         "neighborhoods": conform(hoods.where("outcome = 'loaded'"), "neighborhoods", keep=CITY),
         "layers_quarantine": union_all([labelled.drop("local_srid"), refused_hoods]).where("outcome != 'loaded'"),
     }
@@ -142,7 +190,7 @@ def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) ->
     buildings = layers["buildings"]
 
     def homes() -> DataFrame:
-        zones = layers["neighborhoods"], layers["landuse"]
+        zones = layers.get("neighborhoods"), layers["landuse"]
         return materialize(clean_addresses(layers["addresses"], *zones, buildings, settings, scope))
 
     def streets_and_points() -> tuple[DataFrame, DataFrame]:
@@ -155,6 +203,7 @@ def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) ->
     )
     return {
         "addresses": conform(addresses, "addresses", keep=scope),
+        "home_buildings": addresses.select(*scope, "gid", "building_gid"),
         "streets": conform(streets, "streets", keep=scope),
         "candidate_points": conform(points, "request_points", keep=scope),
         "overlapping_buildings": stacks.overlap_report(),
@@ -202,7 +251,7 @@ def _for_each_settings(
         build({name: layer.where(is_member) for name, layer in layers.items()}, shared, _SCOPE)
         for shared, is_member in groups.items()
     ]
-    return {name: union_all(tables[name] for tables in built) for name in built[0]}
+    return {name: union_all(tables[name] for tables in built).drop("local_srid") for name in built[0]}
 
 
 def _replacing_cities(tables: Layers, cities: DataFrame) -> Tables:

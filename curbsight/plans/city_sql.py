@@ -12,3 +12,20 @@ roads AS MATERIALIZED (SELECT gid, {sql.without_compass("street_name")} AS stree
 FROM ({pairing_steps("cleaned", points_along("roads"), "roads", BUILDINGS_IN_TOWN)}
     SELECT gid, address, count(req_gid) AS viewpoints, min(dist) AS nearest_ft, max(dist) AS farthest_ft
     FROM homes LEFT JOIN visible ON addr_gid = gid GROUP BY ALL)"""
+
+
+_BUSINESSES = f"(FROM buildings WHERE use_class NOT IN {sql.RESIDENTIAL})"
+
+BARE_HOME_VIEWPOINTS = f"""
+WITH cleaned AS MATERIALIZED (
+    SELECT r.gid, {sql.without_unit(sql.ADDRESS_TEXT)} AS address, building_gid, struct_pack(c.x, c.y) AS geom
+    FROM addresses_raw r JOIN {sql.first_touched("addresses_raw", "buildings", "building_gid")} USING (gid)
+    ANTI JOIN {sql.points_in("addresses_raw", _BUSINESSES)} USING (gid)
+    JOIN {sql.centroids("buildings")} c ON c.gid = building_gid
+    WHERE addr_num IS DISTINCT FROM 0 QUALIFY r.gid = max(r.gid) OVER (PARTITION BY c.x, c.y)),
+roads AS MATERIALIZED (
+    SELECT gid, {sql.without_compass("street_name")} AS street_name, geom FROM streets
+    WHERE street_name IS NOT NULL AND geom IS NOT NULL)
+FROM ({pairing_steps("cleaned", points_along("roads"), "roads")}
+    SELECT gid, address, building_gid, count(req_gid) AS viewpoints, min(dist) AS nearest_ft
+    FROM homes LEFT JOIN visible ON addr_gid = gid GROUP BY ALL)"""

@@ -31,6 +31,7 @@ from curbsight.operators.loading import (
 from curbsight.schemas import conform
 from curbsight.settings import FieldMapping
 from curbsight.sources.delivery import GEOJSON, SHAPEFILE, VERTICES, Delivery, Srids
+from curbsight.sources.linked import without_links_in
 from curbsight.sources.scratch import materialize, materialize_all
 from curbsight.sources.tables import Change, TableFolder
 
@@ -152,7 +153,8 @@ def load_city_layers(
         for name in CLIPPED_LAYERS
     }
     tables["layers_quarantine"] = Change(labelled.where("outcome != 'loaded'"), replaces=cities)
-    TableFolder(spark, out_dir).publish(tables)
+    out = TableFolder(spark, out_dir)
+    out.publish(tables | without_links_in(out, cities, CLIPPED_LAYERS))
     return loaded.select(*SOURCE, "layer", "label")
 
 

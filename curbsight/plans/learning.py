@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from curbsight.operators import classifiers
 from curbsight.operators.cleaning import BuildingGaps
 from curbsight.operators.frames import aggregate
-from curbsight.operators.zoning import compact_zones, zone_outlines
-from curbsight.schemas import SCORES, conform, require_columns
+from curbsight.operators.zoning import as_neighborhoods, compact_zones
+from curbsight.schemas import SCORES, require_columns
 from curbsight.settings import LOCAL_CRS, RESIDENTIAL_CLASSES
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_table, read_tables
@@ -89,8 +89,7 @@ def learn_crawl_zones(
     """
     addresses = read_table(spark, data_dir, "addresses").select("gid", "geom")
     zoned = materialize(compact_zones(addresses, crs, addresses_per_zone))
-    naming = {"gid": "zone_gid", "hood_name": F.expr("concat('Zone ', zone_gid)")}
-    TableFolder(spark, out_dir).publish({"crawl_zones": conform(zone_outlines(zoned), "neighborhoods", naming)})
+    TableFolder(spark, out_dir).publish({"crawl_zones": as_neighborhoods(zoned)})
     return zoned.select("gid", "zone_gid", "zone_size", "centre_x", "centre_y")
 
 

@@ -1,7 +1,8 @@
 """Jobs on the street layer: loading, repairing, measuring, and placing request points.
 
 A street's geometry is a list of *pieces*. They form one line if they chain through exactly equal
-end vertices, in either direction, with no more than two ends at any point.
+end vertices, in either direction, with no more than two ends at any point. In place, a street that
+is deleted or split takes its request points with it, and a point that is replaced takes its pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from curbsight.operators.zones import neighborhood_grid, with_first_neighborhood
 from curbsight.schemas import PAIRS, conform
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, SPACING, CitySettings
+from curbsight.sources.linked import publish_linked
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_table, read_tables
 
@@ -40,12 +42,11 @@ def load_streets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                       WHEN hood_gid IS NULL THEN 'outside' ELSE 'loaded' END AS outcome"""
     located = with_first_neighborhood(conform(streets, "streets"), neighborhood_grid(neighborhoods))
     judged = materialize(located.selectExpr("* EXCEPT (hood_gid)", outcome))
-    TableFolder(spark, out_dir).publish(
-        {
-            "streets": judged.where("outcome = 'loaded'").drop("outcome"),
-            "streets_quarantine": judged.where("outcome IN ('null_geom', 'null_name')"),
-        }
-    )
+    tables = {
+        "streets": judged.where("outcome = 'loaded'").drop("outcome"),
+        "streets_quarantine": judged.where("outcome IN ('null_geom', 'null_name')"),
+    }
+    publish_linked(TableFolder(spark, out_dir), tables)
     return judged.select("gid", "street_name", "outcome")
 
 
@@ -57,7 +58,7 @@ def split_disjoint_streets(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     streets = read_table(spark, data_dir, "streets")
     repaired = split_disjoint(streets)
-    TableFolder(spark, out_dir).publish({"streets": repaired.select(*streets.columns)})
+    publish_linked(TableFolder(spark, out_dir), {"streets": repaired.select(*streets.columns)})
     sizes = "bigint(array_size(geom)) AS pieces", "bigint(array_size(flatten(geom))) AS vertices"
     return repaired.selectExpr("source_gid", "piece_no", "gid", "street_name", *sizes)
 
@@ -75,7 +76,8 @@ def create_request_points(
     points = place_request_points(repaired, settings.crs, settings.spacing)
     # The streets table stays as it is, so points link to their original street.
     points = points.withColumn("street_gid", F.col("source_gid"))
-    TableFolder(spark, out_dir).publish({"request_points": conform(points, "request_points")})
+    tables = {"request_points": conform(points, "request_points")}
+    publish_linked(TableFolder(spark, out_dir), tables, renumbered=tables)
     return points.select("street_gid", "piece_no", "n", "gid", "geom.x", "geom.y")
 
 

@@ -17,6 +17,7 @@ LOCAL_CRS = 3734
 SPACING = 30.0
 RADIUS = 31.0
 MAX_DISTANCE = 150.0
+ADDRESSES_PER_ZONE = 500
 # Land-use labels that mean housing.
 RESIDENTIAL_CLASSES = ("APARTMENT", "RESIDENTIAL", "SENIOR HOUSING")
 # The raw columns that hold house number, street name and street type.
@@ -63,9 +64,11 @@ class CitySettings:
     residential_classes: tuple[str, ...] = RESIDENTIAL_CLASSES
     names: NameRules = NameRules()
     fields: FieldMapping = FieldMapping()
+    addresses_per_zone: int = ADDRESSES_PER_ZONE
 
     def __post_init__(self) -> None:
         measuring_projection(self.crs)
-        check_length("spacing", self.spacing, allow_zero=False)
+        for name in ("spacing", "addresses_per_zone"):
+            check_length(name, getattr(self, name), allow_zero=False)
         for name in ("radius", "max_distance", "snap_tolerance"):
             check_length(name, getattr(self, name))

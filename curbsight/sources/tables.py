@@ -4,6 +4,9 @@ Tables put there by hand are ``<folder>/<name>.parquet``. Jobs never write over
 other: they write to a new ``<folder>/versions/<version>/<name>`` and then create an empty marker
 file in that version. Readers only look at marked versions, so a job that stops halfway changes
 nothing, and a job may replace the very tables it is reading.
+
+A folder may hold many cities, told apart by a ``dataset`` column, and each numbers its gids anew. The
+path ``<folder>/dataset=<city>`` opens one of them for reading and writing as if it were stored alone.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Protocol
 from urllib.parse import unquote
@@ -22,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbsight.operators.frames import shuffle_tasks, union_all
-from curbsight.schemas import check_schema
+from curbsight.operators.frames import literal_rows, shuffle_tasks, union_all
+from curbsight.schemas import CITY_TABLES, SchemaError, check_schema
 from curbsight.session import side_by_side
 from curbsight.sources import filesystem
 from curbsight.sources.scratch import scratch_scope, shared_folder
@@ -32,6 +35,7 @@ log = logging.getLogger(__name__)
 
 # Marker files: the version is complete; the table's rows add to earlier ones; the table's column types.
 _PUBLISHED, _PARTIAL, _SCHEMA = "_PUBLISHED", "_partial", "_schema"
+_ONE_CITY = "/dataset="
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,8 @@ Tables = Mapping[str, DataFrame | Change | Model]
 class Version:
     """What one ``stage`` wrote together, from inputs identified by ``token``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, city: str | None = None):
+        self.spark, self.path, self._city = spark, path, city
         number, self.stage, self.token, _ = filesystem.base_name(path).split(".")
         self.number = int(number)
 
@@ -76,7 +80,11 @@ class Version:
         return filesystem.exists(self.spark, f"{self.path}/{entry}")
 
     def read(self, name: str) -> DataFrame:
-        """The rows that this version wrote for a table."""
+        """The rows that this version wrote for a table, as the folder or city that it was opened from sees them."""
+        return _of_city(self.read_all(name), self._city)
+
+    def read_all(self, name: str) -> DataFrame:
+        """As :meth:`read`, for all cities."""
         schema = json.loads(filesystem.read_text(self.spark, f"{self.path}/{name}/{_SCHEMA}"))
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{name}")
 
@@ -107,7 +115,9 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         folder = folder or f"{shared_folder(spark)}/curbsight-out-{uuid.uuid4().hex}"
-        self.spark, self.path = spark, filesystem.qualify(spark, str(folder))
+        root, _, city = str(folder).partition(_ONE_CITY)
+        self.spark, self._root, self.city = spark, filesystem.qualify(spark, root), city.rstrip("/") or None
+        self.path = city_folder(self._root, self.city) if self.city else self._root
 
     def subfolder(self, name: str) -> TableFolder:
         """A separate set of tables below this one."""
@@ -115,16 +125,16 @@ class TableFolder:
 
     def is_at(self, folder: str) -> bool:
         """Whether ``folder`` names this very folder."""
-        return self.path == filesystem.qualify(self.spark, str(folder))
+        return self.path == TableFolder(self.spark, folder).path
 
     def versions(self) -> list[Version]:
         """The published versions, newest first."""
-        markers = filesystem.glob(self.spark, self.path, f"versions/*/{_PUBLISHED}")
-        return [Version(self.spark, marker.removesuffix(f"/{_PUBLISHED}")) for marker in reversed(markers)]
+        markers = filesystem.glob(self.spark, self._root, f"versions/*/{_PUBLISHED}")
+        return [Version(self.spark, marker.removesuffix(f"/{_PUBLISHED}"), self.city) for marker in reversed(markers)]
 
     def names(self) -> list[str]:
         """All tables and models."""
-        by_hand = map(filesystem.base_name, filesystem.glob(self.spark, self.path, "*.parquet"))
+        by_hand = map(filesystem.base_name, filesystem.glob(self.spark, self._root, "*.parquet"))
         published = (name for version in self.versions() for name in version.names())
         return sorted({name.removesuffix(".parquet") for name in (*by_hand, *published)})
 
@@ -135,28 +145,28 @@ class TableFolder:
     def location(self, name: str) -> str:
         """The folder in which a table or model was last written."""
         newest = next((version for version in self.versions() if version.has(name)), None)
-        return f"{newest.path}/{name}" if newest else f"{self.path}/{name}.parquet"
+        return f"{newest.path}/{name}" if newest else f"{self._root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table: its last whole version, with all later changes applied."""
-        versions = self._in_effect(name)
-        if not versions:
-            return self.spark.read.parquet(f"{self.path}/{name}.parquet")
-        replacing = [version for version in versions[:-1] if version.has(f"{name}.replaces")]
-        if not replacing:
-            return union_all(version.read(name) for version in versions)
-        rows, keys = _with_version(versions, name), _with_version(replacing, f"{name}.replaces")
-        same_key = [rows[column].eqNullSafe(keys[column]) for column in keys.columns if column != "_version"]
-        return rows.join(keys, [*same_key, rows["_version"] < keys["_version"]], "anti").drop("_version")
+        return _of_city(self._read_all(name), self.city)
+
+    def plain_location(self, name: str) -> str:
+        """The one file or folder that holds exactly a table's current rows, for readers that need such."""
+        if self.city or len(self._in_effect(name)) > 1:
+            raise ValueError(f"{name} in {self.path} is not one plain set of files; export it with show_table first")
+        return self.location(name)
 
     def publish(self, tables: Tables, stage: str = "job", token: str = "0") -> Version:
         """Write ``tables``. Readers see all of them change or none."""
         earlier = self.versions()
         number = earlier[0].number + 1 if earlier else 1
-        version = Version(self.spark, f"{self.path}/versions/{number:09d}.{stage}.{token}.{uuid.uuid4().hex[:8]}")
+        path = f"{self._root}/versions/{number:09d}.{stage}.{token}.{uuid.uuid4().hex[:8]}"
+        version = Version(self.spark, path, self.city)
 
         def write(name: str) -> None:
-            version.write(name, tables[name], is_first=not any(other.has(name) for other in earlier))
+            content = self._within_city(name, tables[name]) if self.city else tables[name]
+            version.write(name, content, is_first=not any(other.has(name) for other in earlier))
 
         side_by_side(self.spark, *(partial(write, name) for name in tables))
         filesystem.create(self.spark, f"{version.path}/{_PUBLISHED}")
@@ -169,6 +179,8 @@ class TableFolder:
 
     def run_stage(self, stage: str, token: str, build: Callable[[], Tables]) -> Version:
         """Publish what ``build`` returns, unless the last run of ``stage`` had the same ``token``."""
+        if self.city:
+            stage = f"{stage}-{hashlib.sha256(self.city.encode()).hexdigest()[:12]}"
         last = next((version for version in self.versions() if version.stage == stage), None)
         if last and last.token == token:
             log.info("stage %s is already finished in %s", stage, last.path)
@@ -176,6 +188,30 @@ class TableFolder:
         with scratch_scope(self.spark):
             return self.publish(build(), stage, token)
 
+    def _read_all(self, name: str) -> DataFrame:
+        versions = self._in_effect(name)
+        if not versions:
+            return self.spark.read.parquet(f"{self._root}/{name}.parquet")
+        replacing = [version for version in versions[:-1] if version.has(f"{name}.replaces")]
+        if not replacing:
+            return union_all(version.read_all(name) for version in versions)
+        rows, keys = _with_version(versions, name), _with_version(replacing, f"{name}.replaces")
+        same_key = [rows[column].eqNullSafe(keys[column]) for column in keys.columns if column != "_version"]
+        return rows.join(keys, [*same_key, rows["_version"] < keys["_version"]], "anti").drop("_version")
+
+    def _within_city(self, name: str, content: DataFrame | Change | Model) -> Change:
+        """The same change, confined to this city's rows."""
+        if not isinstance(content, DataFrame | Change):
+            raise ValueError(f"the model {name} cannot be stored among many cities; give the job a folder of its own")
+        change = content if isinstance(content, Change) else Change(content)
+        keys = literal_rows(self.spark) if change.replaces is None else change.replaces
+        return replace(
+            change,
+            rows=change.rows.withColumn("dataset", F.lit(self.city)),
+            replaces=None if change.append else keys.withColumn("dataset", F.lit(self.city)),
+            partition_by=["dataset", *change.partition_by],
+        )
+
     def _in_effect(self, name: str) -> list[Version]:
         """The versions that make up a table, newest first."""
         found = []
@@ -187,10 +223,18 @@ class TableFolder:
         return found
 
 
+def city_folder(folder: str, city: str) -> str:
+    """The path that opens one city of a many-city folder."""
+    return f"{folder}{_ONE_CITY}{city}"
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read tables and check each against its schema."""
+    """Read the tables of one city and check each against its schema. Tables of many cities are refused."""
     tables = TableFolder(spark, folder)
     frames = side_by_side(spark, *(partial(tables.read, name) for name in names))
+    for frame, name in zip(frames, names):
+        if name in CITY_TABLES and "dataset" in frame.columns:
+            raise SchemaError(f"{name} holds many cities, whose gids overlap; open one as {city_folder(folder, 'NAME')}")
     return [check_schema(frame, name) for frame, name in zip(frames, names)]
 
 
@@ -207,8 +251,12 @@ def input_token(inputs: Sequence[DataFrame], *parameters: object) -> str:
     return hashlib.sha256(repr((files, parameters)).encode()).hexdigest()[:16]
 
 
+def _of_city(rows: DataFrame, city: str | None) -> DataFrame:
+    return rows.where(F.col("dataset") == city).drop("dataset") if city else rows
+
+
 def _with_version(versions: Sequence[Version], name: str) -> DataFrame:
-    return union_all(version.read(name).withColumn("_version", F.lit(version.number)) for version in versions)
+    return union_all(version.read_all(name).withColumn("_version", F.lit(version.number)) for version in versions)
 
 
 def _by_subfolder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """Whole runs: checking before writing, resuming after a stop, and keeping cities apart."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbsight.operators.integrity import IntegrityError
-from curbsight.plans import city, city_sql
+from curbsight.operators.spatial_join import spatial_join
+from curbsight.plans import city, city_sql, viewpoints
 from curbsight.schemas import CITY_TABLES, PAIRS, SchemaError
 from curbsight.settings import CitySettings
 from curbsight.sources.tables import TableFolder, read_tables
@@ -73,3 +75,31 @@ def test_cities_on_the_same_ground_keep_their_own_layers_and_settings(spark, tmp
     assert rows(out.read("layers_quarantine"), "dataset", "outcome") == [("faulty", "bad_json")]
     assert spark.read.parquet(f"{out.location(PAIRS)}/dataset=open").count() == 3
     assert spark.read.parquet(f"{out.location('buildings')}/dataset=walled").count() == 2
+
+
+def test_a_city_without_land_use_and_neighborhoods_gets_zones(spark, small_sample, tmp_path):
+    homes = city.prepare_bare_city(spark, small_sample, str(tmp_path), settings=CitySettings(addresses_per_zone=100))
+    assert_same_table(homes.drop("zone_gid"), stated(small_sample, city_sql.BARE_HOME_VIEWPOINTS))
+    addresses, zones = read_tables(spark, str(tmp_path / "city"), "addresses", "neighborhoods")
+    assert zones.count() > 1
+    assert set(rows(homes, "gid", "zone_gid")) <= set(rows(spatial_join(addresses, zones), "gid", "other_gid"))
+
+
+def test_footprint_labels_stand_in_for_a_missing_land_use_layer(spark, tmp_path):
+    footprints = [(1, None, box(0, 20, 9, 29)), (2, "SHOP", box(20, 20, 29, 29)), (3, None, box(200, 20, 209, 29))]
+    layers = {
+        "addresses_raw": arrow_table("addresses_raw", [(n, n, "ELM", "ST", at(n, 25)) for n in (5, 25, 205)]),
+        "buildings": arrow_table("landuse_raw", footprints),
+        "streets": arrow_table("streets", [(1, "ELM ST", [path((0, 0), (60, 0))])]),
+        "neighborhoods": arrow_table("neighborhoods", [(1, "West", box(0, 0, 99, 99))]),
+    }
+    for name, table in layers.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert rows(city.prepare_city(spark, str(tmp_path)), "address", "viewpoints") == [("5 ELM ST", 2)]
+
+
+def test_a_system_in_metres_cannot_measure(spark, tmp_path):
+    with pytest.raises(ValueError, match="feet"):
+        CitySettings(crs=3747)
+    with pytest.raises(ValueError, match="feet"):
+        viewpoints.drop_distant_pairs(spark, write_tables(tmp_path), crs=3747)
