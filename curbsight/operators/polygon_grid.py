@@ -71,14 +71,17 @@ class PolygonGrid:
     The columns of ``polygons`` other than ``geom`` and ``scope`` identify a shape and come back in
     the results, so their names must differ from the probes' keys. A probe only meets shapes that
     equal it in the ``scope`` columns, such as a city. ``cell`` is a size, or SQL that gives one per
-    row; it affects speed only.
+    row; it affects speed only. So does ``is_dense``, which says that few rows make many pairs, and keeps
+    the join on all tasks although its input is small.
 
     Every join gives one row of scope, ``key`` and shape columns per probe and shape that touch.
     Scope and ``key`` together must be unique among the probes.
     """
 
-    def __init__(self, polygons: DataFrame, cell: float | str = FOOTPRINT_CELL, scope: Sequence[str] = ()):
-        self.scope = list(scope)
+    def __init__(
+        self, polygons: DataFrame, cell: float | str = FOOTPRINT_CELL, scope: Sequence[str] = (), is_dense: bool = False
+    ):
+        self.scope, self._is_dense = list(scope), is_dense
         self.shape_columns = [name for name in polygons.columns if name != "geom" and name not in scope]
         across, upward = (
             f"(floor({high} / pow(2, _level)) - floor({low} / pow(2, _level)) + 1)" for low, high in zip(*RAY_BOX)
@@ -117,15 +120,22 @@ class PolygonGrid:
         summary = aggregate(self.join(layer, key, at_most), full_key, **aggregates)
         return layer.join(summary.hint("merge"), full_key, "left").select(*layer.columns, *aggregates)
 
-    def join_outlines(self, layer: DataFrame, key: Sequence[str] = ("gid",), condition: str = "true") -> DataFrame:
-        """Join lines, or polygons taken as just their rings. The SQL ``condition`` rules out pairs early."""
+    def join_outlines(
+        self, layer: DataFrame, key: Sequence[str] = ("gid",), condition: str = "true", edges_if: str = "true"
+    ) -> DataFrame:
+        """Join lines, or polygons taken as just their rings. The SQL ``condition`` rules out pairs early.
+
+        Pairs that fail ``edges_if`` are sure to be found only where a path starts inside the shape. A self-join
+        can use this to test the edges of two shapes once rather than twice.
+        """
         key = [*self.scope, *key]
         probes = self._in_cells(self._on_levels(probe_chains(layer, key, self._finest_cell)), "size(_own_xs) > 2")
+        may_meet = f"{edges_if} AND {geometry.boxes_overlap(*geometry.corners(START, END), *CHAIN_BOX)}"
         steps = (
             self._chains_near(probes.drop(*START), *geometry.corners(FROM, TO), condition)
             .transform(each_edge, PROBE_CHAIN, START, END, "_step_no")
             .withColumn("_ray", F.expr("IF(_step_no = 1, _ray, NULL)"))
-            .where(f"_ray IS NOT NULL OR {geometry.boxes_overlap(*geometry.corners(START, END), *CHAIN_BOX)}")
+            .where(f"_ray IS NOT NULL OR {may_meet}")
         )
         return self._touching(steps, key, START, END)
 
@@ -225,7 +235,9 @@ class PolygonGrid:
         """Pair each probe with the chains of its cell that can meet its box or cross its ray."""
         chains = grid.box_cells(self._chains, *RAY_BOX, "pow(2, _level)", "_level")
         # Spark's size estimates ignore what explode adds, so it must not choose to broadcast by itself.
-        if few_probes and not self._small:
+        if self._is_dense:
+            probes, chains = spread(probes, "cell", *self.scope), chains.hint("merge")
+        elif few_probes and not self._small:
             probes = F.broadcast(probes)
         else:
             chains = chains.hint("broadcast" if self._small else "merge")

@@ -131,6 +131,31 @@ def test_a_tall_stack_gives_all_pairs_but_a_short_report(spark):
     assert rows(stacks.overlap_report()) == [(0, gid, gid < 300) for gid in range(1, 301)]
 
 
+def shifted_boxes(count):
+    chance = random.Random(4)
+    corners = [(chance.random() * 14, chance.random() * 6) for _ in range(count)]
+    others = [(23, 0, 40, 5), (40, 5, 50, 9), (11, 8, 11.01, 8.01), (-99, -99, 99, 99), (200, 0, 210, 9)]
+    return dict(enumerate([*((x, y, x + 10, y + 10) for x, y in corners), *others]))
+
+
+def boxes_touch(a, b):
+    return a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+
+
+def test_a_pile_of_shifted_copies_is_connected_by_a_few_links_each(spark):
+    boxes = shifted_boxes(5000)
+    report = rows(Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()])).overlap_report())
+    assert len(report) < 15 * len(boxes)
+    assert all(boxes_touch(boxes[a], boxes[b]) for a, b, _ in report)
+    assert lowest_reachable([(a, b) for a, b, _ in report if b != 5003]) == dict.fromkeys(range(5003), 0)
+
+
+def test_a_pile_of_shifted_copies_still_gives_all_its_pairs(spark):
+    boxes = shifted_boxes(400)
+    stacks = Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()]))
+    assert rows(stacks.contacts()) == [(a, b) for a in boxes for b in boxes if a < b and boxes_touch(boxes[a], boxes[b])]
+
+
 def test_redrawn_footprints_are_copies_but_shifted_ones_are_not(spark):
     outline = ring(0, 0, 10, 10)
     shapes = [[[outline]], [[outline[::-1]]], [[outline[2:] + outline[1:3]]], box(1, 0, 11, 10), None, None]
