@@ -3,26 +3,34 @@
 The greedy rule takes the point that sees the most uncovered homes, ties to the lowest gid. A point
 that beats all rivals for its homes will be taken whatever happens elsewhere, so separate areas can
 be worked on at once. Each pass cuts the remaining pairs into bounded areas, and a task takes every
-point that it can prove to be such a winner. The result is exactly that of the sequential rule.
+point that it can prove to be such a winner, exactly as the sequential rule would.
+
+Along a chain of ties, each area has to wait for the one before. So once a pass settles less than half
+of the pairs, each remaining home goes to the area of its first point, and all areas finish on their own.
+That can cost a point where two areas meet, and is done only while such seams are few.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curbsight.operators.frames import union_all, with_group_totals
+from curbsight.operators.frames import aggregate, union_all, with_group_totals
 from curbsight.session import ship_with_tasks
 from curbsight.sources.scratch import materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
 PAIRS_PER_TASK = 200_000
+# Areas may finish on their own if the points that they share number at most this part of those chosen.
+SEAM_SHARE = 0.05
+
+_ASSIGNED = "addr_gid bigint, req_gid bigint"
 
 
 def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -34,19 +42,32 @@ def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
     pairs, count = materialize_counted(pairs.select("addr_gid", "req_gid", "locality"))
     while count:
         tasks = math.ceil(count / pairs_per_task)
-        winners = (
-            _weigh(pairs)
-            .repartitionByRange(tasks, "locality", "req_gid", "addr_gid")
-            .select("req_gid", "addr_gid", "gain", "choices", "unbeaten")
-            .mapInArrow(_take_sure_winners, "addr_gid bigint, req_gid bigint")
-        )
-        assigned.append(materialize(winners))
+        areas = _weigh(pairs).repartitionByRange(tasks, "locality", "req_gid", "addr_gid")
+        assigned.append(_winners(areas))
         if tasks == 1:
             break
+        before = count
         pairs, count = materialize_counted(pairs.join(assigned[-1], "addr_gid", "anti"))
+        if 2 * count > before and (rest := _finish_apart(pairs, math.ceil(count / pairs_per_task))) is not None:
+            return union_all([*assigned, rest])
     return union_all(assigned)
 
 
+def _finish_apart(pairs: DataFrame, tasks: int) -> DataFrame | None:
+    """Cover each area's homes without regard to the other areas; None if they share too many points."""
+    homes = aggregate(pairs, ["addr_gid"], locality="min(locality)").repartitionByRange(tasks, "locality", "addr_gid")
+    placed = materialize(pairs.join(materialize(homes.selectExpr("addr_gid", "spark_partition_id() AS area")), "addr_gid"))
+    areas = placed.repartitionById(tasks, "area").select("req_gid", "addr_gid")
+    covered = materialize(areas.mapInArrow(_cover_area, _ASSIGNED))
+    shared = aggregate(placed, ["req_gid"], is_shared="min(area) < max(area)").where("is_shared").count()
+    return covered if shared <= SEAM_SHARE * covered.select("req_gid").distinct().count() else None
+
+
+def _winners(areas: DataFrame) -> DataFrame:
+    weighed = areas.select("req_gid", "addr_gid", "gain", "choices", "unbeaten")
+    return materialize(weighed.mapInArrow(_take_sure_winners, _ASSIGNED))
+
+
 def _weigh(pairs: DataFrame) -> DataFrame:
     """Add each point's ``gain`` in homes, each home's number of ``choices``, and whether the point is ``unbeaten``.
 
@@ -58,16 +79,26 @@ def _weigh(pairs: DataFrame) -> DataFrame:
     return with_group_totals(weighed, ["req_gid"], unbeaten="bool_and(favourite = req_gid)")
 
 
+def _cover_area(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run the greedy rule on one area's pairs as if there were no others."""
+    pairs = [pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns))]
+    gain, choices = Counter(point for point, _ in pairs), Counter(home for _, home in pairs)
+    yield _greedy((point, home, gain[point], choices[home], False) for point, home in pairs)
+
+
 def _take_sure_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _greedy(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def _greedy(weighed_pairs: Iterator[tuple]) -> pa.RecordBatch:
     """Run the greedy rule on one area, leaving alone whatever a choice outside it could still change."""
     sees, gains, choices_elsewhere, covered = defaultdict(list), {}, {}, {}
-    for batch in batches:
-        for point, home, gain, choices, unbeaten in zip(*(column.to_pylist() for column in batch.columns)):
-            sees[point].append(home)
-            gains[point] = gain
-            choices_elsewhere[home] = choices_elsewhere.get(home, choices) - 1
-            if unbeaten:
-                covered[home] = point
+    for point, home, gain, choices, unbeaten in weighed_pairs:
+        sees[point].append(home)
+        gains[point] = gain
+        choices_elsewhere[home] = choices_elsewhere.get(home, choices) - 1
+        if unbeaten:
+            covered[home] = point
 
     in_doubt = {home for home, choices in choices_elsewhere.items() if choices}
     queue = sorted((-gain, point) for point, gain in gains.items())
@@ -82,4 +113,4 @@ def _take_sure_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         else:
             covered.update(dict.fromkeys(homes, point))
     columns = [pa.array(values, pa.int64()) for values in (covered.keys(), covered.values())]
-    yield pa.record_batch(columns, names=["addr_gid", "req_gid"])
+    return pa.record_batch(columns, names=["addr_gid", "req_gid"])

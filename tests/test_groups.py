@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from curbsight.operators import cover
 from curbsight.operators.buildings import Stacks, drop_copies
 from curbsight.operators.clusters import density_clusters
 from curbsight.operators.components import connected_components
@@ -57,6 +58,15 @@ def test_cover_equals_the_sequential_greedy_rule(spark, pairs_per_task):
     assert rows(greedy_cover(table, pairs_per_task)) == sorted(sequential_cover(pairs).items())
 
 
+def test_a_long_tied_chain_is_covered_in_one_exact_pass_and_one_more(spark, monkeypatch):
+    pairs, passes = {(home, home + side) for home in range(1500) for side in (0, 1)}, []
+    monkeypatch.setattr(cover, "_weigh", lambda rest, weigh=cover._weigh: passes.append(rest) or weigh(rest))
+    table = frame(spark, "addr_gid bigint, req_gid bigint", pairs).selectExpr("*", "req_gid AS locality")
+    assigned = rows(greedy_cover(table, pairs_per_task=250))
+    assert len(passes) == 1 and set(assigned) <= pairs and [home for home, _ in assigned] == list(range(1500))
+    assert len({point for _, point in assigned}) <= 1.05 * 750
+
+
 def test_cover_job_counts_choices_and_homes_served(spark, small_sample):
     pairs = rows(stated(small_sample, f"SELECT addr_gid, req_gid FROM {sql.STORED_LINES}"))
     assigned, choices = sequential_cover(pairs), Counter(home for home, _ in pairs)
