@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,16 +28,13 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
-    with _lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="curbsight-"))
-            folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _application_folder(spark, Path(tempfile.gettempdir()).as_uri()).path
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -84,10 +82,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    if scoped := _scoped_folder.get():
-        return scoped
+    return _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     with _lock:
-        shared = shared_folder(spark)
-        if shared not in _application_folders:
-            _application_folders[shared] = TemporaryFolder(spark, shared, "curbsight-scratch")
-        return _application_folders[shared]
+        if parent not in _application_folders:
+            _application_folders[parent] = TemporaryFolder(spark, parent, "curbsight-scratch")
+        return _application_folders[parent]

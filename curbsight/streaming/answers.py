@@ -1,7 +1,8 @@
 """Streams of the crawler's answers.
 
 Answers can come days late and more than once, and none may be lost, so these streams set no
-watermark. Their state is one small entry per key, spread over all tasks.
+watermark. Their state is one small entry per key, spread over all tasks and, with the recommended
+settings, kept on disk by RocksDB.
 """
 
 from __future__ import annotations
@@ -15,7 +16,15 @@ from curbsight.operators.zones import first_neighborhoods
 from curbsight.schemas import PAIRS
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, Tables, read_table, read_tables
-from curbsight.streaming.runner import StreamOptions, accumulate, first_arrivals, read_stream, run_stream, upsert
+from curbsight.streaming.runner import (
+    StreamOptions,
+    accumulate,
+    in_key_order,
+    near_keys,
+    read_stream,
+    run_stream,
+    upsert,
+)
 
 _MICROS_PER_HOUR = 3_600_000_000
 _UTC_DAY = f"date_from_unix_date(floor(unix_micros(fetched_at) / {24 * _MICROS_PER_HOUR}))"
@@ -45,7 +54,7 @@ def stream_crawl_progress(
         sums = {name: f"sum({name})" for name in _PROGRESS_COUNTS}
         return {table: accumulate(per_point, out, table, ["hood_gid", "crawl_day"], **sums)}
 
-    new_results = first_arrivals(read_stream(spark, data_dir, "crawl_results", options))
+    new_results = read_stream(data_dir, "crawl_results", out, options).dropDuplicates(["result_id"])
     return run_stream(new_results.drop("result_id", "pano_id"), out, table, changes, options)
 
 
@@ -58,19 +67,22 @@ def stream_address_imagery(
     fetched earlier corrects the row. Returns the ``address_imagery`` table, whose affected rows each
     batch works out anew from the ``point_panoramas`` table.
     """
-    pairs = materialize(distinct_pairs(read_table(spark, data_dir, PAIRS)))
+    by_point = in_key_order(distinct_pairs(read_table(spark, data_dir, PAIRS)), "req_gid")
+    by_home = in_key_order(by_point, "addr_gid")
     out, table, sighting = TableFolder(spark, out_dir), "address_imagery", ["req_gid", "pano_id"]
 
+    def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+        return join_summary(near_keys(stored, batch, key), batch.select(key).distinct(), [key])
+
     def changes(sightings: DataFrame) -> Tables:
-        known, affected = sightings, pairs
+        known, affected = sightings, materialize(matching(by_point, sightings, "req_gid"))
         if out.has("point_panoramas"):
-            homes = join_summary(pairs, sightings.select("req_gid").distinct(), ["req_gid"]).select("addr_gid")
-            affected = materialize(join_summary(pairs, homes.distinct(), ["addr_gid"]))
-            earlier = join_summary(out.read("point_panoramas"), affected.select("req_gid").distinct(), ["req_gid"])
+            affected = materialize(matching(by_home, affected, "addr_gid"))
+            earlier = matching(out.read("point_panoramas"), affected, "req_gid")
             known = materialize(sightings.unionByName(earlier.join(sightings, sighting, "anti")))
         imagery = materialize(imagery_per_home(affected, known))
         return {table: upsert(imagery, ["addr_gid"]), "point_panoramas": upsert(sightings, sighting)}
 
-    found = read_stream(spark, data_dir, "crawl_results", options).where("status = 'ok'").dropna(subset=sighting)
+    found = read_stream(data_dir, "crawl_results", out, options).where("status = 'ok'").dropna(subset=sighting)
     first_sightings = aggregate(found, sighting, first="min(struct(fetched_at, result_id))")
     return run_stream(first_sightings, out, table, changes, options)

@@ -32,16 +32,16 @@ def stream_layer_arrivals(
     def has(extension: str) -> str:
         return f"bool_or(endswith(file_path, '.{extension}'))"
 
-    table, key = "layer_manifest", ["dataset", "layer"]
+    out, table, key = TableFolder(spark, out_dir), "layer_manifest", ["dataset", "layer"]
     manifest = aggregate(
-        read_stream(spark, data_dir, "layer_files", options),
+        read_stream(data_dir, "layer_files", out, options),
         key,
         file_count="count(*)",
         total_bytes="sum(length(file_bytes))",
         complete=f"{has(geojson.EXTENSION)} OR ({' AND '.join(map(has, shapefile.EXTENSIONS))})",
         known_srid=f"bool_and({is_known_srid('srid')})",
     )
-    return run_stream(manifest, TableFolder(spark, out_dir), table, lambda rows: {table: upsert(rows, key)}, options)
+    return run_stream(manifest, out, table, lambda rows: {table: upsert(rows, key)}, options)
 
 
 def stream_clean_addresses(
@@ -78,7 +78,7 @@ def stream_clean_addresses(
         refused = judged.where("refusal IS NOT NULL").selectExpr(*records.columns, "refusal AS reason")
         return {table: homes, "refused_addresses": Change(refused, append=True)}
 
-    arriving = with_address_text(read_stream(spark, data_dir, "addresses_raw", options))
+    arriving = with_address_text(read_stream(data_dir, "addresses_raw", out, options))
     return run_stream(arriving.select("gid", "address", "geom", "edited_at"), out, table, changes, options)
 
 
@@ -98,12 +98,12 @@ def stream_nearest_points(
     footprints, viewpoints = side_by_side(
         spark, lambda: footprint_grid(buildings), lambda: PointGrid(materialize(as_viewpoints(points, crs)), "req_gid")
     )
-    table = "nearest_points"
+    out, table = TableFolder(spark, out_dir), "nearest_points"
 
     def changes(homes: DataFrame) -> Tables:
         nearest = viewpoints.nearest(homes, ["addr_gid"], keep_unmatched=True, at_most=homes.count())
         answers = with_hits(nearest, footprints, ["addr_gid"])
         return {table: Change(answers.selectExpr(*PAIR, "dist", "hits", f"{IS_CLEAR} AS clear"), append=True)}
 
-    arriving = as_homes(read_stream(spark, data_dir, "addresses", options), crs)
-    return run_stream(arriving, TableFolder(spark, out_dir), table, changes, options)
+    arriving = as_homes(read_stream(data_dir, "addresses", out, options), crs)
+    return run_stream(arriving, out, table, changes, options)

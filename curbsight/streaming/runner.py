@@ -6,8 +6,10 @@ batch as ordinary DataFrames, where adaptive execution can split hot keys.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from curbsight.sources import filesystem
 from curbsight.sources.scratch import materialize, scratch_scope
 from curbsight.sources.tables import Change, TableFolder, Tables
 
+# A batch's keys are covered by at most about two to this power ranges.
+_RANGE_BITS = 5
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -33,22 +38,36 @@ class StreamOptions:
     compact_every: int = 50
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
-    """Follow ``<data_dir>/<name>.parquet``, a file or a folder that files are added to, by its declared schema."""
+def read_stream(data_dir: str, name: str, out: TableFolder, options: StreamOptions) -> DataFrame:
+    """Follow a table by its declared schema: a published one, or a file or folder that files are added to.
+
+    A file source takes every new file for new rows. So once a job has replaced the table, a stream that
+    wrote to ``out`` from the earlier one refuses to go on.
+    """
+    spark = out.spark
+    source, note = TableFolder(spark, data_dir).plain_location(name), f"{out.path}/streams/{name}.source"
+    if not filesystem.exists(spark, note):
+        filesystem.create(spark, note, source)
+    elif filesystem.read_text(spark, note) != source:
+        raise ValueError(f"{name} was replaced after the stream into {out.path} began; start it in a new folder")
     reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", options.files_per_batch)
     # A file source accepts a single file only as a pattern.
-    return reader.parquet(f"{filesystem.escape_glob(str(data_dir))}/{{{name}}}.parquet")
+    folder, _, last = filesystem.escape_glob(source).rpartition("/")
+    return reader.parquet(f"{folder}/{{{last}}}")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows sorted by ``key``, so that :func:`near_keys` can skip most of their files."""
+    return materialize(rows.repartitionByRange(key).sortWithinPartitions(key))
 
-    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of one
-    row does not land in a single task. The current time is fixed per batch, also in a replay.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = aggregate(stamped, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
-    return seen.where("_is_new").drop("_is_new")
+
+def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Leave out stored rows whose integer ``key`` is far from all in the batch, by a filter that reaches the scan."""
+    low, high = batch.selectExpr(f"min({key})", f"max({key})").first()
+    shift = max(0, ((high or 0) - (low or 0)).bit_length() - _RANGE_BITS)
+    ranges = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    wanted = (F.isnull(key) if first is None else F.col(key).between(first, last) for _, first, last in ranges)
+    return stored.where(reduce(operator.or_, wanted, F.lit(False)))
 
 
 def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
@@ -58,11 +77,11 @@ def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
 
 def accumulate(rows: DataFrame, out: TableFolder, table: str, key: Sequence[str], **aggregates: str) -> Change:
     """Fold ``rows`` into a published table by SQL ``aggregates`` that can be applied to their own results."""
-    totals = materialize(aggregate(rows, key, **aggregates))
+    totals = in_key_order(aggregate(rows, key, **aggregates), key[0])
     if out.has(table):
-        stored = out.read(table)
+        stored = near_keys(out.read(table), totals, key[0])
         affected = stored.join(totals, [stored[name].eqNullSafe(totals[name]) for name in key], "semi")
-        totals = materialize(aggregate(totals.unionByName(affected), key, **aggregates))
+        totals = in_key_order(aggregate(totals.unionByName(affected), key, **aggregates), key[0])
     return upsert(totals, key)
 
 
@@ -81,7 +100,7 @@ def run_stream(
             rows = materialize(batch, out.spark)
             changed = out.run_stage(table, str(number), lambda: changes(rows)).names()
         if (number + 1) % options.compact_every == 0:
-            out.run_stage(f"compact_{table}", str(number), lambda: {name: out.read(name) for name in changed})
+            out.run_stage(f"compact_{table}", str(number), lambda: {name: _by_key(out.read(name)) for name in changed})
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
@@ -89,3 +108,8 @@ def run_stream(
     if not out.has(table):
         out.publish(changes(out.spark.createDataFrame([], stream.schema)))
     return out.read(table)
+
+
+def _by_key(table: DataFrame) -> DataFrame:
+    """Every stream's table has its key first."""
+    return table.repartitionByRange(table.columns[0]).sortWithinPartitions(table.columns[0])

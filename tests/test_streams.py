@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from curbsight.sources.tables import TableFolder
 from curbsight.streaming import answers, arrivals
-from curbsight.streaming.runner import StreamOptions
+from curbsight.streaming.runner import StreamOptions, in_key_order, near_keys
 from tests.stated_jobs import STATED_JOBS
-from tests.support import assert_same_table, stated
+from tests.support import assert_same_table, at, frame, rows, stated, values, write_tables
 
 SOURCES = {
     arrivals.stream_layer_arrivals: "layer_files",
@@ -54,3 +54,30 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, small_sample, tmp_pa
     arrive(1)
     arrive(2, *delivered_twice)
     assert_same_table(run(), stated(small_sample, STATED_JOBS[job]))
+
+
+def test_a_published_table_is_streamed_and_its_replacement_refused(spark, tmp_path):
+    folder = TableFolder(spark, write_tables(tmp_path, request_points=[(7, 1, None, at(0, 0))]))
+    folder.publish({"addresses": frame(spark, "addresses", [(1, "1 ELM ST", at(5, 5)), (2, "2 ELM ST", at(9, 9))])})
+    found = arrivals.stream_nearest_points(spark, folder.path, str(tmp_path / "out"))
+    assert rows(found, "addr_gid", "req_gid") == [(1, 7), (2, 7)]
+    folder.publish({"addresses": folder.read("addresses")})
+    with pytest.raises(ValueError, match="replaced"):
+        arrivals.stream_nearest_points(spark, folder.path, str(tmp_path / "out"))
+
+
+def test_a_batch_reads_only_the_stored_keys_near_its_own(spark):
+    stored = in_key_order(frame(spark, "gid bigint", zip([*range(10_000), None])), "gid")
+    near = near_keys(stored, frame(spark, "gid bigint", zip([3, 5, 9000, None])), "gid")
+    assert values(near) == [3, 4, 5, 9000, None]
+    assert "PushedFilters: [Or(" in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_layer_is_incomplete_without_its_dbf_and_unplaced_without_a_code(spark, tmp_path):
+    files = {"a/x.shp": 3734, "a/x.shx": 3734, "b/x.shp": 3734, "b/x.shx": 3734, "b/x.dbf": None, "c/x.geojsonl": 4326}
+    delivered = [(name, name[0], "x", srid, b"abc") for name, srid in files.items()]
+    assert rows(arrivals.stream_layer_arrivals(spark, write_tables(tmp_path, layer_files=delivered))) == [
+        ("a", "x", 2, 6, False, True),
+        ("b", "x", 3, 9, True, False),
+        ("c", "x", 1, 3, True, True),
+    ]
