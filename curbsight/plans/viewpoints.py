@@ -1,7 +1,7 @@
 """Jobs that pair each home with the points on the street from which it can be seen.
 
 A home's *anchors* are its nearest request point and its nearest on a street of its own name. A view
-is *clear* if the straight line to the point touches at most one building. Lengths are in the units
+is *clear* if the straight line to the point touches at most one building. Lengths are in feet
 of the local coordinate system ``crs``.
 """
 
@@ -31,9 +31,6 @@ from curbsight.sources.clustered import z_order
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_tables
 
-# With more addresses than this, a trial first narrows the map, which on a smaller one costs more than it saves.
-LARGE_MAP = 300_000
-
 _PAIRING_INPUTS = ("addresses", "request_points", "streets", "buildings")
 _PAIRS_AND_ENDS = (PAIRS, "addresses", "request_points")
 
@@ -100,11 +97,7 @@ def closest_points_in_neighborhood(
     :func:`closest_points`. An unknown ``name`` gives no rows.
     """
     neighborhoods, addresses, *others = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS)
-    residents, map_size = side_by_side(spark, lambda: in_neighborhood(addresses, neighborhoods, name), addresses.count)
-    if map_size > LARGE_MAP:
-        closest = closest_points_of_district(residents, *others, crs)
-    else:
-        closest = Anchors(residents, *others, crs).closest_points()
+    closest = closest_points_of_district(in_neighborhood(addresses, neighborhoods, name), *others, crs)
     return closest.withColumnRenamed("gid", "addr_gid")
 
 

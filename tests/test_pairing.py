@@ -104,8 +104,7 @@ def test_the_main_job_publishes_only_points_in_use_and_a_rerun_replaces_them(spa
     assert values(out.read("request_points")) == sorted(set(values(narrow, "req_gid")))
 
 
-def test_narrowing_a_large_map_does_not_change_a_trial(spark, town, monkeypatch):
-    monkeypatch.setattr(viewpoints, "LARGE_MAP", 0)
+def test_narrowing_the_map_does_not_change_a_trial(spark, town):
     trial = viewpoints.closest_points_in_neighborhood
     assert_same_table(trial(spark, town), stated(town, STATED_JOBS[trial]))
     assert trial(spark, town, "Atlantis").isEmpty()
