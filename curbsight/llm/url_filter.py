@@ -55,12 +55,12 @@ class UrlModel:
 
 
 def train_url_model(
-    labelled: DataFrame, slots: int = SLOTS, steps: int = 24, penalty: float = 1.0, max_examples: int = MAX_EXAMPLES
+    labelled: DataFrame, slots: int = SLOTS, steps: int = 16, penalty: float = 1.0, max_examples: int = MAX_EXAMPLES
 ) -> UrlModel:
     """Fit the model to rows of ``url`` and boolean ``blocked``: an even draw of at most ``max_examples``.
 
     Each of the ``steps`` of accelerated gradient descent is one aggregation. A slot's step length comes
-    from a bound on the loss's curvature there, so there is no learning rate to tune. ``penalty`` is the L2
+    from the loss's curvature there, so there is no learning rate to tune. ``penalty`` is the L2
     weight. Rows with a null label are ignored, and a model without examples allows everything.
     """
     known = labelled.where(F.col("blocked").isNotNull()).select("url", F.col("blocked").cast("double").alias("label"))
@@ -69,10 +69,14 @@ def train_url_model(
 
     weights, ahead = [0.0] * (slots + 1), [0.0] * (slots + 1)
     for step in range(steps):
-        error = UrlModel(ahead).block_probability(F.col("features")) - F.col("label")
-        errors = examples.select("features", error.alias("error"), (F.size("features") / 4).alias("curvature"))
-        by_slot = errors.withColumn("slot", F.explode("features")).groupBy("slot").sum("error", "curvature")
-        for slot, gradient, curvature in by_slot.collect():
+        judged = examples.withColumn("p", UrlModel(ahead).block_probability(F.col("features")))
+        terms = judged.selectExpr("features", "p - label AS error", "size(features) * greatest(p * (1 - p), 0.05) AS bend")
+        by_slot = terms.withColumn("slot", F.explode("features")).groupBy("slot")
+        sums = by_slot.agg(F.expr("array(float(sum(error)), float(sum(bend))) AS sums"))
+        # One row with at most one entry per slot is far cheaper to fetch than as many rows.
+        (fetched,) = sums.selectExpr("to_json(map_from_entries(collect_list(struct(slot, sums))))").collect()
+        for name, (gradient, curvature) in json.loads(fetched[0]).items():
+            slot = int(name)
             moved = ahead[slot] - (gradient + penalty * ahead[slot]) / (curvature + penalty)
             weights[slot], ahead[slot] = moved, moved + step / (step + 3) * (moved - weights[slot])
     return UrlModel(weights)
