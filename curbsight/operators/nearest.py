@@ -31,6 +31,8 @@ REACH = 128.0
 CROWD = 256
 # The cells of up to this many probes may be broadcast.
 BROADCAST_PROBES = 400_000
+# Up to this many pairs of a probe and a smallest box cost less than the joins with the sizes in between.
+FEW_BOX_TESTS = 20_000_000
 
 # Covers distances that tie at six decimals, and rounding.
 _TIE = 2e-6
@@ -67,7 +69,7 @@ def possible_winners(targets: DataFrame, probes: DataFrame, by: Sequence[str]) -
         py="(min(py) + max(py)) / 2",
         _diameter=norm("max(px) - min(px)", "max(py) - min(py)"),
     )
-    measured = targets.join(materialize(areas), list(by))
+    measured = join_summary(targets, areas, by)
     limits = aggregate(measured, [*by, *PROBE], _limit=f"min({separation(PROBE, TARGET)} + _diameter) + {double(_TIE)}")
     return join_where(targets, materialize(limits), by, distance(PROBE, TARGET) <= F.col("_limit"), "semi")
 
@@ -134,7 +136,7 @@ class PointGrid:
         answers = nearby.where("_settled").drop("_settled")
         if stats["left"]:
             rest, spot = nearby.where("NOT _settled AND place = 1").select(*probes.columns), [*PROBE, *self._by]
-            distant = self._search_boxes(rest.select(*spot).distinct(), slack)
+            distant = self._search_boxes(rest.select(*spot).distinct(), stats["left"], slack)
             answers = answers.unionByName(materialize(join_summary(rest, distant, spot, "left")))
         return answers if keep_unmatched else answers.where("dist IS NOT NULL")
 
@@ -146,6 +148,7 @@ class PointGrid:
         """Store the bounding box and the number of the targets in each small cell."""
         self._leaves, self._stats = materialize_measured(
             aggregate(self._in_leaves(), ["_i", "_j", *self._by], _count="count(*)", **BOX_OF_TARGETS),
+            leaves="count(*)",
             fullest="coalesce(max(_count), 0)",
             **{f"{end}{axis}": f"coalesce({end}({axis}), 0)" for axis in ("_i", "_j") for end in ("min", "max")},
         )
@@ -186,20 +189,16 @@ class PointGrid:
         paired = join_where(probes, targets.hint("merge"), on, near, "left")
         return paired.selectExpr("* EXCEPT (cell)", f"{dist} AS dist")
 
-    def _search_boxes(self, spots: DataFrame, slack: Slack) -> DataFrame:
+    def _search_boxes(self, spots: DataFrame, at_most: int, slack: Slack) -> DataFrame:
         """Branch and bound, for distinct positions. Within ``_bound`` k targets are certain, or it is the limit.
 
-        A box of level n is 2^n leaves wide. Boxes larger than a tile are searched once for all the
-        positions in that tile, so a probe's cost does not grow with the size of the map.
+        A box of level n is 2^n leaves wide.
         """
-        spot, tile, tile_level = spots.columns, double(self._tile), round(math.log2(self._tile / self._leaf))
-        centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
-        tiled = spots.selectExpr("*", *centre.alias(_TILE))
-        around = self._boxes_around(tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct(), tile_level)
-        boxes = join_summary(tiled, around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by])
-        boxes = self._keep_promising(boxes.drop(*_TILE), spot, slack=slack)
-        for level, lower in pairwise(range(tile_level, -1, -2)):
-            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), spot, slack=slack)
+        spot = spots.columns
+        if at_most * self._stats["leaves"] <= FEW_BOX_TESTS:
+            boxes = self._descend(spots, [self._top_level(), 0], slack=slack)
+        else:
+            boxes = self._leaves_by_tile(spots, slack)
         candidates = (
             boxes.join(self._in_leaves(), ["_i", "_j", *self._by])
             .withColumn("dist", distance(PROBE, TARGET))
@@ -207,17 +206,32 @@ class PointGrid:
         )
         return closest_per_key(candidates.drop("_i", "_j", "_bound", *_BOX), spot, self._target_id, self._k)
 
-    def _boxes_around(self, tiles: DataFrame, tile_level: int) -> DataFrame:
-        """For each tile, given by its centre, the boxes of its own size that one of its probes may need."""
-        span = max(self._stats[f"max{axis}"] - self._stats[f"min{axis}"] for axis in ("_i", "_j"))
-        levels = range(tile_level, max(span.bit_length(), tile_level + 1) + 3, 3)[::-1]
-        boxes = tiles.withColumn("_bound", F.lit(self._limit))
+    def _leaves_by_tile(self, spots: DataFrame, slack: Slack) -> DataFrame:
+        """Search the boxes larger than a tile once for all positions in it, so a probe's cost stays flat."""
+        tile, tile_level = double(self._tile), round(math.log2(self._tile / self._leaf))
+        centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
+        tiled = spots.selectExpr("*", *centre.alias(_TILE))
+        tiles = tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct()
+        levels = range(tile_level, max(self._top_level(), tile_level + 1) + 3, 3)[::-1]
+        around = self._descend(tiles, levels, radius=0.71 * self._tile)
+        boxes = join_summary(tiled, around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by])
+        boxes = self._keep_promising(boxes.drop(*_TILE), spots.columns, slack=slack)
+        for level, lower in pairwise(range(tile_level, -1, -2)):
+            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), spots.columns, slack=slack)
+        return boxes
+
+    def _top_level(self) -> int:
+        """The lowest level on which two boxes reach across all targets."""
+        return max(self._stats[f"max{axis}"] - self._stats[f"min{axis}"] for axis in ("_i", "_j")).bit_length()
+
+    def _descend(self, spots: DataFrame, levels: Sequence[int], radius: float = 0.0, slack: Slack = EXACT) -> DataFrame:
+        """For each spot, the boxes of the last of ``levels`` that a probe within ``radius`` of it may need."""
+        boxes = spots.withColumn("_bound", F.lit(self._limit))
         for axis in ("_i", "_j"):
             first, last = (self._stats[f"{end}{axis}"] >> levels[0] for end in ("min", "max"))
             boxes = boxes.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {axis}")
-        half_diagonal = 0.71 * self._tile
         for level, lower in pairwise(levels):
-            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), tiles.columns, half_diagonal)
+            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), spots.columns, radius, slack)
         return boxes
 
     def _open_boxes(self, boxes: DataFrame, level: int, lower: int) -> DataFrame:

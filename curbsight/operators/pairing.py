@@ -22,10 +22,15 @@ from curbsight.operators.nearest import PROBE, TARGET, PointGrid, possible_winne
 from curbsight.operators.polygon_grid import PolygonGrid
 from curbsight.operators.radius import radius_join
 from curbsight.operators.sightlines import HOME, PAIR, VIEWPOINT, buildings_along, footprint_grid, keep_clear
+from curbsight.operators.zones import in_neighborhood
 from curbsight.session import side_by_side
 from curbsight.settings import check_length
+from curbsight.sources.clustered import MapWindow, in_window, window_around
 from curbsight.sources.scratch import materialize
 
+# Few sight lines get this many degrees, about a quarter of a mile, beyond a district without being blocked.
+DISTRICT_MARGIN = 2.0**-8
+
 # Both anchors are found by one search, which every row enters twice: under the empty name, and
 # under that of its street.
 _SEARCHES = "explode(IF(street_name IS NULL, array(''), array('', concat('=', street_name)))) AS search"
@@ -100,7 +105,8 @@ class Anchors:
 
         def search() -> tuple[DataFrame, DataFrame]:
             stored = materialize(named_points)
-            return stored, _winners(probes, stored.selectExpr("* EXCEPT (street_name)", _SEARCHES), scope, limit)
+            targets = _anchor_grid(stored.selectExpr("* EXCEPT (street_name)", _SEARCHES), scope, limit)
+            return stored, _winners(probes, targets)
 
         def lay_out() -> PolygonGrid:
             return buildings if isinstance(buildings, PolygonGrid) else footprint_grid(buildings, scope)
@@ -137,17 +143,40 @@ class Anchors:
 
 
 def closest_points_of_district(
-    addresses: DataFrame, points: DataFrame, streets: DataFrame, buildings: DataFrame, crs: int | Projection
+    district: DataFrame,
+    addresses: DataFrame,
+    points: DataFrame,
+    streets: DataFrame,
+    buildings: DataFrame,
+    crs: int | Projection,
 ) -> DataFrame:
-    """As :meth:`Anchors.closest_points`, for addresses that cover a small part of a large map.
+    """As :meth:`Anchors.closest_points`, for the addresses in a ``district`` that is a small part of a large map.
 
-    Points and buildings are scanned, but only those that can matter are shuffled and stored.
+    Addresses and buildings are read through a window around the district, and other buildings only for the
+    lines that leave it unblocked. All points are scanned, since the nearest on a street can be anywhere,
+    but only those that can win are shuffled and stored.
     """
-    addresses = materialize(addresses)
-    probes = _probes(addresses, crs)
-    targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", _SEARCHES)
-    winners = _winners(probes, materialize(possible_winners(targets, probes, ["search"])))
-    return _closest_points(addresses, keep_clear(winners, footprint_grid(buildings_along(buildings, winners)), _ANCHOR))
+    spark, window = addresses.sparkSession, window_around(district) or MapWindow(0, 0, 0, 0)
+    nearby, surroundings = in_window(addresses, window), window.padded(DISTRICT_MARGIN)
+
+    def possible_anchors() -> PointGrid:
+        targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", _SEARCHES)
+        return _anchor_grid(materialize(possible_winners(targets, _probes(nearby, crs), ["search"])))
+
+    def search() -> tuple[DataFrame, DataFrame]:
+        homes, targets = side_by_side(spark, lambda: materialize(in_neighborhood(nearby, district)), possible_anchors)
+        return homes, _winners(_probes(homes, crs), targets)
+
+    def lay_out() -> PolygonGrid:
+        return footprint_grid(in_window(buildings, surroundings))
+
+    (homes, winners), footprints = side_by_side(spark, search, lay_out)
+    clear = keep_clear(winners, footprints, _ANCHOR)
+    leaving = clear.where(~surroundings.holds(VIEWPOINT))
+    if not leaving.isEmpty():
+        followed = keep_clear(leaving, footprint_grid(buildings_along(buildings, leaving)), _ANCHOR)
+        clear = clear.where(surroundings.holds(VIEWPOINT)).unionByName(followed)
+    return _closest_points(homes, clear)
 
 
 def _probes(addresses: DataFrame, crs: int | Projection, scope: Sequence[str] = ()) -> DataFrame:
@@ -159,9 +188,13 @@ def _named_points(points: DataFrame, streets: DataFrame, crs: int | Projection,
     return with_street_name(as_viewpoints(points, crs, "street_gid", *scope), streets, scope).drop("street_gid")
 
 
-def _winners(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = (), limit: float = math.inf) -> DataFrame:
+def _anchor_grid(targets: DataFrame, scope: Sequence[str] = (), limit: float = math.inf) -> PointGrid:
+    return PointGrid(targets, "req_gid", ["search", *scope], limit=limit)
+
+
+def _winners(probes: DataFrame, targets: PointGrid) -> DataFrame:
     """The sight lines to each home's nearest point overall and ``on_street``."""
-    nearest = PointGrid(targets, "req_gid", ["search", *scope], limit=limit).nearest(probes, ["addr_gid"])
+    nearest = targets.nearest(probes, ["addr_gid"])
     return nearest.selectExpr("* EXCEPT (search, place)", "search != '' AS on_street")
 
 

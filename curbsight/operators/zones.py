@@ -44,12 +44,12 @@ def clip_to_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, fan_out: b
     return clip(layer, neighborhood_grid(neighborhoods))
 
 
-def in_neighborhood(layer: DataFrame, neighborhoods: DataFrame, name: str) -> DataFrame:
-    """The features that touch the neighborhood with exactly this name.
+def in_neighborhood(layer: DataFrame, neighborhood: DataFrame) -> DataFrame:
+    """The features that touch the one row of ``neighborhood``.
 
     Whole rows go through the join, so that the rest of the layer is scanned but never shuffled.
     """
-    zone = neighborhood_grid(neighborhoods.where(F.col("hood_name") == name))
+    zone = neighborhood_grid(neighborhood)
     return zone.join(layer.selectExpr("struct(*) AS feature", "geom"), ["feature"]).select("feature.*")
 
 

@@ -16,6 +16,7 @@ from curbsight.operators.keys import assign_ids
 from curbsight.operators.pairing import distinct_pairs
 from curbsight.schemas import CITY_TABLES, PAIRS
 from curbsight.session import side_by_side
+from curbsight.sources.clustered import cluster_by_location
 from curbsight.sources.tables import TableFolder, read_tables
 
 INVALID_STREETS = "street_name IS NULL OR geom IS NULL"
@@ -107,5 +108,16 @@ def renumber_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def store_by_location(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite addresses, request points and buildings in map order, so that work on one area reads little.
+
+    Run it in place once the layers are loaded. No row changes. Returns each table's rows and files.
+    """
+    tables = _by_name(spark, data_dir, "addresses", "request_points", "buildings")
+    written = TableFolder(spark, out_dir).publish({name: cluster_by_location(rows) for name, rows in tables.items()})
+    placed = (written.read(name).selectExpr(f"'{name}' AS table_name", "_metadata.file_name") for name in tables)
+    return aggregate(union_all(placed), ["table_name"], row_count="count(*)", file_count="count(DISTINCT file_name)")
+
+
 def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return dict(zip(names, read_tables(spark, data_dir, *names)))

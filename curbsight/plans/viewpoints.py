@@ -23,7 +23,6 @@ from curbsight.operators.pairing import (
 from curbsight.operators.polygon_grid import PolygonGrid
 from curbsight.operators.sightlines import IS_CLEAR, PAIR, VIEWPOINT, footprint_grid, judge_views, with_hits
 from curbsight.operators.streets import place_request_points, split_disjoint
-from curbsight.operators.zones import in_neighborhood
 from curbsight.schemas import PAIRS, conform
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, MAX_DISTANCE, RADIUS, SPACING, TRIAL_NEIGHBORHOOD, CitySettings, check_length
@@ -94,10 +93,11 @@ def closest_points_in_neighborhood(
     """Try the closest-point table on the addresses of one neighborhood, before a run over the whole map.
 
     Points and buildings outside the neighborhood still count, so the rows equal those of
-    :func:`closest_points`. An unknown ``name`` gives no rows.
+    :func:`closest_points`. An unknown ``name`` gives no rows. After ``store_by_location``, only the
+    addresses and buildings around the neighborhood are read.
     """
-    neighborhoods, addresses, *others = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS)
-    closest = closest_points_of_district(in_neighborhood(addresses, neighborhoods, name), *others, crs)
+    neighborhoods, *layers = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS, with_boxes=True)
+    closest = closest_points_of_district(neighborhoods.where(F.col("hood_name") == name), *layers, crs)
     return closest.withColumnRenamed("gid", "addr_gid")
 
 

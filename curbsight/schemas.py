@@ -14,6 +14,8 @@ LINES = f"array<array<{POINT}>>"
 POLYGONS = f"array<{LINES}>"
 # How many arrays each kind of geometry nests around its points.
 POINT_DEPTH, LINE_DEPTH, POLYGON_DEPTH = 0, 2, 3
+# The bounding box that a layer in map order stores beside each shape.
+BOX_COLUMNS = ("min_x", "min_y", "max_x", "max_y")
 
 SCORE = "decimal(7,4)"
 SCORES = ("patch_distress", "veg_distress", "board_prob", "tarp_prob")

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
-from curbsight.functions.geometry import bounds
+from curbsight.functions.geometry import GEOM, XY, bounds
 from curbsight.operators.frames import with_pinned
-from curbsight.schemas import geometry_depth
+from curbsight.schemas import BOX_COLUMNS, POINT_DEPTH, geometry_depth
 from curbsight.sources.tables import Change
 
 _BITS_PER_AXIS = 28
@@ -29,6 +29,14 @@ class MapWindow(NamedTuple):
     max_x: float
     max_y: float
 
+    def padded(self, degrees: float) -> MapWindow:
+        """This window with a margin on all sides."""
+        return MapWindow(self.min_x - degrees, self.min_y - degrees, self.max_x + degrees, self.max_y + degrees)
+
+    def holds(self, position: XY) -> Column:
+        """Whether a position lies in this window."""
+        return F.col(position.x).between(self.min_x, self.max_x) & F.col(position.y).between(self.min_y, self.max_y)
+
 
 def z_order(lon: str, lat: str) -> Column:
     """A sort key that is mostly similar for nearby positions. It resolves about half a foot."""
@@ -49,10 +57,18 @@ def cluster_by_location(layer: DataFrame) -> Change:
     )
 
 
-def in_window(clustered: DataFrame, window: MapWindow) -> DataFrame:
-    """The rows whose box shares a point with the window. The filter reaches the Parquet reader."""
+def in_window(layer: DataFrame, window: MapWindow) -> DataFrame:
+    """The rows whose box shares a point with the window.
+
+    The filter reaches the Parquet reader for points, and for shapes that are stored with their boxes.
+    """
+    depth, has_boxes = geometry_depth(layer), set(BOX_COLUMNS) <= set(layer.columns)
+    if depth == POINT_DEPTH and not has_boxes:
+        return layer.where(window.holds(GEOM))
+    boxed = layer if has_boxes else layer.select("*", *bounds("geom", depth))
     west, south, east, north = map(double, window)
-    return clustered.where(f"min_x <= {east} AND max_x >= {west} AND min_y <= {north} AND max_y >= {south}")
+    overlaps = f"min_x <= {east} AND max_x >= {west} AND min_y <= {north} AND max_y >= {south}"
+    return boxed.where(overlaps).select(*layer.columns)
 
 
 def window_around(layer: DataFrame) -> MapWindow | None:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbsight.operators.frames import literal_rows, shuffle_tasks, union_all
-from curbsight.schemas import CITY_TABLES, SchemaError, check_schema
+from curbsight.schemas import BOX_COLUMNS, CITY_TABLES, SchemaError, check_schema
 from curbsight.session import side_by_side
 from curbsight.sources import filesystem
 from curbsight.sources.scratch import scratch_scope, shared_folder
@@ -228,13 +228,18 @@ def city_folder(folder: str, city: str) -> str:
     return f"{folder}{_ONE_CITY}{city}"
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read the tables of one city and check each against its schema. Tables of many cities are refused."""
+def read_tables(spark: SparkSession, folder: str, *names: str, with_boxes: bool = False) -> list[DataFrame]:
+    """Read the tables of one city and check each against its schema. Tables of many cities are refused.
+
+    The bounding boxes of a table in map order come along only ``with_boxes``.
+    """
     tables = TableFolder(spark, folder)
     frames = side_by_side(spark, *(partial(tables.read, name) for name in names))
     for frame, name in zip(frames, names):
         if name in CITY_TABLES and "dataset" in frame.columns:
-            raise SchemaError(f"{name} holds many cities, whose gids overlap; open one as {city_folder(folder, 'NAME')}")
+            raise SchemaError(f"{name} holds many cities with equal gids; open one as {city_folder(folder, 'NAME')}")
+    if not with_boxes:
+        frames = [frame.drop(*BOX_COLUMNS) if set(BOX_COLUMNS) <= set(frame.columns) else frame for frame in frames]
     return [check_schema(frame, name) for frame, name in zip(frames, names)]
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from curbsight.operators import nearest
 from curbsight.operators.nearest import PointGrid, Slack, possible_winners
 from curbsight.operators.radius import greatest_within, radius_join
 from tests.support import frame, rows
@@ -30,6 +31,11 @@ CROWDS = scatter(2, (100, 0.0, 30.0, 40), (700, 90.0, 0.0, 0), (1500, -400.0, 0.
 HOMES = [*scatter(3, (150, 0.0, 15.0, 200), (40, -400.0, 0.5, 20), (30, 3e6, 1e5, 200)), (-1, "nowhere", 0.0, 0.0)]
 
 
+@pytest.fixture(params=[0, math.inf], ids=["through every size of box", "straight to the smallest boxes"])
+def far_search(request, monkeypatch):
+    monkeypatch.setattr(nearest, "FEW_BOX_TESTS", request.param)
+
+
 def ranked(probe, targets, limit=math.inf):
     """A probe's targets with their distances, nearest first."""
     measured = [(math.dist(probe[2:], target[2:]), target[0]) for target in targets if target[1] == probe[1]]
@@ -49,7 +55,7 @@ def ranked(probe, targets, limit=math.inf):
     ],
     ids=["nearest", "three", "near limit", "far limit", "too few", "crowds", "crowds within limit"],
 )
-def test_search_is_exact(spark, targets, k, limit, reach):
+def test_search_is_exact(spark, far_search, targets, k, limit, reach):
     search = PointGrid(frame(spark, TARGETS, targets), "target", ["name"], k, limit, reach)
     expected = [
         (home[0], place, target)
@@ -67,7 +73,7 @@ def test_distances_equal_to_six_decimals_go_to_the_lowest_id(spark):
     assert rows(found, "probe", "target") == [(1, 1), (2, 3), (3, None)]
 
 
-def test_slack_stays_within_its_bound(spark):
+def test_slack_stays_within_its_bound(spark, far_search):
     search = PointGrid(frame(spark, TARGETS, TOWNS), "target", ["name"])
     found = search.nearest(frame(spark, PROBES, HOMES), ["probe"], Slack(1.1, 10.0))
     answers = {probe: (dist, target) for probe, dist, target in rows(found, "probe", "dist", "target")}

@@ -1,13 +1,14 @@
 """Sight lines, anchors and pairs in small towns with awkward cases."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbsight.operators import polygon_grid, sightlines
-from curbsight.plans import buildings, nearest, viewpoints
+from curbsight.plans import buildings, maintenance, nearest, viewpoints
 from curbsight.schemas import PAIRS
 from curbsight.sources.tables import TableFolder
 from tests.stated_jobs import STATED_JOBS
-from tests.support import assert_same_table, at, box, path, rows, stated, values, write_tables
+from tests.support import assert_same_table, at, box, path, rows, spark_settings, stated, values, write_tables
 
 
 def house(east, north):
@@ -108,3 +109,27 @@ def test_narrowing_the_map_does_not_change_a_trial(spark, town):
     trial = viewpoints.closest_points_in_neighborhood
     assert_same_table(trial(spark, town), stated(town, STATED_JOBS[trial]))
     assert trial(spark, town, "Atlantis").isEmpty()
+
+
+def test_a_trial_reads_windows_of_ordered_layers_and_still_follows_far_lines(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path,
+        neighborhoods=[(1, "Small", box(0, 0, 50, 50))],
+        addresses=[(1, "1 EAST ST", at(10, 10)), (2, "2 NORTH ST", at(20, 20)), (3, "3 EAST ST", at(8000, 10))],
+        streets=[(1, "EAST ST"), (2, "NORTH ST"), (3, "NEAR ST")],
+        request_points=[(1, 1, None, at(9000, 10)), (2, 2, None, at(20, 9000)), (3, 3, None, at(0, 0))],
+        buildings=[(1, box(9, 9, 11, 11)), (2, house(8000, 10)), (3, house(20, 8000))],
+    )
+    stored = maintenance.store_by_location(spark, folder, folder)
+    assert rows(stored, "table_name", "row_count") == [("addresses", 3), ("buildings", 3), ("request_points", 3)]
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        trial = viewpoints.closest_points_in_neighborhood(spark, folder, "Small")
+    assert rows(trial, "addr_gid", "req_gid", "req_gid_on_st") == [(1, 3, None), (2, 3, 2)]
+    assert all(any(f"LessThanOrEqual({column}," in plan for plan in plans) for column in ("geom.x", "min_x"))
