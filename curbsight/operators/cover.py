@@ -6,7 +6,7 @@ be worked on at once. Each pass cuts the remaining pairs into bounded areas, and
 point that it can prove to be such a winner, exactly as the sequential rule would.
 
 Along a chain of ties, each area has to wait for the one before. So once a pass settles less than half
-of the pairs, each remaining home goes to the area of its first point, and all areas finish on their own.
+of the pairs, each remaining home may go to the area of its first point, where all areas finish at once.
 That can cost a point where two areas meet, and is done only while such seams are few.
 """
 
@@ -33,10 +33,11 @@ SEAM_SHARE = 0.05
 _ASSIGNED = "addr_gid bigint, req_gid bigint"
 
 
-def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, exact: bool = True) -> DataFrame:
     """Assign every ``addr_gid`` to one of its ``req_gid``.
 
     ``pairs`` are distinct and have a sort key ``locality`` that is similar for points near each other.
+    Unless the sequential result is needed ``exact``, areas may finish on their own.
     """
     assigned = [pairs.select("addr_gid", "req_gid").where("false")]
     pairs, count = materialize_counted(pairs.select("addr_gid", "req_gid", "locality"))
@@ -48,7 +49,8 @@ def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
             break
         before = count
         pairs, count = materialize_counted(pairs.join(assigned[-1], "addr_gid", "anti"))
-        if 2 * count > before and (rest := _finish_apart(pairs, math.ceil(count / pairs_per_task))) is not None:
+        is_slow = not exact and 2 * count > before
+        if is_slow and (rest := _finish_apart(pairs, math.ceil(count / pairs_per_task))) is not None:
             return union_all([*assigned, rest])
     return union_all(assigned)
 
@@ -56,7 +58,8 @@ def greedy_cover(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> Data
 def _finish_apart(pairs: DataFrame, tasks: int) -> DataFrame | None:
     """Cover each area's homes without regard to the other areas; None if they share too many points."""
     homes = aggregate(pairs, ["addr_gid"], locality="min(locality)").repartitionByRange(tasks, "locality", "addr_gid")
-    placed = materialize(pairs.join(materialize(homes.selectExpr("addr_gid", "spark_partition_id() AS area")), "addr_gid"))
+    homes = materialize(homes.selectExpr("addr_gid", "spark_partition_id() AS area"))
+    placed = materialize(pairs.join(homes, "addr_gid"))
     areas = placed.repartitionById(tasks, "area").select("req_gid", "addr_gid")
     covered = materialize(areas.mapInArrow(_cover_area, _ASSIGNED))
     shared = aggregate(placed, ["req_gid"], is_shared="min(area) < max(area)").where("is_shared").count()

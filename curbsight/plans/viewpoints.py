@@ -211,7 +211,7 @@ def viewpoint_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = pair_details(*read_tables(spark, data_dir, *_PAIRS_AND_ENDS))
     pairs = materialize(pairs.select(*PAIR, z_order(*VIEWPOINT).alias("locality")))
-    chosen = with_group_totals(greedy_cover(pairs), ["req_gid"], served="count(*)")
+    chosen = with_group_totals(greedy_cover(pairs, exact=False), ["req_gid"], served="count(*)")
     choices = aggregate(pairs, ["addr_gid"], choices="count(*)")
     return chosen.join(choices, "addr_gid").select(*PAIR, "choices", "served")
 

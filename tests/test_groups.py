@@ -62,7 +62,7 @@ def test_a_long_tied_chain_is_covered_in_one_exact_pass_and_one_more(spark, monk
     pairs, passes = {(home, home + side) for home in range(1500) for side in (0, 1)}, []
     monkeypatch.setattr(cover, "_weigh", lambda rest, weigh=cover._weigh: passes.append(rest) or weigh(rest))
     table = frame(spark, "addr_gid bigint, req_gid bigint", pairs).selectExpr("*", "req_gid AS locality")
-    assigned = rows(greedy_cover(table, pairs_per_task=250))
+    assigned = rows(greedy_cover(table, pairs_per_task=250, exact=False))
     assert len(passes) == 1 and set(assigned) <= pairs and [home for home, _ in assigned] == list(range(1500))
     assert len({point for _, point in assigned}) <= 1.05 * 750
 
