@@ -115,7 +115,9 @@ class SpanTagger:
             labels[start:stop] = following = here.argmax(axis=0)
         return labels
 
-    def gradients(self, walk: Lockstep, features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradients(self, walk: Lockstep, features: list[np.ndarray], labels: np.ndarray) -> tuple[
+        np.ndarray, np.ndarray
+    ]:
         """Of the negative log-likelihood, for ``emission`` and ``transition``: expected counts less true ones."""
         scores = self.scores(features).astype(np.float64)
         likeness, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transition, dtype=np.float64)

@@ -106,7 +106,9 @@ def _patterns(items: DataFrame, item_texts: Sequence[str], window: int) -> DataF
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)))
         return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + n) for n in range(window))))
 
-    texts = items.select(text_of("item_id").alias("item_id"), F.explode(F.array(*map(text_of, item_texts))).alias("text"))
+    texts = items.select(
+        text_of("item_id").alias("item_id"), F.explode(F.array(*map(text_of, item_texts))).alias("text")
+    )
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD.pattern), 0)
     return texts.select("item_id", F.explode(bind(words, windows)).alias("pattern")).where("pattern != ''").distinct()
 

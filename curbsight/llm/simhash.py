@@ -77,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     Null and empty texts have the fingerprint zero, which links like any other. Repeated rows stay
     repeated. Rows with a null id link too, and a group of only such rows has a null ``component_id``.
     """
-    return _grouped(docs, settings).select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    return _grouped(docs, settings).selectExpr("document.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -104,8 +104,8 @@ def link_fingerprints(fingerprints: DataFrame, count: int, settings: SimHashSett
     paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
     tiles = paired.where("blocks IS NULL OR own != other").select(tile.alias("tile"), "point", "fingerprint")
-    in_order = spread(tiles, "tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(partial(_link_tiles, max_distance=settings.max_distance), "a bigint, b bigint").distinct()
+    link = partial(_link_tiles, max_distance=settings.max_distance)
+    return spread(tiles, "tile").sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:

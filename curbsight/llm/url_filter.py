@@ -70,7 +70,9 @@ def train_url_model(
     weights, ahead = [0.0] * (slots + 1), [0.0] * (slots + 1)
     for step in range(steps):
         judged = examples.withColumn("p", UrlModel(ahead).block_probability(F.col("features")))
-        terms = judged.selectExpr("features", "p - label AS error", "size(features) * greatest(p * (1 - p), 0.05) AS bend")
+        terms = judged.selectExpr(
+            "features", "p - label AS error", "size(features) * greatest(p * (1 - p), 0.05) AS bend"
+        )
         by_slot = terms.withColumn("slot", F.explode("features")).groupBy("slot")
         sums = by_slot.agg(F.expr("array(float(sum(error)), float(sum(bend))) AS sums"))
         # One row with at most one entry per slot is far cheaper to fetch than as many rows.

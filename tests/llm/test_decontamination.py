@@ -35,7 +35,8 @@ def test_the_job_agrees_with_a_plain_search(spark, small_sample, tmp_path):
     items += [(101, prose(905, 30_000)[5000:9000]), (102, "ba ba")]
     docs = [*sample_rows(small_sample, "documents", "doc_id", "text"), *ODD_DOCS, (950, "ba ba ba, aba ba")]
     expected = ordered(searched(docs, items))
-    assert rows(jobs.benchmark_contamination(spark, write_corpus(tmp_path, documents=docs, benchmark=items))) == expected
+    folder = write_corpus(tmp_path, documents=docs, benchmark=items)
+    assert rows(jobs.benchmark_contamination(spark, folder)) == expected
     assert 5 < sum(row[-1] for row in expected) < len(docs) / 2
 
 

@@ -84,7 +84,9 @@ def test_viterbi_and_the_gradients_agree_with_trying_every_labelling():
         return np.array(best), loss
 
     assert list(field.viterbi(walk, field.scores(features))) == list(enumerated()[0][walk.order])
-    for weights, gradient in zip((field.emission, field.transition), field.gradients(walk, features, truth[walk.order])):
+    for weights, gradient in zip(
+        (field.emission, field.transition), field.gradients(walk, features, truth[walk.order])
+    ):
         nudge = chance.normal(0, 1e-3, weights.shape)
         weights += nudge
         above = enumerated()[1]
@@ -117,4 +119,6 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_odd_rows_alone(spark, tagger
 def test_empty_tables(spark):
     untaught = train_tagger(frame(spark, LABELLED, []))
     assert find_personal_data(documents(spark, []), untaught).isEmpty()
-    assert find_personal_data(documents(spark, [(1, "Dr. Ba a@b.test")]), untaught).first().spans == [("email", 7, 15, True)]
+    assert find_personal_data(documents(spark, [(1, "Dr. Ba a@b.test")]), untaught).first().spans == [
+        ("email", 7, 15, True)
+    ]

@@ -43,7 +43,9 @@ def test_backtracking_equals_merging_for_any_vocabulary_with_ties(longer_pieces,
 
 def test_random_texts_encode_as_in_the_library(model, library):
     chance = random.Random(0)
-    awkward = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\0", "<s>", "<0x41>", "𠀀", "\u0301", "\ufffd", "====", "aaaa"]
+    awkward = [
+        " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\0", "<s>", "<0x41>", "𠀀", "\u0301", "\ufffd", "====", "aaaa"
+    ]
     texts = [" " * length + ending for length in range(70) for ending in ("", "a")]
     texts += ["".join(chance.choice(chance.choice([model.pieces, awkward])) for _ in range(30)) for _ in range(2000)]
     texts += ["".join(chr(chance.randrange(0xD800)) for _ in range(30)) for _ in range(200)]

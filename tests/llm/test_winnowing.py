@@ -48,7 +48,9 @@ def test_twelve_shared_words_are_always_found_and_four_never(spark):
         passage, before, other = words(12 if number % 2 else 4), chance.randrange(30), chance.randrange(30)
         texts = (" ".join(words(lead) + passage + words(chance.randrange(1, 30))) for lead in (before, other))
         pairs.append((number, other - before, *texts))
-    both = with_fingerprint(with_fingerprint(frame(spark, "n int, shift int, a string, b string", pairs), "a", "a"), "b", "b")
+    both = with_fingerprint(
+        with_fingerprint(frame(spark, "n int, shift int, a string, b string", pairs), "a", "a"), "b", "b"
+    )
     shared = shared_marks(both, "a", "b", "n", "shift").collect()
     assert {row.n for row in shared} == set(range(1, 200, 2))
     assert all(row.second_positions == [row.first_positions[0] + row.shift] for row in shared)
