@@ -92,7 +92,8 @@ class AddressScreen:
         scope: Sequence[str] = (),
     ):
         layers = {"hood": neighborhoods, "veto": landuse.where(is_non_residential(allowed)), "house": buildings}
-        layers, self._clips = {role: rows for role, rows in layers.items() if rows is not None}, neighborhoods is not None
+        layers = {role: rows for role, rows in layers.items() if rows is not None}
+        self._clips = neighborhoods is not None
         shapes = union_all(rows.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, rows in layers.items())
         cell = f"IF(role = 'house', {double(FOOTPRINT_CELL)}, {double(ZONE_CELL)})"
         self._shapes = PolygonGrid(fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies"), cell, scope)

@@ -37,7 +37,9 @@ def export_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
     sightlines = ends.select("addr_gid", "req_gid", make_line("home", "viewpoint")[0].alias("geom"))
 
     layers["sightlines"] = sightlines
-    written = TableFolder(spark, out_dir).publish({f"{name}_geojson": GeoJsonLayer(rows) for name, rows in layers.items()})
+    written = TableFolder(spark, out_dir).publish(
+        {f"{name}_geojson": GeoJsonLayer(rows) for name, rows in layers.items()}
+    )
 
     def read_back(name: str) -> DataFrame:
         features, properties = read_layer(spark, f"{written.path}/{name}_geojson"), F.col("attributes")

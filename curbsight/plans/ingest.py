@@ -67,8 +67,9 @@ def import_by_prj(spark: SparkSession, data_dir: str, out_dir: str | None = None
     sets = materialize(delivery.shapefile_systems())
     outcome = """CASE WHEN record_no IS NOT NULL THEN outcome WHEN NOT has_prj THEN 'no_prj'
                       WHEN has_prj AND srid IS NULL THEN 'bad_prj' ELSE 'broken' END"""
-    judged = join_summary(delivery.features([SHAPEFILE]), sets, ["file_path"], "left").withColumn("outcome", F.expr(outcome))
-    features = _import(delivery, judged.drop("srid", "has_prj"), SHAPEFILE, TableFolder(spark, out_dir))
+    decoded = join_summary(delivery.features([SHAPEFILE]), sets, ["file_path"], "left")
+    judged = decoded.withColumn("outcome", F.expr(outcome)).drop("srid", "has_prj")
+    features = _import(delivery, judged, SHAPEFILE, TableFolder(spark, out_dir))
 
     box = {f"{end}_{axis}": f"{end}({end}_{axis})" for end in ("min", "max") for axis in "xy"}
     contents = aggregate(

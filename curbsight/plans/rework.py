@@ -111,7 +111,11 @@ def replan_crawled_city(
         with_feet(used, settings.crs, PROBE), ["gid"], keep_unmatched=True
     )
     TableFolder(spark, out_dir).publish(
-        {"streets": repaired.select(*streets.columns), "request_points": conform(carried, "request_points"), PAIRS: pairs}
+        {
+            "streets": repaired.select(*streets.columns),
+            "request_points": conform(carried, "request_points"),
+            PAIRS: pairs,
+        }
     )
     place = "source_gid AS street_gid", "piece_no", "n"
     return carried.selectExpr(*place, "gid", "geom.x", "geom.y", "address_count", "old_gid", "status", "pano_id")

@@ -23,7 +23,8 @@ UNION SELECT 'streets', source_gid, NULL, 'split' FROM split
 UNION SELECT 'request_points', gid, NULL, 'split' FROM lost_points
 UNION SELECT 'screenshots', id, addr_gid, cause FROM screenshots JOIN lost_homes USING (addr_gid)
 UNION SELECT 'addr_req_point_join', req_gid, addr_gid, coalesce(cause, 'split')
-FROM addr_req_point_join LEFT JOIN lost_homes USING (addr_gid) WHERE cause IS NOT NULL OR req_gid IN (FROM lost_points)"""
+FROM addr_req_point_join LEFT JOIN lost_homes USING (addr_gid)
+WHERE cause IS NOT NULL OR req_gid IN (FROM lost_points)"""
 
 REPLANNED_POINTS = f"""
 WITH planned AS MATERIALIZED (

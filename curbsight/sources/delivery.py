@@ -101,7 +101,9 @@ class Delivery:
 
     def _list_loose(self, *extensions: str) -> DataFrame:
         files = self._read_loose(self._spark.read.format("binaryFile"), *extensions)
-        return files.selectExpr("file_path", "dataset", "layer", "srid", "_metadata.file_path AS uri", "length AS file_size")
+        return files.selectExpr(
+            "file_path", "dataset", "layer", "srid", "_metadata.file_path AS uri", "length AS file_size"
+        )
 
     def _declared_systems(self) -> DataFrame:
         """For each .prj, the ``file_path`` of its .shp and the code of the system ``declared`` in it, or null."""

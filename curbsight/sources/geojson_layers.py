@@ -25,8 +25,8 @@ class GeoJsonLayer:
     def save(self, path: str) -> None:
         """Write .geojsonl files into a new folder. Text, nulls and coordinates read back exactly."""
         depth = geometry_depth(self.rows)
-        shape = _wound("geom") if depth == POLYGON_DEPTH else "geom"
-        geometry = f"nvl2(geom, named_struct('type', '{_TYPES[depth]}', 'coordinates', {_positions(shape, depth)}), NULL)"
+        positions = _positions(_wound("geom") if depth == POLYGON_DEPTH else "geom", depth)
+        geometry = f"nvl2(geom, named_struct('type', '{_TYPES[depth]}', 'coordinates', {positions}), NULL)"
         feature = f"named_struct('type', 'Feature', 'properties', struct(* EXCEPT (geom)), 'geometry', {geometry})"
         self.rows.select(F.to_json(F.expr(feature), {"ignoreNullFields": "false"})).write.text(path, compression="none")
         for part in filesystem.glob(self.rows.sparkSession, path, "part-*.txt"):

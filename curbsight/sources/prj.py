@@ -80,8 +80,11 @@ def _describes(system: Projection) -> str:
     if isinstance(system, LambertConic):
         parallels = ", ".join(parameter(f"standard_parallel_{place}") for place in (1, 2))
         method = "lambert_conformal_conic(_2sp)?"
-        tests += [near(f"least({parallels})", min(system.parallels)), near(f"greatest({parallels})", max(system.parallels))]
-        tests.append(near(parameter("scale_factor", 1), 1))
+        tests += [
+            near(f"least({parallels})", min(system.parallels)),
+            near(f"greatest({parallels})", max(system.parallels)),
+            near(parameter("scale_factor", 1), 1),
+        ]
     elif isinstance(system, TransverseMercator):
         method = "transverse_mercator"
         tests.append(near(parameter("scale_factor", 1), system.scale))

@@ -42,7 +42,9 @@ def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE
         sets = materialize(_check_sets(_read_headers(heads), **uris))
         slices = _plan_slices(sets.where("outcome IS NULL"), records_per_slice).mapInArrow(fetch_slices, _SLICE_SCHEMA)
     else:
-        heads = members.selectExpr("*", f"substring(file_bytes, 1, {HEADER}) AS head", "length(file_bytes) AS file_size")
+        heads = members.selectExpr(
+            "*", f"substring(file_bytes, 1, {HEADER}) AS head", "length(file_bytes) AS file_size"
+        )
         spans = F.expr(f"IF(entries > 0 AND NOT cut, {_slice_spans(records_per_slice)}, NULL)")
         sets = materialize(_check_sets(_read_headers(heads).withColumn("spans", spans), spans="max(spans)"))
         slices = _cut_into_slices(members, sets.where("outcome IS NULL"), records_per_slice)
@@ -107,7 +109,9 @@ def _plan_slices(sets: DataFrame, records_per_slice: int) -> DataFrame:
     count, described = _slice_sizes(records_per_slice)
     uris = ", ".join(f"{name}_uri AS {name}" for name in EXTENSIONS)
     plan = f"struct({uris}, dbf.header, dbf.width, {count} AS count, {described} AS described) AS plan"
-    slices = sets.where("entries > 0").selectExpr("*", f"explode(sequence(0, entries - 1, {records_per_slice})) AS first")
+    slices = sets.where("entries > 0").selectExpr(
+        "*", f"explode(sequence(0, entries - 1, {records_per_slice})) AS first"
+    )
     return spread(slices.selectExpr(*SET_COLUMNS, "first", plan), "file_path", "first")
 
 

@@ -199,7 +199,8 @@ def test_loose_files_are_never_read_whole_and_attributes_may_run_out(spark, tmp_
 
 
 def test_each_set_s_system_comes_from_its_prj(spark, tmp_path):
-    reworded = OHIO_NORTH_PRJ.replace("Ohio_North", "Any title").replace("_1", "_0").replace("_2", "_1").replace("_0", "_2")
+    swapped = OHIO_NORTH_PRJ.replace("_1", "_0").replace("_2", "_1").replace("_0", "_2")
+    reworded = swapped.replace("Ohio_North", "Any title")
     texts = {
         "degrees": NAD83_PRJ,
         "feet": reworded.replace(",", " , ").upper(),

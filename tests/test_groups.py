@@ -154,7 +154,9 @@ def boxes_touch(a, b):
 
 def test_a_pile_of_shifted_copies_is_connected_by_a_few_links_each(spark):
     boxes = shifted_boxes(5000)
-    report = rows(Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()])).overlap_report())
+    report = rows(
+        Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()])).overlap_report()
+    )
     assert len(report) < 15 * len(boxes)
     assert all(boxes_touch(boxes[a], boxes[b]) for a, b, _ in report)
     assert lowest_reachable([(a, b) for a, b, _ in report if b != 5003]) == dict.fromkeys(range(5003), 0)
@@ -163,7 +165,9 @@ def test_a_pile_of_shifted_copies_is_connected_by_a_few_links_each(spark):
 def test_a_pile_of_shifted_copies_still_gives_all_its_pairs(spark):
     boxes = shifted_boxes(400)
     stacks = Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()]))
-    assert rows(stacks.contacts()) == [(a, b) for a in boxes for b in boxes if a < b and boxes_touch(boxes[a], boxes[b])]
+    assert rows(stacks.contacts()) == [
+        (a, b) for a in boxes for b in boxes if a < b and boxes_touch(boxes[a], boxes[b])
+    ]
 
 
 def test_redrawn_footprints_are_copies_but_shifted_ones_are_not(spark):

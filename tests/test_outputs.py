@@ -9,7 +9,9 @@ from curbsight.sources.tables import TableFolder
 from curbsight.streaming import arrivals
 from tests.support import at, box, path, rows, values, write_tables
 
-TOWN = [(1, "West", box(0, 0, 100, 100), False), (2, "East", box(100, 0, 200, 100)), (3, "Done", box(0, 200, 9, 209), True)]
+TOWN = [
+    (1, "West", box(0, 0, 100, 100), False), (2, "East", box(100, 0, 200, 100)), (3, "Done", box(0, 200, 9, 209), True)
+]
 LANE = [path((1, 1), (9, 1))]
 
 
@@ -72,7 +74,9 @@ def test_rows_without_a_name_or_shape_are_quarantined(spark, tmp_path):
 def test_merged_lines_keep_every_vertex(spark, tmp_path):
     pieces = [path((0, 0), (5, 0)), path((9, 9), (5, 0)), path((20, 0), (30, 0))]
     _, out = run(spark, tmp_path, streets.merge_street_lines, streets=[(1, "ELM ST", pieces)])
-    assert rows(out.read("merged_lines"), "first_piece", "geom") == [(1, [path((0, 0), (5, 0), (9, 9))]), (3, pieces[2:])]
+    assert rows(out.read("merged_lines"), "first_piece", "geom") == [
+        (1, [path((0, 0), (5, 0), (9, 9))]), (3, pieces[2:])
+    ]
 
 
 def test_key_maps_say_where_each_row_went(spark, tmp_path):

@@ -1,7 +1,6 @@
 """Jobs on each other's output: deletes reach their dependants, and many cities are never mixed."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -16,7 +15,9 @@ STORED = {
     "addresses_raw": [(70, 7, "ASH", "ST", at(50, 50))],
     "neighborhoods": [(1, "All", box(-50, -50, 400, 400))],
     "buildings": [(1, box(0, 20, 20, 30))],
-    "streets": [(1, "ELM ST", [path((0, 0), (60, 0))]), (2, "OAK ST", [path((0, 200), (9, 200)), path((50, 200), (60, 200))])],
+    "streets": [
+        (1, "ELM ST", [path((0, 0), (60, 0))]), (2, "OAK ST", [path((0, 200), (9, 200)), path((50, 200), (60, 200))])
+    ],
     # The last point names a street that is gone, under the gid that the next new street would get.
     "request_points": [(1, 1, "pano", at(0, 0), "ok"), (2, 2, None, at(0, 200)), (3, 3, None, at(0, 300))],
     PAIRS: [(1, 1), (1, 2), (2, 3), (3, 2), (1, 9)],
@@ -76,8 +77,10 @@ def test_exported_rings_are_wound_and_text_reads_back(spark, tmp_path):
     shell, hole, name = ring(0, 0, 9, 9), ring(2, 2, 4, 4), 'Peña "Flats"\n\\'
     folder = write_tables(tmp_path, neighborhoods=[(1, name, [[shell, hole]], True), (2, "null", None, None)])
     found = export.export_map_layers(spark, folder, folder)
-    assert rows(found, "gid", "label", "geometry_type", "vertices") == [(1, name, "MultiPolygon", 10), (2, "null", None, None)]
-    (file,) = Path(TableFolder(spark, folder).location("neighborhoods_geojson").removeprefix("file:")).glob("*.geojsonl")
+    assert rows(found, "gid", "label", "geometry_type", "vertices") == [
+        (1, name, "MultiPolygon", 10), (2, "null", None, None)
+    ]
+    (file,) = tmp_path.glob("versions/*/neighborhoods_geojson/*.geojsonl")
     drawn, shapeless = map(json.loads, file.read_text().splitlines())
     assert drawn == json.loads(feature("MultiPolygon", [[shell[::-1], hole]], gid=1, hood_name=name, finished=True))
     assert (shapeless["geometry"], shapeless["properties"]["finished"]) == (None, None)
@@ -107,7 +110,9 @@ def test_one_of_many_cities_can_be_opened_and_changed_alone(spark, tmp_path):
         ("near", False, 1, 1, 3, 3, 0, 0, pytest.approx(58, abs=1)),
     ]
     assert viewpoints.drop_distant_pairs(spark, near, near, max_distance=50).count() == 1
-    assert (values(out.read(PAIRS), "dataset"), values(out.read("request_points"), "dataset")) == (["near"], ["near"] * 3)
+    assert (values(out.read(PAIRS), "dataset"), values(out.read("request_points"), "dataset")) == (
+        ["near"], ["near"] * 3
+    )
 
     ingest.load_city_layers(spark, str(tmp_path / "in"), out.path)
     assert out.read(PAIRS).isEmpty() and out.read("request_points").isEmpty()
