@@ -177,7 +177,8 @@ def test_neither_its_latitude_nor_its_kind_of_shape_removes_a_feature(spark, tmp
         buildings=[feature("Point", [11, 84.5]), feature("Point", [0, 0])],
     )
     source, out = str(tmp_path / "in"), TableFolder(spark, tmp_path / "out")
-    assert rows(ingest.load_neighborhoods(spark, source), "hood_name", "outcome") == [("Cap", "loaded")]
+    assert rows(ingest.load_neighborhoods(spark, source, out.path), "hood_name", "outcome") == [("Cap", "loaded")]
+    assert rows(out.read("neighborhoods_quarantine"), "record_no", "outcome") == [(2, "wrong_kind")]
     kept = rows(ingest.load_city_layers(spark, source, out.path), "layer", "record_no")
     assert kept == [("addresses", 1), ("addresses", 2), ("addresses", 3), ("buildings", 1)]
     assert rows(out.read("addresses"), "gid", "address") == [(1, "1  "), (2, "3  ")]
