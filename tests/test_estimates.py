@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 
-from curbsight.operators.classifiers import predict_distress
+from curbsight.operators.classifiers import predict_distress, predict_housing, with_shape_measures
 from curbsight.operators.conventions import rules_from
 from curbsight.operators.spatial_join import spatial_join
 from curbsight.operators.zoning import compact_zones
@@ -100,7 +101,12 @@ def test_distress_with_one_training_class_or_none(spark, tmp_path, label, expect
 
 
 def test_homes_are_told_by_their_shape_without_seeing_test_labels(spark, medium_sample, tmp_path):
-    predicted = learning.learn_residential_footprints(spark, medium_sample)
+    out = TableFolder(spark, tmp_path / "out")
+    predicted = learning.learn_residential_footprints(spark, medium_sample, out.path)
+    model = RandomForestClassificationModel.load(out.location("housing_model"))
+    shapes = with_shape_measures(read_table(spark, medium_sample, "buildings").dropna(subset="geom"), 3734)
+    assert rows(predict_housing(shapes, model), "gid", "residential_prob") == rows(predicted, "gid", "residential_prob")
+
     is_home = dict(rows(stated(medium_sample, f"SELECT gid, use_class IN {sql.RESIDENTIAL} FROM buildings")))
     test = rows(predicted.where("split = 'test'"), "gid", "residential_prob")
     homes, others = (np.array([score for gid, score in test if is_home[gid] == kind]) for kind in (True, False))

@@ -132,4 +132,5 @@ def test_a_trial_reads_windows_of_ordered_layers_and_still_follows_far_lines(spa
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         trial = viewpoints.closest_points_in_neighborhood(spark, folder, "Small")
     assert rows(trial, "addr_gid", "req_gid", "req_gid_on_st") == [(1, 3, None), (2, 3, 2)]
-    assert all(any(f"LessThanOrEqual({column}," in plan for plan in plans) for column in ("geom.x", "min_x"))
+    pruned = [scan for plan in plans for scan in plan.splitlines() if "LessThanOrEqual(min_x," in scan]
+    assert all(any(f"/{table}]" in scan for scan in pruned) for table in ("addresses", "buildings"))
