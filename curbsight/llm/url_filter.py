@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.llm.columns import ascii_lower, text_of
+from curbsight.operators.frames import aggregate
 from curbsight.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,29 +60,28 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the model to rows of ``url`` and boolean ``blocked``: an even draw of at most ``max_examples``.
 
-    Each of the ``steps`` of accelerated gradient descent is one aggregation. A slot's step length comes
+    Each of the ``steps`` of accelerated gradient descent rewrites a table of weights. A slot's step comes
     from the loss's curvature there, so there is no learning rate to tune. ``penalty`` is the L2
     weight. Rows with a null label are ignored, and a model without examples allows everything.
     """
     known = labelled.where(F.col("blocked").isNotNull()).select("url", F.col("blocked").cast("double").alias("label"))
     drawn = known.orderBy(F.xxhash64("url", "label")).limit(max_examples)
-    examples = materialize(drawn.select("label", _features(*_host_and_path(), slots).alias("features"))).coalesce(1)
+    hashed = drawn.select("label", _features(*_host_and_path(), slots).alias("features"))
+    numbered = hashed.selectExpr("*", "monotonically_increasing_id() AS example", "size(features) AS width")
+    uses = materialize(numbered.selectExpr("example", "label", "width", "explode(features) AS slot")).coalesce(1)
 
-    weights, ahead = [0.0] * (slots + 1), [0.0] * (slots + 1)
+    # The gradient is taken at ``ahead``, the weight moved on by its momentum. There is at most one row per slot.
+    state = uses.select("slot").distinct().selectExpr("slot", "0D AS weight", "0D AS ahead")
     for step in range(steps):
-        judged = examples.withColumn("p", UrlModel(ahead).block_probability(F.col("features")))
-        terms = judged.selectExpr(
-            "features", "p - label AS error", "size(features) * greatest(p * (1 - p), 0.05) AS bend"
+        judged = uses.join(F.broadcast(state), "slot").selectExpr(
+            "*", "1 / (1 + exp(-sum(ahead) OVER (PARTITION BY example))) AS p"
         )
-        by_slot = terms.withColumn("slot", F.explode("features")).groupBy("slot")
-        sums = by_slot.agg(F.expr("array(float(sum(error)), float(sum(bend))) AS sums"))
-        # One row with at most one entry per slot is far cheaper to fetch than as many rows.
-        (fetched,) = sums.selectExpr("to_json(map_from_entries(collect_list(struct(slot, sums))))").collect()
-        for name, (gradient, curvature) in json.loads(fetched[0]).items():
-            slot = int(name)
-            moved = ahead[slot] - (gradient + penalty * ahead[slot]) / (curvature + penalty)
-            weights[slot], ahead[slot] = moved, moved + step / (step + 3) * (moved - weights[slot])
-    return UrlModel(weights)
+        sums = aggregate(judged, state.columns, slope="sum(p - label)", bend="sum(width * greatest(p * (1 - p), 0.05))")
+        moved = F.col("ahead") - (F.col("slope") + penalty * F.col("ahead")) / (F.col("bend") + penalty)
+        ahead = moved + step / (step + 3) * (moved - F.col("weight"))
+        state = materialize(sums.select("slot", moved.alias("weight"), ahead.alias("ahead")))
+    learned = dict(state.select("slot", "weight").collect())
+    return UrlModel([learned.get(slot, 0.0) for slot in range(slots + 1)])
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
