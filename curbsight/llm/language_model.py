@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -146,10 +147,19 @@ def _count_tokens(texts: DataFrame, endings: int) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The end token and then the most frequent words of bounded length."""
+    """The end token and then at most ``limit`` of the most frequent words, each of bounded length.
+
+    A histogram of the counts finds the cut. Sorting with a limit would send that many words from every task to one.
+    """
     short = counts.where(F.octet_length("token") <= _LONGEST_BROADCAST_WORD)
-    head = short.orderBy(F.col("token") != _END_TOKEN, F.desc("n"), "token").limit(limit).toArrow()
-    return head.combine_chunks() if len(head) else pa.table({"token": [_END_TOKEN], "ending": [0], "n": [0]})
+    band = F.floor(16 * F.log2("n"))
+    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    fitting = [level for (level, _), total in zip(bands, accumulate(size for _, size in bands)) if total <= limit]
+    head = short.where((F.col("token") == _END_TOKEN) | (band >= min(fitting, default=math.inf))).toArrow()
+    if not len(head):
+        return pa.table({"token": [_END_TOKEN], "ending": [0], "n": [0]})
+    ranked = head.append_column("is_word", pc.not_equal(head["token"], _END_TOKEN))
+    return ranked.sort_by([("is_word", "ascending"), ("n", "descending"), ("token", "ascending")]).combine_chunks()
 
 
 def _train_and_average(texts: DataFrame, words: pa.ChunkedArray, start: Network) -> Network:
