@@ -80,7 +80,8 @@ class BuildingGaps:
 class AddressScreen:
     """The three layers that decide whether an address is a home, joined to it in one pass.
 
-    Without ``neighborhoods``, no address counts as outside.
+    Without ``neighborhoods``, no address counts as outside. A screen ``for_batches`` reads only the part of
+    the layers around the addresses that it judges.
     """
 
     def __init__(
@@ -90,13 +91,15 @@ class AddressScreen:
         buildings: DataFrame,
         allowed: Sequence[str],
         scope: Sequence[str] = (),
+        for_batches: bool = False,
     ):
         layers = {"hood": neighborhoods, "veto": landuse.where(is_non_residential(allowed)), "house": buildings}
         layers = {role: rows for role, rows in layers.items() if rows is not None}
         self._clips = neighborhoods is not None
         shapes = union_all(rows.selectExpr(*scope, f"'{role}' AS role", "gid", "geom") for role, rows in layers.items())
         cell = f"IF(role = 'house', {double(FOOTPRINT_CELL)}, {double(ZONE_CELL)})"
-        self._shapes = PolygonGrid(fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies"), cell, scope)
+        distinct = fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies")
+        self._shapes = PolygonGrid(distinct, cell, scope, for_batches=for_batches)
 
     def judge(self, addresses: DataFrame, at_most: float = math.inf) -> DataFrame:
         """Add ``hood_gid``, ``building_gid`` and the first rule that an address fails as ``refusal``.

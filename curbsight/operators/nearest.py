@@ -19,6 +19,7 @@ from curbsight.functions.formula import double, norm
 from curbsight.functions.geometry import XY, box_distance, distance, distance_rank, separation
 from curbsight.operators import grid
 from curbsight.operators.frames import aggregate, join_summary, join_where, with_pinned
+from curbsight.sources.clustered import in_map_order, near_boxes
 from curbsight.sources.scratch import materialize, materialize_measured
 
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
@@ -40,6 +41,8 @@ _SMALLEST_LEAF = 1e-6
 # The columns of a box, and how each follows from those of the box's parts.
 _BOX = {"_count": "sum", "_west": "min", "_east": "max", "_south": "min", "_north": "max"}
 _TILE = XY.named("_tile")
+# A target's position scaled from feet to about degrees, which is close enough to sort by.
+_IN_DEGREES = XY("tx / 364000", "ty / 364000")
 
 
 class Slack(NamedTuple):
@@ -82,7 +85,8 @@ class PointGrid:
     with one join per size, keeping only boxes that can still hold a winner. A probe miles from any
     target thus meets a few dozen boxes instead of a district's worth of points.
 
-    Distances that tie at six decimals go to the lowest ``target_id``.
+    Distances that tie at six decimals go to the lowest ``target_id``. A grid ``for_batches`` is stored in
+    map order, and each search for stored probes reads only the targets around them or in their best boxes.
     """
 
     def __init__(
@@ -93,6 +97,7 @@ class PointGrid:
         k: int = 1,
         limit: float = math.inf,
         reach: float = REACH,
+        for_batches: bool = False,
     ):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
@@ -106,6 +111,9 @@ class PointGrid:
         self._build_leaves()
         if self._stats["fullest"] > CROWD:
             self._thin_out_crowds()
+        self._for_batches = for_batches
+        if for_batches:
+            self._targets = in_map_order(self._targets, _IN_DEGREES)
 
     def nearest(
         self,
@@ -140,14 +148,18 @@ class PointGrid:
             answers = answers.unionByName(materialize(join_summary(rest, distant, spot, "left")))
         return answers if keep_unmatched else answers.where("dist IS NOT NULL")
 
-    def _in_leaves(self) -> DataFrame:
+    def _targets_in(self, boxes: DataFrame, low: XY, high: XY) -> DataFrame:
+        """At least the targets that lie in the boxes from ``low`` to ``high``."""
+        return near_boxes(self._targets, (TARGET, TARGET), boxes, low, high) if self._for_batches else self._targets
+
+    def _in_leaves(self, targets: DataFrame) -> DataFrame:
         leaf = double(self._leaf)
-        return self._targets.selectExpr("*", f"floor(tx / {leaf}) AS _i", f"floor(ty / {leaf}) AS _j")
+        return targets.selectExpr("*", f"floor(tx / {leaf}) AS _i", f"floor(ty / {leaf}) AS _j")
 
     def _build_leaves(self) -> None:
         """Store the bounding box and the number of the targets in each small cell."""
         self._leaves, self._stats = materialize_measured(
-            aggregate(self._in_leaves(), ["_i", "_j", *self._by], _count="count(*)", **BOX_OF_TARGETS),
+            aggregate(self._in_leaves(self._targets), ["_i", "_j", *self._by], _count="count(*)", **BOX_OF_TARGETS),
             leaves="count(*)",
             fullest="coalesce(max(_count), 0)",
             **{f"{end}{axis}": f"coalesce({end}({axis}), 0)" for axis in ("_i", "_j") for end in ("min", "max")},
@@ -176,7 +188,9 @@ class PointGrid:
         """
         cell, on, dist = double(self._cell), ["cell", *self._by], separation(PROBE, TARGET)
         probes = probes.selectExpr("*", f"{grid.cell_of(PROBE, cell)} AS cell")
-        targets = grid.cells_around(self._targets, TARGET, double(self._reach + _TIE), cell)
+        margin = double(within + _TIE)
+        targets = self._targets_in(probes, PROBE.shifted(f"-{margin}"), PROBE.shifted(margin))
+        targets = grid.cells_around(targets, TARGET, double(self._reach + _TIE), cell)
         if few_probes:
             targets = targets.join(F.broadcast(probes.select(*on)), on, "semi")
         if self._crowded_cells is not None:
@@ -199,8 +213,10 @@ class PointGrid:
             boxes = self._descend(spots, [self._top_level(), 0], slack=slack)
         else:
             boxes = self._leaves_by_tile(spots, slack)
+        if self._for_batches:
+            boxes = materialize(boxes)
         candidates = (
-            boxes.join(self._in_leaves(), ["_i", "_j", *self._by])
+            boxes.join(self._in_leaves(self._targets_in(boxes, *BOX_CORNERS)), ["_i", "_j", *self._by])
             .withColumn("dist", distance(PROBE, TARGET))
             .where(F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(self._limit)))
         )

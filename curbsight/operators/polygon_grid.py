@@ -9,6 +9,7 @@ if it meets an edge or if its eastward ray crosses an odd number of them. All te
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -36,6 +37,7 @@ from curbsight.operators.chains import (
 from curbsight.operators.frames import aggregate, join_where, spread, with_pinned
 from curbsight.operators.layers import each_edge, with_extent, with_feet
 from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, geometry_depth
+from curbsight.sources.clustered import in_map_order, near_boxes
 from curbsight.sources.scratch import materialize, materialize_measured
 
 # Cell sizes in degrees: about 150 feet for footprints, and about 1,200 feet for zones and districts.
@@ -72,16 +74,22 @@ class PolygonGrid:
     the results, so their names must differ from the probes' keys. A probe only meets shapes that
     equal it in the ``scope`` columns, such as a city. ``cell`` is a size, or SQL that gives one per
     row; it affects speed only. So does ``is_dense``, which says that few rows make many pairs, and keeps
-    the join on all tasks although its input is small.
+    the join on all tasks although its input is small. A grid ``for_batches`` is stored in map order, and
+    each join with stored points or segments reads only the part around them.
 
     Every join gives one row of scope, ``key`` and shape columns per probe and shape that touch.
     Scope and ``key`` together must be unique among the probes.
     """
 
     def __init__(
-        self, polygons: DataFrame, cell: float | str = FOOTPRINT_CELL, scope: Sequence[str] = (), is_dense: bool = False
+        self,
+        polygons: DataFrame,
+        cell: float | str = FOOTPRINT_CELL,
+        scope: Sequence[str] = (),
+        is_dense: bool = False,
+        for_batches: bool = False,
     ):
-        self.scope, self._is_dense = list(scope), is_dense
+        self.scope, self._is_dense, self._for_batches = list(scope), is_dense, for_batches
         self.shape_columns = [name for name in polygons.columns if name != "geom" and name not in scope]
         across, upward = (
             f"(floor({high} / pow(2, _level)) - floor({low} / pow(2, _level)) + 1)" for low, high in zip(*RAY_BOX)
@@ -92,6 +100,8 @@ class PolygonGrid:
             smallest_ring="min(_extent)",
             filed_edges=f"coalesce(sum((size(_xs) - 1) * {across} * {upward}), 0)",
         )
+        if for_batches:
+            self._chains = in_map_order(self._chains, CHAIN_BOX[0])
         self.is_empty = not stats["levels"]
         self._levels = sorted(stats["levels"]) or [0]
         self._finest_cell = 2.0 ** self._levels[0]
@@ -105,7 +115,8 @@ class PolygonGrid:
         """
         depth, full_key = geometry_depth(layer), [*self.scope, *key]
         if depth == POINT_DEPTH:
-            return self._join_points(layer, full_key, few=at_most * len(self._levels) <= BROADCAST_PROBES)
+            few = at_most * len(self._levels) <= BROADCAST_PROBES
+            return self._around(layer, GEOM, GEOM)._join_points(layer, full_key, few)
         touching = self.join_outlines(layer, key)
         if depth == LINE_DEPTH or self.is_empty:
             return touching
@@ -150,13 +161,14 @@ class PolygonGrid:
             .selectExpr("*", f"{share} AS _share")
             .selectExpr("*", "0 AS _ray", *START.alias(FROM), *START.towards(END, "_share").alias(TO))
         )
+        shapes = self._around(segments.rows, *geometry.corners(segments.start, segments.end))
         if cells > FEW_CELLS and min(stretch, segments.longest) > leg:
             is_long = F.expr(length) > leg
-            probes = probes.where(~is_long).unionByName(self._legs_near_shapes(spread(probes.where(is_long), *key)))
+            probes = probes.where(~is_long).unionByName(shapes._legs_near_shapes(spread(probes.where(is_long), *key)))
         # A segment lies in at most four cells per cell of its length, and four more.
         few = 4 * (cells + segments.count) * len(self._levels) <= BROADCAST_PROBES
         crossing = geometry.line_may_cross_box(START, END, *RAY_BOX)
-        near = self._chains_near(self._in_cells(probes), *geometry.corners(START, END), crossing, few)
+        near = shapes._chains_near(self._in_cells(probes), *geometry.corners(START, END), crossing, few)
         return self._touching(near, key, START, END)
 
     def gaps(self, points: DataFrame, crs: int | Projection, reach: float, key: Sequence[str] = ("gid",)) -> DataFrame:
@@ -182,6 +194,14 @@ class PolygonGrid:
         near = walls.withColumn("gap", geometry.edge_distance(at, *_EDGE)).where(F.col("gap") <= reach)
         return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
 
+    def _around(self, probes: DataFrame, low: XY, high: XY) -> PolygonGrid:
+        """The part of this grid that must be read for probes within their boxes from ``low`` to ``high``."""
+        if not self._for_batches:
+            return self
+        part = copy.copy(self)
+        part._chains = near_boxes(self._chains, RAY_BOX, probes, low, high)
+        return part
+
     def _join_points(self, points: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
         probes = self._on_levels(points.selectExpr(*key, *GEOM.alias(START), "0 AS _ray"))
         probes = probes.selectExpr("*", f"{grid.cell_of(START, '_size', '_grid')} AS cell")

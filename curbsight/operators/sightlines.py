@@ -35,9 +35,9 @@ _GROWTH = 16
 FEW_LINES = 2000
 
 
-def footprint_grid(buildings: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
+def footprint_grid(buildings: DataFrame, scope: Sequence[str] = (), for_batches: bool = False) -> PolygonGrid:
     """Lay out footprints as shapes with ``building_gid`` and their number of stacked ``copies``."""
-    return PolygonGrid(fold_copies(buildings, "building_gid", scope), FOOTPRINT_CELL, scope)
+    return PolygonGrid(fold_copies(buildings, "building_gid", scope), FOOTPRINT_CELL, scope, for_batches=for_batches)
 
 
 def with_hits(

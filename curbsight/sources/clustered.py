@@ -6,19 +6,24 @@ maximum that Parquet keeps for each row group and page then do the work of a spa
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.formula import double
 from curbsight.functions.geometry import GEOM, XY, bounds
-from curbsight.operators.frames import with_pinned
+from curbsight.operators.frames import aggregate, with_pinned
 from curbsight.schemas import BOX_COLUMNS, POINT_DEPTH, geometry_depth
+from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import Change
 
 _BITS_PER_AXIS = 28
 _FINE_STATISTICS = {"parquet.block.row.count.limit": "65536", "parquet.page.row.count.limit": "512"}
+_AROUND_BOXES = {"min_x": "min(min_x)", "min_y": "min(min_y)", "max_x": "max(max_x)", "max_y": "max(max_y)"}
+# A batch's extent is cut into this many strips each way, and each part that has rows gets a window of its own.
+_STRIPS = 4
 
 
 class MapWindow(NamedTuple):
@@ -37,6 +42,11 @@ class MapWindow(NamedTuple):
         """Whether a position lies in this window."""
         return F.col(position.x).between(self.min_x, self.max_x) & F.col(position.y).between(self.min_y, self.max_y)
 
+    def meets(self, low: XY, high: XY) -> Column:
+        """Whether the box from ``low`` to ``high`` shares a point with this window."""
+        across = (F.col(low.x) <= self.max_x) & (F.col(high.x) >= self.min_x)
+        return across & (F.col(low.y) <= self.max_y) & (F.col(high.y) >= self.min_y)
+
 
 def z_order(lon: str, lat: str) -> Column:
     """A sort key that is mostly similar for nearby positions. It resolves about half a foot."""
@@ -66,13 +76,38 @@ def in_window(layer: DataFrame, window: MapWindow) -> DataFrame:
     if depth == POINT_DEPTH and not has_boxes:
         return layer.where(window.holds(GEOM))
     boxed = layer if has_boxes else layer.select("*", *bounds("geom", depth))
-    west, south, east, north = map(double, window)
-    overlaps = f"min_x <= {east} AND max_x >= {west} AND min_y <= {north} AND max_y >= {south}"
-    return boxed.where(overlaps).select(*layer.columns)
+    return boxed.where(window.meets(XY.named("min"), XY.named("max"))).select(*layer.columns)
 
 
 def window_around(layer: DataFrame) -> MapWindow | None:
     """The bounding box of a whole layer, or None if it has no geometry."""
-    boxes = layer.select(*bounds("geom", geometry_depth(layer)))
-    box = boxes.selectExpr("min(min_x)", "min(min_y)", "max(max_x)", "max(max_y)").first()
+    return _window_of(layer.select(*bounds("geom", geometry_depth(layer))))
+
+
+def in_map_order(rows: DataFrame, position: XY) -> DataFrame:
+    """Store working rows by a ``position`` in degrees, so that :func:`near_boxes` can skip most of them."""
+    keyed = with_pinned(rows, _z=z_order(*position))
+    ordered = keyed.repartitionByRange("_z", F.xxhash64(*rows.columns)).sortWithinPartitions("_z")
+    return materialize(ordered.drop("_z"), options=_FINE_STATISTICS)
+
+
+def near_boxes(stored: DataFrame, box: tuple[XY, XY], batch: DataFrame, low: XY, high: XY) -> DataFrame:
+    """Leave out stored rows whose ``box`` is far from all in the batch, by a filter that reaches the scan.
+
+    The batch's boxes go from ``low`` to ``high``. It is read twice, and should be stored too.
+    """
+    boxes = batch.selectExpr(*low.alias(XY.named("min")), *high.alias(XY.named("max"))).dropna()
+    whole = _window_of(boxes)
+    if whole is None:
+        return stored.where("false")
+    strips = {
+        "across": F.width_bucket("min_x", F.lit(whole.min_x), F.lit(whole.max_x), _STRIPS),
+        "upward": F.width_bucket("min_y", F.lit(whole.min_y), F.lit(whole.max_y), _STRIPS),
+    }
+    windows = aggregate(boxes.withColumns(strips), list(strips), **_AROUND_BOXES).drop(*strips).collect()
+    return stored.where(reduce(operator.or_, (MapWindow(*window).meets(*box) for window in windows)))
+
+
+def _window_of(boxes: DataFrame) -> MapWindow | None:
+    box = boxes.selectExpr(*_AROUND_BOXES.values()).first()
     return None if box[0] is None else MapWindow(*box)

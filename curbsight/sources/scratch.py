@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -42,12 +42,17 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` now and return a frame that reads the stored rows, in its own session or in ``spark``."""
+def materialize(
+    df: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute ``df`` now and return a frame that reads the stored rows, in its own session or in ``spark``.
+
+    ``options`` are passed to the Parquet writer.
+    """
     spark = spark or df.sparkSession
     path = scratch_path(spark)
     # Keys and coordinates hardly repeat, so building dictionaries for them is wasted work.
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    df.write.option("parquet.enable.dictionary", "false").options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

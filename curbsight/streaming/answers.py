@@ -45,12 +45,12 @@ def stream_crawl_progress(
     ``late`` if it arrived more than an hour after it was fetched. Returns the ``crawl_progress`` table.
     """
     points, neighborhoods = read_tables(spark, data_dir, "request_points", "neighborhoods")
-    placed = materialize(first_neighborhoods(points, neighborhoods, "req_gid"))
+    placed = in_key_order(materialize(first_neighborhoods(points, neighborhoods, "req_gid")), "req_gid")
     out, table = TableFolder(spark, out_dir), "crawl_progress"
 
     def changes(results: DataFrame) -> Tables:
-        dated = results.selectExpr("*", f"{_UTC_DAY} AS crawl_day")
-        per_point = aggregate(dated, ["req_gid", "crawl_day"], **_PROGRESS_COUNTS).join(placed, "req_gid", "left")
+        dated, nearby = results.selectExpr("*", f"{_UTC_DAY} AS crawl_day"), near_keys(placed, results, "req_gid")
+        per_point = aggregate(dated, ["req_gid", "crawl_day"], **_PROGRESS_COUNTS).join(nearby, "req_gid", "left")
         sums = {name: f"sum({name})" for name in _PROGRESS_COUNTS}
         return {table: accumulate(per_point, out, table, ["hood_gid", "crawl_day"], **sums)}
 

@@ -57,7 +57,8 @@ def stream_clean_addresses(
     a reason. Returns the ``building_addresses`` table: per building the address of its record with the
     highest gid, its number of ``records`` and their latest edit.
     """
-    screen = AddressScreen(*read_tables(spark, data_dir, "neighborhoods", "landuse_raw", "buildings"), allowed)
+    layers = read_tables(spark, data_dir, "neighborhoods", "landuse_raw", "buildings")
+    screen = AddressScreen(*layers, allowed, for_batches=True)
     out, table = TableFolder(spark, out_dir), "building_addresses"
 
     def changes(records: DataFrame) -> Tables:
@@ -96,7 +97,9 @@ def stream_nearest_points(
     """
     points, buildings = read_tables(spark, data_dir, "request_points", "buildings")
     footprints, viewpoints = side_by_side(
-        spark, lambda: footprint_grid(buildings), lambda: PointGrid(materialize(as_viewpoints(points, crs)), "req_gid")
+        spark,
+        lambda: footprint_grid(buildings, for_batches=True),
+        lambda: PointGrid(materialize(as_viewpoints(points, crs)), "req_gid", for_batches=True),
     )
     out, table = TableFolder(spark, out_dir), "nearest_points"
 

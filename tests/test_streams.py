@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbsight.operators.nearest import PROBE, TARGET, PointGrid
+from curbsight.operators.sightlines import footprint_grid
+from curbsight.sources.clustered import in_map_order, near_boxes
 from curbsight.sources.tables import TableFolder
 from curbsight.streaming import answers, arrivals
 from curbsight.streaming.runner import StreamOptions, in_key_order, near_keys
 from tests.stated_jobs import STATED_JOBS
-from tests.support import assert_same_table, at, frame, rows, stated, values, write_tables
+from tests.support import assert_same_table, at, box, frame, rows, stated, values, write_tables
 
 SOURCES = {
     arrivals.stream_layer_arrivals: "layer_files",
@@ -73,6 +76,30 @@ def test_a_batch_reads_only_the_stored_keys_near_its_own(spark):
     assert "PushedFilters: [Or(" in near._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_batch_reads_only_the_map_around_each_of_its_clusters(spark):
+    lattice = spark.range(10_000).selectExpr("id", "id % 100 / 4D AS tx", "id DIV 100 / 4D AS ty")
+    batch = frame(spark, "px double, py double", [(0.25, 0.0), (0.75, 0.0), (20.0, 20.0), (None, None)])
+    near = near_boxes(in_map_order(lattice, TARGET), (TARGET, TARGET), batch, PROBE, PROBE).select("id")
+    assert values(near) == [1, 2, 3, 8080]
+    assert "PushedFilters: [Or(" in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_deep_inside_a_shape_finds_it_without_reading_the_whole_layer(spark):
+    buildings = frame(spark, "buildings", [(1, box(0, 0, 900, 900)), (2, box(5000, 0, 5010, 10))])
+    home = frame(spark, "addresses", [(7, "1 ELM ST", at(450, 450))])
+    touched = footprint_grid(buildings, for_batches=True).join(home)
+    assert rows(touched, "gid", "building_gid") == [(7, 1)]
+    plan = spark._jvm.PythonSQLUtils.explainString(touched._jdf.queryExecution(), "formatted")
+    assert "LessThanOrEqual(_ring_west" in plan
+
+
+def test_a_batch_finds_nearest_points_beside_and_far_beyond_its_own_area(spark):
+    targets = spark.range(200).selectExpr("id", "id * 100D AS tx", "0D AS ty")
+    batch = frame(spark, "probe int, px double, py double", [(1, 130.0, 90.0), (2, 7010.0, 50_000.0), (3, -9e4, 0.0)])
+    found = PointGrid(targets, "id", for_batches=True).nearest(batch, ["probe"], at_most=3)
+    assert rows(found, "probe", "id") == [(1, 1), (2, 70), (3, 0)]
+
+
 def test_a_layer_is_incomplete_without_its_dbf_and_unplaced_without_a_code(spark, tmp_path):
     files = {"a/x.shp": 3734, "a/x.shx": 3734, "b/x.shp": 3734, "b/x.shx": 3734, "b/x.dbf": None, "c/x.geojsonl": 4326}
     delivered = [(name, name[0], "x", srid, b"abc") for name, srid in files.items()]
