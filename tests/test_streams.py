@@ -77,9 +77,9 @@ def test_a_batch_reads_only_the_stored_keys_near_its_own(spark):
 
 
 def test_a_batch_reads_only_the_map_around_each_of_its_clusters(spark):
-    lattice = spark.range(10_000).selectExpr("id", "id % 100 / 4D AS tx", "id DIV 100 / 4D AS ty")
+    lattice = spark.range(10_000).selectExpr("id AS gid", "id % 100 / 4D AS tx", "id DIV 100 / 4D AS ty")
     batch = frame(spark, "px double, py double", [(0.25, 0.0), (0.75, 0.0), (20.0, 20.0), (None, None)])
-    near = near_boxes(in_map_order(lattice, TARGET), (TARGET, TARGET), batch, PROBE, PROBE).select("id")
+    near = near_boxes(in_map_order(lattice, TARGET), (TARGET, TARGET), batch, PROBE, PROBE)
     assert values(near) == [1, 2, 3, 8080]
     assert "PushedFilters: [Or(" in near._jdf.queryExecution().executedPlan().toString()
 
