@@ -20,7 +20,7 @@ from curbsight.functions.geometry import XY, box_distance, distance, distance_ra
 from curbsight.operators import grid
 from curbsight.operators.frames import aggregate, join_summary, join_where, with_pinned
 from curbsight.sources.clustered import in_map_order, near_boxes
-from curbsight.sources.scratch import materialize, materialize_measured
+from curbsight.sources.scratch import materialize, materialize_counted, materialize_measured
 
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
 BOX_OF_TARGETS = {"_west": "min(tx)", "_east": "max(tx)", "_south": "min(ty)", "_north": "max(ty)"}
@@ -38,9 +38,11 @@ FEW_BOX_TESTS = 20_000_000
 # Covers distances that tie at six decimals, and rounding.
 _TIE = 2e-6
 _SMALLEST_LEAF = 1e-6
+# The grid of the crowded leaves is this many times finer.
+_REFINEMENT = 64
 # The columns of a box, and how each follows from those of the box's parts.
 _BOX = {"_count": "sum", "_west": "min", "_east": "max", "_south": "min", "_north": "max"}
-_TILE = XY.named("_tile")
+_TILE, _TILE_LEVEL = XY.named("_tile"), 2
 # A target's position scaled from feet to about degrees, which is close enough to sort by.
 _IN_DEGREES = XY("tx / 364000", "ty / 364000")
 
@@ -83,7 +85,8 @@ class PointGrid:
     Most probes are settled by one equi-join with the cells around them. For the others, cells are
     grouped into ever larger bounding boxes, and the search goes from the largest to the smallest
     with one join per size, keeping only boxes that can still hold a winner. A probe miles from any
-    target thus meets a few dozen boxes instead of a district's worth of points.
+    target thus meets a few dozen boxes instead of a district's worth of points. The targets of crowded
+    boxes have a finer grid of their own, which only the probes that need such a box go on to search.
 
     Distances that tie at six decimals go to the lowest ``target_id``. A grid ``for_batches`` is stored in
     map order, and each search for stored probes reads only the targets around them or in their best boxes.
@@ -106,8 +109,10 @@ class PointGrid:
             reach = limit
         self._targets, self._target_id, self._by, self._k, self._limit = targets, target_id, list(by), k, float(limit)
         # The sides of the smallest boxes, of the first search's cells, and of the tiles that share a box search.
-        self._reach, self._leaf, self._cell, self._tile = reach, 2.0 * reach, 4.0 * reach, 8.0 * reach
+        self._reach, self._leaf, self._cell = reach, 2.0 * reach, 4.0 * reach
+        self._tile, self._crowd = self._leaf * 2**_TILE_LEVEL, max(CROWD, k)
         self._crowded_cells: DataFrame | None = None
+        self._finer: PointGrid | None = None
         self._build_leaves()
         if self._stats["fullest"] > CROWD:
             self._thin_out_crowds()
@@ -166,19 +171,21 @@ class PointGrid:
         )
 
     def _thin_out_crowds(self) -> None:
-        """Drop coincident targets that can never win, then split the leaves until all are small."""
+        """Drop coincident targets that can never win, then give the leaves that stay crowded a finer grid."""
         same_spot = Window.partitionBy(*TARGET, *self._by).orderBy(self._target_id)
         ranked = self._targets.withColumn("_rank", F.row_number().over(same_spot))
         self._targets = materialize(ranked.where(f"_rank <= {self._k}").drop("_rank"))
         self._build_leaves()
-        crowd, reach = max(CROWD, self._k), double(self._reach)
-        if self._stats["fullest"] > crowd:
-            low, high = BOX_CORNERS[0].shifted(f"-{reach}"), BOX_CORNERS[1].shifted(reach)
-            reached = grid.box_cells(self._leaves.where(f"_count > {crowd}"), low, high, double(self._cell))
-            self._crowded_cells = materialize(reached.select("cell", *self._by).distinct())
-        while self._stats["fullest"] > crowd and self._leaf > _SMALLEST_LEAF:
-            self._leaf /= 64
-            self._build_leaves()
+        if self._stats["fullest"] <= self._crowd:
+            return
+        crowded, reach = self._leaves.where(f"_count > {self._crowd}"), double(self._reach)
+        low, high = BOX_CORNERS[0].shifted(f"-{reach}"), BOX_CORNERS[1].shifted(reach)
+        reached = grid.box_cells(crowded, low, high, double(self._cell))
+        self._crowded_cells = materialize(reached.select("cell", *self._by).distinct())
+        if self._leaf > _SMALLEST_LEAF:
+            members = self._in_leaves(self._targets).join(crowded, ["_i", "_j", *self._by], "semi")
+            members = materialize(members.select(*self._targets.columns))
+            self._finer = PointGrid(members, self._target_id, self._by, self._k, self._limit, self._reach / _REFINEMENT)
 
     def _targets_nearby(self, probes: DataFrame, within: float, few_probes: bool) -> DataFrame:
         """Each probe with the targets ``within`` reach of it, or with nulls. Probes by a crowd get nulls.
@@ -213,28 +220,41 @@ class PointGrid:
             boxes = self._descend(spots, [self._top_level(), 0], slack=slack)
         else:
             boxes = self._leaves_by_tile(spots, slack)
-        if self._for_batches:
+        if self._for_batches or self._finer:
             boxes = materialize(boxes)
-        candidates = (
+        candidates = self._search_crowds(boxes, spot) if self._finer else self._open_leaves(boxes)
+        return closest_per_key(candidates, spot, self._target_id, self._k)
+
+    def _open_leaves(self, boxes: DataFrame) -> DataFrame:
+        """Replace each row's leaf by those of its targets that lie within the bound."""
+        return (
             boxes.join(self._in_leaves(self._targets_in(boxes, *BOX_CORNERS)), ["_i", "_j", *self._by])
             .withColumn("dist", distance(PROBE, TARGET))
             .where(F.col("dist") <= F.least(F.col("_bound") + _TIE, F.lit(self._limit)))
+            .drop("_i", "_j", "_bound", *_BOX)
         )
-        return closest_per_key(candidates.drop("_i", "_j", "_bound", *_BOX), spot, self._target_id, self._k)
+
+    def _search_crowds(self, boxes: DataFrame, spot: Sequence[str]) -> DataFrame:
+        """As :meth:`_open_leaves`, but of the crowded leaves take only the winners that the finer grid finds."""
+        is_crowded = F.col("_count") > self._crowd
+        candidates = self._open_leaves(boxes.where(~is_crowded))
+        by_crowds, count = materialize_counted(boxes.where(is_crowded).select(*spot).distinct())
+        if not count:
+            return candidates
+        # Any slack was used up in choosing the leaves.
+        return candidates.unionByName(self._finer._search_boxes(by_crowds, count, EXACT).drop("place"))
 
     def _leaves_by_tile(self, spots: DataFrame, slack: Slack) -> DataFrame:
         """Search the boxes larger than a tile once for all positions in it, so a probe's cost stays flat."""
-        tile, tile_level = double(self._tile), round(math.log2(self._tile / self._leaf))
+        tile = double(self._tile)
         centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
         tiled = spots.selectExpr("*", *centre.alias(_TILE))
         tiles = tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct()
-        levels = range(tile_level, max(self._top_level(), tile_level + 1) + 3, 3)[::-1]
+        levels = range(_TILE_LEVEL, max(self._top_level(), _TILE_LEVEL + 1) + 3, 3)[::-1]
         around = self._descend(tiles, levels, radius=0.71 * self._tile)
         boxes = join_summary(tiled, around.withColumnsRenamed(dict(zip(PROBE, _TILE))), [*_TILE, *self._by])
         boxes = self._keep_promising(boxes.drop(*_TILE), spots.columns, slack=slack)
-        for level, lower in pairwise(range(tile_level, -1, -2)):
-            boxes = self._keep_promising(self._open_boxes(boxes, level, lower), spots.columns, slack=slack)
-        return boxes
+        return self._keep_promising(self._open_boxes(boxes, _TILE_LEVEL, 0), spots.columns, slack=slack)
 
     def _top_level(self) -> int:
         """The lowest level on which two boxes reach across all targets."""

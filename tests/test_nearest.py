@@ -84,6 +84,17 @@ def test_slack_stays_within_its_bound(spark, far_search):
         assert dist <= 1.1 * candidates[0][0] + 10
 
 
+def test_a_crowd_adds_no_join_for_probes_that_do_not_need_it(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "FEW_BOX_TESTS", 0)
+    spots = frame(spark, PROBES, [(1, "A", 6e6, 0.0)]).drop("probe")
+
+    def joins(targets):
+        found = PointGrid(frame(spark, TARGETS, targets), "target", ["name"])._search_boxes(spots, 1, nearest.EXACT)
+        return found._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    assert joins([*TOWNS, *((-1 - number, *spot) for number, *spot in CROWDS)]) <= joins(TOWNS)
+
+
 def test_narrowing_keeps_every_winner(spark):
     district = scatter(5, (30, 1500.0, 10.0, 20))
     kept = rows(possible_winners(frame(spark, TARGETS, TOWNS), frame(spark, PROBES, district), ["name"]))
