@@ -33,7 +33,7 @@ from curbsight.llm.columns import document_key, private_name, text_of
 from curbsight.llm.joins import join_skewed
 from curbsight.operators.components import connected_components, merge_roots
 from curbsight.operators.frames import aggregate, spread
-from curbsight.sources.scratch import materialize, materialize_counted
+from curbsight.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _BITS, _SEED = 64, 42
 _HASHES_AT_ONCE = 1 << 15
@@ -84,11 +84,17 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     """Keep exactly one row, unchanged, of each group of :func:`near_duplicate_groups`.
 
     It is the row with the lowest ``doc_id``. Null ids rank last, a hash of the text decides between equal
-    ids, and of repeated rows one stays.
+    ids, and of repeated rows one stays. Texts are shuffled once, after each task has dropped its own repeats.
     """
+    fates = aggregate(_grouped(docs, settings), ["document"], stays="bool_or(document = leader)", repeats="count(*)")
+    fates, found = materialize_measured(fates, repeated="count_if(repeats > 1)")
     key = private_name("key")
-    leaders = _grouped(docs, settings).where("document = leader").select(F.col("leader").alias(key))
-    return docs.withColumn(key, document_key()).join(leaders, key, "semi").dropDuplicates([key]).drop(key)
+    leaders = fates.where("stays").select(F.col("document").alias(key))
+    # Stored fields are nullable. If the join had to cast the key to match, it would shuffle the texts anew.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    # Dropping repeats sorts the texts, as a merge join would. Neither is needed where every row is unique.
+    unique = keyed.dropDuplicates([key]) if found["repeated"] else keyed
+    return unique.join(leaders.hint("shuffle_hash"), key).drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, count: int, settings: SimHashSettings = SimHashSettings()) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 
 from curbsight.llm import jobs
 from curbsight.llm.joins import join_skewed
-from curbsight.llm.simhash import SimHashSettings, link_fingerprints, near_duplicate_groups
+from curbsight.llm.simhash import SimHashSettings, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.corpus import ODD_DOCS, ascii_lower, documents, ordered, prose, sample_rows, write_corpus
 from tests.support import frame, rows, spark_settings
 
@@ -73,6 +73,18 @@ def test_no_link_is_lost_in_any_grid_or_crowd(spark, settings, assumed_count):
     assert groups(values, links) == groups(values, close_pairs(values, settings.max_distance))
 
 
+@pytest.mark.parametrize("repeats", [1, 50])
+def test_dropping_shuffles_the_texts_once(spark, repeats):
+    kept = [(1, prose(1, 80)), (3, prose(2, 80)), (4, None), (None, prose(3, 80))]
+    docs = documents(spark, [*kept, (2, prose(1, 80)), (None, prose(2, 80)), (5, "")] * repeats)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        left = drop_near_duplicates(docs)
+        # One exchange is for the texts, the other for the keys that stay.
+        assert left._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert left.columns == docs.columns
+        assert rows(left, "doc_id", "text") == ordered(kept)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
