@@ -12,24 +12,23 @@ All words take their steps together, as NumPy arrays.
 from __future__ import annotations
 
 import sys
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 
 # Pieces are numbered by rising length, after these two: no piece at all, and a character that is no piece.
 NOTHING, FOREIGN = 0, 1
 
-_CACHED_PAIRS = 1 << 18
+# The slots that remember whether a pair is compatible. A prime number of them spreads the pairs evenly.
+PAIR_SLOTS = 524_287
 _NO_MERGE = float("-inf")
 
 
 class Splitter:
     """Splits words by the merge ``scores`` of pieces. No piece has a space, and each of its characters is a piece."""
 
-    def __init__(self, scores: dict[str, float]):
+    def __init__(self, scores: dict[str, float], pair_slots: int = PAIR_SLOTS):
         self.pieces = pieces = ["", " ", *sorted(scores, key=len)]
         numbers = {piece: number for number, piece in enumerate(pieces)}
         self._length = np.array([len(piece) for piece in pieces])
@@ -44,13 +43,9 @@ class Splitter:
                 prefixes = (piece[:length] for length in reversed(range(len(piece))))
                 self._shorter[numbers[piece]] = numbers[next(filter(numbers.__contains__, prefixes))]
         self._automaton.make_automaton()
-
-        @lru_cache(_CACHED_PAIRS)
-        def is_compatible(pair: int) -> bool:
-            before, piece = pieces[pair // len(pieces)], pieces[pair % len(pieces)]
-            return merge(before + piece, scores) == ([before, piece] if before else [piece])
-
-        self._is_compatible = is_compatible
+        self._scores = scores
+        # A slot holds the last pair that fell into it, with the verdict as its lowest bit.
+        self._judged = np.full(pair_slots, -1, np.int64)
 
     def split(self, words: str) -> tuple[np.ndarray, np.ndarray]:
         """For non-empty words that are each followed by a space: all their pieces' numbers, and where each ends."""
@@ -87,9 +82,18 @@ class Splitter:
         return longest
 
     def _compatible(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        pairs = pa.array(before * len(self.pieces) + piece).dictionary_encode()
-        verdicts = np.fromiter(map(self._is_compatible, pairs.dictionary.to_numpy().tolist()), bool)
-        return verdicts[pairs.indices.to_numpy()]
+        pairs = before * len(self.pieces) + piece
+        judged = self._judged[pairs % len(self._judged)]
+        missed = np.flatnonzero(judged >> 1 != pairs)
+        if len(missed):
+            new, place = np.unique(pairs[missed], return_inverse=True)
+            verdicts = new << 1 | np.fromiter(map(self._survives_merging, new.tolist()), bool)
+            self._judged[new % len(self._judged)], judged[missed] = verdicts, verdicts[place]
+        return judged & 1 == 1
+
+    def _survives_merging(self, pair: int) -> bool:
+        before, piece = self.pieces[pair // len(self.pieces)], self.pieces[pair % len(self.pieces)]
+        return merge(before + piece, self._scores) == ([before, piece] if before else [piece])
 
 
 def merge(text: str, scores: dict[str, float]) -> list[str]:

@@ -22,7 +22,8 @@ from curbsight.llm.batches import flat_bytes, map_slices
 from curbsight.llm.columns import text_of
 from curbsight.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 
-_SLICE_BYTES = 6 << 20
+# A larger slice repeats more of its words, but encoding it takes about thirty times its size in memory.
+_SLICE_BYTES = 3 << 20
 _ID_BYTES = 4
 _IDS = pa.list_(pa.int32())
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")

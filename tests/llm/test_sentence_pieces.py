@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbsight.llm import jobs
-from curbsight.llm.backtracking import Splitter, merge
+from curbsight.llm.backtracking import PAIR_SLOTS, Splitter, merge
 from curbsight.llm.piece_model import PieceModel
 from curbsight.llm.sentence_pieces import Decoder, Encoder, decode, encode
 from tests.llm.corpus import ODD_DOCS, documents, ordered, piece_model_path, sample_rows, write_corpus
@@ -29,14 +29,15 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_file=piece_model_path(), add_bos=True, add_eos=True)
 
 
+@pytest.mark.parametrize("pair_slots", [PAIR_SLOTS, 3], ids=["roomy cache", "colliding cache"])
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(
     st.dictionaries(st.text("abc", min_size=2, max_size=5), st.integers(0, 4), max_size=25),
     st.lists(st.text("abc", min_size=1, max_size=30), min_size=1, max_size=8),
 )
-def test_backtracking_equals_merging_for_any_vocabulary_with_ties(longer_pieces, words):
+def test_backtracking_equals_merging_for_any_vocabulary_with_ties(pair_slots, longer_pieces, words):
     scores = dict.fromkeys("abc", 0) | longer_pieces
-    splitter = Splitter(scores)
+    splitter = Splitter(scores, pair_slots)
     numbers, _ = splitter.split("".join(f"{word} " for word in words))
     assert [splitter.pieces[number] for number in numbers] == [part for word in words for part in merge(word, scores)]
 
