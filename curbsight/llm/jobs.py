@@ -91,8 +91,7 @@ def encode_and_decode(docs: DataFrame, model_path: str | None = None) -> DataFra
     The model is by default ``PIECE_MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
     model = PieceModel.load(model_path or Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE)
-    encoded = sentence_pieces.encode(docs, model, packed=True).select("doc_id", "ids")
-    return sentence_pieces.decode(encoded, model).selectExpr(
+    return sentence_pieces.round_trip(docs, model, packed=True).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

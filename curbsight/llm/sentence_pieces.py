@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType
 
 from curbsight.llm.backtracking import FOREIGN, Splitter
 from curbsight.llm.batches import flat_bytes, map_slices
-from curbsight.llm.columns import text_of
+from curbsight.llm.columns import private_name, text_of
 from curbsight.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 
 # A larger slice repeats more of its words, but encoding it takes about thirty times its size in memory.
@@ -61,6 +61,23 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", map_slices(ids, decode_slices, pa.string()))
 
 
+def round_trip(docs: DataFrame, model: PieceModel, packed: bool = False) -> DataFrame:
+    """Add the ``ids`` of :func:`encode` and the ``decoded`` text that :func:`decode` makes of them.
+
+    Chaining those two takes two Python workers for each task. This takes one, and so half their memory.
+    """
+    returns = pa.struct({"ids": pa.binary() if packed else _IDS, "decoded": pa.string()})
+
+    def both_ways(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for ids in map(encoder.encode, parts):
+            yield pa.StructArray.from_arrays([_pack(ids) if packed else ids, decoder.decode(ids)], fields=list(returns))
+
+    both = private_name("both")
+    coded = docs.withColumn(both, map_slices(text_of(), both_ways, returns, _SLICE_BYTES))
+    return coded.withColumns({name: F.col(both)[name] for name in returns.names}).drop(both)
+
+
 class Encoder:
     """Turns texts into lists of ids."""
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from curbsight.llm import jobs
 from curbsight.llm.backtracking import PAIR_SLOTS, Splitter, merge
 from curbsight.llm.piece_model import PieceModel
-from curbsight.llm.sentence_pieces import Decoder, Encoder, decode, encode
+from curbsight.llm.sentence_pieces import Decoder, Encoder, decode, encode, round_trip
 from tests.llm.corpus import ODD_DOCS, documents, ordered, piece_model_path, sample_rows, write_corpus
 from tests.support import frame, rows
 
@@ -82,6 +82,16 @@ def test_arrays_of_ids_with_odd_rows(spark, model):
     assert decode(encode(documents(spark, []), model), model).isEmpty()
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_round_trip_equals_its_two_steps_and_calls_python_once(spark, model, packed, capsys):
+    docs = documents(spark, ODD_DOCS).selectExpr("*", "0 AS decoded")
+    both = round_trip(docs, model, packed)
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert both.collect() == decode(encode(docs, model, packed), model).collect()
+    assert round_trip(documents(spark, []), model, packed).isEmpty()
+
+
 def test_a_model_of_another_type_is_refused(tmp_path):
     # An appended trainer message that sets the model type to unigram.
     (tmp_path / "other.model").write_bytes(Path(piece_model_path()).read_bytes() + b"\x12\x02\x18\x01")
