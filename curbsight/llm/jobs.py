@@ -85,12 +85,17 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.train_quality_model(tables.read("documents"), tables.read("labels").where(~in_fold(QUALITY_FOLD)))
 
 
+def default_piece_model() -> Path:
+    """The file ``PIECE_MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE
+
+
 def encode_and_decode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, digests of its ids and of their decoded text, and the packed ``ids``.
 
-    The model is by default ``PIECE_MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+    The model is by default the one at :func:`default_piece_model`.
     """
-    model = PieceModel.load(model_path or Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE)
+    model = PieceModel.load(model_path or default_piece_model())
     return sentence_pieces.round_trip(docs, model, packed=True).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
