@@ -10,14 +10,15 @@ text as an empty one, takes texts of any length whole, and turns an empty table
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.llm import decontamination, jobs, line_dedup, quality, simhash
 from curbsight.session import build_session
-from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import TableFolder
+from curbsight.sources.scratch import scratch_path
+from curbsight.sources.tables import TableFolder, input_token
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,11 +73,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = TableFolder(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    The results stay in ``work_dir`` under their stages' names, and a run that was stopped goes on after its last
+    finished stage. Changed tables start it over, and another vocabulary repeats only the encoding. Without
+    ``work_dir`` they last as long as the application. A stage's working tables go as soon as it ends.
+    """
+    tables, work = TableFolder(spark, sf_dir), TableFolder(spark, work_dir or scratch_path(spark))
+    docs = tables.read("documents")
+    inputs = input_token([docs, tables.read("labels"), tables.read("benchmark")])
+    vocabulary = hashlib.sha256(jobs.default_piece_model().read_bytes()).hexdigest()[:16]
+    for name, stage in STAGES:
+        token = inputs + vocabulary if stage is encode else inputs
+        docs = work.run_stage(name, token, lambda: {name: stage(spark, docs, sf_dir)}).read(name)
     return docs
 
 
@@ -85,9 +95,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("out", help="a new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a stopped run can go on")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     arguments = parser.parse_args()
-    run(build_session(arguments.master), arguments.tables).write.parquet(arguments.out)
+    run(build_session(arguments.master), arguments.tables, arguments.work_dir).write.parquet(arguments.out)
 
 
 if __name__ == "__main__":
