@@ -1,12 +1,15 @@
 """Each stage removes what was planted for it and nothing else."""
 
 import struct
+from pathlib import Path
 
 import pytest
 import sentencepiece
 
 import corpus_pipeline
+from curbsight.llm import decontamination, jobs
 from curbsight.sources.scratch import materialize
+from curbsight.sources.tables import TableFolder
 from tests.llm.corpus import ODD_DOCS, documents, piece_model_path, prose, write_corpus
 from tests.support import rows, values
 
@@ -38,6 +41,29 @@ def test_the_run_keeps_the_clean_text_and_encodes_it(spark, folder):
     assert decoded == sorted((CLEAN | unfooted | {204: FOOTED[204], 300: COPIED[300]}).items())
 
 
+def test_a_stopped_run_goes_on_and_a_new_vocabulary_repeats_only_the_encoding(spark, folder, tmp_path, monkeypatch):
+    work, names = TableFolder(spark, tmp_path / "work"), [name for name, _ in corpus_pipeline.STAGES]
+
+    def finished():
+        return [version.stage for version in reversed(work.versions())]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(decontamination, "drop_contaminated", stop)
+        corpus_pipeline.run(spark, folder, work.path)
+    assert finished() == names[:3]
+    assert values(corpus_pipeline.run(spark, folder, work.path), "doc_id") == [*CLEAN, *FOOTED, 300]
+    assert finished() == names
+
+    # An appended field that readers ignore makes this another file.
+    (tmp_path / jobs.PIECE_MODEL_FILE).write_bytes(Path(piece_model_path()).read_bytes() + b"\x78\x01")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    corpus_pipeline.run(spark, folder, work.path)
+    assert finished() == [*names, names[-1]]
+
+
 def test_odd_rows_and_clashing_columns_pass_through_the_stages(spark, folder):
     start = documents(spark, [*ODD_DOCS, *FOOTED.items()]).selectExpr("*", "-1L AS n_chars")
     docs, sizes = start, []
