@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 from curbsight.functions.formula import double
 from curbsight.functions.names import compose_address, is_unnumbered
 from curbsight.functions.projection import Projection, measuring_projection
+from curbsight.operators.buildings import Stacks
 from curbsight.operators.frames import aggregate, join_summary, union_all
 from curbsight.operators.layers import fold_copies, keep_last_per_point
 from curbsight.operators.measures import polygon_measures
 from curbsight.operators.nearest import closest_per_key
 from curbsight.operators.polygon_grid import FOOTPRINT_CELL, ZONE_CELL, PolygonGrid
-from curbsight.operators.sightlines import footprint_grid
+from curbsight.operators.sightlines import Footprints, footprint_grid
 from curbsight.operators.zones import is_non_residential
 from curbsight.schemas import require_columns
+from curbsight.session import side_by_side
 from curbsight.settings import ADDRESS_COLUMNS, CitySettings, check_length
 from curbsight.sources.scratch import materialize
 
@@ -52,7 +55,7 @@ def one_per_centroid(addresses: DataFrame, buildings: DataFrame, scope: Sequence
 class BuildingGaps:
     """Measures how far addresses lie from footprints, up to ``reach`` in the local system's units."""
 
-    def __init__(self, buildings: DataFrame, crs: int | Projection, reach: float, scope: Sequence[str] = ()):
+    def __init__(self, buildings: Footprints, crs: int | Projection, reach: float, scope: Sequence[str] = ()):
         check_length("tolerance", reach)
         self._crs, self._reach, self._key = measuring_projection(crs), reach, [*scope, "gid"]
         self._footprints = footprint_grid(buildings, scope)
@@ -80,15 +83,15 @@ class BuildingGaps:
 class AddressScreen:
     """The three layers that decide whether an address is a home, joined to it in one pass.
 
-    Without ``neighborhoods``, no address counts as outside. A screen ``for_batches`` reads only the part of
-    the layers around the addresses that it judges.
+    Without ``neighborhoods``, no address counts as outside. ``buildings`` may be left to :meth:`with_footprints`.
+    A screen ``for_batches`` reads only the part of the layers around the addresses that it judges.
     """
 
     def __init__(
         self,
         neighborhoods: DataFrame | None,
         landuse: DataFrame,
-        buildings: DataFrame,
+        buildings: DataFrame | None,
         allowed: Sequence[str],
         scope: Sequence[str] = (),
         for_batches: bool = False,
@@ -101,6 +104,12 @@ class AddressScreen:
         distinct = fold_copies(shapes, "shape_gid", [*scope, "role"]).drop("copies")
         self._shapes = PolygonGrid(distinct, cell, scope, for_batches=for_batches)
 
+    def with_footprints(self, footprints: PolygonGrid) -> AddressScreen:
+        """This screen with buildings that were laid out for another step."""
+        screen = copy.copy(self)
+        screen._shapes = self._shapes.including(footprints, role="'house'", shape_gid="building_gid")
+        return screen
+
     def judge(self, addresses: DataFrame, at_most: float = math.inf) -> DataFrame:
         """Add ``hood_gid``, ``building_gid`` and the first rule that an address fails as ``refusal``.
 
@@ -130,20 +139,30 @@ def clean_addresses(
     buildings: DataFrame,
     settings: CitySettings,
     scope: Sequence[str] = (),
-) -> DataFrame:
-    """The addresses that pass the screen, at their building's centroid, one per point, without units.
+) -> list[DataFrame]:
+    """The addresses that pass the screen and the report of overlapping buildings, both stored.
 
-    With a ``snap_tolerance``, an address that only lacks a building takes the nearest one within it.
+    The addresses lie at their building's centroid, one per point, without units. With a ``snap_tolerance``,
+    an address that only lacks a building takes the nearest one within it. Buildings are laid out once for all steps.
     """
-    columns = [*scope, "gid", "address", "geom"]
-    screen = AddressScreen(neighborhoods, landuse, buildings, settings.residential_classes, scope)
-    judged, rescued = screen.judge(addresses.select(*columns)), []
-    if settings.snap_tolerance:
-        judged = materialize(judged)
-        gaps = BuildingGaps(buildings, settings.crs, settings.snap_tolerance, scope)
-        rescued.append(gaps.nearest_building(judged.where("refusal = 'no_building'").select(*columns)))
-    homes = union_all([judged.where("refusal IS NULL"), *rescued]).select(*columns, "building_gid")
-    return one_per_centroid(homes, buildings, scope).withColumn("address", settings.names.strip_unit("address"))
+    spark, columns = addresses.sparkSession, [*scope, "gid", "address", "geom"]
+    screen, stacks = side_by_side(
+        spark,
+        lambda: AddressScreen(neighborhoods, landuse, None, settings.residential_classes, scope),
+        lambda: Stacks(buildings, scope),
+    )
+
+    def clean() -> DataFrame:
+        judged, rescued = screen.with_footprints(stacks.footprints).judge(addresses.select(*columns)), []
+        if settings.snap_tolerance:
+            judged = materialize(judged)
+            gaps = BuildingGaps(stacks.footprints, settings.crs, settings.snap_tolerance, scope)
+            rescued.append(gaps.nearest_building(judged.where("refusal = 'no_building'").select(*columns)))
+        homes = union_all([judged.where("refusal IS NULL"), *rescued]).select(*columns, "building_gid")
+        placed = one_per_centroid(homes, buildings, scope)
+        return materialize(placed.withColumn("address", settings.names.strip_unit("address")))
+
+    return side_by_side(spark, clean, lambda: materialize(stacks.overlap_report()))
 
 
 def _centroids(buildings: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -21,7 +21,16 @@ from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE, TARGET, PointGrid, possible_winners
 from curbsight.operators.polygon_grid import PolygonGrid
 from curbsight.operators.radius import radius_join
-from curbsight.operators.sightlines import HOME, PAIR, VIEWPOINT, buildings_along, footprint_grid, keep_clear
+from curbsight.operators.sightlines import (
+    HOME,
+    PAIR,
+    VIEWPOINT,
+    Footprints,
+    buildings_along,
+    footprint_grid,
+    keep_clear,
+    store_sightlines,
+)
 from curbsight.operators.zones import in_neighborhood
 from curbsight.session import side_by_side
 from curbsight.settings import check_length
@@ -95,7 +104,7 @@ class Anchors:
         addresses: DataFrame,
         points: DataFrame,
         streets: DataFrame,
-        buildings: DataFrame | PolygonGrid,
+        buildings: Footprints,
         crs: int | Projection,
         scope: Sequence[str] = (),
         limit: float = math.inf,
@@ -109,7 +118,7 @@ class Anchors:
             return stored, _winners(probes, targets)
 
         def lay_out() -> PolygonGrid:
-            return buildings if isinstance(buildings, PolygonGrid) else footprint_grid(buildings, scope)
+            return footprint_grid(buildings, scope)
 
         self._footprints, (self._points, winners) = side_by_side(addresses.sparkSession, lay_out, search)
         self._clear = keep_clear(winners, self._footprints, _ANCHOR)
@@ -130,7 +139,7 @@ class Anchors:
         """Those of :meth:`pairs_within` with a clear view and a ``dist`` of at most ``max_distance``, stored."""
         check_length("max_distance", max_distance)
         near = self._around(radius).withColumn("dist", distance(PROBE, TARGET)).where(F.col("dist") <= max_distance)
-        sightlines = materialize(near.select(*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist").distinct())
+        sightlines = store_sightlines(near.select(*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist").distinct())
         return keep_clear(sightlines, self._footprints).select(*self._scope, "req_gid", "addr_gid", "dist")
 
     def _around(self, radius: float) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,14 +58,19 @@ _EDGE = XY.named("_tail"), XY.named("_head")
 class Segments:
     """Rows that each hold a segment from ``start`` to ``end``, measured so that a join can choose its method.
 
-    ``total`` and ``longest`` are lengths along the longer axis. Measuring reads the rows once more.
+    ``total`` and ``longest`` are lengths along the longer axis. With ``store`` the rows are written and measured
+    in one pass. Otherwise they should be stored already, and are read once more.
     """
 
-    def __init__(self, rows: DataFrame, start: XY, end: XY):
-        self.rows, self.start, self.end = rows, start, end
+    def __init__(self, rows: DataFrame, start: XY, end: XY, store: bool = False):
         length = geometry.segment_extent(start, end)
-        measures = rows.selectExpr(*(f"coalesce({how}({length}), 0)" for how in ("count", "sum", "max")))
-        self.count, self.total, self.longest = measures.first()
+        measures = {how: f"coalesce({how}({length}), 0)" for how in ("count", "sum", "max")}
+        if store:
+            rows, found = materialize_measured(rows, **measures)
+        else:
+            found = aggregate(rows, [], **measures).first()
+        self.rows, self.start, self.end = rows, start, end
+        self.count, self.total, self.longest = (found[how] for how in measures)
 
 
 class PolygonGrid:
@@ -102,11 +108,18 @@ class PolygonGrid:
         )
         if for_batches:
             self._chains = in_map_order(self._chains, CHAIN_BOX[0])
-        self.is_empty = not stats["levels"]
-        self._levels = sorted(stats["levels"]) or [0]
-        self._finest_cell = 2.0 ** self._levels[0]
-        self._smallest_ring = stats["smallest_ring"]
-        self._small = stats["filed_edges"] <= BROADCAST_EDGES
+        self._size_up([stats])
+
+    def including(self, other: PolygonGrid, **shape_columns: str) -> PolygonGrid:
+        """A grid that also holds the shapes of ``other``, which are not laid out again.
+
+        Both have the same scope. ``shape_columns`` is SQL that makes this grid's columns from the other's.
+        """
+        renamed = other._chains.withColumns({name: F.expr(sql) for name, sql in shape_columns.items()})
+        both = copy.copy(self)
+        both._chains = self._chains.union(renamed.select(*self._chains.columns))
+        both._size_up(self._layer_stats + other._layer_stats)
+        return both
 
     def join(self, layer: DataFrame, key: Sequence[str] = ("gid",), at_most: float = math.inf) -> DataFrame:
         """Join a layer whose ``geom`` holds points, lines or polygons.
@@ -194,6 +207,15 @@ class PolygonGrid:
         near = walls.withColumn("gap", geometry.edge_distance(at, *_EDGE)).where(F.col("gap") <= reach)
         return aggregate(near, [*key, *self.shape_columns], gap="min(gap)")
 
+    def _size_up(self, layers: list[dict[str, Any]]) -> None:
+        """Take what the joins need to know from the figures of each stored layer of chains."""
+        filled = [stats for stats in layers if stats["levels"]]
+        self._layer_stats, self.is_empty = layers, not filled
+        self._levels = sorted({level for stats in filled for level in stats["levels"]}) or [0]
+        self._finest_cell = 2.0 ** self._levels[0]
+        self._smallest_ring = min((stats["smallest_ring"] for stats in filled), default=None)
+        self._small = sum(stats["filed_edges"] for stats in filled) <= BROADCAST_EDGES
+
     def _around(self, probes: DataFrame, low: XY, high: XY) -> PolygonGrid:
         """The part of this grid that must be read for probes within their boxes from ``low`` to ``high``."""
         if not self._for_batches:

@@ -19,7 +19,7 @@ from curbsight.operators import grid, polygon_grid
 from curbsight.operators.frames import aggregate
 from curbsight.operators.layers import fold_copies, with_extent
 from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid, Segments
-from curbsight.sources.scratch import materialize, materialize_counted
+from curbsight.sources.scratch import materialize
 
 HOME, VIEWPOINT = XY.named("addr"), XY.named("req")
 PAIR = ("addr_gid", "req_gid")
@@ -34,14 +34,26 @@ _GROWTH = 16
 # This many lines are always followed to their ends at once.
 FEW_LINES = 2000
 
+# A table of buildings, or its :func:`footprint_grid`.
+Footprints = DataFrame | PolygonGrid
+# Lines that are stored already, or the result of :func:`store_sightlines`.
+Sightlines = DataFrame | Segments
 
-def footprint_grid(buildings: DataFrame, scope: Sequence[str] = (), for_batches: bool = False) -> PolygonGrid:
-    """Lay out footprints as shapes with ``building_gid`` and their number of stacked ``copies``."""
+
+def footprint_grid(buildings: Footprints, scope: Sequence[str] = (), for_batches: bool = False) -> PolygonGrid:
+    """Lay out footprints, unless they already are, with ``building_gid`` and their number of stacked ``copies``."""
+    if isinstance(buildings, PolygonGrid):
+        return buildings
     return PolygonGrid(fold_copies(buildings, "building_gid", scope), FOOTPRINT_CELL, scope, for_batches=for_batches)
 
 
+def store_sightlines(sightlines: DataFrame) -> Segments:
+    """Store lines and measure them in the same pass."""
+    return Segments(sightlines, HOME, VIEWPOINT, store=True)
+
+
 def with_hits(
-    sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str] = PAIR, enough: int | None = None
+    sightlines: Sightlines, footprints: PolygonGrid, key: Sequence[str] = PAIR, enough: int | None = None
 ) -> DataFrame:
     """Add ``hits``, the number of building rows on each line; null if it lacks an end.
 
@@ -49,24 +61,20 @@ def with_hits(
     may be followed only until it has that many hits, so that a pair miles apart costs little more
     than a near one.
     """
-    return _follow(sightlines, footprints, key, enough, _FIRST_STRETCH)
+    segments = sightlines if isinstance(sightlines, Segments) else Segments(sightlines, HOME, VIEWPOINT)
+    return _follow(segments, footprints, key, enough, _FIRST_STRETCH)
 
 
-def judge_views(sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
+def judge_views(sightlines: Sightlines, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
     """As :func:`with_hits`, counting just far enough to tell clear lines from blocked ones."""
     return with_hits(sightlines, footprints, key, enough=MAX_HITS + 1)
 
 
-def keep_clear(sightlines: DataFrame, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
+def keep_clear(sightlines: Sightlines, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
     """The lines with a clear view."""
     return judge_views(sightlines, footprints, key).where(IS_CLEAR).drop("hits")
 
 
-def touched_footprints(sightlines: DataFrame, footprints: PolygonGrid) -> DataFrame:
-    """One row per pair and footprint on its whole sight line. ``sightlines`` should be stored."""
-    return footprints.join_segments(Segments(sightlines, HOME, VIEWPOINT), PAIR)
-
-
 def buildings_along(buildings: DataFrame, sightlines: DataFrame) -> DataFrame:
     """Leave out buildings that are too far from every line to touch it. Worth it where lines are few."""
     size = double(4 * FOOTPRINT_CELL)
@@ -85,10 +93,9 @@ def buildings_along(buildings: DataFrame, sightlines: DataFrame) -> DataFrame:
 
 
 def _follow(
-    lines: DataFrame, footprints: PolygonGrid, key: Sequence[str], enough: int | None, stretch: float
+    segments: Segments, footprints: PolygonGrid, key: Sequence[str], enough: int | None, stretch: float
 ) -> DataFrame:
     """Count hits along the first ``stretch`` of each line, then follow the undecided ones further."""
-    segments = Segments(lines, HOME, VIEWPOINT)
     little = max(polygon_grid.FEW_CELLS * FOOTPRINT_CELL, segments.count * stretch)
     if segments.count <= FEW_LINES or segments.total <= little:
         # Cutting the long lines short would save less than a further pass costs.
@@ -100,8 +107,8 @@ def _follow(
         undecided &= F.col("hits") < enough
     rest, ends = counted.where(undecided).drop("hits"), [*HOME, *VIEWPOINT]
     # Homes at one spot, such as all those misplaced at (0, 0), share their lines.
-    distinct_lines, count = materialize_counted(rest.select(*footprints.scope, *ends).distinct())
-    if not count:
+    distinct_lines = store_sightlines(rest.select(*footprints.scope, *ends).distinct())
+    if not distinct_lines.count:
         return counted
     followed = _follow(distinct_lines, footprints, ends, enough, stretch * _GROWTH if enough else math.inf)
     return counted.where(~undecided).unionByName(materialize(rest.join(followed, [*footprints.scope, *ends])))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from curbsight.functions.geometry import XY
 from curbsight.functions.names import NameRules, is_unnumbered
 from curbsight.functions.projection import TransverseMercator, local_projection
-from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import (
     BuildingGaps,
     clean_addresses,
@@ -31,7 +30,6 @@ from curbsight.operators.spatial_join import spatial_join
 from curbsight.operators.upsert import merge_delivery
 from curbsight.operators.zones import clip_to_neighborhoods, is_non_residential
 from curbsight.schemas import conform, require_columns
-from curbsight.session import side_by_side
 from curbsight.settings import ADDRESS_COLUMNS, LOCAL_CRS, RESIDENTIAL_CLASSES, CitySettings
 from curbsight.sources.linked import publish_linked
 from curbsight.sources.scratch import materialize
@@ -162,11 +160,7 @@ def clean_city_addresses(
     raw, neighborhoods, landuse, buildings, streets = read_tables(
         spark, data_dir, "addresses_raw", "neighborhoods", "landuse_raw", "buildings", "streets"
     )
-    cleaned, overlaps = side_by_side(
-        spark,
-        lambda: materialize(clean_addresses(with_address_text(raw), neighborhoods, landuse, buildings, settings)),
-        lambda: materialize(Stacks(buildings).overlap_report()),
-    )
+    cleaned, overlaps = clean_addresses(with_address_text(raw), neighborhoods, landuse, buildings, settings)
     tables = {
         "addresses": conform(cleaned, "addresses"),
         "streets": streets.withColumn("street_name", settings.names.strip_compass("street_name")),

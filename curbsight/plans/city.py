@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.projection import PerRow
-from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import clean_addresses, with_address_text
 from curbsight.operators.frames import aggregate, empty_table, join_summary, lookup, union_all
 from curbsight.operators.integrity import Audit, IntegrityError
@@ -189,24 +188,24 @@ def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) ->
     """Clean the addresses, report overlapping buildings, and place points along the repaired streets."""
     buildings = layers["buildings"]
 
-    def homes() -> DataFrame:
+    def homes_and_overlaps() -> list[DataFrame]:
         zones = layers.get("neighborhoods"), layers["landuse"]
-        return materialize(clean_addresses(layers["addresses"], *zones, buildings, settings, scope))
+        return clean_addresses(layers["addresses"], *zones, buildings, settings, scope)
 
     def streets_and_points() -> tuple[DataFrame, DataFrame]:
         renamed = layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name"))
         repaired = split_disjoint(renamed, scope)
         return repaired, place_request_points(repaired, settings.crs, settings.spacing, scope)
 
-    addresses, (streets, points), stacks = side_by_side(
-        buildings.sparkSession, homes, streets_and_points, partial(Stacks, buildings, scope)
+    (addresses, overlaps), (streets, points) = side_by_side(
+        buildings.sparkSession, homes_and_overlaps, streets_and_points
     )
     return {
         "addresses": conform(addresses, "addresses", keep=scope),
         "home_buildings": addresses.select(*scope, "gid", "building_gid"),
         "streets": conform(streets, "streets", keep=scope),
         "candidate_points": conform(points, "request_points", keep=scope),
-        "overlapping_buildings": stacks.overlap_report(),
+        "overlapping_buildings": overlaps,
     }
 
 

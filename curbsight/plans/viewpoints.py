@@ -20,8 +20,16 @@ from curbsight.operators.pairing import (
     pair_details,
     with_street_name,
 )
-from curbsight.operators.polygon_grid import PolygonGrid
-from curbsight.operators.sightlines import IS_CLEAR, PAIR, VIEWPOINT, footprint_grid, judge_views, with_hits
+from curbsight.operators.polygon_grid import PolygonGrid, Segments
+from curbsight.operators.sightlines import (
+    IS_CLEAR,
+    PAIR,
+    VIEWPOINT,
+    footprint_grid,
+    judge_views,
+    store_sightlines,
+    with_hits,
+)
 from curbsight.operators.streets import place_request_points, split_disjoint
 from curbsight.schemas import PAIRS, conform
 from curbsight.session import side_by_side
@@ -216,8 +224,8 @@ def viewpoint_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.join(choices, "addr_gid").select(*PAIR, "choices", "served")
 
 
-def _stored_sightlines(spark: SparkSession, data_dir: str) -> list[DataFrame | PolygonGrid]:
+def _stored_sightlines(spark: SparkSession, data_dir: str) -> list[Segments | PolygonGrid]:
     """The sight lines of all stored pairs, and the footprints to test them against."""
     *pairs_and_ends, buildings = read_tables(spark, data_dir, *_PAIRS_AND_ENDS, "buildings")
     sightlines = pair_details(*pairs_and_ends, how="left")
-    return side_by_side(spark, lambda: materialize(sightlines), lambda: footprint_grid(buildings))
+    return side_by_side(spark, lambda: store_sightlines(sightlines), lambda: footprint_grid(buildings))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from curbsight.functions.names import NameRules, compose_address, is_unnumbered
+from curbsight.operators import polygon_grid
 from curbsight.operators.measures import polygon_measures
 from curbsight.plans import addresses, addresses_sql
 from curbsight.schemas import SchemaError
@@ -63,6 +64,19 @@ def test_settings_change_what_counts_as_a_home(spark, town):
     assert rows(cleaned, "gid", "address") == [(2, "1 ELM UNIT B"), (3, "3 ELM"), (4, " ELM "), (6, "9 ELM")]
 
 
+def test_the_screen_the_tolerance_and_the_report_share_one_layout_of_the_buildings(spark, town, monkeypatch):
+    laid_out, cut = [], polygon_grid.ring_chains
+
+    def note_and_cut(polygons, cell):
+        laid_out.append(polygons)
+        return cut(polygons, cell)
+
+    monkeypatch.setattr(polygon_grid, "ring_chains", note_and_cut)
+    addresses.clean_city_addresses(spark, town, settings=CitySettings(snap_tolerance=5))
+    is_u_shape = f"size(geom[0][0]) = {len(U_SHAPE[0][0])}"
+    assert sum(polygons.where(is_u_shape).count() for polygons in laid_out) == 1
+
+
 def test_loading_names_a_missing_raw_column(spark, town):
     with pytest.raises(SchemaError, match="HOUSE_NO"):
         addresses.load_addresses(spark, town, columns=("HOUSE_NO", "str_name", "str_suffix"))
