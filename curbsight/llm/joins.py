@@ -1,10 +1,10 @@
-"""A join that stays even when one key holds a large share of all rows."""
+"""Joins and selections that stay even however many rows and tasks there are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 2000
@@ -15,10 +15,26 @@ def join_skewed(
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``summary`` that has one row per key, with its row count in ``weight``.
 
-    The summaries of the ``hot_keys`` heaviest keys are broadcast, so their rows are joined where they
-    lie. The others are shuffled, and none of their keys can hold more than 1 / ``hot_keys`` of the rows.
-    Both frames are read twice and should be stored tables.
+    A key is hot if it has more than 1 / ``hot_keys`` of all weight, so there are fewer than ``hot_keys`` such.
+    Their summaries are broadcast, and their rows joined where they lie. The others are shuffled.
+    Both frames are read more than once and should be stored tables.
     """
     on = list(on)
-    hot = F.broadcast(summary.where(F.col(weight) > 1).orderBy(F.desc(weight), *on).limit(hot_keys))
+    total = summary.select(F.sum(weight)).first()[0] or 0
+    hot = F.broadcast(summary.where(F.col(weight) > max(1, total // hot_keys)))
     return rows.join(hot, on).unionByName(rows.join(hot, on, "anti").join(summary, on, how))
+
+
+def lowest_hashes(rows: DataFrame, hashed: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows whose 64-bit ``hashed`` is lowest: an even draw that does not depend on partitioning.
+
+    A sort with a limit would send ``limit`` rows from every task to one. A histogram of the highest bits first
+    gives a threshold that little more than ``limit`` rows pass in all.
+    """
+    # Bins double in width from the lowest hash up, so the threshold is at most twice as high as it must be.
+    width = F.floor(F.log2(hashed.cast("double") + 2.0**63 + 1))
+    passed, last = 0, 0
+    for last, count in sorted(rows.groupBy(width).count().collect()):
+        if (passed := passed + count) >= limit:
+            break
+    return rows.where(width <= last).orderBy(hashed).limit(limit)
