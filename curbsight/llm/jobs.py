@@ -13,7 +13,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsight.llm import decontamination, language_model, line_dedup, quality, sentence_pieces, simhash, warc
+from curbsight.llm import (
+    collocations,
+    decontamination,
+    language_model,
+    licenses,
+    line_dedup,
+    merkle,
+    quality,
+    sentence_pieces,
+    simhash,
+    warc,
+)
 from curbsight.llm.columns import in_fold, text_of
 from curbsight.llm.piece_model import PieceModel
 from curbsight.sources.scratch import scratch_path
@@ -79,6 +90,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(QUALITY_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say where each document names a license outright, and which licenses its notices resemble."""
+    return licenses.scan_licenses(TableFolder(spark, data_dir).read("documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(places)) AS n_base",
+        "array_min(places.word) AS first_word",
+        "array_max(places.word) AS last_word",
+        "array_join(sort_array(array_distinct(places.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's two thousand most tightly bound phrases of two to four words."""
+    return collocations.mine_collocations(TableFolder(spark, data_dir).read("documents"))
+
+
+def verification_report(originals: DataFrame, stamped: DataFrame) -> DataFrame:
+    """Build the manifest of documents, and fold each of their ``stamped`` copies up to a root by its proof."""
+    return merkle.build_manifest(originals).verify(stamped).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(concat_ws('', path.sibling), 256) AS proof_sha256",
+        "new_root AS folded_root",
+        "verified",
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality model of a folder's labelled documents, without the fold that is held out."""
     tables = TableFolder(spark, data_dir)
