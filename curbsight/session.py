@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these, and jobs never change the session that they are given.
+# Results do not depend on any of these, and jobs leave the session as they were given it.
 RECOMMENDED = {
     # Split hot join keys, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -44,6 +45,22 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return builder.config(map=dict(config or {})).getOrCreate()
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one job's last tasks don't leave the cluster idle."""
     if len(actions) < 2:

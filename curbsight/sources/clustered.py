@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from curbsight.functions.geometry import GEOM, XY, bounds
 from curbsight.operators.frames import aggregate, with_pinned
 from curbsight.schemas import BOX_COLUMNS, POINT_DEPTH, geometry_depth
-from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import Change
+from curbsight.sources.changes import Change
+from curbsight.sources.scratch import materialize, measure
 
 _BITS_PER_AXIS = 28
-_FINE_STATISTICS = {"parquet.block.row.count.limit": "65536", "parquet.page.row.count.limit": "512"}
+FINE_STATISTICS = {"parquet.block.row.count.limit": "65536", "parquet.page.row.count.limit": "512"}
 _AROUND_BOXES = {"min_x": "min(min_x)", "min_y": "min(min_y)", "max_x": "max(max_x)", "max_y": "max(max_y)"}
 # A batch's extent is cut into this many strips each way, and each part that has rows gets a window of its own.
 _STRIPS = 4
@@ -63,7 +63,7 @@ def cluster_by_location(layer: DataFrame) -> Change:
     """The layer with its bounding boxes, arranged for writing. A pile at one spot is split by gid."""
     boxed = with_pinned(layer.select("*", *bounds("geom", geometry_depth(layer))), _z=z_order("min_x", "min_y"))
     return Change(
-        boxed.repartitionByRange("_z", "gid").sortWithinPartitions("_z", "gid").drop("_z"), options=_FINE_STATISTICS
+        boxed.repartitionByRange("_z", "gid").sortWithinPartitions("_z", "gid").drop("_z"), options=FINE_STATISTICS
     )
 
 
@@ -88,7 +88,7 @@ def in_map_order(rows: DataFrame, position: XY) -> DataFrame:
     """Store working rows by a ``position`` in degrees, so that :func:`near_boxes` can skip most of them."""
     keyed = with_pinned(rows, _z=z_order(*position))
     ordered = keyed.repartitionByRange("_z", F.xxhash64(*rows.columns)).sortWithinPartitions("_z")
-    return materialize(ordered.drop("_z"), options=_FINE_STATISTICS)
+    return materialize(ordered.drop("_z"), options=FINE_STATISTICS)
 
 
 def near_boxes(stored: DataFrame, box: tuple[XY, XY], batch: DataFrame, low: XY, high: XY) -> DataFrame:
@@ -109,5 +109,5 @@ def near_boxes(stored: DataFrame, box: tuple[XY, XY], batch: DataFrame, low: XY,
 
 
 def _window_of(boxes: DataFrame) -> MapWindow | None:
-    box = boxes.selectExpr(*_AROUND_BOXES.values()).first()
-    return None if box[0] is None else MapWindow(*box)
+    box = measure(boxes, **_AROUND_BOXES)
+    return None if box["min_x"] is None else MapWindow(**box)

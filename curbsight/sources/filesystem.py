@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# The files of Spark's text writer.
+TEXT_PARTS = "part-*.txt"
+_RENAMES_AT_ONCE = 64
+
 
 class TemporaryFolder:
     """A new folder under ``parent``. It goes away on :meth:`remove`, or when the application ends."""
@@ -61,11 +66,16 @@ def create(spark: SparkSession, location: str, text: str = "") -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, location: str, target: str) -> None:
-    """Give a file another name on the same file system."""
-    system, path = _locate(spark, location)
-    if not system.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {location} to {target}")
+def name_parts(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the files that Spark's text writer made in a folder their real ``extension``, many at once."""
+
+    def rename(part: str) -> None:
+        system, path = _locate(spark, part)
+        if not system.rename(path, _locate(spark, f"{part.removesuffix('txt')}{extension}")[1]):
+            raise OSError(f"could not rename {part}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, glob(spark, folder, TEXT_PARTS)))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -29,8 +29,7 @@ class GeoJsonLayer:
         geometry = f"nvl2(geom, named_struct('type', '{_TYPES[depth]}', 'coordinates', {positions}), NULL)"
         feature = f"named_struct('type', 'Feature', 'properties', struct(* EXCEPT (geom)), 'geometry', {geometry})"
         self.rows.select(F.to_json(F.expr(feature), {"ignoreNullFields": "false"})).write.text(path, compression="none")
-        for part in filesystem.glob(self.rows.sparkSession, path, "part-*.txt"):
-            filesystem.rename(self.rows.sparkSession, part, f"{part.removesuffix('txt')}{geojson.EXTENSION}")
+        filesystem.name_parts(self.rows.sparkSession, path, geojson.EXTENSION)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:

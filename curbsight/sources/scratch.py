@@ -63,9 +63,21 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def materialize_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """As :func:`materialize`, also returning SQL aggregates that are taken during the write."""
+    df, observation = observed(df, **metrics)
+    return materialize(df), observation.get
+
+
+def measure(df: DataFrame, **metrics: str) -> dict[str, Any]:
+    """SQL aggregates over all rows, from one job without a shuffle."""
+    df, observation = observed(df, **metrics)
+    df.write.format("noop").mode("overwrite").save()
+    return observation.get
+
+
+def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and what will hold named SQL aggregates over them once they are written."""
     observation = Observation()
-    stored = materialize(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())))
-    return stored, observation.get
+    return df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -14,8 +14,9 @@ from curbsight.operators.imagery import imagery_per_home
 from curbsight.operators.pairing import distinct_pairs
 from curbsight.operators.zones import first_neighborhoods
 from curbsight.schemas import PAIRS
+from curbsight.sources.changes import Tables
 from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import TableFolder, Tables, read_table, read_tables
+from curbsight.sources.tables import TableFolder, read_table, read_tables
 from curbsight.streaming.runner import (
     StreamOptions,
     accumulate,

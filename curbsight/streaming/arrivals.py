@@ -15,8 +15,9 @@ from curbsight.operators.sightlines import IS_CLEAR, PAIR, footprint_grid, with_
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, RESIDENTIAL_CLASSES
 from curbsight.sources import geojson, shapefile
+from curbsight.sources.changes import Change, Tables
 from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import Change, TableFolder, Tables, read_tables
+from curbsight.sources.tables import TableFolder, read_tables
 from curbsight.streaming.runner import StreamOptions, accumulate, read_stream, run_stream, upsert
 
 

@@ -11,14 +11,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.operators.frames import aggregate
 from curbsight.schemas import TABLES
 from curbsight.sources import filesystem
+from curbsight.sources.changes import Change, Tables
 from curbsight.sources.scratch import materialize, scratch_scope
-from curbsight.sources.tables import Change, TableFolder, Tables
+from curbsight.sources.tables import TableFolder
 
 # A batch's keys are covered by at most about two to this power ranges.
 _RANGE_BITS = 5

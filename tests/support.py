@@ -6,15 +6,17 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbsight.schemas import TABLES
+from curbsight.session import spark_settings
 
 DEGREE_COLUMNS = {f"{prefix}{axis}" for prefix in ("", "min_", "max_", "back_", "start_", "end_") for axis in "xy"}
 
@@ -101,19 +103,17 @@ def values(df: DataFrame | pa.Table, column: str = "gid") -> list:
 
 
 @contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all frames that are written as Parquet within a block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "4000"}):
+            yield plans
 
 
 def _kind(kind: pa.DataType) -> str:
