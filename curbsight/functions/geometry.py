@@ -3,6 +3,8 @@
 A point is ``struct<x, y>``. Lines are an array of pieces, each an array of points. Polygons are an
 array of polygons, each an array of closed rings with the shell first. Cross products are taken
 relative to a nearby vertex, so that small shapes keep their precision in longitude and latitude.
+
+The tests for touching are exact. Given ``sure_side`` they are quicker, and null where rounding could matter.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import norm, point
+from curbsight.functions.orientation import Side, cross_product, cross_product_error, exact_side, exactly
 
 
 class XY(NamedTuple):
@@ -117,13 +120,13 @@ def edge_distance(p: XY, a: XY, b: XY) -> Column:
     return F.expr(f"""CASE
         WHEN ({p.x} - {a.x}) * {dx} + ({p.y} - {a.y}) * {dy} <= 0 THEN {separation(p, a)}
         WHEN ({p.x} - {b.x}) * {dx} + ({p.y} - {b.y}) * {dy} >= 0 THEN {separation(p, b)}
-        ELSE abs({_side(a, b, p)}) / {norm(dx, dy)} END""")
+        ELSE abs({cross_product(a, b, p)}) / {norm(dx, dy)} END""")
 
 
-def on_edge(p: XY, a: XY, b: XY) -> str:
+def on_edge(p: XY, a: XY, b: XY, side: Side = exact_side) -> str:
     """SQL for whether ``p`` lies on the edge from ``a`` to ``b``."""
     between = f"({a.y} - {p.y}) * ({b.y} - {p.y}) <= 0 AND ({a.x} - {p.x}) * ({b.x} - {p.x}) <= 0"
-    return f"({between} AND {_side(a, b, p)} = 0)"
+    return f"({between} AND {side(a, b, p)} = 0)"
 
 
 def boxes_overlap(low: XY, high: XY, other_low: XY, other_high: XY) -> str:
@@ -138,29 +141,27 @@ def line_may_cross_box(a: XY, b: XY, low: XY, high: XY) -> str:
     """SQL that is false only if the endless line through ``a`` and ``b`` clearly passes a box by."""
     centre = XY(f"({low.x} + {high.x}) * 0.5D", f"({low.y} + {high.y}) * 0.5D")
     width, height = (f"({top} - {bottom} + 1e-12 * abs({top}))" for bottom, top in zip(low, high))
-    return f"(abs({_side(a, b, centre)}) <= 0.501D * (abs({b.x} - {a.x}) * {height} + abs({b.y} - {a.y}) * {width}))"
+    reach = f"0.501D * (abs({b.x} - {a.x}) * {height} + abs({b.y} - {a.y}) * {width})"
+    return f"(abs({cross_product(a, b, centre)}) <= {reach} + {cross_product_error(a, b, centre)})"
 
 
-def edges_meet(p: XY, q: XY, a: XY, b: XY) -> str:
+def edges_meet(p: XY, q: XY, a: XY, b: XY, side: Side = exact_side) -> str:
     """SQL for whether two edges share a point. Either may have no length."""
-    straddle = f"{_side(p, q, a)} * {_side(p, q, b)} <= 0 AND {_side(a, b, p)} * {_side(a, b, q)} <= 0"
-    return f"({straddle} AND {boxes_overlap(*corners(p, q), *corners(a, b))})"
+    straddle = f"{side(p, q, a)} * {side(p, q, b)} <= 0 AND {side(a, b, p)} * {side(a, b, q)} <= 0"
+    return f"({boxes_overlap(*corners(p, q), *corners(a, b))} AND {straddle})"
 
 
-def ray_crosses(p: XY, a: XY, b: XY) -> str:
+def ray_crosses(p: XY, a: XY, b: XY, side: Side = exact_side) -> str:
     """SQL for whether a ray going east from ``p`` crosses the edge. An odd count means inside."""
-    return f"(({a.y} > {p.y}) != ({b.y} > {p.y}) AND ({_side(a, b, p)} > 0) = ({b.y} > {a.y}))"
+    return f"(({a.y} > {p.y}) != ({b.y} > {p.y}) AND ({side(a, b, p)} > 0) = ({b.y} > {a.y}))"
 
 
 def covers(polygons: str, p: XY) -> Column:
-    """Whether a row's polygons touch its position ``p``, boundary included and holes excluded."""
+    """Whether a row's polygons touch its position ``p``: it is on a ring, or in a shell and in none of its holes."""
     a, b = XY("edge.x1", "edge.y1"), XY("edge.x2", "edge.y2")
-    outline = f"flatten(transform(rings, ring -> {edges('ring')}))"
-    return F.expr(f"""exists(transform({polygons}, rings -> {outline}), outline ->
-        size(filter(outline, edge -> {ray_crosses(p, a, b)})) % 2 = 1
-        OR exists(outline, edge -> {on_edge(p, a, b)}))""")
-
-
-def _side(a: XY, b: XY, p: XY) -> str:
-    """Positive if ``p`` is left of the line from ``a`` to ``b``, zero if it is on it."""
-    return f"(({b.x} - {a.x}) * ({p.y} - {a.y}) - ({b.y} - {a.y}) * ({p.x} - {a.x}))"
+    verdict = exactly(lambda side: f"IF({on_edge(p, a, b, side)}, 2, int({ray_crosses(p, a, b, side)}))")
+    level_with = f"filter({edges('ring')}, edge -> ({a.y} - {p.y}) * ({b.y} - {p.y}) <= 0)"
+    judged = f"transform(rings, ring -> array_remove(transform({level_with}, edge -> {verdict}), 0))"
+    return F.expr(f"""exists(transform({polygons}, rings -> {judged}), rings ->
+        array_contains(flatten(rings), 2)
+        OR NOT array_contains(transform(rings, (crossed, place) -> (size(crossed) % 2 = 1) = (place = 0)), false))""")

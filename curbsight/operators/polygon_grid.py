@@ -4,7 +4,7 @@ Shapes touch if they share a point, boundary included; the inside of a hole is o
 
 Rings are cut into short *chains* of edges. Each chain is filed under the cells from which it can be
 met, or seen by looking east. A *probe* is joined to the chains of its cells, and touches a polygon
-if it meets an edge or if its eastward ray crosses an odd number of them. All tests run in generated code.
+if it meets an edge or if its eastward ray crosses an odd number of them. No test is upset by rounding.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions import geometry
 from curbsight.functions.formula import double, point
 from curbsight.functions.geometry import GEOM, XY
+from curbsight.functions.orientation import Side, exactly, sure_side
 from curbsight.functions.projection import Projection
 from curbsight.operators import grid
 from curbsight.operators.chains import (
@@ -35,11 +37,13 @@ from curbsight.operators.chains import (
     probe_chains,
     ring_chains,
 )
-from curbsight.operators.frames import aggregate, join_where, spread, with_pinned
+from curbsight.operators.frames import aggregate, join_where, shuffle_tasks, spread, with_pinned
 from curbsight.operators.layers import each_edge, with_extent, with_feet
 from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, geometry_depth
-from curbsight.sources.clustered import in_map_order, near_boxes
-from curbsight.sources.scratch import materialize, materialize_measured
+from curbsight.sources.bucketed import Buckets
+from curbsight.sources.clustered import FINE_STATISTICS, in_map_order, near_boxes
+from curbsight.sources.layouts import Layout
+from curbsight.sources.scratch import materialize, materialize_measured, measure, scratch_path
 
 # Cell sizes in degrees: about 150 feet for footprints, and about 1,200 feet for zones and districts.
 FOOTPRINT_CELL = 2.0**-11
@@ -50,7 +54,11 @@ BROADCAST_EDGES = 100_000
 BROADCAST_PROBES = 400_000
 # Segments that together are no longer than this many cells are not worth any shortcut.
 FEW_CELLS = 1_000_000
+# From this many edges on, a grid that is probed more than once is worth storing in buckets.
+MANY_EDGES = 5_000_000
 
+# An edge's verdict is 1 if a probe's ray crosses it, plus this if the probe meets it.
+_MEETS = 2
 # The ends of one edge of a chain.
 _EDGE = XY.named("_tail"), XY.named("_head")
 
@@ -68,10 +76,16 @@ class Segments:
         if store:
             rows, found = materialize_measured(rows, **measures)
         else:
-            found = aggregate(rows, [], **measures).first()
+            found = measure(rows, **measures)
         self.rows, self.start, self.end = rows, start, end
         self.count, self.total, self.longest = (found[how] for how in measures)
 
+    def where(self, condition: str) -> Segments:
+        """Some of the segments, for which the measures of all serve as upper bounds."""
+        some = copy.copy(self)
+        some.rows = self.rows.where(condition)
+        return some
+
 
 class PolygonGrid:
     """A polygon layer laid out for joins. Build it once and probe it as often as needed.
@@ -81,12 +95,17 @@ class PolygonGrid:
     equal it in the ``scope`` columns, such as a city. ``cell`` is a size, or SQL that gives one per
     row; it affects speed only. So does ``is_dense``, which says that few rows make many pairs, and keeps
     the join on all tasks although its input is small. A grid ``for_batches`` is stored in map order, and
-    each join with stored points or segments reads only the part around them.
+    each join with stored points or segments reads only the part around them. A grid from :meth:`load`
+    is stored by cell, and joins move only their probes.
 
     Every join gives one row of scope, ``key`` and shape columns per probe and shape that touch.
     Scope and ``key`` together must be unique among the probes.
     """
 
+    # In a loaded grid: the chains under each of their cells, and the blocks of cells near any chain.
+    _filed: DataFrame | None = None
+    _blocks: DataFrame | None = None
+
     def __init__(
         self,
         polygons: DataFrame,
@@ -110,6 +129,41 @@ class PolygonGrid:
             self._chains = in_map_order(self._chains, CHAIN_BOX[0])
         self._size_up([stats])
 
+    def save(self, path: str) -> None:
+        """Write the grid into a new folder, with its chains bucketed and sorted by cell."""
+        layout = Layout(self._chains.sparkSession, path)
+        by_cell = Buckets(shuffle_tasks(layout.spark), ["cell", *self.scope])
+        layout.write("cells", self._in_own_cells(), FINE_STATISTICS, buckets=by_cell)
+        layout.write("blocks", self._blocks_near_shapes())
+        layout.write_facts(scope=self.scope, shape_columns=self.shape_columns, layers=self._layer_stats)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PolygonGrid:
+        """Open a saved grid. No row is read until it is probed."""
+        layout, loaded = Layout(spark, path), cls.__new__(cls)
+        facts = layout.facts()
+        loaded.scope, loaded.shape_columns = facts["scope"], facts["shape_columns"]
+        loaded._is_dense = loaded._for_batches = False
+        loaded._filed, loaded._blocks = layout.read("cells"), layout.read("blocks")
+        first_cell = grid.cell_of(RAY_BOX[0], "pow(2, _level)", "_level")
+        loaded._chains = loaded._filed.where(f"cell = {first_cell}").drop("cell")
+        loaded._size_up(facts["layers"])
+        return loaded
+
+    def for_reuse(self) -> PolygonGrid:
+        """The same grid, shuffled once and for all if it is large and not yet stored by cell."""
+        if self._filed is not None or sum(stats["filed_edges"] for stats in self._layer_stats) < MANY_EDGES:
+            return self
+        spark = self._chains.sparkSession
+        self.save(path := scratch_path(spark))
+        return self.load(spark, path)
+
+    def for_small_areas(self) -> PolygonGrid:
+        """The same grid, of which each join with stored points or segments reads only the part around them."""
+        windowed = copy.copy(self)
+        windowed._for_batches = True
+        return windowed
+
     def including(self, other: PolygonGrid, **shape_columns: str) -> PolygonGrid:
         """A grid that also holds the shapes of ``other``, which are not laid out again.
 
@@ -117,6 +171,7 @@ class PolygonGrid:
         """
         renamed = other._chains.withColumns({name: F.expr(sql) for name, sql in shape_columns.items()})
         both = copy.copy(self)
+        both._filed = both._blocks = None
         both._chains = self._chains.union(renamed.select(*self._chains.columns))
         both._size_up(self._layer_stats + other._layer_stats)
         return both
@@ -129,13 +184,17 @@ class PolygonGrid:
         depth, full_key = geometry_depth(layer), [*self.scope, *key]
         if depth == POINT_DEPTH:
             few = at_most * len(self._levels) <= BROADCAST_PROBES
-            return self._around(layer, GEOM, GEOM)._join_points(layer, full_key, few)
+            return self._around(layer, GEOM, GEOM)._join_points(layer, full_key, few).drop("on_boundary")
         touching = self.join_outlines(layer, key)
         if depth == LINE_DEPTH or self.is_empty:
             return touching
         enclosed = self._enclosed_by(layer.select(*full_key, "geom"))
         return touching if enclosed is None else touching.unionByName(enclosed).distinct()
 
+    def locate(self, points: DataFrame, key: Sequence[str] = ("gid",)) -> DataFrame:
+        """As :meth:`join` for points, also telling whether each is ``on_boundary`` of the shape or inside it."""
+        return self._around(points, GEOM, GEOM)._join_points(points, [*self.scope, *key])
+
     def summarize(
         self, layer: DataFrame, key: Sequence[str] = ("gid",), at_most: float = math.inf, **aggregates: str
     ) -> DataFrame:
@@ -214,20 +273,23 @@ class PolygonGrid:
         self._levels = sorted({level for stats in filled for level in stats["levels"]}) or [0]
         self._finest_cell = 2.0 ** self._levels[0]
         self._smallest_ring = min((stats["smallest_ring"] for stats in filled), default=None)
-        self._small = sum(stats["filed_edges"] for stats in filled) <= BROADCAST_EDGES
+        self._small = self._filed is None and sum(stats["filed_edges"] for stats in filled) <= BROADCAST_EDGES
 
     def _around(self, probes: DataFrame, low: XY, high: XY) -> PolygonGrid:
         """The part of this grid that must be read for probes within their boxes from ``low`` to ``high``."""
         if not self._for_batches:
             return self
         part = copy.copy(self)
-        part._chains = near_boxes(self._chains, RAY_BOX, probes, low, high)
+        if self._filed is None:
+            part._chains = near_boxes(self._chains, RAY_BOX, probes, low, high)
+        else:
+            part._filed = near_boxes(self._filed, RAY_BOX, probes, low, high)
         return part
 
     def _join_points(self, points: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
         probes = self._on_levels(points.selectExpr(*key, *GEOM.alias(START), "0 AS _ray"))
         probes = probes.selectExpr("*", f"{grid.cell_of(START, '_size', '_grid')} AS cell")
-        return self._touching(self._chains_near(probes, START, START, few_probes=few), key, START, START)
+        return self._contacts(self._chains_near(probes, START, START, few_probes=few), key, START, START)
 
     def _enclosed_by(self, polygons: DataFrame) -> DataFrame | None:
         """Pairs in which a whole ring of this layer lies inside one of ``polygons``; None if none can."""
@@ -239,7 +301,7 @@ class PolygonGrid:
         rings = self._chains.where("_first = 1").selectExpr(
             *shape, "struct(_polygon_no, _ring_no) AS _ring", f"{first_vertex} AS geom"
         )
-        return hosts._join_points(rings, [*shape, "_ring"]).drop("_ring")
+        return hosts._join_points(rings, [*shape, "_ring"]).drop("_ring", "on_boundary")
 
     def _on_levels(self, probes: DataFrame) -> DataFrame:
         """Repeat each probe for every grid level in use, which is mostly just one."""
@@ -257,13 +319,20 @@ class PolygonGrid:
             .withColumns({**searched, "_ray": F.expr("IF(_leg = 0, _ray, NULL)")})
             .selectExpr("*", f"{grid.cell_of(FROM, block, '_grid')} AS cell")
         )
-        return legs.join(self._blocks_near_shapes(), ["cell", *self.scope], "semi").select(*probes.columns)
+        blocks = materialize(self._blocks_near_shapes()) if self._blocks is None else self._blocks
+        return legs.join(blocks, ["cell", *self.scope], "semi").select(*probes.columns)
 
     def _blocks_near_shapes(self) -> DataFrame:
         """The blocks of cells from which one leg can reach a chain."""
         block, (low, high) = f"({MAX_CELLS_ACROSS} * pow(2, _level))", RAY_BOX
         blocks = grid.box_cells(self._chains, low.shifted(f"-{block}"), high.shifted(block), block, "_level")
-        return materialize(blocks.select("cell", *self.scope).distinct())
+        return blocks.select("cell", *self.scope).distinct()
+
+    def _in_own_cells(self) -> DataFrame:
+        """Each chain under every cell from which it can be met or seen."""
+        if self._filed is not None:
+            return self._filed
+        return grid.box_cells(self._chains, *RAY_BOX, "pow(2, _level)", "_level")
 
     @staticmethod
     def _in_cells(probes: DataFrame, whole_box: str = "false") -> DataFrame:
@@ -275,7 +344,7 @@ class PolygonGrid:
         self, probes: DataFrame, low: XY, high: XY, condition: str = "true", few_probes: bool = False
     ) -> DataFrame:
         """Pair each probe with the chains of its cell that can meet its box or cross its ray."""
-        chains = grid.box_cells(self._chains, *RAY_BOX, "pow(2, _level)", "_level")
+        chains = self._in_own_cells()
         # Spark's size estimates ignore what explode adds, so it must not choose to broadcast by itself.
         if self._is_dense:
             probes, chains = spread(probes, "cell", *self.scope), chains.hint("merge")
@@ -287,26 +356,40 @@ class PolygonGrid:
         return join_where(probes, chains, ["cell", *self.scope], F.expr(f"{in_reach} AND {condition}"))
 
     def _touching(self, near: DataFrame, key: Sequence[str], start: XY, end: XY) -> DataFrame:
+        return self._contacts(near, key, start, end).drop("on_boundary")
+
+    def _contacts(self, near: DataFrame, key: Sequence[str], start: XY, end: XY) -> DataFrame:
         """Test probes against the edges of their chains, and reduce to the probes and shapes that touch.
 
-        Every crossing flips the bits of a hash of its ray and polygon. Even counts cancel out, so
-        bits remain exactly if some ray starts inside some polygon.
+        The few tests that doubles cannot decide keep their coordinates, and are repeated exactly after the shuffle.
+        Every crossing flips the bits of a hash of its ring. Even counts cancel out, so the shell's hash remains
+        exactly if a ray starts inside the shell and inside no hole.
         """
-        pair = [*key, *self.shape_columns]
+        pair, names = [*key, *self.shape_columns], [*START, *END, *_EDGE[0], *_EDGE[1]]
         # No coordinate is null here. Saying so spares the generated tests a check at every step.
-        positions = zip([*start, *end, *_EDGE[0], *_EDGE[1]], [*START, *END, *_EDGE[0], *_EDGE[1]])
+        positions = zip([*start, *end, *_EDGE[0], *_EDGE[1]], names)
         near = each_edge(near, CHAIN, *_EDGE).selectExpr(
-            *pair, "_polygon_no", "_ray", *(f"coalesce({value}, 0D) AS {name}" for value, name in positions)
+            *pair, "_polygon_no", "_ring_no", "_ray", *(f"coalesce({value}, 0D) AS {name}" for value, name in positions)
         )
-        meets = geometry.on_edge(START, *_EDGE) if start == end else geometry.edges_meet(START, END, *_EDGE)
-        crosses = f"_ray IS NOT NULL AND {geometry.ray_crosses(START, *_EDGE)}"
-        return (
-            with_pinned(near, _meets=F.expr(f"CASE WHEN {meets} THEN true WHEN {crosses} THEN false END"))
-            .where("_meets IS NOT NULL")
-            .selectExpr(*pair, "_meets", "xxhash64(_polygon_no, _ray) AS _flips")
+
+        def verdict(side: Side, prefix: str = "") -> str:
+            p, q, a, b = (XY(prefix + x, prefix + y) for x, y in (START, END, *_EDGE))
+            meets = geometry.on_edge(p, a, b, side) if start == end else geometry.edges_meet(p, q, a, b, side)
+            crosses = f"{prefix}_ray IS NOT NULL AND {geometry.ray_crosses(p, a, b, side)}"
+            return f"{_MEETS} * int({meets}) + int({crosses})"
+
+        in_doubt = f"IF(_verdict IS NULL, struct(_ray, {', '.join(names)}), NULL) AS _doubt"
+        judged = (
+            with_pinned(near, _verdict=F.expr(verdict(sure_side)))
+            .where("NOT _verdict <=> 0")
+            .selectExpr(*pair, "xxhash64(_polygon_no, _ray) AS _part", "_ring_no", "_verdict", in_doubt)
             .repartition(*key)
-            .groupBy(*pair)
-            .agg(F.expr("bool_or(_meets) OR bit_xor(_flips) != 0 AS _touches"))
-            .where("_touches")
-            .drop("_touches")
+            .withColumn("_verdict", F.expr(f"coalesce(_verdict, {exactly(partial(verdict, prefix='_doubt.'))})"))
+        )
+        parts = aggregate(
+            judged,
+            [*pair, "_part"],
+            _meets=f"max(_verdict) >= {_MEETS}",
+            _inside="bit_xor(IF(_verdict = 1, xxhash64(_ring_no), 0L)) = xxhash64(0)",
         )
+        return aggregate(parts.where("_meets OR _inside"), pair, on_boundary="bool_or(_meets)")
