@@ -12,15 +12,17 @@ from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double, norm
 from curbsight.functions.geometry import XY, box_distance, distance, distance_rank, separation
 from curbsight.operators import grid
-from curbsight.operators.frames import aggregate, join_summary, join_where, with_pinned
-from curbsight.sources.clustered import in_map_order, near_boxes
-from curbsight.sources.scratch import materialize, materialize_counted, materialize_measured
+from curbsight.operators.frames import aggregate, join_summary, join_where, shuffle_tasks, union_all, with_pinned
+from curbsight.session import side_by_side
+from curbsight.sources.clustered import FINE_STATISTICS, in_map_order, near_boxes
+from curbsight.sources.layouts import Layout
+from curbsight.sources.scratch import materialize, materialize_counted, materialize_measured, measure
 
 PROBE, TARGET = XY("px", "py"), XY("tx", "ty")
 BOX_OF_TARGETS = {"_west": "min(tx)", "_east": "max(tx)", "_south": "min(ty)", "_north": "max(ty)"}
@@ -34,6 +36,9 @@ CROWD = 256
 BROADCAST_PROBES = 400_000
 # Up to this many pairs of a probe and a smallest box cost less than the joins with the sizes in between.
 FEW_BOX_TESTS = 20_000_000
+# A saved grid has about this many subfolders at most, each for a square of 2 ** level leaves across.
+MAX_SAVED_TILES = 4096
+SAVED_TILE_LEVELS = range(4, 41, 2)
 
 # Covers distances that tie at six decimals, and rounding.
 _TIE = 2e-6
@@ -107,12 +112,9 @@ class PointGrid:
         if reach < limit <= 2 * reach:
             # Looking a little farther at once spares the second search.
             reach = limit
-        self._targets, self._target_id, self._by, self._k, self._limit = targets, target_id, list(by), k, float(limit)
-        # The sides of the smallest boxes, of the first search's cells, and of the tiles that share a box search.
-        self._reach, self._leaf, self._cell = reach, 2.0 * reach, 4.0 * reach
-        self._tile, self._crowd = self._leaf * 2**_TILE_LEVEL, max(CROWD, k)
-        self._crowded_cells: DataFrame | None = None
-        self._finer: PointGrid | None = None
+        self._configure(target_id, by, k, limit, reach)
+        # All targets, and those that do not coincide with better ones.
+        self.targets = self._targets = targets
         self._build_leaves()
         if self._stats["fullest"] > CROWD:
             self._thin_out_crowds()
@@ -120,6 +122,36 @@ class PointGrid:
         if for_batches:
             self._targets = in_map_order(self._targets, _IN_DEGREES)
 
+    def save(self, path: str, max_tiles: int = MAX_SAVED_TILES) -> None:
+        """Write the grid into a new folder, which :class:`TiledPoints` opens."""
+        layout = Layout(self._targets.sparkSession, path)
+        tiles = {f"at_{level}": f"approx_count_distinct({_tile_of_leaf(level)})" for level in SAVED_TILE_LEVELS}
+        counts = measure(self._leaves.select("_i", "_j"), **tiles)
+        level = min(SAVED_TILE_LEVELS, key=lambda level: (max(counts[f"at_{level}"], max_tiles), level))
+
+        def by_tile(rows: DataFrame, *further: str) -> DataFrame:
+            order = ["tile", "_i", "_j", *further]
+            tiled = rows.withColumn("tile", F.expr(_tile_of_leaf(level)))
+            return tiled.repartitionByRange(shuffle_tasks(layout.spark), *order).sortWithinPartitions(*order)
+
+        flagged = self._targets.withColumn("_can_win", F.lit(True))
+        if self.targets is not self._targets:
+            flagged = union_all([flagged, self.targets.join(self._targets, [self._target_id, *self._by], "anti")])
+        targets = by_tile(self._in_leaves(flagged), self._target_id).drop("_i", "_j")
+        boxes = self._merged_leaves(level).withColumnsRenamed({"_part_i": "_i", "_part_j": "_j"})
+        side_by_side(
+            layout.spark,
+            lambda: layout.write("targets", targets, partition_by=["tile"]),
+            lambda: layout.write("leaves", by_tile(self._leaves), FINE_STATISTICS),
+            lambda: layout.write("tiles", boxes),
+        )
+        if self._crowded_cells is not None:
+            layout.write("crowded_cells", self._crowded_cells)
+        if self._finer:
+            self._finer.save(layout.part("finer").path, max_tiles=4)
+        settings = self._target_id, self._by, self._k, self._limit, self._reach
+        layout.write_facts(settings=settings, stats=self._stats, level=level)
+
     def nearest(
         self,
         probes: DataFrame,
@@ -153,6 +185,15 @@ class PointGrid:
             answers = answers.unionByName(materialize(join_summary(rest, distant, spot, "left")))
         return answers if keep_unmatched else answers.where("dist IS NOT NULL")
 
+    def _configure(self, target_id: str, by: Sequence[str], k: int, limit: float, reach: float) -> None:
+        self._target_id, self._by, self._k, self._limit = target_id, list(by), k, float(limit)
+        # The sides of the smallest boxes, of the first search's cells, and of the tiles that share a box search.
+        self._reach, self._leaf, self._cell = reach, 2.0 * reach, 4.0 * reach
+        self._tile, self._crowd = self._leaf * 2**_TILE_LEVEL, max(CROWD, k)
+        self._crowded_cells: DataFrame | None = None
+        self._finer: PointGrid | None = None
+        self._for_batches = False
+
     def _targets_in(self, boxes: DataFrame, low: XY, high: XY) -> DataFrame:
         """At least the targets that lie in the boxes from ``low`` to ``high``."""
         return near_boxes(self._targets, (TARGET, TARGET), boxes, low, high) if self._for_batches else self._targets
@@ -246,9 +287,7 @@ class PointGrid:
 
     def _leaves_by_tile(self, spots: DataFrame, slack: Slack) -> DataFrame:
         """Search the boxes larger than a tile once for all positions in it, so a probe's cost stays flat."""
-        tile = double(self._tile)
-        centre = XY(*(f"(floor({axis} / {tile}) + 0.5D) * {tile}" for axis in PROBE))
-        tiled = spots.selectExpr("*", *centre.alias(_TILE))
+        tiled = spots.selectExpr("*", *_centre_of_square(self._tile).alias(_TILE))
         tiles = tiled.selectExpr(*_TILE.alias(PROBE), *self._by).distinct()
         levels = range(_TILE_LEVEL, max(self._top_level(), _TILE_LEVEL + 1) + 3, 3)[::-1]
         around = self._descend(tiles, levels, radius=0.71 * self._tile)
@@ -270,12 +309,15 @@ class PointGrid:
             boxes = self._keep_promising(self._open_boxes(boxes, level, lower), spots.columns, radius, slack)
         return boxes
 
+    def _merged_leaves(self, level: int) -> DataFrame:
+        """The boxes of a level, numbered by ``_part_i`` and ``_part_j``."""
+        parts = self._leaves.selectExpr("* EXCEPT (_i, _j)", f"_i >> {level} AS _part_i", f"_j >> {level} AS _part_j")
+        merged = {name: f"{how}({name})" for name, how in _BOX.items()}
+        return aggregate(parts, ["_part_i", "_part_j", *self._by], **merged) if level else parts
+
     def _open_boxes(self, boxes: DataFrame, level: int, lower: int) -> DataFrame:
         """Replace each row's box of ``level`` by the boxes of the ``lower`` level inside it."""
-        parts = self._leaves.selectExpr("* EXCEPT (_i, _j)", f"_i >> {lower} AS _part_i", f"_j >> {lower} AS _part_j")
-        if lower:
-            merged = {name: f"{how}({name})" for name, how in _BOX.items()}
-            parts = aggregate(parts, ["_part_i", "_part_j", *self._by], **merged)
+        parts = self._merged_leaves(lower)
         parts = parts.selectExpr("*", f"_part_i >> {level - lower} AS _i", f"_part_j >> {level - lower} AS _j")
         opened = boxes.drop(*_BOX).join(parts, ["_i", "_j", *self._by])
         return opened.selectExpr("* EXCEPT (_i, _j, _part_i, _part_j)", "_part_i AS _i", "_part_j AS _j")
@@ -302,3 +344,54 @@ class PointGrid:
             return f"IF(_count >= {self._k}, {norm(*far)}, NULL)"
         # Every side of a bounding box has a target on it.
         return f"least({norm(near.x, far.y)}, {norm(far.x, near.y)})"
+
+
+class TiledPoints:
+    """A saved :class:`PointGrid`. Its targets have a subfolder per square ``tile``, and every tile a bounding box."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._layout = Layout(spark, path)
+        self._facts = self._layout.facts()
+
+    def whole(self) -> PointGrid:
+        """The grid as it was saved. No row is read until it is searched."""
+        return self._open(None)
+
+    def around(self, probes: DataFrame) -> PointGrid:
+        """The grid of just the tiles that can hold a winner for ``probes``, however far away that is."""
+        return self._open(self.tiles_for(probes))
+
+    def tiles_for(self, probes: DataFrame) -> list[int]:
+        """Those tiles, found by the search over boxes from the tiles' boxes alone."""
+        boxes, level = self._without_rows(), self._facts["level"]
+        boxes._leaves = self._layout.read("tiles")
+        boxes._stats = {name: value >> level for name, value in boxes._stats.items() if name.endswith(("_i", "_j"))}
+        spots = probes.selectExpr(*_centre_of_square(boxes._leaf).alias(PROBE), *boxes._by).distinct()
+        reached = boxes._descend(spots, [boxes._top_level(), 0], radius=0.71 * boxes._leaf)
+        return sorted(measure(reached, tiles=f"collect_set({_tile_of_leaf(0)})")["tiles"])
+
+    def _without_rows(self) -> PointGrid:
+        opened = PointGrid.__new__(PointGrid)
+        opened._configure(*self._facts["settings"])
+        opened._stats = self._facts["stats"]
+        return opened
+
+    def _open(self, tiles: Sequence[int] | None) -> PointGrid:
+        layout, opened, leaves = self._layout, self._without_rows(), self._layout.read("leaves")
+        targets = layout.read("targets", None if tiles is None else [f"tile={tile}" for tile in tiles]).drop("tile")
+        opened.targets, opened._targets = targets.drop("_can_win"), targets.where("_can_win").drop("_can_win")
+        opened._leaves = (leaves if tiles is None else leaves.where(F.col("tile").isin(list(tiles)))).drop("tile")
+        if layout.part("crowded_cells").exists():
+            opened._crowded_cells = layout.read("crowded_cells")
+        if layout.part("finer").exists():
+            opened._finer = TiledPoints(layout.spark, layout.part("finer").path).whole()
+        return opened
+
+
+def _tile_of_leaf(level: int) -> str:
+    """SQL for the number of the square of ``2 ** level`` leaves across that holds the leaf ``_i``, ``_j``."""
+    return f"(((_i >> {level}) << 32) + (_j >> {level}))"
+
+
+def _centre_of_square(side: float) -> XY:
+    return XY(*(f"(floor({axis} / {double(side)}) + 0.5D) * {double(side)}" for axis in PROBE))

@@ -18,16 +18,18 @@ from curbsight.functions.names import street_key
 from curbsight.functions.projection import Projection
 from curbsight.operators.frames import aggregate
 from curbsight.operators.layers import with_feet
-from curbsight.operators.nearest import PROBE, TARGET, PointGrid, possible_winners
+from curbsight.operators.nearest import PROBE, TARGET, PointGrid, TiledPoints, possible_winners
 from curbsight.operators.polygon_grid import PolygonGrid
 from curbsight.operators.radius import radius_join
 from curbsight.operators.sightlines import (
     HOME,
+    IS_CLEAR,
     PAIR,
     VIEWPOINT,
     Footprints,
     buildings_along,
     footprint_grid,
+    judge_views,
     keep_clear,
     store_sightlines,
 )
@@ -42,9 +44,12 @@ DISTRICT_MARGIN = 2.0**-8
 
 # Both anchors are found by one search, which every row enters twice: under the empty name, and
 # under that of its street.
-_SEARCHES = "explode(IF(street_name IS NULL, array(''), array('', concat('=', street_name)))) AS search"
+SEARCHES = "explode(IF(street_name IS NULL, array(''), array('', concat('=', street_name)))) AS search"
 _ANCHOR = ("addr_gid", "on_street")
 
+# A table of request points, or its saved :func:`viewpoint_grid`.
+Viewpoints = DataFrame | TiledPoints
+
 
 def as_homes(addresses: DataFrame, crs: int | Projection | None, *carried: str) -> DataFrame:
     """Addresses as ``addr_gid`` with flat lon/lat and, given a ``crs``, projected positions."""
@@ -92,17 +97,28 @@ def keep_paired(points: DataFrame, pairs: DataFrame, scope: Sequence[str] = ())
     return points.join(used, ["gid", *scope], "semi").select(*points.columns)
 
 
+def viewpoint_grid(
+    points: Viewpoints, streets: DataFrame, crs: int | Projection, scope: Sequence[str] = (), limit: float = math.inf
+) -> PointGrid:
+    """Lay out request points for finding both anchors, unless they already are."""
+    if isinstance(points, TiledPoints):
+        return points.whole()
+    stored = materialize(_named_points(points, streets, crs, scope))
+    return _anchor_grid(stored.selectExpr("* EXCEPT (street_name)", SEARCHES), scope, limit)
+
+
 class Anchors:
     """The clear anchors of all addresses, found once, and the tables that follow from them.
 
-    ``buildings`` is a table, or its :func:`footprint_grid`. Anchors farther than ``limit`` from their
-    home are left out, which spares the long-range search when only nearby viewpoints are wanted.
+    ``points`` and ``buildings`` are tables or their indexes. Anchors farther than ``limit`` from their
+    home may be left out, which spares the long-range search when only nearby viewpoints are wanted.
+    ``winners`` holds each address's nearest point overall and ``on_street``, and whether it ``is_clear``.
     """
 
     def __init__(
         self,
         addresses: DataFrame,
-        points: DataFrame,
+        points: Viewpoints,
         streets: DataFrame,
         buildings: Footprints,
         crs: int | Projection,
@@ -110,22 +126,23 @@ class Anchors:
         limit: float = math.inf,
     ):
         self._addresses, self._scope = addresses, list(scope)
-        probes, named_points = _probes(addresses, crs, scope), _named_points(points, streets, crs, scope)
+        probes = anchor_probes(addresses, crs, scope)
 
         def search() -> tuple[DataFrame, DataFrame]:
-            stored = materialize(named_points)
-            targets = _anchor_grid(stored.selectExpr("* EXCEPT (street_name)", _SEARCHES), scope, limit)
-            return stored, _winners(probes, targets)
+            viewpoints = viewpoint_grid(points, streets, crs, scope, limit)
+            return viewpoints.targets.where("search = ''").drop("search"), _winners(probes, viewpoints)
 
         def lay_out() -> PolygonGrid:
             return footprint_grid(buildings, scope)
 
         self._footprints, (self._points, winners) = side_by_side(addresses.sparkSession, lay_out, search)
-        self._clear = keep_clear(winners, self._footprints, _ANCHOR)
+        judged = judge_views(winners, self._footprints, _ANCHOR)
+        self._clear = judged.where(IS_CLEAR).drop("hits")
+        self.winners = judged.selectExpr(*scope, *_ANCHOR, "req_gid", "dist", f"{IS_CLEAR} AS is_clear")
 
     def closest_points(self) -> DataFrame:
         """One row per address with both anchors and their distances; null where missing or blocked."""
-        return _closest_points(self._addresses, self._clear, self._scope)
+        return closest_point_table(self._addresses, self._clear, self._scope)
 
     def seeds(self) -> DataFrame:
         """The distinct pairs of an address and one of its anchors."""
@@ -137,16 +154,23 @@ class Anchors:
 
     def visible_pairs(self, radius: float, max_distance: float) -> DataFrame:
         """Those of :meth:`pairs_within` with a clear view and a ``dist`` of at most ``max_distance``, stored."""
+        return self.judged_pairs(radius, max_distance).where("is_clear").drop("is_clear")
+
+    def judged_pairs(self, radius: float, max_distance: float) -> DataFrame:
+        """As :meth:`visible_pairs` with the blocked ones, told apart by ``is_clear``. Anchors are not tested again."""
         check_length("max_distance", max_distance)
         near = self._around(radius).withColumn("dist", distance(PROBE, TARGET)).where(F.col("dist") <= max_distance)
-        sightlines = store_sightlines(near.select(*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist").distinct())
-        return keep_clear(sightlines, self._footprints).select(*self._scope, "req_gid", "addr_gid", "dist")
+        line = [*self._scope, *PAIR, *HOME, *VIEWPOINT, "dist"]
+        sightlines = store_sightlines(aggregate(near, line, is_anchor="bool_or(req_gid = anchor)"))
+        others = judge_views(sightlines.where("NOT is_anchor"), self._footprints)
+        judged = others.unionByName(sightlines.rows.where("is_anchor").withColumn("hits", F.lit(0)))
+        return judged.selectExpr(*self._scope, "req_gid", "addr_gid", "dist", f"{IS_CLEAR} AS is_clear")
 
     def _around(self, radius: float) -> DataFrame:
         """Each home with the points around its anchors. An anchor is searched once, however many homes share it."""
         check_length("radius", radius)
         anchors = self._clear.selectExpr(*self._scope, "req_gid AS anchor", *TARGET.alias(PROBE)).distinct()
-        neighbors = radius_join(anchors, self._points.drop("street_name"), radius, self._scope).drop(*PROBE, "dist")
+        neighbors = radius_join(anchors, self._points, radius, self._scope).drop(*PROBE, "dist")
         homes = self._clear.selectExpr(*self._scope, "req_gid AS anchor", "addr_gid", *HOME, *PROBE)
         return homes.join(neighbors, ["anchor", *self._scope])
 
@@ -154,43 +178,62 @@ class Anchors:
 def closest_points_of_district(
     district: DataFrame,
     addresses: DataFrame,
-    points: DataFrame,
+    points: Viewpoints,
     streets: DataFrame,
-    buildings: DataFrame,
+    buildings: Footprints,
     crs: int | Projection,
 ) -> DataFrame:
     """As :meth:`Anchors.closest_points`, for the addresses in a ``district`` that is a small part of a large map.
 
-    Addresses and buildings are read through a window around the district, and other buildings only for the
-    lines that leave it unblocked. All points are scanned, since the nearest on a street can be anywhere,
-    but only those that can win are shuffled and stored.
+    Addresses are read through a window around the district. Of indexed layers, only the tiles that can hold an
+    anchor and the cells along the sight lines are read. Without an index all points are scanned, since the
+    nearest on a street can be anywhere, and so are all buildings if a line leaves the window unblocked.
     """
     spark, window = addresses.sparkSession, window_around(district) or MapWindow(0, 0, 0, 0)
     nearby, surroundings = in_window(addresses, window), window.padded(DISTRICT_MARGIN)
 
     def possible_anchors() -> PointGrid:
-        targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", _SEARCHES)
-        return _anchor_grid(materialize(possible_winners(targets, _probes(nearby, crs), ["search"])))
+        if isinstance(points, TiledPoints):
+            return points.around(anchor_probes(nearby, crs))
+        targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", SEARCHES)
+        return _anchor_grid(materialize(possible_winners(targets, anchor_probes(nearby, crs), ["search"])))
 
     def search() -> tuple[DataFrame, DataFrame]:
         homes, targets = side_by_side(spark, lambda: materialize(in_neighborhood(nearby, district)), possible_anchors)
-        return homes, _winners(_probes(homes, crs), targets)
+        return homes, _winners(anchor_probes(homes, crs), targets)
 
     def lay_out() -> PolygonGrid:
         return footprint_grid(in_window(buildings, surroundings))
 
+    if isinstance(buildings, PolygonGrid):
+        homes, winners = search()
+        return closest_point_table(homes, keep_clear(winners, buildings.for_small_areas(), _ANCHOR))
     (homes, winners), footprints = side_by_side(spark, search, lay_out)
     clear = keep_clear(winners, footprints, _ANCHOR)
     leaving = clear.where(~surroundings.holds(VIEWPOINT))
     if not leaving.isEmpty():
         followed = keep_clear(leaving, footprint_grid(buildings_along(buildings, leaving)), _ANCHOR)
         clear = clear.where(surroundings.holds(VIEWPOINT)).unionByName(followed)
-    return _closest_points(homes, clear)
+    return closest_point_table(homes, clear)
 
 
-def _probes(addresses: DataFrame, crs: int | Projection, scope: Sequence[str] = ()) -> DataFrame:
+def closest_point_table(addresses: DataFrame, anchors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per address with those of its clear ``anchors`` that it has."""
+    both = aggregate(
+        anchors.withColumnRenamed("addr_gid", "gid"),
+        [*scope, "gid"],
+        req_gid="max(req_gid) FILTER (WHERE NOT on_street)",
+        dist="max(dist) FILTER (WHERE NOT on_street)",
+        req_gid_on_st="max(req_gid) FILTER (WHERE on_street)",
+        dist_on_st="max(dist) FILTER (WHERE on_street)",
+    )
+    return addresses.select(*scope, "gid", "address").join(both.hint("merge"), [*scope, "gid"], "left")
+
+
+def anchor_probes(addresses: DataFrame, crs: int | Projection, scope: Sequence[str] = ()) -> DataFrame:
+    """Each address twice, with the ``search`` for its nearest point overall and that on its own street."""
     homes = as_homes(addresses.withColumn("street_name", street_key("address")), crs, "street_name", *scope)
-    return homes.selectExpr("* EXCEPT (street_name)", _SEARCHES)
+    return homes.selectExpr("* EXCEPT (street_name)", SEARCHES)
 
 
 def _named_points(points: DataFrame, streets: DataFrame, crs: int | Projection, scope: Sequence[str] = ()) -> DataFrame:
@@ -205,15 +248,3 @@ def _winners(probes: DataFrame, targets: PointGrid) -> DataFrame:
     """The sight lines to each home's nearest point overall and ``on_street``."""
     nearest = targets.nearest(probes, ["addr_gid"])
     return nearest.selectExpr("* EXCEPT (search, place)", "search != '' AS on_street")
-
-
-def _closest_points(addresses: DataFrame, anchors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    both = aggregate(
-        anchors.withColumnRenamed("addr_gid", "gid"),
-        [*scope, "gid"],
-        req_gid="max(req_gid) FILTER (WHERE NOT on_street)",
-        dist="max(dist) FILTER (WHERE NOT on_street)",
-        req_gid_on_st="max(req_gid) FILTER (WHERE on_street)",
-        dist_on_st="max(dist) FILTER (WHERE on_street)",
-    )
-    return addresses.select(*scope, "gid", "address").join(both.hint("merge"), [*scope, "gid"], "left")
