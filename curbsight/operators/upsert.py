@@ -15,11 +15,13 @@ from curbsight.settings import check_length
 from curbsight.sources.scratch import materialize, materialize_measured
 
 
-def merge_delivery(stored: DataFrame, records: DataFrame, crs: int | Projection, match_distance: float) -> DataFrame:
+def merge_delivery(
+    stored: DataFrame, records: DataFrame, crs: int | Projection, match_distance: float, above: int = 0
+) -> DataFrame:
     """All addresses after the merge, with their ``action``: updated, kept or inserted.
 
     A record matches the stored addresses that have its text and lie within ``match_distance``.
-    These move to their newest match. Records without a match get gids above all stored ones.
+    These move to their newest match. Records without a match get gids above all stored ones and ``above``.
     """
     check_length("match_distance", match_distance)
     spark, site = stored.sparkSession, ["address", "geom"]
@@ -50,4 +52,4 @@ def merge_delivery(stored: DataFrame, records: DataFrame, crs: int | Projection,
     inserted = newest.join(matched, "raw_gid", "anti").selectExpr(
         "'inserted' AS action", "raw_gid AS source_gid", "raw_gid", *site
     )
-    return existing.unionByName(assign_ids(inserted, ["raw_gid"], start=stats["highest"] + 1))
+    return existing.unionByName(assign_ids(inserted, ["raw_gid"], start=max(stats["highest"], above) + 1))

@@ -31,9 +31,10 @@ from curbsight.operators.upsert import merge_delivery
 from curbsight.operators.zones import clip_to_neighborhoods, is_non_residential
 from curbsight.schemas import conform, require_columns
 from curbsight.settings import ADDRESS_COLUMNS, LOCAL_CRS, RESIDENTIAL_CLASSES, CitySettings
+from curbsight.sources.changes import Tables
 from curbsight.sources.linked import publish_linked
 from curbsight.sources.scratch import materialize
-from curbsight.sources.tables import TableFolder, Tables, input_token, read_table, read_tables
+from curbsight.sources.tables import TableFolder, input_token, read_table, read_tables
 
 _FLAT = ("gid", "address", "geom.x", "geom.y")
 
@@ -49,8 +50,9 @@ def load_addresses(
     raw = with_address_text(TableFolder(spark, data_dir).read("addresses_raw"), columns)
     numbered = conform(raw, "addresses").where(~is_unnumbered("address"))
     inside = clip_to_neighborhoods(numbered, read_table(spark, data_dir, "neighborhoods"))
-    loaded = assign_ids(inside.withColumnRenamed("gid", "raw_gid"), ["raw_gid"])
-    publish_linked(TableFolder(spark, out_dir), {"addresses": conform(loaded, "addresses")}, renumbered=["addresses"])
+    out = TableFolder(spark, out_dir)
+    loaded = assign_ids(inside.withColumnRenamed("gid", "raw_gid"), ["raw_gid"], start=out.highest_key("addresses") + 1)
+    publish_linked(out, {"addresses": conform(loaded, "addresses")}, renumbered=["addresses"])
     return loaded.select("raw_gid", *_FLAT)
 
 
@@ -184,7 +186,7 @@ def merge_address_delivery(
 
     def merge() -> Tables:
         records = with_address_text(raw.where("geom IS NOT NULL"))
-        merged = materialize(merge_delivery(stored, records, crs, match_distance))
+        merged = materialize(merge_delivery(stored, records, crs, match_distance, out.highest_key("addresses")))
         return {
             "addresses": conform(merged, "addresses"),
             "address_merge_record": merged,

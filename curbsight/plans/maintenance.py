@@ -8,15 +8,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbsight.functions.names import is_unnumbered
+from curbsight.functions.projection import measuring_projection
 from curbsight.operators.frames import aggregate, join_summary, union_all
 from curbsight.operators.integrity import Audit, broken_links, cascade_delete, cascade_update
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.pairing import distinct_pairs
 from curbsight.schemas import CITY_TABLES, PAIRS
 from curbsight.session import side_by_side
+from curbsight.settings import LOCAL_CRS
 from curbsight.sources.clustered import cluster_by_location
+from curbsight.sources.indexes import FOOTPRINTS, VIEWPOINTS
 from curbsight.sources.tables import TableFolder, read_tables
 
 INVALID_STREETS = "street_name IS NULL OR geom IS NULL"
@@ -79,8 +83,10 @@ def cascade_delete_panoramas(spark: SparkSession, data_dir: str, out_dir: str |
 def renumber_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give addresses, streets and request points gapless keys, and carry these into all dependent tables.
 
-    Also publishes the maps from old to new keys, and as ``broken_links`` those that named missing rows.
-    Returns the pairs under their old and new keys, with their street and number of screenshots.
+    This is the one job that hands out used keys on purpose, so run it only while no crawl is under way. Stored
+    crawl results follow their points. Also publishes the maps from old to new keys, and as ``broken_links``
+    those that named missing rows. Returns the pairs under their old and new keys, with their street and number
+    of screenshots.
     """
     parents = ("addresses", "streets", "request_points")
     tables = _by_name(spark, data_dir, *parents, PAIRS, "screenshots")
@@ -89,9 +95,14 @@ def renumber_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return assign_ids(tables[name].selectExpr("gid AS old_key"), ["old_key"], "new_key")
 
     key_maps = dict(zip(parents, side_by_side(spark, *(partial(key_map, name) for name in parents))))
+    updated, source = cascade_update(tables, key_maps), TableFolder(spark, data_dir)
+    if source.has("crawl_results"):
+        results, new_points = source.read("crawl_results"), key_maps["request_points"].toDF("req_gid", "new_key")
+        followed = join_summary(results, new_points, ["req_gid"], "left").withColumn("req_gid", F.col("new_key"))
+        updated["crawl_results"] = followed.select(*results.columns)
     written = TableFolder(spark, out_dir).publish(
         {
-            **cascade_update(tables, key_maps),
+            **updated,
             **{f"{name}_key_map": key_maps[name] for name in parents},
             "broken_links": broken_links(tables),
         }
@@ -119,5 +130,24 @@ def store_by_location(spark: SparkSession, data_dir: str, out_dir: str | None =
     return aggregate(union_all(placed), ["table_name"], row_count="count(*)", file_count="count(DISTINCT file_name)")
 
 
+def index_city(spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS) -> DataFrame:
+    """Build lasting indexes of the buildings and of the request points in ``crs``, for all later searches.
+
+    Run it in place once the layers are loaded. From then on the pairing jobs neither project the points nor shuffle
+    the buildings, and a neighborhood trial reads only what lies around it. Every job that changes one of these
+    layers in place renews its index in the same step.
+
+    Publishes the four layers unchanged, the addresses in map order. Returns each with its number of rows.
+    """
+    measuring_projection(crs)
+    tables = _by_name(spark, data_dir, "addresses", "request_points", "streets", "buildings")
+    written = TableFolder(spark, out_dir).publish(
+        tables | {"addresses": cluster_by_location(tables["addresses"])},
+        indexes={FOOTPRINTS: {}, VIEWPOINTS: {"crs": crs}},
+    )
+    counts = (written.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in tables)
+    return union_all(counts)
+
+
 def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return dict(zip(names, read_tables(spark, data_dir, *names)))

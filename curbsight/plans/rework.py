@@ -18,7 +18,7 @@ from curbsight.operators.layers import with_feet
 from curbsight.operators.loading import CITY
 from curbsight.operators.nearest import PROBE, TARGET, PointGrid
 from curbsight.operators.pairing import Anchors, as_homes, as_viewpoints, keep_paired, pair_details
-from curbsight.operators.streets import place_request_points, split_disjoint
+from curbsight.operators.streets import place_request_points, split_disjoint, unmeasurable
 from curbsight.plans.crawl import IS_OPEN
 from curbsight.schemas import PAIRS, conform
 from curbsight.session import side_by_side
@@ -42,6 +42,7 @@ def clean_stored_city(
     addresses, landuse, buildings, streets, points, pairs, screenshots = read_tables(
         spark, data_dir, "addresses", "landuse_raw", "buildings", "streets", "request_points", PAIRS, "screenshots"
     )
+    out = TableFolder(spark, out_dir)
 
     def clean() -> tuple[DataFrame, DataFrame]:
         judged = materialize(AddressScreen(None, landuse, buildings, allowed).judge(addresses))
@@ -50,7 +51,7 @@ def clean_stored_city(
         return kept, materialize(gone.selectExpr("gid AS addr_gid", "coalesce(refusal, 'duplicate') AS cause"))
 
     def repair() -> tuple[DataFrame, DataFrame, DataFrame]:
-        repaired = split_disjoint(streets, above=_highest(points, "street_gid"))
+        repaired = split_disjoint(streets, above=max(_highest(points, "street_gid"), out.highest_key("streets")))
         split = repaired.where("piece_no = 1").selectExpr("source_gid AS street_gid", "'split' AS cause")
         return repaired, split, materialize(join_summary(points, split, ["street_gid"], "left"))
 
@@ -62,7 +63,7 @@ def clean_stored_city(
         join_summary(screenshots, lost_homes, ["addr_gid"], "left"),
     )
     unlinked = judged_pictures.withColumn("addr_gid", F.expr("IF(cause IS NULL, addr_gid, NULL)"))
-    TableFolder(spark, out_dir).publish(
+    out.publish(
         {
             "addresses": homes,
             "streets": roads.select(*streets.columns),
@@ -96,9 +97,10 @@ def replan_crawled_city(
     streets, addresses, buildings, stored = read_tables(
         spark, data_dir, "streets", "addresses", "buildings", "request_points"
     )
-    repaired = split_disjoint(streets)
-    points = place_request_points(repaired, settings.crs, settings.spacing)
-    points = points.withColumn("gid", F.col("gid") + _highest(stored, "gid"))
+    out = TableFolder(spark, out_dir)
+    repaired = split_disjoint(streets, above=out.highest_key("streets"))
+    above = max(_highest(stored, "gid"), out.highest_key("request_points"))
+    points = place_request_points(repaired, settings.crs, settings.spacing, above=above)
     # No point around an anchor beyond this limit can be near enough to the home.
     limit = settings.max_distance + settings.radius + 1e-3
     anchors = Anchors(addresses, points, repaired, buildings, settings.crs, limit=limit)
@@ -110,11 +112,12 @@ def replan_crawled_city(
     carried = PointGrid(answers, "old_gid", limit=settings.spacing / 2).nearest(
         with_feet(used, settings.crs, PROBE), ["gid"], keep_unmatched=True
     )
-    TableFolder(spark, out_dir).publish(
+    out.publish(
         {
             "streets": repaired.select(*streets.columns),
             "request_points": conform(carried, "request_points"),
             PAIRS: pairs,
+            "unmeasurable_streets": unmeasurable(streets),
         }
     )
     place = "source_gid AS street_gid", "piece_no", "n"

@@ -19,7 +19,7 @@ from curbsight.operators.layers import dump_parts, fold_copies, keep_last_per_po
 from curbsight.operators.measures import interpolate, line_lengths
 from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid
 from curbsight.operators.spatial_join import spatial_join
-from curbsight.operators.streets import place_request_points, split_disjoint
+from curbsight.operators.streets import place_request_points, split_disjoint, unmeasurable
 from curbsight.operators.zones import neighborhood_grid, with_first_neighborhood
 from curbsight.schemas import PAIRS, conform
 from curbsight.session import side_by_side
@@ -56,9 +56,9 @@ def split_disjoint_streets(spark: SparkSession, data_dir: str, out_dir: str | No
     Publishes the repaired streets. Returns them with their ``source_gid`` and ``piece_no``, which is 0
     for an unchanged street, and their numbers of pieces and vertices.
     """
-    streets = read_table(spark, data_dir, "streets")
-    repaired = split_disjoint(streets)
-    publish_linked(TableFolder(spark, out_dir), {"streets": repaired.select(*streets.columns)})
+    streets, out = read_table(spark, data_dir, "streets"), TableFolder(spark, out_dir)
+    repaired = split_disjoint(streets, above=out.highest_key("streets"))
+    publish_linked(out, {"streets": repaired.select(*streets.columns)})
     sizes = "bigint(array_size(geom)) AS pieces", "bigint(array_size(flatten(geom))) AS vertices"
     return repaired.selectExpr("source_gid", "piece_no", "gid", "street_name", *sizes)
 
@@ -68,16 +68,21 @@ def create_request_points(
 ) -> DataFrame:
     """Place a request point every ``spacing`` along all streets and at their ends, keeping one of any that coincide.
 
-    A street that is not one line is sampled piece by piece. Publishes a new ``request_points`` table,
-    and returns the points with their street, ``piece_no`` and number ``n`` along it.
+    A street that is not one line is sampled piece by piece. Publishes a new ``request_points`` table with gids
+    that were never used before, their ``point_places``, and the ``unmeasurable_streets``, which get no points.
+    Returns the points with their street, ``piece_no`` and number ``n`` along it.
     """
-    settings = CitySettings(crs, spacing)
-    repaired = split_disjoint(read_table(spark, data_dir, "streets"))
-    points = place_request_points(repaired, settings.crs, settings.spacing)
+    settings, out = CitySettings(crs, spacing), TableFolder(spark, out_dir)
+    streets, above = read_table(spark, data_dir, "streets"), out.highest_key("request_points")
+    points = place_request_points(split_disjoint(streets), settings.crs, settings.spacing, above=above)
     # The streets table stays as it is, so points link to their original street.
     points = points.withColumn("street_gid", F.col("source_gid"))
-    tables = {"request_points": conform(points, "request_points")}
-    publish_linked(TableFolder(spark, out_dir), tables, renumbered=tables)
+    tables = {
+        "request_points": conform(points, "request_points"),
+        "point_places": points,
+        "unmeasurable_streets": unmeasurable(streets),
+    }
+    publish_linked(out, tables, renumbered=["request_points"])
     return points.select("street_gid", "piece_no", "n", "gid", "geom.x", "geom.y")
 
 

@@ -86,6 +86,19 @@ LINKS = (
     Link("screenshots", "pano_id", "pano_metadata", cascades=False),
 )
 
+# By table, the columns that hold serial keys, each with the table whose keys they are.
+KEY_COLUMNS = {
+    "addresses": {"gid": "addresses"},
+    "streets": {"gid": "streets"},
+    "request_points": {"gid": "request_points", "street_gid": "streets"},
+    "candidate_points": {"gid": "request_points"},
+    "point_places": {"gid": "request_points"},
+    "closest_points": {"req_gid": "request_points", "req_gid_on_st": "request_points"},
+    PAIRS: {"req_gid": "request_points", "addr_gid": "addresses"},
+    "screenshots": {"addr_gid": "addresses"},
+    "crawl_results": {"req_gid": "request_points"},
+}
+
 DELIVERED_TABLES = {
     "addresses_raw": Table(
         {

@@ -7,18 +7,23 @@ nothing, and a job may replace the very tables it is reading.
 
 A folder may hold many cities, told apart by a ``dataset`` column, and each numbers its gids anew. The
 path ``<folder>/dataset=<city>`` opens one of them for reading and writing as if it were stored alone.
+
+Two things outlast the rows. Each table carries the highest keys that it has ever held or linked to, so
+that no key is issued twice. And a folder's spatial indexes are built anew within every version that changes
+one of their layers.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from functools import partial
-from typing import Protocol
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,42 +31,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbsight.operators.frames import literal_rows, shuffle_tasks, union_all
-from curbsight.schemas import BOX_COLUMNS, CITY_TABLES, SchemaError, check_schema
+from curbsight.schemas import BOX_COLUMNS, CITY_TABLES, KEY_COLUMNS, SchemaError, check_schema
 from curbsight.session import side_by_side
 from curbsight.sources import filesystem
-from curbsight.sources.scratch import scratch_scope, shared_folder
+from curbsight.sources.changes import Change, Model, Tables
+from curbsight.sources.indexes import INDEXES, Grid, Index
+from curbsight.sources.layouts import Layout
+from curbsight.sources.scratch import measure, observed, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
 # Marker files: the version is complete; the table's rows add to earlier ones; the table's column types.
 _PUBLISHED, _PARTIAL, _SCHEMA = "_PUBLISHED", "_partial", "_schema"
+# Further files: the highest keys that a table has known; the one city whose rows a version changes.
+_MARKS, _CITY = "_highest_keys", "_city"
 _ONE_CITY = "/dataset="
 
 
-@dataclass(frozen=True)
-class Change:
-    """Rows to publish, where a plain replacement of the whole table is not what is wanted.
-
-    With ``replaces``, a frame of keys, only the published rows that have one of those keys go.
-    With ``append`` none go. ``partition_by`` and ``options`` are passed to the Parquet writer.
-    """
-
-    rows: DataFrame
-    replaces: DataFrame | None = None
-    append: bool = False
-    partition_by: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-class Model(Protocol):
-    """Anything that writes itself to a folder, as Spark's fitted models do."""
-
-    def save(self, path: str) -> None: ...
-
-
-Tables = Mapping[str, DataFrame | Change | Model]
-
-
 class Version:
     """What one ``stage`` wrote together, from inputs identified by ``token``."""
 
@@ -79,6 +65,13 @@ class Version:
         """Whether this version holds a table or file of that name."""
         return filesystem.exists(self.spark, f"{self.path}/{entry}")
 
+    def changes(self, name: str) -> bool:
+        """Whether this version can have changed a table, as the folder or city that it was opened from sees it."""
+        if not self.has(name):
+            return False
+        is_for_one = self._city and self.has(_CITY)
+        return not is_for_one or filesystem.read_text(self.spark, f"{self.path}/{_CITY}") == self._city
+
     def read(self, name: str) -> DataFrame:
         """The rows that this version wrote for a table, as the folder or city that it was opened from sees them."""
         return _of_city(self.read_all(name), self._city)
@@ -88,15 +81,29 @@ class Version:
         schema = json.loads(filesystem.read_text(self.spark, f"{self.path}/{name}/{_SCHEMA}"))
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{name}")
 
-    def write(self, name: str, content: DataFrame | Change | Model, is_first: bool = False) -> None:
-        """Add a table or model. The first version of a table is always a whole one."""
+    def write(
+        self,
+        name: str,
+        content: DataFrame | Change | Model,
+        is_first: bool = False,
+        marks: Mapping[str, int] | None = None,
+    ) -> None:
+        """Add a table or model. The first version of a table is always a whole one.
+
+        ``marks`` are the highest values that its key columns held before. The new rows can only raise them.
+        """
         path = f"{self.path}/{name}"
         if not isinstance(content, DataFrame | Change):
             content.save(path)
             return
         change = content if isinstance(content, Change) else Change(content)
         rows = _by_subfolder(change.rows, change.partition_by) if change.partition_by else change.rows
+        highest, marks = _highest_values(name, rows), dict(marks or {})
+        rows, seen = observed(rows, **highest) if highest else (rows, None)
         rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(path)
+        marks |= {column: max(seen.get[column], marks.get(column, 0)) for column in highest}
+        if marks:
+            filesystem.create(self.spark, f"{path}/{_MARKS}", json.dumps(marks))
         # Subfolder names carry no types, and working out a schema from files costs a job for each version.
         filesystem.create(self.spark, f"{path}/{_SCHEMA}", rows.schema.json())
         if is_first:
@@ -118,6 +125,7 @@ class TableFolder:
         root, _, city = str(folder).partition(_ONE_CITY)
         self.spark, self._root, self.city = spark, filesystem.qualify(spark, root), city.rstrip("/") or None
         self.path = city_folder(self._root, self.city) if self.city else self._root
+        self._fixed_versions: list[Version] | None = None
 
     def subfolder(self, name: str) -> TableFolder:
         """A separate set of tables below this one."""
@@ -129,9 +137,17 @@ class TableFolder:
 
     def versions(self) -> list[Version]:
         """The published versions, newest first."""
+        if self._fixed_versions is not None:
+            return self._fixed_versions
         markers = filesystem.glob(self.spark, self._root, f"versions/*/{_PUBLISHED}")
         return [Version(self.spark, marker.removesuffix(f"/{_PUBLISHED}"), self.city) for marker in reversed(markers)]
 
+    def as_of(self, version: Version) -> TableFolder:
+        """The tables as they were right after ``version``, for reading."""
+        earlier = copy.copy(self)
+        earlier._fixed_versions = [version, *(other for other in self.versions() if other.path < version.path)]
+        return earlier
+
     def names(self) -> list[str]:
         """All tables and models."""
         by_hand = map(filesystem.base_name, filesystem.glob(self.spark, self._root, "*.parquet"))
@@ -157,18 +173,54 @@ class TableFolder:
             raise ValueError(f"{name} in {self.path} is not one plain set of files; export it with show_table first")
         return self.location(name)
 
-    def publish(self, tables: Tables, stage: str = "job", token: str = "0") -> Version:
-        """Write ``tables``. Readers see all of them change or none."""
+    def highest_key(self, parent: str) -> int:
+        """The highest key of ``parent`` that this folder has ever held or linked to, or 0. New keys lie above it.
+
+        Broken links count, and so do rows that are long deleted. The cities of one folder share their marks.
+        """
+        holders = {name: columns for name, columns in KEY_COLUMNS.items() if parent in columns.values()}
+        marks = side_by_side(self.spark, *(partial(self._marks, name) for name in holders))
+        return max(
+            known.get(column, 0)
+            for columns, known in zip(holders.values(), marks)
+            for column in columns
+            if columns[column] == parent
+        )
+
+    def open_index(self, index: Index[Grid], **settings: Any) -> Grid | None:
+        """The stored index, if one was built with these ``settings`` from exactly the current rows of its layers."""
+        stored = self._stored_index(index)
+        if stored and stored.facts() == {"settings": settings, "sources": self._last_changes(index.sources)}:
+            return index.load(self.spark, stored.part("grid").path)
+        return None
+
+    def publish(
+        self,
+        tables: Tables,
+        stage: str = "job",
+        token: str = "0",
+        indexes: Mapping[Index, Mapping[str, Any]] | None = None,
+    ) -> Version:
+        """Write ``tables``, and build ``indexes`` with their settings. Readers see all of them change or none.
+
+        The layers of an index must be among ``tables`` or published before, since files put here by hand can change.
+        """
         earlier = self.versions()
         number = earlier[0].number + 1 if earlier else 1
-        path = f"{self._root}/versions/{number:09d}.{stage}.{token}.{uuid.uuid4().hex[:8]}"
+        path = f"{self._root}/versions/{number:09d}.{self._own(stage)}.{token}.{uuid.uuid4().hex[:8]}"
         version = Version(self.spark, path, self.city)
 
         def write(name: str) -> None:
             content = self._within_city(name, tables[name]) if self.city else tables[name]
-            version.write(name, content, is_first=not any(other.has(name) for other in earlier))
+            version.write(name, content, not any(other.has(name) for other in earlier), self._marks(name))
 
         side_by_side(self.spark, *(partial(write, name) for name in tables))
+        if self.city:
+            filesystem.create(self.spark, f"{path}/{_CITY}", self.city)
+        outdated = (index for index in INDEXES if not tables.keys().isdisjoint(index.sources))
+        wanted = {index: stored.facts()["settings"] for index in outdated if (stored := self._stored_index(index))}
+        wanted |= indexes or {}
+        side_by_side(self.spark, *(partial(self._build_index, version, *each) for each in wanted.items()))
         filesystem.create(self.spark, f"{version.path}/{_PUBLISHED}")
         log.info("published %s in %s", ", ".join(tables), version.path)
         return version
@@ -177,17 +229,54 @@ class TableFolder:
         """Publish one table and return the rows written."""
         return self.publish({name: table}).read(name)
 
+    def last_run(self, stage: str) -> Version | None:
+        """The newest version that ``stage`` published for this folder or city."""
+        return next((version for version in self.versions() if version.stage == self._own(stage)), None)
+
     def run_stage(self, stage: str, token: str, build: Callable[[], Tables]) -> Version:
         """Publish what ``build`` returns, unless the last run of ``stage`` had the same ``token``."""
-        if self.city:
-            stage = f"{stage}-{hashlib.sha256(self.city.encode()).hexdigest()[:12]}"
-        last = next((version for version in self.versions() if version.stage == stage), None)
+        last = self.last_run(stage)
         if last and last.token == token:
             log.info("stage %s is already finished in %s", stage, last.path)
             return last
         with scratch_scope(self.spark):
             return self.publish(build(), stage, token)
 
+    def _own(self, name: str) -> str:
+        """The name under which this city keeps a stage or an index apart from those of the others."""
+        return f"{name}-{hashlib.sha256(self.city.encode()).hexdigest()[:12]}" if self.city else name
+
+    def _marks(self, name: str) -> dict[str, int]:
+        """The highest value that each key column of a table has held. A table put here by hand is scanned."""
+        if name not in KEY_COLUMNS or not self.has(name):
+            return {}
+        if filesystem.exists(self.spark, stored := f"{self.location(name)}/{_MARKS}"):
+            return json.loads(filesystem.read_text(self.spark, stored))
+        rows = self._read_all(name)
+        highest = _highest_values(name, rows)
+        return measure(rows.select(*highest), **highest) if highest else {}
+
+    def _last_changes(self, names: Sequence[str]) -> list[str | None]:
+        """For each table, the name of the newest version that can have changed it."""
+        versions = {filesystem.base_name(version.path): version for version in self.versions()}
+        return [next((key for key, version in versions.items() if version.changes(name)), None) for name in names]
+
+    def _index_in(self, version: Version, index: Index) -> Layout:
+        return Layout(self.spark, f"{version.path}/{self._own(index.name)}.index")
+
+    def _stored_index(self, index: Index) -> Layout | None:
+        return next(filter(Layout.exists, (self._index_in(version, index) for version in self.versions())), None)
+
+    def _build_index(self, version: Version, index: Index, settings: Mapping[str, Any]) -> None:
+        """Add to an unpublished version the index of the layers as they will be once it is published."""
+        after, stored = self.as_of(version), self._index_in(version, index)
+        sources = after._last_changes(index.sources)
+        if None in sources:
+            raise ValueError(f"publish {' and '.join(index.sources)} before or together with their index")
+        with scratch_scope(self.spark):
+            index.build(*map(after.read, index.sources), **settings).save(stored.part("grid").path)
+        stored.write_facts(settings=settings, sources=sources)
+
     def _read_all(self, name: str) -> DataFrame:
         versions = self._in_effect(name)
         if not versions:
@@ -256,6 +345,12 @@ def input_token(inputs: Sequence[DataFrame], *parameters: object) -> str:
     return hashlib.sha256(repr((files, parameters)).encode()).hexdigest()[:16]
 
 
+def _highest_values(name: str, rows: DataFrame) -> dict[str, str]:
+    """SQL for the highest value in each column of a table that holds serial keys."""
+    held = (column for column in KEY_COLUMNS.get(name, ()) if column in rows.columns)
+    return {column: f"greatest(max({column}), 0)" for column in held}
+
+
 def _of_city(rows: DataFrame, city: str | None) -> DataFrame:
     return rows.where(F.col("dataset") == city).drop("dataset") if city else rows
 
