@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
 from curbsight.functions.geometry import XY, box_distance, distance
@@ -20,6 +21,8 @@ from curbsight.sources.scratch import materialize_measured
 _ROUNDING = 1e-6
 # Each step of the search in greatest_within divides a cell into this many by this many.
 _SPLIT = 16
+# The cells of may_reach are two to one of these powers wide. The last holds any map.
+_DISC_LEVELS = (6, 7, 8, 9, 10, 12, 14, 16, 18, 21, 24, 60)
 
 
 def radius_join(probes: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
@@ -34,6 +37,24 @@ def radius_join(probes: DataFrame, targets: DataFrame, radius: float, by: Sequen
     return near.withColumn("dist", distance(PROBE, TARGET)).drop("cell")
 
 
+def may_reach(discs: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """At least the probes that have a target within their own ``reach``, which may be endless; each up to four times.
+
+    Pairs are never listed. A probe meets the box around the targets of each cell that it reaches, on a grid whose
+    cells are about as wide as its disc. So a few probes are returned whose nearest target is a little too far.
+    """
+    levels, slack = ", ".join(map(str, _DISC_LEVELS)), double(10 * _ROUNDING)
+    filed = targets.selectExpr("*", f"explode(array({levels})) AS _level")
+    filed = filed.selectExpr("*", f"{grid.cell_of(TARGET, 'pow(2, _level)', '_level')} AS cell")
+    boxes = aggregate(filed, ["cell", *by], **BOX_OF_TARGETS)
+
+    reach = f"least(reach + {slack}, {double(2.0 ** (_DISC_LEVELS[-1] - 1))})"
+    fitting = " ".join(f"WHEN {reach} <= {double(2.0 ** (level - 1))} THEN {level}" for level in _DISC_LEVELS)
+    sized = discs.selectExpr("*", f"CASE {fitting} END AS _level")
+    near = join_summary(grid.cells_around(sized, PROBE, reach, "pow(2, _level)", "_level"), boxes, ["cell", *by])
+    return near.where(box_distance(PROBE, *BOX_CORNERS) <= F.expr(reach)).select(*discs.columns)
+
+
 def greatest_within(
     probes: DataFrame, targets: DataFrame, radius: float, value: str, by: Sequence[str] = ()
 ) -> DataFrame:

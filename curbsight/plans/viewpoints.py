@@ -2,15 +2,19 @@
 
 A home's *anchors* are its nearest request point and its nearest on a street of its own name. A view
 is *clear* if the straight line to the point touches at most one building. Lengths are in feet
-of the local coordinate system ``crs``.
+of the local coordinate system ``crs``. Layers that ``index_city`` has indexed are searched through their indexes.
 """
 
 from __future__ import annotations
 
+import hashlib
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsight.operators.cover import greedy_cover
+from curbsight.functions.projection import projection
+from curbsight.operators.cover import PAIRS_PER_TASK, greedy_cover
 from curbsight.operators.frames import aggregate, with_group_totals
 from curbsight.operators.pairing import (
     Anchors,
@@ -21,6 +25,7 @@ from curbsight.operators.pairing import (
     with_street_name,
 )
 from curbsight.operators.polygon_grid import PolygonGrid, Segments
+from curbsight.operators.replanning import Plan, compare_plans, update_plan
 from curbsight.operators.sightlines import (
     IS_CLEAR,
     PAIR,
@@ -31,13 +36,18 @@ from curbsight.operators.sightlines import (
     with_hits,
 )
 from curbsight.operators.streets import place_request_points, split_disjoint
-from curbsight.schemas import PAIRS, conform
+from curbsight.schemas import PAIRS
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, MAX_DISTANCE, RADIUS, SPACING, TRIAL_NEIGHBORHOOD, CitySettings, check_length
 from curbsight.sources.clustered import z_order
+from curbsight.sources.indexes import FOOTPRINTS, VIEWPOINTS
+from curbsight.sources.linked import publish_linked
 from curbsight.sources.scratch import materialize
 from curbsight.sources.tables import TableFolder, read_tables
 
+_POINTS = "request_points"
+# The stage of the versions whose folder holds both a plan and the layers that it was made from.
+_PLAN = "plan"
 _PAIRING_INPUTS = ("addresses", "request_points", "streets", "buildings")
 _PAIRS_AND_ENDS = (PAIRS, "addresses", "request_points")
 
@@ -57,31 +67,58 @@ def plan_viewpoints(
     that lies within ``radius`` of one of its clear anchors, is at most ``max_distance`` away, and has
     a clear view itself.
 
-    Publishes the repaired streets, the closest-point table, the pairs and the points that they use.
-    Returns one row per pair, with the point's place on its original street.
+    Publishes the repaired streets, the closest-point table, the pairs, the points that they use, and the
+    ``unmeasurable_streets``. New streets and points get gids that were never used before. A plan made in place
+    also keeps what :func:`update_pairs_after_edits` needs. Returns one row per pair, with the point's place on
+    its original street.
     """
-    settings = CitySettings(crs, spacing, radius, max_distance)
-    streets, addresses, buildings = read_tables(spark, data_dir, "streets", "addresses", "buildings")
+    settings, out = CitySettings(crs, spacing, radius, max_distance), TableFolder(spark, out_dir)
+    streets, addresses, buildings = _indexed_layers(spark, data_dir, "streets", "addresses", "buildings")
 
     def prepare_streets() -> tuple[DataFrame, DataFrame]:
-        whole_lines = split_disjoint(streets)
-        return whole_lines, place_request_points(whole_lines, settings.crs, settings.spacing)
+        whole_lines, above = split_disjoint(streets, above=out.highest_key("streets")), out.highest_key(_POINTS)
+        return whole_lines, place_request_points(whole_lines, settings.crs, settings.spacing, above=above)
 
-    (repaired, points), footprints = side_by_side(spark, prepare_streets, lambda: footprint_grid(buildings))
+    (repaired, points), footprints = side_by_side(spark, prepare_streets, lambda: footprint_grid(buildings).for_reuse())
     anchors = Anchors(addresses, points, repaired, footprints, settings.crs)
-    pairs = anchors.visible_pairs(settings.radius, settings.max_distance).drop("dist")
-    TableFolder(spark, out_dir).publish(
-        {
-            "streets": repaired.select(*streets.columns),
-            "closest_points": anchors.closest_points(),
-            PAIRS: pairs,
-            "request_points": conform(keep_paired(points, pairs), "request_points"),
-        }
-    )
-    placed = pairs.join(points.withColumnRenamed("gid", "req_gid"), "req_gid")
+    plan = Plan(addresses, repaired, points, anchors.winners, anchors.judged_pairs(radius, max_distance).drop("dist"))
+    if out.is_at(data_dir):
+        out.publish(plan.tables() | plan.workings(), _PLAN, _token(settings))
+    else:
+        out.publish(plan.tables())
+    placed = plan.pairs.join(points.withColumnRenamed("gid", "req_gid"), "req_gid")
     return placed.selectExpr("addr_gid", "source_gid AS street_gid", "piece_no", "n", "req_gid", "geom.x", "geom.y")
 
 
+def update_pairs_after_edits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: CitySettings = CitySettings()
+) -> DataFrame:
+    """Bring the plan in ``out_dir`` up to the layers in ``data_dir``, pairing only the homes that edits can affect.
+
+    The plan must have been made in place by :func:`plan_viewpoints` with the same ``settings``. ``data_dir`` holds a
+    later edition of the addresses, streets and buildings under the same gids, or is the plan's own folder after
+    changes in place, which is the default. The pairs afterwards are those of a full plan.
+
+    A point that stays where it is and stays paired keeps its gid and the crawler's answer. Other paired points get
+    gids that were never used before. Publishes the layers and the plan in one step. Returns the pairs of both plans
+    with their ``change``: kept, added or removed.
+    """
+    out = TableFolder(spark, out_dir or data_dir)
+    planned = out.last_run(_PLAN)
+    if not planned or planned.token != _token(settings):
+        raise ValueError(f"{out.path} holds no plan with these settings; run plan_viewpoints there in place first")
+    then = out.as_of(planned)
+    earlier = Plan.from_tables(then.read)
+    addresses, streets, buildings = read_tables(spark, data_dir, "addresses", "streets", "buildings")
+    stored, highest = out.read(_POINTS), {name: out.highest_key(name) for name in ("streets", _POINTS)}
+    later, redone = update_plan(
+        earlier, then.read("buildings"), addresses, streets, buildings, stored, highest, settings, out.is_at(data_dir)
+    )
+    layers = {"addresses": addresses, "buildings": buildings, "homes_paired_again": redone}
+    publish_linked(out, layers | later.tables(stored) | later.workings(), stage=_PLAN, token=planned.token)
+    return compare_plans(earlier, later)
+
+
 def closest_points(spark: SparkSession, data_dir: str, out_dir: str | None = None, crs: int = LOCAL_CRS) -> DataFrame:
     """Find each address's nearest request point overall and on its own street, where the view is clear.
 
@@ -91,7 +128,7 @@ def closest_points(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for the first point, ``req_gid_on_st`` and ``dist_on_st`` for the second, and nulls for a point
     that is missing or blocked.
     """
-    anchors = Anchors(*read_tables(spark, data_dir, *_PAIRING_INPUTS), crs)
+    anchors = Anchors(*_indexed_layers(spark, data_dir, *_PAIRING_INPUTS, crs=crs), crs)
     return TableFolder(spark, out_dir).replace("closest_points", anchors.closest_points())
 
 
@@ -101,17 +138,17 @@ def closest_points_in_neighborhood(
     """Try the closest-point table on the addresses of one neighborhood, before a run over the whole map.
 
     Points and buildings outside the neighborhood still count, so the rows equal those of
-    :func:`closest_points`. An unknown ``name`` gives no rows. After ``store_by_location``, only the
-    addresses and buildings around the neighborhood are read.
+    :func:`closest_points`. An unknown ``name`` gives no rows. After ``index_city``, only the parts of
+    the layers that the neighborhood needs are read.
     """
-    neighborhoods, *layers = read_tables(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS, with_boxes=True)
-    closest = closest_points_of_district(neighborhoods.where(F.col("hood_name") == name), *layers, crs)
+    districts, *layers = _indexed_layers(spark, data_dir, "neighborhoods", *_PAIRING_INPUTS, crs=crs, with_boxes=True)
+    closest = closest_points_of_district(districts.where(F.col("hood_name") == name), *layers, crs)
     return closest.withColumnRenamed("gid", "addr_gid")
 
 
 def anchor_points(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) -> DataFrame:
     """List each address with its one or two clear anchors: the fewest pairs that a first crawl can work from."""
-    return Anchors(*read_tables(spark, data_dir, *_PAIRING_INPUTS), crs).seeds()
+    return Anchors(*_indexed_layers(spark, data_dir, *_PAIRING_INPUTS, crs=crs), crs).seeds()
 
 
 def pair_within_radius(
@@ -123,11 +160,34 @@ def pair_within_radius(
     :func:`drop_blocked_pairs` do that. Publishes the closest-point table and the pairs, and returns the pairs.
     """
     check_length("radius", radius)
-    anchors = Anchors(*read_tables(spark, data_dir, *_PAIRING_INPUTS), crs)
+    anchors = Anchors(*_indexed_layers(spark, data_dir, *_PAIRING_INPUTS, crs=crs), crs)
     tables = {"closest_points": anchors.closest_points(), PAIRS: anchors.pairs_within(radius)}
     return TableFolder(spark, out_dir).publish(tables).read(PAIRS)
 
 
+def pair_stored_points(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    crs: int = LOCAL_CRS,
+    radius: float = RADIUS,
+    max_distance: float = MAX_DISTANCE,
+) -> DataFrame:
+    """Find every address's viewpoints among the stored request points, which all stay as they are.
+
+    Publishes the closest-point table and the pairs in place of earlier ones. Returns each address with its
+    anchors as in :func:`closest_points`, and its number of ``viewpoints``.
+    """
+    settings = CitySettings(crs, radius=radius, max_distance=max_distance)
+    *layers, buildings = _indexed_layers(spark, data_dir, *_PAIRING_INPUTS, crs=crs)
+    anchors = Anchors(*layers, footprint_grid(buildings).for_reuse(), settings.crs)
+    pairs = anchors.visible_pairs(radius, max_distance).drop("dist")
+    written = TableFolder(spark, out_dir).publish({"closest_points": anchors.closest_points(), PAIRS: pairs})
+    homes = written.read("closest_points").withColumnRenamed("gid", "addr_gid").drop("address")
+    views = aggregate(written.read(PAIRS), ["addr_gid"], viewpoints="count(*)")
+    return homes.join(views, "addr_gid", "left").fillna(0, "viewpoints")
+
+
 def pair_new_addresses(
     spark: SparkSession,
     data_dir: str,
@@ -211,21 +271,43 @@ def describe_pairs(spark: SparkSession, data_dir: str, crs: int = LOCAL_CRS) ->
     return described.select("req_gid", "addr_gid", "address", "street_name", "dist")
 
 
-def viewpoint_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewpoint_cover(
+    spark: SparkSession, data_dir: str, exact: bool = True, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """Choose few points from which every paired home is still seen, to cut the number of requests.
 
+    The choice is that of the sequential greedy rule, at every size. Unless it must be ``exact``, areas of
+    ``pairs_per_task`` may finish on their own, which saves passes and costs a few points where they meet.
+
     Returns each paired address with its chosen point, its number of ``choices``, and the number of
     homes ``served`` by that point.
     """
     pairs = pair_details(*read_tables(spark, data_dir, *_PAIRS_AND_ENDS))
     pairs = materialize(pairs.select(*PAIR, z_order(*VIEWPOINT).alias("locality")))
-    chosen = with_group_totals(greedy_cover(pairs, exact=False), ["req_gid"], served="count(*)")
+    chosen = with_group_totals(greedy_cover(pairs, pairs_per_task, exact), ["req_gid"], served="count(*)")
     choices = aggregate(pairs, ["addr_gid"], choices="count(*)")
     return chosen.join(choices, "addr_gid").select(*PAIR, "choices", "served")
 
 
+def _indexed_layers(
+    spark: SparkSession, data_dir: str, *names: str, crs: int | None = None, with_boxes: bool = False
+) -> list[Any]:
+    """Tables, with current indexes in place of the buildings and, given a ``crs``, of the request points."""
+    folder = TableFolder(spark, data_dir)
+    found = {"buildings": folder.open_index(FOOTPRINTS), _POINTS: folder.open_index(VIEWPOINTS, crs=crs)}
+    plain = [name for name in names if not found.get(name)]
+    found |= zip(plain, read_tables(spark, data_dir, *plain, with_boxes=with_boxes))
+    return [found[name] for name in names]
+
+
+def _token(settings: CitySettings) -> str:
+    """A digest of the settings that decide a plan."""
+    lengths = map(float, (settings.spacing, settings.radius, settings.max_distance))
+    return hashlib.sha256(repr((projection(settings.crs), *lengths)).encode()).hexdigest()[:16]
+
+
 def _stored_sightlines(spark: SparkSession, data_dir: str) -> list[Segments | PolygonGrid]:
     """The sight lines of all stored pairs, and the footprints to test them against."""
-    *pairs_and_ends, buildings = read_tables(spark, data_dir, *_PAIRS_AND_ENDS, "buildings")
+    *pairs_and_ends, buildings = _indexed_layers(spark, data_dir, *_PAIRS_AND_ENDS, "buildings")
     sightlines = pair_details(*pairs_and_ends, how="left")
     return side_by_side(spark, lambda: store_sightlines(sightlines), lambda: footprint_grid(buildings))

@@ -32,6 +32,17 @@ def _closest(addresses: str, key: str) -> str:
     LEFT JOIN (FROM anchors WHERE on_street) own ON own.addr_gid = gid"""
 
 
+def anchors_and_viewpoints(points: str = "request_points", buildings: str = "buildings") -> str:
+    """Each address with its anchors and its number of viewpoints among the given points."""
+    return f"""{pairing_steps(points=points, buildings=buildings)}
+    SELECT gid AS addr_gid, overall.req_gid, overall.dist, own.req_gid AS req_gid_on_st, own.dist AS dist_on_st,
+           (SELECT count(*) FROM visible v WHERE v.addr_gid = homes.gid) AS viewpoints
+    FROM homes LEFT JOIN (FROM anchors WHERE NOT on_street) overall ON overall.addr_gid = gid
+    LEFT JOIN (FROM anchors WHERE on_street) own ON own.addr_gid = gid"""
+
+
+STORED_POINT_VIEWPOINTS = anchors_and_viewpoints()
+
 PLANNED_VIEWPOINTS = f"""{pairing_steps(points=points_along("streets"))}
 SELECT addr_gid, street_gid, piece_no, n, req_gid, geom.x AS x, geom.y AS y FROM visible JOIN spots ON gid = req_gid"""
 
