@@ -2,7 +2,8 @@
 
 Lambert conformal conic follows Snyder, *Map Projections: A Working Manual* (1987). Transverse
 Mercator and the latitude series follow Karney, *Transverse Mercator with an accuracy of a few
-nanometers* (2011). No datum shift is applied.
+nanometers* (2011). Each method turns its parameters into a few *constants*, and writes its formulas for any SQL
+that gives those: literals, or the columns of a row. :mod:`curbsight.functions.datum` adds datum shifts.
 """
 
 from __future__ import annotations
@@ -62,11 +63,9 @@ class Ellipsoid:
     def third_flattening(self) -> float:
         return self.flattening / (2 - self.flattening)
 
-    def series(self, table: Sequence[Sequence[float]], term: Callable[[int], str]) -> str:
-        """The sum of ``term(2 j)`` weighted by row j of ``table``."""
-        n = self.third_flattening
-        weights = [sum(factor * n**power for power, factor in enumerate(row, 1)) for row in table]
-        return " + ".join(f"{double(weight)} * {term(2 * j)}" for j, weight in enumerate(weights, 1))
+    def weights(self, table: Sequence[Sequence[float]]) -> list[float]:
+        """The weight of each term of a series on this ellipsoid."""
+        return [sum(factor * self.third_flattening**power for power, factor in enumerate(row, 1)) for row in table]
 
 
 GRS80 = Ellipsoid(6378137.0, 1 / 298.257222101)
@@ -110,9 +109,43 @@ class Identity(Projection):
         return write([])
 
 
+class Method(Projection):
+    """A coordinate system that is one set of formulas with its own constants."""
+
+    @abstractmethod
+    def constants(self) -> list[float]:
+        """What the formulas need to know about this system."""
+
+    @staticmethod
+    @abstractmethod
+    def steps(constants: Sequence[str], forward: bool) -> list[Step]:
+        """The formulas in one direction, given SQL for each constant."""
+
+    def _render(self, forward: bool, write: Callable[[list[Step]], str]) -> str:
+        return write(self.steps(list(map(double, self.constants())), forward))
+
+
 @dataclass(frozen=True)
-class LambertConic(Projection):
-    """Lambert conformal conic with two standard parallels.
+class Geographic(Method):
+    """Longitude and latitude in an angle of so many ``degrees``, counted from any ``prime_meridian``."""
+
+    degrees: float = 1.0
+    prime_meridian: float = 0.0
+
+    def constants(self) -> list[float]:
+        return [self.degrees, self.prime_meridian]
+
+    @staticmethod
+    def steps(constants: Sequence[str], forward: bool) -> list[Step]:
+        degrees, prime_meridian = constants[:2]
+        if forward:
+            return [lambda lon, lat: (f"({lon} - {prime_meridian}) / {degrees}", f"{lat} / {degrees}")]
+        return [lambda x, y: (f"{x} * {degrees} + {prime_meridian}", f"{y} * {degrees}")]
+
+
+@dataclass(frozen=True)
+class LambertConic(Method):
+    """Lambert conformal conic with two standard parallels, which may be equal, and the ``scale`` along them.
 
     Angles are degrees, ``unit`` is metres per unit, and the false origin is in those units.
     """
@@ -124,6 +157,7 @@ class LambertConic(Projection):
     false_northing: float = 0.0
     unit: float = 1.0
     ellipsoid: Ellipsoid = GRS80
+    scale: float = 1.0
 
     def _cone(self) -> tuple[float, float, float]:
         """The cone constant, and the radii of the equator and of the origin's parallel."""
@@ -141,13 +175,17 @@ class LambertConic(Projection):
             cone = math.sin(first)
         else:
             cone = math.log(width(first) / width(second)) / math.log(height(first) / height(second))
-        equator = self.ellipsoid.axis / self.unit * width(first) / (cone * height(first) ** cone)
+        equator = self.scale * self.ellipsoid.axis / self.unit * width(first) / (cone * height(first) ** cone)
         return cone, equator, equator * height(math.radians(self.origin_lat)) ** cone
 
-    def _render(self, forward: bool, write: Callable[[list[Step]], str]) -> str:
-        cone, equator, origin = self._cone()
-        n, scale, e = double(cone), double(equator), double(self.ellipsoid.eccentricity)
-        apex_x, apex_y = double(self.false_easting), double(self.false_northing + origin)
+    def constants(self) -> list[float]:
+        (cone, equator, origin), earth = self._cone(), self.ellipsoid
+        apex = self.false_easting, self.false_northing + origin
+        return [self.origin_lon, cone, equator, earth.eccentricity, *apex, *earth.weights(_CONFORMAL_TO_GEODETIC)]
+
+    @staticmethod
+    def steps(constants: Sequence[str], forward: bool) -> list[Step]:
+        (origin_lon, n, scale, e, apex_x, apex_y), to_geodetic = constants[:6], constants[6:11]
 
         def to_polar(lon: str, lat: str) -> tuple[str, str]:
             squeeze = f"(1 - {e} * sin({lat})) / (1 + {e} * sin({lat}))"
@@ -163,12 +201,12 @@ class LambertConic(Projection):
             return f"atan2({x}, {y}) / {n}", f"pi() / 2 - 2 * atan(pow({norm(x, y)}, 1 / {n}))"
 
         if forward:
-            return write([_from_degrees(self.origin_lon), to_polar, from_polar])
-        return write([from_apex, to_sphere, _sphere_to_degrees(self.origin_lon, self.ellipsoid)])
+            return [_from_degrees(origin_lon), to_polar, from_polar]
+        return [from_apex, to_sphere, _sphere_to_degrees(origin_lon, to_geodetic)]
 
 
 @dataclass(frozen=True)
-class TransverseMercator(Projection):
+class TransverseMercator(Method):
     """Transverse Mercator. Units are as for :class:`LambertConic`."""
 
     origin_lat: float
@@ -179,16 +217,19 @@ class TransverseMercator(Projection):
     unit: float = 1.0
     ellipsoid: Ellipsoid = GRS80
 
-    def _warp(self, table: Sequence[Sequence[float]]) -> Step:
-        series = self.ellipsoid.series
-        return lambda x, y: (
-            f"{x} + ({series(table, lambda k: f'sinh({k} * {x}) * cos({k} * {y})')})",
-            f"{y} + ({series(table, lambda k: f'cosh({k} * {x}) * sin({k} * {y})')})",
-        )
+    def constants(self) -> list[float]:
+        earth, lat = self.ellipsoid, math.radians(self.origin_lat)
+        n, e, to_mercator = earth.third_flattening, earth.eccentricity, earth.weights(_SPHERE_TO_MERCATOR)
+        radius = self.scale * earth.axis / self.unit / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+        conformal = math.atan(math.sinh(math.asinh(math.tan(lat)) - e * math.atanh(e * math.sin(lat))))
+        origin = conformal + sum(weight * math.sin(2 * j * conformal) for j, weight in enumerate(to_mercator, 1))
+        series = *earth.weights(_CONFORMAL_TO_GEODETIC), *to_mercator, *earth.weights(_MERCATOR_TO_SPHERE)
+        return [self.origin_lon, e, radius, self.false_easting, self.false_northing - radius * origin, *series]
 
-    def _render(self, forward: bool, write: Callable[[list[Step]], str]) -> str:
-        n, e = self.ellipsoid.third_flattening, double(self.ellipsoid.eccentricity)
-        radius = double(self.scale * self.ellipsoid.axis / self.unit / (1 + n) * (1 + n**2 / 4 + n**4 / 64))
+    @staticmethod
+    def steps(constants: Sequence[str], forward: bool) -> list[Step]:
+        origin_lon, e, radius, east, north = constants[:5]
+        to_geodetic, to_mercator, to_sphere = constants[5:10], constants[10:14], constants[14:18]
 
         def conformal_tangent(lon: str, lat: str) -> tuple[str, str]:
             return lon, f"sinh(asinh(tan({lat})) - {e} * atanh({e} * sin({lat})))"
@@ -199,21 +240,15 @@ class TransverseMercator(Projection):
         def turn_upright(x: str, y: str) -> tuple[str, str]:
             return f"atan2(sinh({x}), cos({y}))", f"asin(sin({y}) / cosh({x}))"
 
-        unscaled = [_from_degrees(self.origin_lon), conformal_tangent, turn_sideways, self._warp(_SPHERE_TO_MERCATOR)]
-        east, north = double(self.false_easting), double(self.false_northing)
-        if self.origin_lat:
-            _, origin = _compose(unscaled, double(self.origin_lon), double(self.origin_lat))
-            north = f"({north} - {radius} * {origin})"
         if forward:
-            return write([*unscaled, lambda x, y: (f"{east} + {radius} * {x}", f"{north} + {radius} * {y}")])
-        return write(
-            [
-                lambda x, y: (f"({x} - {east}) / {radius}", f"({y} - {north}) / {radius}"),
-                self._warp(_MERCATOR_TO_SPHERE),
-                turn_upright,
-                _sphere_to_degrees(self.origin_lon, self.ellipsoid),
-            ]
-        )
+            unscaled = [_from_degrees(origin_lon), conformal_tangent, turn_sideways, _warp(to_mercator)]
+            return [*unscaled, lambda x, y: (f"{east} + {radius} * {x}", f"{north} + {radius} * {y}")]
+        return [
+            lambda x, y: (f"({x} - {east}) / {radius}", f"({y} - {north}) / {radius}"),
+            _warp(to_sphere),
+            turn_upright,
+            _sphere_to_degrees(origin_lon, to_geodetic),
+        ]
 
 
 @dataclass(frozen=True)
@@ -288,14 +323,26 @@ def _wrap_degrees(angle: str) -> str:
     return f"({angle}) - 360 * rint(({angle}) * {double(1 / 360)})"
 
 
-def _from_degrees(origin_lon: float) -> Step:
-    return lambda lon, lat: (f"radians({_wrap_degrees(f'{lon} - {double(origin_lon)}')})", f"radians({lat})")
+def _series(weights: Sequence[str], term: Callable[[int], str]) -> str:
+    """The sum of ``term(2 j)`` times the j-th weight."""
+    return " + ".join(f"{weight} * {term(2 * j)}" for j, weight in enumerate(weights, 1))
+
+
+def _warp(weights: Sequence[str]) -> Step:
+    return lambda x, y: (
+        f"{x} + ({_series(weights, lambda k: f'sinh({k} * {x}) * cos({k} * {y})')})",
+        f"{y} + ({_series(weights, lambda k: f'cosh({k} * {x}) * sin({k} * {y})')})",
+    )
+
+
+def _from_degrees(origin_lon: str) -> Step:
+    return lambda lon, lat: (f"radians({_wrap_degrees(f'{lon} - {origin_lon}')})", f"radians({lat})")
 
 
-def _sphere_to_degrees(origin_lon: float, ellipsoid: Ellipsoid) -> Step:
+def _sphere_to_degrees(origin_lon: str, to_geodetic: Sequence[str]) -> Step:
     return lambda lon, lat: (
-        _wrap_degrees(f"{double(origin_lon)} + degrees({lon})"),
-        f"degrees({lat} + ({ellipsoid.series(_CONFORMAL_TO_GEODETIC, lambda k: f'sin({k} * {lat})')}))",
+        _wrap_degrees(f"{origin_lon} + degrees({lon})"),
+        f"degrees({lat} + ({_series(to_geodetic, lambda k: f'sin({k} * {lat})')}))",
     )
 
 

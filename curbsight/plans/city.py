@@ -28,15 +28,18 @@ from curbsight.operators.loading import (
     label_features,
 )
 from curbsight.operators.pairing import Anchors, keep_paired
-from curbsight.operators.streets import place_request_points, split_disjoint
+from curbsight.operators.sightlines import footprint_grid
+from curbsight.operators.streets import place_request_points, split_disjoint, unmeasurable
 from curbsight.operators.zones import clip, neighborhood_grid
 from curbsight.operators.zoning import as_neighborhoods, compact_zones
 from curbsight.schemas import CITY_TABLES, PAIRS, conform
 from curbsight.session import side_by_side
 from curbsight.settings import LOCAL_CRS, CitySettings, FieldMapping, cities_by_value
+from curbsight.sources.changes import Change, Tables
 from curbsight.sources.delivery import Delivery, Srids
+from curbsight.sources.prj import measuring_systems
 from curbsight.sources.scratch import materialize, materialize_counted
-from curbsight.sources.tables import Change, TableFolder, Tables, Version, input_token, read_tables
+from curbsight.sources.tables import TableFolder, Version, input_token, read_tables
 
 # Systems in feet. A city without settings is measured in the first that any of its files uses, else in the last.
 MEASURING_SRIDS = (2270, LOCAL_CRS)
@@ -99,14 +102,17 @@ def prepare_cities_from_files(
 
     ``settings`` holds the cities that differ from the defaults. Cities with equal settings share a
     plan in which the dataset is part of every join key, so they never affect each other. Unreadable
-    input is quarantined, and a layer that is missing counts as empty.
+    input is quarantined, and a layer that is missing counts as empty. A city without settings whose .prj
+    files declare an unregistered system in feet is measured in that.
 
     Publishes the fixed tables with a subfolder per city, and as ``cities`` the ``local_srid`` in which each
     is measured. Other jobs work on one of them through ``out_dir/dataset=<city>``. Returns each cleaned
     address with its source record and its number of ``viewpoints``.
     """
-    settings = dict(sorted((settings or {}).items()))
     delivery, out = Delivery(spark, data_dir, srids, list(LAYERS)), TableFolder(spark, out_dir)
+    unregistered = delivery.unregistered_systems()
+    own_systems = {} if unregistered is None else measuring_systems(unregistered)
+    settings = dict(sorted(({city: CitySettings(crs) for city, crs in own_systems.items()} | (settings or {})).items()))
     cities, token = side_by_side(
         spark, partial(_local_srids, delivery.files, settings), partial(input_token, [delivery.files], srids, settings)
     )
@@ -116,7 +122,7 @@ def prepare_cities_from_files(
 
     features = run_stage("load", partial(_load_files, delivery, cities, settings)).read("loaded_features")
     layers = {name: as_layer(features, name, *_SCOPE, "gid") for name in LAYERS}
-    cleaned = run_stage("clean", partial(_for_each_settings, _clean, layers, settings))
+    cleaned = run_stage("clean", partial(_for_each_settings, partial(_clean, out), layers, settings))
     layers |= {name: join_summary(cleaned.read(name), cities, CITY) for name in _CLEANED}
     homes = run_stage("pair", partial(_for_each_settings, _pair, layers, settings)).read("home_viewpoints")
     sources = features.where("layer = 'addresses'").select(*CITY, "gid", *SOURCE)
@@ -140,7 +146,7 @@ def _run_city(
         "buildings": loaded.read("buildings"),
         "streets": loaded.read("loaded_streets"),
     }
-    cleaned = out.run_stage("clean", token, partial(_clean, given | layers, settings))
+    cleaned = out.run_stage("clean", token, partial(_clean, out, given | layers, settings))
     layers |= {name: cleaned.read(name) for name in _CLEANED}
     if "neighborhoods" not in given:
         out.run_stage("zone", token, partial(_learn_zones, layers["addresses"], settings))
@@ -184,7 +190,7 @@ def _load_files(delivery: Delivery, cities: DataFrame, settings: Mapping[str, Ci
     }
 
 
-def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) -> Layers:
+def _clean(out: TableFolder, layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) -> Layers:
     """Clean the addresses, report overlapping buildings, and place points along the repaired streets."""
     buildings = layers["buildings"]
 
@@ -194,8 +200,8 @@ def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) ->
 
     def streets_and_points() -> tuple[DataFrame, DataFrame]:
         renamed = layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name"))
-        repaired = split_disjoint(renamed, scope)
-        return repaired, place_request_points(repaired, settings.crs, settings.spacing, scope)
+        repaired, above = split_disjoint(renamed, scope, out.highest_key("streets")), out.highest_key("request_points")
+        return repaired, place_request_points(repaired, settings.crs, settings.spacing, scope, above)
 
     (addresses, overlaps), (streets, points) = side_by_side(
         buildings.sparkSession, homes_and_overlaps, streets_and_points
@@ -206,13 +212,15 @@ def _clean(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) ->
         "streets": conform(streets, "streets", keep=scope),
         "candidate_points": conform(points, "request_points", keep=scope),
         "overlapping_buildings": overlaps,
+        "unmeasurable_streets": unmeasurable(layers["streets"]),
     }
 
 
 def _pair(layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) -> Layers:
     """Pair the homes with viewpoints, and keep only the points that are used."""
     addresses, points, key = layers["addresses"], layers["candidate_points"], [*scope, "gid"]
-    anchors = Anchors(addresses, points, layers["streets"], layers["buildings"], settings.crs, scope)
+    footprints = footprint_grid(layers["buildings"], scope).for_reuse()
+    anchors = Anchors(addresses, points, layers["streets"], footprints, settings.crs, scope)
     pairs = anchors.visible_pairs(settings.radius, settings.max_distance)
     views = aggregate(
         pairs.withColumnRenamed("addr_gid", "gid"),

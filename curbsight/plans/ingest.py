@@ -28,14 +28,19 @@ from curbsight.operators.loading import (
     judge_neighborhoods,
     label_features,
 )
-from curbsight.schemas import conform
-from curbsight.settings import FieldMapping
+from curbsight.schemas import BOX_COLUMNS, conform
+from curbsight.settings import TRIAL_WINDOW, FieldMapping
+from curbsight.sources.changes import Change, Tables
+from curbsight.sources.clustered import MapWindow
 from curbsight.sources.delivery import GEOJSON, SHAPEFILE, VERTICES, Delivery, Srids
 from curbsight.sources.linked import without_links_in
 from curbsight.sources.scratch import materialize, materialize_all
-from curbsight.sources.tables import Change, TableFolder
+from curbsight.sources.tables import TableFolder
 
 _IMPORTED = {SHAPEFILE: ["loaded", "no_geometry"], GEOJSON: ["loaded"]}
+_ATTRIBUTES = """array_join(
+    transform(map_entries(attributes), field -> concat(field.key, '=', coalesce(field.value, ''))), '|'
+) AS attributes"""
 _SIZES = (
     "bigint(coalesce(array_size(polygons), array_size(lines), nvl2(point, 1, NULL))) AS pieces",
     f"bigint(array_size({VERTICES})) AS vertices",
@@ -51,9 +56,48 @@ def import_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     delivery = Delivery(spark, data_dir, srids)
     features = _import(delivery, delivery.features([SHAPEFILE]), SHAPEFILE, TableFolder(spark, out_dir))
-    entries = "transform(map_entries(attributes), field -> concat(field.key, '=', coalesce(field.value, '')))"
-    records = features.where("record_no IS NOT NULL").withColumn("attributes", F.array_join(F.expr(entries), "|"))
-    return records.select(*SOURCE, "attributes", "kind", *map(F.expr, _SIZES), *bounds(VERTICES, 1))
+    records = features.where("record_no IS NOT NULL")
+    return records.select(*SOURCE, F.expr(_ATTRIBUTES), "kind", *map(F.expr, _SIZES), *bounds(VERTICES, 1))
+
+
+def read_delivery_window(
+    spark: SparkSession, data_dir: str, window: Sequence[float] = TRIAL_WINDOW, srids: Srids = None
+) -> DataFrame:
+    """Fetch the records in one map window straight from the delivered shapefiles, without importing anything.
+
+    ``window`` is west, south, east and north in degrees. A set whose header box lies elsewhere is skipped
+    unread. Returns each record whose own box shares a point with the window, as :func:`import_shapefiles` would.
+    """
+    window = MapWindow(*window)
+    if not (window.min_x <= window.max_x and window.min_y <= window.max_y):
+        raise ValueError(f"a window is west, south, east and north, which {tuple(window)} is not")
+    features = Delivery(spark, data_dir, srids).features([SHAPEFILE], near=window)
+    records = features.select(*SOURCE, F.expr(_ATTRIBUTES), "kind", *bounds(VERTICES, 1))
+    return records.where(window.meets(XY.named("min"), XY.named("max")))
+
+
+def import_declared_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import a folder of shapefile sets in zones and datums that nobody registered, by what each .prj declares.
+
+    Any geographic, Lambert conic or transverse Mercator system will do, and one plan converts them all. A set is
+    quarantined if it is broken, or with ``no_prj``, ``unreadable_prj``, ``unsupported_projection``,
+    ``missing_parameter``, ``bad_parameter`` or ``no_datum_shift``.
+
+    Publishes the tables of :func:`import_shapefiles`, and as ``declared_systems`` each set's .prj, from which
+    ``measuring_systems`` makes a city's ``crs``. Returns each undeleted record with its bounding box, and whether its
+    system is ``in_feet``.
+    """
+    delivery = Delivery(spark, data_dir, by_code=False)
+    sets = materialize(delivery.shapefile_systems().drop("srid"))
+    outcome = "IF(outcome = 'bad_srid', coalesce(fault, IF(has_prj, 'unreadable_prj', 'no_prj')), outcome)"
+    decoded = materialize(delivery.features([SHAPEFILE]))
+    rejected = decoded.where("record_no IS NULL").join(sets, [*CITY, "file_path"], "left")
+    explained = rejected.withColumn("outcome", F.expr(outcome)).select(*decoded.columns)
+    systems = {"declared_systems": Change(sets.drop("has_prj"), replaces=delivery.datasets())}
+    records = decoded.where("record_no IS NOT NULL")
+    _import(delivery, records.union(explained), SHAPEFILE, TableFolder(spark, out_dir), systems)
+    boxes = records.select(*SOURCE, *bounds(VERTICES, 1))
+    return join_summary(boxes, sets, ["file_path"]).select(*SOURCE, "in_feet", *BOX_COLUMNS)
 
 
 def import_by_prj(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,8 +107,8 @@ def import_by_prj(spark: SparkSession, data_dir: str, out_dir: str | None = None
     recognized, whether that system is ``in_feet`` and so can measure lengths, and its ``outcome``: no_prj,
     bad_prj, broken or loaded. A loaded set also has its number of ``records`` and their bounding box.
     """
-    delivery = Delivery(spark, data_dir)
-    sets = materialize(delivery.shapefile_systems())
+    delivery = Delivery(spark, data_dir, by_constants=False)
+    sets = materialize(delivery.shapefile_systems().select("file_path", "has_prj", "srid"))
     outcome = """CASE WHEN record_no IS NOT NULL THEN outcome WHEN NOT has_prj THEN 'no_prj'
                       WHEN has_prj AND srid IS NULL THEN 'bad_prj' ELSE 'broken' END"""
     decoded = join_summary(delivery.features([SHAPEFILE]), sets, ["file_path"], "left")
@@ -159,8 +203,10 @@ def load_city_layers(
     return loaded.select(*SOURCE, "layer", "label")
 
 
-def _import(delivery: Delivery, features: DataFrame, file_format: str, out: TableFolder) -> DataFrame:
-    """Publish one format's tables, quarantine and counts, and return its features.
+def _import(
+    delivery: Delivery, features: DataFrame, file_format: str, out: TableFolder, further: Tables | None = None
+) -> DataFrame:
+    """Publish one format's tables, quarantine and counts with any ``further`` tables, and return its features.
 
     Features of unknown layers, or with a kind of shape that their layer can't hold, go to ``imported_other``.
     """
@@ -182,6 +228,7 @@ def _import(delivery: Delivery, features: DataFrame, file_format: str, out: Tabl
             **{f"imported_{name}": Change(rows, reloaded, partition_by=CITY) for name, rows in imported.items()},
             "import_quarantine": Change(features.where(~is_kept).select(*layer, *SOURCE, "outcome", "text"), reloaded),
             "import_counts": Change(counts, reloaded),
+            **(further or {}),
         }
     )
     return features

@@ -24,6 +24,8 @@ RESIDENTIAL_CLASSES = ("APARTMENT", "RESIDENTIAL", "SENIOR HOUSING")
 ADDRESS_COLUMNS = ("addr_num", "str_name", "str_suffix")
 # The neighborhood that trial runs and map windows use unless they are given another.
 TRIAL_NEIGHBORHOOD = "Tarnwick Flats"
+# West, south, east and north of the strip that is read from a delivery unless another window is given.
+TRIAL_WINDOW = (-84.6, 41.5224, -80.9, 41.6)
 
 
 def check_length(name: str, value: float, allow_zero: bool = True) -> None:

@@ -13,17 +13,23 @@ features have these columns:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from curbsight.functions.datum import ZONE, ZonePerRow
+from curbsight.functions.formula import point
+from curbsight.functions.geometry import XY, edges
 from curbsight.functions.projection import LON_LAT, PerRow, known_srids
 from curbsight.operators.frames import lookup, union_all, with_pinned
 from curbsight.operators.keys import assign_ids
 from curbsight.schemas import POLYGON_DEPTH
 from curbsight.sources import filesystem, geojson, shapefile
 from curbsight.sources.byte_ranges import exist
-from curbsight.sources.prj import recognized_srid
+from curbsight.sources.clustered import MapWindow
+from curbsight.sources.prj import declared_zone, recognized_srid
+from curbsight.sources.shapefile import Choice
 from curbsight.sources.tables import TableFolder, read_table
 
 Srids = int | Mapping[str, int] | None
@@ -38,46 +44,75 @@ _WELL_FORMED = """(array_size(parts) > 0 AND forall(parts, paths -> array_size(p
     forall(path, vertex -> abs(vertex.x) + abs(vertex.y) < double('Infinity'))
     AND CASE kind WHEN 'polygons' THEN array_size(path) >= 4 AND get(path, 0) = try_element_at(path, -1)
                   WHEN 'lines' THEN array_size(path) >= 2 ELSE true END))) IS TRUE"""
+# A set's box is converted at this many points along each side, and judged only if it spans fewer degrees than this.
+_STEPS_PER_SIDE, _WIDEST_BOX = 32, 45
 
 
 class Delivery:
     """The files in a folder's ``layer_files`` table, or else the loose files in its subfolders.
 
-    A loose shapefile's coordinate system is recognized from its .prj, and GeoJSON is longitude and latitude.
+    A loose shapefile's coordinate system comes from its .prj. That is recognized as one with a code, if
+    ``by_code``, or else taken at its word, if ``by_constants``. GeoJSON is longitude and latitude.
     ``srids`` overrides both: one EPSG code, or a mapping from ``dataset`` or ``dataset/layer`` to a code.
     ``layers`` restricts the delivery to the layers with these names.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, srids: Srids = None, layers: Sequence[str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        srids: Srids = None,
+        layers: Sequence[str] | None = None,
+        by_code: bool = True,
+        by_constants: bool = True,
+    ):
         tables = TableFolder(spark, folder)
         self._spark, self._folder, self._srids = spark, tables.path, srids
         self._wanted = F.lit(True) if layers is None else F.col("layer").isin(list(layers))
         self._is_loose = not tables.has("layer_files")
         if self._is_loose:
             listed = self._list_loose(*shapefile.EXTENSIONS, geojson.EXTENSION)
-            declared = listed.join(self._declared_systems(), "file_path", "left")
-            self.files = declared.withColumn("srid", F.coalesce("srid", "declared")).drop("declared")
+            self.files = (
+                listed.join(self._declared_systems(), "file_path", "left")
+                .withColumn("srid", F.coalesce("srid", F.when(F.lit(by_code), F.col("code"))))
+                .withColumn("zone", F.when(F.lit(by_constants) & F.isnull("srid"), F.col("zone")))
+                .drop("code")
+            )
         else:
-            self.files = read_table(spark, folder, "layer_files").where(self._wanted)
+            files = read_table(spark, folder, "layer_files").where(self._wanted)
+            self.files = files.withColumn("zone", F.lit(None).cast(ZONE))
 
     def datasets(self) -> DataFrame:
         """The distinct ``dataset`` names."""
         return self.files.select("dataset").distinct()
 
     def shapefile_systems(self) -> DataFrame:
-        """Each loose .shp's ``file_path``, whether it ``has_prj``, and its ``srid`` if that is known."""
+        """Each loose .shp with whether it ``has_prj``, and its ``srid`` if that is known.
+
+        One with a text in its ``prj`` also has that text's ``fault``, or else whether its system is ``in_feet``.
+        """
         if not self._is_loose:
             raise ValueError(f"{self._folder} holds a layer_files table, and only loose files come with a .prj")
         # Spark lists no empty files, so whether a .prj is there has to be asked.
         has_prj = F.arrow_udf(exist, "boolean")(F.regexp_replace("uri", r"shp\z", "prj")).alias("has_prj")
-        return self.files.where(F.col("file_path").endswith(".shp")).select("file_path", has_prj, "srid")
+        sets = self.files.where(F.col("file_path").endswith(".shp"))
+        return sets.select("dataset", "file_path", has_prj, "srid", "prj", "in_feet", "fault")
+
+    def unregistered_systems(self) -> DataFrame | None:
+        """Those of :meth:`shapefile_systems` that have no code; None if the files are not loose."""
+        return self.shapefile_systems().where("srid IS NULL") if self._is_loose else None
+
+    def features(self, formats: Sequence[str] = FORMATS, near: MapWindow | None = None) -> DataFrame:
+        """Decode the files of these formats, check their shapes and convert them to longitude and latitude.
 
-    def features(self, formats: Sequence[str] = FORMATS) -> DataFrame:
-        """Decode the files of these formats, check their shapes and convert them to longitude and latitude."""
+        Shapefile sets whose header says that they are nowhere ``near`` a window are skipped.
+        """
         outcome = f"IF(outcome = 'loaded' AND NOT {_WELL_FORMED}, 'bad_geometry', outcome)"
-        checked, loaded = with_pinned(self._decode(formats), outcome=F.expr(outcome)), F.col("outcome") == "loaded"
-        in_lon_lat = PerRow("srid", known_srids()).shape_to_lon_lat("parts", POLYGON_DEPTH)
-        return with_pinned(checked, parts=F.when(loaded, in_lon_lat), kind=F.when(loaded, F.col("kind"))).selectExpr(
+        decoded = self._decode(formats, choose=near and partial(self._sets_near, near))
+        checked, loaded = with_pinned(decoded, outcome=F.expr(outcome)), F.col("outcome") == "loaded"
+        in_lon_lat = self._in_lon_lat("parts", POLYGON_DEPTH)
+        converted = with_pinned(checked, parts=F.when(loaded, in_lon_lat), kind=F.when(loaded, F.col("kind")))
+        return converted.drop("zone").selectExpr(
             "* EXCEPT (srid, parts, text)",
             "IF(kind = 'point', parts[0][0][0], NULL) AS point",
             "IF(kind = 'lines', parts[0], NULL) AS lines",
@@ -89,10 +124,35 @@ class Delivery:
         """The ``attributes`` of all readable records, also of files whose coordinate system is not known yet."""
         return self._decode(FORMATS, F.lit(LON_LAT)).select("dataset", "layer", "attributes")
 
-    def _decode(self, formats: Sequence[str], srid: Column | None = None) -> DataFrame:
+    def _in_lon_lat(self, shape: str, depth: int) -> Column:
+        by_code = PerRow("srid", known_srids()).shape_to_lon_lat(shape, depth)
+        return F.coalesce(by_code, ZonePerRow("zone").shape_to_lon_lat(shape, depth)) if self._is_loose else by_code
+
+    def _sets_near(self, window: MapWindow, sets: DataFrame) -> DataFrame:
+        """Leave out the sets whose ``box`` certainly lies outside the window.
+
+        A box bends when it is converted. So points around its outline are converted, and their bounds widened by
+        the longest step between two of them. A box that is too wide to judge that way, or makes no sense, stays.
+        """
+        shares = (f"least(greatest(1.5D - abs(n / {_STEPS_PER_SIDE} - {middle}D), 0D), 1D)" for middle in (1.5, 2.5))
+        vertex = point(*(f"box[{at}] + (box[{at + 2}] - box[{at}]) * {share}" for at, share in enumerate(shares)))
+        outlined = with_pinned(sets, _ring=F.expr(f"transform(sequence(0, {4 * _STEPS_PER_SIDE}), n -> {vertex})"))
+        converted = with_pinned(outlined, _ring=self._in_lon_lat("_ring", 1))
+        step = f"array_max(transform({edges('_ring')}, edge -> hypot(edge.x2 - edge.x1, edge.y2 - edge.y1)))"
+        low, high = XY.named("_low"), XY.named("_high")
+        bounded = converted.selectExpr(
+            "*",
+            *XY("array_min(_ring.x)", "array_min(_ring.y)").shifted(f"-{step} - 1e-9").alias(low),
+            *XY("array_max(_ring.x)", "array_max(_ring.y)").shifted(f"{step} + 1e-9").alias(high),
+        )
+        is_filled_in = "exists(box, value -> abs(value) > 1e-300)"
+        is_sound = F.expr(f"(greatest(_high_x - _low_x, _high_y - _low_y) < {_WIDEST_BOX} AND {is_filled_in}) IS TRUE")
+        return bounded.where(window.meets(low, high) | ~is_sound).select(*sets.columns)
+
+    def _decode(self, formats: Sequence[str], srid: Column | None = None, choose: Choice | None = None) -> DataFrame:
         srid, decoded = F.col("srid") if srid is None else srid, []
         if SHAPEFILE in formats:
-            records = shapefile.read_shapefiles(self.files.withColumn("srid", srid))
+            records = shapefile.read_shapefiles(self.files.withColumn("srid", srid), choose=choose)
             decoded.append(records.withColumn("text", F.lit(None).cast("string")))
         if GEOJSON in formats:
             lines = self._loose_lines() if self._is_loose else geojson.split_into_lines(self.files)
@@ -106,10 +166,12 @@ class Delivery:
         )
 
     def _declared_systems(self) -> DataFrame:
-        """For each .prj, the ``file_path`` of its .shp and the code of the system ``declared`` in it, or null."""
+        """For each .prj, the ``file_path`` of its .shp and what it says, with the ``code`` of a known system."""
         files = self._read_loose(self._spark.read.format("binaryFile"), "prj")
         shp_path = F.regexp_replace("file_path", r"prj\z", "shp").alias("file_path")
-        return files.select(shp_path, recognized_srid("make_valid_utf8(string(content))").alias("declared"))
+        texts = files.select(shp_path, F.expr("make_valid_utf8(string(content)) AS prj"))
+        described = texts.withColumn("declared", declared_zone("prj"))
+        return described.select(*texts.columns, "declared.*", recognized_srid("prj").alias("code"))
 
     def _loose_lines(self) -> DataFrame:
         """Numbered lines from Spark's text reader, which shares a file of any size among tasks."""

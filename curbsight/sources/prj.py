@@ -1,52 +1,111 @@
-"""Taking a coordinate system from the .prj file that comes with a shapefile."""
+"""Taking a coordinate system from the well-known text in the .prj file that comes with a shapefile."""
 
 from __future__ import annotations
 
 import math
 import re
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from curbsight.functions.datum import ZONE, Datum, Zone
 from curbsight.functions.formula import double, let
 from curbsight.functions.projection import (
     GRS80,
     Ellipsoid,
+    Geographic,
     LambertConic,
+    Method,
     Projection,
     TransverseMercator,
+    is_in_feet,
     known_srids,
     projection,
 )
+from curbsight.session import ship_with_tasks
 
-_NAME, _NUMBER = r'"([^"]*)"', r"\s*,\s*([-+.0-9e]+)"
+for module in (__name__, Zone.__module__, Method.__module__, double.__module__):
+    ship_with_tasks(module)
 
+# A keyword with its opening bracket, a quoted name, a number, or a closing bracket.
+_TOKEN = r'(\w+)\s*[(\[]|("[^"]*")|([-+]?\d*\.?\d+(?:e[-+]?\d+)?)|([)\]])'
+# The names that writers give to the supported methods, and other names for their parameters.
+_CONIC = r"lambert_(conformal_conic|conic_conformal)(_[12]sp)?"
+_MERCATOR = r"transverse_mercator|gauss_kruger"
+_SYNONYMS = {
+    "latitude_of_center": "latitude_of_origin",
+    "longitude_of_center": "central_meridian",
+    "longitude_of_origin": "central_meridian",
+}
 
-def projection_from_prj(text: str) -> Projection:
-    """The Lambert conic or transverse Mercator zone that a .prj file describes."""
-    text = text.lower()
-    method, spheroid = re.search(rf"projection\[{_NAME}", text), re.search(rf"spheroid\[{_NAME}{_NUMBER * 2}", text)
-    units = re.findall(rf"unit\[{_NAME}{_NUMBER}", text)
-    if not method or not spheroid or len(units) < 2:
-        raise ValueError("the text does not describe a projected coordinate system")
-    given = {name: float(value) for name, value in re.findall(rf"parameter\[{_NAME}{_NUMBER}", text)}
+
+class PrjError(ValueError):
+    """A .prj file cannot be used. The message is the reason, as quarantines give it."""
+
+
+def read_prj(text: str) -> Zone:
+    """The geographic, Lambert conic or transverse Mercator system that a .prj file declares, with its datum.
+
+    A datum without a TOWGS84 shift must be on GRS 80 or WGS 84, and is then taken for that of EPSG 4326.
+    """
+    nodes = _nodes(text)
     try:
-        shared = {
-            "origin_lat": given["latitude_of_origin"],
-            "origin_lon": given["central_meridian"],
-            "false_easting": given["false_easting"],
-            "false_northing": given["false_northing"],
-            # The first unit is that of the angles.
-            "unit": float(units[1][1]),
-            "ellipsoid": Ellipsoid(float(spheroid[2]), 1 / (float(spheroid[3]) or float("inf"))),
-        }
-        if method[1] == "transverse_mercator":
-            return TransverseMercator(scale=given["scale_factor"], **shared)
-        if method[1].removesuffix("_2sp") == "lambert_conformal_conic" and given.get("scale_factor", 1) == 1:
-            return LambertConic(parallels=(given["standard_parallel_1"], given["standard_parallel_2"]), **shared)
-    except KeyError as missing:
-        raise ValueError(f"the {method[1]} projection lacks the parameter {missing}") from None
-    raise ValueError(f"this form of the {method[1]} projection is not supported")
+        if not nodes.keys() & {"geogcs", "projcs/geogcs"}:
+            raise PrjError("unreadable_prj")
+        geographic = {path.partition("geogcs/")[2]: found[0] for path, found in nodes.items()}
+        axis, inverse_flattening = geographic["datum/spheroid"][1:3]
+        ellipsoid = Ellipsoid(axis, 1 / (inverse_flattening or math.inf))
+        angles = Geographic(round(math.degrees(geographic["unit"][1]), 12), geographic.get("primem", ("", 0.0))[1])
+        system = _projected(nodes, ellipsoid, angles) if "projcs" in nodes else angles
+        zone = Zone(system, _datum(ellipsoid, geographic.get("datum/towgs84")))
+        numbers = [*system.constants(), *(zone.datum.constants() if zone.datum else ())]
+        if min(axis, angles.degrees, getattr(system, "unit", 1)) > 0 and all(map(math.isfinite, numbers)):
+            return zone
+    except LookupError:
+        raise PrjError("missing_parameter") from None
+    except PrjError:
+        raise
+    except (ArithmeticError, TypeError, ValueError):
+        pass
+    raise PrjError("bad_parameter")
+
+
+def projection_from_prj(text: str) -> Projection:
+    """The projected system that a .prj file declares, for measuring in."""
+    zone = read_prj(text)
+    if isinstance(zone.system, Geographic):
+        raise PrjError("not_projected")
+    return zone if zone.datum else zone.system
+
+
+def declared_zone(text: str) -> Column:
+    """For the .prj text in a column, a struct of its ``zone`` and whether that is ``in_feet``, or its ``fault``."""
+    returns = DataType.fromDDL(f"struct<zone: {ZONE}, in_feet: boolean, fault: string>")
+    arrow_type = to_arrow_type(returns)
+
+    def describe(prj: str) -> dict[str, object]:
+        try:
+            zone = read_prj(prj)
+        except PrjError as fault:
+            return {"fault": str(fault)}
+        return {"zone": zone.as_row(), "in_feet": is_in_feet(zone)}
+
+    def describe_all(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(describe, texts.to_pylist())), arrow_type)
+
+    return F.arrow_udf(describe_all, returns)(text)
+
+
+def measuring_systems(declared: DataFrame) -> dict[str, Projection]:
+    """By ``dataset``, the system of its first set that is ``in_feet``, from rows with the sets' ``prj`` texts.
+
+    Pass one as ``crs`` to any job, or within a city's settings.
+    """
+    firsts = declared.where("in_feet").groupBy("dataset").agg(F.min_by("prj", "file_path"))
+    return {dataset: projection_from_prj(prj) for dataset, prj in firsts.collect()}
 
 
 def recognized_srid(text: str) -> Column:
@@ -58,6 +117,54 @@ def recognized_srid(text: str) -> Column:
     return F.expr(let(f"CASE {cases} END", wkt=rf"regexp_replace(lower({text}), r'\s', '')"))
 
 
+def _nodes(text: str) -> dict[str, list[list[str | float]]]:
+    """By its path of keywords, such as ``geogcs/datum/spheroid``, the names and numbers in each closed node."""
+    nodes, opened = {}, []
+    for keyword, name, number, end in re.findall(_TOKEN, text.lower()):
+        if keyword:
+            opened.append((keyword, []))
+        elif opened and end:
+            path = "/".join(word for word, _ in opened)
+            nodes.setdefault(path, []).append(opened.pop()[1])
+        elif opened:
+            opened[-1][1].append(re.sub(r"\W+", "_", name).strip("_") if name else float(number))
+    return nodes
+
+
+def _projected(nodes: dict[str, list], ellipsoid: Ellipsoid, angles: Geographic) -> Method:
+    method = nodes["projcs/projection"][0][0]
+    if not re.fullmatch(f"{_CONIC}|{_MERCATOR}", method):
+        raise PrjError("unsupported_projection")
+    given = {_SYNONYMS.get(name, name): value for name, value in nodes["projcs/parameter"]}
+    shared = {
+        "origin_lat": given["latitude_of_origin"] * angles.degrees,
+        "origin_lon": given["central_meridian"] * angles.degrees + angles.prime_meridian,
+        "false_easting": given["false_easting"],
+        "false_northing": given["false_northing"],
+        "unit": nodes["projcs/unit"][0][1],
+        "ellipsoid": ellipsoid,
+    }
+    if given.get("scale_factor", 1) <= 0:
+        raise PrjError("bad_parameter")
+    if re.fullmatch(_MERCATOR, method):
+        return TransverseMercator(scale=given["scale_factor"], **shared)
+    # A cone with a scale and no parallels touches the earth along the latitude of its origin.
+    is_tangent = "scale_factor" in given and "standard_parallel_1" not in given
+    first = given["latitude_of_origin" if is_tangent else "standard_parallel_1"]
+    parallels = first * angles.degrees, given.get("standard_parallel_2", first) * angles.degrees
+    return LambertConic(parallels=parallels, scale=given.get("scale_factor", 1.0), **shared)
+
+
+def _datum(ellipsoid: Ellipsoid, shift: list[float] | None) -> Datum | None:
+    is_common = abs(ellipsoid.axis - GRS80.axis) < 1e-3 and abs(ellipsoid.flattening - GRS80.flattening) < 1e-10
+    if is_common and not any(shift or ()):
+        return None
+    if shift is None:
+        raise PrjError("no_datum_shift")
+    dx, dy, dz, rx, ry, rz, ppm = [*shift, 0.0, 0.0, 0.0, 0.0] if len(shift) == 3 else shift
+    return Datum(ellipsoid, (dx, dy, dz), (rx, ry, rz), ppm)
+
+
 def _describes(system: Projection) -> str:
     """SQL for whether ``wkt``, in lower case and without white space, describes this system."""
 
@@ -76,6 +183,7 @@ def _describes(system: Projection) -> str:
         near(number(r'spheroid\["[^"]*"'), ellipsoid.axis, 1e-3),
         near(number(r'spheroid\["[^"]*",[^,]*'), 1 / (ellipsoid.flattening or math.inf), 1e-5),
         near(f"coalesce({number(r'primem\["[^"]*"')}, 0D)", 0),
+        r"NOT wkt RLIKE r'towgs84\[[^\]]*[1-9]'",
     ]
     if isinstance(system, LambertConic):
         parallels = ", ".join(parameter(f"standard_parallel_{place}") for place in (1, 2))
@@ -83,7 +191,7 @@ def _describes(system: Projection) -> str:
         tests += [
             near(f"least({parallels})", min(system.parallels)),
             near(f"greatest({parallels})", max(system.parallels)),
-            near(parameter("scale_factor", 1), 1),
+            near(parameter("scale_factor", 1), system.scale),
         ]
     elif isinstance(system, TransverseMercator):
         method = "transverse_mercator"

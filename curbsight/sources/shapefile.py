@@ -7,6 +7,8 @@ Each task reads just its own byte ranges of loose files, so these may have any s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,29 @@ from curbsight.sources.shapefile_records import DBF_BLOCK, RECORD_SCHEMA, SET_CO
 EXTENSIONS = ("shp", "shx", "dbf")
 RECORDS_PER_SLICE = 4096
 
+# A function that returns some of the rows that it is given, one for each set.
+Choice = Callable[[DataFrame], DataFrame]
+
 _SLICE_SCHEMA = f"{SET_SCHEMA}, first bigint, start bigint, shp binary, shx binary, dbf binary"
 
 
-def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE) -> DataFrame:
+def read_shapefiles(
+    files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE, choose: Choice | None = None
+) -> DataFrame:
     """The undeleted records of all sound sets in source coordinates, and one row per rejected set.
 
     ``files`` have either their ``file_bytes``, or a ``uri`` and a ``file_size``. A rejected set has no
     ``record_no``, and the reason as its ``outcome``. The .shx says how many records there are; those
-    beyond the last of the .dbf have blank attributes.
+    beyond the last of the .dbf have blank attributes. A set's system is its ``srid``, or else its ``zone``.
+
+    ``choose`` can leave out sound sets by those two and by the ``box`` in their header: west, south, east and north.
+    Of such a set no record is read.
     """
+
+    def wanted(sets: DataFrame) -> DataFrame:
+        sound = sets.where("outcome IS NULL")
+        return materialize(choose(sound)) if choose else sound
+
     members = files.withColumns(
         {
             "stem": F.regexp_replace("file_path", r"\.[^.]*\z", ""),
@@ -40,14 +55,14 @@ def read_shapefiles(files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE
         heads = members.withColumn("head", F.arrow_udf(read_heads, "binary").asNondeterministic()("uri"))
         uris = {f"{name}_uri": f"max(uri) FILTER (WHERE extension = '{name}')" for name in EXTENSIONS}
         sets = materialize(_check_sets(_read_headers(heads), **uris))
-        slices = _plan_slices(sets.where("outcome IS NULL"), records_per_slice).mapInArrow(fetch_slices, _SLICE_SCHEMA)
+        slices = _plan_slices(wanted(sets), records_per_slice).mapInArrow(fetch_slices, _SLICE_SCHEMA)
     else:
         heads = members.selectExpr(
             "*", f"substring(file_bytes, 1, {HEADER}) AS head", "length(file_bytes) AS file_size"
         )
         spans = F.expr(f"IF(entries > 0 AND NOT cut, {_slice_spans(records_per_slice)}, NULL)")
         sets = materialize(_check_sets(_read_headers(heads).withColumn("spans", spans), spans="max(spans)"))
-        slices = _cut_into_slices(members, sets.where("outcome IS NULL"), records_per_slice)
+        slices = _cut_into_slices(members, wanted(sets), records_per_slice)
     rejected = sets.where("outcome IS NOT NULL").select(*SET_COLUMNS, "outcome")
     return slices.mapInArrow(decode_slices, RECORD_SCHEMA).unionByName(rejected, allowMissingColumns=True)
 
@@ -59,8 +74,10 @@ def _read_headers(members: DataFrame) -> DataFrame:
                      {_little_endian("head", 10, 2)} AS width)"""
     declared = f"greatest({HEADER}, 2 * {_big_endian('head', '24')})"
     implied = f"IF(extension = 'dbf', greatest({DBF_BLOCK}, dbf.header + dbf.records * dbf.width), {declared})"
+    box = f"transform(sequence(36, 60, 8), at -> {_ieee_double('head', 'at')})"
     return (
-        members.withColumn("dbf", F.expr(f"IF(extension = 'dbf', {dbf}, NULL)"))
+        members.withColumn("box", F.expr(f"IF(extension = 'shp', {box}, NULL)"))
+        .withColumn("dbf", F.expr(f"IF(extension = 'dbf', {dbf}, NULL)"))
         .withColumn("entries", F.expr(f"IF(extension = 'shx', ({declared} - {HEADER}) DIV {ENTRY}, NULL)"))
         .withColumn("cut", F.expr(f"file_size < {implied}"))
     )
@@ -85,8 +102,8 @@ def _check_sets(headers: DataFrame, **further: str) -> DataFrame:
     sets = aggregate(
         headers,
         ["stem"],
-        **{name: f"max_by({name}, extension = 'shp')" for name in ("dataset", "layer", "srid")},
-        **{name: f"max({name})" for name in ("entries", "dbf")},
+        **{name: f"max_by({name}, extension = 'shp')" for name in ("dataset", "layer", "srid", "zone")},
+        **{name: f"max({name})" for name in ("entries", "dbf", "box")},
         **further,
         files="count(*)",
         cut="bool_or(cut)",
@@ -94,7 +111,7 @@ def _check_sets(headers: DataFrame, **further: str) -> DataFrame:
     outcome = f"""CASE
         WHEN files < {len(EXTENSIONS)} THEN 'missing_file'
         WHEN cut THEN 'truncated'
-        WHEN NOT {is_known_srid("srid")} THEN 'bad_srid' END"""
+        WHEN zone IS NULL AND NOT {is_known_srid("srid")} THEN 'bad_srid' END"""
     return sets.selectExpr("*", "concat(stem, '.shp') AS file_path", f"{outcome} AS outcome")
 
 
@@ -138,6 +155,13 @@ def _big_endian(data: str, offset: str) -> str:
     return f"bigint(conv(hex(substring({data}, {offset} + 1, 4)), 16, 10))"
 
 
-def _little_endian(data: str, offset: int, width: int) -> str:
-    backwards = ", ".join(f"substring({data}, {offset + place}, 1)" for place in range(width, 0, -1))
+def _ieee_double(data: str, offset: str) -> str:
+    """SQL for a little-endian double. One that is no number is read as endless, and a tiny one as nearly zero."""
+    size = "(1 + (high % 1048576 + low / pow(2, 32)) / 1048576) * pow(2, shiftright(high, 20) % 2048 - 1023)"
+    words = {"low": _little_endian(data, offset, 4), "high": _little_endian(data, f"{offset} + 4", 4)}
+    return let(f"IF(shiftright(high, 31) = 1, -1, 1) * {size}", **words)
+
+
+def _little_endian(data: str, offset: int | str, width: int) -> str:
+    backwards = ", ".join(f"substring({data}, {offset} + {place}, 1)" for place in range(width, 0, -1))
     return f"bigint(conv(hex(concat({backwards})), 16, 10))"

@@ -9,6 +9,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
+from curbsight.functions.datum import ZONE
 from curbsight.schemas import POLYGONS
 from curbsight.session import ship_with_tasks
 
@@ -17,8 +18,8 @@ ship_with_tasks(__name__)
 Ring = list[tuple[float, float]]
 Attributes = list[tuple[str, str | None]]
 
-SET_COLUMNS = ("dataset", "layer", "file_path", "srid")
-SET_SCHEMA = "dataset string, layer string, file_path string, srid int"
+SET_COLUMNS = ("dataset", "layer", "file_path", "srid", "zone")
+SET_SCHEMA = f"dataset string, layer string, file_path string, srid int, zone {ZONE}"
 RECORD_SCHEMA = f"""{SET_SCHEMA},
     record_no bigint, attributes map<string,string>, outcome string, kind string, parts {POLYGONS}"""
 # The size in bytes of the first block of a .dbf header, and of each block that describes a field.

@@ -6,12 +6,13 @@ import struct
 import pytest
 
 from curbsight.plans import ingest
+from curbsight.session import spark_settings
 from curbsight.settings import FieldMapping
 from curbsight.sources.delivery import GEOJSON, Delivery
 from curbsight.sources.shapefile import read_shapefiles
 from curbsight.sources.tables import TableFolder
 from tests.files import NAD83_PRJ, OHIO_NORTH_PRJ, UTM_17_PRJ, feature, write_geojson
-from tests.support import at, box, path, ring, rows, spark_settings, values, write_tables
+from tests.support import at, box, path, ring, rows, values, write_tables
 
 NULL_SHAPE = struct.pack("<i", 0)
 
@@ -26,7 +27,7 @@ def path_shape(code, *paths):
     return struct.pack(f"<i32x2i{len(starts)}i{len(numbers)}d", code, len(starts), len(numbers) // 2, *starts, *numbers)
 
 
-def write_shapefile(stem, records, deleted=()):
+def write_shapefile(stem, records, deleted=(), bounds=(0, 0, 0, 0)):
     """A set with the one text field NAME, from pairs of that text and a shape."""
     shapes = index = table = b""
     for number, (name, shape) in enumerate(records, 1):
@@ -35,7 +36,8 @@ def write_shapefile(stem, records, deleted=()):
         table += (b"*" if number in deleted else b" ") + name.encode().ljust(12)
     stem.parent.mkdir(parents=True, exist_ok=True)
     for extension, body in ((".shp", shapes), (".shx", index)):
-        stem.with_suffix(extension).write_bytes(struct.pack(">i20xi72x", 9994, 50 + len(body) // 2) + body)
+        head = struct.pack(">i20xi8x", 9994, 50 + len(body) // 2) + struct.pack("<4d32x", *bounds)
+        stem.with_suffix(extension).write_bytes(head + body)
     header = struct.pack("<B3xIHH20x11sc4xB15x", 3, len(records), 65, 13, b"NAME", b"C", 12)
     stem.with_suffix(".dbf").write_bytes(header + b"\r" + table)
 
