@@ -52,7 +52,7 @@ def test_cleaning_keeps_one_home_per_building_at_its_centroid(spark, town, tmp_p
     assert [home[:3] for home in cleaned] == [(2, "1 ELM ST", 1), (4, " ELM ", 3)]
     assert cleaned[0][3:] == pytest.approx(at(15, 115 / 7), abs=1e-12)
     out = TableFolder(spark, tmp_path)
-    assert rows(out.read("overlapping_buildings")) == [(1, 6, True), (1, 7, True)]
+    assert rows(out.read("overlapping_buildings")) == [(gid, 1, 3, 1, 3) for gid in (1, 6, 7)]
     assert values(out.read("streets"), "street_name") == ["ELM ST"]
 
 

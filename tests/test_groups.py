@@ -7,17 +7,20 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from curbsight.operators import cover
+from curbsight.operators import buildings, cover, piles
 from curbsight.operators.buildings import Stacks, drop_copies
 from curbsight.operators.clusters import density_clusters
 from curbsight.operators.components import connected_components
 from curbsight.operators.cover import greedy_cover
 from curbsight.operators.frames import with_group_totals
 from curbsight.operators.keys import assign_ids
+from curbsight.operators.sightlines import PAIR
 from curbsight.operators.similarity import most_similar
 from curbsight.plans import geometry_sql as sql
 from curbsight.plans.viewpoints import viewpoint_cover
-from tests.support import box, frame, ring, rows, spark_settings, stated
+from curbsight.schemas import POLYGONS
+from curbsight.session import spark_settings
+from tests.support import box, frame, path, ring, rows, stated
 
 
 def lowest_reachable(links):
@@ -73,6 +76,9 @@ def test_cover_job_counts_choices_and_homes_served(spark, small_sample):
     served = Counter(assigned.values())
     expected = [(home, point, choices[home], served[point]) for home, point in sorted(assigned.items())]
     assert rows(viewpoint_cover(spark, small_sample)) == expected
+    apart = rows(viewpoint_cover(spark, small_sample, exact=False, pairs_per_task=len(pairs) // 6), *PAIR)
+    assert set(apart) <= set(pairs) and [home for home, _ in apart] == sorted(assigned)
+    assert len({point for _, point in apart}) <= math.ceil(1.1 * len(served))
 
 
 def test_density_clusters_with_piles_and_dense_patches(spark):
@@ -138,7 +144,7 @@ def test_a_tall_stack_gives_all_pairs_but_a_short_report(spark):
     stack = [(gid, box(0, 0, 10, 10)) for gid in range(300)]
     stacks = Stacks(frame(spark, "buildings", [*stack, (300, box(10, 0, 20, 10)), (301, box(50, 0, 60, 10))]))
     assert rows(stacks.overlapping_pairs().distinct().groupBy("identical").count()) == [(False, 600), (True, 300 * 299)]
-    assert rows(stacks.overlap_report()) == [(0, gid, gid < 300) for gid in range(1, 301)]
+    assert rows(stacks.overlap_report()) == [*((gid, 0, 300, 0, 301) for gid in range(300)), (300, 300, 1, 0, 301)]
 
 
 def shifted_boxes(count):
@@ -154,12 +160,37 @@ def boxes_touch(a, b):
 
 def test_a_pile_of_shifted_copies_is_connected_by_a_few_links_each(spark):
     boxes = shifted_boxes(5000)
-    report = rows(
-        Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()])).overlap_report()
+    links = rows(
+        Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()])).spanning_contacts()
     )
-    assert len(report) < 15 * len(boxes)
-    assert all(boxes_touch(boxes[a], boxes[b]) for a, b, _ in report)
-    assert lowest_reachable([(a, b) for a, b, _ in report if b != 5003]) == dict.fromkeys(range(5003), 0)
+    assert len(links) < 15 * len(boxes)
+    assert all(boxes_touch(boxes[a], boxes[b]) for a, b in links)
+    assert lowest_reachable([(a, b) for a, b in links if b != 5003]) == dict.fromkeys(range(5003), 0)
+
+
+def test_the_overlap_report_has_one_form_on_both_sides_of_a_crowd(spark):
+    sizes = {"few": piles.CROWD, "many": piles.CROWD + 1}
+    shifted = [(gid, box(gid / 99, 0, gid / 99 + 10, 10), city) for city, size in sizes.items() for gid in range(size)]
+    layer = frame(spark, f"gid bigint, geom {POLYGONS}, city string", [*shifted, (999, box(500, 0, 510, 9), "few")])
+    report = Stacks(layer, ["city"]).overlap_report()
+    assert rows(report) == [(city, gid, gid, 1, 0, size) for city, size in sizes.items() for gid in range(size)]
+
+
+def test_piles_side_by_side_on_a_slanted_street_are_not_compared(spark, monkeypatch):
+    def slanted(along, across):
+        corners = [(along + u, across + v) for u, v in ((0, 0), (0, 10), (30, 10), (30, 0), (0, 0))]
+        return [[path(*((40 + u - v, u + v) for u, v in corners))]]
+
+    def note(*arguments):
+        visitors.extend(rows(swept := piles.sweep_along_walls(*arguments), "building_gid"))
+        return swept
+
+    chance, visitors = random.Random(5), []
+    monkeypatch.setattr(buildings, "sweep_along_walls", note)
+    shapes = [slanted(chance.random(), chance.random() + 12 * (gid // 300)) for gid in range(600)]
+    stacks = Stacks(frame(spark, "buildings", enumerate(shapes)))
+    assert lowest_reachable(rows(stacks.spanning_contacts())) == {gid: gid // 300 * 300 for gid in range(600)}
+    assert not visitors
 
 
 def test_a_pile_of_shifted_copies_still_gives_all_its_pairs(spark):

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from curbsight.operators.integrity import cascade_update
 from curbsight.plans import maintenance
 from curbsight.schemas import PAIRS, SchemaError, conform
+from curbsight.sources.changes import Change
 from curbsight.sources.clustered import MapWindow, cluster_by_location, in_window
 from curbsight.sources.scratch import materialize, scratch_scope
-from curbsight.sources.tables import Change, TableFolder, input_token, read_table
+from curbsight.sources.tables import TableFolder, input_token, read_table
 from tests.stated_jobs import STATED_JOBS
 from tests.support import (
     arrow_table,
