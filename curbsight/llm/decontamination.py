@@ -8,27 +8,22 @@ never shuffled. Matches are mapped back to offsets in the original text.
 
 from __future__ import annotations
 
-import math
-import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbsight.llm.automaton import Automaton, Words
 from curbsight.llm.batches import map_slices
-from curbsight.llm.columns import ascii_lower, bind, document_key, private_name, text_of
-from curbsight.operators.frames import union_all
-from curbsight.sources.scratch import materialize, materialize_measured
+from curbsight.llm.columns import private_name, text_of
+from curbsight.sources.scratch import materialize_measured
 
 WINDOW = 10
-# The pattern text that one automaton is given. It needs up to fifty times as much memory.
-AUTOMATON_BYTES = 4 << 20
+# The most item text that is accepted. Every Python worker holds an automaton about twenty times its size.
+MAX_ITEM_BYTES = 16 << 20
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _MATCH = pa.struct(
     {"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int64(), "end": pa.int64(), "item_id": pa.string()}
 )
@@ -40,7 +35,7 @@ def find_contamination(
     items: DataFrame,
     item_texts: Sequence[str] = ("text",),
     window: int = WINDOW,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_item_bytes: int = MAX_ITEM_BYTES,
 ) -> DataFrame:
     """Add to each document what it shares with ``items``, whose ``item_texts`` may be a question and an answer.
 
@@ -51,9 +46,9 @@ def find_contamination(
     * ``item_ids``: the distinct items that match, sorted as strings.
 
     Null and empty texts have no words and match nothing, on either side. Repeated items count once, and a
-    null ``item_id`` is the empty string. Patterns beyond ``automaton_bytes`` go into further automata.
+    null ``item_id`` is the empty string. Items of more than ``max_item_bytes`` in all are refused.
     """
-    scanned, name = _with_scan(docs, items, item_texts, window, automaton_bytes)
+    scanned, name = _with_scan(docs, items, item_texts, window, max_item_bytes)
     matches = F.col(name)["matches"]
     found = {
         "n_words": F.col(name)["n_words"],
@@ -69,76 +64,62 @@ def drop_contaminated(
     items: DataFrame,
     item_texts: Sequence[str] = ("text",),
     window: int = WINDOW,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_item_bytes: int = MAX_ITEM_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds nothing."""
-    scanned, name = _with_scan(docs, items, item_texts, window, automaton_bytes)
+    scanned, name = _with_scan(docs, items, item_texts, window, max_item_bytes)
     return scanned.where(F.size(F.col(name)["matches"]) == 0).drop(name)
 
 
 def _with_scan(
-    docs: DataFrame, items: DataFrame, item_texts: Sequence[str], window: int, automaton_bytes: int
+    docs: DataFrame, items: DataFrame, item_texts: Sequence[str], window: int, max_item_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with a column of their word count and sorted matches, and the name of that column."""
-    patterns, size = materialize_measured(
-        _patterns(items, item_texts, window), total="sum(octet_length(pattern) + octet_length(item_id))"
-    )
-    shards = max(1, math.ceil((size["total"] or 0) / automaton_bytes))
-    shard = F.pmod(F.xxhash64("pattern", "item_id"), F.lit(shards))
-    first, *others = (_scan(patterns.where(shard == number)) for number in range(shards))
-    name, key, more = private_name("scan"), private_name("key"), private_name("more")
-    scanned = docs.withColumn(name, first)
-    if not others:
-        return scanned, name
-
-    found = union_all(docs.select(document_key().alias(key), scan.alias(name)) for scan in others)
-    found = found.select(key, F.explode(f"{name}.matches").alias(more))
-    found = materialize(found.groupBy(key).agg(F.collect_set(more).alias(more)))
-    matches = _fuse(F.concat(F.col(name)["matches"], F.coalesce(more, F.array())))
-    joined = scanned.withColumn(key, document_key()).join(found, key, "left")
-    return joined.withColumn(name, F.col(name).withField("matches", matches)).drop(key, more), name
-
-
-def _patterns(items: DataFrame, item_texts: Sequence[str], window: int) -> DataFrame:
-    """The distinct pairs of ``item_id`` and ``pattern``, a window's words joined by spaces."""
-
-    def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)))
-        return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + n) for n in range(window))))
-
-    texts = items.select(
-        text_of("item_id").alias("item_id"), F.explode(F.array(*map(text_of, item_texts))).alias("text")
-    )
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD.pattern), 0)
-    return texts.select("item_id", F.explode(bind(words, windows)).alias("pattern")).where("pattern != ''").distinct()
-
-
-def _scan(patterns: DataFrame) -> Column:
-    """Scan ``text`` with the automaton of a bounded table of patterns."""
-    shared = patterns.sparkSession.sparkContext.broadcast([tuple(row) for row in patterns.collect()])
+    if window < 1:
+        raise ValueError(f"a window has at least one word, not {window}")
+    owners, texts = _collect_items(items, item_texts, max_item_bytes)
+    automaton = Automaton.of_windows(texts, owners.indices.to_numpy(), window)
+    shared = docs.sparkSession.sparkContext.broadcast((owners.dictionary, *automaton))
 
     def scan_slices(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(shared.value)
-        for texts in parts:
-            yield pa.array(map(scanner.scan, texts.cast(pa.binary()).to_pylist()), _SCAN)
-
-    return map_slices(text_of(), scan_slices, _SCAN)
-
-
-def _fuse(matches: Column) -> Column:
-    """Join the matches of one item that overlap or touch, which separate automata could not."""
-
-    def extend(passages: Column, entry: Column) -> Column:
-        last, match = F.try_element_at(passages, F.lit(-1)), entry["match"]
-        longer = last
-        for field in ("end_word", "end"):
-            longer = longer.withField(field, F.greatest(last[field], match[field]))
-        goes_on = (last["item_id"] == match["item_id"]) & (match["first_word"] <= last["end_word"])
-        earlier = F.slice(passages, 1, F.size(passages) - 1)
-        return F.when(goes_on, F.array_append(earlier, longer)).otherwise(F.array_append(passages, match))
-
-    by_item = F.sort_array(F.transform(matches, lambda match: F.struct(match["item_id"], match.alias("match"))))
-    return F.sort_array(F.aggregate(by_item, F.slice(matches, 1, 0), extend))
+        item_ids, *arrays = shared.value
+        return (_scan(part, Automaton(*arrays), item_ids) for part in parts)
+
+    name = private_name("scan")
+    return docs.withColumn(name, map_slices(text_of(), scan_slices, _SCAN)), name
+
+
+def _collect_items(items: DataFrame, item_texts: Sequence[str], max_bytes: int) -> tuple[pa.DictionaryArray, pa.Array]:
+    """The distinct pairs of an item's id and one of its texts, in order of ids, once their size is checked."""
+    each_text = F.explode(F.array(*map(text_of, item_texts))).alias("text")
+    pairs = items.select(text_of("item_id").alias("item_id"), each_text).distinct()
+    stored, size = materialize_measured(pairs, total="coalesce(sum(octet_length(item_id) + octet_length(text)), 0)")
+    if size["total"] > max_bytes:
+        raise ValueError(f"the items have {size['total']} bytes; raise max_item_bytes if the executors have the memory")
+    item_ids, texts = (column.combine_chunks() for column in stored.toArrow().sort_by("item_id").columns)
+    return item_ids.cast(pa.string()).dictionary_encode(), texts
+
+
+def _scan(texts: pa.Array, automaton: Automaton, item_ids: pa.Array) -> pa.Array:
+    """The number of words in each text, and its matches in order."""
+    words = Words(texts)
+    first, end, owner = _passages(words, *automaton.find(words))
+    before = words.firsts[words.text[first]]
+    fields = first - before, end - before, *words.code_points(first, end), item_ids.take(owner)
+    offsets = pa.array(np.searchsorted(first, words.firsts), pa.int32())
+    matches = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, type=_MATCH))
+    return pa.StructArray.from_arrays([np.diff(words.firsts), matches], type=_SCAN)
+
+
+def _passages(words: Words, first: np.ndarray, end: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Join each item's occurrences that overlap or touch within a text, and sort the passages by their words."""
+    first, end, owner = np.stack([first, end, owner])[:, np.lexsort([first, owner])]
+    # Counted this way, the words of different texts or for different items never touch.
+    apart = owner * (len(words.values) + len(words.firsts)) + words.text[first]
+    reach = np.maximum.accumulate(np.concatenate([[-1], end + apart]))[:-1]
+    opens = np.flatnonzero(first + apart > reach)
+    passages = np.stack([first[opens], np.maximum.reduceat(end, opens), owner[opens]])
+    return passages[:, np.lexsort(passages[::-1])]
 
 
 def _covered_words(matches: Column) -> Column:
@@ -150,40 +131,3 @@ def _covered_words(matches: Column) -> Column:
         return F.struct((so_far["words"] + added).alias("words"), reach.alias("reach"))
 
     return F.aggregate(matches, F.expr("named_struct('words', 0L, 'reach', 0L)"), cover)["words"]
-
-
-class _Scanner:
-    """An automaton over UTF-8 bytes. Patterns have a space at both ends, so they match whole words only."""
-
-    def __init__(self, patterns: list[tuple[str, str]]):
-        owners = defaultdict(list)
-        for item_id, pattern in patterns:
-            owners[pattern].append(item_id)
-        self.automaton = ahocorasick.Automaton()
-        for pattern, item_ids in owners.items():
-            self.automaton.add_word(f" {pattern} ".encode().decode("latin-1"), (pattern.count(" ") + 1, item_ids))
-        self.automaton.make_automaton()
-
-    def scan(self, text: bytes) -> tuple[int, list[tuple]]:
-        """The number of words in ``text``, and its matches in order."""
-        words = text.translate(_NORMAL_BYTES).split()
-        passages = self._passages(b" ".join([b"", *words, b""]).decode("latin-1")) if len(self.automaton) else {}
-        spans = [word.span() for word in _WORD.finditer(text.decode())] if passages else []
-        return len(words), sorted(
-            (first, end, spans[first][0], spans[end - 1][1], item_id)
-            for item_id, ranges in passages.items()
-            for first, end in ranges
-        )
-
-    def _passages(self, normal: str) -> dict[str, list[tuple[int, int]]]:
-        """Each item's word ranges, with windows that overlap or touch joined."""
-        passages, counted_to, end = defaultdict(list), 0, 0
-        for last_space, (length, item_ids) in self.automaton.iter(normal):
-            end += normal.count(" ", counted_to, last_space)
-            counted_to = last_space
-            for item_id in item_ids:
-                ranges, first = passages[item_id], end - length
-                while ranges and ranges[-1][1] >= first:
-                    first = min(first, ranges.pop()[0])
-                ranges.append((first, end))
-        return passages

@@ -1,11 +1,24 @@
 """Benchmark passages in documents, against a search for every window at every word."""
 
+import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from curbsight.llm import jobs
 from curbsight.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import ODD_DOCS, SCHEMAS, ascii_lower, documents, ordered, prose, sample_rows, write_corpus
+from tests.llm.corpus import (
+    ODD_DOCS,
+    SCHEMAS,
+    ascii_lower,
+    documents,
+    ordered,
+    plan_of,
+    prose,
+    sample_rows,
+    write_corpus,
+)
 from tests.support import frame, rows
 
 
@@ -40,20 +53,37 @@ def test_the_job_agrees_with_a_plain_search(spark, small_sample, tmp_path):
     assert 5 < sum(row[-1] for row in expected) < len(docs) / 2
 
 
-def test_matches_point_into_the_original_text_however_the_patterns_are_divided(spark):
+def test_matches_point_into_the_original_text(spark):
     quiz = [("q1", "What is the capital of Åland?", "Mariehamn"), ("q2", "the capital of", None)]
     items = frame(spark, "item_id string, question string, answer string", quiz)
     text = "😀 Quiz:  WHAT is -- the\ncapital of Åland?! (mariehamn) Not Mariehamns."
     docs = documents(spark, [(1, text), (1, text), (1, "clean"), (None, text)])
-    for automaton_bytes in (1000, 35):
-        found = find_contamination(docs, items, ["question", "answer"], 3, automaton_bytes).collect()
-        assert sorted(row.n_hit for row in found) == [0, 7, 7, 7]
-        for row in (row for row in found if row.n_hit):
-            assert [(match.item_id, text[match.start : match.end]) for match in row.matches] == [
-                ("q1", "WHAT is -- the\ncapital of Åland?! (mariehamn"),
-                ("q2", "the\ncapital of"),
-            ]
-            assert (row.item_ids, row.score, row["a.b"]) == (["q1", "q2"], "mine", "mine")
+    found = find_contamination(docs, items, ["question", "answer"], 3).collect()
+    assert sorted(row.n_hit for row in found) == [0, 7, 7, 7]
+    for row in (row for row in found if row.n_hit):
+        assert [(match.item_id, text[match.start : match.end]) for match in row.matches] == [
+            ("q1", "WHAT is -- the\ncapital of Åland?! (mariehamn"),
+            ("q2", "the\ncapital of"),
+        ]
+        assert (row.item_ids, row.score, row["a.b"]) == (["q1", "q2"], "mine", "mine")
+    with pytest.raises(ValueError, match="max_item_bytes"):
+        find_contamination(docs, items, ["question", "answer"], 3, max_item_bytes=35)
+
+
+def test_patterns_of_three_words_that_nest_and_overlap_in_every_way(spark, tmp_path):
+    chance = random.Random(3)
+    items = [(number % 25, " ".join(chance.choices("abc", k=chance.randint(3, 16)))) for number in range(40)]
+    docs = [(number, " ".join(chance.choices("aabbccd", k=chance.choice([0, 2, 9, 700])))) for number in range(120)]
+    folder = write_corpus(tmp_path, documents=docs, benchmark=items)
+    assert rows(jobs.benchmark_contamination(spark, folder)) == ordered(searched(docs, items))
+
+
+def test_a_large_suite_takes_one_automaton_and_one_scan(spark, tmp_path):
+    items = [(number, prose(number, 80)) for number in range(20_000)]
+    docs = [(n, f"{prose(30_000 + n)} {items[700 * n][1][: 10 * n]} {prose(40_000 + n)}") for n in range(25)]
+    found = jobs.benchmark_contamination(spark, write_corpus(tmp_path, documents=docs, benchmark=items))
+    assert plan_of(found).count("FileScan") == 1 and "Exchange" not in plan_of(found)
+    assert rows(found) == ordered(searched(docs, items[::700]))
 
 
 def test_empty_tables(spark):
