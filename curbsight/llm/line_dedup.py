@@ -12,6 +12,8 @@ Everything here is Spark SQL. Texts are shuffled once, to meet the numbers of th
 
 from __future__ import annotations
 
+import hashlib
+import math
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -19,12 +21,14 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbsight.llm.columns import ascii_lower, document_key, private_name, text_of
 from curbsight.llm.joins import join_skewed
 from curbsight.operators.frames import aggregate, shuffle_tasks
 from curbsight.sources import filesystem
-from curbsight.sources.scratch import materialize, scratch_path
+from curbsight.sources.bucketed import Buckets
+from curbsight.sources.scratch import materialize, measure, scratch_path
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -32,6 +36,7 @@ FAN_IN = 3
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _HASH = ["hash_high", "hash_low"]
+_ENTRY = "hash_high bigint, hash_low bigint, owner bigint, documents bigint"
 _COMPLETE = "_COMPLETE"
 
 
@@ -75,9 +80,10 @@ class Run:
 class LineIndex:
     """The runs in ``folder``. A later session that opens the same folder carries on with them.
 
-    A run counts once it is marked complete, so a job that stops halfway changes nothing. Compacted runs
-    are ignored but not deleted. The first batch fixes the number of buckets at the session's shuffle
-    partitions. Only one job at a time should add batches, and always with the same ``min_length``.
+    A run counts once it is marked complete, and bears the name of its batch, so a job that stops can simply be
+    run again. Compacted runs are not deleted; keep them for as long as their batches may be repeated. A new run
+    has as many buckets as the session has shuffle partitions, and never fewer than the one before. Only one job at
+    a time should add batches, and always with the same ``min_length``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_length: int = MIN_LENGTH, fan_in: int = FAN_IN):
@@ -87,10 +93,15 @@ class LineIndex:
         self.min_length, self.fan_in = min_length, fan_in
 
     def dedupe_batch(self, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-        """Add new documents and return them without the lines that are common by now. Earlier batches own theirs."""
+        """Add new documents and return them without the lines that are common by now. Earlier batches own theirs.
+
+        A batch is named by its content. Given again, it adds nothing and returns the rows that it did at first.
+        """
         lines = self.hash_lines(docs)
-        self.add(lines)
-        return self.strip(docs, lines, min_documents)
+        sums = {half: f"sum(CAST(xxhash64(document, line, {half}) AS decimal(28)))" for half in _HASH}
+        name = hashlib.sha256(repr(sorted(measure(lines, **sums).items())).encode()).hexdigest()[:32]
+        added = [run.last for run in self._complete_runs() if f"-{name}." in filesystem.base_name(run.path)]
+        return self.strip(docs, lines, min_documents, up_to=added[0] if added else self.add(lines, name))
 
     def hash_lines(self, docs: DataFrame) -> DataFrame:
         """A stored table of the ``document``, ``line`` number and hash of every line whose key is long enough."""
@@ -101,29 +112,37 @@ class LineIndex:
         halves = (F.xxhash64(F.lit(name), "key").alias(name) for name in _HASH)
         return materialize(keys.where(F.length("key") >= self.min_length).select("document", "line", *halves))
 
-    def add(self, lines: DataFrame) -> None:
-        """Add the hashed lines of one batch of documents, none of which was in an earlier batch."""
+    def add(self, lines: DataFrame, name: str = "batch") -> int:
+        """Add the hashed lines of documents that were in no earlier batch, and return the number of this one."""
         runs = self.runs()
         holders = lines.select(*_HASH, "document.doc_id").distinct()
         unseen = aggregate(lines, _HASH, owner="max(document.doc_id)")
         for run in runs:
             unseen = unseen.join(self._read(run).hint("merge"), _HASH, "anti")
         counts = aggregate(holders, _HASH, documents="count(*)")
-        number, buckets = (runs[-1].last + 1, runs[-1].buckets) if runs else (1, shuffle_tasks(self.spark))
-        self._write(unseen.join(counts, _HASH, "right"), number, number, 0, buckets)
+        number, buckets = (runs[-1].last + 1, runs[-1].buckets) if runs else (1, 1)
+        entries = unseen.join(counts, _HASH, "right")
+        self._write(entries, number, number, 0, max(buckets, shuffle_tasks(self.spark)), name)
         self._compact()
+        return number
 
     def strip(
-        self, docs: DataFrame, lines: DataFrame, min_documents: int = MIN_DOCUMENTS, with_counts: bool = True
+        self,
+        docs: DataFrame,
+        lines: DataFrame,
+        min_documents: int = MIN_DOCUMENTS,
+        with_counts: bool = True,
+        up_to: float = math.inf,
     ) -> DataFrame:
         """Rewrite ``text`` without the lines that ``min_documents`` or more hold and another document owns.
 
         ``lines`` are the hashed lines of ``docs``. Lines end at ``\\n``, and the owner keeps all its copies of
         one. ``with_counts`` adds ``n_lines``, counted before dropping, and ``n_dropped``. A null or empty text is
         one empty line and stays as it is; a text that loses all lines becomes empty. Rows that share a
-        ``doc_id`` count as one document, and so do all rows without one, which rank below every id.
+        ``doc_id`` count as one document, and so do all rows without one, which rank below every id. Only the
+        batches ``up_to`` a number count.
         """
-        common = materialize(self._merged(self.runs()).where(F.col("documents") >= min_documents))
+        common = materialize(self._merged(self.runs(up_to)).where(F.col("documents") >= min_documents))
         surplus = join_skewed(lines, common, _HASH, "documents").where("NOT document.doc_id <=> owner")
         key, dropped, parts = private_name("key"), private_name("dropped"), private_name("lines")
         by_document = surplus.groupBy(F.col("document").alias(key)).agg(F.collect_set("line").alias(dropped))
@@ -138,22 +157,24 @@ class LineIndex:
             result["n_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint")
         return joined.withColumn(parts, F.split(text_of(), "\n")).withColumns(result).drop(key, dropped, parts)
 
-    def runs(self) -> list[Run]:
-        """The runs in use, oldest first."""
-        found = []
-        for marker in filesystem.glob(self.spark, self.folder, f"run-*/{_COMPLETE}"):
-            path = marker.removesuffix(f"/{_COMPLETE}")
-            found.append(Run(*map(int, filesystem.base_name(path).split("-")[1:-1]), path))
+    def runs(self, up_to: float = math.inf) -> list[Run]:
+        """The runs in use after the batches ``up_to`` a number, oldest first."""
+        found = [run for run in self._complete_runs() if run.last <= up_to]
 
         def is_compacted(run: Run) -> bool:
             return any(other.level > run.level and other.first <= run.first <= other.last for other in found)
 
         return sorted(run for run in found if not is_compacted(run))
 
+    def _complete_runs(self) -> list[Run]:
+        markers = filesystem.glob(self.spark, self.folder, f"run-*/{_COMPLETE}")
+        paths = (marker.removesuffix(f"/{_COMPLETE}") for marker in markers)
+        return [Run(*map(int, filesystem.base_name(path).split("-")[1:-1]), path) for path in paths]
+
     def _compact(self) -> None:
         while len(newest := self.runs()[-self.fan_in :]) == self.fan_in and newest[0].level == newest[-1].level:
             first, last = newest[0], newest[-1]
-            self._write(self._merged(newest), first.first, last.last, last.level + 1, last.buckets)
+            self._write(self._merged(newest), first.first, last.last, last.level + 1, last.buckets, "merged")
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         """One entry per hash, by merge joins from the smallest run up. Only one run names a hash's owner."""
@@ -165,26 +186,11 @@ class LineIndex:
 
         return reduce(merge, map(self._read, reversed(runs)))
 
-    def _write(self, entries: DataFrame, first: int, last: int, level: int, buckets: int) -> None:
-        """Store entries as a new run. Spark only buckets named tables, so the run has a name while it is written."""
-        path = f"{self.folder}/run-{first:06d}-{last:06d}-{level}-{buckets}-{uuid.uuid4().hex[:8]}"
-        name = f"line_run_{uuid.uuid4().hex}"
-        run = entries.selectExpr(*_HASH, "bigint(owner) AS owner", "documents").repartition(buckets, *_HASH)
-        writer = run.write.bucketBy(buckets, *_HASH).sortBy(*_HASH).option("parquet.enable.dictionary", "false")
-        writer.saveAsTable(name, format="parquet", path=path)
-        self.spark.sql(f"DROP TABLE {name}")
+    def _write(self, entries: DataFrame, first: int, last: int, level: int, buckets: int, name: str) -> None:
+        path = f"{self.folder}/run-{first:06d}-{last:06d}-{level}-{buckets}-{name}.{uuid.uuid4().hex[:8]}"
+        run = entries.selectExpr(*_HASH, "bigint(owner) AS owner", "documents")
+        Buckets(buckets, _HASH).write(run, path, {"parquet.enable.dictionary": "false"})
         filesystem.create(self.spark, f"{path}/{_COMPLETE}")
 
     def _read(self, run: Run) -> DataFrame:
-        """A run as a frame that knows its buckets. Dropping an external table's name leaves its files."""
-        name = f"line_run_{uuid.uuid4().hex}"
-        location = run.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {name} (hash_high bigint, hash_low bigint, owner bigint, documents bigint) USING parquet "
-            f"CLUSTERED BY (hash_high, hash_low) SORTED BY (hash_high, hash_low) INTO {run.buckets} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-        try:
-            return self.spark.table(name)
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
+        return Buckets(run.buckets, _HASH).read(self.spark, run.path, StructType.fromDDL(_ENTRY))

@@ -89,8 +89,7 @@ def write_deduplicated(
     # The text writer copies bytes as they are and adds a separator: the zero byte in which every member ends.
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(folder, compression="none", lineSep="\0")
-    for part in filesystem.glob(captures.sparkSession, folder, "part-*.txt"):
-        filesystem.rename(captures.sparkSession, part, f"{part.removesuffix('.txt')}.warc.gz")
+    filesystem.name_parts(captures.sparkSession, folder, "warc.gz")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +97,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Records other than responses and revisits are skipped, and a damaged archive is an error. A response's
     digest is computed from the bytes that were read. ``page_id`` is null in archives from other tools.
+    A folder whose writing was stopped before all files had their names is refused.
     """
+    if filesystem.glob(spark, folder, f"{{{filesystem.TEXT_PARTS},_temporary}}"):
+        raise ValueError(f"the archives in {folder} are unfinished; write them again into a new folder")
     pieces = spark.read.text(folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     pieces = pieces.selectExpr("_metadata.file_path AS archive", "binary(value) AS piece")
     records = pieces.mapInArrow(_parse, from_arrow_schema(_RECORD))

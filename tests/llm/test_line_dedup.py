@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from curbsight.llm import jobs
 from curbsight.llm.line_dedup import LineIndex, dedupe_lines
+from curbsight.session import spark_settings
 from tests.llm.corpus import ODD_DOCS, ascii_lower, documents, ordered, plan_of, prose, sample_rows, write_corpus
-from tests.support import rows, spark_settings
+from tests.support import rows
 
 NOTICE = "Écrivez-nous: all rights reserved, by the way."
 
@@ -62,5 +63,17 @@ def test_a_reopened_index_keeps_owners_and_counts_through_compaction(spark, tmp_
     assert all(sign in plans[-1] for sign in ("SortMergeJoin", "LeftAnti", "Bucketed: true"))
 
 
+def test_a_repeated_batch_adds_nothing_and_returns_the_same_rows(spark, tmp_path):
+    first, second = ([(doc_id, NOTICE) for doc_id in doc_ids] for doc_ids in ((1, 2, 3), (4, 5)))
+
+    def dedupe(docs):
+        return rows(LineIndex(spark, str(tmp_path), fan_in=2).dedupe_batch(documents(spark, docs)), "doc_id", "text")
+
+    assert dedupe(first) == dedupe(first[::-1]) == first
+    assert dedupe(second) == [(4, ""), (5, "")]
+    assert dedupe(first) == first
+    assert [(run.first, run.last) for run in LineIndex(spark, str(tmp_path)).runs()] == [(1, 2)]
+
+
 def test_an_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).isEmpty()

@@ -109,3 +109,12 @@ def test_chunks_of_any_size_parse_and_damage_is_an_error():
 def test_a_huge_record_also_ends_in_a_zero_byte():
     member = gzip_member(bytes(17 << 20))
     assert member[-1] == 0 and len(gzip.decompress(member)) == 17 << 20
+
+
+def test_archives_whose_writing_was_stopped_are_refused(spark, tmp_path):
+    pages = frame(spark, SCHEMAS["pages"], [(page_id, None, f"page {page_id}") for page_id in range(3)])
+    write_deduplicated(page_captures(pages), str(tmp_path / "crawl"), records_per_archive=1)
+    last = max(tmp_path.glob("crawl/*.warc.gz"))
+    last.rename(str(last).removesuffix("warc.gz") + "txt")
+    with pytest.raises(ValueError, match="unfinished"):
+        read_archives(spark, str(tmp_path / "crawl"))
