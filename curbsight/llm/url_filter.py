@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.columns import ascii_lower, text_of
 from curbsight.operators.frames import aggregate
-from curbsight.sources.scratch import materialize
+from curbsight.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 SLOTS = 1 << 16
@@ -56,13 +56,19 @@ class UrlModel:
 
 
 def train_url_model(
-    labelled: DataFrame, slots: int = SLOTS, steps: int = 16, penalty: float = 1.0, max_examples: int = MAX_EXAMPLES
+    labelled: DataFrame,
+    slots: int = SLOTS,
+    steps: int = 200,
+    penalty: float = 1.0,
+    max_examples: int = MAX_EXAMPLES,
+    tolerance: float = 0.02,
 ) -> UrlModel:
     """Fit the model to rows of ``url`` and boolean ``blocked``: an even draw of at most ``max_examples``.
 
-    Each of the ``steps`` of accelerated gradient descent rewrites a table of weights. A slot's step comes
-    from the loss's curvature there, so there is no learning rate to tune. ``penalty`` is the L2
-    weight. Rows with a null label are ignored, and a model without examples allows everything.
+    Each step of accelerated gradient descent rewrites a table of weights, until one moves them by less than
+    ``tolerance`` of their length, or for at most ``steps``. A slot's step comes from the loss's curvature there, so
+    there is no learning rate to tune. ``penalty`` is the L2 weight. Rows with a null label are ignored, and a model
+    without examples allows everything. Repeated rows count each time, so conflicting labels weigh by their numbers.
     """
     known = labelled.where(F.col("blocked").isNotNull()).select("url", F.col("blocked").cast("double").alias("label"))
     drawn = known.orderBy(F.xxhash64("url", "label")).limit(max_examples)
@@ -79,7 +85,11 @@ def train_url_model(
         sums = aggregate(judged, state.columns, slope="sum(p - label)", bend="sum(width * greatest(p * (1 - p), 0.05))")
         moved = F.col("ahead") - (F.col("slope") + penalty * F.col("ahead")) / (F.col("bend") + penalty)
         ahead = moved + step / (step + 3) * (moved - F.col("weight"))
-        state = materialize(sums.select("slot", moved.alias("weight"), ahead.alias("ahead")))
+        stepped = sums.select("slot", moved.alias("weight"), ahead.alias("ahead"), F.col("weight").alias("before"))
+        stepped, norms = materialize_measured(stepped, step="sum(pow(weight - before, 2))", size="sum(pow(weight, 2))")
+        state = stepped.drop("before")
+        if not norms["step"] or norms["step"] <= tolerance**2 * norms["size"]:
+            break
     learned = dict(state.select("slot", "weight").collect())
     return UrlModel([learned.get(slot, 0.0) for slot in range(slots + 1)])
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from curbsight.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
@@ -53,6 +54,32 @@ def test_the_model_learns_words_in_hosts_and_paths(spark):
     assert sum(blocked == (verdict == BLOCK) for blocked, verdict in rows(judged, "blocked", "verdict")) >= 196
 
 
+def grams(url):
+    host, _, path = url.removeprefix("https://").partition("/")
+    parts = {"host": f".{host}.", "path": f"/{path}"}
+    cuts = ((part, text[at : at + n]) for part, text in parts.items() for n in (3, 4, 5) for at in range(len(text)))
+    return {(part, gram) for part, gram in cuts if len(gram) >= 3}
+
+
+def test_training_converges_on_the_weights_of_newton_s_method(spark):
+    examples, slots = [*labelled(range(40)), *[("https://twice.test/", True)] * 2, ("https://twice.test/", False)], 512
+    every_gram = frame(spark, "part string, gram string", set().union(*(grams(url) for url, _ in examples)))
+    slot_of = {row[:2]: row[2] % slots for row in rows(every_gram.selectExpr("*", "hash(part, gram)"))}
+    features, labels = np.zeros((len(examples), slots + 1)), np.array([blocked for _, blocked in examples])
+    for row, (url, _) in zip(features, examples):
+        row[[*(slot_of[gram] for gram in grams(url)), slots]] = 1
+    weights = np.zeros(slots + 1)
+    for _ in range(20):
+        beliefs = 1 / (1 + np.exp(-features @ weights))
+        curvature = features.T * (beliefs * (1 - beliefs)) @ features + 5 * np.eye(slots + 1)
+        weights -= np.linalg.solve(curvature, features.T @ (beliefs - labels) + 5 * weights)
+
+    model = train_url_model(frame(spark, LABELLED, examples), slots, penalty=5, tolerance=0.003)
+    assert np.linalg.norm(model.weights - weights) < 0.03 * np.linalg.norm(weights)
+    judged = dict(rows(judge_urls(frame(spark, LABELLED, examples), model), "url", "block_probability"))
+    assert [judged[url] for url, _ in examples] == pytest.approx(1 / (1 + np.exp(-features @ model.weights)), abs=1e-5)
+
+
 def test_empty_tables_and_a_bad_rule(spark):
     untaught = train_url_model(frame(spark, LABELLED, []), 16, steps=2)
     assert judge_urls(frame(spark, LABELLED, []), untaught).isEmpty()
