@@ -8,9 +8,10 @@ compared cheaply. The operators themselves return the texts, spans, ids and file
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.llm import (
@@ -20,13 +21,17 @@ from curbsight.llm import (
     licenses,
     line_dedup,
     merkle,
+    pii,
     quality,
     sentence_pieces,
     simhash,
+    url_filter,
     warc,
+    winnowing,
 )
 from curbsight.llm.columns import in_fold, text_of
 from curbsight.llm.piece_model import PieceModel
+from curbsight.llm.successors import with_next
 from curbsight.sources.scratch import scratch_path
 from curbsight.sources.tables import TableFolder
 
@@ -109,6 +114,46 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations.mine_collocations(TableFolder(spark, data_dir).read("documents"))
 
 
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Count and list each document's personal data: what the patterns find, and what a tagger of ``labelled`` adds."""
+    found = pii.find_personal_data(docs, pii.train_tagger(labelled))
+    base = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def url_report(pages: DataFrame, labelled: DataFrame, rules: Sequence[url_filter.Rule] = ()) -> DataFrame:
+    """Judge every page's URL by ``rules``, and where none fits by a model of the ``labelled`` URLs."""
+    judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def fingerprint_report(docs: DataFrame, edited: Column) -> DataFrame:
+    """Compare each text's fingerprint with those of an ``edited`` version and of the next document by id.
+
+    ``edited`` may use ``text``, ``n_chars`` and ``next_text``. A fingerprint is written as its marks,
+    ``hash:position`` with the hash in hexadecimal, joined by commas.
+    """
+    paired = with_next(docs, winnowing.with_fingerprint).withColumn("n_chars", F.length("text").cast("bigint"))
+    written = "array_join(transform({0}, mark -> concat(hex(mark.hash), ':', mark.position)), ',') AS {0}"
+    return winnowing.with_fingerprint(paired.withColumn("edited", edited), "edited", "edited_fingerprint").select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.expr(written.format("fingerprint")),
+        F.expr(written.format("edited_fingerprint")),
+        winnowing.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        winnowing.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
 def verification_report(originals: DataFrame, stamped: DataFrame) -> DataFrame:
     """Build the manifest of documents, and fold each of their ``stamped`` copies up to a root by its proof."""
     return merkle.build_manifest(originals).verify(stamped).selectExpr(

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.batches import map_slices
 from curbsight.llm.columns import text_of
+from curbsight.llm.joins import lowest_hashes
 from curbsight.llm.tokens import SHAPES, Tokens
+from curbsight.sources.scratch import materialize
 
 MAX_EXAMPLES = 4096
 NEIGHBOURS = 7
@@ -67,7 +69,7 @@ def train_quality_model(
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
     known = known.groupBy("doc_id").agg(((F.min("label") + F.max("label")) / 2).alias("label"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*draw).limit(max_examples)
+    drawn = lowest_hashes(materialize(known.join(docs.select("doc_id"), "doc_id", "semi")), draw[0], max_examples)
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
 
     def weigh(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:

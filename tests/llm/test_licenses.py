@@ -22,7 +22,8 @@ def compared(text, templates, threshold):
     """Every match of a text, as start, end, label, containment and whether it is best."""
     text, start = text or "", 0
     wanted = {(label, frozenset(words(template))) for label, template in templates if words(template)}
-    ends = [at for at, sign in enumerate(text) if sign == "\n" and re.search(r"[.!?\n]\r?\Z", text[max(at - 2, 0) : at])]
+    breaks = (at for at, sign in enumerate(text) if sign == "\n")
+    ends = [at for at in breaks if re.search(r"[.!?\n]\r?\Z", text[max(at - 2, 0) : at])]
     for end in [*ends, len(text)]:
         block = set(words(text[start:end]))
         shares = [(label, block & own, Fraction(len(block & own), len(own))) for label, own in wanted]
@@ -68,7 +69,7 @@ def test_the_filters_lose_no_block_at_any_threshold(spark, threshold):
         return " ".join(chance.choices(vocabulary, range(25, 0, -1), k=chance.randint(0, most)))
 
     templates = [Notice(f"label {number % 9}", line(12)) for number in range(20)]
-    docs = [(doc_id, "".join(line(20) + chance.choice([".\n", "\n", "\r\n\r\n"]) for _ in "123")) for doc_id in range(99)]
+    docs = [(n, "".join(line(20) + chance.choice([".\n", "\n", "\r\n\r\n"]) for _ in range(3))) for n in range(99)]
     found = scan_licenses(documents(spark, docs), templates, [], threshold)
     expected = [(doc_id, sorted(compared(text, templates, threshold))) for doc_id, text in docs]
     assert [(doc_id, list(map(tuple, matches))) for doc_id, matches in rows(found, "doc_id", "matches")] == expected
