@@ -156,7 +156,8 @@ class Delivery:
             decoded.append(records.withColumn("text", F.lit(None).cast("string")))
         if GEOJSON in formats:
             lines = self._loose_lines() if self._is_loose else geojson.split_into_lines(self.files)
-            decoded.append(geojson.parse_lines(lines.withColumn("srid", srid)))
+            parsed = geojson.parse_lines(lines.withColumn("srid", srid))
+            decoded.append(parsed.withColumn("zone", F.lit(None).cast(ZONE)))
         return union_all(decoded)
 
     def _list_loose(self, *extensions: str) -> DataFrame:
