@@ -139,8 +139,9 @@ class PointGrid:
             flagged = union_all([flagged, self.targets.join(self._targets, [self._target_id, *self._by], "anti")])
         targets = by_tile(self._in_leaves(flagged), self._target_id).drop("_i", "_j")
         boxes = self._merged_leaves(level).withColumnsRenamed({"_part_i": "_i", "_part_j": "_j"})
-        side_by_side(
+        leaves_by_tile, *_ = side_by_side(
             layout.spark,
+            self._leaves.groupBy(F.expr(_tile_of_leaf(level))).count().collect,
             lambda: layout.write("targets", targets, partition_by=["tile"]),
             lambda: layout.write("leaves", by_tile(self._leaves), FINE_STATISTICS),
             lambda: layout.write("tiles", boxes),
@@ -150,7 +151,7 @@ class PointGrid:
         if self._finer:
             self._finer.save(layout.part("finer").path, max_tiles=4)
         settings = self._target_id, self._by, self._k, self._limit, self._reach
-        layout.write_facts(settings=settings, stats=self._stats, level=level)
+        layout.write_facts(settings=settings, stats=self._stats, level=level, leaves_by_tile=leaves_by_tile)
 
     def nearest(
         self,
@@ -380,7 +381,10 @@ class TiledPoints:
         layout, opened, leaves = self._layout, self._without_rows(), self._layout.read("leaves")
         targets = layout.read("targets", None if tiles is None else [f"tile={tile}" for tile in tiles]).drop("tile")
         opened.targets, opened._targets = targets.drop("_can_win"), targets.where("_can_win").drop("_can_win")
-        opened._leaves = (leaves if tiles is None else leaves.where(F.col("tile").isin(list(tiles)))).drop("tile")
+        if tiles is not None:
+            leaves, sizes = leaves.where(F.col("tile").isin(list(tiles))), dict(self._facts["leaves_by_tile"])
+            opened._stats = opened._stats | {"leaves": sum(sizes[tile] for tile in tiles)}
+        opened._leaves = leaves.drop("tile")
         if layout.part("crowded_cells").exists():
             opened._crowded_cells = layout.read("crowded_cells")
         if layout.part("finer").exists():

@@ -44,8 +44,8 @@ class MapWindow(NamedTuple):
 
     def meets(self, low: XY, high: XY) -> Column:
         """Whether the box from ``low`` to ``high`` shares a point with this window."""
-        across = (F.col(low.x) <= self.max_x) & (F.col(high.x) >= self.min_x)
-        return across & (F.col(low.y) <= self.max_y) & (F.col(high.y) >= self.min_y)
+        west, south, east, north = (f"double('{side}')" for side in self)
+        return F.expr(f"{low.x} <= {east} AND {high.x} >= {west} AND {low.y} <= {north} AND {high.y} >= {south}")
 
 
 def z_order(lon: str, lat: str) -> Column:
