@@ -18,7 +18,7 @@ STORED = {
     "streets": [
         (1, "ELM ST", [path((0, 0), (60, 0))]), (2, "OAK ST", [path((0, 200), (9, 200)), path((50, 200), (60, 200))])
     ],
-    # The last point names a street that is gone, under the gid that the next new street would get.
+    # The last point names a street that is gone, under the gid that follows the highest stored one.
     "request_points": [(1, 1, "pano", at(0, 0), "ok"), (2, 2, None, at(0, 200)), (3, 3, None, at(0, 300))],
     PAIRS: [(1, 1), (1, 2), (2, 3), (3, 2), (1, 9)],
     "screenshots": [(1, 1), (2, 2), (3, 3), (4, 9)],
@@ -32,7 +32,7 @@ ALL_LINKS = [(1, 1), (2, 2), (3, 3), (4, 9)]
         (addresses.dedupe_addresses, [(1, 2), (1, 9), (2, 3), (3, 2)], [(1, None), *ALL_LINKS[1:]]),
         (addresses.drop_without_building, [(1, 1), (1, 2), (1, 9), (3, 2)], [(1, 1), (2, 2), (3, None), (4, 9)]),
         (addresses.load_addresses, [], [(picture, None) for picture, _ in ALL_LINKS]),
-        (streets.split_disjoint_streets, [(1, 1), (1, 2), (1, 9)], ALL_LINKS),
+        (streets.split_disjoint_streets, [(1, 1), (1, 2), (1, 9), (3, 2)], ALL_LINKS),
         (streets.create_request_points, [], ALL_LINKS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -42,7 +42,7 @@ def test_a_job_in_place_leaves_no_link_to_a_wrong_or_newly_missing_row(spark, tm
     job(spark, folder, folder)
     stored = TableFolder(spark, folder)
     assert (rows(stored.read(PAIRS)), rows(stored.read("screenshots"), "id", "addr_gid")) == (pairs, pictures)
-    assert len(stored.versions()) == 1
+    assert len(stored.versions()) == 1 and 3 not in values(stored.read("streets"))
 
 
 def test_cleaning_a_stored_city_changes_five_tables_at_once(spark, tmp_path):
@@ -73,6 +73,27 @@ def test_replanning_carries_answers_over_to_new_gids(spark, tmp_path):
     assert rows(written.read(PAIRS)) == [(4, 1), (5, 1)]
 
 
+def test_replanning_takes_the_nearest_final_answer_within_half_the_spacing(spark, tmp_path):
+    # The two new points lie at the street's ends. Fifteen feet are 10.79 steps north or south.
+    answers = [
+        (1, 1, "failed", at(0, 0), "error"),
+        (3, 1, "tied", at(0, 10.78), "ok"),
+        (2, 1, None, at(0, 10.78), "no_imagery"),
+        (4, 1, "too far", at(25, -10.8), "ok"),
+    ]
+    layers = {"streets": [(1, "ELM ST", [path((0, 0), (25, 0))])], "addresses": STORED["addresses"][:1]}
+    carried = rework.replan_crawled_city(spark, write_tables(tmp_path, **layers, request_points=answers))
+    assert rows(carried, "n", "old_gid", "status", "pano_id") == [(0, 2, "no_imagery", None), (1, None, None, None)]
+
+
+def test_exported_sight_lines_run_from_each_home_to_its_point(spark, tmp_path):
+    folder = write_tables(tmp_path, **STORED | {PAIRS: [(2, 3), (2, 3), (1, 9), (9, 1)]})
+    export.export_map_layers(spark, folder, folder)
+    files = tmp_path.glob("versions/*/sightlines_geojson/*.geojsonl")
+    (line,) = (json.loads(text) for file in files for text in file.read_text().splitlines())
+    assert line["geometry"] == json.loads(feature("LineString", [at(5, 225), at(0, 200)]))["geometry"]
+
+
 def test_exported_rings_are_wound_and_text_reads_back(spark, tmp_path):
     shell, hole, name = ring(0, 0, 9, 9), ring(2, 2, 4, 4), 'Peña "Flats"\n\\'
     folder = write_tables(tmp_path, neighborhoods=[(1, name, [[shell, hole]], True), (2, "null", None, None)])
