@@ -3,10 +3,10 @@
 Texts have A to Z in lower case and are cut into *pieces* at ``. , ; : ! ?`` and line breaks, and pieces into words
 at spaces and tabs. A phrase never crosses a piece's end, and each language is counted apart. For each length:
 
-1. The occurrences of the candidate phrases are stored, sorted by piece and position.
-2. They are counted by group, first within each run and then across runs.
+1. The stored occurrences of the length before are merge-joined by piece and adjacent position, giving candidates.
+2. These are counted by group, first within each run and then across runs.
 3. They are semi-joined with the frequent groups.
-4. Those left are merge-joined by piece and adjacent position, which gives the next length's candidates.
+4. Those left are stored, still sorted by piece and position.
 
 Occurrences stay in the :mod:`runs <curbsight.llm.occurrences>` where they arise. Only one row per run and distinct
 phrase is shuffled, so a phrase that makes up a third of the corpus weighs no more than any other common one.
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.columns import text_of
 from curbsight.llm.joins import join_skewed
-from curbsight.llm.occurrences import GROUP_BITS, RUN_SCHEMA, extend_runs, list_groups, word_runs
+from curbsight.llm.occurrences import GROUP_BITS, RUN_SCHEMA, keep_frequent, list_groups, word_runs
 from curbsight.operators.frames import aggregate, shuffle_tasks, spread, union_all
+from curbsight.session import spark_settings
 from curbsight.sources.bucketed import Buckets
 from curbsight.sources.filesystem import TemporaryFolder
 from curbsight.sources.scratch import materialize, shared_folder
@@ -39,6 +40,9 @@ UNKNOWN_LANGUAGE = "und"
 
 # A stored run is one row of a few megabytes that is compressed already.
 _LARGE_ROWS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "2"}
+# Groups are counted in this many shares, one after another, and each share's shuffle files go when it is done.
+_SHARES = 2
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # The best phrases of this many shares of a language are merged at once.
 _FAN_IN = 16
 
@@ -74,9 +78,9 @@ def mine_collocations(
         .selectExpr("lang", "array_join(words, ' ') AS phrase", "a", f"{weakest} AS cut")
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     )
-    best = materialize(_first_per_language(scored, [F.desc("score"), F.desc("a"), F.col("phrase")], top))
+    best = _first_per_language(scored, [F.desc("score"), F.desc("a"), F.col("phrase")], top)
     sizes = phrases.where("size(words) = 0").selectExpr("lang", "a AS n")
-    return join_skewed(best, sizes, ["lang"], "n").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def frequent_phrases(
@@ -95,45 +99,58 @@ def frequent_phrases(
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be at least 1")
-    spark, by_run = docs.sparkSession, Buckets(shuffle_tasks(docs.sparkSession), ["run"])
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(lang.alias("lang"), text_of().alias("text"))
-    candidates = texts.mapInArrow(partial(word_runs, run_bytes=run_bytes), RUN_SCHEMA)
-
-    found, folder = [], None
-    for length in range(1, max_words + 1):
-        used_up, folder = folder, TemporaryFolder(spark, shared_folder(spark), "curbsight-phrases")
-        by_run.write(candidates, f"{folder.path}/runs", _LARGE_ROWS, shuffle=False)
-        if used_up:
-            used_up.remove()
-        runs = by_run.read(spark, f"{folder.path}/runs", candidates.schema)
-        frequent = _frequent_groups(runs, "string" if length == 1 else "bigint", min_count)
-        frequent.write.parquet(f"{folder.path}/frequent", compression="zstd")
-        frequent = spark.read.schema(frequent.schema).parquet(f"{folder.path}/frequent")
-
-        counted = frequent.where("slot = phrase").selectExpr("phrase AS id", "head", "tail", "a")
-        found.append(materialize(_with_parts(counted, found[-1]) if found else _as_words(counted)))
-        candidates = _extended(runs, frequent)
-    folder.remove()
+    with spark_settings(docs.sparkSession, _FREE_SHUFFLES):
+        step = _Pass(texts.mapInArrow(partial(word_runs, run_bytes=run_bytes), RUN_SCHEMA), min_count)
+        found = [materialize(_as_words(step.counts()))]
+        while len(found) < max_words:
+            step = _Pass(step.frequent_occurrences(), min_count, before=step)
+            found.append(materialize(_with_parts(step.counts(), found[-1])))
+    step.folder.remove()
     return union_all(found)
 
 
-def _frequent_groups(runs: DataFrame, key_type: str, min_count: int) -> DataFrame:
-    """The groups of each run whose phrase is frequent in all, with its count ``a`` and its id as ``phrase``.
+class _Pass:
+    """Stored runs and the frequent groups among their candidates. The pass ``before`` is removed once it is read."""
 
-    Counting and the semi-join read the same shuffle. A phrase's id is the lowest of its slots.
-    """
-    schema = f"head {key_type} NOT NULL, tail {key_type} NOT NULL, count bigint NOT NULL, slot bigint NOT NULL"
-    groups = spread(runs.select("run", "groups").mapInArrow(list_groups, schema), "head", "tail")
-    totals = aggregate(groups, ["head", "tail"], a="sum(count)", phrase="min(slot)").where(F.col("a") >= min_count)
-    return groups.join(totals.hint("shuffle_hash"), ["head", "tail"])
+    def __init__(self, runs: DataFrame, min_count: int, before: _Pass | None = None):
+        spark, by_run = runs.sparkSession, Buckets(shuffle_tasks(runs.sparkSession), ["run"])
+        self.folder = TemporaryFolder(spark, shared_folder(spark), "curbsight-phrases")
+        by_run.write(runs, f"{self.folder.path}/runs", _LARGE_ROWS, shuffle=False)
+        self._runs = by_run.read(spark, f"{self.folder.path}/runs", runs.schema)
+        if before:
+            before.folder.remove()
+
+        key = "bigint NOT NULL" if before else "string NOT NULL"
+        schema = f"head {key}, tail {key}, count bigint NOT NULL, slot bigint NOT NULL"
+        groups, paths = self._runs.mapInArrow(list_groups, schema), []
+        for share in range(_SHARES):
+            frequent = _frequent_groups(groups.where(f"pmod(xxhash64(head, tail), {_SHARES}) = {share}"), min_count)
+            paths.append(f"{self.folder.path}/frequent-{share}")
+            frequent.write.parquet(paths[-1], compression="zstd")
+        self._frequent = spark.read.schema(frequent.schema).parquet(*paths)
+
+    def counts(self) -> DataFrame:
+        """The ``id``, ``head``, ``tail`` and count ``a`` of each frequent candidate."""
+        return self._frequent.where("slot = phrase").selectExpr("phrase AS id", "own.head", "own.tail", "own.a")
 
+    def frequent_occurrences(self) -> DataFrame:
+        """The runs of the next pass. Each run is sent its frequent groups, which are no more than it has words."""
+        slots = self._frequent.selectExpr("*", f"slot >> {GROUP_BITS} AS run", f"int(slot % {2**GROUP_BITS}) AS group")
+        listed = aggregate(slots, ["run"], frequent="collect_list(group)", phrases="collect_list(phrase)")
+        return self._runs.join(listed.hint("shuffle_hash"), "run").mapInArrow(keep_frequent, RUN_SCHEMA)
 
-def _extended(runs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The runs of the next length. Each run is sent its frequent groups, which are no more than it has groups."""
-    by_run = frequent.groupBy(F.shiftright("slot", GROUP_BITS).alias("run"))
-    listed = by_run.agg(F.collect_list(F.struct("slot", "phrase")).alias("frequent"))
-    return runs.drop("groups").join(listed.hint("shuffle_hash"), "run").mapInArrow(extend_runs, RUN_SCHEMA)
+
+def _frequent_groups(groups: DataFrame, min_count: int) -> DataFrame:
+    """The ``slot`` of each group whose ``phrase`` is frequent across runs. Its id is the lowest of its slots.
+
+    Only the row of that slot describes the phrase, in ``own``. Counting and the semi-join read the same shuffle.
+    """
+    groups = spread(groups, "head", "tail")
+    totals = aggregate(groups, ["head", "tail"], a="sum(count)", phrase="min(slot)").where(F.col("a") >= min_count)
+    joined = groups.join(totals.hint("shuffle_hash"), ["head", "tail"])
+    return joined.selectExpr("slot", "phrase", "IF(slot = phrase, struct(head, tail, a, count), NULL) AS own")
 
 
 def _as_words(counted: DataFrame) -> DataFrame:

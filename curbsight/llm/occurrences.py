@@ -2,9 +2,9 @@
 
 An *occurrence* is a ``piece`` of text, a word ``position`` in it, and the ``group`` of the phrase that starts
 there. A *run* holds the occurrences of a few megabytes of documents, sorted by piece and position, and lists its
-groups once: the ``head`` and ``tail`` that identify a phrase in all runs, and its ``count`` in this one. For one
-word these are its language and the word. For more, they are the ids of the phrase without its last word and
-without its first.
+groups once. The groups of candidates have the ``head`` and ``tail`` that identify a phrase in all runs, and its
+``count`` in this one. For one word these are its language and the word. For more, they are the ids of the phrase
+without its last word and without its first. The groups of frequent phrases have just their id, ``phrase``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 from curbsight.llm.batches import flat_bytes, slices
@@ -28,17 +29,22 @@ _LETTER, _SPACE, _PIECE_END = range(3)
 _BYTE_KINDS = bytes(
     _PIECE_END if byte in _PIECE_ENDS else _SPACE if byte in _SPACES else _LETTER for byte in range(256)
 )
+_ENCODINGS = {
+    "piece": "DELTA_BINARY_PACKED",
+    **dict.fromkeys(("head", "tail"), "DELTA_LENGTH_BYTE_ARRAY"),
+    **dict.fromkeys(("position", "group", "count", "phrase"), "BYTE_STREAM_SPLIT"),
+}
 
 
 class Run(NamedTuple):
-    """The occurrences of all candidate phrases of one length in some documents."""
+    """The occurrences of phrases of one length in some documents."""
 
     occurrences: pa.Table
     groups: pa.Table
 
     @classmethod
     def of(cls, piece: np.ndarray, position: np.ndarray, head: pa.DictionaryArray, tail: pa.DictionaryArray) -> Run:
-        """Group sorted occurrences by their head and tail."""
+        """Group the sorted occurrences of candidates by their head and tail."""
         tails = max(len(tail.dictionary), 1)
         pairs = head.indices.to_numpy().astype(np.int64) * tails + tail.indices.to_numpy()
         distinct, group, count = np.unique(pairs, return_inverse=True, return_counts=True)
@@ -48,10 +54,24 @@ class Run(NamedTuple):
             pa.table({**keys, "count": count}),
         )
 
+    def semi_join(self, groups: np.ndarray, phrases: np.ndarray) -> Run:
+        """The occurrences of some groups of candidates, which become the frequent ``phrases``."""
+        order = np.argsort(phrases)
+        found = pc.index_in(self.occurrences["group"], pa.array(groups[order]))
+        kept = self.occurrences.drop_columns("group").append_column("group", found).drop_null()
+        return Run(kept, pa.table({"phrase": phrases[order]}))
+
+    def merge_join(self) -> Run:
+        """The candidates that frequent phrases make with those that start one word later."""
+        piece, position, group = (self.occurrences[name].to_numpy() for name in ("piece", "position", "group"))
+        phrases = self.groups["phrase"].combine_chunks()
+        # Both sides of the join are this sorted relation, so a row's partner can only be the next row.
+        left = np.flatnonzero((piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1))
+        head, tail = (pa.DictionaryArray.from_arrays(group[rows], phrases) for rows in (left, left + 1))
+        return Run.of(piece[left], position[left], head, tail)
+
     def as_row(self, number: int) -> pa.RecordBatch:
         """The run as one row of ``RUN_SCHEMA``."""
-        if len(self.groups) >> GROUP_BITS:
-            raise ValueError(f"a text has more than {2**GROUP_BITS} distinct phrases of one length")
         return pa.record_batch(
             {"run": [number], "occurrences": [_pack(self.occurrences)], "groups": [_pack(self.groups)]}
         )
@@ -71,20 +91,28 @@ def word_runs(batches: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.
 
 
 def list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of ``head``, ``tail``, ``count`` and ``slot`` for every group of every run."""
-    for batch in batches:
-        for number, packed in zip(batch["run"].to_pylist(), batch["groups"]):
-            groups = _unpack(packed)
-            slots = pa.array((number << GROUP_BITS) + np.arange(len(groups)))
-            yield from groups.append_column("slot", slots).to_batches(1 << 16)
+    """One row of ``head``, ``tail``, ``count`` and ``slot`` for each group of the candidates that stored runs give."""
+    for number, candidates, _ in _candidates(batches):
+        groups = candidates.groups
+        if len(groups) >> GROUP_BITS:
+            raise ValueError(f"a text has more than {2**GROUP_BITS} distinct phrases of one length")
+        slots = pa.array((number << GROUP_BITS) + np.arange(len(groups)))
+        yield from groups.append_column("slot", slots).to_batches(1 << 16)
 
 
-def extend_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn runs that come with the ``slot`` and ``phrase`` id of their ``frequent`` groups into the next length's."""
+def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace stored runs by the occurrences of their ``frequent`` candidates, whose ids are in ``phrases``."""
+    for number, candidates, row in _candidates(batches):
+        groups, phrases = (row[name].flatten().to_numpy() for name in ("frequent", "phrases"))
+        yield candidates.semi_join(groups, phrases).as_row(number)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Run, pa.RecordBatch]]:
+    """Each stored run's number, candidates and row. Words are candidates as they are; phrases are extended."""
     for batch in batches:
-        for number, packed, frequent in zip(batch["run"].to_pylist(), batch["occurrences"], batch["frequent"]):
-            groups = frequent.values.field("slot").to_numpy() - (number << GROUP_BITS)
-            yield _extend(_unpack(packed), groups, frequent.values.field("phrase")).as_row(number)
+        for row in (batch.slice(index, 1) for index in range(len(batch))):
+            run = Run(_unpack(row["occurrences"][0]), _unpack(row["groups"][0]))
+            yield row["run"][0].as_py(), run.merge_join() if "phrase" in run.groups.column_names else run, row
 
 
 def _words(langs: pa.Array, texts: pa.Array) -> Run:
@@ -110,23 +138,11 @@ def _words(langs: pa.Array, texts: pa.Array) -> Run:
     return run._replace(groups=pa.concat_tables([run.groups, all_words]))
 
 
-def _extend(occurrences: pa.Table, frequent_groups: np.ndarray, phrases: pa.Array) -> Run:
-    """Semi-join occurrences with the frequent groups, then merge-join those left with their right neighbours."""
-    found = pc.index_in(occurrences["group"], pa.array(frequent_groups, pa.int32()))
-    kept = occurrences.append_column("phrase", found).drop_null()
-    piece, position, phrase = (kept[name].to_numpy() for name in ("piece", "position", "phrase"))
-    # Both sides of the join are this sorted relation, so a row's partner can only be the next row.
-    left = np.flatnonzero((piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1))
-    head, tail = (pa.DictionaryArray.from_arrays(phrase[rows], phrases) for rows in (left, left + 1))
-    return Run.of(piece[left], position[left], head, tail)
-
-
 def _pack(table: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
-        stream.write_table(table)
+    sink, encodings = pa.BufferOutputStream(), {name: _ENCODINGS[name] for name in table.column_names}
+    pq.write_table(table, sink, compression="zstd", use_dictionary=False, column_encoding=encodings)
     return sink.getvalue().to_pybytes()
 
 
 def _unpack(packed: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    return pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read(use_threads=False)
