@@ -92,6 +92,31 @@ def test_odd_rows_and_words_beyond_the_broadcast_get_exact_counts(spark):
     assert all(-math.inf < score < 0 for (score,) in rows(scores, "score"))
 
 
+def test_the_score_is_the_chance_of_each_unit_times_the_word_s_share_of_it(spark):
+    # Six word units go to the end token and five words. All others share six units by their last three bytes.
+    own_units = [None, "a", "b", "c", "d", "e"]
+    training = [(1, prose(1, 200)), (2, "a " * 90 + "b a c " * 50 + "b d " * 40 + "e " * 30)]
+    docs = [*training, (3, "unseen École b"), (4, None)]
+    counts = Counter(token for _, text in training for token in tokens(text))
+
+    def unit(token):
+        if token in own_units:
+            return own_units.index(token)
+        return 6 + (int.from_bytes(token.encode()[-3:]) * 0x9E3779B1 % 2**32 >> 12) % 6
+
+    def share(token):
+        mass = sum(n + 0.5 for word, n in counts.items() if unit(word) == unit(token))
+        return (counts[token] + 0.5) / (mass + 0.5 * (token not in own_units))
+
+    def score(words):
+        context = plain_log_likelihood(model.network, map(unit, words)) / math.log(10)
+        return context + sum(math.log10(share(token)) for token in words)
+
+    model = train_language_model(documents(spark, training), TINY, broadcast_words=20)
+    expected = [(doc_id, pytest.approx(score(tokens(text)), rel=1e-4)) for doc_id, text in docs]
+    assert rows(model.score(documents(spark, docs)), "doc_id", "score") == expected
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     model = train_language_model(documents(spark, []), TINY)
     assert_counts(model.score(documents(spark, [(1, "a b"), (2, None)])), [], [(1, "a b"), (2, None)])

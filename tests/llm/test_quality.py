@@ -1,11 +1,14 @@
 """Neighbour votes against sorting all similarities, and accuracy on held-out labels."""
 
+import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbsight.llm import jobs
+from curbsight.llm.joins import lowest_hashes
 from curbsight.llm.quality import QualityModel, keep_good, score_quality, train_quality_model
 from tests.llm.corpus import ODD_DOCS, SCHEMAS, documents, prose, sample_rows, with_clashing, write_corpus
 from tests.support import frame, rows, values
@@ -26,6 +29,43 @@ def test_tied_neighbours_all_vote_and_unrelated_ones_never():
     assert list(model.vote(np.array([[1.0, 0], [0, 1], [-1, 0], [0, 0]]), 1)) == [0.5, 1, 0.75, 0.75]
 
 
+def plain_term_weights(text):
+    """The weights of a text that holds only words in lower case, each followed by a space or a mark."""
+    counts, word_before, shape_before = np.zeros(2048), None, 0
+    for token in re.finditer(r"[a-z]+|[^a-z ]", text):
+        word, is_attached = token[0], token.start() > 0 and text[token.start() - 1] != " "
+        key = int.from_bytes(word[:8].encode(), "little")
+        shape = (128 + min(len(word), 20) if word.isalpha() else ord(word)) + 256 * is_attached
+        if word.isalpha() and word[:8] == word_before:
+            key = shape = ord(" ")
+        for first, term in ((0, key), (1024, shape_before * 512 + shape)):
+            counts[first + (term * 0x9E3779B97F4A7C15 % 2**64 >> 54)] += 1
+        word_before, shape_before = word[:8], shape
+    return np.log1p(counts)
+
+
+def test_scores_equal_votes_in_the_space_of_a_full_decomposition(spark):
+    # Every third text is littered with marks on purpose.
+    texts = [prose(seed, 20 + seed).lower().replace("o", "o" if seed % 3 else "#") for seed in range(40)]
+    labels, terms = np.arange(24) % 3 != 0, np.array([plain_term_weights(text) for text in texts])
+    weighed = terms * (np.log(25 / (1 + np.count_nonzero(terms[:24], axis=0))) + 1)
+    latent = weighed @ np.linalg.svd(weighed[:24], full_matrices=False).Vh.T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    nearest = [(cosines, np.argsort(cosines)[-12:]) for cosines in latent @ latent[:24].T]
+    expected = [np.average(labels[best], weights=cosines[best]) for cosines, best in nearest]
+
+    docs = documents(spark, enumerate(texts))
+    model = train_quality_model(docs, frame(spark, SCHEMAS["labels"], enumerate(map(int, labels))))
+    found = rows(score_quality(docs, model, 12), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-3)
+
+
+def test_an_even_draw_is_the_head_of_a_full_sort(spark):
+    ids, hashed = spark.range(5000), F.xxhash64("id")
+    for limit in (1, 70, 6000):
+        assert rows(lowest_hashes(ids, hashed, limit)) == rows(ids.orderBy(hashed).limit(limit))
+
+
 def test_held_out_labels_are_predicted_and_never_used(spark, medium_sample, tmp_path):
     labels = dict(sample_rows(medium_sample, "labels", "doc_id", "quality"))
     held_out = {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 5 == 0}
