@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from curbsight.operators import polygon_grid
 from curbsight.operators.nearest import PointGrid, TiledPoints
 from curbsight.plans import maintenance, viewpoints
 from curbsight.sources.indexes import FOOTPRINTS, VIEWPOINTS
@@ -58,6 +59,24 @@ def test_a_trial_opens_only_the_tiles_and_cells_that_it_needs(spark, indexed):
     assert all("LessThanOrEqual(_ring_west," in plan for plan in plans if "footprints.index" in plan)
 
 
+def test_the_main_job_buckets_a_large_layer_of_buildings_once(spark, small_sample, monkeypatch):
+    monkeypatch.setattr(polygon_grid, "MANY_EDGES", 0)
+    with written_plans(spark) as plans:
+        found = viewpoints.plan_viewpoints(spark, small_sample)
+    assert_same_table(found, stated(small_sample, STATED_JOBS[viewpoints.plan_viewpoints]))
+    assert sum("/cells]" in plan for plan in plans) == 2
+
+
+def test_many_probes_are_shuffled_to_the_buckets(spark, indexed, monkeypatch):
+    monkeypatch.setattr(polygon_grid, "BROADCAST_PROBES", 0)
+    with written_plans(spark) as plans:
+        found = viewpoints.closest_points(spark, indexed)
+    assert_same_table(found, stated(indexed, STATED_JOBS[viewpoints.closest_points]))
+    (plan,) = (plan[: plan.index("footprints.index")] for plan in plans if "footprints.index" in plan)
+    *_, building_side, scan = plan.split("FileScan")
+    assert "Bucketed: true" in scan and "Exchange" not in building_side
+
+
 def test_a_job_in_place_renews_the_index_of_what_it_changes(spark, tmp_path):
     folder = write_tables(tmp_path, **REGION | {"request_points": REGION["request_points"][:6]})
     maintenance.index_city(spark, folder, folder)
