@@ -32,10 +32,16 @@ def cross_product_error(a: Position, b: Position, p: Position) -> str:
     return "({} * abs({} + {}))".format(double(_ERROR_BOUND), *_terms(a, b, p))
 
 
-def sure_side(a: Position, b: Position, p: Position) -> str:
-    """SQL for the side, or null in the rare cases that doubles cannot decide. It stays within generated code."""
-    product, is_end = cross_product(a, b, p), f"{p[0]} = {b[0]} AND {p[1]} = {b[1]}"
-    return f"IF(abs({product}) >= {cross_product_error(a, b, p)} OR {is_end}, signum({product}), NULL)"
+def sure_side(a: Position, b: Position, p: Position, columns: dict[str, str] | None = None) -> str:
+    """SQL for the side, or null in the rare cases that doubles cannot decide. It stays within generated code.
+
+    It uses two products three times. Given ``columns``, it enters them there with the names that it expects them under.
+    """
+    left, right = (
+        term if columns is None else columns.setdefault(term, f"_term_{len(columns)}") for term in _terms(a, b, p)
+    )
+    is_sure = f"abs({left} - {right}) >= {double(_ERROR_BOUND)} * abs({left} + {right})"
+    return f"IF({is_sure} OR {p[0]} = {b[0]} AND {p[1]} = {b[1]}, signum({left} - {right}), NULL)"
 
 
 def exact_side(a: Position, b: Position, p: Position) -> str:

@@ -379,8 +379,10 @@ class PolygonGrid:
             return f"{_MEETS} * int({meets}) + int({crosses})"
 
         in_doubt = f"IF(_verdict IS NULL, struct(_ray, {', '.join(names)}), NULL) AS _doubt"
+        products: dict[str, str] = {}
+        quick = F.expr(verdict(partial(sure_side, columns=products)))
         judged = (
-            with_pinned(near, _verdict=F.expr(verdict(sure_side)))
+            with_pinned(near.selectExpr("*", *(f"{sql} AS {name}" for sql, name in products.items())), _verdict=quick)
             .where("NOT _verdict <=> 0")
             .selectExpr(*pair, "xxhash64(_polygon_no, _ray) AS _part", "_ring_no", "_verdict", in_doubt)
             .repartition(*key)
