@@ -23,7 +23,7 @@ import re
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbsight.llm.columns import ascii_lower, text_of
@@ -56,19 +56,17 @@ def scan_licenses(
     * ``score``: 1 if there is a place, else the highest containment among the matches, else 0.
 
     Null and empty texts have no words, and repeated rows get equal results. Other columns are left behind.
-    Templates and phrases without words match nothing.
+    Templates and phrases without words match nothing. A text's cost grows with its length, however often it matches.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     index = _TemplateIndex(templates, threshold)
     scanned = materialize(_scan(docs, index, phrases))
     blocks = scanned.selectExpr("row", "inline(blocks)")
-    matches = aggregate(_with_best(index.join(blocks)), ["row"], found="collect_list(struct(*))")
-
-    start = "aggregate(slice(block_lengths, 1, match.block), bigint(match.block), (total, length) -> total + length)"
-    located = f"struct({start}, {start} + block_lengths[match.block], match.label, match.containment, match.is_best)"
-    listed = f"coalesce(sort_array(CAST(transform(found, match -> {located}) AS array<{_MATCH}>)), array())"
-    joined = with_pinned(scanned.join(matches, "row", "left"), matches=F.expr(listed))
+    located = _with_offsets(materialize(_with_best(index.join(blocks))), scanned)
+    match = f"CAST(struct(start, stop, label, containment, is_best) AS {_MATCH})"
+    listed = aggregate(located, ["row"], matches=f"sort_array(collect_list({match}))")
+    joined = scanned.join(listed, "row", "left").withColumn("matches", F.coalesce("matches", F.array()))
     return joined.selectExpr(
         "doc_id",
         "n_words",
@@ -177,6 +175,15 @@ def _with_best(matches: DataFrame) -> DataFrame:
     )
 
 
+def _with_offsets(matches: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Add the code points at which each stored match's block starts and stops, from one running sum per document."""
+    lengths = scanned.join(matches, "row", "semi").selectExpr("row", "posexplode(block_lengths) AS (block, length)")
+    so_far = Window.partitionBy("row").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One line break stands between every two blocks.
+    stops = lengths.withColumn("stop", F.sum("length").over(so_far) + F.col("block"))
+    return matches.join(stops.hint("merge"), ["row", "block"]).withColumn("start", F.col("stop") - F.col("length"))
+
+
 def _words(text: str | None) -> tuple[str, ...]:
     return tuple(re.findall(_WORD, (text or "").encode().lower().decode()))
 

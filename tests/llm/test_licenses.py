@@ -85,6 +85,14 @@ def test_a_wrapped_and_reworded_notice_gets_its_own_label_and_offsets(spark):
     assert {text[match.start : match.end] for match in found.matches} == {notice}
 
 
+def test_every_notice_of_a_very_long_text_is_located(spark):
+    notice, copies = "All rights reserved.", 150_000
+    found = scan_licenses(documents(spark, [(1, f"{notice}\né?\n" * copies)])).selectExpr("inline(matches)").toArrow()
+    starts = range(0, copies * (len(notice) + 4), len(notice) + 4)
+    assert found["start"].to_pylist() == list(starts)
+    assert found["end"].to_pylist() == [start + len(notice) for start in starts]
+
+
 def test_empty_tables_and_lists(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     found = scan_licenses(documents(spark, [(1, "All rights reserved.")]), [Notice("blank", "...")], [])
