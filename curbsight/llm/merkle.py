@@ -8,7 +8,7 @@ The tree is persistent. A changed leaf makes a new *version*, which copies just
 other node with the original. Nodes are stored in aligned *blocks*, each a subtree of a few hundred leaves in one row,
 and the roots of blocks are the leaves of the next tier's. The siblings above a block are handed down to it once. A
 version thus copies its path within its block and then goes on through the upper tiers where it is, and no task
-collects the versions that meet at the root.
+collects the versions that meet at the root. Many changes can also make one version together, which is a manifest again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from curbsight.llm.joins import join_skewed
 from curbsight.operators.frames import aggregate, join_summary, union_all, with_pinned
 from curbsight.operators.keys import assign_ids
-from curbsight.sources.scratch import materialize, materialize_measured
+from curbsight.sources.scratch import materialize, materialize_measured, measure
 from curbsight.sources.tables import TableFolder
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -97,6 +97,29 @@ class Manifest:
         changed = join_summary(self.leaves, edits.select("leaf", "new_leaf").distinct(), ["leaf"])
         return _copy_paths(self._with_paths(changed))
 
+    def updated(self, edits: DataFrame) -> Manifest:
+        """The one version with all edits, as for a corrected release. No row is read, and this manifest stays as it is.
+
+        Tier by tier, the blocks above an edit copy and hash its ancestors, and take over all other nodes. Leaves keep
+        their places. An edit of an unknown ``leaf``, or with a null ``new_leaf``, changes nothing. Two different
+        edits of one leaf are refused.
+        """
+        wanted, found = materialize_measured(
+            aggregate(edits, ["leaf"], new_leaf="min(new_leaf)", other="max(new_leaf)"),
+            clashes="count_if(new_leaf != other)",
+        )
+        if found["clashes"]:
+            raise ValueError(f"{found['clashes']} leaves have different edits, which only versions() can keep apart")
+        leaves = materialize(join_summary(self.leaves, wanted.drop("other"), ["leaf"], "left"))
+        shape = measure(self.blocks, height="greatest(max(size(levels)) - 1, 1)", tiers="coalesce(max(tier), 0) + 1")
+        changed, lower = leaves.where("new_leaf != leaf").withColumn("digest", F.col("new_leaf")), []
+        for tier in range(shape["tiers"]):
+            lower.append(materialize(_copy_blocks(self.blocks.where(f"tree IS NOT NULL AND tier = {tier}"), changed)))
+            tops = lower[-1].where("is_copy AND NOT is_top").selectExpr("tree", "block AS position", "top AS digest")
+            changed = _in_blocks(tops, shape["height"])
+        renewed = leaves.withColumn("leaf", F.coalesce("new_leaf", "leaf")).select(*self.leaves.columns)
+        return Manifest(renewed, _join_shards([tier.drop("is_copy") for tier in lower], shape["height"]))
+
     def verify(self, stamped: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
         """Check rows from :func:`stamp` as they are now. Each row that has changed makes a version of its own.
 
@@ -139,8 +162,15 @@ def build_manifest(
     shards = materialize(aggregate(numbered, ["tree"], first="min(number)", width="count(*)"))
     leaves = join_skewed(numbered, shards, ["tree"], "width").withColumn("position", F.col("number") - F.col("first"))
     leaves = materialize(leaves.drop("number", "first"))
-    lower = _build_tiers(leaves, block_height)
+    placed = _in_blocks(leaves, block_height)
+    return Manifest(
+        placed.select(F.col("key").alias(key), F.col("digest").alias("leaf"), "tree", "block", "offset"),
+        _join_shards(_build_tiers(leaves, block_height), block_height),
+    )
+
 
+def _join_shards(lower: list[DataFrame], block_height: int) -> DataFrame:
+    """The blocks of the shards' tiers and of the tree above them, each with its path to the root."""
     tops = union_all(tier.where("is_top") for tier in lower).selectExpr("tree AS shard", "top AS digest")
     subroots = assign_ids(tops, ["shard"], "position", start=0)
     upper = _build_tiers(subroots.selectExpr("*", "'' AS tree", f"{subroots.count()}L AS width"), block_height)
@@ -148,13 +178,7 @@ def build_manifest(
     upper = _hand_down(upper, root, block_height)
     above_shards = _entries(upper[0], block_height).join(subroots, "position")
     above_shards = above_shards.selectExpr("shard AS tree", "path", "digest AS subroot", "root")
-    lower = _hand_down(lower, above_shards, block_height)
-
-    placed = _in_blocks(leaves, block_height)
-    return Manifest(
-        placed.select(F.col("key").alias(key), F.col("digest").alias("leaf"), "tree", "block", "offset"),
-        union_all([*lower, *(tier.drop("tree") for tier in upper)]),
-    )
+    return union_all([*_hand_down(lower, above_shards, block_height), *(tier.drop("tree") for tier in upper)])
 
 
 def _in_blocks(nodes: DataFrame, height: int) -> DataFrame:
@@ -178,7 +202,7 @@ def _build_tiers(nodes: DataFrame, height: int) -> list[DataFrame]:
             "* EXCEPT (members)", f"width <= {2**height} AS is_top", "element_at(levels, -1)[0] AS top"
         )
         blocks, stats = materialize_measured(built, unfinished="count_if(NOT is_top)")
-        tiers.append(blocks)
+        tiers.append(blocks.drop("width"))
         if not stats["unfinished"]:
             return tiers
         nodes = blocks.where("NOT is_top").selectExpr(
@@ -194,7 +218,7 @@ def _hand_down(tiers: list[DataFrame], above_trees: DataFrame, height: int) -> l
         if done:
             above_blocks = _entries(done[-1], height).withColumnRenamed("position", "block")
             reached = reached.unionByName(blocks.join(above_blocks, ["tree", "block"]))
-        done.append(materialize(reached.selectExpr("* EXCEPT (width, is_top, top)", f"{number} AS tier")))
+        done.append(materialize(reached.selectExpr("* EXCEPT (is_top, top)", f"{number} AS tier")))
     return done[::-1]
 
 
@@ -205,6 +229,23 @@ def _entries(blocks: DataFrame, height: int) -> DataFrame:
     return entries.selectExpr("tree", f"(block << {height}) + offset AS position", path, "subroot", "root")
 
 
+def _copy_blocks(blocks: DataFrame, changed: DataFrame) -> DataFrame:
+    """One tier with the ``changed`` digests at its bottom. Only a node with a changed child is hashed anew."""
+    children = "slice({}, 2 * at + 1, 2)"
+    new, old = children.format("element_at(copied, -1)"), children.format("levels[size(copied) - 1]")
+    copied = f"""aggregate(
+        slice(levels, 2, size(levels)),
+        array(transform(levels[0], (digest, at) -> coalesce(try_element_at(digests, at), digest))),
+        (copied, level) -> array_append(copied, transform(level, (digest, at) ->
+            IF({new} = {old}, digest, sha2(concat_ws('', {new}), 256)))))"""
+    by_block = aggregate(changed, ["tree", "block"], digests="map_from_entries(collect_list(struct(offset, digest)))")
+    joined = blocks.join(by_block, ["tree", "block"], "left").selectExpr(
+        "*", "element_at(levels, -1)[0] = subroot AS is_top", "digests IS NOT NULL AS is_copy"
+    )
+    renewed = with_pinned(joined, levels=F.expr(f"IF(is_copy, {copied}, levels)"))
+    return renewed.selectExpr("tree", "block", "levels", "is_top", "element_at(levels, -1)[0] AS top", "is_copy")
+
+
 def _copy_paths(leaves: DataFrame) -> DataFrame:
     """Add the ``copies`` of the ancestors of each ``new_leaf``, from the bottom up, and the ``new_root``.
 

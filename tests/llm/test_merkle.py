@@ -99,3 +99,18 @@ def test_a_stored_manifest_shares_its_nodes_with_each_version_and_notices_lost_a
     found = stamp(frame(spark, SCHEMAS["documents"], [*docs[1:], (1, "new", "lang 0", "web", 3)]))
     assert rows(manifest.verify(found).where("NOT verified"), "leaf", "new_root") == [(leaves[0], None)]
     assert rows(manifest.strangers(found), "text") == [("new",)]
+
+
+@pytest.mark.parametrize("sizes", [[], [1, 2, 3, 5, 21, 1]], ids=["none", "several tiers"])
+def test_many_edits_make_the_manifest_of_the_corrected_rows(spark, sizes):
+    docs = shards_of(*sizes)
+    corrected = [(doc[0], "corrected", *doc[2:]) if at in (0, 4, 12, 13, 31) else doc for at, doc in enumerate(docs)]
+    edits = [(leaf(old), leaf(new) if old != new else None) for old, new in zip(docs, corrected)] * 2
+    schema, proof = "leaf string, new_leaf string", "sha2(concat_ws('', path.sibling), 256)"
+    first = build_manifest(frame(spark, SCHEMAS["documents"], docs), block_height=2)
+    second = first.updated(frame(spark, schema, [*edits, ("unknown", "a"), (None, "b")]))
+    for manifest, content in ((first, docs), (second, corrected)):
+        proofs = manifest.proofs().selectExpr("doc_id", "leaf", "subroot", "root", proof)
+        assert rows(proofs) == ordered(row[:5] for row in report(content, lambda doc: doc))
+    with pytest.raises(ValueError, match="different edits"):
+        first.updated(frame(spark, schema, [("one", "a"), ("one", "b")]))
