@@ -6,7 +6,8 @@ So a word can be split from left to right. Take the longest piece that an Aho-Co
 at the current position, try shorter ones while that is incompatible with the piece before, and step
 back when none fits. A bitfield of the positions that led nowhere keeps the work linear.
 
-All words take their steps together, as NumPy arrays.
+All words take their steps together, as NumPy arrays. The last few go on one at a time, so that a very long
+word costs about as much per letter as any other.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ NOTHING, FOREIGN = 0, 1
 
 # The slots that remember whether a pair is compatible. A prime number of them spreads the pairs evenly.
 PAIR_SLOTS = 524_287
+# A step of arrays takes about as long as this many steps of single words.
+FEW_WORDS = 48
 _NO_MERGE = float("-inf")
 
 
 class Splitter:
     """Splits words by the merge ``scores`` of pieces. No piece has a space, and each of its characters is a piece."""
 
-    def __init__(self, scores: dict[str, float], pair_slots: int = PAIR_SLOTS):
+    def __init__(self, scores: dict[str, float], pair_slots: int = PAIR_SLOTS, few_words: int = FEW_WORDS):
         self.pieces = pieces = ["", " ", *sorted(scores, key=len)]
         numbers = {piece: number for number, piece in enumerate(pieces)}
         self._length = np.array([len(piece) for piece in pieces])
@@ -43,7 +46,7 @@ class Splitter:
                 prefixes = (piece[:length] for length in reversed(range(len(piece))))
                 self._shorter[numbers[piece]] = numbers[next(filter(numbers.__contains__, prefixes))]
         self._automaton.make_automaton()
-        self._scores = scores
+        self._scores, self._few_words = scores, few_words
         # A slot holds the last pair that fell into it, with the verdict as its lowest bit.
         self._judged = np.full(pair_slots, -1, np.int64)
 
@@ -56,7 +59,7 @@ class Splitter:
 
         position = np.flatnonzero(np.roll(is_space, 1))
         piece = longest[position]
-        while len(position):
+        while len(position) > self._few_words:
             end = position + self._length[piece]
             fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible(arrived[position], piece)
             arrived[end[fits]] = piece[fits]
@@ -70,9 +73,30 @@ class Splitter:
                 stuck = stuck[piece[stuck] == NOTHING]
             unfinished = ~is_space[position]
             position, piece = position[unfinished], piece[unfinished]
+        for rest in zip(position.tolist(), piece.tolist()):
+            self._finish_word(words, *rest, *map(memoryview, (longest, arrived, failed)))
         ends = np.flatnonzero(arrived)
         return arrived[ends], ends
 
+    def _finish_word(
+        self, words: str, position: int, piece: int, longest: memoryview, arrived: memoryview, failed: memoryview
+    ) -> None:
+        """Take the remaining steps of the one word that is about to try ``piece`` at ``position``."""
+        length, shorter, judged = map(memoryview, (self._length, self._shorter, self._judged))
+        while words[position] != " ":
+            end, pair = position + length[piece], arrived[position] * len(length) + piece
+            slot = pair % len(judged)
+            if judged[slot] >> 1 != pair:
+                judged[slot] = pair << 1 | self._survives_merging(pair)
+            if judged[slot] & 1 and not failed[end >> 3] >> (end & 7) & 1:
+                arrived[end], position, piece = piece, end, longest[end]
+            else:
+                piece = shorter[piece]
+            while piece == NOTHING:
+                failed[position >> 3] |= 1 << (position & 7)
+                undone, arrived[position] = arrived[position], NOTHING
+                position, piece = position - length[undone], shorter[undone]
+
     def _longest_matches(self, words: str, characters: np.ndarray) -> np.ndarray:
         """The longest piece that starts at each position, which is the one with the highest number."""
         longest = self._of_character[characters]

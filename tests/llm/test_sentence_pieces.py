@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbsight.llm import jobs
-from curbsight.llm.backtracking import PAIR_SLOTS, Splitter, merge
+from curbsight.llm.backtracking import FEW_WORDS, PAIR_SLOTS, Splitter, merge
 from curbsight.llm.piece_model import PieceModel
 from curbsight.llm.sentence_pieces import Decoder, Encoder, decode, encode, round_trip
 from tests.llm.corpus import ODD_DOCS, documents, ordered, piece_model_path, sample_rows, write_corpus
@@ -29,15 +29,16 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_file=piece_model_path(), add_bos=True, add_eos=True)
 
 
+@pytest.mark.parametrize("few_words", [0, 2, FEW_WORDS], ids=["together", "handed over", "one at a time"])
 @pytest.mark.parametrize("pair_slots", [PAIR_SLOTS, 3], ids=["roomy cache", "colliding cache"])
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(
     st.dictionaries(st.text("abc", min_size=2, max_size=5), st.integers(0, 4), max_size=25),
     st.lists(st.text("abc", min_size=1, max_size=30), min_size=1, max_size=8),
 )
-def test_backtracking_equals_merging_for_any_vocabulary_with_ties(pair_slots, longer_pieces, words):
+def test_backtracking_equals_merging_for_any_vocabulary_with_ties(pair_slots, few_words, longer_pieces, words):
     scores = dict.fromkeys("abc", 0) | longer_pieces
-    splitter = Splitter(scores, pair_slots)
+    splitter = Splitter(scores, pair_slots, few_words)
     numbers, _ = splitter.split("".join(f"{word} " for word in words))
     assert [splitter.pieces[number] for number in numbers] == [part for word in words for part in merge(word, scores)]
 
@@ -53,6 +54,18 @@ def test_random_texts_encode_as_in_the_library(model, library):
     assert Encoder(model).encode(pa.array(texts + model.pieces)).to_pylist() == library.encode(texts + model.pieces)
 
 
+def test_a_very_long_word_takes_no_array_step_per_piece(model, library, monkeypatch):
+    def note(splitter, before, piece, compatible=Splitter._compatible):
+        steps.append(len(piece))
+        return compatible(splitter, before, piece)
+
+    chance, steps = random.Random(3), []
+    texts = ["ab" * 50_000, "".join(chance.choices("acgt𠀀", k=50_000)), " ".join(f"word{n}x" for n in range(500))]
+    monkeypatch.setattr(Splitter, "_compatible", note)
+    assert Encoder(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert len(steps) < 100
+
+
 def test_random_ids_decode_as_in_the_library(model, library):
     chance, space = random.Random(1), model.pieces.index("▁")
     pools = [range(3), range(3, 259), range(len(model.pieces)), [space, 259, 3 + ord(" ")]]
