@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.names import compose_address, is_unnumbered
-from curbsight.operators.frames import union_all, with_group_totals
+from curbsight.operators.frames import lookup, union_all, with_group_totals
 from curbsight.operators.keys import assign_ids
 from curbsight.operators.layers import collect_parts
 from curbsight.operators.zones import neighborhood_grid
@@ -82,10 +82,10 @@ def as_zones(labelled: DataFrame) -> DataFrame:
     return collect_parts(zones, *shapes).drop(*shapes).withColumnRenamed("geom", "polygons")
 
 
-def clip_layers(labelled: DataFrame) -> DataFrame:
+def clip_layers(labelled: DataFrame, above: Mapping[str, int] | None = None) -> DataFrame:
     """The numbered addresses, streets and buildings in their own city's neighborhoods, whatever their kind of shape.
 
-    Those that fit their table have the outcome ``loaded``, and serial gids per city.
+    Those that fit their table have the outcome ``loaded``, and per city serial gids ``above`` a key for each layer.
     """
     is_wanted = F.col("layer").isin(*CLIPPED_LAYERS) & ((F.col("layer") != "addresses") | ~is_unnumbered("label"))
     wanted = labelled.where(is_wanted).where(_HAS_SHAPE).drop("attributes", "text")
@@ -94,7 +94,8 @@ def clip_layers(labelled: DataFrame) -> DataFrame:
         zones.join(wanted.where(F.col("kind") == kind).selectExpr(*CITY, *SOURCE, f"{kind} AS geom"), SOURCE)
         for kind in ("point", "lines", "polygons")
     )
-    return assign_ids(wanted.join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer", "outcome"])
+    numbered = assign_ids(wanted.join(inside, SOURCE, "semi"), SOURCE, scope=[*CITY, "layer", "outcome"])
+    return numbered.withColumn("gid", F.col("gid") + F.coalesce(lookup(above or {}, F.col("layer")), F.lit(0)))
 
 
 def judge_neighborhoods(labelled: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def prepare_cities_from_files(
     def run_stage(stage: str, build: Callable[[], Layers]) -> Version:
         return out.run_stage(stage, token, lambda: _replacing_cities(build(), cities.select(*CITY)))
 
-    features = run_stage("load", partial(_load_files, delivery, cities, settings)).read("loaded_features")
+    features = run_stage("load", partial(_load_files, out, delivery, cities, settings)).read("loaded_features")
     layers = {name: as_layer(features, name, *_SCOPE, "gid") for name in LAYERS}
     cleaned = run_stage("clean", partial(_for_each_settings, partial(_clean, out), layers, settings))
     layers |= {name: join_summary(cleaned.read(name), cities, CITY) for name in _CLEANED}
@@ -173,11 +173,14 @@ def _learn_zones(addresses: DataFrame, settings: CitySettings) -> Layers:
     return {"neighborhoods": as_neighborhoods(zoned), "home_zones": zoned.select("gid", "zone_gid")}
 
 
-def _load_files(delivery: Delivery, cities: DataFrame, settings: Mapping[str, CitySettings]) -> Layers:
+def _load_files(
+    out: TableFolder, delivery: Delivery, cities: DataFrame, settings: Mapping[str, CitySettings]
+) -> Layers:
     fields = {city: its_settings.fields for city, its_settings in settings.items()}
     labelled = materialize(label_features(delivery.features(), FieldMapping(), fields).join(cities, CITY))
+    spent = out.highest_keys("addresses", "streets")
     clipped, hoods = side_by_side(
-        cities.sparkSession, partial(clip_layers, labelled), partial(judge_neighborhoods, labelled)
+        cities.sparkSession, partial(clip_layers, labelled, spent), partial(judge_neighborhoods, labelled)
     )
     refused_hoods = hoods.selectExpr(*CITY, "layer", *SOURCE, "outcome", "hood_name AS label", "geom AS polygons")
     return {

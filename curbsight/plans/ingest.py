@@ -189,16 +189,17 @@ def load_city_layers(
     Unnumbered addresses and nameless streets are left out. Returns the source record, layer and
     ``label`` (address or street name) of every feature that is kept. One with a kind of shape that its
     table cannot hold, such as a polygon among the addresses, is returned too but stored in the quarantine.
+    The addresses and streets of a city that is loaded again get gids that the folder has never used.
     """
     delivery = Delivery(spark, data_dir, srids, [*CLIPPED_LAYERS, "neighborhoods"])
     labelled, cities = materialize_all(label_features(delivery.features(), fields, city_fields), delivery.datasets())
-    loaded = clip_layers(labelled)
+    out = TableFolder(spark, out_dir)
+    loaded = clip_layers(labelled, out.highest_keys("addresses", "streets"))
     tables = {
         name: Change(as_layer(loaded, name, *CITY, "gid"), replaces=cities, partition_by=CITY)
         for name in CLIPPED_LAYERS
     }
     tables["layers_quarantine"] = Change(labelled.where("outcome != 'loaded'"), replaces=cities)
-    out = TableFolder(spark, out_dir)
     out.publish(tables | without_links_in(out, cities, CLIPPED_LAYERS))
     return loaded.select(*SOURCE, "layer", "label")
 

@@ -5,7 +5,7 @@ other: they write to a new ``<folder>/versions/<version>/<name>`` and then creat
 file in that version. Readers only look at marked versions, so a job that stops halfway changes
 nothing, and a job may replace the very tables it is reading.
 
-A folder may hold many cities, told apart by a ``dataset`` column, and each numbers its gids anew. The
+A folder may hold many cities, told apart by a ``dataset`` column, and gids are unique only within each. The
 path ``<folder>/dataset=<city>`` opens one of them for reading and writing as if it were stored alone.
 
 Two things outlast the rows. Each table carries the highest keys that it has ever held or linked to, so
@@ -187,6 +187,10 @@ class TableFolder:
             if columns[column] == parent
         )
 
+    def highest_keys(self, *parents: str) -> dict[str, int]:
+        """The :meth:`highest_key` of each of several tables."""
+        return {parent: self.highest_key(parent) for parent in parents}
+
     def open_index(self, index: Index[Grid], **settings: Any) -> Grid | None:
         """The stored index, if one was built with these ``settings`` from exactly the current rows of its layers."""
         stored = self._stored_index(index)

@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from curbsight.plans import addresses, crawl, maintenance, streets, viewpoints
+from curbsight.plans import addresses, crawl, ingest, maintenance, streets, viewpoints
 from curbsight.schemas import PAIRS
 from curbsight.sources import filesystem
 from curbsight.sources.tables import TableFolder, city_folder
-from tests.support import at, frame, path, rows, values, write_tables
+from tests.files import feature, write_geojson
+from tests.support import at, box, frame, path, rows, values, write_tables
 
 NOON = datetime(2023, 3, 1, 12, tzinfo=UTC)
 CRAWLED = {
@@ -46,6 +47,19 @@ def test_keys_stay_spent_when_their_rows_and_links_are_gone(spark, tmp_path):
     assert values(addresses.merge_address_delivery(spark, folder, folder)) == [1, 51]
 
 
+def test_a_city_that_is_loaded_again_gets_keys_that_it_never_had(spark, tmp_path):
+    write_geojson(
+        tmp_path / "in/town",
+        neighborhoods=[feature("MultiPolygon", box(0, 0, 9, 9))],
+        addresses=[feature("Point", at(number, 5), HOUSE_NO=number) for number in (1, 2)],
+        streets=[feature("LineString", path((1, 1), (5, 1)), st_name="ELM ST")],
+    )
+    town = TableFolder(spark, city_folder(str(tmp_path / "out"), "town"))
+    town.publish({name: frame(spark, name, [(gid, "GONE")]) for name, gid in (("addresses", 40), ("streets", 7))})
+    ingest.load_city_layers(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert (values(town.read("addresses")), values(town.read("streets"))) == ([41, 42], [8])
+
+
 def test_rows_and_their_mark_appear_together_or_not_at_all(spark, tmp_path, monkeypatch):
     def stop_at_marker(spark, location, text="", create=filesystem.create):
         if location.endswith("_PUBLISHED"):
