@@ -193,6 +193,33 @@ def test_piles_side_by_side_on_a_slanted_street_are_not_compared(spark, monkeypa
     assert not visitors
 
 
+def test_interlocking_piles_are_compared_only_with_the_shapes_at_their_walls(spark, monkeypatch):
+    def slanted(*rings, jitter=1):
+        along, across = jitter * chance.random(), jitter * chance.random()
+        closed = ([(along + u, across + v) for u, v in (*corners, corners[0])] for corners in rings)
+        return [[path(*((64 + u - v, u + v) for u, v in corners)) for corners in closed]]
+
+    def square(u, v, side):
+        return [(u, v), (u, v + side), (u + side, v + side), (u + side, v)]
+
+    def note(*arguments):
+        visitors.extend(rows(swept := piles.sweep_each_wall(*arguments), "building_gid"))
+        return swept
+
+    chance, visitors = random.Random(6), []
+    monkeypatch.setattr(buildings, "sweep_each_wall", note)
+    # A block around a courtyard, in that an L with a repeated corner, and in the nook of the L a square.
+    angle = [(9, 9), (9, 31), (15, 31), (15, 15), (15, 15), (31, 15), (31, 9)]
+    forms = [square(0, 0, 40), square(7, 7, 26)], [angle], [square(17, 17, 14)]
+    shapes = [slanted(*rings) for rings in forms for _ in range(100)]
+    # A shed inside a wing of the block but on none of its lattice points, and a post in the gap between the block and the L.
+    shapes += [slanted(square(2, 21, 1), jitter=0), slanted(square(8.3, 20, 0.4), jitter=0)]
+    stacks = Stacks(frame(spark, "buildings", enumerate(shapes)))
+    groups = {gid: gid // 100 * 100 for gid in range(300)}
+    assert lowest_reachable(rows(stacks.spanning_contacts())) == groups | {300: 0}
+    assert visitors == [(300,)]
+
+
 def test_a_pile_of_shifted_copies_still_gives_all_its_pairs(spark):
     boxes = shifted_boxes(400)
     stacks = Stacks(frame(spark, "buildings", [(gid, box(*sides)) for gid, sides in boxes.items()]))
