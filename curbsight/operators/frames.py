@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.schemas import TABLES
+from curbsight.session import spark_settings
+
+# One task can take this many rows, so among no more than these a hot key needs no splitting.
+FEW_ROWS = 2_000_000
+_ROWS_PER_TASK = 100_000
 
 
 def with_pinned(df: DataFrame, **columns: Column) -> DataFrame:
@@ -59,6 +65,18 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_for(spark: SparkSession, rows: float) -> AbstractContextManager:
+    """A block whose steps shuffle inputs of at most so many ``rows``. If these are few, each step runs as one job.
+
+    Adaptive execution stops after every shuffle to learn its size, which takes longer than such work itself.
+    The settings hold for the whole session until the block ends, so don't run large jobs beside it.
+    """
+    if rows > FEW_ROWS:
+        return nullcontext()
+    tasks = min(shuffle_tasks(spark), 1 + int(rows) // _ROWS_PER_TASK)
+    return spark_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all tasks ahead of a step that multiplies them.
 

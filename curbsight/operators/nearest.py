@@ -122,6 +122,11 @@ class PointGrid:
         if for_batches:
             self._targets = in_map_order(self._targets, _IN_DEGREES)
 
+    @property
+    def most_targets(self) -> int:
+        """A bound on the number of targets that a search can meet."""
+        return self._stats["leaves"] * self._stats["fullest"]
+
     def save(self, path: str, max_tiles: int = MAX_SAVED_TILES) -> None:
         """Write the grid into a new folder, which :class:`TiledPoints` opens."""
         layout = Layout(self._targets.sparkSession, path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from curbsight.functions.geometry import GEOM, distance
 from curbsight.functions.names import street_key
 from curbsight.functions.projection import Projection
-from curbsight.operators.frames import aggregate
+from curbsight.operators.frames import aggregate, planned_for
 from curbsight.operators.layers import with_feet
 from curbsight.operators.nearest import PROBE, TARGET, PointGrid, TiledPoints, possible_winners
 from curbsight.operators.polygon_grid import PolygonGrid
@@ -37,7 +37,7 @@ from curbsight.operators.zones import in_neighborhood
 from curbsight.session import side_by_side
 from curbsight.settings import check_length
 from curbsight.sources.clustered import MapWindow, in_window, window_around
-from curbsight.sources.scratch import materialize
+from curbsight.sources.scratch import materialize, materialize_counted
 
 # Few sight lines get this many degrees, about a quarter of a mile, beyond a district without being blocked.
 DISTRICT_MARGIN = 2.0**-8
@@ -198,20 +198,17 @@ def closest_points_of_district(
         targets = _named_points(points, streets, crs).selectExpr("* EXCEPT (street_name)", SEARCHES)
         return _anchor_grid(materialize(possible_winners(targets, anchor_probes(nearby, crs), ["search"])))
 
-    def search() -> tuple[DataFrame, DataFrame]:
-        homes, targets = side_by_side(spark, lambda: materialize(in_neighborhood(nearby, district)), possible_anchors)
-        return homes, _winners(anchor_probes(homes, crs), targets)
-
     def lay_out() -> PolygonGrid:
-        return footprint_grid(in_window(buildings, surroundings))
+        return buildings.for_small_areas() if is_indexed else footprint_grid(in_window(buildings, surroundings))
 
-    if isinstance(buildings, PolygonGrid):
-        homes, winners = search()
-        return closest_point_table(homes, keep_clear(winners, buildings.for_small_areas(), _ANCHOR))
-    (homes, winners), footprints = side_by_side(spark, search, lay_out)
-    clear = keep_clear(winners, footprints, _ANCHOR)
+    is_indexed = isinstance(buildings, PolygonGrid)
+    targets, (homes, count), footprints = side_by_side(
+        spark, possible_anchors, lambda: materialize_counted(in_neighborhood(nearby, district)), lay_out
+    )
+    with planned_for(spark, 2 * count + targets.most_targets + footprints.loose_edges):
+        clear = keep_clear(_winners(anchor_probes(homes, crs), targets), footprints, _ANCHOR)
     leaving = clear.where(~surroundings.holds(VIEWPOINT))
-    if not leaving.isEmpty():
+    if not is_indexed and not leaving.isEmpty():
         followed = keep_clear(leaving, footprint_grid(buildings_along(buildings, leaving)), _ANCHOR)
         clear = clear.where(surroundings.holds(VIEWPOINT)).unionByName(followed)
     return closest_point_table(homes, clear)

@@ -129,6 +129,11 @@ class PolygonGrid:
             self._chains = in_map_order(self._chains, CHAIN_BOX[0])
         self._size_up([stats])
 
+    @property
+    def loose_edges(self) -> int:
+        """The number of edges that a join may have to move, counting their copies in all cells."""
+        return 0 if self._filed is not None else sum(stats["filed_edges"] for stats in self._layer_stats)
+
     def save(self, path: str) -> None:
         """Write the grid into a new folder, with its chains bucketed and sorted by cell."""
         layout = Layout(self._chains.sparkSession, path)
@@ -152,7 +157,7 @@ class PolygonGrid:
 
     def for_reuse(self) -> PolygonGrid:
         """The same grid, shuffled once and for all if it is large and not yet stored by cell."""
-        if self._filed is not None or sum(stats["filed_edges"] for stats in self._layer_stats) < MANY_EDGES:
+        if self._filed is not None or self.loose_edges < MANY_EDGES:
             return self
         spark = self._chains.sparkSession
         self.save(path := scratch_path(spark))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from curbsight.operators import polygon_grid
+from curbsight.operators import frames, polygon_grid
 from curbsight.operators.nearest import PointGrid, TiledPoints
 from curbsight.plans import maintenance, viewpoints
 from curbsight.sources.indexes import FOOTPRINTS, VIEWPOINTS
@@ -59,6 +59,21 @@ def test_a_trial_opens_only_the_tiles_and_cells_that_it_needs(spark, indexed):
     assert all("LessThanOrEqual(_ring_west," in plan for plan in plans if "footprints.index" in plan)
 
 
+def test_a_small_trial_starts_fewer_jobs_for_the_same_rows_and_restores_the_session(spark, indexed, monkeypatch):
+    def trial(name):
+        spark.sparkContext.setJobGroup(name, name)
+        found = rows(viewpoints.closest_points_in_neighborhood(spark, indexed))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    settings = spark.conf.getAll
+    found, jobs = trial("small trial")
+    assert spark.conf.getAll == settings
+    monkeypatch.setattr(frames, "FEW_ROWS", 0)
+    expected, adaptive_jobs = trial("large trial")
+    assert found == expected and jobs < adaptive_jobs
+
+
 def test_the_main_job_buckets_a_large_layer_of_buildings_once(spark, small_sample, monkeypatch):
     monkeypatch.setattr(polygon_grid, "MANY_EDGES", 0)
     with written_plans(spark) as plans:
