@@ -27,6 +27,7 @@ from curbsight.operators.sightlines import (
     PAIR,
     VIEWPOINT,
     Footprints,
+    FootprintsOnDemand,
     buildings_along,
     footprint_grid,
     judge_views,
@@ -120,7 +121,7 @@ class Anchors:
         addresses: DataFrame,
         points: Viewpoints,
         streets: DataFrame,
-        buildings: Footprints,
+        buildings: Footprints | FootprintsOnDemand,
         crs: int | Projection,
         scope: Sequence[str] = (),
         limit: float = math.inf,
@@ -132,8 +133,8 @@ class Anchors:
             viewpoints = viewpoint_grid(points, streets, crs, scope, limit)
             return viewpoints.targets.where("search = ''").drop("search"), _winners(probes, viewpoints)
 
-        def lay_out() -> PolygonGrid:
-            return footprint_grid(buildings, scope)
+        def lay_out() -> PolygonGrid | FootprintsOnDemand:
+            return buildings if isinstance(buildings, FootprintsOnDemand) else footprint_grid(buildings, scope)
 
         self._footprints, (self._points, winners) = side_by_side(addresses.sparkSession, lay_out, search)
         judged = judge_views(winners, self._footprints, _ANCHOR)

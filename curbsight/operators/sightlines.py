@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
-from curbsight.functions.geometry import XY, segment_extent
+from curbsight.functions.geometry import XY, all_vertices, segment_extent
 from curbsight.operators import grid, polygon_grid
 from curbsight.operators.frames import aggregate
 from curbsight.operators.layers import fold_copies, with_extent
 from curbsight.operators.polygon_grid import FOOTPRINT_CELL, PolygonGrid, Segments
+from curbsight.schemas import POLYGON_DEPTH
 from curbsight.sources.scratch import materialize
 
 HOME, VIEWPOINT = XY.named("addr"), XY.named("req")
@@ -33,6 +35,8 @@ _FIRST_STRETCH = 3 * FOOTPRINT_CELL
 _GROWTH = 16
 # This many lines are always followed to their ends at once.
 FEW_LINES = 2000
+# To find the buildings along a line, it is marked at both ends and at most this many degrees apart.
+_MARK_STEP = 4 * FOOTPRINT_CELL
 
 # A table of buildings, or its :func:`footprint_grid`.
 Footprints = DataFrame | PolygonGrid
@@ -47,13 +51,33 @@ def footprint_grid(buildings: Footprints, scope: Sequence[str] = (), for_batches
     return PolygonGrid(fold_copies(buildings, "building_gid", scope), FOOTPRINT_CELL, scope, for_batches=for_batches)
 
 
+class FootprintsOnDemand:
+    """Buildings of which only those are laid out that some lines pass. The others are scanned, but never shuffled."""
+
+    def __init__(self, buildings: DataFrame):
+        self._buildings, self._count = buildings, buildings.count()
+
+    def along(self, lines: Segments) -> PolygonGrid:
+        """A grid with every building that the lines touch. Lines with more marks than there are buildings get all."""
+        if 2 * lines.count + lines.total / _MARK_STEP < self._count:
+            return footprint_grid(buildings_along(self._buildings, lines.rows))
+        return self._all
+
+    @cached_property
+    def _all(self) -> PolygonGrid:
+        return footprint_grid(self._buildings).for_reuse()
+
+
 def store_sightlines(sightlines: DataFrame) -> Segments:
     """Store lines and measure them in the same pass."""
     return Segments(sightlines, HOME, VIEWPOINT, store=True)
 
 
 def with_hits(
-    sightlines: Sightlines, footprints: PolygonGrid, key: Sequence[str] = PAIR, enough: int | None = None
+    sightlines: Sightlines,
+    footprints: PolygonGrid | FootprintsOnDemand,
+    key: Sequence[str] = PAIR,
+    enough: int | None = None,
 ) -> DataFrame:
     """Add ``hits``, the number of building rows on each line; null if it lacks an end.
 
@@ -62,10 +86,13 @@ def with_hits(
     than a near one.
     """
     segments = sightlines if isinstance(sightlines, Segments) else Segments(sightlines, HOME, VIEWPOINT)
-    return _follow(segments, footprints, key, enough, _FIRST_STRETCH)
+    laid_out = footprints.along(segments) if isinstance(footprints, FootprintsOnDemand) else footprints
+    return _follow(segments, laid_out, key, enough, _FIRST_STRETCH)
 
 
-def judge_views(sightlines: Sightlines, footprints: PolygonGrid, key: Sequence[str] = PAIR) -> DataFrame:
+def judge_views(
+    sightlines: Sightlines, footprints: PolygonGrid | FootprintsOnDemand, key: Sequence[str] = PAIR
+) -> DataFrame:
     """As :func:`with_hits`, counting just far enough to tell clear lines from blocked ones."""
     return with_hits(sightlines, footprints, key, enough=MAX_HITS + 1)
 
@@ -77,7 +104,7 @@ def keep_clear(sightlines: Sightlines, footprints: PolygonGrid, key: Sequence[st
 
 def buildings_along(buildings: DataFrame, sightlines: DataFrame) -> DataFrame:
     """Leave out buildings that are too far from every line to touch it. Worth it where lines are few."""
-    size = double(4 * FOOTPRINT_CELL)
+    size, first_vertex = double(_MARK_STEP), XY.of(f"get({all_vertices('geom', POLYGON_DEPTH)}, 0)")
     steps = f"(floor({_LENGTH} / {size}) + 1)"
     marks = sightlines.selectExpr(*HOME, *VIEWPOINT, f"explode(sequence(0L, {steps})) AS step")
     # A line is never more than half a cell from a mark, nor a small building from its first vertex.
@@ -85,7 +112,7 @@ def buildings_along(buildings: DataFrame, sightlines: DataFrame) -> DataFrame:
     cells = materialize(cells.selectExpr("cell", "true AS passed").distinct())
     return (
         with_extent(buildings)
-        .selectExpr("*", f"{grid.cell_of(XY.of('geom[0][0][0]'), size)} AS cell")
+        .selectExpr("*", f"{grid.cell_of(first_vertex, size)} AS cell")
         .join(cells, "cell", "left")
         .where(f"passed OR extent > 0.49D * {size}")
         .select(*buildings.columns)

@@ -110,9 +110,10 @@ def update_pairs_after_edits(
     then = out.as_of(planned)
     earlier = Plan.from_tables(then.read)
     addresses, streets, buildings = read_tables(spark, data_dir, "addresses", "streets", "buildings")
-    stored, highest = out.read(_POINTS), {name: out.highest_key(name) for name in ("streets", _POINTS)}
+    stored, highest = out.read(_POINTS), out.highest_keys("streets", _POINTS)
+    in_place, index = out.is_at(data_dir), TableFolder(spark, data_dir).open_index(FOOTPRINTS)
     later, redone = update_plan(
-        earlier, then.read("buildings"), addresses, streets, buildings, stored, highest, settings, out.is_at(data_dir)
+        earlier, then.read("buildings"), addresses, streets, buildings, stored, highest, settings, in_place, index
     )
     layers = {"addresses": addresses, "buildings": buildings, "homes_paired_again": redone}
     publish_linked(out, layers | later.tables(stored) | later.workings(), stage=_PLAN, token=planned.token)

@@ -2,12 +2,13 @@
 
 import pytest
 
+from curbsight.operators import sightlines
 from curbsight.plans.viewpoints import plan_viewpoints, update_pairs_after_edits
 from curbsight.plans.viewpoints_sql import PLANNED_VIEWPOINTS
 from curbsight.schemas import PAIRS
 from curbsight.settings import CitySettings
 from curbsight.sources.tables import TableFolder
-from tests.support import assert_same_table, at, box, frame, path, rows, stated, write_tables
+from tests.support import assert_same_table, at, box, frame, path, rows, stated, values, write_tables
 
 PLACE = ["addr_gid", "street_gid", "piece_no", "n", "x", "y"]
 
@@ -91,3 +92,18 @@ def test_edits_in_place_are_compared_with_the_layers_as_they_were_planned(spark,
     found = update_pairs_after_edits(spark, folder).where("change != 'removed'")
     assert_same_table(found.select(PLACE), stated(edited, PLANNED_VIEWPOINTS).select(PLACE))
     assert rows(city.read("homes_paired_again"), "addr_gid") == [(2,), (3,), (5,)]
+
+
+def test_an_update_lays_out_only_the_buildings_along_the_lines_that_it_judges(spark, tmp_path, monkeypatch):
+    def note(buildings, lay_out=sightlines.footprint_grid):
+        laid_out.update(values(buildings))
+        return lay_out(buildings)
+
+    suburb, laid_out = [(1000 + n, box(20 * n, -9000, 20 * n + 9, -8990)) for n in range(500)], set()
+    planned = write_tables(tmp_path / "plan", **EARLIER | {"buildings": [*EARLIER["buildings"], *suburb]})
+    later = write_tables(tmp_path / "later", **EARLIER | {"buildings": [*LATER["buildings"], *suburb, (999, None)]})
+    plan_viewpoints(spark, planned, planned)
+    monkeypatch.setattr(sightlines, "footprint_grid", note)
+    found = update_pairs_after_edits(spark, later, planned).where("change != 'removed'")
+    assert_same_table(found.select(PLACE), stated(later, PLANNED_VIEWPOINTS).select(PLACE))
+    assert laid_out == {20, 30, 31}
