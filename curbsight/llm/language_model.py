@@ -26,17 +26,20 @@ from pyspark.sql import functions as F
 from curbsight.llm.batches import flat_bytes, map_slices, slices
 from curbsight.llm.columns import text_of
 from curbsight.llm.gru import Network, NetworkSettings
-from curbsight.operators.frames import aggregate
+from curbsight.operators.frames import aggregate, shuffle_tasks
 from curbsight.sources.scratch import materialize
 
 BROADCAST_WORDS = 1 << 18
 WARM_UP_TOKENS = 1_000_000
+SHARE_TOKENS = 2_000_000
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = ""
 _PSEUDO_COUNT = 0.5
 _LONGEST_BROADCAST_WORD = 48
 _SLICE_BYTES = 12 << 20
+# Weights are averaged as whole multiples of this, so that the order of the sum makes no difference.
+_WEIGHT_STEP = 2.0**-24
 _PARTIAL_SCORE = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -102,13 +105,17 @@ def train_language_model(
     epochs: int = 1,
     warm_up_tokens: int = WARM_UP_TOKENS,
     broadcast_words: int = BROADCAST_WORDS,
+    share_tokens: int = SHARE_TOKENS,
 ) -> LanguageModel:
     """Count all words of ``docs`` and train the network on all of their text.
 
-    In each of ``epochs``, every task trains a copy on its own documents and the copies are averaged.
-    That only works for copies that start close to a solution, so one task first trains on an even
-    draw of about ``warm_up_tokens`` tokens. ``broadcast_words`` bounds the counts that are broadcast.
-    Without documents the model knows no word, and the network stays untrained.
+    In each of ``epochs``, the documents are dealt into shares of about ``share_tokens`` tokens, a copy of the network
+    is trained on each, and the copies are averaged. That only works for copies that start close to a solution, so
+    one first trains on an even draw of about ``warm_up_tokens`` tokens. A hash of id and text decides a document's
+    share and its place in it, so the model does not depend on how ``docs`` are partitioned or ordered.
+
+    ``broadcast_words`` bounds the counts that are broadcast. Repeated rows count each time. Without documents the
+    model knows no word, and the network stays untrained.
     """
     word_units = settings.units // 2
     endings = settings.units - word_units
@@ -128,11 +135,12 @@ def train_language_model(
         if word["n"]:
             unit_mass[word_units + word["ending"]] -= unit_mass[unit]
 
-    shares = max(1, math.ceil(train_tokens / warm_up_tokens))
-    warm_up = texts.where(F.pmod("draw", F.lit(shares)) == 0).repartition(1).sortWithinPartitions("draw")
+    draws, shares = (max(1, math.ceil(train_tokens / size)) for size in (warm_up_tokens, share_tokens))
+    warm_up = texts.where(F.pmod("draw", F.lit(draws)) == 0)
     network = Network.untrained(settings, unit_mass)
-    for share in [warm_up, *[texts] * epochs]:
-        network = _train_and_average(share, own_units["token"], network)
+    for seed, (rows, count) in enumerate([(warm_up, 1), *[(texts, shares)] * epochs]):
+        dealt = _deal(rows, count, seed, own_units["token"], settings)
+        network = _train_and_average(dealt, network, 2 * max(share_tokens, warm_up_tokens))
     return LanguageModel(counts.select("token", "n"), frequent, unit_mass, network, train_tokens, distinct_tokens)
 
 
@@ -162,22 +170,55 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return ranked.sort_by([("is_word", "ascending"), ("n", "descending"), ("token", "ascending")]).combine_chunks()
 
 
-def _train_and_average(texts: DataFrame, words: pa.ChunkedArray, start: Network) -> Network:
-    """Train a copy of ``start`` in every task, and average the copies by the tokens that each saw."""
+def _deal(texts: DataFrame, shares: int, seed: int, words: pa.ChunkedArray, settings: NetworkSettings) -> DataFrame:
+    """Each text's packed ``units``, sorted by ``share``. These take a third of the bytes that the text would."""
+
+    def pack(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in map(_tokenize, parts):
+            units = _units(lists.values, _rank(lists.values, words), settings)
+            offsets = (lists.offsets.to_numpy() * units.itemsize).astype(np.int32)
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(units)])
+
+    turn = F.xxhash64("draw", F.lit(seed))
+    packed = texts.select(
+        F.pmod(turn, F.lit(shares)).alias("share"),
+        turn.alias("turn"),
+        map_slices(F.col("text"), pack, pa.binary(), _SLICE_BYTES).alias("units"),
+    )
+    tasks = min(shares, shuffle_tasks(texts.sparkSession))
+    dealt = packed.repartitionById(tasks, (F.col("share") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("share", "turn").drop("turn")
+
+
+def _train_and_average(dealt: DataFrame, start: Network, most_tokens: int) -> Network:
+    """Train a copy of ``start`` on every share, and average the copies by the tokens that each saw."""
+    unit_type, size = np.min_scalar_type(start.settings.units), len(start.weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network(start.settings, start.weights), 0
-        for part in slices((batch["text"] for batch in batches), _SLICE_BYTES):
-            tokens = _tokenize(part).values
-            network.learn(_units(tokens, _rank(tokens, words), start.settings))
-            seen += len(tokens)
-        if seen:
-            size = len(network.weights)
-            yield pa.record_batch({"place": np.arange(size), "weight": network.weights, "seen": np.full(size, seen)})
-
-    copies = texts.select("text").mapInArrow(train, "place bigint, weight float, seen bigint")
-    mean = aggregate(copies, ["place"], weight="sum(double(weight) * seen) / sum(seen)").toArrow().sort_by("place")
-    return Network(start.settings, mean["weight"].to_numpy()) if len(mean) else start
+        for packed in _whole_shares(batches, most_tokens * unit_type.itemsize):
+            network, units = Network(start.settings, start.weights), np.frombuffer(packed, unit_type)
+            network.learn(units)
+            steps = np.rint(network.weights / _WEIGHT_STEP).astype(np.int64)
+            yield pa.record_batch({"place": np.arange(size), "steps": steps, "seen": np.full(size, len(units))})
+
+    copies = dealt.mapInArrow(train, "place bigint, steps bigint, seen bigint")
+    mean = aggregate(copies, ["place"], steps="double(sum(CAST(steps AS decimal(18)) * seen)) / sum(seen)")
+    steps = mean.toArrow().sort_by("place")["steps"].to_numpy()
+    return Network(start.settings, steps * _WEIGHT_STEP) if len(steps) else start
+
+
+def _whole_shares(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[bytearray]:
+    """Each share's texts end to end. One that repeated rows have swollen beyond ``most_bytes`` comes in parts."""
+    current, packed = None, bytearray()
+    for batch in batches:
+        for share, units in zip(batch["share"].to_pylist(), batch["units"].to_pylist()):
+            if packed and (share != current or len(packed) >= most_bytes):
+                yield packed
+                packed = bytearray()
+            current = share
+            packed += units
+    if packed:
+        yield packed
 
 
 def _score_texts(texts: pa.Array, frequent: pa.Table, network: Network, log_mass: np.ndarray) -> pa.StructArray:

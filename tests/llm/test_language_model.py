@@ -11,6 +11,7 @@ import pytest
 from curbsight.llm import jobs
 from curbsight.llm.gru import END, Network, NetworkSettings
 from curbsight.llm.language_model import train_language_model
+from curbsight.session import spark_settings
 from tests.llm.corpus import ODD_DOCS, ascii_lower, documents, ordered, prose, sample_rows
 from tests.support import rows
 
@@ -117,6 +118,19 @@ def test_the_score_is_the_chance_of_each_unit_times_the_word_s_share_of_it(spark
     assert rows(model.score(documents(spark, docs)), "doc_id", "score") == expected
 
 
+def test_the_model_does_not_depend_on_the_layout_of_its_documents(spark):
+    # The repeated row swells one share, so that it is trained in parts.
+    docs = [*ODD_DOCS, *((doc_id, prose(doc_id, 60)) for doc_id in range(60)), *[(7, prose(7, 60))] * 80]
+
+    def weights(layout):
+        return train_language_model(layout, TINY, warm_up_tokens=900, share_tokens=900).network.weights
+
+    together = weights(documents(spark, docs).coalesce(1))
+    otherwise = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with spark_settings(spark, otherwise):
+        assert np.array_equal(weights(documents(spark, docs[::-1]).repartition(5)), together)
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     model = train_language_model(documents(spark, []), TINY)
     assert_counts(model.score(documents(spark, [(1, "a b"), (2, None)])), [], [(1, "a b"), (2, None)])
