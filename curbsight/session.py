@@ -24,6 +24,9 @@ RECOMMENDED = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregate of a task claims a whole memory page, by default of up to 64 MB, and a touch test
+    # chains half a dozen. Pages of this size still let one task address 32 GB.
+    "spark.buffer.pageSize": "4m",
     # Streams drop no late input, so their state grows with it and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from curbsight.session import side_by_side
 from curbsight.sources.filesystem import TemporaryFolder
 
+# Keys and coordinates hardly repeat, so dictionaries are wasted work. Nobody looks for a success marker here.
+_WRITER_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _lock = threading.RLock()
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
@@ -51,8 +54,7 @@ def materialize(
     """
     spark = spark or df.sparkSession
     path = scratch_path(spark)
-    # Keys and coordinates hardly repeat, so building dictionaries for them is wasted work.
-    df.write.option("parquet.enable.dictionary", "false").options(**options or {}).parquet(path)
+    df.write.options(**_WRITER_OPTIONS).options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
