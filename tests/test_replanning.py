@@ -3,6 +3,7 @@
 import pytest
 
 from curbsight.operators import sightlines
+from curbsight.plans.maintenance import index_city
 from curbsight.plans.viewpoints import plan_viewpoints, update_pairs_after_edits
 from curbsight.plans.viewpoints_sql import PLANNED_VIEWPOINTS
 from curbsight.schemas import PAIRS
@@ -107,3 +108,17 @@ def test_an_update_lays_out_only_the_buildings_along_the_lines_that_it_judges(sp
     found = update_pairs_after_edits(spark, later, planned).where("change != 'removed'")
     assert_same_table(found.select(PLACE), stated(later, PLANNED_VIEWPOINTS).select(PLACE))
     assert laid_out == {20, 30, 31}
+
+
+def test_an_update_of_an_indexed_city_takes_the_edited_buildings_from_their_index(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path / "plan", **EARLIER)
+    plan_viewpoints(spark, folder, folder)
+    index_city(spark, folder, folder)
+    city = TableFolder(spark, folder)
+    city.publish({"buildings": frame(spark, "buildings", LATER["buildings"])})
+    monkeypatch.setattr(sightlines.FootprintsOnDemand, "along", lambda *_: pytest.fail("buildings were laid out anew"))
+
+    found = update_pairs_after_edits(spark, folder).where("change != 'removed'")
+    edited = write_tables(tmp_path / "edited", **EARLIER | {"buildings": LATER["buildings"]})
+    assert_same_table(found.select(PLACE), stated(edited, PLANNED_VIEWPOINTS).select(PLACE))
+    assert rows(city.read("homes_paired_again"), "addr_gid") == [(2,), (3,)]
