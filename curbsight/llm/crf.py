@@ -98,7 +98,12 @@ class SpanTagger:
         return scores
 
     def viterbi(self, walk: Lockstep, scores: np.ndarray) -> np.ndarray:
-        """The best label of every token, in the order of the walk. A line starts as if after label 0."""
+        """The best label of every token, in the order of the walk. A line starts as if after label 0.
+
+        Of equally good labellings, that with the lowest labels from the line's end backwards wins: no span before
+        any span, and kinds in alphabetical order. Lines are walked side by side, one NumPy step per token of the
+        longest, so a lone long line costs more per word than many short ones.
+        """
         best: list[np.ndarray] = []
         for start, stop in walk.steps:
             if best:

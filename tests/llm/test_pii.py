@@ -95,6 +95,13 @@ def test_viterbi_and_the_gradients_agree_with_trying_every_labelling():
         weights += nudge
 
 
+def test_ties_go_to_no_span_and_then_to_the_first_kind():
+    field, texts = SpanTagger(["a", "b"], np.empty(0, np.uint64)), pa.array(["one two"])
+    assert field.tag(texts) == [[]]
+    field.emission[:, 1:] = 1
+    assert field.tag(texts) == [[("a", 0, 3), ("a", 4, 7)]]
+
+
 def test_held_out_sentences_are_tagged(tagger):
     texts, spans = zip(*map(sentence, range(500, 700)))
     assert sum(found == wanted for found, wanted in zip(tagger.tag(pa.array(texts)), spans)) >= 194

@@ -80,6 +80,15 @@ def test_training_converges_on_the_weights_of_newton_s_method(spark):
     assert [judged[url] for url, _ in examples] == pytest.approx(1 / (1 + np.exp(-features @ model.weights)), abs=1e-5)
 
 
+def test_conflicting_labels_weigh_by_their_numbers(spark):
+    mostly_bad, mostly_good = "http://aaaa.test/", "http://zzzz.invalid/"
+    votes = [*[(mostly_bad, True), (mostly_good, False)] * 30, *[(mostly_bad, False), (mostly_good, True)] * 10]
+    model = train_url_model(frame(spark, "url string, blocked boolean", votes))
+    judged = judge_urls(frame(spark, "url string", [(mostly_bad,), (mostly_good,)]), model)
+    chances = dict(rows(judged, "url", "block_probability"))
+    assert chances == pytest.approx({mostly_bad: 0.75, mostly_good: 0.25}, abs=0.02)
+
+
 def test_empty_tables_and_a_bad_rule(spark):
     untaught = train_url_model(frame(spark, LABELLED, []), 16, steps=2)
     assert judge_urls(frame(spark, LABELLED, []), untaught).isEmpty()
