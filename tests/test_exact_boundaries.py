@@ -5,7 +5,7 @@ import random
 from itertools import pairwise
 
 from curbsight.functions.geometry import GEOM, XY, covers
-from curbsight.functions.orientation import cross_product, exact_side, sure_side
+from curbsight.functions.orientation import corrected_side, cross_product, exact_side, sure_side
 from curbsight.operators.contacts import judge_contacts
 from curbsight.operators.polygon_grid import PolygonGrid
 from curbsight.schemas import POINT
@@ -38,6 +38,22 @@ def test_sides_of_nearly_collinear_points(spark):
     assert all(quick in (None, right) for quick, right in zip(sure, expected))
 
 
+def test_points_at_a_wall_are_decided_without_the_long_sum(spark):
+    chance, triangles = random.Random(3), []
+    for number in range(3000):
+        a, b = ((chance.randint(-999, 999) * 2.0**-24, chance.randint(-999, 999) * 2.0**-24) for _ in "ab")
+        along_wall = a, b, tuple(u + (v - u) / 3 for u, v in zip(a, b))
+        past_corner = (a[0] - 2e-5, a[1] - 9e-5), (a[0] + 6e-5, a[1] + 27e-5), a
+        triangles.append((number, *(along_wall if number % 2 else past_corner)))
+    corners = [XY.of(name) for name in "abp"]
+    table = frame(spark, f"number int, a {POINT}, b {POINT}, p {POINT}", triangles)
+    for items in corrected_side(*corners, "corrected"):
+        table = table.selectExpr("*", *items)
+    _, corrected, sure = zip(*rows(table.selectExpr("number", "corrected", sure_side(*corners))))
+    assert corrected == tuple(side(*triangle) for _, *triangle in triangles)
+    assert set(corrected) == {-1, 0, 1} and sure.count(None) > 1500
+
+
 def test_contacts_at_slanted_walls_and_corners(spark):
     chance, shapes, cases = random.Random(2), {}, []
     for gid in range(150):
