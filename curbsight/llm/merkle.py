@@ -249,12 +249,14 @@ def _copy_blocks(blocks: DataFrame, changed: DataFrame) -> DataFrame:
 def _copy_paths(leaves: DataFrame) -> DataFrame:
     """Add the ``copies`` of the ancestors of each ``new_leaf``, from the bottom up, and the ``new_root``.
 
-    A leaf that has not changed copies nothing, and its version is the original tree.
+    Every ``new_leaf`` is folded with its siblings, so a damaged proof shows even where the row is sound. The ancestors
+    of a leaf that has not changed are hashed again but not copied, since the original tree has them.
     """
     child = "coalesce(try_element_at(copies, -1).digest, new_leaf)"
     left, right = f"IF(step.on_left, step.sibling, {child})", f"IF(step.on_left, {child}, step.sibling)"
     copy = f"CAST(struct(sha2(concat_ws('', {left}, {right}), 256), {left}, {right}) AS {_NODE})"
     ancestors = "IF(new_leaf != leaf, path, array())"
     copies = f"aggregate({ancestors}, CAST(array() AS array<{_NODE}>), (copies, step) -> array_append(copies, {copy}))"
-    new_root = F.expr(f"IF(new_leaf = leaf, root, {child})")
+    parent = "sha2(IF(step.on_left, concat_ws('', step.sibling, node), concat_ws('', node, step.sibling)), 256)"
+    new_root = F.expr(f"IF(new_leaf = leaf, aggregate(path, new_leaf, (node, step) -> {parent}), {child})")
     return with_pinned(leaves, copies=F.expr(copies)).withColumn("new_root", new_root)

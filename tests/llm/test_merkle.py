@@ -114,3 +114,20 @@ def test_many_edits_make_the_manifest_of_the_corrected_rows(spark, sizes):
         assert rows(proofs) == ordered(row[:5] for row in report(content, lambda doc: doc))
     with pytest.raises(ValueError, match="different edits"):
         first.updated(frame(spark, schema, [("one", "a"), ("one", "b")]))
+
+
+def test_unchanged_rows_are_folded_too_and_fail_against_a_damaged_manifest(spark):
+    docs = shards_of(4)
+    table, leaves = frame(spark, SCHEMAS["documents"], docs), list(map(leaf, docs))
+    manifest, root = build_manifest(table), climb(leaves)[0]
+
+    def verified(blocks):
+        found = Manifest(manifest.leaves, blocks).verify(stamp(table))
+        return [row[1:] for row in rows(found, "doc_id", "new_root", "verified", "copies")]
+
+    assert verified(manifest.blocks) == [(root, True, [])] * 4
+    # The stored root, and then the first row's sibling, are corrupted with a value made up for the test.
+    assert verified(manifest.blocks.withColumn("root", F.lit("forged"))) == [(root, False, [])] * 4
+    levels = F.expr(f"transform(levels, level -> transform(level, node -> replace(node, '{leaves[1]}', 'forged')))")
+    misled = climb(replaced(leaves, 1, "forged"))[0]
+    assert verified(manifest.blocks.withColumn("levels", levels)) == [(misled, False, []), *[(root, True, [])] * 3]
