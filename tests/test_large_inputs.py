@@ -44,3 +44,11 @@ def test_the_first_search_ranks_in_place_and_sees_as_far_as_its_cell_allows(spar
     assert len(plans) == 1 and not re.search(r"hashpartitioning\([^)]*probe#", plans[0])
     # The nearer target is just too far from this probe's cell to be filed under it.
     assert rows(search.nearest(frame(spark, PROBES, [(3, "B", 50.0, 256.0)]), ["probe"]), "target") == [(3,)]
+
+
+def test_sight_lines_travel_without_their_projected_ends(spark):
+    with written_plans(spark) as plans:
+        judged = anchors_of_one_home(spark).judged_pairs(31.0, 150.0)
+    assert rows(judged.selectExpr("req_gid", "is_clear", "round(dist)")) == [(1, True, 56.0), (2, False, 59.0)]
+    counting = [plan for plan in plans if "AS hits" in plan]
+    assert len(counting) == 2 and not re.search(r"\b[pt][xy]#", "".join(counting))
