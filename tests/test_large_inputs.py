@@ -52,3 +52,10 @@ def test_sight_lines_travel_without_their_projected_ends(spark):
     assert rows(judged.selectExpr("req_gid", "is_clear", "round(dist)")) == [(1, True, 56.0), (2, False, 59.0)]
     counting = [plan for plan in plans if "AS hits" in plan]
     assert len(counting) == 2 and not re.search(r"\b[pt][xy]#", "".join(counting))
+
+
+def test_anchors_bucket_a_large_layer_of_buildings_once(spark, monkeypatch):
+    monkeypatch.setattr(polygon_grid, "MANY_EDGES", 0)
+    with written_plans(spark) as plans:
+        assert rows(anchors_of_one_home(spark).seeds()) == [(1, 1)]
+    assert any("curbsight_buckets" in plan for plan in plans)
