@@ -59,3 +59,9 @@ def test_anchors_bucket_a_large_layer_of_buildings_once(spark, monkeypatch):
     with written_plans(spark) as plans:
         assert rows(anchors_of_one_home(spark).seeds()) == [(1, 1)]
     assert any("curbsight_buckets" in plan for plan in plans)
+
+
+def test_intermediate_tables_are_stored_compactly(spark):
+    (file,) = scratch.materialize(spark.range(100_000, numPartitions=1)).inputFiles()
+    stored = pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0)
+    assert stored.total_compressed_size < 2 * stored.num_values
