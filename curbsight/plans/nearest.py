@@ -24,7 +24,8 @@ def nearest_request_points(spark: SparkSession, data_dir: str, k: int = 3, crs:
     Returns one row per address and ``place``, from 1. Coincident points each take a place.
     """
     homes, points = _projected(*read_tables(spark, data_dir, "addresses", "request_points"), crs)
-    return PointGrid(points, "req_gid", k=k).nearest(homes, ["addr_gid"]).select("addr_gid", "place", "req_gid", "dist")
+    found = PointGrid(points, "req_gid", k=k).nearest(homes, ["addr_gid"], keep_positions=False)
+    return found.select("addr_gid", "place", "req_gid", "dist")
 
 
 def nearest_point_on_street(

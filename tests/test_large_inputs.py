@@ -65,3 +65,13 @@ def test_intermediate_tables_are_stored_compactly(spark):
     (file,) = scratch.materialize(spark.range(100_000, numPartitions=1)).inputFiles()
     stored = pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0)
     assert stored.total_compressed_size < 2 * stored.num_values
+
+
+def test_the_far_search_deals_its_tiles_out_to_small_tasks(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(nearest, "FEW_BOX_TESTS", 0)
+    search = nearest.PointGrid(frame(spark, TARGETS, TOWNS), "target", ["name"], k=3)
+    with written_plans(spark) as plans:
+        found = search.nearest(frame(spark, PROBES, HOMES), ["probe"], keep_positions=False)
+    expected = [(home[0], n, target) for home in HOMES for n, (_, target) in enumerate(ranked(home, TOWNS)[:3], 1)]
+    assert rows(found, "probe", "place", "target") == sorted(expected)
+    assert min(task_counts(plans, "_tile_x")) > frames.shuffle_tasks(spark)
