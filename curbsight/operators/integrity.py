@@ -12,9 +12,12 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.operators.frames import aggregate, join_summary, literal_rows, union_all
+from curbsight.operators.frames import aggregate, join_summary, literal_rows, spread_many, union_all
 from curbsight.schemas import CITY_TABLES, LINKS, Link
 
+# A key alone takes about this share of the memory of a whole row.
+_KEY_WEIGHT = 0.2
+
 
 class IntegrityError(RuntimeError):
     """Tables break the rules of their schemas."""
@@ -123,20 +126,26 @@ def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _checks(tables: Mapping[str, DataFrame]) -> Iterator[Check]:
+    sizes = {name: table.count() for name, table in tables.items()}
     for name, table in tables.items():
         spec = CITY_TABLES[name]
-        yield Check(name, "primary_key", spec.key, _without_own_key(table, spec.key))
+        yield Check(name, "primary_key", spec.key, _without_own_key(table, spec.key, sizes[name]))
         for column in spec.unique:
-            yield Check(name, "unique", [column], _without_own_key(table, [column]))
+            yield Check(name, "unique", [column], _without_own_key(table, [column], sizes[name]))
         for column in spec.required:
             yield Check(name, "not_null", [column], _as_json(table.where(F.isnull(column))))
     for link in _parents_first(tables):
-        yield Check(link.table, "foreign_key", [link.column], _as_json(_orphans(tables, link)))
+        orphans = _orphans(tables, link, sizes[link.table] + sizes[link.parent])
+        yield Check(link.table, "foreign_key", [link.column], _as_json(orphans))
+
 
+def _without_own_key(table: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Of a table of ``size`` rows, those whose key is null, or shared with another row.
 
-def _without_own_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is null, or shared with another row."""
-    repeated = aggregate(table, key, _rows="count(*)").where("_rows > 1")
+    Keys hardly repeat, so counting them ahead of the shuffle would only keep a whole file's in memory.
+    """
+    keys = spread_many(table.select(*key), size * _KEY_WEIGHT, *key)
+    repeated = aggregate(keys, key, _rows="count(*)").where("_rows > 1")
     sharing = _as_json(join_summary(table, repeated, key, "semi"), f"to_json(struct({', '.join(key)}))")
     return sharing.union(_as_json(table.where(" OR ".join(f"{column} IS NULL" for column in key))))
 
@@ -157,9 +166,12 @@ def _keys_as(parent: DataFrame, link: Link) -> DataFrame:
     return parent.select(*CITY_TABLES[link.parent].key).toDF(link.column)
 
 
-def _orphans(tables: Mapping[str, DataFrame], link: Link) -> DataFrame:
+def _orphans(tables: Mapping[str, DataFrame], link: Link, size: int = 0) -> DataFrame:
+    """The rows whose parent is missing. ``size`` is the number of rows in both tables, if it is known."""
     linked = tables[link.table].dropna(subset=link.column)
-    return linked.join(_keys_as(tables[link.parent], link), link.column, "anti")
+    keys = spread_many(_keys_as(tables[link.parent], link), size * _KEY_WEIGHT, link.column)
+    # Serial keys compress so well that Spark would broadcast millions of them.
+    return linked.join(keys.hint("merge"), link.column, "anti")
 
 
 def _remap(table: DataFrame, column: str, key_map: DataFrame, keep_unmapped: bool) -> DataFrame:

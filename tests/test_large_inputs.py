@@ -75,3 +75,14 @@ def test_the_far_search_deals_its_tiles_out_to_small_tasks(spark, monkeypatch, s
     expected = [(home[0], n, target) for home in HOMES for n, (_, target) in enumerate(ranked(home, TOWNS)[:3], 1)]
     assert rows(found, "probe", "place", "target") == sorted(expected)
     assert min(task_counts(plans, "_tile_x")) > frames.shuffle_tasks(spark)
+
+
+def test_the_audit_neither_broadcasts_keys_nor_counts_them_in_few_tasks(spark, small_tasks):
+    streets = frame(spark, "streets", [(gid, "ELM ST", [[at(0, 0), at(1, 1)]]) for gid in [7, *range(5000)]])
+    points = frame(spark, "request_points", [(gid, gid + 2, None, at(0, 0)) for gid in range(5000)])
+    audit = integrity.Audit({"streets": streets, "request_points": points})
+    with written_plans(spark) as plans:
+        broken = audit.summary(scratch.materialize(audit.offending_rows())).where("violations > 0")
+    assert rows(broken, "rule", "violations") == [("foreign_key", 2), ("primary_key", 1)]
+    assert task_counts(plans, "gid") == {10} and task_counts(plans, "street_gid") == {20}
+    assert not re.search("BroadcastHashJoin.*LeftAnti", plans[0])
