@@ -7,7 +7,7 @@ as those of "ST" hardly ever act as join keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.formula import double
@@ -17,11 +17,14 @@ from curbsight.operators.frames import (
     join_summary,
     join_where,
     spread,
+    spread_many,
     union_all,
-    with_group_totals,
     with_pinned,
 )
-from curbsight.sources.scratch import materialize
+from curbsight.sources.scratch import materialize, materialize_counted, materialize_measured
+
+# The names are broadcast only if they are filed under at most this many trigrams in all.
+BROADCAST_POSTINGS = 1_000_000
 
 # A first look through each text's rarest trigrams finds a good match, which narrows the full search.
 _FIRST_LOOK = 2
@@ -38,23 +41,39 @@ def most_similar(texts: DataFrame, names: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
-    texts = materialize(texts.select("text").distinct().withColumn("grams", trigrams("text")))
-    names = names.select("name").dropna().distinct().withColumn("grams", trigrams("name"))
+    texts = materialize(texts.select("text").distinct().withColumn("grams", _packed_trigrams("text")))
+    names = names.select("name").dropna().distinct().withColumn("grams", _packed_trigrams("name"))
     sets = union_all([texts.select("grams").distinct(), aggregate(names, ["grams"], name="min(name)")])
-    sets = materialize(_rarest_first(sets))
-    postings = _postings(sets.where("name IS NOT NULL"), threshold)
+    sets, stats = materialize_measured(sets, grams="coalesce(sum(size(grams)), 0)")
+    sets = materialize(_rarest_first(sets, stats["grams"]))
+    postings, count = materialize_counted(_postings(sets.where("name IS NOT NULL"), threshold))
     queries = sets.where("name IS NULL").selectExpr("grams", "filter(tokens, token -> token.names > 0) AS tokens")
 
-    first = materialize(_best(_matches(queries.withColumn("bar", F.lit(threshold)), postings, f"at < {_FIRST_LOOK}")))
-    raised = queries.join(first, "grams", "left").withColumn("bar", F.coalesce("similarity", F.lit(threshold)))
-    best = _best(first.unionByName(_matches(raised, postings, f"at >= {_FIRST_LOOK}")))
+    def search(asking: DataFrame, positions: str) -> DataFrame:
+        if count <= BROADCAST_POSTINGS:
+            dealt = spread_many(spread(asking, "grams"), stats["grams"], "grams")
+            return _matches(_probes(dealt, positions), F.broadcast(postings))
+        probes = spread_many(_probes(spread(asking, "grams"), positions), stats["grams"], "gram", "block")
+        return _matches(probes, postings.hint("merge"))
+
+    first = materialize(_best(search(queries.withColumn("bar", F.lit(threshold)), f"at < {_FIRST_LOOK}")))
+    raised = queries.join(first.hint("merge"), "grams", "left")
+    raised = raised.withColumn("bar", F.coalesce("similarity", F.lit(threshold)))
+    best = _best(first.unionByName(search(raised, f"at >= {_FIRST_LOOK}")))
     return join_summary(texts, best, ["grams"], "left").select("text", "name", "similarity")
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def _packed_trigrams(text: str) -> Column:
+    """The trigrams as integers in the same order, which take a quarter of the memory of strings."""
+    return F.transform(trigrams(text), lambda gram: F.conv(F.hex(gram), 16, 10).cast("int"))
+
+
+def _rarest_first(sets: DataFrame, total: int) -> DataFrame:
     """Add ``tokens``: one text's trigrams with the number of names that have each, in ascending order."""
-    members = sets.selectExpr("grams", "name", "explode(grams) AS gram")
-    counted = with_group_totals(members, ["gram"], names="count(name)")
+    members = sets.selectExpr("name", "explode(grams) AS gram")
+    # Letters, digits and the space make at most 37 ** 3 trigrams, however many texts there are.
+    counts = F.broadcast(aggregate(members, ["gram"], names="count(name)"))
+    counted = spread_many(sets, total, "grams").selectExpr("*", "explode(grams) AS gram").join(counts, "gram")
     return aggregate(counted, ["grams", "name"], tokens="sort_array(collect_list(struct(names, gram)))")
 
 
@@ -68,14 +87,18 @@ def _postings(names: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _matches(queries: DataFrame, postings: DataFrame, positions: str) -> DataFrame:
-    """The names at or above each query's ``bar`` whose first shared trigram is at ``positions``."""
-    probes = (
-        spread(queries, "grams")
-        .selectExpr("grams", "bar", "size(grams) AS size", "size(tokens) AS known", "posexplode(tokens) AS (at, token)")
+def _probes(queries: DataFrame, positions: str) -> DataFrame:
+    """Each query under those of its trigrams at ``positions`` that can be the first it shares with a similar name."""
+    return (
+        queries.selectExpr("grams", "bar", "size(tokens) AS known", "posexplode(tokens) AS (at, token)")
+        .withColumn("size", F.size("grams"))
         .where(f"{positions} AND known - at >= size * bar - {_ROUNDING}")
         .selectExpr("* EXCEPT (token)", "token.gram", f"explode(sequence(0L, {_BLOCKS} - 1)) AS block")
     )
+
+
+def _matches(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """The names at or above each probe's ``bar``, if its trigram is the first that they share."""
     most_shared = "least(known - at, name_size - name_at)"
     promising = F.expr(f"{most_shared} >= bar * (size + name_size - {most_shared}) - {_ROUNDING}")
     return (

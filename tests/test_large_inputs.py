@@ -86,3 +86,13 @@ def test_the_audit_neither_broadcasts_keys_nor_counts_them_in_few_tasks(spark, s
     assert rows(broken, "rule", "violations") == [("foreign_key", 2), ("primary_key", 1)]
     assert task_counts(plans, "gid") == {10} and task_counts(plans, "street_gid") == {20}
     assert not re.search("BroadcastHashJoin.*LeftAnti", plans[0])
+
+
+def test_many_names_are_searched_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BROADCAST_POSTINGS", 0)
+    texts = frame(spark, "text string", [("elm st",), ("OAK",), ("ZZZ",)])
+    names = frame(spark, "name string", [("ELM ST",), ("ST ELM",), ("OAK ST",)])
+    with written_plans(spark) as plans:
+        found = scratch.materialize(similarity.most_similar(texts, names, 0.3))
+    assert rows(found) == [("OAK", "OAK ST", 4 / 7), ("ZZZ", None, None), ("elm st", "ELM ST", 1.0)]
+    assert "SortMergeJoin [gram#" in plans[-1] and "BroadcastHashJoin [gram#" not in plans[-1]
