@@ -15,12 +15,14 @@ from curbsight.functions.formula import double
 from curbsight.functions.geometry import XY, box_distance, distance
 from curbsight.operators import grid
 from curbsight.operators.frames import aggregate, join_summary, join_where, union_all
-from curbsight.operators.nearest import BOX_CORNERS, BOX_OF_TARGETS, PROBE, TARGET
-from curbsight.sources.scratch import materialize_measured
+from curbsight.operators.nearest import BOX_CORNERS, BOX_OF_TARGETS, BROADCAST_PROBES, PROBE, TARGET
+from curbsight.sources.scratch import materialize, materialize_measured
 
 _ROUNDING = 1e-6
 # Each step of the search in greatest_within divides a cell into this many by this many.
 _SPLIT = 16
+# Its first cells are at least this many radii wide, so that most probes reach into just one.
+_FIRST_CELL = 8
 # The cells of may_reach are two to one of these powers wide. The last holds any map.
 _DISC_LEVELS = (6, 7, 8, 9, 10, 12, 14, 16, 18, 21, 24, 60)
 
@@ -61,9 +63,10 @@ def greatest_within(
     """The distinct probes that have a target within ``radius``, each with the greatest ``value`` among those.
 
     Pairs are never listed. A probe meets only the best target of each cell, and looks at smaller
-    cells only where that target is out of reach while others may not be.
+    cells only where that target is out of reach while others may not be. Only the targets of such
+    cells take part in the next step.
     """
-    size, found = 2.0 ** math.ceil(math.log2(max(2 * radius, 1.0))), []
+    size, found = 2.0 ** math.ceil(math.log2(max(_FIRST_CELL * radius, 1.0))), []
     asking, parent_size = grid.cells_around(probes, PROBE, double(radius + _ROUNDING), double(size)), size
     while True:
         cell, part = grid.cell_of(TARGET, double(parent_size)), grid.cell_of(TARGET, double(size))
@@ -80,3 +83,6 @@ def greatest_within(
         if not stats["undecided"]:
             return aggregate(union_all(found), probes.columns, **{value: f"max({value})"})
         asking, parent_size, size = reached.where("NOT _hit").drop("_hit", value), size, size / _SPLIT
+        wanted = asking.selectExpr("cell AS _part", *by).distinct()
+        wanted = F.broadcast(wanted) if stats["undecided"] <= BROADCAST_PROBES else wanted
+        targets = materialize(filed.join(wanted, ["_part", *by], "semi").select(*targets.columns))

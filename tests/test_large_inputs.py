@@ -96,3 +96,13 @@ def test_many_names_are_searched_without_a_broadcast(spark, monkeypatch):
         found = scratch.materialize(similarity.most_similar(texts, names, 0.3))
     assert rows(found) == [("OAK", "OAK ST", 4 / 7), ("ZZZ", None, None), ("elm st", "ELM ST", 1.0)]
     assert "SortMergeJoin [gram#" in plans[-1] and "BroadcastHashJoin [gram#" not in plans[-1]
+
+
+def test_finer_cells_are_searched_without_reading_all_targets_again(spark):
+    spots = [(1, "A", 100.0, 100.0), (2, "A", 111.0, 100.0), *((n, "A", n * 1000.0, 0.0) for n in range(3, 50))]
+    targets = scratch.materialize(frame(spark, TARGETS, spots))
+    with written_plans(spark) as plans:
+        found = radius.greatest_within(frame(spark, PROBES, [(1, "A", 99.0, 100.0)]), targets, 10.0, "target", ["name"])
+    assert rows(found, "probe", "target") == [(1, 1)]
+    folder, steps = targets.inputFiles()[0].split("/")[-2], [plan for plan in plans if "undecided" in plan]
+    assert [folder in plan for plan in steps] == [True, False]
