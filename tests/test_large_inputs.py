@@ -106,3 +106,13 @@ def test_finer_cells_are_searched_without_reading_all_targets_again(spark):
     assert rows(found, "probe", "target") == [(1, 1)]
     folder, steps = targets.inputFiles()[0].split("/")[-2], [plan for plan in plans if "undecided" in plan]
     assert [folder in plan for plan in steps] == [True, False]
+
+
+def test_the_tasks_that_sum_up_touch_tests_grow_in_number_with_the_layer(spark, small_tasks):
+    buildings = frame(spark, "buildings", [(n, box(128 * n + 1, 1, 128 * n + 9, 9)) for n in range(1500)])
+    points = frame(spark, "addresses", [(n, "", at(128 * n + 5, 5 + 10 * (n % 2))) for n in range(1500)])
+    shapes = polygon_grid.PolygonGrid(buildings.selectExpr("gid AS shape_gid", "geom"))
+    with written_plans(spark) as plans:
+        found = scratch.materialize(shapes.join(points))
+    assert rows(found) == [(n, n) for n in range(0, 1500, 2)]
+    assert task_counts(plans, "gid") == {12}
