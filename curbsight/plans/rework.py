@@ -24,6 +24,7 @@ from curbsight.schemas import PAIRS, conform
 from curbsight.session import side_by_side
 from curbsight.settings import RESIDENTIAL_CLASSES, CitySettings, check_length
 from curbsight.sources.scratch import materialize, materialize_all
+from curbsight.sources.subfolders import reading_small_files
 from curbsight.sources.tables import TableFolder, city_folder, read_tables
 
 
@@ -136,19 +137,23 @@ def rework_one_city(
     """
     check_length("max_distance", max_distance)
     folder = TableFolder(spark, data_dir)
-    before = materialize(_city_totals(folder))
+    with reading_small_files(spark):
+        sizes = aggregate(folder.read(PAIRS), CITY, pair_count="count(*)")
+        before = materialize(folder.read("cities").join(sizes, CITY, "left").fillna(0, "pair_count"))
     candidates = before if city is None else before.where(F.col("dataset") == city)
     chosen = candidates.orderBy(F.desc("pair_count"), "dataset").first()
+    points_before = 0
     if chosen:
         own = city_folder(folder.path, chosen.dataset)
         pairs, addresses, points = read_tables(spark, own, PAIRS, "addresses", "request_points")
+        points_before = points.count()
         measured = pair_details(pairs, addresses, points, chosen.local_srid, "left")
         near = materialize(conform(measured.where(F.isnull("dist") | (F.col("dist") <= max_distance)), PAIRS))
         TableFolder(spark, own).publish({PAIRS: near, "request_points": keep_paired(points, near)})
     elif city is not None:
         raise ValueError(f"{data_dir} holds no city named {city!r}")
 
-    earlier = before.selectExpr(*CITY, "pair_count AS pairs_before", "point_count AS points_before")
+    earlier = before.selectExpr(*CITY, "pair_count AS pairs_before")
     after = _city_totals(folder).join(earlier, CITY)
     return after.withColumn("chosen", F.col("dataset").eqNullSafe(chosen and chosen.dataset)).selectExpr(
         *CITY,
@@ -158,7 +163,7 @@ def rework_one_city(
         "pair_count",
         "point_count",
         "pairs_before - pair_count AS pairs_removed",
-        "points_before - point_count AS points_removed",
+        f"IF(chosen, {points_before} - point_count, 0) AS points_removed",
         "longest_ft",
     )
 
@@ -166,6 +171,11 @@ def rework_one_city(
 def _city_totals(folder: TableFolder) -> DataFrame:
     """Each city's numbers of addresses, pairs and points, and its longest pair in its own system."""
     cities, addresses, points, pairs = map(folder.read, ("cities", "addresses", "request_points", PAIRS))
+    # Opening a file for each city costs more than its rows do, so that is done only once.
+    with reading_small_files(folder.spark):
+        addresses, points, pairs = materialize_all(
+            addresses.select(*CITY, "gid", "geom"), points.select(*CITY, "gid", "geom"), pairs
+        )
     crs = PerRow("local_srid", known_srids())
     homes = as_homes(join_summary(addresses, cities, CITY), crs, *CITY, "local_srid").drop("local_srid")
     viewpoints = as_viewpoints(join_summary(points, cities, CITY), crs, *CITY, "local_srid")
