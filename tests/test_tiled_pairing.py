@@ -1,8 +1,11 @@
 """Many homes find their viewpoints tile by tile, and published tables are compact."""
 
+import re
+
 import pyarrow.parquet as pq
 
 from curbsight.operators import pairing, tiles
+from curbsight.session import spark_settings
 from curbsight.sources.tables import TableFolder
 from tests.support import at, box, frame, rows, written_plans
 from tests.test_tiles import scattered, shuffle_keys
@@ -26,6 +29,13 @@ def test_viewpoints_are_found_across_the_borders_of_tiles_and_in_crowded_ones(sp
     assert shuffle_keys(plans[0]) == {"_tile"} and {is_clear for *_, is_clear in expected} == {False, True}
 
 
+def test_points_meet_their_streets_before_they_are_projected(spark):
+    points, streets = frame(spark, "request_points", [(1, 1, None, at(0, 0))]), frame(spark, "streets", [(1, "ELM")])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans(spark) as plans:
+        pairing.viewpoint_grid(points, streets, 3734)
+    assert not re.search(r"\bt[xy]#", plans[0][plans[0].index("Exchange") :])
+
+
 def test_published_tables_are_stored_compactly(spark):
     (file,) = TableFolder(spark).replace("numbers", spark.range(100_000, numPartitions=1)).inputFiles()
     stored = pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0)
