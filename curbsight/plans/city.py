@@ -38,7 +38,8 @@ from curbsight.settings import LOCAL_CRS, CitySettings, FieldMapping, cities_by_
 from curbsight.sources.changes import Change, Tables
 from curbsight.sources.delivery import Delivery, Srids
 from curbsight.sources.prj import measuring_systems
-from curbsight.sources.scratch import materialize, materialize_counted
+from curbsight.sources.scratch import materialize, materialize_all, materialize_counted
+from curbsight.sources.subfolders import reading_small_files
 from curbsight.sources.tables import TableFolder, Version, input_token, read_tables
 
 # Systems in feet. A city without settings is measured in the first that any of its files uses, else in the last.
@@ -123,8 +124,14 @@ def prepare_cities_from_files(
     features = run_stage("load", partial(_load_files, out, delivery, cities, settings)).read("loaded_features")
     layers = {name: as_layer(features, name, *_SCOPE, "gid") for name in LAYERS}
     cleaned = run_stage("clean", partial(_for_each_settings, partial(_clean, out), layers, settings))
-    layers |= {name: join_summary(cleaned.read(name), cities, CITY) for name in _CLEANED}
-    homes = run_stage("pair", partial(_for_each_settings, _pair, layers, settings)).read("home_viewpoints")
+
+    def pair() -> Layers:
+        # Opening a file for each city costs more than its rows do, so that is done only once.
+        with reading_small_files(spark):
+            gathered = materialize_all(*(join_summary(cleaned.read(name), cities, CITY) for name in _CLEANED))
+        return _for_each_settings(_pair, layers | dict(zip(_CLEANED, gathered)), settings)
+
+    homes = run_stage("pair", pair).read("home_viewpoints")
     sources = features.where("layer = 'addresses'").select(*CITY, "gid", *SOURCE)
     return homes.join(sources, [*CITY, "gid"]).select(*SOURCE, "address", "viewpoints")
 

@@ -1,10 +1,13 @@
 """Folders with many cities keep their layout, and no more of their files are opened than needed."""
 
+import re
 from pathlib import Path
 
+from curbsight.plans.city import prepare_cities_from_files
 from curbsight.sources import subfolders
 from curbsight.sources.changes import Change
 from curbsight.sources.tables import TableFolder, city_folder
+from tests.files import feature, write_geojson
 from tests.support import box, frame, rows, written_plans
 
 NAMES = ["plain", "two words", "50%", "a:b=c", "[x]{y}*", "Zürich", "007", "it's #1?"]
@@ -40,3 +43,10 @@ def test_opening_one_city_lists_only_its_subfolder(spark, tmp_path):
     for name in NAMES:
         own = TableFolder(spark, city_folder(out.path, name)).read("streets")
         assert own.count() == 5 and len({file.rsplit("/", 1)[0] for file in own.inputFiles()}) == 1 < len(every)
+
+
+def test_pairing_opens_the_cleaned_addresses_of_each_city_once(spark, tmp_path):
+    write_geojson(tmp_path / "town", buildings=[feature("MultiPolygon", box(0, 0, 9, 9))])
+    with written_plans(spark) as plans:
+        assert prepare_cities_from_files(spark, str(tmp_path)).isEmpty()
+    assert len(re.findall(r"\.clean\.[\w.]+/addresses\]", "".join(plans))) == 1
