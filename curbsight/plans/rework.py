@@ -111,7 +111,7 @@ def replan_crawled_city(
     answered = with_feet(stored.where(f"NOT {IS_OPEN}"), settings.crs, TARGET)
     answers = answered.selectExpr("gid AS old_gid", "status", "pano_id", *TARGET)
     carried = PointGrid(answers, "old_gid", limit=settings.spacing / 2).nearest(
-        with_feet(used, settings.crs, PROBE), ["gid"], keep_unmatched=True
+        with_feet(used, settings.crs, PROBE), ["gid"], keep_unmatched=True, keep_positions=False
     )
     out.publish(
         {

@@ -3,7 +3,8 @@
 import math
 
 from curbsight.operators import nearest, tiles
-from tests.support import frame, rows, written_plans
+from curbsight.plans.rework import replan_crawled_city
+from tests.support import at, box, frame, path, rows, write_tables, written_plans
 from tests.test_nearest import PROBES, TARGETS
 from tests.test_tiles import scattered, shuffle_keys
 
@@ -21,3 +22,18 @@ def test_many_targets_are_dealt_out_in_squares_and_only_wanted_leaves_are_opened
         for n, name, *spot in probes
     ]
     assert shuffle_keys(plans[0]) == {"_tile"} and "_bits" in plans[-1]
+
+
+def test_a_replan_carries_answers_over_by_tile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiles, "MANY_ROWS", 0)
+    folder = write_tables(
+        tmp_path,
+        addresses=[(1, "1 ELM ST", at(0, 40))],
+        streets=[(1, "ELM ST", [path((0, 0), (100, 0))])],
+        buildings=[(1, box(-5, 35, 5, 45))],
+        request_points=[(7, 1, "pano", at(-1, -1), "ok")],
+    )
+    with written_plans(spark) as plans:
+        found = replan_crawled_city(spark, folder)
+    assert rows(found, "n", "old_gid", "status") == [(0, 7, "ok"), (1, None, None)]
+    assert ["_tile" in shuffle_keys(plan) for plan in plans if "AS _settled" in plan] == [True, True]
