@@ -115,7 +115,7 @@ def prepare_cities_from_files(
     own_systems = {} if unregistered is None else measuring_systems(unregistered)
     settings = dict(sorted(({city: CitySettings(crs) for city, crs in own_systems.items()} | (settings or {})).items()))
     cities, token = side_by_side(
-        spark, partial(_local_srids, delivery.files, settings), partial(input_token, [delivery.files], srids, settings)
+        spark, partial(_local_srids, delivery.files, settings), partial(input_token, [delivery.source], srids, settings)
     )
 
     def run_stage(stage: str, build: Callable[[], Layers]) -> Version:

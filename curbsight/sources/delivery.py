@@ -22,14 +22,16 @@ from curbsight.functions.datum import ZONE, ZonePerRow
 from curbsight.functions.formula import point
 from curbsight.functions.geometry import XY, edges
 from curbsight.functions.projection import LON_LAT, PerRow, known_srids
-from curbsight.operators.frames import lookup, union_all, with_pinned
+from curbsight.operators.frames import lookup, spread, union_all, with_pinned
 from curbsight.operators.keys import assign_ids
 from curbsight.schemas import POLYGON_DEPTH
 from curbsight.sources import filesystem, geojson, shapefile
 from curbsight.sources.byte_ranges import exist
 from curbsight.sources.clustered import MapWindow
 from curbsight.sources.prj import declared_zone, recognized_srid
+from curbsight.sources.scratch import materialize
 from curbsight.sources.shapefile import Choice
+from curbsight.sources.subfolders import listing_in_few_tasks, reading_small_files
 from curbsight.sources.tables import TableFolder, read_table
 
 Srids = int | Mapping[str, int] | None
@@ -55,6 +57,8 @@ class Delivery:
     ``by_code``, or else taken at its word, if ``by_constants``. GeoJSON is longitude and latitude.
     ``srids`` overrides both: one EPSG code, or a mapping from ``dataset`` or ``dataset/layer`` to a code.
     ``layers`` restricts the delivery to the layers with these names.
+
+    Loose ``files`` are listed, and their .prj texts parsed, once. ``source`` is the frame that reads the folder itself.
     """
 
     def __init__(
@@ -72,15 +76,17 @@ class Delivery:
         self._is_loose = not tables.has("layer_files")
         if self._is_loose:
             listed = self._list_loose(*shapefile.EXTENSIONS, geojson.EXTENSION)
-            self.files = (
-                listed.join(self._declared_systems(), "file_path", "left")
+            self.source = (
+                listed.join(self._declared_systems().hint("merge"), "file_path", "left")
                 .withColumn("srid", F.coalesce("srid", F.when(F.lit(by_code), F.col("code"))))
                 .withColumn("zone", F.when(F.lit(by_constants) & F.isnull("srid"), F.col("zone")))
                 .drop("code")
             )
+            with reading_small_files(spark):
+                self.files = materialize(spread(self.source, "file_path"))
         else:
             files = read_table(spark, folder, "layer_files").where(self._wanted)
-            self.files = files.withColumn("zone", F.lit(None).cast(ZONE))
+            self.files = self.source = files.withColumn("zone", F.lit(None).cast(ZONE))
 
     def datasets(self) -> DataFrame:
         """The distinct ``dataset`` names."""
@@ -186,9 +192,10 @@ class Delivery:
     def _read_loose(self, reader: DataFrameReader, *extensions: str) -> DataFrame:
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(extensions)}}}")
         full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+        with listing_in_few_tasks(self._spark):
+            files = reader.load(filesystem.escape_glob(self._folder))
         return (
-            reader.load(filesystem.escape_glob(self._folder))
-            .withColumn("file_path", F.expr(f"substring({full_path}, {len(self._folder) + 2})"))
+            files.withColumn("file_path", F.expr(f"substring({full_path}, {len(self._folder) + 2})"))
             .withColumn("dataset", F.substring_index("file_path", "/", 1))
             .withColumn("layer", F.regexp_extract("file_path", r"([^/]*)\.[^.]*\z", 1))
             .withColumn("srid", self._given_srid())
