@@ -1,6 +1,7 @@
 """A download's loose files are listed and described once, however many steps use them."""
 
 from curbsight.plans import ingest
+from curbsight.sources.tables import TableFolder
 from tests.support import rows, written_plans
 
 
@@ -17,3 +18,11 @@ def test_an_import_by_code_scans_the_folder_once(spark, tmp_path):
         report = ingest.import_by_prj(spark, broken_download(tmp_path))
     assert rows(report, "file_path", "outcome") == [("town/streets.shp", "bad_prj")]
     assert sum("binaryFile" in plan for plan in plans) == 1
+
+
+def test_an_import_by_declared_constants_scans_the_folder_once(spark, tmp_path):
+    out = TableFolder(spark, tmp_path / "out")
+    with written_plans(spark) as plans:
+        ingest.import_declared_zones(spark, broken_download(tmp_path / "in"), out.path)
+    assert rows(out.read("declared_systems"), "file_path", "fault") == [("town/streets.shp", "unreadable_prj")]
+    assert sum("binaryFile" in plan for plan in plans) == 1
