@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.operators.frames import aggregate
+from curbsight.operators import tiles
+from curbsight.operators.frames import aggregate, with_maybe_among
 from curbsight.operators.layers import fold_copies
 from curbsight.operators.polygon_grid import ZONE_CELL, PolygonGrid
 from curbsight.operators.spatial_join import spatial_join
+from curbsight.schemas import LINE_DEPTH, POINT_DEPTH, geometry_depth
+from curbsight.sources.scratch import materialize
 
 
 def neighborhood_grid(neighborhoods: DataFrame, scope: Sequence[str] = ()) -> PolygonGrid:
@@ -30,8 +33,23 @@ def first_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, name: str) -
 
 
 def clip(layer: DataFrame, zones: PolygonGrid) -> DataFrame:
-    """The features that touch any neighborhood, uncut and once each."""
-    return layer.join(zones.join(layer).hint("merge"), [*zones.scope, "gid"], "semi").select(*layer.columns)
+    """The features that touch any neighborhood, uncut and once each.
+
+    Of many lines or polygons, those that start in a neighborhood are kept without shuffling their shapes.
+    """
+    key, depth = [*zones.scope, "gid"], geometry_depth(layer)
+
+    def touching(features: DataFrame) -> DataFrame:
+        return features.join(zones.join(features).hint("merge"), key, "semi").select(*layer.columns)
+
+    if depth == POINT_DEPTH or layer.limit(tiles.MANY_ROWS).count() < tiles.MANY_ROWS:
+        return touching(layer)
+    paths = "geom" if depth == LINE_DEPTH else "flatten(geom)"
+    starts = layer.selectExpr(*key, f"get(get({paths}, 0), 0) AS geom")
+    undecided = materialize(layer.select(*key).join(zones.join(starts).hint("merge"), key, "anti"))
+    flagged = with_maybe_among(layer, undecided, key)
+    rest = materialize(flagged.where("_maybe").drop("_maybe"))
+    return flagged.where("NOT _maybe").drop("_maybe").unionByName(touching(rest))
 
 
 def clip_to_neighborhoods(layer: DataFrame, neighborhoods: DataFrame, fan_out: bool = False) -> DataFrame:

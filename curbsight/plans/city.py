@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.projection import PerRow
+from curbsight.operators.buildings import Stacks
 from curbsight.operators.cleaning import clean_addresses, with_address_text
 from curbsight.operators.frames import aggregate, empty_table, join_summary, lookup, union_all
 from curbsight.operators.integrity import Audit, IntegrityError
@@ -38,7 +39,7 @@ from curbsight.settings import LOCAL_CRS, CitySettings, FieldMapping, cities_by_
 from curbsight.sources.changes import Change, Tables
 from curbsight.sources.delivery import Delivery, Srids
 from curbsight.sources.prj import measuring_systems
-from curbsight.sources.scratch import materialize, materialize_all, materialize_counted
+from curbsight.sources.scratch import materialize, materialize_all, materialize_counted, on_first_use, scratch_scope
 from curbsight.sources.subfolders import reading_small_files
 from curbsight.sources.tables import TableFolder, Version, input_token, read_tables
 
@@ -153,11 +154,13 @@ def _run_city(
         "buildings": loaded.read("buildings"),
         "streets": loaded.read("loaded_streets"),
     }
-    cleaned = out.run_stage("clean", token, partial(_clean, out, given | layers, settings))
-    layers |= {name: cleaned.read(name) for name in _CLEANED}
-    if "neighborhoods" not in given:
-        out.run_stage("zone", token, partial(_learn_zones, layers["addresses"], settings))
-    out.run_stage("pair", token, partial(_pair, layers, settings))
+    with scratch_scope(spark):
+        stacked = on_first_use(partial(_lay_out, layers["buildings"]))
+        cleaned = out.run_stage("clean", token, partial(_clean, out, given | layers, settings, stacked=stacked))
+        layers |= {name: cleaned.read(name) for name in _CLEANED}
+        if "neighborhoods" not in given:
+            out.run_stage("zone", token, partial(_learn_zones, layers["addresses"], settings))
+        out.run_stage("pair", token, lambda: _pair(layers | {"buildings": stacked().footprints}, settings))
     out.run_stage("verify", token, partial(_verify, out))
     return out
 
@@ -175,6 +178,13 @@ def _load_city(given: Layers) -> Layers:
     return layers | {name: empty_table(spark, name) for name in _FILLED_BY_CRAWL}
 
 
+def _lay_out(buildings: DataFrame) -> Stacks:
+    """The stacks with their grid built, which cleaning and pairing share."""
+    stacks = Stacks(buildings)
+    stacks.lay_out()
+    return stacks
+
+
 def _learn_zones(addresses: DataFrame, settings: CitySettings) -> Layers:
     zoned = materialize(compact_zones(addresses.select("gid", "geom"), settings.crs, settings.addresses_per_zone))
     return {"neighborhoods": as_neighborhoods(zoned), "home_zones": zoned.select("gid", "zone_gid")}
@@ -200,13 +210,19 @@ def _load_files(
     }
 
 
-def _clean(out: TableFolder, layers: Layers, settings: CitySettings, scope: Sequence[str] = ()) -> Layers:
+def _clean(
+    out: TableFolder,
+    layers: Layers,
+    settings: CitySettings,
+    scope: Sequence[str] = (),
+    stacked: Callable[[], Stacks] | None = None,
+) -> Layers:
     """Clean the addresses, report overlapping buildings, and place points along the repaired streets."""
     buildings = layers["buildings"]
 
     def homes_and_overlaps() -> list[DataFrame]:
         zones = layers.get("neighborhoods"), layers["landuse"]
-        return clean_addresses(layers["addresses"], *zones, buildings, settings, scope)
+        return clean_addresses(layers["addresses"], *zones, buildings, settings, scope, stacked)
 
     def streets_and_points() -> tuple[DataFrame, DataFrame]:
         renamed = layers["streets"].withColumn("street_name", settings.names.strip_compass("street_name"))
