@@ -95,7 +95,7 @@ def import_declared_zones(spark: SparkSession, data_dir: str, out_dir: str | Non
     explained = rejected.withColumn("outcome", F.expr(outcome)).select(*decoded.columns)
     systems = {"declared_systems": Change(sets.drop("has_prj"), replaces=delivery.datasets())}
     records = decoded.where("record_no IS NOT NULL")
-    _import(delivery, records.union(explained), SHAPEFILE, TableFolder(spark, out_dir), systems)
+    _import(delivery, records.union(explained), SHAPEFILE, TableFolder(spark, out_dir), systems, is_stored=True)
     boxes = records.select(*SOURCE, *bounds(VERTICES, 1))
     return join_summary(boxes, sets, ["file_path"]).select(*SOURCE, "in_feet", *BOX_COLUMNS)
 
@@ -205,16 +205,21 @@ def load_city_layers(
 
 
 def _import(
-    delivery: Delivery, features: DataFrame, file_format: str, out: TableFolder, further: Tables | None = None
+    delivery: Delivery,
+    features: DataFrame,
+    file_format: str,
+    out: TableFolder,
+    further: Tables | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Publish one format's tables, quarantine and counts with any ``further`` tables, and return its features.
 
     Features of unknown layers, or with a kind of shape that their layer can't hold, go to ``imported_other``.
+    A frame of features that ``is_stored`` already is not copied again.
     """
-    features, reloaded = (
-        rows.withColumn("format", F.lit(file_format))
-        for rows in materialize_all(features, delivery.datasets())
-    )
+    datasets = delivery.datasets()
+    stored = (features, materialize(datasets)) if is_stored else materialize_all(features, datasets)
+    features, reloaded = (rows.withColumn("format", F.lit(file_format)) for rows in stored)
     is_kept, layer = F.col("outcome").isin(_IMPORTED[file_format]), [*CITY, "format", "layer"]
     numbered = assign_ids(features.where(is_kept).drop("outcome", "text"), SOURCE, scope=[*CITY, "layer"])
     fits = F.expr(f"(coalesce(kind, {EXPECTED_KIND}) = {EXPECTED_KIND}) IS TRUE")

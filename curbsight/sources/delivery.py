@@ -13,7 +13,7 @@ features have these columns:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from curbsight.schemas import POLYGON_DEPTH
 from curbsight.sources import filesystem, geojson, shapefile
 from curbsight.sources.byte_ranges import exist
 from curbsight.sources.clustered import MapWindow
+from curbsight.sources.listing import list_in_tasks
 from curbsight.sources.prj import declared_zone, recognized_srid
 from curbsight.sources.scratch import materialize
 from curbsight.sources.shapefile import Choice
@@ -41,6 +42,7 @@ SHAPEFILE, GEOJSON = FORMATS = ("shapefile", "geojson")
 # A feature's vertices as one flat array, whatever its kind.
 VERTICES = "coalesce(flatten(flatten(polygons)), flatten(lines), nvl2(point, array(point), NULL))"
 
+_DATA_EXTENSIONS = (*shapefile.EXTENSIONS, geojson.EXTENSION)
 # The readers nest every kind of geometry in ``parts`` as deep as polygons.
 _WELL_FORMED = """(array_size(parts) > 0 AND forall(parts, paths -> array_size(paths) > 0 AND forall(paths, path ->
     forall(path, vertex -> abs(vertex.x) + abs(vertex.y) < double('Infinity'))
@@ -58,7 +60,7 @@ class Delivery:
     ``srids`` overrides both: one EPSG code, or a mapping from ``dataset`` or ``dataset/layer`` to a code.
     ``layers`` restricts the delivery to the layers with these names.
 
-    Loose ``files`` are listed, and their .prj texts parsed, once. ``source`` is the frame that reads the folder itself.
+    Loose ``files`` are listed, and their .prj texts parsed, once. Those of many datasets are listed by tasks.
     """
 
     def __init__(
@@ -72,21 +74,26 @@ class Delivery:
     ):
         tables = TableFolder(spark, folder)
         self._spark, self._folder, self._srids = spark, tables.path, srids
+        self._by_code, self._by_constants = by_code, by_constants
         self._wanted = F.lit(True) if layers is None else F.col("layer").isin(list(layers))
         self._is_loose = not tables.has("layer_files")
-        if self._is_loose:
-            listed = self._list_loose(*shapefile.EXTENSIONS, geojson.EXTENSION)
-            self.source = (
-                listed.join(self._declared_systems().hint("merge"), "file_path", "left")
-                .withColumn("srid", F.coalesce("srid", F.when(F.lit(by_code), F.col("code"))))
-                .withColumn("zone", F.when(F.lit(by_constants) & F.isnull("srid"), F.col("zone")))
-                .drop("code")
-            )
+        if not self._is_loose:
+            files = read_table(spark, folder, "layer_files").where(self._wanted)
+            self.files = files.withColumn("zone", F.lit(None).cast(ZONE))
+        elif (found := list_in_tasks(spark, self._folder, _DATA_EXTENSIONS, read="prj")) is not None:
+            listed = self._labelled(materialize(found))
+            files = self._with_systems(listed.where("content IS NULL"), listed.where("content IS NOT NULL"))
+            self.files = materialize(spread(files, "file_path"))
+        else:
             with reading_small_files(spark):
                 self.files = materialize(spread(self.source, "file_path"))
-        else:
-            files = read_table(spark, folder, "layer_files").where(self._wanted)
-            self.files = self.source = files.withColumn("zone", F.lit(None).cast(ZONE))
+
+    @cached_property
+    def source(self) -> DataFrame:
+        """The same rows as ``files``, from a frame that reads the folder itself."""
+        if not self._is_loose:
+            return self.files
+        return self._with_systems(self._list_loose(*_DATA_EXTENSIONS), self._list_loose("prj"))
 
     def datasets(self) -> DataFrame:
         """The distinct ``dataset`` names."""
@@ -168,13 +175,21 @@ class Delivery:
 
     def _list_loose(self, *extensions: str) -> DataFrame:
         files = self._read_loose(self._spark.read.format("binaryFile"), *extensions)
-        return files.selectExpr(
-            "file_path", "dataset", "layer", "srid", "_metadata.file_path AS uri", "length AS file_size"
+        return files.selectExpr("*", "_metadata.file_path AS uri", "length AS file_size")
+
+    def _with_systems(self, listed: DataFrame, prj_files: DataFrame) -> DataFrame:
+        """Add to each .shp among the ``listed`` files what its .prj says."""
+        return (
+            listed.select("file_path", "dataset", "layer", "srid", "uri", "file_size")
+            .join(self._declared_systems(prj_files).hint("merge"), "file_path", "left")
+            .withColumn("srid", F.coalesce("srid", F.when(F.lit(self._by_code), F.col("code"))))
+            .withColumn("zone", F.when(F.lit(self._by_constants) & F.isnull("srid"), F.col("zone")))
+            .drop("code")
         )
 
-    def _declared_systems(self) -> DataFrame:
+    @staticmethod
+    def _declared_systems(files: DataFrame) -> DataFrame:
         """For each .prj, the ``file_path`` of its .shp and what it says, with the ``code`` of a known system."""
-        files = self._read_loose(self._spark.read.format("binaryFile"), "prj")
         shp_path = F.regexp_replace("file_path", r"prj\z", "shp").alias("file_path")
         texts = files.select(shp_path, F.expr("make_valid_utf8(string(content)) AS prj"))
         described = texts.withColumn("declared", declared_zone("prj"))
@@ -194,9 +209,13 @@ class Delivery:
         full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
         with listing_in_few_tasks(self._spark):
             files = reader.load(filesystem.escape_glob(self._folder))
+        relative = F.expr(f"substring({full_path}, {len(self._folder) + 2})")
+        return self._labelled(files.withColumn("file_path", relative))
+
+    def _labelled(self, files: DataFrame) -> DataFrame:
+        """The files of the wanted layers, with what follows from their ``file_path``."""
         return (
-            files.withColumn("file_path", F.expr(f"substring({full_path}, {len(self._folder) + 2})"))
-            .withColumn("dataset", F.substring_index("file_path", "/", 1))
+            files.withColumn("dataset", F.substring_index("file_path", "/", 1))
             .withColumn("layer", F.regexp_extract("file_path", r"([^/]*)\.[^.]*\z", 1))
             .withColumn("srid", self._given_srid())
             .where(self._wanted)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from curbsight.functions.formula import let
 from curbsight.functions.projection import is_known_srid
 from curbsight.operators.frames import aggregate, spread, with_pinned
-from curbsight.sources.byte_ranges import ENTRY, HEADER, fetch_slices, read_heads
+from curbsight.sources.byte_ranges import ENTRY, HEADER, read_heads
 from curbsight.sources.scratch import materialize
-from curbsight.sources.shapefile_records import DBF_BLOCK, RECORD_SCHEMA, SET_COLUMNS, SET_SCHEMA, decode_slices
+from curbsight.sources.shapefile_records import DBF_BLOCK, RECORD_SCHEMA, SET_COLUMNS, decode_slices
 
 EXTENSIONS = ("shp", "shx", "dbf")
 RECORDS_PER_SLICE = 4096
@@ -25,8 +25,6 @@ RECORDS_PER_SLICE = 4096
 # A function that returns some of the rows that it is given, one for each set.
 Choice = Callable[[DataFrame], DataFrame]
 
-_SLICE_SCHEMA = f"{SET_SCHEMA}, first bigint, start bigint, shp binary, shx binary, dbf binary"
-
 
 def read_shapefiles(
     files: DataFrame, records_per_slice: int = RECORDS_PER_SLICE, choose: Choice | None = None
@@ -55,7 +53,7 @@ def read_shapefiles(
         heads = members.withColumn("head", F.arrow_udf(read_heads, "binary").asNondeterministic()("uri"))
         uris = {f"{name}_uri": f"max(uri) FILTER (WHERE extension = '{name}')" for name in EXTENSIONS}
         sets = materialize(_check_sets(_read_headers(heads), **uris))
-        slices = _plan_slices(wanted(sets), records_per_slice).mapInArrow(fetch_slices, _SLICE_SCHEMA)
+        slices = _plan_slices(wanted(sets), records_per_slice)
     else:
         heads = members.selectExpr(
             "*", f"substring(file_bytes, 1, {HEADER}) AS head", "length(file_bytes) AS file_size"
